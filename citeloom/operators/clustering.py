@@ -1,0 +1,176 @@
+"""K-means over a table of vectors: the cells of an index, and the codebooks of a compressed one."""
+
+from __future__ import annotations
+
+import logging
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citeloom.functions.arrow import apply_to_batches, slices, to_lists, to_matrix
+from citeloom.operators.matrices import cached, sum_over_rows
+from citeloom.sources.tables import load_model, save_model
+
+# Every task holds all centroids. At 128 dimensions this allows 262,144 of them, the square root
+# of 69 billion vectors; beyond that the cells grow instead.
+MAX_CENTROID_BYTES = 256 << 20
+
+_SLAB_VALUES = 1 << 18
+_HASH_RANGE = 1 << 48
+
+logger = logging.getLogger(__name__)
+
+
+def default_cell_count(n_vectors: int, dimension: int) -> int:
+    """The square root of the number of vectors, rounded up, within ``MAX_CENTROID_BYTES``."""
+    return min(math.ceil(math.sqrt(n_vectors)), MAX_CENTROID_BYTES // (8 * dimension))
+
+
+def closest(points: np.ndarray, centres: np.ndarray, n: int = 1) -> np.ndarray:
+    """The numbers of each point's ``n`` nearest centres, in no particular order."""
+    n = min(n, len(centres))
+    half_lengths = 0.5 * np.einsum("ij,ij->i", centres, centres)
+    chosen = np.empty((len(points), n), np.int32)
+    for rows in slices(len(points), max(64, _SLAB_VALUES // len(centres))):
+        remoteness = half_lengths - points[rows] @ centres.T
+        if n == 1:
+            chosen[rows, 0] = remoteness.argmin(axis=1)
+        else:
+            chosen[rows] = np.argpartition(remoteness, n - 1, axis=1)[:, :n]
+    return chosen
+
+
+def nearest_cells(centroids: np.ndarray, n: int) -> Column:
+    """The cells of the ``n`` centroids nearest to the column ``embedding``."""
+
+    def find_cells(vectors: pa.Array) -> pa.Array:
+        if len(centroids) == 0:
+            return to_lists(np.zeros((len(vectors), 1), np.int32))
+        return to_lists(closest(to_matrix(vectors), centroids, n))
+
+    return apply_to_batches(find_cells, "array<int>", "embedding")
+
+
+def seed_centres(vectors: DataFrame, dimension: int, k: int | None = None) -> np.ndarray:
+    """Draw up to ``k`` different vectors by hash, so that a much repeated one is drawn once.
+
+    ``k`` defaults to ``default_cell_count``.
+    """
+    draw = F.pmod(F.xxhash64("embedding"), F.lit(_HASH_RANGE))
+    n_vectors, n_distinct = vectors.agg(F.count("*"), F.approx_count_distinct(draw)).first()
+    k = default_cell_count(n_vectors, dimension) if k is None else k
+    if 8 * k * dimension > MAX_CENTROID_BYTES:
+        raise ValueError(f"{k} centroids of {dimension} numbers are too large to share with tasks")
+    share = (2 * k + 64) / max(n_distinct, 1)
+    drawn = vectors.where(draw < share * _HASH_RANGE).select("embedding").distinct()
+    return to_matrix(drawn.orderBy(draw).limit(k).toArrow()["embedding"]).reshape(-1, dimension)
+
+
+def _add_to_cells(totals: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> None:
+    order = np.argsort(cells, kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    totals[distinct] += np.add.reduceat(rows[order], starts)
+
+
+def lloyd_step(
+    vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None
+) -> tuple[np.ndarray, float]:
+    """Move each centre to the mean of the vectors nearest to it, in one pass over the table.
+
+    ``centres`` has the shape (parts, k, width): each vector is cut into that many parts, which
+    are clustered independently. Also returns the share of the parts that lay in another cell
+    under the ``earlier`` centres, or 1 if there are none.
+    """
+    n_parts, k, width = centres.shape
+
+    def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        for part, points in enumerate(np.hsplit(to_matrix(batch["embedding"]), n_parts)):
+            cells = closest(points, centres[part])[:, 0]
+            ones = np.ones(len(points))
+            moved = ones if earlier is None else cells != closest(points, earlier[part])[:, 0]
+            _add_to_cells(totals[part], cells, np.column_stack([points, ones, moved]))
+
+    totals = sum_over_rows(vectors.select("embedding"), (n_parts, k, width + 2), add)
+    sums, counts, moved = np.split(totals, [width, width + 1], axis=2)
+    means = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
+    return means, moved.sum() / max(counts.sum(), 1)
+
+
+def _in_spatial_order(points: np.ndarray) -> np.ndarray:
+    """Sort points so that neighbours get close numbers, by halving them along their main axis."""
+    if len(points) <= 2:
+        return points
+    centred = points - points.mean(axis=0)
+    along = centred @ centred[0]
+    for _ in range(3):
+        along = centred @ (centred.T @ np.sign(along))
+    halves = np.array_split(points[np.argsort(along)], 2)
+    return np.concatenate([_in_spatial_order(half) for half in halves])
+
+
+def rough_centroids(
+    vectors: DataFrame, dimension: int, n_cells: int | None = None, passes: int = 2
+) -> np.ndarray:
+    """Centroids after a few passes, which is all that a search over several cells needs."""
+    with cached(vectors.select("embedding")) as points:
+        centres = seed_centres(points, dimension, n_cells)[None]
+        for _ in range(passes):
+            centres, _ = lloyd_step(points, centres)
+    return _in_spatial_order(centres[0])
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A division of vectors: each lies with its nearest of ``centres``; ``means`` average them."""
+
+    centres: np.ndarray
+    means: np.ndarray
+
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """Replace ``embedding`` by its ``cell`` and its squared ``distance`` to the cell's mean."""
+
+        def place(embeddings: pa.Array) -> pa.Array:
+            points = to_matrix(embeddings)
+            cells = closest(points, self.centres)[:, 0]
+            distances = np.square(points - self.means[cells]).sum(axis=1)
+            return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
+
+        placed = apply_to_batches(place, "struct<cell: int, distance: double>", "embedding")
+        kept = vectors.drop("embedding").columns
+        return vectors.withColumn("place", placed).select(*kept, "place.*")
+
+
+def stable_cells(
+    vectors: DataFrame,
+    dimension: int,
+    n_cells: int | None = None,
+    tolerance: float = 0.03,
+    max_passes: int = 100,
+) -> Cells:
+    """Cluster until at most the share ``tolerance`` of the vectors is nearer to another mean."""
+    with cached(vectors.select("embedding")) as points:
+        centres = seed_centres(points, dimension, n_cells)[None]
+        means, _ = lloyd_step(points, centres)
+        for _ in range(max_passes):
+            next_means, misplaced = lloyd_step(points, means, earlier=centres)
+            if misplaced <= tolerance:
+                break
+            centres, means = means, next_means
+        else:
+            logger.warning("the cells were not yet stable after %d passes", max_passes)
+    return Cells(centres[0], means[0])
+
+
+def save_centroids(spark: SparkSession, location: str, centroids: np.ndarray) -> None:
+    """Store centroids as a table of ``cell`` and ``centroid``."""
+    cells = np.arange(len(centroids), dtype=np.int32)
+    save_model(spark, location, pa.table({"cell": cells, "centroid": to_lists(centroids)}))
+
+
+def load_centroids(spark: SparkSession, location: str) -> np.ndarray:
+    """Read back what ``save_centroids`` stored."""
+    return to_matrix(load_model(spark, location).sort_by("cell")["centroid"])

@@ -1,0 +1,203 @@
+"""Experiments that need no judgements: known passages, chunk settings and index recall."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from citeloom.functions.arrow import apply_to_batches, slices, to_lists, to_matrix
+from citeloom.functions.vectors import distance_matrix
+from citeloom.models.embedders import Embedder
+from citeloom.operators.block_join import BlockLimits, block_join
+from citeloom.operators.chunking import ChunkRule, chunk_texts
+from citeloom.operators.clustering import default_cell_count
+from citeloom.operators.embedding import embed, embed_questions, embed_searchable
+from citeloom.operators.neighbours import DEFAULT_HITS, Pairs, least_per_row, nearest
+from citeloom.operators.relational import lookup_join
+from citeloom.sources.storage import materialize
+
+_CHUNK_KEY = ("doc_id", "chunk_no")
+_SLAB_ROWS = 128
+
+
+def search_documents(
+    questions: DataFrame,
+    documents: DataFrame,
+    rule: ChunkRule,
+    embedder: Embedder,
+    k: int = DEFAULT_HITS,
+) -> DataFrame:
+    """Chunk, embed and search (``doc_id``, ``text``) rows in one job, without storing an index."""
+    chunks = embed_searchable(chunk_texts(documents, rule), "content", embedder)
+    candidates = chunks.select(*_CHUNK_KEY, "content", "embedding")
+    return nearest(embed_questions(questions, embedder), candidates, k, ties=_CHUNK_KEY)
+
+
+def _contained_in_block(questions: pa.Table, documents: pa.Table) -> pa.Table:
+    passages = set(questions["question"].to_pylist()) - {""}
+    found = {""}
+    if passages:
+        automaton = ahocorasick.Automaton()
+        for passage in passages:
+            automaton.add_word(passage, passage)
+        automaton.make_automaton()
+        for text in documents["text"].to_pylist():
+            found.update(passage for _, passage in automaton.iter(text))
+    return questions.filter(pc.is_in(questions["question"], pa.array(found)))
+
+
+def quoted_questions(
+    questions: DataFrame, documents: DataFrame, limits: BlockLimits = BlockLimits()
+) -> DataFrame:
+    """The questions whose whole text occurs in some document, which is then a true source.
+
+    Each document is read once for a whole block of questions (Aho and Corasick, 1975).
+    """
+    passages = questions.select("qid", "question").dropna()
+    texts = documents.select("doc_id", "text").dropna()
+    found = block_join(passages, texts, _contained_in_block, passages.schema, ["doc_id"], limits=limits)
+    return found.distinct()
+
+
+def _from_true_source(hits: DataFrame, questions: DataFrame, documents: DataFrame) -> DataFrame:
+    paired = hits.join(questions, "qid").join(documents, "doc_id")
+    return paired.where(F.contains("text", "question")).select(*hits.columns)
+
+
+def _share(count, total: int):
+    return F.try_divide(F.zeroifnull(count), F.lit(total))
+
+
+def hit_rate(
+    questions: DataFrame,
+    documents: DataFrame,
+    rule: ChunkRule,
+    embedder: Embedder,
+    max_k: int = DEFAULT_HITS,
+) -> DataFrame:
+    """For each ``k``, the share of the quoted questions with a true source among their top hits."""
+    quoted = materialize(quoted_questions(questions, documents))
+    n_questions = quoted.count()
+    chunks = embed_searchable(chunk_texts(documents, rule), "content", embedder)
+    queries = embed_questions(quoted, embedder)
+    hits = nearest(queries, chunks.select(*_CHUNK_KEY, "embedding"), max_k, ties=_CHUNK_KEY)
+    found = (
+        _from_true_source(hits, quoted, documents)
+        .select("qid", F.explode(F.sequence("rank", F.lit(max_k))).alias("k"))
+        .groupBy("k")
+        .agg(F.count_distinct("qid").alias("n_found"))
+    )
+    every_k = documents.sparkSession.range(1, max_k + 1, numPartitions=1)
+    return (
+        every_k.select(F.col("id").cast("int").alias("k"))
+        .join(found, "k", "left")
+        .select(
+            "k",
+            F.lit(n_questions).cast("bigint").alias("n_questions"),
+            F.zeroifnull("n_found").alias("n_found"),
+            _share("n_found", n_questions).alias("hit_rate"),
+        )
+    )
+
+
+def compare_chunk_rules(
+    questions: DataFrame,
+    documents: DataFrame,
+    rules: Sequence[ChunkRule],
+    embedder: Embedder,
+    k: int = DEFAULT_HITS,
+) -> DataFrame:
+    """Per rule: the chunks and tokens that it would index, and its ``hit_rate`` at ``k``.
+
+    All rules are searched in one join, in which each rule's chunks form one cell.
+    """
+    quoted = materialize(quoted_questions(questions, documents))
+    cut = [chunk_texts(documents, rule).withColumn("cell", F.lit(n)) for n, rule in enumerate(rules)]
+    chunks = materialize(embed(reduce(DataFrame.unionByName, cut), "content", embedder).drop("content"))
+
+    trials = embed_questions(quoted, embedder).withColumn(
+        "cell", F.explode(F.sequence(F.lit(0), F.lit(len(rules) - 1)))
+    )
+    trials = trials.select(F.struct("qid", "cell").alias("qid"), F.array("cell").alias("cells"), "embedding")
+    candidates = chunks.select(*_CHUNK_KEY, "cell", "embedding").dropna()
+    hits = nearest(trials, candidates, k, ties=_CHUNK_KEY).select("qid.*", "doc_id")
+    found = _from_true_source(hits, quoted, documents).groupBy("cell")
+    found = found.agg(F.count_distinct("qid").alias("n_found"))
+
+    sizes = chunks.groupBy("cell").agg(F.count("*").alias("n_chunks"), F.sum("n_tokens").alias("tokens"))
+    settings = pa.table(
+        {
+            "cell": pa.array(range(len(rules)), pa.int32()),
+            "chunk_size": pa.array([rule.size for rule in rules], pa.int32()),
+            "chunk_overlap": pa.array([rule.overlap for rule in rules], pa.int32()),
+        }
+    )
+    return (
+        documents.sparkSession.createDataFrame(settings)
+        .join(sizes, "cell", "left")
+        .join(found, "cell", "left")
+        .select(
+            "chunk_size",
+            "chunk_overlap",
+            F.zeroifnull("n_chunks").alias("n_chunks"),
+            F.zeroifnull("tokens").alias("total_tokens"),
+            _share("n_found", quoted.count()).alias("hit_rate"),
+        )
+    )
+
+
+def _cells_by_distance(centres: np.ndarray, n: int):
+    """The ``n`` centres nearest to ``embedding``, nearest first and ties to the earlier one."""
+
+    def rank_cells(vectors: pa.Array) -> pa.Array:
+        points, parts = to_matrix(vectors), []
+        for rows in slices(len(points) if len(centres) else 0, _SLAB_ROWS):
+            distances = distance_matrix(points[rows], centres)
+            i, j = least_per_row(distances, n)
+            parts.append((rows.start + i, j, distances[i, j]))
+        cells = Pairs.join(parts).best(n).candidates
+        return to_lists(cells.reshape(len(points), min(n, len(centres))))
+
+    return apply_to_batches(rank_cells, "array<bigint>", "embedding")
+
+
+def recall_curve(
+    queries: DataFrame,
+    vectors: DataFrame,
+    dimension: int,
+    probe_counts: Sequence[int],
+    k: int = DEFAULT_HITS,
+) -> DataFrame:
+    """Per ``n_probe``: the ``recall`` of the true top ``k``, and the ``scanned_share`` of vectors.
+
+    The cells gather around untrained centres, the vectors whose ids have the lowest MD5, so the
+    curve is repeatable and errs on the side of too many probes.
+    """
+    n_vectors, n_queries = vectors.count(), queries.count()
+    n_cells = default_cell_count(n_vectors, dimension)
+    drawn = vectors.select("id").orderBy(F.md5(F.col("id").cast("string"))).limit(n_cells)
+    centres = to_matrix(vectors.join(drawn, "id", "left_semi").toArrow().sort_by("id")["embedding"])
+
+    members = materialize(vectors.select("id", _cells_by_distance(centres, 1)[0].alias("cell")))
+    probed = F.posexplode(_cells_by_distance(centres, max(probe_counts))).alias("place", "cell")
+    true_hits = nearest(queries, vectors, k).join(members, "id").groupBy("qid", "cell").count()
+    sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+    probes = lookup_join(queries.select("qid", probed), sizes, "cell")
+    probes = probes.join(true_hits, ["qid", "cell"], "left")
+
+    def point(n_probe: int):
+        searched = F.col("place") < n_probe
+        return F.struct(
+            F.lit(n_probe).alias("n_probe"),
+            _share(F.sum(F.when(searched, F.col("count"))), n_queries * min(k, n_vectors)).alias("recall"),
+            _share(F.sum(F.when(searched, F.col("size"))), n_queries * n_vectors).alias("scanned_share"),
+        )
+
+    return probes.agg(F.array(*map(point, probe_counts)).alias("curve")).select(F.inline("curve"))

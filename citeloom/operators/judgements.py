@@ -1,0 +1,72 @@
+"""Measuring search against people's judgements of (question, chunk) pairs."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from citeloom.operators.neighbours import DEFAULT_HITS
+from citeloom.operators.relational import running_totals, top_per_group
+
+
+def judged_pairs(labels: DataFrame) -> DataFrame:
+    """Each graded pair's highest ``grade``, and whether that makes it ``relevant``."""
+    graded = labels.where(F.col("grade").isNotNull())
+    best = graded.groupBy("qid", "id").agg(F.max("grade").alias("grade"))
+    return best.withColumn("relevant", F.col("grade") >= 1)
+
+
+def _discounted_gain() -> Column:
+    return F.sum(F.col("grade") / F.log2(F.col("rank") + 1))
+
+
+def graded_quality(hits: DataFrame, labels: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
+    """Recall, reciprocal rank and nDCG of the top ``k`` hits, per question with a relevant pair."""
+    relevant = judged_pairs(labels).where("relevant")
+    counts = relevant.groupBy("qid").agg(F.count("*").cast("int").alias("n_relevant"))
+    best_possible = top_per_group(relevant, ["qid"], [F.desc("grade")], k)
+    ideal = best_possible.groupBy("qid").agg(_discounted_gain().alias("ideal_gain"))
+    found = (
+        hits.join(relevant, ["qid", "id"])
+        .groupBy("qid")
+        .agg(
+            F.count("*").alias("n_found"),
+            F.min("rank").alias("first_rank"),
+            _discounted_gain().alias("gain"),
+        )
+    )
+    return (
+        counts.join(ideal, "qid")
+        .join(found, "qid", "left")
+        .select(
+            "qid",
+            "n_relevant",
+            F.zeroifnull(F.col("n_found") / F.col("n_relevant")).alias("recall"),
+            F.zeroifnull(1 / F.col("first_rank")).alias("reciprocal_rank"),
+            F.least(F.zeroifnull(F.col("gain") / F.col("ideal_gain")), F.lit(1.0)).alias("ndcg"),
+        )
+    )
+
+
+def threshold_curve(hits: DataFrame, labels: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of keeping the judged hits up to each distance, as ``threshold``."""
+    steps = (
+        hits.join(judged_pairs(labels), ["qid", "id"])
+        .groupBy(F.col("distance").alias("threshold"))
+        .agg(F.count("*").alias("pairs"), F.count_if("relevant").alias("relevant"))
+    )
+    curve = running_totals(steps, ["threshold"], kept="pairs", relevant_kept="relevant")
+    n_pairs, n_relevant = curve.agg(F.sum("pairs"), F.sum("relevant")).fillna(0).first()
+    kept, relevant_kept = F.col("kept"), F.col("relevant_kept")
+    return curve.where(F.lit(n_relevant > 0)).select(
+        "threshold",
+        (relevant_kept / kept).alias("precision"),
+        (relevant_kept / n_relevant).alias("recall"),
+        (2 * relevant_kept / (kept + n_relevant)).alias("f1"),
+        F.lit(n_pairs).cast("bigint").alias("n_pairs"),
+    )
+
+
+def best_threshold(hits: DataFrame, labels: DataFrame) -> DataFrame:
+    """The row of ``threshold_curve`` with the highest F1; none if no hit is relevant."""
+    return threshold_curve(hits, labels).orderBy(F.desc("f1"), "threshold").limit(1)

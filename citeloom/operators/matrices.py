@@ -1,0 +1,73 @@
+"""Summing one fixed-size matrix over a whole table: the step that every training job repeats."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from citeloom.functions.arrow import map_batches
+
+MAX_COLLECTED_BYTES = 64 << 20
+
+_STRIP_VALUES = 1 << 15
+_STRIPS = "start bigint, numbers binary"
+
+
+def _numbers(strip: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(strip.as_buffer())
+
+
+def _add_up_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for start, strip in zip(batch["start"].to_pylist(), batch["numbers"]):
+            totals[start] = totals.get(start, 0) + _numbers(strip)
+    for start, total in totals.items():
+        yield pa.record_batch({"start": [start], "numbers": [total.tobytes()]})
+
+
+def sum_over_rows(
+    rows: DataFrame,
+    shape: tuple[int, ...],
+    add: Callable[[np.ndarray, pa.RecordBatch], None],
+    max_collected_bytes: int = MAX_COLLECTED_BYTES,
+) -> np.ndarray:
+    """Let ``add`` add each batch's share to a matrix of zeros, and return the grand total.
+
+    Each task keeps one matrix. If together they exceed ``max_collected_bytes``, they are first
+    added up strip by strip on the executors, so that a single matrix comes back.
+    """
+    size = math.prod(shape)
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            add(total.reshape(shape), batch)
+        for start in range(0, size, _STRIP_VALUES):
+            if (strip := total[start : start + _STRIP_VALUES]).any():
+                yield pa.record_batch({"start": [start], "numbers": [strip.tobytes()]})
+
+    n_tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    strips = map_batches(rows.coalesce(n_tasks), task_total, _STRIPS)
+    if n_tasks * size * 8 > max_collected_bytes:
+        strips = map_batches(strips.repartition(n_tasks, "start"), _add_up_strips, _STRIPS)
+
+    total, collected = np.zeros(size), strips.toArrow()
+    for start, strip in zip(collected["start"].to_pylist(), collected["numbers"]):
+        total[start : start + _STRIP_VALUES] += _numbers(strip)
+    return total.reshape(shape)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several passes. Lost blocks are computed again."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,0 +1,59 @@
+"""Shrinking vectors by principal component analysis."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from citeloom.functions.arrow import apply_to_batches, to_lists, to_matrix
+from citeloom.operators.matrices import sum_over_rows
+from citeloom.sources.tables import load_model, save_model
+
+
+@dataclass(frozen=True)
+class Projection:
+    """Orthonormal ``directions``, one per row and by falling variance, around a ``mean``."""
+
+    mean: np.ndarray
+    directions: np.ndarray
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, dimension: int, n_directions: int) -> Projection:
+        """Learn the directions of greatest variance of the column ``embedding``, in one pass."""
+        if not 0 < n_directions <= dimension:
+            raise ValueError(f"n_directions must be from 1 to {dimension}")
+
+        def add(moments: np.ndarray, batch: pa.RecordBatch) -> None:
+            points = np.column_stack([to_matrix(batch["embedding"]), np.ones(len(batch))])
+            moments += points.T @ points
+
+        moments = sum_over_rows(vectors.select("embedding"), (dimension + 1, dimension + 1), add)
+        moments /= max(moments[-1, -1], 1)
+        mean = moments[-1, :-1]
+        _, axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))
+        return cls(mean, axes.T[::-1][:n_directions].copy())
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Projection:
+        """Read back what ``save`` stored."""
+        rows = to_matrix(load_model(spark, location).sort_by("slot")["vector"])
+        return cls(rows[0], rows[1:])
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store one ``vector`` per ``slot``; slot -1 holds the mean."""
+        slots = np.arange(-1, len(self.directions))
+        vectors = to_lists(np.vstack([self.mean, self.directions]))
+        save_model(spark, location, pa.table({"slot": slots, "vector": vectors}))
+
+    def apply(self, vectors: DataFrame) -> DataFrame:
+        """Replace each usable ``embedding`` by its coordinates along the directions."""
+
+        def project(embeddings: pa.Array) -> pa.Array:
+            # Unlike a matrix product, einsum sums every row in the same order, which gives equal
+            # vectors exactly equal coordinates.
+            return to_lists(np.einsum("ij,kj->ik", to_matrix(embeddings) - self.mean, self.directions))
+
+        return vectors.withColumn("embedding", apply_to_batches(project, "array<double>", "embedding"))

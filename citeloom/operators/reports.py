@@ -1,0 +1,84 @@
+"""Reports on the health of the chunk table and the index, and on how they are used."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from citeloom.functions.text import terms, top_folder
+from citeloom.functions.vectors import vector_problem
+from citeloom.operators.chunking import ChunkRule, token_count
+from citeloom.operators.relational import lookup_join
+
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def chunk_sizes(chunks: DataFrame, rule: ChunkRule) -> DataFrame:
+    """Per top folder: chunks, tokens, chunks over the rule's size, and approximate quantiles."""
+    measured = chunks.where(F.col("content").isNotNull()).select(
+        top_folder("url").alias("folder"), token_count("content", rule.tokenizer).alias("n_tokens")
+    )
+    quantiles = F.percentile_approx("n_tokens", list(_QUANTILES.values()))
+    return measured.groupBy("folder").agg(
+        F.count("*").alias("n_chunks"),
+        F.sum("n_tokens").alias("total_tokens"),
+        F.count_if(F.col("n_tokens") > rule.size).alias("n_over_budget"),
+        *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
+    )
+
+
+def audit_vectors(chunks: DataFrame, vectors: DataFrame, dimension: int) -> DataFrame:
+    """List the ids that search would miss or wrongly return, with their ``url`` and ``problem``.
+
+    A vector without a chunk is an "orphan", and a content without a vector is "missing". The
+    other problems are those of ``vector_problem``.
+    """
+    expected = chunks.select("id", "url", F.isnotnull("content").alias("has_content"))
+    stored = vectors.select("id", F.lit(True).alias("stored"), vector_problem(dimension).alias("flaw"))
+    problem = (
+        F.when(F.isnull("has_content"), "orphan")
+        .when(F.col("has_content") & F.isnull("stored"), "missing")
+        .otherwise(F.col("flaw"))
+    )
+    audited = expected.join(stored, "id", "full").select("id", "url", problem.alias("problem"))
+    return audited.dropna(subset="problem")
+
+
+def source_usage(chunks: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per document: its chunks, and the hits, questions and different chunks that it served."""
+    sizes = chunks.dropna(subset="url").groupBy("url").agg(F.count("*").alias("n_chunks"))
+    usage = hits.groupBy("url").agg(
+        F.count("*").alias("n_hits"),
+        F.count_distinct("qid").alias("n_questions"),
+        F.count_distinct("id").alias("n_chunks_hit"),
+    )
+    return sizes.join(usage, "url", "left").fillna(0)
+
+
+def stale_hits(questions: DataFrame, hits: DataFrame, periods: DataFrame) -> DataFrame:
+    """The hits that were served during one of their chunk's ``stale_periods``.
+
+    A chunk's periods don't overlap, so each hit gives one row at most.
+    """
+    served = hits.join(questions.select("qid", "asked_at").distinct(), "qid")
+    asked_at, stale_until = F.col("asked_at"), F.col("stale_until")
+    during = (F.col("stale_from") <= asked_at) & (stale_until.isNull() | (asked_at < stale_until))
+    stale = lookup_join(served, periods, "id").where(during)
+    return stale.select("qid", "rank", "id", "reason", "commit_version")
+
+
+def question_coverage(questions: DataFrame, hits: DataFrame, max_distance: float) -> DataFrame:
+    """Per wording: how often it was asked, and how often no hit came within ``max_distance``."""
+    wording = F.array_join(terms("question"), " ").alias("wording")
+    asked = questions.select("qid", "asked_at", wording).distinct()
+    covered = hits.where(F.col("distance") <= max_distance).groupBy("qid").count()
+    return (
+        asked.join(covered, "qid", "left")
+        .groupBy("wording")
+        .agg(
+            F.count("*").alias("n_asked"),
+            F.count_if(F.isnull("count")).alias("n_uncovered"),
+            F.max("asked_at").alias("last_asked_at"),
+        )
+        .where(F.col("wording") != "")
+    )

@@ -1,0 +1,135 @@
+"""Learning from judged hits to order chunks better than the search distance does."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citeloom.functions.arrow import to_lists, to_matrix
+from citeloom.functions.text import terms
+from citeloom.functions.vectors import distance, usable, vector_problem
+from citeloom.operators.judgements import judged_pairs
+from citeloom.operators.matrices import cached, sum_over_rows
+from citeloom.operators.relational import lookup_join, rank_per_group
+from citeloom.sources.tables import load_model, save_model
+
+FEATURES = (
+    "constant",
+    "logged_distance",
+    "vector_distance",
+    "lacks_vector",
+    "shared_terms",
+    "shared_letters",
+    "chunk_terms",
+)
+
+_RIDGE = 1e-2
+_MAX_NEWTON_STEPS = 12
+_ENOUGH_GAIN_PER_PAIR = 1e-3
+
+
+def hit_features(
+    hits: DataFrame, questions: DataFrame, chunks: DataFrame, vectors: DataFrame, dimension: int
+) -> DataFrame:
+    """Describe each distinct hit by the ``FEATURES``. A missing text or vector drops no hit.
+
+    Term overlap is also weighed by letters, since long words tend to be the telling ones.
+    """
+    asked = questions.select("qid", "question", "embedding").distinct().select(
+        "qid",
+        F.array_distinct(terms("question")).alias("asked"),
+        F.when(vector_problem(dimension).isNull(), F.col("embedding")).alias("asked_vector"),
+    )
+    texts = chunks.select("id", F.array_distinct(terms("content")).alias("held"))
+    held = texts.join(usable(vectors, dimension), "id", "full")
+    pairs = lookup_join(lookup_join(hits, asked, "qid", "left"), held, "id", "left").withColumns(
+        {"gap": distance("asked_vector", "embedding"), "shared": F.array_intersect("held", "asked")}
+    )
+
+    def letters(words: str):
+        return F.length(F.array_join(words, ""))
+
+    values = (
+        F.lit(1),
+        F.col("distance"),
+        F.col("gap"),
+        F.isnull("gap"),
+        F.try_divide(F.array_size("shared"), F.array_size("asked")),
+        F.try_divide(letters("shared"), letters("asked")),
+        F.log1p(F.array_size("held")),
+    )
+    named = (F.zeroifnull(value.cast("double")).alias(name) for name, value in zip(FEATURES, values))
+    return pairs.select("qid", "id", *named)
+
+
+def _fold(n_folds: int):
+    return F.pmod(F.xxhash64("qid"), F.lit(n_folds)).cast("int")
+
+
+def _newton_terms(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Per model, over the other folds: the Hessian, the gradient and the two class counts."""
+    n_folds, n_features = weights.shape
+
+    def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        features = np.column_stack([batch[name] for name in FEATURES])
+        folds, relevant = np.asarray(batch["fold"]), np.asarray(batch["relevant"])
+        for fold, total in enumerate(totals):
+            x, y = features[folds != fold], relevant[folds != fold]
+            chance = 0.5 * (1 + np.tanh(0.5 * x @ weights[fold]))
+            total[:-2] += x.T @ (x * (chance * (1 - chance))[:, None])
+            total[-2] += x.T @ (y - chance)
+            total[-1, :2] += y.sum(), (~y).sum()
+
+    return sum_over_rows(examples, (n_folds, n_features + 2, n_features), add)
+
+
+@dataclass(frozen=True)
+class Reranker:
+    """One logistic regression per fold of the questions, trained on all the other folds.
+
+    A question is always scored by the model of its own fold, which saw none of its labels.
+    """
+
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, features: DataFrame, labels: DataFrame, n_folds: int = 5) -> Reranker:
+        """Train all folds at once by Newton's method, with one pass over the judged hits a step.
+
+        A model that lacks relevant or irrelevant examples scores by the negated distance.
+        """
+        judged = features.join(judged_pairs(labels), ["qid", "id"])
+        weights = np.zeros((n_folds, len(FEATURES)))
+        with cached(judged.select(_fold(n_folds).alias("fold"), "relevant", *FEATURES)) as examples:
+            for _ in range(_MAX_NEWTON_STEPS):
+                totals = _newton_terms(examples, weights)
+                gradients, counts = totals[:, -2] - _RIDGE * weights, totals[:, -1, :2]
+                hessians = totals[:, :-2] + _RIDGE * np.eye(len(FEATURES))
+                steps = np.linalg.solve(hessians, gradients[..., None])[..., 0]
+                weights = weights + steps
+                if 0.5 * np.sum(steps * gradients) <= _ENOUGH_GAIN_PER_PAIR * counts.sum():
+                    break
+        weights[counts.min(axis=1) == 0] = [-(name == "logged_distance") for name in FEATURES]
+        return cls(weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Reranker:
+        """Read back what ``save`` stored."""
+        return cls(to_matrix(load_model(spark, location).sort_by("fold")["weights"]))
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store each ``fold``'s ``weights``, in the order of ``FEATURES``."""
+        folds = np.arange(len(self.weights))
+        save_model(spark, location, pa.table({"fold": folds, "weights": to_lists(self.weights)}))
+
+    def rank(self, features: DataFrame) -> DataFrame:
+        """Give each hit a ``score``, higher for more relevant, and its ``rank`` in its question."""
+        fold = _fold(len(self.weights))
+        by_fold = (F.get(F.lit(column.tolist()), fold) for column in self.weights.T)
+        score = sum(F.col(name) * weight for name, weight in zip(FEATURES, by_fold))
+        scored = features.select("qid", "id", score.alias("score"))
+        return rank_per_group(scored, "qid", [F.desc("score"), "id"])

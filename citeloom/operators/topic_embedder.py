@@ -1,0 +1,133 @@
+"""Learning a text embedder from the document collection itself."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Sequence
+from itertools import chain, repeat
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citeloom.functions.arrow import slices, to_lists, to_matrix
+from citeloom.functions.text import terms
+from citeloom.functions.vectors import distance
+from citeloom.models.embedders import Embedder, distinct_terms, hash_terms, unit_rows
+from citeloom.operators.embedding import embed
+from citeloom.operators.matrices import cached, sum_over_rows
+from citeloom.operators.relational import lookup_join
+from citeloom.sources.tables import load_model, save_model
+
+# The squared distance of two unit vectors that have nothing in common.
+UNRELATED_DISTANCE = 2.0
+
+_SLAB_TEXTS = 64
+
+
+class TopicEmbedder:
+    """Embeds a text by the topics of its terms and by the terms themselves.
+
+    One half of the vector is latent semantic analysis (Deerwester et al., 1990), which brings
+    together terms that occur in the same chunks. The other half hashes the terms, weighted by
+    their rarity, which keeps names apart and covers words outside the vocabulary.
+    """
+
+    batch_size = 1024
+
+    def __init__(self, vocabulary: Sequence[str], weights: np.ndarray, topics: np.ndarray):
+        self._places = {term: place for place, term in enumerate(vocabulary)}
+        # One more row stands for every unknown term: as rare as any, and of no topic.
+        self._weights = np.append(weights, weights.max(initial=1.0))
+        self._topics = np.vstack([topics, np.zeros(topics.shape[1])]).astype(np.float32)
+        self.dimension = 2 * topics.shape[1]
+        learned = " ".join(vocabulary).encode() + self._weights.tobytes() + self._topics.tobytes()
+        self.name = f"topics-{hashlib.sha256(learned).hexdigest()[:12]}"
+
+    @classmethod
+    def fit(
+        cls, chunks: DataFrame, n_topics: int = 128, max_terms: int = 32_768, passes: int = 2
+    ) -> TopicEmbedder:
+        """Learn from all of ``content``, by subspace iteration on its most widespread terms.
+
+        The model holds ``max_terms`` times ``n_topics`` numbers, whatever the collection's size.
+        """
+        with cached(chunks.select(F.array_distinct(terms("content")).alias("terms"))) as texts:
+            holding = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+            common = holding.orderBy(F.desc("count"), "term").limit(max_terms).toArrow()
+            vocabulary = common["term"].combine_chunks()
+            weights = np.log1p(texts.count() / common["count"].to_numpy()) ** 2
+            topics = np.random.default_rng(0).standard_normal((len(vocabulary), n_topics))
+            for _ in range(passes if len(vocabulary) else 0):
+                topics = _refine_topics(texts, vocabulary, weights, topics.astype(np.float32))
+        return cls(vocabulary.to_pylist(), weights, topics)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> TopicEmbedder:
+        """Read back what ``save`` stored."""
+        stored = load_model(spark, location).sort_by("place")
+        weights, topics = stored["weight"].to_numpy(), to_matrix(stored["topics"])
+        return cls(stored["term"].to_pylist()[:-1], weights[:-1], topics[:-1])
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store each term with its weight and topics; the null term stands for unknown ones."""
+        parameters = {
+            "place": np.arange(len(self._weights)),
+            "term": pa.array([*self._places, None], pa.string()),
+            "weight": self._weights,
+            "topics": to_lists(self._topics),
+        }
+        save_model(spark, location, pa.table(parameters))
+
+    def embed(self, texts: Sequence[str]) -> np.ndarray:
+        """One unit vector per text that has terms."""
+        term_lists = [sorted(distinct_terms(text)) for text in texts]
+        places = [list(map(self._places.get, found, repeat(-1))) for found in term_lists]
+        topical = np.array([self._weights[rows] @ self._topics[rows] for rows in places])
+        weights = self._weights[list(chain.from_iterable(places))]
+        literal = hash_terms(term_lists, self.dimension // 2, weights)
+        return unit_rows(np.hstack([unit_rows(topical), unit_rows(literal)]))
+
+
+def _refine_topics(
+    texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, topics: np.ndarray
+) -> np.ndarray:
+    """Multiply the topics by the terms' co-occurrence matrix, which is never formed itself."""
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        places = pc.index_in(batch["terms"].flatten(), vocabulary).fill_null(-1).to_numpy()
+        rows = batch["terms"].value_parent_indices().to_numpy()[places >= 0]
+        places = places[places >= 0]
+        for slab in slices(len(batch), _SLAB_TEXTS):
+            within = slice(*np.searchsorted(rows, [slab.start, slab.stop]))
+            used, columns = np.unique(places[within], return_inverse=True)
+            block = np.zeros((_SLAB_TEXTS, len(used)), np.float32)
+            block[rows[within] - slab.start, columns] = weights[places[within]]
+            block = unit_rows(block)
+            total[used] += block.T @ (block @ topics[used])
+
+    product = sum_over_rows(texts, topics.shape, add)
+    strengths, axes = np.linalg.eigh(product.T @ product)
+    present = strengths > 1e-12 * strengths.max()
+    return product @ (axes * present / np.sqrt(np.where(present, strengths, 1)))
+
+
+def pair_distances(
+    pairs: DataFrame, questions: DataFrame, chunks: DataFrame, embedder: Embedder
+) -> DataFrame:
+    """Add the ``distance`` that an embedder sees in each (``qid``, ``id``) pair with two texts.
+
+    Each text is embedded once, however many pairs it is in. Texts without terms drop their pairs.
+    """
+
+    def vectors_of(rows: DataFrame, key: str, text: str) -> DataFrame:
+        wanted = rows.join(pairs.select(key).distinct(), key, "left_semi")
+        worded = wanted.where(F.col(text).rlike(r"[\p{L}\p{N}]"))
+        return embed(worded, text, embedder).select(key, F.col("embedding").alias(f"{text}_vector"))
+
+    asked = vectors_of(questions.select("qid", "question").distinct(), "qid", "question")
+    joined = lookup_join(lookup_join(pairs, asked, "qid"), vectors_of(chunks, "id", "content"), "id")
+    gap = F.coalesce(distance("question_vector", "content_vector"), F.lit(UNRELATED_DISTANCE))
+    return joined.select(*pairs.columns, gap.alias("distance"))
