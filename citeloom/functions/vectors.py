@@ -15,15 +15,14 @@ DISTANCE_DECIMALS = 6
 def vector_problem(dimension: int, vector: str = "embedding") -> Column:
     """Name the first reason why a vector can't be searched, or give null for a usable one."""
     infinity = F.lit(float("inf")).cast("float")
-    highest, lowest = F.array_max(vector), F.array_min(vector)
-    # NaN sorts above infinity, and a fruitless array_contains is null if an element is null.
-    # Unlike a lambda over the elements, these calls stay inside generated code.
-    has_null = F.array_contains(vector, infinity).isNull()
+    # Two passes without a lambda: NaN sorts above infinity, and a fruitless array_contains is
+    # null instead of false if an element is null.
+    finite = (F.array_max(vector) < infinity) & ~F.array_contains(vector, -infinity)
     return (
         F.when(F.isnull(vector), "null_vector")
         .when(F.size(vector) != dimension, "wrong_dimension")
-        .when(has_null | (highest >= infinity) | (lowest <= -infinity), "not_finite")
-        .when((highest == 0) & (lowest == 0), "zero_vector")
+        .when(~finite.eqNullSafe(True), "not_finite")
+        .when(F.col(vector) == F.array_repeat(F.lit(0).cast("float"), dimension), "zero_vector")
     )
 
 
@@ -43,6 +42,12 @@ def fingerprint(*columns: str) -> Column:
     return F.concat_ws(":", F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns))
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Scale each row to length 1; rows of zeros stay."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
+
+
 def distance_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two matrices.
 

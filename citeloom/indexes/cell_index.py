@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.functions.vectors import fingerprint
 from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.clustering import (
     load_centroids,
@@ -16,7 +17,7 @@ from citeloom.operators.clustering import (
     save_centroids,
 )
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest, once_per_distinct_query
-from citeloom.operators.relational import top_per_group
+from citeloom.operators.relational import cached, top_per_group
 from citeloom.sources.storage import materialize
 from citeloom.sources.tables import StoredTable
 
@@ -91,9 +92,10 @@ class CellIndex:
         spark = vectors.sparkSession
         table = _entry_table(spark, location)
         if "dimension" not in table.state().facts:
-            centroids = rough_centroids(vectors, dimension) if centroids is None else centroids
-            save_centroids(spark, f"{location}/centroids", centroids)
-            table.append(_in_cells(vectors.select("id", "embedding"), centroids), dimension=dimension)
+            with cached(vectors.select("id", "embedding")) as points:
+                centroids = rough_centroids(points, dimension) if centroids is None else centroids
+                save_centroids(spark, f"{location}/centroids", centroids)
+                table.append(_in_cells(points, centroids), dimension=dimension)
         return cls(spark, location)
 
     def entries(self) -> DataFrame:
@@ -132,8 +134,9 @@ def nearest_in_other_groups(
     Returns ``id``, ``rank``, ``related_id`` and ``distance``. Ties go to the lower id, so of any
     number of equal vectors only ``k`` per group and twice ``k`` in all can ever be a hit.
     """
-    per_group = top_per_group(vectors, ["embedding", group], ["id"], k).drop("rank")
-    eligible = materialize(top_per_group(per_group, ["embedding"], ["id"], 2 * k).drop("rank"))
+    marked = vectors.withColumn("copy", fingerprint("embedding"))
+    per_group = top_per_group(marked, ["copy", group], ["id"], k)
+    eligible = materialize(top_per_group(per_group, ["copy"], ["id"], 2 * k).drop("copy", "rank"))
     centroids = rough_centroids(eligible, dimension)
     entries = materialize(eligible.withColumn("cell", nearest_cells(centroids, 1)[0]))
     hits = once_per_distinct_query(

@@ -15,9 +15,8 @@ from citeloom.operators.clustering import (
     save_centroids,
     seed_centres,
 )
-from citeloom.operators.matrices import cached
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
-from citeloom.operators.relational import top_per_group
+from citeloom.operators.relational import cached, top_per_group
 from citeloom.sources.tables import StoredTable
 
 _CODES_PER_PART = 256
@@ -28,10 +27,9 @@ def _code_table(spark: SparkSession, location: str) -> StoredTable:
 
 
 def _learn_codebooks(vectors: DataFrame, dimension: int, n_bytes: int, passes: int) -> np.ndarray:
-    with cached(vectors.select("embedding")) as points:
-        codebooks = np.stack(np.hsplit(seed_centres(points, dimension, _CODES_PER_PART), n_bytes))
-        for _ in range(passes):
-            codebooks, _ = lloyd_step(points, codebooks)
+    codebooks = np.stack(np.hsplit(seed_centres(vectors, dimension, _CODES_PER_PART), n_bytes))
+    for _ in range(passes):
+        codebooks, _ = lloyd_step(vectors, codebooks)
     return codebooks
 
 
@@ -65,9 +63,10 @@ class CompressedIndex:
         spark = vectors.sparkSession
         table = _code_table(spark, location)
         if "n_bytes" not in table.state().facts:
-            codebooks = _learn_codebooks(vectors, dimension, n_bytes, passes)
-            save_centroids(spark, f"{location}/codebooks", np.hstack(codebooks))
-            table.append(vectors.select("id", _code(codebooks).alias("code")), n_bytes=n_bytes)
+            with cached(vectors.select("id", "embedding")) as points:
+                codebooks = _learn_codebooks(points, dimension, n_bytes, passes)
+                save_centroids(spark, f"{location}/codebooks", np.hstack(codebooks))
+                table.append(points.select("id", _code(codebooks).alias("code")), n_bytes=n_bytes)
         return cls(spark, location)
 
     def search(

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
 
 from citeloom.models.calls import RejectedRequest
-from citeloom.models.embedders import distinct_terms
+from citeloom.models.terms import distinct_terms
 from citeloom.models.tokenizers import Tokenizer
 
 MAX_REPLY_TOKENS = 200

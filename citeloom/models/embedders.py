@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
 from typing import Any, Protocol
 
 import numpy as np
 
 from citeloom.functions.text import WHITE_SPACE
-
-# Python's word characters without "_" are the Unicode categories L and N.
-_TERM = re.compile(r"[^\W_]+")
+from citeloom.functions.vectors import unit_rows
+from citeloom.models.terms import TermMatrix
 
 
 class Embedder(Protocol):
@@ -29,34 +24,6 @@ class Embedder(Protocol):
         """One row for each of at most ``batch_size`` texts; a row of zeros means no vector."""
 
 
-def distinct_terms(text: str) -> set[str]:
-    """The different lower-cased runs of letters and numbers in a text."""
-    return set(_TERM.findall(text.lower()))
-
-
-@lru_cache(maxsize=1 << 18)
-def term_hash(term: str) -> int:
-    """The first 60 bits of a term's MD5."""
-    return int(hashlib.md5(term.encode(), usedforsecurity=False).hexdigest()[:15], 16)
-
-
-def hash_terms(
-    term_lists: Sequence[Sequence[str] | set[str]], slots: int, weights: np.ndarray | float = 1.0
-) -> np.ndarray:
-    """Add each term's weight, with a sign drawn from its hash, to the slot drawn from its hash."""
-    hashes = np.fromiter(map(term_hash, chain.from_iterable(term_lists)), np.int64)
-    rows = np.repeat(np.arange(len(term_lists)), [len(terms) for terms in term_lists])
-    signed = weights * (1 - 2 * (hashes >> 59))
-    sums = np.bincount(rows * slots + hashes % slots, signed, len(term_lists) * slots)
-    return sums.reshape(len(term_lists), slots)
-
-
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Scale each row to length 1; rows of zeros stay."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
-
-
 @dataclass(frozen=True)
 class HashingEmbedder:
     """Signed feature hashing of a text's distinct terms (Weinberger et al., 2009).
@@ -66,11 +33,11 @@ class HashingEmbedder:
 
     dimension: int = 256
     name: str = "hashed-terms"
-    batch_size: int = 1024
+    batch_size: int = 2048
 
     def embed(self, texts: Sequence[str]) -> np.ndarray:
         """One unit vector per text that has terms."""
-        return unit_rows(hash_terms([distinct_terms(text) for text in texts], self.dimension))
+        return unit_rows(TermMatrix.of(texts).hashed(self.dimension))
 
 
 @dataclass(frozen=True)

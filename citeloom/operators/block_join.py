@@ -23,11 +23,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from citeloom.functions.arrow import map_batches
+from citeloom.operators.relational import by_key, pick
 from citeloom.session import ship_package
 
 Match = Callable[[pa.Table, pa.Table], pa.Table]
 
 _MAX_LISTED_CELLS = 10_000
+_TILE = ["region", "tile_row", "tile_column"]
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ def block_join(
     ship_package(queries.sparkSession)
     query_tiles, candidate_tiles = _tiles(queries, candidates, candidate_key, limits)
     return query_tiles.cogroup(candidate_tiles).applyInArrow(
-        lambda left, right: match_blocks(left.drop_columns("tile"), right.drop_columns("tile")),
+        lambda left, right: match_blocks(left.drop_columns(_TILE), right.drop_columns(_TILE)),
         schema,
     )
 
@@ -100,10 +102,11 @@ def _match_in_place(
     return map_batches(candidates, match_batches, schema)
 
 
-def _fill_by(rows: DataFrame, key: str, max_rows: int, max_bytes: int) -> pa.Table:
+def _fill_by(rows: DataFrame, number: str, max_rows: int, max_bytes: int) -> np.ndarray:
     """How many blocks the rows of each cell or region fill. The number of cells is capped."""
     fill = F.greatest(F.count("*") / max_rows, F.sum(_row_bytes(rows)) / max_bytes)
-    return rows.groupBy(key).agg(fill.alias("fill")).toArrow()
+    numbers, fills = rows.groupBy(number).agg(fill).toArrow().columns
+    return np.bincount(numbers.to_numpy(), fills.to_numpy())
 
 
 def _tiles(
@@ -112,41 +115,30 @@ def _tiles(
     """Group both sides by tile: one block of a region's queries and one of its candidates.
 
     A region is a run of cell numbers whose candidates fill about half a block, so that a query
-    is sent once for several small cells.
+    is sent once for several small cells. A hot region gets a larger grid of tiles.
     """
-    spark = queries.sparkSession
     if "cells" not in queries.columns:
         queries = queries.withColumn("cells", F.array(F.lit(0)))
         candidates = candidates.withColumn("cell", F.lit(0))
 
     held = _fill_by(candidates, "cell", limits.candidate_rows, limits.n_bytes)
-    cells, fills = held["cell"].to_numpy(), held["fill"].to_numpy()
-    span = max(1, int(0.5 / fills.mean())) if len(cells) else 1
-    regions = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / span)))
-    queries = queries.withColumn("region", F.explode(regions))
-    candidates = candidates.withColumn("region", F.floor(F.col("cell") / span))
-
-    asked = _fill_by(queries, "region", limits.query_rows, limits.n_bytes)
-    widths = np.ceil(np.bincount(cells // span, fills)).astype(np.int64)
-    heights = pa.table({"region": asked["region"], "height": np.ceil(asked["fill"]).astype(np.int64)})
-    layout = pa.table({"region": np.flatnonzero(widths), "width": widths[widths > 0]})
-    layout = layout.join(heights, "region", join_type="inner")
-    n_tiles = layout["height"].to_numpy() * layout["width"].to_numpy()
-    layout = layout.append_column("first_tile", pa.array(np.cumsum(n_tiles) - n_tiles))
-    grid = F.broadcast(spark.createDataFrame(layout))
-    n_tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    span = max(1, int(0.5 / held.mean())) if len(held) else 1
+
+    def region_of(cell: Column) -> Column:
+        return (cell / span).cast("int")
+
+    queries = queries.withColumn("region", F.explode(F.array_distinct(F.transform("cells", region_of))))
+    candidates = candidates.withColumn("region", region_of(F.col("cell")))
+    heights = np.ceil(_fill_by(queries, "region", limits.query_rows, limits.n_bytes))
+    widths = np.ceil(np.bincount(np.arange(len(held)) // span, held))
+    height, width = pick(heights.astype(int), "region"), pick(widths.astype(int), "region")
 
-    def by_tile(rows: DataFrame, first: Column, count: str, step: Column) -> GroupedData:
-        start = F.col("first_tile") + first
-        tiles = F.sequence(start, start + (F.col(count) - 1) * step, step)
-        placed = rows.join(grid, "region").withColumn("tile", F.explode(tiles))
-        return placed.drop(*layout.column_names).repartition(n_tasks, "tile").groupBy("tile")
+    def every(n_blocks: Column) -> Column:
+        return F.explode(F.when(n_blocks > 0, F.sequence(F.lit(0), n_blocks - 1)))
 
-    query_block = F.pmod(F.xxhash64("qid"), F.col("height"))
-    candidate_block = F.pmod(F.xxhash64(*candidate_key), F.col("width"))
+    rows = {"tile_row": F.pmod(F.xxhash64("qid"), height), "tile_column": every(width)}
+    columns = {"tile_row": every(height), "tile_column": F.pmod(F.xxhash64(*candidate_key), width)}
     return (
-        by_tile(queries, query_block * F.col("width"), "width", F.lit(1).cast("bigint")),
-        by_tile(candidates, candidate_block, "height", F.col("width")),
+        by_key(queries.withColumns(rows), *_TILE).groupBy(*_TILE),
+        by_key(candidates.withColumns(columns), *_TILE).groupBy(*_TILE),
     )

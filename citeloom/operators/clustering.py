@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.arrow import apply_to_batches, slices, to_lists, to_matrix
-from citeloom.operators.matrices import cached, sum_over_rows
+from citeloom.operators.matrices import sum_over_rows
+from citeloom.operators.relational import cached
 from citeloom.sources.tables import load_model, save_model
 
 # Every task holds all centroids. At 128 dimensions this allows 262,144 of them, the square root
@@ -60,14 +61,15 @@ def seed_centres(vectors: DataFrame, dimension: int, k: int | None = None) -> np
 
     ``k`` defaults to ``default_cell_count``.
     """
-    draw = F.pmod(F.xxhash64("embedding"), F.lit(_HASH_RANGE))
-    n_vectors, n_distinct = vectors.agg(F.count("*"), F.approx_count_distinct(draw)).first()
+    lots = vectors.withColumn("lot", F.pmod(F.xxhash64("embedding"), F.lit(_HASH_RANGE)))
+    n_vectors, n_distinct = lots.agg(F.count("*"), F.approx_count_distinct("lot", 0.1)).first()
     k = default_cell_count(n_vectors, dimension) if k is None else k
     if 8 * k * dimension > MAX_CENTROID_BYTES:
         raise ValueError(f"{k} centroids of {dimension} numbers are too large to share with tasks")
     share = (2 * k + 64) / max(n_distinct, 1)
-    drawn = vectors.where(draw < share * _HASH_RANGE).select("embedding").distinct()
-    return to_matrix(drawn.orderBy(draw).limit(k).toArrow()["embedding"]).reshape(-1, dimension)
+    drawn = lots.where(F.col("lot") < share * _HASH_RANGE).dropDuplicates(["lot"])
+    seeds = drawn.orderBy("lot").limit(k).select("embedding").toArrow()
+    return to_matrix(seeds["embedding"]).reshape(-1, dimension)
 
 
 def _add_to_cells(totals: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> None:
@@ -115,11 +117,13 @@ def _in_spatial_order(points: np.ndarray) -> np.ndarray:
 def rough_centroids(
     vectors: DataFrame, dimension: int, n_cells: int | None = None, passes: int = 2
 ) -> np.ndarray:
-    """Centroids after a few passes, which is all that a search over several cells needs."""
-    with cached(vectors.select("embedding")) as points:
-        centres = seed_centres(points, dimension, n_cells)[None]
-        for _ in range(passes):
-            centres, _ = lloyd_step(points, centres)
+    """Centroids after a few passes, which is all that a search over several cells needs.
+
+    ``vectors`` should be stored or cached, since every pass reads them.
+    """
+    centres = seed_centres(vectors, dimension, n_cells)[None]
+    for _ in range(passes):
+        centres, _ = lloyd_step(vectors, centres)
     return _in_spatial_order(centres[0])
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -12,13 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.arrow import apply_to_batches, slices, to_lists, to_matrix
+from citeloom.functions.arrow import apply_to_batches, apply_to_values, slices, to_lists, to_matrix
 from citeloom.functions.vectors import distance_matrix
 from citeloom.models.embedders import Embedder
 from citeloom.operators.block_join import BlockLimits, block_join
-from citeloom.operators.chunking import ChunkRule, chunk_texts
+from citeloom.operators.chunking import CHUNK_LIST, ChunkRule, chunk_texts
 from citeloom.operators.clustering import default_cell_count
-from citeloom.operators.embedding import embed, embed_questions, embed_searchable
+from citeloom.operators.embedding import embed_questions, embed_searchable
 from citeloom.operators.neighbours import DEFAULT_HITS, Pairs, least_per_row, nearest
 from citeloom.operators.relational import lookup_join
 from citeloom.sources.storage import materialize
@@ -118,15 +117,22 @@ def compare_chunk_rules(
 
     All rules are searched in one join, in which each rule's chunks form one cell.
     """
-    quoted = materialize(quoted_questions(questions, documents))
-    cut = [chunk_texts(documents, rule).withColumn("cell", F.lit(n)) for n, rule in enumerate(rules)]
-    chunks = materialize(embed(reduce(DataFrame.unionByName, cut), "content", embedder).drop("content"))
 
+    def chunk_by_every_rule(text: str | None) -> list[list[tuple[str, int]]]:
+        return [rule.chunks(text) for rule in rules]
+
+    cut = F.posexplode(apply_to_values(chunk_by_every_rule, f"array<{CHUNK_LIST}>", "text"))
+    chunks = materialize(
+        documents.select("doc_id", cut.alias("cell", "chunks"))
+        .select("doc_id", "cell", F.posexplode("chunks").alias("chunk_no", "chunk"))
+        .select(*_CHUNK_KEY, "cell", "chunk.*")
+    )
+    quoted = materialize(quoted_questions(questions, documents))
     trials = embed_questions(quoted, embedder).withColumn(
         "cell", F.explode(F.sequence(F.lit(0), F.lit(len(rules) - 1)))
     )
     trials = trials.select(F.struct("qid", "cell").alias("qid"), F.array("cell").alias("cells"), "embedding")
-    candidates = chunks.select(*_CHUNK_KEY, "cell", "embedding").dropna()
+    candidates = embed_searchable(chunks, "content", embedder).drop("content", "n_tokens")
     hits = nearest(trials, candidates, k, ties=_CHUNK_KEY).select("qid.*", "doc_id")
     found = _from_true_source(hits, quoted, documents).groupBy("cell")
     found = found.agg(F.count_distinct("qid").alias("n_found"))

@@ -12,7 +12,7 @@ from citeloom.functions.vectors import fingerprint, usable
 from citeloom.operators.block_join import BlockLimits, block_join
 from citeloom.operators.clustering import nearest_cells, rough_centroids
 from citeloom.operators.neighbours import distance_slabs
-from citeloom.operators.relational import lookup_join
+from citeloom.operators.relational import first_per_group, lookup_join
 from citeloom.sources.storage import materialize
 
 
@@ -85,8 +85,8 @@ def group_similar(
     Equal vectors always do. Others are compared within their ``n_probe`` nearest cells, so a rare
     link may be missed, but none is made up. A question without a usable vector stands alone.
     """
-    vectors = usable(questions.select("qid", "embedding"), dimension)
-    distinct = materialize(vectors.groupBy("embedding").agg(F.min("qid").alias("qid")))
+    marked = questions.select("qid", "embedding", fingerprint("embedding").alias("copy"))
+    distinct = materialize(first_per_group(usable(marked, dimension), ["copy"], ["qid"]))
     centroids = rough_centroids(distinct, dimension, passes=1)
     links = block_join(
         materialize(distinct.withColumn("cells", nearest_cells(centroids, n_probe))),
@@ -96,12 +96,13 @@ def group_similar(
         candidate_key=["qid"],
         limits=limits,
     )
-    roots = distinct.select(fingerprint("embedding").alias("copy"), F.col("qid").alias("node"))
+    roots = distinct.select("copy", F.col("qid").alias("node"))
     roots = roots.join(connected_components(links), "node", "left")
     roots = roots.select("copy", F.coalesce("parent", "node").alias("root"))
 
-    asked = questions.select("qid", fingerprint("embedding").alias("copy")).distinct()
-    members = lookup_join(asked, roots, "copy", "left")
+    asked = usable(marked, dimension).select("qid", "copy").distinct()
+    placed = lookup_join(asked, roots, "copy")
+    members = questions.select("qid").distinct().join(placed, "qid", "left")
     members = materialize(members.select("qid", F.coalesce("root", "qid").alias("group_qid")))
     sizes = members.groupBy("group_qid").agg(F.count("*").alias("group_size"))
     return lookup_join(members, sizes, "group_qid").select("qid", "group_qid", "group_size")

@@ -13,7 +13,7 @@ from citeloom.functions.text import join_in_order, source_label
 from citeloom.models.tokenizers import Tokenizer
 from citeloom.operators.chunking import token_count
 from citeloom.operators.neighbours import DEFAULT_HITS
-from citeloom.operators.relational import first_per_group, lookup_join, top_per_group
+from citeloom.operators.relational import by_key, first_per_group, lookup_join, top_per_group
 
 
 def scored_hits(logged: DataFrame) -> DataFrame:
@@ -38,24 +38,28 @@ def with_chunks(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     return hits.join(chunks.select("id", *missing), "id")
 
 
-def _context() -> Column:
-    passage = F.concat(F.lit("["), source_label(), F.lit("] "), "content")
-    return join_in_order(passage, "rank", "\n\n")
+def _contexts(hits: DataFrame, *more: Column) -> DataFrame:
+    """Gather each question's few ranked hits into the columns that ``build_context`` adds."""
+    hit = F.struct("rank", F.col("id").cast("string").alias("id"), source_label().alias("label"), "content")
+    ranked = F.sort_array(F.collect_list(hit)).alias("hits")
+    gathered = by_key(hits, "qid").groupBy("qid").agg(ranked, *more)
+    passages = F.transform("hits", lambda h: F.concat(F.lit("["), h.label, F.lit("] "), h.content))
+    described = {
+        "context": F.array_join(passages, "\n\n"),
+        "sources": F.array_join("hits.label", ","),
+        "hit_ids": F.array_join("hits.id", ","),
+        "n_hits": F.size("hits"),
+    }
+    return gathered.withColumns(described).drop("hits")
 
 
 def build_context(questions: DataFrame, hits: DataFrame) -> DataFrame:
-    """Add to each question the ``context``, ``sources``, ``hit_ids`` and ``n_hits`` of its hits.
+    """Add to each distinct question the ``context``, ``sources``, ``hit_ids`` and ``n_hits``.
 
     ``hits`` holds a few ranked chunks per question. Without any, the texts are empty.
     """
-    contexts = hits.groupBy("qid").agg(
-        _context().alias("context"),
-        join_in_order(source_label(), "rank", ",").alias("sources"),
-        join_in_order(F.col("id").cast("string"), "rank", ",").alias("hit_ids"),
-        F.count("*").cast("int").alias("n_hits"),
-    )
     no_hits = {"context": "", "sources": "", "hit_ids": "", "n_hits": 0}
-    return questions.join(contexts, "qid", "left").fillna(no_hits)
+    return by_key(questions, "qid").join(_contexts(hits), "qid", "left").fillna(no_hits)
 
 
 def widen_hits(hits: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -105,16 +109,12 @@ def fit_to_budget(
         .withColumns({"total": F.sum("cost").over(in_question), "rank": F.row_number().over(in_question)})
         .where(F.col("total") <= budget)
     )
-    contexts = (
-        with_chunks(kept, chunks)
-        .groupBy("qid")
-        .agg(_context().alias("context"), F.count("*").alias("n_kept"), F.sum("cost").alias("n_tokens"))
-    )
+    contexts = _contexts(with_chunks(kept, chunks), F.sum("cost").alias("n_tokens"))
     counted = questions.join(hits.groupBy("qid").count(), "qid", "left").join(contexts, "qid", "left")
-    return counted.fillna({"context": "", "count": 0, "n_kept": 0, "n_tokens": 0}).select(
+    return counted.fillna({"context": "", "count": 0, "n_hits": 0, "n_tokens": 0}).select(
         *questions.columns,
         "context",
-        F.col("n_kept").cast("int"),
-        (F.col("count") - F.col("n_kept")).cast("int").alias("n_dropped"),
+        F.col("n_hits").alias("n_kept"),
+        (F.col("count") - F.col("n_hits")).cast("int").alias("n_dropped"),
         F.col("n_tokens").cast("int"),
     )

@@ -31,10 +31,7 @@ def first_free_id(count: int, highest_taken: int | None, taken: DataFrame) -> in
 
 def assign_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
     """Fill the null ``id`` values with ids that neither ``rows`` nor ``existing`` use."""
-    numbered = number_rows(rows)
-    taken = numbered.select("id", "row_no").unionByName(
-        existing.select("id"), allowMissingColumns=True
-    )
-    count, highest = taken.agg(F.count("row_no"), F.max("id")).first()
-    generated = F.col("row_no") + first_free_id(count, highest, taken)
-    return numbered.withColumn("id", F.coalesce("id", generated)).drop("row_no")
+    numbered, n_rows = number_rows(rows)
+    taken = numbered.select("id").union(existing.select("id"))
+    first = first_free_id(n_rows, taken.agg(F.max("id")).first()[0], taken)
+    return numbered.withColumn("id", F.coalesce("id", F.col("row_no") + first)).drop("row_no")

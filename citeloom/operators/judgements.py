@@ -55,8 +55,8 @@ def threshold_curve(hits: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy(F.col("distance").alias("threshold"))
         .agg(F.count("*").alias("pairs"), F.count_if("relevant").alias("relevant"))
     )
-    curve = running_totals(steps, ["threshold"], kept="pairs", relevant_kept="relevant")
-    n_pairs, n_relevant = curve.agg(F.sum("pairs"), F.sum("relevant")).fillna(0).first()
+    curve, totals = running_totals(steps, ["threshold"], kept="pairs", relevant_kept="relevant")
+    n_pairs, n_relevant = totals["kept"], totals["relevant_kept"]
     kept, relevant_kept = F.col("kept"), F.col("relevant_kept")
     return curve.where(F.lit(n_relevant > 0)).select(
         "threshold",

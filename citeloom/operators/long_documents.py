@@ -26,7 +26,7 @@ from citeloom.functions.arrow import apply_to_values
 from citeloom.functions.text import WHITE_SPACE, join_in_order
 from citeloom.operators.chunking import CHUNK_LIST, ChunkRule, chunk_texts
 from citeloom.operators.extraction import clean_sections
-from citeloom.operators.relational import running_totals
+from citeloom.operators.relational import by_key, running_totals
 from citeloom.sources.storage import materialize
 
 PART_CHARS = 1 << 20
@@ -51,7 +51,7 @@ def chunk_sections(sections: DataFrame, rule: ChunkRule, part_chars: int = PART_
     )
     long_urls = materialize(sizes.where(F.col("size") > part_chars).drop("size"))
 
-    ordinary = cleaned.join(long_urls, "url", "left_anti")
+    ordinary = by_key(cleaned.join(long_urls, "url", "left_anti"), "url")
     texts = ordinary.groupBy("url").agg(join_in_order("text", "section_no", "\n").alias("text"))
     chunks = chunk_texts(texts, rule)
     if long_urls.isEmpty():
@@ -62,7 +62,7 @@ def chunk_sections(sections: DataFrame, rule: ChunkRule, part_chars: int = PART_
 
 def _blocks(sections: DataFrame, block_chars: int) -> DataFrame:
     """Concatenate runs of sections into blocks of about ``block_chars`` characters."""
-    placed = running_totals(sections, ["url", "section_no"], end="n_chars")
+    placed = running_totals(sections, ["url", "section_no"], end="n_chars").rows
     separator = F.when(F.col("section_no") < F.col("last_section_no"), "\n").otherwise("")
     block_no = F.floor(F.col("end") / block_chars).alias("block_no")
     text = join_in_order(F.concat("text", separator), "section_no", "")
@@ -109,7 +109,7 @@ def _overlapping_parts(blocks: DataFrame, size: int) -> DataFrame:
         {"text": F.substr("text", F.col("shared.start") + 1), "part_no": F.col("block_no")}
     )
     pieces = continuations.unionByName(beginnings, allowMissingColumns=True)
-    return pieces.groupBy("url", "part_no").agg(
+    return by_key(pieces, "url", "part_no").groupBy("url", "part_no").agg(
         join_in_order("text", "block_no", "").alias("text"),
         F.zeroifnull(F.max("n_shared")).alias("n_shared"),
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -61,13 +60,3 @@ def sum_over_rows(
     for start, strip in zip(collected["start"].to_pylist(), collected["numbers"]):
         total[start : start + _STRIP_VALUES] += _numbers(strip)
     return total.reshape(shape)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for several passes. Lost blocks are computed again."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from citeloom.functions.arrow import apply_to_batches, slices, to_matrix
-from citeloom.functions.vectors import DISTANCE_DECIMALS, distance_matrix, fingerprint
-from citeloom.models.embedders import unit_rows
+from citeloom.functions.vectors import DISTANCE_DECIMALS, distance_matrix, fingerprint, unit_rows
 from citeloom.operators.block_join import BlockLimits, block_join
 from citeloom.operators.relational import first_per_group, lookup_join, top_per_group
 
@@ -244,8 +243,7 @@ def once_per_distinct_query(
 
     A popular question then costs no more than a rare one. Repeated rows count once.
     """
-    values = queries.drop("qid").columns
-    distinct = queries.select(*values).distinct().withColumn("qid", fingerprint(*values))
+    marked = queries.withColumn("_copy", fingerprint(*queries.drop("qid").columns))
+    distinct = marked.drop("qid").dropDuplicates(["_copy"]).withColumnRenamed("_copy", "qid")
     hits = search(distinct).withColumnRenamed("qid", "_copy")
-    asked = queries.select("qid", fingerprint(*values).alias("_copy")).distinct()
-    return lookup_join(asked, hits, "_copy").drop("_copy")
+    return lookup_join(marked.select("qid", "_copy").distinct(), hits, "_copy").drop("_copy")

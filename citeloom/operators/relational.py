@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,30 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *key)
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_key(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by a key that has no hot values, into partitions that are never merged.
+
+    Adaptive execution sizes tasks by their bytes. That gives too few when each row goes on to cost
+    a model call or a matrix product. A join or aggregate on the key reuses this shuffle.
+    """
+    return rows.repartition(shuffle_width(rows), *key)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several passes. Lost blocks are computed again."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -44,8 +70,8 @@ def top_per_group(
 
     Spark cuts every group to ``k`` rows per task before the shuffle, so hot groups stay small.
     """
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def first_per_group(
@@ -56,64 +82,91 @@ def first_per_group(
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def pick(integers: Sequence[int], index: Column | str) -> Column:
+    """Look up a row's entry in a short list, without a join; null past its end.
+
+    The list enters the plan as one text, which the optimizer folds into an array.
+    """
+    listed = F.split(F.lit(" ".join(map(str, integers))), " ")
+    return F.get(listed.try_cast("array<bigint>"), index)
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows into consecutive ranges of about equal size, numbered by ``_slice``."""
     return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
 
 
-def _with_earlier_totals(rows: DataFrame, amounts: dict[str, Column]) -> DataFrame:
-    """Add the sums of ``amounts`` over all lower values of ``_slice``, a partition number."""
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    totals = rows.groupBy("_slice").agg(*sums).toArrow().sort_by("_slice")
-    earlier = {name: np.cumsum(totals[name]) - totals[name].to_numpy() for name in amounts}
-    offsets = rows.sparkSession.createDataFrame(pa.table({"_slice": totals["_slice"], **earlier}))
-    return rows.join(F.broadcast(offsets), "_slice")
+def _totals_before(rows: DataFrame, partition: Column, *amounts: Column | str) -> np.ndarray:
+    """For each amount, its sum over the partitions before each partition, and last over all."""
+    totals = rows.groupBy(partition).agg(*map(F.sum, amounts)).collect()
+    table = np.zeros((max((row[0] for row in totals), default=0) + 2, len(amounts)), np.int64)
+    for number, *sums in totals:
+        table[number + 1] = sums
+    return table.cumsum(axis=0).T
 
 
-def running_totals(rows: DataFrame, order: Sequence[str], **amounts: str) -> DataFrame:
+class Accumulated(NamedTuple):
+    """Rows with running totals, and the final value of each."""
+
+    rows: DataFrame
+    totals: dict[str, int]
+
+
+def running_totals(rows: DataFrame, order: Sequence[str], **amounts: str) -> Accumulated:
     """Add cumulative sums of integer columns over the whole table, in a unique ``order``.
 
     The rows are cut into ranges; each is summed by itself and offset by the ranges before it.
     """
     ranges = _in_ranges(rows, order)
-    offset = _with_earlier_totals(ranges, {name: F.col(column) for name, column in amounts.items()})
+    before = dict(zip(amounts, _totals_before(ranges, F.col("_slice"), *amounts.values())))
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(name) + F.sum(column).over(so_far) for name, column in amounts.items()}
-    return offset.withColumns(totals).drop("_slice")
+    sums = {
+        name: pick(before[name], "_slice") + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    totals = {name: int(offsets[-1]) for name, offsets in before.items()}
+    return Accumulated(ranges.withColumns(sums).drop("_slice"), totals)
 
 
 def rank_per_group(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
-    """Give every row its ``rank`` in its non-null ``group``, from 1, however large a group is.
+    """Give every row its ``rank``, from 1, within its integer ``group``, however large that is.
 
     The rows are cut into ranges, so that many tasks share a hot group. Only the last group of a
     range can go on in the next, which takes one offset per range to make up for.
     """
     ranges = _in_ranges(rows, [group, *order])
     counts = ranges.groupBy("_slice", group).count()
-    tails = counts.groupBy("_slice").agg(F.max(F.struct(group, "count")).alias("tail"))
-    carried = _carried_over(tails.select("_slice", "tail.*").toArrow().sort_by("_slice"), group)
-    offsets = F.broadcast(rows.sparkSession.createDataFrame(carried))
+    tails = dict(counts.groupBy("_slice").agg(F.max(F.struct(group, "count"))).collect())
+    open_group, seen, open_groups, offsets = 0, Counter(), [], []
+    for number in range(max(tails, default=0) + 1):
+        open_groups.append(open_group)
+        offsets.append(seen[open_group])
+        open_group, count = tails.get(number, (open_group, 0))
+        seen[open_group] += count
+
+    earlier = F.when(F.col(group) == pick(open_groups, "_slice"), pick(offsets, "_slice"))
     place = F.row_number().over(Window.partitionBy("_slice", group).orderBy(*order))
-    rank = (place + F.zeroifnull("_earlier")).cast("int").alias("rank")
-    return ranges.join(offsets, ["_slice", group], "left").select(*rows.columns, rank)
+    return ranges.select(*rows.columns, (place + earlier.otherwise(0)).cast("int").alias("rank"))
+
 
+class Numbered(NamedTuple):
+    """Rows with a ``row_no``, and how many they are."""
 
-def _carried_over(tails: pa.Table, group: str) -> pa.Table:
-    """For each range after the first: the group that may reach into it, and its rows so far."""
-    so_far = tails.to_pandas().groupby(group)["count"].cumsum().to_numpy()
-    return pa.table({"_slice": tails["_slice"][1:], group: tails[group][:-1], "_earlier": so_far[:-1]})
+    rows: DataFrame
+    n_rows: int
 
 
-def number_rows(rows: DataFrame) -> DataFrame:
+def number_rows(rows: DataFrame) -> Numbered:
     """Add ``row_no``, from 0 without gaps and in no particular order. Nothing is shuffled.
 
     The rows are computed once and stored, so the numbers can't change when a task is run again.
     """
-    stored = materialize(rows.withColumn("_position", F.monotonically_increasing_id()))
-    sliced = stored.withColumn("_slice", F.shiftright("_position", _ROW_BITS))
-    place = F.col("_position").bitwiseAND((1 << _ROW_BITS) - 1)
-    numbered = _with_earlier_totals(sliced, {"row_no": F.lit(1)})
-    return numbered.withColumn("row_no", F.col("row_no") + place).drop("_slice", "_position")
+    stored = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    partition = F.shiftright("row_no", _ROW_BITS)
+    place = F.col("row_no").bitwiseAND((1 << _ROW_BITS) - 1)
+    (before,) = _totals_before(stored, partition, F.lit(1))
+    row_no = pick(before, partition.cast("int")) + place
+    return Numbered(stored.withColumn("row_no", row_no), int(before[-1]))
 
 
 def preview(rows: DataFrame, n: int = 10, order_by: Sequence[Column | str] = ()) -> DataFrame:

@@ -13,8 +13,8 @@ from citeloom.functions.arrow import to_lists, to_matrix
 from citeloom.functions.text import terms
 from citeloom.functions.vectors import distance, usable, vector_problem
 from citeloom.operators.judgements import judged_pairs
-from citeloom.operators.matrices import cached, sum_over_rows
-from citeloom.operators.relational import lookup_join, rank_per_group
+from citeloom.operators.matrices import sum_over_rows
+from citeloom.operators.relational import by_key, cached, lookup_join, rank_per_group
 from citeloom.sources.tables import load_model, save_model
 
 FEATURES = (
@@ -39,14 +39,14 @@ def hit_features(
 
     Term overlap is also weighed by letters, since long words tend to be the telling ones.
     """
-    asked = questions.select("qid", "question", "embedding").distinct().select(
+    asked = questions.dropDuplicates(["qid"]).select(
         "qid",
         F.array_distinct(terms("question")).alias("asked"),
         F.when(vector_problem(dimension).isNull(), F.col("embedding")).alias("asked_vector"),
     )
     texts = chunks.select("id", F.array_distinct(terms("content")).alias("held"))
     held = texts.join(usable(vectors, dimension), "id", "full")
-    pairs = lookup_join(lookup_join(hits, asked, "qid", "left"), held, "id", "left").withColumns(
+    pairs = lookup_join(lookup_join(by_key(hits, "qid", "id"), asked, "qid", "left"), held, "id", "left").withColumns(
         {"gap": distance("asked_vector", "embedding"), "shared": F.array_intersect("held", "asked")}
     )
 

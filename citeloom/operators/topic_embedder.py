@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from itertools import chain, repeat
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +13,11 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.arrow import slices, to_lists, to_matrix
 from citeloom.functions.text import terms
-from citeloom.functions.vectors import distance
-from citeloom.models.embedders import Embedder, distinct_terms, hash_terms, unit_rows
+from citeloom.functions.vectors import distance, unit_rows
+from citeloom.models.embedders import Embedder
+from citeloom.models.terms import TermMatrix
 from citeloom.operators.embedding import embed
-from citeloom.operators.matrices import cached, sum_over_rows
+from citeloom.operators.matrices import sum_over_rows
 from citeloom.operators.relational import lookup_join
 from citeloom.sources.tables import load_model, save_model
 
@@ -27,23 +27,36 @@ UNRELATED_DISTANCE = 2.0
 _SLAB_TEXTS = 64
 
 
+def _weighted_blocks(
+    held: TermMatrix, places: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield dense blocks of a few texts each, and the vocabulary places of their columns."""
+    for slab in slices(held.n_texts, _SLAB_TEXTS):
+        entries = slice(*np.searchsorted(held.rows, [slab.start, slab.stop]))
+        used, columns = np.unique(places[held.columns[entries]], return_inverse=True)
+        block = np.zeros((min(_SLAB_TEXTS, held.n_texts - slab.start), len(used)), np.float32)
+        block[held.rows[entries] - slab.start, columns] = weights[used][columns]
+        yield unit_rows(block), used
+
+
 class TopicEmbedder:
     """Embeds a text by the topics of its terms and by the terms themselves.
 
     One half of the vector is latent semantic analysis (Deerwester et al., 1990), which brings
     together terms that occur in the same chunks. The other half hashes the terms, weighted by
     their rarity, which keeps names apart and covers words outside the vocabulary.
+
+    ``weights`` and ``topics`` have one row per term, and a last one for all unknown terms.
     """
 
-    batch_size = 1024
+    batch_size = 2048
 
     def __init__(self, vocabulary: Sequence[str], weights: np.ndarray, topics: np.ndarray):
-        self._places = {term: place for place, term in enumerate(vocabulary)}
-        # One more row stands for every unknown term: as rare as any, and of no topic.
-        self._weights = np.append(weights, weights.max(initial=1.0))
-        self._topics = np.vstack([topics, np.zeros(topics.shape[1])]).astype(np.float32)
+        self.vocabulary = pa.array(vocabulary, pa.large_string())
+        self.weights = weights
+        self.topics = topics.astype(np.float32)
         self.dimension = 2 * topics.shape[1]
-        learned = " ".join(vocabulary).encode() + self._weights.tobytes() + self._topics.tobytes()
+        learned = " ".join(vocabulary).encode() + self.weights.tobytes() + self.topics.tobytes()
         self.name = f"topics-{hashlib.sha256(learned).hexdigest()[:12]}"
 
     @classmethod
@@ -54,64 +67,64 @@ class TopicEmbedder:
 
         The model holds ``max_terms`` times ``n_topics`` numbers, whatever the collection's size.
         """
-        with cached(chunks.select(F.array_distinct(terms("content")).alias("terms"))) as texts:
-            holding = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-            common = holding.orderBy(F.desc("count"), "term").limit(max_terms).toArrow()
-            vocabulary = common["term"].combine_chunks()
-            weights = np.log1p(texts.count() / common["count"].to_numpy()) ** 2
-            topics = np.random.default_rng(0).standard_normal((len(vocabulary), n_topics))
-            for _ in range(passes if len(vocabulary) else 0):
-                topics = _refine_topics(texts, vocabulary, weights, topics.astype(np.float32))
-        return cls(vocabulary.to_pylist(), weights, topics)
+        texts = chunks.select("content").where(F.isnotnull("content"))
+        held = texts.select(F.explode(F.array_distinct(terms("content"))).alias("term"))
+        common = held.groupBy("term").count().orderBy(F.desc("count"), "term").limit(max_terms)
+        vocabulary, counts = common.toArrow().to_pydict().values()
+        weights = np.log1p(texts.count() / np.array([*counts, min(counts, default=1)])) ** 2
+
+        topics = np.random.default_rng(0).standard_normal((len(weights), n_topics))
+        topics[-1] = 0
+        embedder = cls(vocabulary, weights, topics)
+        for _ in range(passes):
+            embedder = cls(vocabulary, weights, embedder._refined_topics(texts))
+        return embedder
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> TopicEmbedder:
         """Read back what ``save`` stored."""
         stored = load_model(spark, location).sort_by("place")
         weights, topics = stored["weight"].to_numpy(), to_matrix(stored["topics"])
-        return cls(stored["term"].to_pylist()[:-1], weights[:-1], topics[:-1])
+        return cls(stored["term"].to_pylist()[:-1], weights, topics)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store each term with its weight and topics; the null term stands for unknown ones."""
         parameters = {
-            "place": np.arange(len(self._weights)),
-            "term": pa.array([*self._places, None], pa.string()),
-            "weight": self._weights,
-            "topics": to_lists(self._topics),
+            "place": np.arange(len(self.weights)),
+            "term": pa.array([*self.vocabulary.to_pylist(), None], pa.string()),
+            "weight": self.weights,
+            "topics": to_lists(self.topics),
         }
         save_model(spark, location, pa.table(parameters))
 
     def embed(self, texts: Sequence[str]) -> np.ndarray:
         """One unit vector per text that has terms."""
-        term_lists = [sorted(distinct_terms(text)) for text in texts]
-        places = [list(map(self._places.get, found, repeat(-1))) for found in term_lists]
-        topical = np.array([self._weights[rows] @ self._topics[rows] for rows in places])
-        weights = self._weights[list(chain.from_iterable(places))]
-        literal = hash_terms(term_lists, self.dimension // 2, weights)
+        held, places = self._look_up(texts)
+        # Each text is summed by itself in a fixed order, so equal texts get exactly equal vectors.
+        entries = np.sort(held.rows << 32 | places[held.columns]) & 0xFFFFFFFF
+        by_text = np.split(entries, np.searchsorted(held.rows, np.arange(1, held.n_texts)))
+        topical = np.array([self.weights[own] @ self.topics[own] for own in by_text])
+        literal = held.hashed(self.dimension // 2, np.rint(1024 * self.weights[places]))
         return unit_rows(np.hstack([unit_rows(topical), unit_rows(literal)]))
 
+    def _look_up(self, texts: Sequence[str]) -> tuple[TermMatrix, np.ndarray]:
+        held = TermMatrix.of(texts)
+        places = pc.index_in(held.vocabulary, self.vocabulary).fill_null(len(self.vocabulary))
+        return held, places.to_numpy()
 
-def _refine_topics(
-    texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, topics: np.ndarray
-) -> np.ndarray:
-    """Multiply the topics by the terms' co-occurrence matrix, which is never formed itself."""
+    def _refined_topics(self, texts: DataFrame) -> np.ndarray:
+        """Multiply the topics by the terms' co-occurrence matrix, and make them orthonormal."""
 
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        places = pc.index_in(batch["terms"].flatten(), vocabulary).fill_null(-1).to_numpy()
-        rows = batch["terms"].value_parent_indices().to_numpy()[places >= 0]
-        places = places[places >= 0]
-        for slab in slices(len(batch), _SLAB_TEXTS):
-            within = slice(*np.searchsorted(rows, [slab.start, slab.stop]))
-            used, columns = np.unique(places[within], return_inverse=True)
-            block = np.zeros((_SLAB_TEXTS, len(used)), np.float32)
-            block[rows[within] - slab.start, columns] = weights[places[within]]
-            block = unit_rows(block)
-            total[used] += block.T @ (block @ topics[used])
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            held, places = self._look_up(batch["content"].to_pylist())
+            for block, used in _weighted_blocks(held, places, self.weights):
+                total[used] += block.T @ (block @ self.topics[used])
 
-    product = sum_over_rows(texts, topics.shape, add)
-    strengths, axes = np.linalg.eigh(product.T @ product)
-    present = strengths > 1e-12 * strengths.max()
-    return product @ (axes * present / np.sqrt(np.where(present, strengths, 1)))
+        product = sum_over_rows(texts, self.topics.shape, add)
+        product[-1] = 0
+        strengths, axes = np.linalg.eigh(product.T @ product)
+        present = strengths > 1e-12 * strengths.max()
+        return product @ (axes * present / np.sqrt(np.where(present, strengths, 1)))
 
 
 def pair_distances(
@@ -128,6 +141,7 @@ def pair_distances(
         return embed(worded, text, embedder).select(key, F.col("embedding").alias(f"{text}_vector"))
 
     asked = vectors_of(questions.select("qid", "question").distinct(), "qid", "question")
-    joined = lookup_join(lookup_join(pairs, asked, "qid"), vectors_of(chunks, "id", "content"), "id")
+    held = vectors_of(chunks, "id", "content")
+    joined = lookup_join(lookup_join(pairs, asked, "qid"), held, "id")
     gap = F.coalesce(distance("question_vector", "content_vector"), F.lit(UNRELATED_DISTANCE))
     return joined.select(*pairs.columns, gap.alias("distance"))

@@ -59,7 +59,7 @@ def _unanswered(questions: DataFrame, answers: StoredTable) -> DataFrame:
     """The distinct questions that have no stored answer, or had another wording then."""
     done = answers.read().where(F.isnull("error")).select("qid", "question").toDF("done", "wording")
     same = (F.col("qid") == F.col("done")) & F.col("question").eqNullSafe(F.col("wording"))
-    return questions.distinct().join(done, same, "left_anti")
+    return questions.dropDuplicates(["qid"]).join(done, same, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from citeloom.models.calls import Retries
 from citeloom.models.chat import MAX_REPLY_TOKENS, ChatModel
 from citeloom.models.embedders import Embedder
 from citeloom.operators.embedding import embed
-from citeloom.operators.relational import lookup_join
+from citeloom.operators.relational import by_key, lookup_join
 from citeloom.operators.replies import generate
 from citeloom.sources.tables import StoredTable
 
@@ -18,7 +18,8 @@ _VECTOR_SCHEMA = "content_sha256 string, embedding array<float>, error string"
 
 
 def _not_yet_done(rows: DataFrame, results: StoredTable) -> DataFrame:
-    return rows.distinct().join(results.read().where(F.isnull("error")), results.key, "left_anti")
+    done = results.read().where(F.isnull("error"))
+    return by_key(rows.distinct().join(done, results.key, "left_anti"), *results.key)
 
 
 def generate_once(

@@ -62,8 +62,9 @@ _KNOWN_VECTORS = f"FROM ({CHUNK_VECTORS}) JOIN doc_chunks USING (id)"
 RETRIEVED_CHUNKS = f"SELECT qid, rank, id, url, content, distance FROM ({text_hits()})"
 
 HITS_AFTER_SYNC = f"""
+WITH synced AS ({text_hits(CHANGED_CHUNKS)}), built AS ({text_hits()})
 SELECT qid, a.rank, id, a.url, a.distance, b.rank AS old_rank
-FROM ({text_hits(CHANGED_CHUNKS)}) a LEFT JOIN ({text_hits()}) b USING (qid, id)
+FROM synced a LEFT JOIN built b USING (qid, id)
 """
 
 NEAREST_VECTORS = f"SELECT qid, rank, id, distance FROM ({nearest_rows(TEST_VECTORS, CHUNK_VECTORS)})"

@@ -42,7 +42,7 @@ class ChunkTable(StoredTable):
 
     def insert(self, chunks: DataFrame) -> int:
         """Append (``url``, ``chunk_no``, ``content``) rows under new ids; return their number."""
-        return self.append(self.with_new_ids(number_rows(chunks.drop("id"))))
+        return self.append(self.with_new_ids(chunks.drop("id")))
 
     def merge_documents(self, staged: DataFrame) -> int:
         """Give the documents in ``staged`` their new chunks, and return the number of changes.
@@ -56,10 +56,11 @@ class ChunkTable(StoredTable):
             F.col("new_content").alias("content"),
             (F.col("change_type") == "delete").alias("deleted"),
         )
-        return self.merge(self.with_new_ids(number_rows(changes)))
+        return self.merge(self.with_new_ids(changes))
 
-    def with_new_ids(self, numbered: DataFrame) -> DataFrame:
-        """Turn the ``row_no`` of ``number_rows`` into an unused ``id``, where a row has none."""
-        first = first_free_id(numbered.count(), self.state().highest_id, self.log())
-        supplied = F.col("id") if "id" in numbered.columns else F.lit(None)
+    def with_new_ids(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, and give each that has no ``id`` one that the table never used."""
+        numbered, n_rows = number_rows(rows)
+        first = first_free_id(n_rows, self.state().highest_id, self.log())
+        supplied = F.col("id") if "id" in rows.columns else F.lit(None)
         return numbered.withColumn("id", F.coalesce(supplied, F.col("row_no") + first))

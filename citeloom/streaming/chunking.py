@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.chunking import ChunkRule, chunk_files
-from citeloom.operators.relational import lookup_join, number_rows, spread
+from citeloom.operators.relational import lookup_join, spread
 from citeloom.parsers import Parsers
 from citeloom.sources.chunk_table import ChunkTable
 from citeloom.sources.tables import StoredTable
@@ -38,7 +38,7 @@ def chunk_new_files(
             F.md5("content").alias("content_md5"),
             F.col("batch_no").alias("raw_batch_no"),
         )
-        rows = chunks.with_new_ids(number_rows(chunk_files(versions, rule, parsers)))
+        rows = chunks.with_new_ids(chunk_files(versions, rule, parsers))
         oldest, newest, n_failed = rows.agg(
             F.min("raw_batch_no"), F.max("raw_batch_no"), F.count("error")
         ).first()

@@ -12,8 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.operators.matrices import cached
-from citeloom.operators.relational import lookup_join
+from citeloom.operators.relational import cached, lookup_join
 from citeloom.operators.replies import good_responses
 from citeloom.sources.tables import StoredTable
 from citeloom.streaming.drain import drain
