@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.neighbours import DEFAULT_HITS
-from citeloom.operators.relational import running_totals, top_per_group
+from citeloom.operators.ordering import running_totals
+from citeloom.operators.relational import top_per_group
 
 
 def judged_pairs(labels: DataFrame) -> DataFrame:

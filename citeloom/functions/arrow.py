@@ -25,12 +25,11 @@ def apply_to_batches(
     """
     ship_package(SparkSession.active())
 
-    def on_batch(*arrays):
+    def on_batch(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
 
     on_batch.__name__ = getattr(function, "__name__", "on_batch")
-    udf = F.arrow_udf(on_batch, result_type, F.ArrowUDFType.SCALAR)
-    return udf.asNondeterministic()(*columns)
+    return F.arrow_udf(on_batch, result_type).asNondeterministic()(*columns)
 
 
 def apply_to_values(function: Callable, result_type: str, *columns: Column | str) -> Column:
@@ -38,7 +37,7 @@ def apply_to_values(function: Callable, result_type: str, *columns: Column | str
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def on_batch(*arrays):
+    def on_batch(*arrays: pa.Array) -> pa.Array:
         return pa.array(list(map(function, *(array.to_pylist() for array in arrays))), arrow_type)
 
     on_batch.__name__ = getattr(function, "__name__", "on_batch")

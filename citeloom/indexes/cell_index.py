@@ -5,20 +5,23 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.functions.arrow import apply_to_batches, to_lists, to_matrix
 from citeloom.functions.vectors import fingerprint
-from citeloom.operators.block_join import BlockLimits
-from citeloom.operators.clustering import (
+from citeloom.learning.clustering import (
+    closest,
     load_centroids,
     nearest_cells,
     rough_centroids,
     save_centroids,
 )
+from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest, once_per_distinct_query
-from citeloom.operators.relational import cached, top_per_group
-from citeloom.sources.storage import materialize
+from citeloom.operators.relational import cached, first_per_group, top_per_group
+from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import StoredTable
 
 MIN_PROBES, MAX_PROBES = 12, 64
@@ -41,6 +44,26 @@ def default_probe_count(n_cells: int) -> int:
     return min(max(MIN_PROBES, math.ceil(1.5 * math.sqrt(n_cells))), MAX_PROBES)
 
 
+def _cells_to_probe(
+    entries: DataFrame, centroids: np.ndarray, n_probe: int, differing_in: str | None
+) -> Column:
+    """The nearest cells that can give a query a hit: not empty, and not all of its own group."""
+    group = F.xxhash64(differing_in) if differing_in else F.lit(0)
+    is_uniform = (F.min(group) == F.max(group)) & F.lit(differing_in is not None)
+    summary = entries.groupBy("cell").agg(F.min(group), is_uniform).toArrow().sort_by("cell")
+    cells, owners, uniform = (column.to_numpy() for column in summary.columns)
+    centres = centroids[cells].astype(np.float32)
+
+    def choose_cells(vectors: pa.Array, groups: pa.Array) -> pa.Array:
+        if len(cells) == 0:
+            return to_lists(np.zeros((len(vectors), 1), np.int32))
+        points, own = to_matrix(vectors, np.float32), groups.to_numpy()
+        chosen = closest(points, centres, n_probe, lambda i: uniform & (own[i, None] == owners))
+        return to_lists(cells[chosen])
+
+    return apply_to_batches(choose_cells, "array<int>", "embedding", group)
+
+
 def search_cells(
     queries: DataFrame,
     entries: DataFrame,
@@ -50,24 +73,16 @@ def search_cells(
     differing_in: str | None = None,
     limits: BlockLimits = BlockLimits(),
 ) -> DataFrame:
-    """Each query's ``k`` nearest entries within its ``n_probe`` nearest cells.
+    """Each query's ``k`` nearest stored ``entries`` within its ``n_probe`` nearest cells.
 
-    A query that finds fewer there looks again in four times as many cells, up to all of them, so
-    the number of hits is always that of an exact search.
+    At least ``k`` cells are probed, so the number of hits is always that of an exact search.
     """
     n_probe = default_probe_count(len(centroids)) if n_probe is None else n_probe
     if n_probe < 1:
         raise ValueError("n_probe must be at least 1")
-    probing = materialize(queries.withColumn("cells", nearest_cells(centroids, n_probe)))
-    hits = nearest(probing, entries, k, differing_in=differing_in, limits=limits)
-    if n_probe >= len(centroids):
-        return hits
-    hits = materialize(hits)
-    short = probing.join(hits.where(F.col("rank") == k), "qid", "left_anti").drop("cells")
-    if short.isEmpty():
-        return hits
-    wider = search_cells(short, entries, centroids, k, 4 * n_probe, differing_in, limits)
-    return hits.join(short, "qid", "left_anti").unionByName(wider)
+    cells = _cells_to_probe(entries, centroids, max(n_probe, k), differing_in)
+    probing = queries.withColumn("cells", cells)
+    return nearest(probing, entries, k, differing_in=differing_in, limits=limits)
 
 
 class CellIndex:
@@ -83,7 +98,12 @@ class CellIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, location: str, dimension: int, centroids: np.ndarray | None = None
+        cls,
+        vectors: DataFrame,
+        location: str,
+        dimension: int,
+        centroids: np.ndarray | None = None,
+        source_version: int = 0,
     ) -> CellIndex:
         """Index usable vectors, or open the finished index at ``location`` untouched.
 
@@ -95,14 +115,26 @@ class CellIndex:
             with cached(vectors.select("id", "embedding")) as points:
                 centroids = rough_centroids(points, dimension) if centroids is None else centroids
                 save_centroids(spark, f"{location}/centroids", centroids)
-                table.append(_in_cells(points, centroids), dimension=dimension)
+                entries = _in_cells(points, centroids)
+                table.append(entries, dimension=dimension, source_version=source_version)
         return cls(spark, location)
 
+    @classmethod
+    def mirror(cls, source: StoredTable, location: str, dimension: int) -> CellIndex:
+        """Index the vectors of a stored table, or catch up with its changes since the last call."""
+        version = source.state().version
+        index = cls.build(source.read(), location, dimension, source_version=version)
+        if (seen := index.table.state().facts["source_version"]) < version:
+            newest = first_per_group(source.log(after=seen), ["id"], [F.desc("batch_no")])
+            embedding = F.when(~F.col("deleted"), F.col("embedding")).alias("embedding")
+            index.update(materialize(newest.select("id", embedding)), source_version=version)
+        return index
+
     def entries(self) -> DataFrame:
         """The ``id``, ``cell`` and ``embedding`` of each indexed vector."""
         return self.table.read().drop("batch_no")
 
-    def update(self, changes: DataFrame) -> int:
+    def update(self, changes: DataFrame, **facts: int) -> int:
         """Set each ``id`` to its usable ``embedding``, or remove it if that is null.
 
         The centroids stay, so the result equals a fresh build with the same centroids.
@@ -110,7 +142,7 @@ class CellIndex:
         gone = F.isnull("embedding")
         upserts = _in_cells(changes.where(~gone).select("id", "embedding"), self.centroids)
         rows = upserts.unionByName(changes.where(gone).select("id"), allowMissingColumns=True)
-        return self.table.merge(rows.withColumn("deleted", gone))
+        return self.table.merge(rows.withColumn("deleted", gone), **facts)
 
     def search(
         self, queries: DataFrame, k: int = DEFAULT_HITS, n_probe: int | None = None
@@ -127,7 +159,11 @@ class CellIndex:
 
 
 def nearest_in_other_groups(
-    vectors: DataFrame, group: str, dimension: int, k: int = DEFAULT_HITS, n_probe: int | None = None
+    vectors: DataFrame,
+    group: str,
+    dimension: int,
+    k: int = DEFAULT_HITS,
+    n_probe: int | None = None,
 ) -> DataFrame:
     """For each vector, about the ``k`` nearest ones whose non-null ``group`` is another.
 
@@ -136,11 +172,11 @@ def nearest_in_other_groups(
     """
     marked = vectors.withColumn("copy", fingerprint("embedding"))
     per_group = top_per_group(marked, ["copy", group], ["id"], k)
-    eligible = materialize(top_per_group(per_group, ["copy"], ["id"], 2 * k).drop("copy", "rank"))
-    centroids = rough_centroids(eligible, dimension)
-    entries = materialize(eligible.withColumn("cell", nearest_cells(centroids, 1)[0]))
+    with cached(top_per_group(per_group, ["copy"], ["id"], 2 * k).drop("copy", "rank")) as eligible:
+        centroids = rough_centroids(eligible, dimension)
+        entries = materialize(eligible.withColumn("cell", nearest_cells(centroids, 1)[0]))
     hits = once_per_distinct_query(
         vectors.select(F.col("id").alias("qid"), group, "embedding"),
         lambda distinct: search_cells(distinct, entries, centroids, k, n_probe, differing_in=group),
     )
-    return hits.select(F.col("qid").alias("id"), "rank", F.col("id").alias("related_id"), "distance")
+    return hits.selectExpr("qid AS id", "rank", "id AS related_id", "distance")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from citeloom.functions.arrow import apply_to_batches, to_matrix
 from citeloom.functions.vectors import distance
-from citeloom.operators.clustering import (
+from citeloom.learning.clustering import (
     closest,
     lloyd_step,
     load_centroids,
@@ -16,7 +16,7 @@ from citeloom.operators.clustering import (
     seed_centres,
 )
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
-from citeloom.operators.relational import cached, top_per_group
+from citeloom.operators.relational import cached, fetch, top_per_group
 from citeloom.sources.tables import StoredTable
 
 _CODES_PER_PART = 256
@@ -83,7 +83,7 @@ class CompressedIndex:
         codes = self.table.read().select("id", "code").withColumnRenamed("code", "embedding")
         shortlist = nearest(queries, codes, n_candidates, decode=decode).select("qid", "id")
         confirmed = (
-            shortlist.join(vectors, "id")
+            fetch(shortlist, vectors, "id")
             .join(queries.withColumnRenamed("embedding", "asked"), "qid")
             .select("qid", "id", distance("asked", "embedding").alias("distance"))
         )

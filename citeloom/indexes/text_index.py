@@ -11,7 +11,7 @@ from citeloom.functions.vectors import vector_check
 from citeloom.models.embedders import Embedder
 from citeloom.operators.changes import CHUNK_VALUES, precedence, winning_changes
 from citeloom.operators.embedding import embed, embed_questions, embed_searchable
-from citeloom.operators.hits import with_chunks
+from citeloom.operators.hits import fetch_chunks
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
 from citeloom.sources.datasets import CHUNK_SCHEMA
 from citeloom.sources.tables import StoredTable
@@ -21,7 +21,7 @@ _ENTRY_SCHEMA = f"{CHUNK_SCHEMA}, embedding array<float>, commit_version bigint,
 
 
 def _entry_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, _ENTRY_SCHEMA, key=["id"])
+    return StoredTable(spark, location, _ENTRY_SCHEMA, key=["id"], tracked=["commit_version"])
 
 
 def require_unique_ids(rows: DataFrame) -> None:
@@ -63,7 +63,6 @@ class TextIndex:
                 embedder=embedder.name,
                 dimension=embedder.dimension,
                 built_version=as_of_version,
-                synced_version=as_of_version,
             )
         return cls(chunks.sparkSession, location, embedder)
 
@@ -79,7 +78,8 @@ class TextIndex:
 
     def synced_version(self) -> int | None:
         """The highest commit of the chunk table that the index has taken in."""
-        return self.table.state().facts["synced_version"]
+        state = self.table.state()
+        return state.highest.get("commit_version", state.facts["built_version"])
 
     def sync(self, feed: DataFrame) -> int:
         """Apply any part of the change feed, and return the number of ids that it changed.
@@ -87,24 +87,19 @@ class TextIndex:
         Only each id's winning change is embedded, and only if it outranks the one already applied.
         So parts may overlap and come in any order, and a repeated part changes nothing.
         """
-        facts = self.table.state().facts
-        if facts["built_version"] is not None:
-            feed = feed.where(F.col("commit_version") > facts["built_version"])
-        newest = feed.agg(F.max("commit_version")).first()[0]
-        if newest is None:
-            return 0
-
+        state = self.table.state()
+        if state.facts["built_version"] is not None:
+            feed = feed.where(F.col("commit_version") > state.facts["built_version"])
         winners = winning_changes(feed)
-        if facts["synced_version"] != facts["built_version"]:
+        if "commit_version" in state.highest:
             applied = self.table.log().where(F.isnotnull("commit_version"))
             applied = applied.select(F.col("id").alias("applied_id"), precedence().alias("applied"))
             outranked = (F.col("id") == F.col("applied_id")) & (precedence() <= F.col("applied"))
             winners = winners.join(applied, outranked, "left_anti")
-            newest = max(newest, facts["synced_version"])
 
         contents = winners.withColumn("content", F.when(~F.col("deleted"), F.col("content")))
-        entries = embed(contents, "content", self.embedder).withColumn("deleted", F.isnull("embedding"))
-        return self.table.merge(entries, synced_version=newest)
+        entries = embed(contents, "content", self.embedder)
+        return self.table.merge(entries.withColumn("deleted", F.isnull("embedding")))
 
     def search(
         self, questions: DataFrame, k: int = DEFAULT_HITS, ties: Sequence[str] = ("id",)
@@ -116,4 +111,4 @@ class TextIndex:
         entries = self.entries()
         vectors = entries.select(*dict.fromkeys(["id", *ties]), "embedding")
         hits = nearest(embed_questions(questions, self.embedder), vectors, k, ties)
-        return with_chunks(hits, entries)
+        return fetch_chunks(hits, entries)

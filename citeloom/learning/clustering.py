@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.arrow import apply_to_batches, slices, to_lists, to_matrix
-from citeloom.operators.matrices import sum_over_rows
+from citeloom.learning.sums import sum_over_rows
 from citeloom.operators.relational import cached
-from citeloom.sources.tables import load_model, save_model
+from citeloom.sources.model_store import load_model, save_model
 
 # Every task holds all centroids. At 128 dimensions this allows 262,144 of them, the square root
 # of 69 billion vectors; beyond that the cells grow instead.
@@ -31,13 +32,24 @@ def default_cell_count(n_vectors: int, dimension: int) -> int:
     return min(math.ceil(math.sqrt(n_vectors)), MAX_CENTROID_BYTES // (8 * dimension))
 
 
-def closest(points: np.ndarray, centres: np.ndarray, n: int = 1) -> np.ndarray:
-    """The numbers of each point's ``n`` nearest centres, in no particular order."""
+def closest(
+    points: np.ndarray,
+    centres: np.ndarray,
+    n: int = 1,
+    barred: Callable[[slice], np.ndarray] | None = None,
+) -> np.ndarray:
+    """The numbers of each point's ``n`` nearest centres, in no particular order.
+
+    ``barred`` marks, for a slice of the points, the centres that they take only as a last resort.
+    """
     n = min(n, len(centres))
     half_lengths = 0.5 * np.einsum("ij,ij->i", centres, centres)
     chosen = np.empty((len(points), n), np.int32)
     for rows in slices(len(points), max(64, _SLAB_VALUES // len(centres))):
-        remoteness = half_lengths - points[rows] @ centres.T
+        remoteness = points[rows] @ centres.T
+        np.subtract(half_lengths, remoteness, out=remoteness)
+        if barred is not None:
+            remoteness[barred(rows)] = np.inf
         if n == 1:
             chosen[rows, 0] = remoteness.argmin(axis=1)
         else:
@@ -47,11 +59,10 @@ def closest(points: np.ndarray, centres: np.ndarray, n: int = 1) -> np.ndarray:
 
 def nearest_cells(centroids: np.ndarray, n: int) -> Column:
     """The cells of the ``n`` centroids nearest to the column ``embedding``."""
+    centres = centroids.astype(np.float32)
 
     def find_cells(vectors: pa.Array) -> pa.Array:
-        if len(centroids) == 0:
-            return to_lists(np.zeros((len(vectors), 1), np.int32))
-        return to_lists(closest(to_matrix(vectors), centroids, n))
+        return to_lists(closest(to_matrix(vectors, np.float32), centres, n))
 
     return apply_to_batches(find_cells, "array<int>", "embedding")
 
@@ -59,7 +70,7 @@ def nearest_cells(centroids: np.ndarray, n: int) -> Column:
 def seed_centres(vectors: DataFrame, dimension: int, k: int | None = None) -> np.ndarray:
     """Draw up to ``k`` different vectors by hash, so that a much repeated one is drawn once.
 
-    ``k`` defaults to ``default_cell_count``.
+    ``k`` defaults to ``default_cell_count``. Without any vectors, the one centre is the origin.
     """
     lots = vectors.withColumn("lot", F.pmod(F.xxhash64("embedding"), F.lit(_HASH_RANGE)))
     n_vectors, n_distinct = lots.agg(F.count("*"), F.approx_count_distinct("lot", 0.1)).first()
@@ -69,7 +80,7 @@ def seed_centres(vectors: DataFrame, dimension: int, k: int | None = None) -> np
     share = (2 * k + 64) / max(n_distinct, 1)
     drawn = lots.where(F.col("lot") < share * _HASH_RANGE).dropDuplicates(["lot"])
     seeds = drawn.orderBy("lot").limit(k).select("embedding").toArrow()
-    return to_matrix(seeds["embedding"]).reshape(-1, dimension)
+    return to_matrix(seeds["embedding"]) if len(seeds) else np.zeros((1, dimension))
 
 
 def _add_to_cells(totals: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> None:

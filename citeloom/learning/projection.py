@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.functions.arrow import apply_to_batches, to_lists, to_matrix
-from citeloom.operators.matrices import sum_over_rows
-from citeloom.sources.tables import load_model, save_model
+from citeloom.learning.sums import sum_over_rows
+from citeloom.sources.model_store import load_model, save_model
 
 
 @dataclass(frozen=True)

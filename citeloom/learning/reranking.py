@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.evaluation.judgements import judged_pairs
 from citeloom.functions.arrow import to_lists, to_matrix
 from citeloom.functions.text import terms
 from citeloom.functions.vectors import distance, usable, vector_problem
-from citeloom.operators.judgements import judged_pairs
-from citeloom.operators.matrices import sum_over_rows
-from citeloom.operators.relational import by_key, cached, lookup_join, rank_per_group
-from citeloom.sources.tables import load_model, save_model
+from citeloom.learning.sums import sum_over_rows
+from citeloom.operators.ordering import rank_per_group
+from citeloom.operators.relational import by_key, cached, lookup_join
+from citeloom.sources.model_store import load_model, save_model
 
 FEATURES = (
     "constant",

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from citeloom.functions.arrow import slices, to_lists, to_matrix
 from citeloom.functions.text import terms
 from citeloom.functions.vectors import distance, unit_rows
+from citeloom.learning.sums import sum_over_rows
 from citeloom.models.embedders import Embedder
 from citeloom.models.terms import TermMatrix
 from citeloom.operators.embedding import embed
-from citeloom.operators.matrices import sum_over_rows
 from citeloom.operators.relational import lookup_join
-from citeloom.sources.tables import load_model, save_model
+from citeloom.sources.model_store import load_model, save_model
 
 # The squared distance of two unit vectors that have nothing in common.
 UNRELATED_DISTANCE = 2.0

@@ -14,6 +14,9 @@ from typing import Any, TypeVar
 
 T = TypeVar("T")
 
+JsonService = Callable[[dict[str, Any]], dict[str, Any]]
+"""Answers one JSON request: an ``Endpoint``, or any picklable function that stands for one."""
+
 # HTTP statuses below 500 after which the same request may succeed: timeout, conflict, rate limit.
 _PASSING_STATUSES = (408, 409, 429)
 

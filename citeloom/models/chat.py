@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any, NamedTuple, Protocol
+from typing import NamedTuple, Protocol
 
-from citeloom.models.calls import RejectedRequest
+from citeloom.models.calls import JsonService, RejectedRequest
 from citeloom.models.terms import distinct_terms
 from citeloom.models.tokenizers import Tokenizer
 
@@ -29,6 +28,7 @@ class Reply(NamedTuple):
 class ChatModel(Protocol):
     """Any picklable object with these members. Each task makes ``concurrency`` calls at once."""
 
+    name: str
     concurrency: int
 
     def reply(self, prompt: str | None, max_tokens: int) -> Reply:
@@ -38,6 +38,7 @@ class ChatModel(Protocol):
 class EchoModel:
     """Repeats the start of the prompt, so that a whole run can be tried without a real model."""
 
+    name = "echo"
     concurrency = 1
 
     def reply(self, prompt: str | None, max_tokens: int) -> Reply:
@@ -60,6 +61,7 @@ class QuotingModel:
     max_quotes: int = 3
     question_marker: str = "\n\nQuestion: "
     no_answer: str = "The documents found do not answer this question."
+    name: str = "quotes"
     concurrency: int = 1
 
     def reply(self, prompt: str | None, max_tokens: int) -> Reply:
@@ -93,17 +95,22 @@ class QuotingModel:
 class ServedChatModel:
     """A hosted or local model behind the common chat completions request."""
 
-    endpoint: Callable[[dict[str, Any]], dict[str, Any]]
+    endpoint: JsonService
     name: str
     concurrency: int = 4
 
     def reply(self, prompt: str | None, max_tokens: int) -> Reply:
-        """Send the prompt as one user message and keep the first choice."""
+        """Send the prompt, unless it is blank."""
         if not prompt or prompt.isspace():
             raise RejectedRequest("the prompt has no words")
-        messages = [{"role": "user", "content": prompt}]
-        response = self.endpoint({"model": self.name, "messages": messages, "max_tokens": max_tokens})
-        choice = response["choices"][0]
-        if not isinstance(choice["message"]["content"], str):
-            raise RejectedRequest(f"no content, finish reason {choice.get('finish_reason')}")
-        return Reply(choice["message"]["content"], choice.get("finish_reason"))
+        return complete_chat(self.endpoint, self.name, prompt, max_tokens)
+
+
+def complete_chat(endpoint: JsonService, model: str, content: str | list, max_tokens: int) -> Reply:
+    """Send one user message as a chat completions request, and keep the first choice."""
+    messages = [{"role": "user", "content": content}]
+    response = endpoint({"model": model, "messages": messages, "max_tokens": max_tokens})
+    choice = response["choices"][0]
+    if not isinstance(choice["message"]["content"], str):
+        raise RejectedRequest(f"no content, finish reason {choice.get('finish_reason')}")
+    return Reply(choice["message"]["content"], choice.get("finish_reason"))

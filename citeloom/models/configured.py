@@ -1,7 +1,8 @@
 """Choosing served models through Spark settings.
 
-``spark.citeloom.embedding.*`` and ``spark.citeloom.chat.*`` each take a ``url``, a ``model`` name
-and optionally a ``tokenVariable``. The embedding model also needs its ``dimension``.
+The groups ``spark.citeloom.embedding``, ``spark.citeloom.chat`` and ``spark.citeloom.vision`` each
+take a ``url``, a ``model`` name and optionally a ``tokenVariable``. The embedding model also needs
+its ``dimension``.
 """
 
 from __future__ import annotations
@@ -13,25 +14,27 @@ from pyspark.sql import SparkSession
 from citeloom.models.calls import Endpoint
 from citeloom.models.chat import ChatModel, QuotingModel, ServedChatModel
 from citeloom.models.embedders import Embedder, HashingEmbedder, ServedEmbedder
+from citeloom.models.recognizers import Recognizer, ServedRecognizer
 from citeloom.models.tokenizers import Tokenizer
 
 _EMBEDDING = "spark.citeloom.embedding"
 _CHAT = "spark.citeloom.chat"
+_VISION = "spark.citeloom.vision"
 
 logger = logging.getLogger(__name__)
 
 
-def _endpoint(spark: SparkSession, prefix: str) -> Endpoint | None:
+def _endpoint(spark: SparkSession, prefix: str, otherwise: str) -> Endpoint | None:
     url = spark.conf.get(f"{prefix}.url", None)
     if url is None:
-        logger.warning("%s.url is not set; using the built-in model-free stand-in", prefix)
+        logger.warning("%s.url is not set, so %s", prefix, otherwise)
         return None
     return Endpoint(url, spark.conf.get(f"{prefix}.tokenVariable", None))
 
 
 def configured_embedder(spark: SparkSession) -> Embedder:
     """The served embedding model of the session, or else the hashing embedder."""
-    endpoint = _endpoint(spark, _EMBEDDING)
+    endpoint = _endpoint(spark, _EMBEDDING, "texts are embedded by hashing their terms")
     if endpoint is None:
         return HashingEmbedder()
     dimension = int(spark.conf.get(f"{_EMBEDDING}.dimension"))
@@ -40,7 +43,15 @@ def configured_embedder(spark: SparkSession) -> Embedder:
 
 def configured_chat_model(spark: SparkSession, tokenizer: Tokenizer) -> ChatModel:
     """The served chat model of the session, or else one that quotes within ``tokenizer``'s cap."""
-    endpoint = _endpoint(spark, _CHAT)
+    endpoint = _endpoint(spark, _CHAT, "answers only quote the retrieved chunks")
     if endpoint is None:
         return QuotingModel(tokenizer)
     return ServedChatModel(endpoint, spark.conf.get(f"{_CHAT}.model"))
+
+
+def configured_recognizer(spark: SparkSession) -> Recognizer | None:
+    """The served model that reads scanned pages for the session, if there is one."""
+    endpoint = _endpoint(spark, _VISION, "scanned pages are reported instead of read")
+    if endpoint is None:
+        return None
+    return ServedRecognizer(endpoint, spark.conf.get(f"{_VISION}.model"))

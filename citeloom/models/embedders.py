@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol
+from typing import Protocol
 
 import numpy as np
 
 from citeloom.functions.text import WHITE_SPACE
 from citeloom.functions.vectors import unit_rows
+from citeloom.models.calls import JsonService
 from citeloom.models.terms import TermMatrix
 
 
@@ -44,7 +45,7 @@ class HashingEmbedder:
 class ServedEmbedder:
     """A hosted or local model behind the common ``{"model", "input"}`` embeddings request."""
 
-    endpoint: Callable[[dict[str, Any]], dict[str, Any]]
+    endpoint: JsonService
     name: str
     dimension: int
     batch_size: int = 64

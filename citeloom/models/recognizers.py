@@ -1,0 +1,40 @@
+"""Recognizers read the text in the image of a scanned page."""
+
+from __future__ import annotations
+
+import base64
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from citeloom.models.calls import JsonService, RejectedRequest
+from citeloom.models.chat import complete_chat
+from citeloom.parsers.layout import Box
+
+Recognizer = Callable[[bytes], Sequence[Box]]
+"""Any picklable function from a PNG or JPEG file to its blocks of text, in any order."""
+
+_INSTRUCTION = "Transcribe this page in reading order, with an empty line between paragraphs."
+
+
+@dataclass(frozen=True)
+class ServedRecognizer:
+    """A hosted or local model that takes images through the common chat completions request."""
+
+    endpoint: JsonService
+    name: str
+    max_tokens: int = 4096
+
+    def __call__(self, image: bytes) -> list[Box]:
+        """The paragraphs of the model's transcript, as boxes one below the other."""
+        kind = "png" if image.startswith(b"\x89PNG") else "jpeg"
+        url = f"data:image/{kind};base64,{base64.b64encode(image).decode()}"
+        message = [
+            {"type": "text", "text": _INSTRUCTION},
+            {"type": "image_url", "image_url": {"url": url}},
+        ]
+        reply = complete_chat(self.endpoint, self.name, message, self.max_tokens)
+        if reply.finish_reason == "length":
+            raise RejectedRequest(f"the page holds more than {self.max_tokens} tokens")
+        paragraphs = re.split(r"\n\s*\n", reply.content)
+        return [Box(0, place, 1, place + 1, text) for place, text in enumerate(paragraphs)]

@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from functools import lru_cache
+from pathlib import Path
 from typing import Protocol
 
-import sentencepiece
+from sentencepiece import SentencePieceProcessor
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 
+_SPACE_MARK = "▁"
+_SPACE_AFTER_WORD = re.compile(f"(?<=[^ {_SPACE_MARK}]) ")
+_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_LENGTH = 40
+
+# Spaces and characters that any of SentencePiece's normalisation settings would change.
+_NORMALISATION_PROBE = "  A ﬁ é\n\tb  "
+
 
 class Tokenizer(Protocol):
     """Any picklable object with this method. Every word must count at least one token."""
@@ -38,9 +49,50 @@ class SubwordTokenizer:
             if "TOKENIZER_DIR" not in os.environ:
                 raise ValueError("pass a SentencePiece model file, or set TOKENIZER_DIR")
             model_file = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        self._processor = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self._model = Path(model_file).read_bytes()
 
     def count(self, texts: Sequence[str]) -> list[int]:
         """The number of pieces in each text."""
-        counts = {text: len(self._processor.encode(text)) for text in set(texts)}
-        return [counts[text] for text in texts]
+        return list(map(_piece_counter(self._model), texts))
+
+
+class _PiecesPerWord(dict):
+    """Encodes each different word once, which is several times faster than encoding every text."""
+
+    def __init__(self, processor: SentencePieceProcessor):
+        super().__init__()
+        self._encode = processor.encode
+        self._final_space = len(processor.encode("a ")) - len(processor.encode("a"))
+
+    def __missing__(self, word: str) -> int:
+        n_pieces = len(self._encode(word)) if word else self._final_space
+        if len(self) >= _MAX_REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _MAX_REMEMBERED_LENGTH:
+            self[word] = n_pieces
+        return n_pieces
+
+    def total(self, text: str) -> int:
+        """Sum over the words of a text; the encoder puts the space before each of them back."""
+        if not text:
+            return 0
+        has_space_runs = text[0] == " " or "  " in text or _SPACE_MARK in text
+        words = _SPACE_AFTER_WORD.split(text) if has_space_runs else text.split(" ")
+        return sum(map(self.__getitem__, words))
+
+
+def _encodes_word_by_word(processor: SentencePieceProcessor) -> bool:
+    """Tell whether a vocabulary leaves texts unchanged and has no piece that spans two words."""
+    marked = f" {_NORMALISATION_PROBE}".replace(" ", _SPACE_MARK)
+    pieces = processor.id_to_piece(list(range(len(processor))))
+    spanning = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+    return processor.normalize(_NORMALISATION_PROBE) == marked and not spanning
+
+
+@lru_cache(maxsize=2)
+def _piece_counter(model: bytes) -> Callable[[str], int]:
+    """Load a vocabulary once per Python process, however many tasks that process runs."""
+    processor = SentencePieceProcessor(model_proto=model)
+    if _encodes_word_by_word(processor):
+        return _PiecesPerWord(processor).total
+    return lambda text: len(processor.encode(text))

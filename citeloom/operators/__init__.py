@@ -1 +1 @@
-"""DataFrame in, DataFrame out: the steps from files to answers, and their evaluation."""
+"""DataFrame in, DataFrame out: the single steps on the way from files to answers."""

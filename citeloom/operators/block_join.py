@@ -2,8 +2,8 @@
 
 A ``match`` function gets a bounded block of each side as Arrow tables and returns only the pairs
 worth keeping. Queries that are measured to fit one block are broadcast, and the candidates are
-matched where they lie. More queries are matched in tiles: both sides are cut into blocks by hash,
-so that no value, however frequent, makes a tile larger.
+matched where they lie. More queries are matched in tiles: both sides are cut into blocks by a hash
+of their unique key, so that no value, however frequent, makes a tile larger.
 
 If the candidates have a ``cell`` and the queries a list of ``cells``, a query meets only the tiles
 that hold its cells.
@@ -23,21 +23,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from citeloom.functions.arrow import map_batches
-from citeloom.operators.relational import by_key, pick
+from citeloom.operators.relational import pick, shuffle_width
 from citeloom.session import ship_package
+from citeloom.sources.scratch import materialize, observed
 
 Match = Callable[[pa.Table, pa.Table], pa.Table]
 
 _MAX_LISTED_CELLS = 10_000
-_TILE = ["region", "tile_row", "tile_column"]
 
 
 @dataclass(frozen=True)
 class BlockLimits:
     """The size of a block: its rows on either side, and its bytes."""
 
-    query_rows: int = 4096
-    candidate_rows: int = 32_768
+    query_rows: int = 16_384
+    candidate_rows: int = 16_384
     n_bytes: int = 64 << 20
 
 
@@ -51,8 +51,8 @@ def block_join(
 ) -> DataFrame:
     """Apply ``match`` so that every query meets every candidate of its cells exactly once.
 
-    ``queries`` has a unique ``qid``. It is read twice, and so are the candidates if the queries
-    exceed one block: store inputs that are costly to compute.
+    ``queries`` has a unique ``qid`` and is computed once. If the queries exceed one block, the
+    candidates are read twice, so they should then be stored.
     """
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -62,28 +62,26 @@ def block_join(
             return arrow_schema.empty_table()
         return match(query_block, candidate_block).select(arrow_schema.names).cast(arrow_schema)
 
-    n_rows, n_bytes = queries.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(queries)))).first()
-    if n_rows <= limits.query_rows and n_bytes <= limits.n_bytes:
+    queries, size = observed(queries, n_blocks=_fill(queries, limits.query_rows, limits.n_bytes))
+    queries = materialize(queries)
+    if size.get["n_blocks"] <= 1:
         return _match_in_place(queries.toArrow(), candidates, match_blocks, schema)
 
     ship_package(queries.sparkSession)
     query_tiles, candidate_tiles = _tiles(queries, candidates, candidate_key, limits)
-    return query_tiles.cogroup(candidate_tiles).applyInArrow(
-        lambda left, right: match_blocks(left.drop_columns(_TILE), right.drop_columns(_TILE)),
-        schema,
-    )
+    return query_tiles.cogroup(candidate_tiles).applyInArrow(match_blocks, schema)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """The rough size of a row of scalars, strings and arrays of those."""
-    total = F.lit(8 * len(rows.columns)).cast("bigint")
+def _fill(rows: DataFrame, max_rows: int, max_bytes: int) -> Column:
+    """Aggregate how many blocks rows of scalars, strings and arrays of those fill."""
+    sizes = [f"{8 * len(rows.columns)}L"]
     for field in rows.schema:
         is_array = isinstance(field.dataType, ArrayType)
         if isinstance(field.dataType.elementType if is_array else field.dataType, StringType):
-            total += F.octet_length(F.concat_ws("", field.name))
+            sizes.append(f"octet_length(concat_ws('', `{field.name}`))")
         if is_array:
-            total += 4 * F.zeroifnull(F.array_size(field.name))
-    return total
+            sizes.append(f"4 * zeroifnull(array_size(`{field.name}`))")
+    return F.expr(f"greatest(count(*) / {max_rows}, sum({' + '.join(sizes)}) / {max_bytes})")
 
 
 def _match_in_place(
@@ -103,42 +101,47 @@ def _match_in_place(
 
 
 def _fill_by(rows: DataFrame, number: str, max_rows: int, max_bytes: int) -> np.ndarray:
-    """How many blocks the rows of each cell or region fill. The number of cells is capped."""
-    fill = F.greatest(F.count("*") / max_rows, F.sum(_row_bytes(rows)) / max_bytes)
-    numbers, fills = rows.groupBy(number).agg(fill).toArrow().columns
-    return np.bincount(numbers.to_numpy(), fills.to_numpy())
+    """How many blocks the rows of each cell or region fill. An index has a bounded cell count."""
+    numbers, fills = rows.groupBy(number).agg(_fill(rows, max_rows, max_bytes)).toArrow().columns
+    return np.bincount(numbers.to_numpy(), fills.to_numpy(), minlength=1)
 
 
 def _tiles(
     queries: DataFrame, candidates: DataFrame, candidate_key: Sequence[str], limits: BlockLimits
 ) -> tuple[GroupedData, GroupedData]:
-    """Group both sides by tile: one block of a region's queries and one of its candidates.
+    """Group both sides by ``tile``: one block of a region's queries and one of its candidates.
 
     A region is a run of cell numbers whose candidates fill about half a block, so that a query
-    is sent once for several small cells. A hot region gets a larger grid of tiles.
+    is sent once for several small cells. Each region is a grid of tiles, as high as its queries
+    need and as wide as its candidates need, so a hot region just gets a larger grid.
     """
     if "cells" not in queries.columns:
         queries = queries.withColumn("cells", F.array(F.lit(0)))
         candidates = candidates.withColumn("cell", F.lit(0))
 
     held = _fill_by(candidates, "cell", limits.candidate_rows, limits.n_bytes)
-    span = max(1, int(0.5 / held.mean())) if len(held) else 1
-
-    def region_of(cell: Column) -> Column:
-        return (cell / span).cast("int")
-
-    queries = queries.withColumn("region", F.explode(F.array_distinct(F.transform("cells", region_of))))
-    candidates = candidates.withColumn("region", region_of(F.col("cell")))
-    heights = np.ceil(_fill_by(queries, "region", limits.query_rows, limits.n_bytes))
-    widths = np.ceil(np.bincount(np.arange(len(held)) // span, held))
-    height, width = pick(heights.astype(int), "region"), pick(widths.astype(int), "region")
+    regions = (2 * (held.cumsum() - held)).astype(int)
+    visited = F.array_distinct(F.transform("cells", lambda cell: pick(regions, cell).cast("int")))
+    queries = queries.withColumn("region", F.explode(visited)).dropna(subset="region")
+    candidates = candidates.withColumn("region", pick(regions, "cell").cast("int"))
+
+    heights = np.ceil(_fill_by(queries, "region", limits.query_rows, limits.n_bytes)).astype(int)
+    widths = np.ceil(np.bincount(regions, held)).astype(int)[: len(heights)]
+    ends = np.cumsum(heights * widths)
+    height, width = pick(heights, "region"), pick(widths, "region")
+    first_tile = pick(ends - heights * widths, "region")
+    n_tasks = int(np.clip(ends[-1], 1, 8 * shuffle_width(queries)))
 
     def every(n_blocks: Column) -> Column:
         return F.explode(F.when(n_blocks > 0, F.sequence(F.lit(0), n_blocks - 1)))
 
-    rows = {"tile_row": F.pmod(F.xxhash64("qid"), height), "tile_column": every(width)}
-    columns = {"tile_row": every(height), "tile_column": F.pmod(F.xxhash64(*candidate_key), width)}
+    def by_tile(rows: DataFrame, row: Column, column: Column) -> GroupedData:
+        tile = (first_tile + F.col("_row") * width + F.col("_column")).cast("int")
+        placed = rows.withColumns({"_row": row, "_column": column}).withColumn("tile", tile)
+        placed = placed.drop("region", "_row", "_column")
+        return placed.repartitionById(n_tasks, "tile").groupBy("tile")
+
     return (
-        by_key(queries.withColumns(rows), *_TILE).groupBy(*_TILE),
-        by_key(candidates.withColumns(columns), *_TILE).groupBy(*_TILE),
+        by_tile(queries, F.pmod(F.xxhash64("qid"), height), every(width)),
+        by_tile(candidates, every(height), F.pmod(F.xxhash64(*candidate_key), width)),
     )

@@ -94,15 +94,26 @@ def split_sentences(documents: DataFrame) -> DataFrame:
     return documents.select(*documents.drop("text").columns, exploded)
 
 
-def chunk_texts(documents: DataFrame, rule: ChunkRule, keep_empty: bool = False) -> DataFrame:
-    """Replace ``text`` by one row per chunk, with ``chunk_no``, ``content`` and ``n_tokens``.
+def chunk_list(text: Column | str, rule: ChunkRule) -> Column:
+    """Cut a text column into an array of chunks, each with its ``content`` and ``n_tokens``."""
+    return apply_to_values(rule.chunks, CHUNK_LIST, text)
+
 
-    A document without chunks disappears, unless ``keep_empty`` leaves one row of nulls for it.
+def explode_chunks(rows: DataFrame, column: str = "chunks", keep_empty: bool = False) -> DataFrame:
+    """Replace an array of chunks by one row each, with ``chunk_no``, ``content`` and ``n_tokens``.
+
+    A row without chunks disappears, unless ``keep_empty`` leaves one row of nulls for it.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    chunks = explode(apply_to_values(rule.chunks, CHUNK_LIST, "text")).alias("chunk_no", "chunk")
-    kept = documents.drop("text").columns
-    return documents.select(*kept, chunks).select(*kept, "chunk_no", "chunk.*")
+    kept = [name for name in rows.columns if name != column]
+    exploded = rows.select(*kept, explode(column).alias("chunk_no", "_chunk"))
+    return exploded.select(*kept, "chunk_no", "_chunk.*")
+
+
+def chunk_texts(documents: DataFrame, rule: ChunkRule, keep_empty: bool = False) -> DataFrame:
+    """Replace ``text`` by one row per chunk, as in ``explode_chunks``. Nothing is shuffled."""
+    cut = documents.withColumn("text", chunk_list("text", rule))
+    return explode_chunks(cut, "text", keep_empty)
 
 
 def chunk_files(files: DataFrame, rule: ChunkRule, parsers: Parsers | None = None) -> DataFrame:
@@ -114,3 +125,8 @@ def chunk_files(files: DataFrame, rule: ChunkRule, parsers: Parsers | None = Non
     parsed = parse_files(files, parsers).withColumnRenamed("path", "url")
     texts = parsed.withColumn("text", document_text()).drop("format", "sections")
     return chunk_texts(texts, rule, keep_empty=True)
+
+
+def project_chunks(chunked_files: DataFrame) -> DataFrame:
+    """Reduce the rows of ``chunk_files`` to the chunks: ``url``, ``chunk_no`` and ``content``."""
+    return chunked_files.where(F.isnotnull("content")).select("url", "chunk_no", "content")

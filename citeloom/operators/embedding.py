@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from citeloom.functions.arrow import apply_to_batches, slices, to_lists
 from citeloom.models.calls import RejectedRequest, Retries, describe
 from citeloom.models.embedders import Embedder
-from citeloom.sources.storage import materialize
 
 
 def _checked_vectors(embedder: Embedder, texts: Sequence[str]) -> np.ndarray:
     vectors = np.asarray(embedder.embed(texts), np.float32)
     if vectors.shape != (len(texts), embedder.dimension) or not np.isfinite(vectors).all():
-        raise RejectedRequest(f"{embedder.name} must give {embedder.dimension} finite numbers a text")
+        raise RejectedRequest(f"a vector of {embedder.name} has the wrong size or isn't finite")
     return vectors
 
 
@@ -65,16 +64,15 @@ def embed(
 
     outcome = apply_to_batches(embed_texts, "struct<embedding: array<float>, error: string>", text)
     fields = ("embedding", "error") if keep_errors else ("embedding",)
-    embedded = rows.withColumn("_outcome", outcome)
-    return embedded.withColumns({name: embedded["_outcome"][name] for name in fields}).drop("_outcome")
+    unpacked = {name: F.col(f"_outcome.{name}") for name in fields}
+    return rows.withColumn("_outcome", outcome).withColumns(unpacked).drop("_outcome")
 
 
 def embed_searchable(rows: DataFrame, text: str, embedder: Embedder) -> DataFrame:
     """Like ``embed``, but without the rows that get no vector."""
-    return embed(rows, text, embedder).where(F.col("embedding").isNotNull())
+    return embed(rows, text, embedder).where("embedding IS NOT NULL")
 
 
 def embed_questions(questions: DataFrame, embedder: Embedder) -> DataFrame:
-    """The ``qid`` and ``embedding`` of each ``question`` that has a vector, computed only once."""
-    embedded = embed_searchable(questions.select("qid", "question"), "question", embedder)
-    return materialize(embedded.drop("question"))
+    """The ``qid`` and ``embedding`` of each ``question`` that has a vector."""
+    return embed_searchable(questions, "question", embedder).select("qid", "embedding")

@@ -1,4 +1,4 @@
-"""From file bytes to ordered, cleaned text. A file that can't be read becomes data, not a crash."""
+"""From file bytes to ordered, cleaned text. An unreadable file becomes data, not a crash."""
 
 from __future__ import annotations
 
@@ -14,11 +14,14 @@ from citeloom.models.calls import describe
 from citeloom.parsers import DEFAULT_PARSERS, Parsers
 from citeloom.parsers.markup import html_sections
 
-_SECTION_BLOCK_BITS = 10
+SECTIONS_PER_RUN = 1024
 
 
-def _trimmed(sections: Iterable[str]) -> list[bytes]:
-    """Encoding here lets a parser's broken text fail its own file instead of the whole batch."""
+def trimmed_sections(sections: Iterable[str]) -> list[bytes]:
+    """Trim a parser's sections and drop the empty ones.
+
+    They are encoded here, so that broken text fails its own file instead of the whole batch.
+    """
     return [text.encode() for section in sections if (text := section.strip(WHITE_SPACE))]
 
 
@@ -33,7 +36,7 @@ def parse_files(files: DataFrame, parsers: Parsers | None = None) -> DataFrame:
         if format_name not in chosen:
             return None, "the file's format is unknown"
         try:
-            sections = _trimmed(chosen[format_name](content))
+            sections = trimmed_sections(chosen[format_name](content))
         except Exception as error:
             return None, describe(error)
         return (sections, None) if sections else (None, "the file holds no text")
@@ -76,7 +79,7 @@ def extract_html_sections(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` by one row per section, with ``section_no`` and ``text``."""
 
     def parse_page(page: str | None) -> list[bytes]:
-        return _trimmed(html_sections(page or ""))
+        return trimmed_sections(html_sections(page or ""))
 
     sections = F.posexplode(apply_to_values(parse_page, "array<string>", "html"))
     return pages.select(*pages.drop("html").columns, sections.alias("section_no", "text"))
@@ -99,6 +102,12 @@ def clean_sections(sections: DataFrame) -> DataFrame:
     return sections.select("url", "section_no", clean_section("text").alias("text")).distinct()
 
 
+def cleaned_in_order() -> Column:
+    """Aggregate a bounded group of sections into their cleaned texts, without nulls or repeats."""
+    section = F.struct("section_no", clean_section("text").alias("text"))
+    return F.sort_array(F.collect_set(F.when(F.isnotnull("text"), section)))["text"]
+
+
 def assemble_documents(sections: DataFrame) -> DataFrame:
     """Clean each document's sections and join them in order; null and repeated ones are skipped.
 
@@ -106,15 +115,11 @@ def assemble_documents(sections: DataFrame) -> DataFrame:
     last step only concatenates. The result is still one value per document: to chunk documents
     of any length, give the sections to ``chunk_sections``, which never builds that value.
     """
-    block_no = F.shiftright("section_no", _SECTION_BLOCK_BITS).alias("block_no")
-    section = F.struct("section_no", clean_section("text").alias("text"))
-    ordered = F.sort_array(F.collect_set(F.when(F.col("text").isNotNull(), section)))
-    blocks = sections.groupBy("url", block_no).agg(
-        F.when(F.size(ordered) > 0, F.array_join(ordered["text"], "\n")).alias("text"),
-        F.size(ordered).alias("n_sections"),
-    )
-    n_sections = F.sum("n_sections")
-    return blocks.groupBy("url").agg(
-        F.when(n_sections > 0, join_in_order("text", "block_no", "\n")).alias("text"),
+    run_no = F.floor(F.col("section_no") / SECTIONS_PER_RUN).alias("run_no")
+    runs = sections.groupBy("url", run_no).agg(cleaned_in_order().alias("texts"))
+    run_text = F.when(F.size("texts") > 0, F.array_join("texts", "\n"))
+    n_sections = F.sum(F.size("texts"))
+    return runs.groupBy("url").agg(
+        F.when(n_sections > 0, join_in_order(run_text, "run_no", "\n")).alias("text"),
         n_sections.alias("n_sections"),
     )

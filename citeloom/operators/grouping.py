@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citeloom.functions.pairs import distance_slabs
 from citeloom.functions.vectors import fingerprint, usable
+from citeloom.learning.clustering import nearest_cells, rough_centroids
 from citeloom.operators.block_join import BlockLimits, block_join
-from citeloom.operators.clustering import nearest_cells, rough_centroids
-from citeloom.operators.neighbours import distance_slabs
 from citeloom.operators.relational import first_per_group, lookup_join
-from citeloom.sources.storage import materialize
+from citeloom.sources.scratch import materialize
 
 
 def _merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -44,9 +44,8 @@ def _spanning_links(queries: pa.Table, candidates: pa.Table, radius: float) -> p
 def _star_step(links: DataFrame) -> DataFrame:
     """One small-star and one large-star step. Every link keeps ``parent`` below ``node``."""
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    hooked = lookup_join(links, lowest, "node").select(
-        F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent")).alias("node"),
-        F.col("lowest").alias("parent"),
+    hooked = lookup_join(links, lowest, "node").selectExpr(
+        "if(parent = lowest, node, parent) AS node", "lowest AS parent"
     )
     above = hooked.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("lowest"))
     lifted = lookup_join(hooked, above, "parent", "left")
@@ -56,8 +55,10 @@ def _star_step(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Tell whether each node has one parent at most, and no parent has a parent."""
     ends = links.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "node"))
-    roles = ends.groupBy("node").agg(F.count("*").alias("links"), F.min("is_parent").alias("is_root"))
-    return roles.where((F.col("links") > 1) & (F.col("is_root") == 0)).isEmpty()
+    roles = ends.groupBy("node").agg(
+        F.count("*").alias("n_links"), F.min("is_parent").alias("is_root")
+    )
+    return roles.where("n_links > 1 AND is_root = 0").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def group_similar(
     distinct = materialize(first_per_group(usable(marked, dimension), ["copy"], ["qid"]))
     centroids = rough_centroids(distinct, dimension, passes=1)
     links = block_join(
-        materialize(distinct.withColumn("cells", nearest_cells(centroids, n_probe))),
+        distinct.withColumn("cells", nearest_cells(centroids, n_probe)),
         distinct.withColumn("cell", nearest_cells(centroids, 1)[0]),
         lambda queries, candidates: _spanning_links(queries, candidates, radius),
         StructType.fromDDL("node bigint, parent bigint"),

@@ -13,11 +13,12 @@ from citeloom.functions.text import join_in_order, source_label
 from citeloom.models.tokenizers import Tokenizer
 from citeloom.operators.chunking import token_count
 from citeloom.operators.neighbours import DEFAULT_HITS
-from citeloom.operators.relational import by_key, first_per_group, lookup_join, top_per_group
+from citeloom.operators.relational import by_key, lookup_join, shuffle_width, top_per_group
+from citeloom.sources.scratch import materialize
 
 
 def scored_hits(logged: DataFrame) -> DataFrame:
-    """The distinct logged (``qid``, ``id``, ``distance``) rows whose distance is a finite number."""
+    """The distinct logged (``qid``, ``id``, ``distance``) rows with a finite distance."""
     return logged.where(F.abs("distance") < float("inf")).select("qid", "id", "distance").distinct()
 
 
@@ -38,19 +39,24 @@ def with_chunks(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     return hits.join(chunks.select("id", *missing), "id")
 
 
+def fetch_chunks(hits: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Like ``with_chunks``, for hits that may be far fewer than the chunks; see ``fetch``."""
+    return with_chunks(materialize(hits), chunks)
+
+
 def _contexts(hits: DataFrame, *more: Column) -> DataFrame:
     """Gather each question's few ranked hits into the columns that ``build_context`` adds."""
-    hit = F.struct("rank", F.col("id").cast("string").alias("id"), source_label().alias("label"), "content")
+    passage = F.concat(F.lit("["), "label", F.lit("] "), "content").alias("passage")
+    hit = F.struct("rank", F.col("id").cast("string").alias("id"), "label", passage)
     ranked = F.sort_array(F.collect_list(hit)).alias("hits")
-    gathered = by_key(hits, "qid").groupBy("qid").agg(ranked, *more)
-    passages = F.transform("hits", lambda h: F.concat(F.lit("["), h.label, F.lit("] "), h.content))
+    labelled = by_key(hits, "qid").withColumn("label", source_label())
     described = {
-        "context": F.array_join(passages, "\n\n"),
+        "context": F.array_join("hits.passage", "\n\n"),
         "sources": F.array_join("hits.label", ","),
         "hit_ids": F.array_join("hits.id", ","),
         "n_hits": F.size("hits"),
     }
-    return gathered.withColumns(described).drop("hits")
+    return labelled.groupBy("qid").agg(ranked, *more).withColumns(described).drop("hits")
 
 
 def build_context(questions: DataFrame, hits: DataFrame) -> DataFrame:
@@ -67,24 +73,40 @@ def widen_hits(hits: DataFrame, chunks: DataFrame) -> DataFrame:
 
     Where a document was chunked twice, the lowest id stands for a position.
     """
-    position = ["url", "chunk_no"]
-    placed = first_per_group(chunks.dropna(subset=[*position, "content"]), position, ["id"])
-    step = F.explode(F.array(F.lit(-1), F.lit(1))).alias("step")
-    wanted = hits.select("id", *position).dropna().distinct().select("*", step)
-    wanted = wanted.withColumn("chunk_no", F.col("chunk_no").cast("bigint") + F.col("step"))
-    around = (
-        wanted.join(placed.drop("id"), position)
-        .groupBy("id")
+    readable = chunks.where(F.isnotnull("content"))
+    place = F.col("chunk_no").cast("bigint")
+    placed = readable.groupBy("url", place.alias("place")).agg(F.min("id").alias("part_id"))
+
+    wanted = hits.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+    wanted = wanted.withColumn("place", place + F.col("step"))
+    part_id = F.when(F.col("step") == 0, F.col("id")).otherwise(F.col("part_id"))
+    parts = lookup_join(wanted, placed, ["url", "place"], "left").withColumn("part_id", part_id)
+    return (
+        parts.join(readable.selectExpr("id AS part_id", "content AS part"), "part_id")
+        .groupBy(*hits.columns)
         .agg(
-            F.max(F.when(F.col("step") < 0, F.col("content"))).alias("before"),
-            F.max(F.when(F.col("step") > 0, F.col("content"))).alias("after"),
+            join_in_order("part", "step", "\n").alias("passage"),
+            F.count("*").cast("int").alias("n_chunks"),
         )
     )
-    parts = F.array_compact(F.array("before", "content", "after"))
-    passages = chunks.join(around, "id", "left").select(
-        "id", F.array_join(parts, "\n").alias("passage"), F.size(parts).alias("n_chunks")
+
+
+def _within_budget(hits: DataFrame, budget: int) -> DataFrame:
+    """Rank each question's hits, and keep them for as long as their ``cost`` fits the budget.
+
+    One question may have very many hits. They are salted, and each salt first drops the hits that
+    its own better ones already push over the budget, so that few reach the question's window.
+    """
+    salt = F.pmod(F.xxhash64("id"), F.lit(shuffle_width(hits)))
+    in_salt = Window.partitionBy("qid", salt).orderBy("distance", "id")
+    in_question = Window.partitionBy("qid").orderBy("distance", "id")
+    return (
+        hits.withColumn("before", F.sum("cost").over(in_salt) - F.col("cost"))
+        .where(F.col("before") <= budget)
+        .withColumn("total", F.sum("cost").over(in_question))
+        .withColumn("rank", F.row_number().over(in_question))
+        .where(F.col("total") <= budget)
     )
-    return lookup_join(hits, passages.join(hits.select("id").distinct(), "id", "left_semi"), "id")
 
 
 def fit_to_budget(
@@ -92,29 +114,23 @@ def fit_to_budget(
 ) -> DataFrame:
     """Give each question its best hits, for as long as their tokens stay within ``budget``.
 
-    ``hits`` are all valid hits, of which one question may have very many. They are salted, and
-    each salt first drops the hits that its own better ones already push over the budget. Adds
+    ``hits`` are all valid hits; a chunk is measured once, however often it is hit. Adds
     ``context``, ``n_kept``, ``n_dropped`` and ``n_tokens``.
     """
+    hits = materialize(hits)
     wanted = chunks.join(hits.select("id").distinct(), "id", "left_semi")
-    costs = wanted.select("id", token_count("content", tokenizer).alias("cost"))
-    n_salts = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = lookup_join(hits, costs, "id").withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(n_salts)))
-
-    in_salt = Window.partitionBy("qid", "salt").orderBy("distance", "id")
-    in_question = Window.partitionBy("qid").orderBy("distance", "id")
-    kept = (
-        salted.withColumn("before", F.sum("cost").over(in_salt) - F.col("cost"))
-        .where(F.col("before") <= budget)
-        .withColumns({"total": F.sum("cost").over(in_question), "rank": F.row_number().over(in_question)})
-        .where(F.col("total") <= budget)
-    )
+    costs = materialize(wanted.select("id", token_count("content", tokenizer).alias("cost")))
+    kept = _within_budget(hits.join(costs, "id"), budget)
     contexts = _contexts(with_chunks(kept, chunks), F.sum("cost").alias("n_tokens"))
-    counted = questions.join(hits.groupBy("qid").count(), "qid", "left").join(contexts, "qid", "left")
-    return counted.fillna({"context": "", "count": 0, "n_hits": 0, "n_tokens": 0}).select(
-        *questions.columns,
-        "context",
-        F.col("n_hits").alias("n_kept"),
-        (F.col("count") - F.col("n_hits")).cast("int").alias("n_dropped"),
-        F.col("n_tokens").cast("int"),
+    return (
+        questions.join(hits.groupBy("qid").count(), "qid", "left")
+        .join(contexts, "qid", "left")
+        .fillna({"context": "", "count": 0, "n_hits": 0, "n_tokens": 0})
+        .select(
+            *questions.columns,
+            "context",
+            F.col("n_hits").alias("n_kept"),
+            (F.col("count") - F.col("n_hits")).cast("int").alias("n_dropped"),
+            F.col("n_tokens").cast("int"),
+        )
     )

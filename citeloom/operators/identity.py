@@ -1,37 +1,61 @@
-"""Generating keys that are certain to be unused, as an identity column does."""
+"""Generating keys that are certain to be unused, as an identity column does.
+
+Each task numbers its rows within a range of its own, so nothing is shuffled and ids have gaps. The
+numbered rows are stored before they are used, so no id changes when a task is run again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.relational import number_rows
+from citeloom.sources.scratch import materialize, observed
 
 _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
 _BUCKET_BITS = 48
 
+# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
+_ROW_BITS = 33
 
-def first_free_id(count: int, highest_taken: int | None, taken: DataFrame) -> int:
-    """Find the start of ``count`` consecutive ids that aren't in the ``id`` column of ``taken``.
 
-    They normally follow the highest id, and ``taken`` isn't read. Only if they would overflow
-    there is it summarised into at most 65,536 ranges, to find the widest gap between those.
-    """
-    start = max(highest_taken or 0, 0) + 1
-    if start + count <= _HIGHEST_ID:
-        return start
+def _widest_gap(taken: DataFrame, needed: int) -> int:
+    """Find ``needed`` free ids in a row, from a summary of the taken ones in 65,536 ranges."""
     buckets = taken.dropna(subset="id").groupBy(F.shiftright("id", _BUCKET_BITS))
-    used = sorted((row[1], row[2]) for row in buckets.agg(F.min("id"), F.max("id")).collect())
+    used = sorted((low, high) for _, low, high in buckets.agg(F.min("id"), F.max("id")).collect())
     gap_starts = [_LOWEST_ID, *(high + 1 for _, high in used)]
     width, start = max((low - start, start) for start, (low, _) in zip(gap_starts, used))
-    if width < count:
-        raise OverflowError(f"no {count} consecutive ids are free")
+    if width < needed:
+        raise OverflowError(f"no {needed} consecutive ids are free")
     return start
 
 
+def fill_ids(rows: DataFrame, existing: DataFrame, highest_existing: int | None) -> DataFrame:
+    """Like ``assign_ids``, for a caller that knows the highest id of ``existing``.
+
+    New ids follow the highest one. ``existing`` is read only if they would overflow there.
+    """
+    if "id" not in rows.columns:
+        rows = rows.withColumn("id", F.lit(None).cast("bigint"))
+    task = F.shiftright("_serial", _ROW_BITS)
+    place = F.col("_serial").bitwiseAND((1 << _ROW_BITS) - 1)
+    numbered, seen = observed(
+        rows.withColumn("_serial", F.monotonically_increasing_id()),
+        last_task=F.max(task),
+        last_place=F.max(place),
+        highest_supplied=F.max("id"),
+    )
+    numbered = materialize(numbered)
+    found = {name: value or 0 for name, value in seen.get.items()}
+
+    ids_per_task = found["last_place"] + 1
+    needed = (found["last_task"] + 1) * ids_per_task
+    first = max(highest_existing or 0, found["highest_supplied"], 0) + 1
+    if first + needed > _HIGHEST_ID:
+        first = _widest_gap(numbered.select("id").union(existing.select("id")), needed)
+    generated = task * ids_per_task + place + first
+    return numbered.withColumn("id", F.coalesce("id", generated)).drop("_serial")
+
+
 def assign_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """Fill the null ``id`` values with ids that neither ``rows`` nor ``existing`` use."""
-    numbered, n_rows = number_rows(rows)
-    taken = numbered.select("id").union(existing.select("id"))
-    first = first_free_id(n_rows, taken.agg(F.max("id")).first()[0], taken)
-    return numbered.withColumn("id", F.coalesce("id", F.col("row_no") + first)).drop("row_no")
+    """Fill the null or missing ``id`` with ids that neither ``rows`` nor ``existing`` use."""
+    return fill_ids(rows, existing, existing.agg(F.max("id")).first()[0])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citeloom.functions.arrow import slices
+from citeloom.functions.pairs import Pairs, shortlist
 from citeloom.functions.text import terms
 from citeloom.operators.block_join import BlockLimits, block_join
-from citeloom.operators.neighbours import DEFAULT_HITS, Pairs, least_per_row
+from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.operators.relational import lookup_join, top_per_group
-from citeloom.sources.storage import materialize
+from citeloom.sources.scratch import materialize
 
 SCORE_DECIMALS = 6
 FUSED_SCORE_DECIMALS = 9
@@ -60,10 +62,10 @@ def _best_in_block(
             for term, weight in zip(question_terms, weights):
                 row[posted_chunks[postings[term]]] += weight * factors[postings[term]]
         costs = np.where(scores > 0, -scores.round(SCORE_DECIMALS), np.inf)
-        i, j = least_per_row(costs, k)
-        parts.append((rows.start + i, j, -costs[i, j]))
-    i, j, scores = Pairs.join(parts)
-    return pa.table({"qid": questions["qid"].take(i), "id": chunks["id"].take(j), "score": scores})
+        i, j = shortlist(costs, k)
+        parts.append((rows.start + i, j, costs[i, j]))
+    i, j, costs = Pairs.join(parts).best(k)
+    return pa.table({"qid": questions["qid"].take(i), "id": chunks["id"].take(j), "score": -costs})
 
 
 def keyword_search(
@@ -92,7 +94,7 @@ def keyword_search(
         .agg(weighted["term"].alias("terms"), weighted["weight"].alias("weights"))
     )
     scored = block_join(
-        materialize(queries),
+        queries,
         texts,
         lambda left, right: _best_in_block(left, right, k, bm25, mean_length),
         StructType.fromDDL("qid bigint, id bigint, score double"),
@@ -109,15 +111,13 @@ def fuse_rankings(k: int = DEFAULT_HITS, damping: int = 60, **rankings: DataFram
     A hit scores 1 / (``damping`` + rank) in each list that holds it (Cormack et al., 2009). Its
     place in the list ``name`` is kept as ``<name>_rank``.
     """
-    first, *others = (
-        hits.select("qid", "id", "rank", F.lit(name).alias("list")) for name, hits in rankings.items()
-    )
-    for hits in others:
-        first = first.unionByName(hits)
-    places = {f"{name}_rank": F.min(F.when(F.col("list") == name, F.col("rank"))) for name in rankings}
-    score = F.round(F.sum(1 / (damping + F.col("rank"))), FUSED_SCORE_DECIMALS)
-    fused = first.groupBy("qid", "id").agg(
-        score.alias("score"), *(place.alias(name) for name, place in places.items())
+    named = (
+        hits.select("qid", "id", "rank", F.col("rank").alias(f"{name}_rank"))
+        for name, hits in rankings.items()
     )
+    listed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    places = [f"{name}_rank" for name in rankings]
+    score = F.round(F.sum(1 / (damping + F.col("rank"))), FUSED_SCORE_DECIMALS).alias("score")
+    fused = listed.groupBy("qid", "id").agg(score, *(F.min(place).alias(place) for place in places))
     ranked = top_per_group(fused, ["qid"], [F.desc("score"), "id"], k)
     return ranked.select("qid", "rank", "id", "score", *places)

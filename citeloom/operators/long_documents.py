@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.functions.arrow import apply_to_values
+from citeloom.functions.arrow import apply_to_values, map_batches
 from citeloom.functions.text import WHITE_SPACE, join_in_order
 from citeloom.operators.chunking import CHUNK_LIST, ChunkRule, chunk_texts
-from citeloom.operators.extraction import clean_sections
-from citeloom.operators.relational import by_key, running_totals
-from citeloom.sources.storage import materialize
+from citeloom.operators.extraction import SECTIONS_PER_RUN, cleaned_in_order
+from citeloom.operators.relational import by_key, fetch, lookup_join
+from citeloom.sources.scratch import materialize, materialize_and_count
 
 PART_CHARS = 1 << 20
 
@@ -36,6 +36,7 @@ _UNITS = (
     "struct<offsets: array<int>, totals: array<int>, n_owned: int,"
     " routes: array<struct<n_chunks: int, next_start: int>>>"
 )
+_ENTRIES = "url string, part_no bigint, entry struct<start: bigint, first_chunk_no: bigint>"
 
 
 def chunk_sections(sections: DataFrame, rule: ChunkRule, part_chars: int = PART_CHARS) -> DataFrame:
@@ -44,29 +45,42 @@ def chunk_sections(sections: DataFrame, rule: ChunkRule, part_chars: int = PART_
     Returns ``url``, ``chunk_no``, ``content`` and ``n_tokens``. A document of more than
     ``part_chars`` characters is shared among tasks in parts of about that size.
     """
-    cleaned = clean_sections(sections.dropna(subset="text"))
-    cleaned = materialize(cleaned.withColumn("n_chars", F.length("text") + 1))
-    sizes = cleaned.groupBy("url").agg(
-        F.sum("n_chars").alias("size"), F.max("section_no").alias("last_section_no")
-    )
-    long_urls = materialize(sizes.where(F.col("size") > part_chars).drop("size"))
+    run_length = max(1, SECTIONS_PER_RUN * part_chars // PART_CHARS)
+    run_no = F.floor(F.col("section_no") / run_length)
+    sections = sections.dropna(subset="text").withColumn("run_no", run_no)
+    long_runs, n_long_runs = materialize_and_count(_runs_of_long_documents(sections, part_chars))
+    if n_long_runs == 0:
+        return _chunk_whole(sections, rule)
+
+    ordinary = lookup_join(sections, long_runs.select("url").distinct(), "url", "left_anti")
+    parts = _overlapping_parts(_blocks(sections.join(long_runs, ["url", "run_no"])), rule.size)
+    return _chunk_whole(ordinary, rule).unionByName(_chunk_parts(parts, rule))
+
+
+def _chunk_whole(sections: DataFrame, rule: ChunkRule) -> DataFrame:
+    text = F.array_join(cleaned_in_order(), "\n").alias("text")
+    return chunk_texts(by_key(sections, "url").groupBy("url").agg(text), rule)
+
 
-    ordinary = by_key(cleaned.join(long_urls, "url", "left_anti"), "url")
-    texts = ordinary.groupBy("url").agg(join_in_order("text", "section_no", "\n").alias("text"))
-    chunks = chunk_texts(texts, rule)
-    if long_urls.isEmpty():
-        return chunks
-    parts = _overlapping_parts(_blocks(cleaned.join(long_urls, "url"), part_chars), rule.size)
-    return chunks.unionByName(_chunk_parts(parts, rule))
+def _runs_of_long_documents(sections: DataFrame, block_chars: int) -> DataFrame:
+    """Deal the runs of sections of each long document into blocks of about ``block_chars``.
+
+    A document's window holds one size per run, and no text.
+    """
+    sizes = sections.groupBy("url", "run_no").agg(F.sum(F.octet_length("text") + 1).alias("size"))
+    document = Window.partitionBy("url")
+    start = F.sum("size").over(document.orderBy("run_no")) - F.col("size")
+    placed = sizes.withColumns(
+        {"block_no": F.floor(start / block_chars), "total": F.sum("size").over(document)}
+    )
+    return placed.where(F.col("total") > block_chars).select("url", "run_no", "block_no")
 
 
-def _blocks(sections: DataFrame, block_chars: int) -> DataFrame:
-    """Concatenate runs of sections into blocks of about ``block_chars`` characters."""
-    placed = running_totals(sections, ["url", "section_no"], end="n_chars").rows
-    separator = F.when(F.col("section_no") < F.col("last_section_no"), "\n").otherwise("")
-    block_no = F.floor(F.col("end") / block_chars).alias("block_no")
-    text = join_in_order(F.concat("text", separator), "section_no", "")
-    return placed.groupBy("url", block_no).agg(text.alias("text"))
+def _blocks(sections: DataFrame) -> DataFrame:
+    """The text of each block. A document's blocks, concatenated, are exactly its text."""
+    separator = F.when(F.col("block_no") > 0, "\n").otherwise("")
+    text = F.concat(separator, F.array_join(cleaned_in_order(), "\n"))
+    return sections.groupBy("url", "block_no").agg(text.alias("text"))
 
 
 def _unit_border(text: str, start: int, size: int) -> int | None:
@@ -91,11 +105,13 @@ def _shared_range(text: str, size: int) -> tuple[int, int] | None:
 
 def _overlapping_parts(blocks: DataFrame, size: int) -> DataFrame:
     """Regroup blocks into parts, whose last ``n_shared`` characters also begin the next part."""
-    shared = apply_to_values(partial(_shared_range, size=size), "struct<start: int, stop: int>", "text")
+    find_range = partial(_shared_range, size=size)
+    shared = apply_to_values(find_range, "struct<start: int, stop: int>", "text")
     blocks = materialize(blocks.withColumn("shared", shared))
-    begins_part = F.col("shared").isNotNull()
+    begins_part = F.isnotnull("shared")
 
-    earlier = Window.partitionBy("url").orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
+    in_document = Window.partitionBy("url").orderBy("block_no")
+    earlier = in_document.rowsBetween(Window.unboundedPreceding, -1)
     open_part = F.coalesce(F.max(F.when(begins_part, F.col("block_no"))).over(earlier), F.lit(-1))
     open_parts = blocks.select("url", "block_no", open_part.alias("part_no"))
 
@@ -109,7 +125,8 @@ def _overlapping_parts(blocks: DataFrame, size: int) -> DataFrame:
         {"text": F.substr("text", F.col("shared.start") + 1), "part_no": F.col("block_no")}
     )
     pieces = continuations.unionByName(beginnings, allowMissingColumns=True)
-    return by_key(pieces, "url", "part_no").groupBy("url", "part_no").agg(
+    parts = by_key(pieces, "url", "part_no").groupBy("url", "part_no")
+    return parts.agg(
         join_in_order("text", "block_no", "").alias("text"),
         F.zeroifnull(F.max("n_shared")).alias("n_shared"),
     )
@@ -143,11 +160,14 @@ def _follow_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _chunk_parts(parts: DataFrame, rule: ChunkRule) -> DataFrame:
+    """Measure each part once, settle where its first chunk starts, and then cut it."""
+
     def measure_part(text: str, n_shared: int) -> dict[str, Any]:
         pieces, counts = zip(*rule.units(text)) if text else ((), ())
         offsets = list(accumulate(map(len, pieces), initial=0))
         totals = list(accumulate(counts, initial=0))
-        units = {"offsets": offsets, "totals": totals, "n_owned": offsets.index(len(text) - n_shared)}
+        n_owned = offsets.index(len(text) - n_shared)
+        units = {"offsets": offsets, "totals": totals, "n_owned": n_owned}
         firsts = [unit for unit, before in enumerate(totals) if before <= rule.size]
         walks = (_walk(rule, text, units, first) for first in firsts)
         return {**units, "routes": [(len(chunks), start) for chunks, start in walks]}
@@ -157,19 +177,12 @@ def _chunk_parts(parts: DataFrame, rule: ChunkRule) -> DataFrame:
 
     units = apply_to_values(measure_part, _UNITS, "text", "n_shared")
     parts = materialize(parts.withColumn("units", units))
-    entries = (
-        parts.select("url", "part_no", "units.routes")
-        .repartition("url")
-        .sortWithinPartitions("url", "part_no")
-        .mapInArrow(
-            _follow_routes,
-            "url string, part_no bigint, entry struct<start: bigint, first_chunk_no: bigint>",
-        )
-    )
+    routes = parts.select("url", "part_no", "units.routes").repartition("url")
+    entries = map_batches(routes.sortWithinPartitions("url", "part_no"), _follow_routes, _ENTRIES)
     chunks = F.posexplode(apply_to_values(chunk_part, CHUNK_LIST, "text", "units", "entry.start"))
     chunk_no = (F.col("entry.first_chunk_no") + F.col("place")).cast("int")
     return (
-        parts.join(entries, ["url", "part_no"])
+        fetch(entries, parts, ["url", "part_no"])
         .select("url", "entry", chunks.alias("place", "chunk"))
         .select("url", chunk_no.alias("chunk_no"), "chunk.*")
     )

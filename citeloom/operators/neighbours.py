@@ -10,8 +10,7 @@ in, as in ``CellIndex``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,73 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from citeloom.functions.arrow import apply_to_batches, slices, to_matrix
-from citeloom.functions.vectors import DISTANCE_DECIMALS, distance_matrix, fingerprint, unit_rows
+from citeloom.functions.arrow import apply_to_batches, to_matrix
+from citeloom.functions.pairs import Pairs, distance_slabs, kth_least_at_most, shortlist
+from citeloom.functions.vectors import DISTANCE_DECIMALS, fingerprint, unit_rows
 from citeloom.operators.block_join import BlockLimits, block_join
 from citeloom.operators.relational import first_per_group, lookup_join, top_per_group
 
 DEFAULT_HITS = 4
 
-# Distances are computed for this many queries and candidates at a time, to stay within the cache.
-_SLAB_QUERIES, _SLAB_CANDIDATES = 256, 4096
-
-
-class Pairs(NamedTuple):
-    """Row numbers in a block of queries and in a block of candidates, and their distances."""
-
-    queries: np.ndarray
-    candidates: np.ndarray
-    distances: np.ndarray
-
-    @classmethod
-    def join(cls, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Pairs:
-        """Concatenate any number of pair lists."""
-        none = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        return cls(*map(np.concatenate, zip(none, *parts)))
-
-    def best(self, k: int) -> Pairs:
-        """Keep each query's ``k`` pairs of least distance, ties to the earlier candidate."""
-        order = np.lexsort((self.candidates, self.distances, self.queries))
-        ordered = self.queries[order]
-        kept = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
-        return Pairs(*(column[kept] for column in self))
-
-
-def least_per_row(values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Locate the ``k`` least finite values in each row of a matrix, ties to the earlier column."""
-    k = min(k, values.shape[1])
-    bound = np.partition(values, k - 1, axis=1)[:, k - 1 : k]
-    chosen = values <= np.minimum(bound, np.finfo(values.dtype).max)
-    for row in np.flatnonzero(chosen.sum(axis=1) > k):
-        tied = np.flatnonzero(values[row] == bound[row])
-        chosen[row, tied[k - chosen[row].sum() :]] = False
-    return np.nonzero(chosen)
-
-
-def _rows_by_cell(cells: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(cells, kind="stable")
-    distinct, starts = np.unique(cells[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(rows[order], starts[1:])))
-
-
-def distance_slabs(
-    queries: pa.Table, candidates: pa.Table, decode: Callable = to_matrix
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield query rows, candidate rows and their distance matrix, for all rows that must meet."""
-    left, right = to_matrix(queries["embedding"]), decode(candidates["embedding"])
-    groups = [(np.arange(len(left)), np.arange(len(right)))]
-    if "cells" in queries.column_names:
-        cells = queries["cells"].combine_chunks()
-        asking = _rows_by_cell(cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy())
-        members = _rows_by_cell(candidates["cell"].to_numpy(), np.arange(len(right)))
-        groups = [(asking[cell], members[cell]) for cell in asking.keys() & members.keys()]
-    for query_rows, candidate_rows in groups:
-        for columns in slices(len(candidate_rows), _SLAB_CANDIDATES):
-            block = right[candidate_rows[columns]]
-            for rows in slices(len(query_rows), _SLAB_QUERIES):
-                distances = distance_matrix(left[query_rows[rows]], block)
-                yield query_rows[rows], candidate_rows[columns], distances
-
 
 def _search(
     queries: DataFrame,
@@ -138,11 +78,12 @@ def nearest(
             groups = pc.unique(candidates[differing_in])
             own = _group_codes(query_block[differing_in], groups)
             other = _group_codes(candidates[differing_in], groups)
-        parts = []
+        parts, bounds = [], np.full(len(query_block), np.inf)
         for rows, columns, distances in distance_slabs(query_block, candidates, decode):
             if differing_in:
                 distances[own[rows, None] == other[columns]] = np.inf
-            i, j = least_per_row(distances, k)
+            bounds[rows] = np.minimum(bounds[rows], kth_least_at_most(distances, k))
+            i, j = shortlist(distances, k, bounds[rows])
             parts.append((rows[i], columns[j], distances[i, j]))
         return Pairs.join(parts).best(k)
 
@@ -192,7 +133,7 @@ def nearest_groups(
 
 
 def _marginal_picks(
-    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, relevance_weight: float
+    query: np.ndarray, vectors: np.ndarray, ids: Sequence[int], k: int, relevance_weight: float
 ) -> list[int]:
     directions = unit_rows(vectors)
     relevance = directions @ (query / np.linalg.norm(query))
@@ -220,7 +161,7 @@ def nearest_diverse(
 
     def pick_diverse(asked: pa.Array, ids: pa.Array, found: pa.Array) -> pa.Array:
         picks = [
-            _marginal_picks(query, to_matrix(near.values), keys.values.to_numpy(), k, relevance_weight)
+            _marginal_picks(query, to_matrix(near.values), keys.as_py(), k, relevance_weight)
             for query, keys, near in zip(to_matrix(asked), ids, found)
         ]
         return pa.array(picks, pa.list_(pa.int32()))
@@ -229,10 +170,11 @@ def nearest_diverse(
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "id", "distance", "vector")))
     lists = nearest(queries, carrying, n_candidates).groupBy("qid").agg(in_rank_order.alias("hits"))
     picks = apply_to_batches(pick_diverse, "array<int>", "embedding", "hits.id", "hits.vector")
-    picked = lists.join(queries, "qid").select("qid", "hits", F.posexplode(picks))
-    hit = F.get("hits", F.col("col"))
-    return picked.select(
-        "qid", (F.col("pos") + 1).alias("rank"), hit["id"].alias("id"), hit["distance"].alias("distance")
+    return (
+        lists.join(queries, "qid")
+        .select("qid", "hits", F.posexplode(picks).alias("turn", "place"))
+        .selectExpr("qid", "turn + 1 AS rank", "hits[place] AS hit")
+        .select("qid", "rank", "hit.id", "hit.distance")
     )
 
 

@@ -1,30 +1,24 @@
-"""Small building blocks that keep ordinary joins, rankings and running totals parallel."""
+"""Small building blocks that keep ordinary joins and rankings parallel when a key is hot."""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.sources.storage import materialize
+from citeloom.sources.scratch import materialize
 
-# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
-_ROW_BITS = 33
 
+def spread(rows: DataFrame, *key: str, n_tasks: int | None = None) -> DataFrame:
+    """Share the rows of a scan among ``n_tasks``, by default all cores, ahead of costly row work.
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Share the rows of a scan among all cores ahead of costly per-row work.
-
-    A scan of more splits than cores is parallel by itself and isn't shuffled. A smaller one may
-    be a single row group, and shuffling it is cheap. ``key`` should be unique.
+    A scan of more splits than that is parallel by itself and isn't shuffled. A smaller one may be
+    a single row group, and shuffling it is cheap. ``key`` should be unique.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *key)
+    n_tasks = n_tasks or rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() > n_tasks else rows.repartition(n_tasks, *key)
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -63,6 +57,15 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def fetch(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
+    """Add the columns of a large stored table to narrow rows that are often few, such as hits.
+
+    Spark starts to shuffle a table before it learns how small the other side of the join is. So
+    the rows are stored first: if they then prove small, the table is only scanned.
+    """
+    return materialize(rows).join(table, on)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
@@ -71,7 +74,7 @@ def top_per_group(
     Spark cuts every group to ``k`` rows per task before the shuffle, so hot groups stay small.
     """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    return rows.withColumn("rank", rank).where(f"rank <= {k:d}")
 
 
 def first_per_group(
@@ -79,7 +82,7 @@ def first_per_group(
 ) -> DataFrame:
     """Keep each group's first row, with the same early cut as ``top_per_group``."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def pick(integers: Sequence[int], index: Column | str) -> Column:
@@ -91,84 +94,6 @@ def pick(integers: Sequence[int], index: Column | str) -> Column:
     return F.get(listed.try_cast("array<bigint>"), index)
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut the rows into consecutive ranges of about equal size, numbered by ``_slice``."""
-    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-
-
-def _totals_before(rows: DataFrame, partition: Column, *amounts: Column | str) -> np.ndarray:
-    """For each amount, its sum over the partitions before each partition, and last over all."""
-    totals = rows.groupBy(partition).agg(*map(F.sum, amounts)).collect()
-    table = np.zeros((max((row[0] for row in totals), default=0) + 2, len(amounts)), np.int64)
-    for number, *sums in totals:
-        table[number + 1] = sums
-    return table.cumsum(axis=0).T
-
-
-class Accumulated(NamedTuple):
-    """Rows with running totals, and the final value of each."""
-
-    rows: DataFrame
-    totals: dict[str, int]
-
-
-def running_totals(rows: DataFrame, order: Sequence[str], **amounts: str) -> Accumulated:
-    """Add cumulative sums of integer columns over the whole table, in a unique ``order``.
-
-    The rows are cut into ranges; each is summed by itself and offset by the ranges before it.
-    """
-    ranges = _in_ranges(rows, order)
-    before = dict(zip(amounts, _totals_before(ranges, F.col("_slice"), *amounts.values())))
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: pick(before[name], "_slice") + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
-    totals = {name: int(offsets[-1]) for name, offsets in before.items()}
-    return Accumulated(ranges.withColumns(sums).drop("_slice"), totals)
-
-
-def rank_per_group(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
-    """Give every row its ``rank``, from 1, within its integer ``group``, however large that is.
-
-    The rows are cut into ranges, so that many tasks share a hot group. Only the last group of a
-    range can go on in the next, which takes one offset per range to make up for.
-    """
-    ranges = _in_ranges(rows, [group, *order])
-    counts = ranges.groupBy("_slice", group).count()
-    tails = dict(counts.groupBy("_slice").agg(F.max(F.struct(group, "count"))).collect())
-    open_group, seen, open_groups, offsets = 0, Counter(), [], []
-    for number in range(max(tails, default=0) + 1):
-        open_groups.append(open_group)
-        offsets.append(seen[open_group])
-        open_group, count = tails.get(number, (open_group, 0))
-        seen[open_group] += count
-
-    earlier = F.when(F.col(group) == pick(open_groups, "_slice"), pick(offsets, "_slice"))
-    place = F.row_number().over(Window.partitionBy("_slice", group).orderBy(*order))
-    return ranges.select(*rows.columns, (place + earlier.otherwise(0)).cast("int").alias("rank"))
-
-
-class Numbered(NamedTuple):
-    """Rows with a ``row_no``, and how many they are."""
-
-    rows: DataFrame
-    n_rows: int
-
-
-def number_rows(rows: DataFrame) -> Numbered:
-    """Add ``row_no``, from 0 without gaps and in no particular order. Nothing is shuffled.
-
-    The rows are computed once and stored, so the numbers can't change when a task is run again.
-    """
-    stored = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    partition = F.shiftright("row_no", _ROW_BITS)
-    place = F.col("row_no").bitwiseAND((1 << _ROW_BITS) - 1)
-    (before,) = _totals_before(stored, partition, F.lit(1))
-    row_no = pick(before, partition.cast("int")) + place
-    return Numbered(stored.withColumn("row_no", row_no), int(before[-1]))
-
-
 def preview(rows: DataFrame, n: int = 10, order_by: Sequence[Column | str] = ()) -> DataFrame:
     """Show ``n`` rows of any table; with ``order_by`` they are the same ones each time."""
     return (rows.orderBy(*order_by) if order_by else rows).limit(n)

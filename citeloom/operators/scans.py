@@ -1,0 +1,85 @@
+"""Reading scanned and freely laid-out PDF files page by page.
+
+Recognizing a page costs far more than cutting a file into pages, so the scanned pages are dealt
+out among all tasks first, and one long scan doesn't hold up the job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from citeloom.functions.arrow import apply_to_values
+from citeloom.functions.formats import file_format
+from citeloom.models.calls import Retries, describe
+from citeloom.models.recognizers import Recognizer
+from citeloom.operators.extraction import trimmed_sections
+from citeloom.operators.relational import by_key
+from citeloom.parsers.layout import Box, reading_order
+from citeloom.parsers.pdf import PdfFile, text_boxes
+from citeloom.parsers.pdf_images import page_images
+from citeloom.sources.scratch import materialize
+
+_PAGE_LIST = "array<struct<blocks: array<string>, images: array<binary>, error: string>>"
+
+
+def _ordered_texts(boxes: Iterable[Box]) -> list[bytes]:
+    return trimmed_sections(box.text for box in reading_order(list(boxes)))
+
+
+def _pages_of(content: bytes) -> Iterator[dict]:
+    pdf = PdfFile(content)
+    for page in pdf.pages():
+        blocks = _ordered_texts(text_boxes(pdf.drawing(page)))
+        yield {"blocks": blocks, "images": [] if blocks else list(page_images(pdf, page))}
+
+
+def _split_into_pages(content: bytes) -> list[dict]:
+    try:
+        return list(_pages_of(content))
+    except Exception as error:
+        return [{"images": [], "error": describe(error)}]
+
+
+def _recognized(scans: DataFrame, recognizer: Recognizer | None, retries: Retries) -> DataFrame:
+    """Give each scanned page its ``blocks`` or an ``error``. The recognizer sees it only once."""
+    if recognizer is None:
+        return scans.withColumn("error", F.lit("the page is a scan, and no recognizer is set"))
+
+    def recognize(images: list[bytes]) -> tuple[list[bytes] | None, str | None]:
+        try:
+            found = [retries.call(recognizer, image) for image in images]
+            return [text for boxes in found for text in _ordered_texts(boxes)], None
+        except Exception as error:
+            return None, describe(error)
+
+    outcome = apply_to_values(recognize, "struct<blocks: array<string>, error: string>", "images")
+    pages = by_key(scans, "url", "page_no").withColumn("outcome", outcome)
+    return materialize(pages.select("url", "page_no", "scanned", "outcome.*"))
+
+
+def extract_page_blocks(
+    files: DataFrame, recognizer: Recognizer | None = None, retries: Retries = Retries()
+) -> DataFrame:
+    """The blocks of text of every PDF among ``files``, ordered by their place on the page.
+
+    Returns ``url``, ``page_no`` and ``block_no`` (both from 0), ``text``, ``scanned`` and
+    ``error``. A page with images but no text is ``scanned`` and goes to the recognizer. A file or
+    a scanned page that can't be read gives one row with an ``error``; a blank page gives none.
+    """
+    split = F.posexplode(apply_to_values(_split_into_pages, _PAGE_LIST, "content"))
+    pages = materialize(
+        files.where(file_format() == "pdf")
+        .select(F.col("path").alias("url"), split.alias("page_no", "page"))
+        .select("url", "page_no", "page.*", (F.size("page.images") > 0).alias("scanned"))
+    )
+    recognized = _recognized(pages.where("scanned"), recognizer, retries)
+    read = pages.where("NOT scanned").drop("images").unionByName(recognized.drop("images"))
+    blocks = F.posexplode_outer("blocks").alias("block_no", "text")
+    return (
+        read.where((F.size("blocks") > 0) | F.isnotnull("error"))
+        .select("url", "page_no", blocks, "scanned", "error")
+        .fillna({"block_no": 0})
+    )

@@ -1,0 +1,53 @@
+"""Putting the blocks of one page into reading order."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from operator import attrgetter
+from typing import NamedTuple
+
+
+class Box(NamedTuple):
+    """A block of text and its edges on the page, in any unit. ``top`` is less than ``bottom``."""
+
+    left: float
+    top: float
+    right: float
+    bottom: float
+    text: str
+
+
+def _split_at_gaps(boxes: Sequence[Box], near_edge: str, far_edge: str) -> list[list[Box]]:
+    groups, reach = [], -math.inf
+    for box in sorted(boxes, key=attrgetter(near_edge)):
+        if getattr(box, near_edge) >= reach:
+            groups.append([])
+        groups[-1].append(box)
+        reach = max(reach, getattr(box, far_edge))
+    return groups
+
+
+def _columns(boxes: Sequence[Box]) -> list[list[Box]]:
+    return _split_at_gaps(boxes, "left", "right")
+
+
+def _bands(boxes: Sequence[Box]) -> list[list[Box]]:
+    """Split from top to bottom, but not across columns whose paragraphs happen to line up."""
+    bands: list[list[Box]] = []
+    for band in _split_at_gaps(boxes, "top", "bottom"):
+        if bands and len(_columns(bands[-1] + band)) > 1:
+            bands[-1] += band
+        else:
+            bands.append(band)
+    return bands
+
+
+def reading_order(boxes: Sequence[Box]) -> list[Box]:
+    """Order boxes by cutting the page along its white gaps (Nagy and Seth, 1984)."""
+    parts = _columns(boxes)
+    if len(parts) == 1:
+        parts = _bands(boxes)
+    if len(parts) == 1:
+        return sorted(boxes, key=attrgetter("top", "left"))
+    return [box for part in parts for box in reading_order(part)]

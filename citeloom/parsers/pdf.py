@@ -8,7 +8,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+
+from citeloom.parsers.layout import Box
 
 _OBJECT_LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
@@ -22,13 +23,8 @@ _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.DOTALL)
 # The escape sequences of PDF literal strings that stand for a control character.
 _CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 
-
-class TextObject(NamedTuple):
-    """A paragraph and the point where it starts, measured from the page's lower left corner."""
-
-    x: float
-    y: float
-    text: str
+# A letter's width as a share of the font size, on the narrow side so that columns stay apart.
+_LETTER_WIDTH = 0.45
 
 
 class PdfFile:
@@ -43,6 +39,8 @@ class PdfFile:
         self._trailer = self._read_xref(int(ending[1]))
         if b"/Encrypt" in self._trailer:
             raise ValueError("the PDF is encrypted")
+        if re.search(rb"/Subtype\s*/Type0\b", content):
+            raise ValueError("the PDF uses composite fonts")
 
     def _read_xref(self, start: int) -> bytes:
         if not self._content.startswith(b"xref", start):
@@ -69,17 +67,20 @@ class PdfFile:
         """The dictionary of an object, unparsed."""
         return self._locate(number)[2]
 
-    def stream(self, number: int) -> bytes:
-        """The decompressed data of a stream object."""
+    def stream(self, number: int, keeping: bytes | None = None) -> bytes:
+        """The data of a stream object, decompressed except for the encoding named ``keeping``."""
         found = self._locate(number)
         entries = found[2]
-        indirect = links(entries, b"Length")
-        length = self.entries(indirect[0]) if indirect else re.search(rb"/Length\s+(\d+)", entries)[1]
-        data = self._content[found.end() : found.end() + int(length)]
+        if indirect := links(entries, b"Length"):
+            length = int(self.entries(indirect[0]))
+        else:
+            length = int(re.search(rb"/Length\s+(\d+)", entries)[1])
+        data = self._content[found.end() : found.end() + length]
         for encoding in re.findall(rb"/(\w+)Decode\b", entries):
-            if encoding != b"Flate":
+            if encoding == b"Flate":
+                data = zlib.decompress(data)
+            elif encoding != keeping:
                 raise ValueError(f"the PDF has a stream in {encoding.decode()} encoding")
-            data = zlib.decompress(data)
         return data
 
     def pages(self) -> Iterator[bytes]:
@@ -143,20 +144,29 @@ def _instructions(drawing: bytes) -> Iterator[tuple[bytes, list[bytes], list[byt
             strings.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
 
 
-def text_objects(drawing: bytes) -> Iterator[TextObject]:
+def _box(shown: list[bytes], x: float, y: float, font_size: float) -> Box:
+    text = b"".join(shown).decode("cp1252", "replace")
+    lines = text.split("\n")
+    width = _LETTER_WIDTH * font_size * max(map(len, lines))
+    return Box(x, -y - font_size, x + width, -y + font_size * (len(lines) - 1), text)
+
+
+def text_boxes(drawing: bytes) -> Iterator[Box]:
     """Yield what each BT ... ET block shows, with a line feed for each move to a new line."""
-    shown, x, y = [], 0.0, 0.0
+    shown, x, y, font_size = [], 0.0, 0.0, 10.0
     origin = (x, y)
     for operator, numbers, strings in _instructions(drawing):
         new_line = operator in (b"T*", b"'", b'"')
         if operator == b"BT":
             shown, x, y = [], 0.0, 0.0
+        elif operator == b"Tf":
+            font_size = float(numbers[-1])
         elif operator in (b"Td", b"TD", b"Tm"):
             right, up = map(float, numbers[-2:])
             target = (right, up) if operator == b"Tm" else (x + right, y + up)
             new_line, (x, y) = target[1] != y, target
         elif operator == b"ET" and shown:
-            yield TextObject(*origin, b"".join(shown).decode("cp1252", "replace"))
+            yield _box(shown, *origin, font_size)
         if not shown:
             origin = (x, y)
         elif new_line:
@@ -166,8 +176,6 @@ def text_objects(drawing: bytes) -> Iterator[TextObject]:
 
 
 def pdf_text_objects(content: bytes) -> list[str]:
-    """Each text object is a section, page by page."""
+    """Each text object is a section, page by page and in the order in which it is drawn."""
     pdf = PdfFile(content)
-    if re.search(rb"/Subtype\s*/Type0\b", content):
-        raise ValueError("the PDF uses composite fonts")
-    return [found.text for page in pdf.pages() for found in text_objects(pdf.drawing(page))]
+    return [box.text for page in pdf.pages() for box in text_boxes(pdf.drawing(page))]

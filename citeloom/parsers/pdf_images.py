@@ -1,0 +1,44 @@
+"""The images of a scanned PDF page, as files that any recognizer can open."""
+
+from __future__ import annotations
+
+import re
+import struct
+import zlib
+from collections.abc import Iterator
+
+from citeloom.parsers.pdf import PdfFile, links
+
+# The PNG colour type and the number of channels of each supported PDF colour space.
+_COLOUR_SPACES = {b"DeviceGray": (0, 1), b"DeviceRGB": (2, 3)}
+
+
+def _png_chunk(kind: bytes, data: bytes) -> bytes:
+    return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+
+
+def _png(entries: bytes, samples: bytes) -> bytes:
+    width, height, bits = (
+        int(re.search(rb"/%s\s+(\d+)" % name, entries)[1])
+        for name in (b"Width", b"Height", b"BitsPerComponent")
+    )
+    spaces = [kind for name, kind in _COLOUR_SPACES.items() if name in entries]
+    if not spaces or re.search(rb"/(Predictor|Indexed)\b", entries):
+        raise ValueError("the PDF has an image of an unsupported kind")
+    colour_type, n_channels = spaces[0]
+    step = (width * n_channels * bits + 7) // 8
+    rows = b"".join(b"\0" + samples[row * step : (row + 1) * step] for row in range(height))
+    header = struct.pack(">IIBBBBB", width, height, bits, colour_type, 0, 0, 0)
+    parts = ((b"IHDR", header), (b"IDAT", zlib.compress(rows)), (b"IEND", b""))
+    return b"\x89PNG\r\n\x1a\n" + b"".join(_png_chunk(*part) for part in parts)
+
+
+def page_images(pdf: PdfFile, page: bytes) -> Iterator[bytes]:
+    """Yield each image that a page lists, as a JPEG or PNG file."""
+    shared_resources = re.search(rb"/Resources\s+(\d+)\s+\d+\s+R", page)
+    resources = pdf.entries(int(shared_resources[1])) if shared_resources else page
+    for number in links(resources, b"XObject"):
+        entries = pdf.entries(number)
+        if re.search(rb"/Subtype\s*/Image\b", entries):
+            data = pdf.stream(number, keeping=b"DCT")
+            yield data if b"/DCTDecode" in entries else _png(entries, data)

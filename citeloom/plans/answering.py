@@ -16,10 +16,12 @@ from citeloom.functions.vectors import usable
 from citeloom.indexes.cell_index import CellIndex
 from citeloom.models.calls import Retries
 from citeloom.models.chat import MAX_REPLY_TOKENS, ChatModel
-from citeloom.operators.hits import build_context, top_hits, with_chunks
+from citeloom.models.embedders import Embedder
+from citeloom.operators.embedding import embed_questions
+from citeloom.operators.hits import build_context, fetch_chunks, top_hits
 from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.operators.replies import generate, logged_answers
-from citeloom.sources.storage import materialize
+from citeloom.sources.scratch import materialize, materialize_and_count, scratch_scope
 from citeloom.sources.tables import StoredTable
 
 Retriever = Callable[[DataFrame, int], DataFrame]
@@ -36,11 +38,21 @@ def answer_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, location, _ANSWER_SCHEMA, key=["qid"])
 
 
-def cell_retriever(index: CellIndex, chunks: DataFrame, n_probe: int | None = None) -> Retriever:
-    """Retrieve through an approximate index, by each question's own ``embedding``."""
+def cell_retriever(
+    index: CellIndex,
+    chunks: DataFrame,
+    n_probe: int | None = None,
+    embedder: Embedder | None = None,
+) -> Retriever:
+    """Retrieve through an approximate index.
+
+    Questions are searched by their own ``embedding``, unless an ``embedder`` is given for that.
+    """
 
     def retrieve(questions: DataFrame, k: int) -> DataFrame:
-        return with_chunks(index.search(usable(questions, index.dimension), k, n_probe), chunks)
+        if embedder is not None:
+            questions = materialize(embed_questions(questions, embedder))
+        return fetch_chunks(index.search(usable(questions, index.dimension), k, n_probe), chunks)
 
     return retrieve
 
@@ -50,7 +62,7 @@ def logged_retriever(logged_hits: DataFrame, chunks: DataFrame) -> Retriever:
 
     def retrieve(questions: DataFrame, k: int) -> DataFrame:
         wanted = logged_hits.join(questions, "qid", "left_semi")
-        return with_chunks(top_hits(wanted, chunks, k), chunks)
+        return fetch_chunks(top_hits(wanted, chunks, k), chunks)
 
     return retrieve
 
@@ -83,13 +95,15 @@ class Assistant:
         with its ``error`` and tried again next time.
         """
         prompt = fill_template(self.template)
-        pending = materialize(_unanswered(questions, answers))
-        if pending.isEmpty():
-            return 0
-        contexts = build_context(pending.select("qid", "question"), self.retriever(pending, self.k))
-        prompts = contexts.withColumn("prompt", prompt).drop("context")
-        replies = generate(prompts, self.model, self.max_tokens, self.retries)
-        return answers.merge(replies.withColumns({"answer": F.col("content"), "origin": F.lit("new")}))
+        with scratch_scope():
+            pending, n_pending = materialize_and_count(_unanswered(questions, answers))
+            if n_pending == 0:
+                return 0
+            hits = self.retriever(pending, self.k)
+            contexts = build_context(pending.select("qid", "question"), hits)
+            prompts = contexts.withColumn("prompt", prompt).drop("context")
+            replies = generate(prompts, self.model, self.max_tokens, self.retries)
+            return answers.merge(replies.selectExpr("*", "content AS answer", "'new' AS origin"))
 
 
 def adopt_logged_answers(answers: StoredTable, questions: DataFrame, responses: DataFrame) -> int:

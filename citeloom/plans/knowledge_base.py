@@ -6,6 +6,7 @@ just the work that is left, whether files arrived or the last run was stopped.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.prompts import DEFAULT_TEMPLATE
+from citeloom.indexes.cell_index import CellIndex
 from citeloom.indexes.text_index import TextIndex
 from citeloom.models.chat import ChatModel
 from citeloom.models.embedders import Embedder, HashingEmbedder
@@ -21,28 +23,35 @@ from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.extraction import parse_files
 from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.parsers import Parsers
-from citeloom.plans.answering import Assistant, answer_table
+from citeloom.plans.answering import Assistant, Retriever, answer_table, cell_retriever
 from citeloom.sources.chunk_table import ChunkTable, failure_table
 from citeloom.sources.files import PDF_FILES, load_new_files, raw_table
-from citeloom.sources.storage import materialize
+from citeloom.sources.scratch import materialize, scratch_scope
 from citeloom.streaming.chunking import chunk_new_files
 
 
 @dataclass(frozen=True)
 class Locations:
-    """Where a knowledge base keeps its tables, its stream checkpoint and its index."""
+    """Where a knowledge base keeps its tables, its stream checkpoint and its two indexes."""
 
     raw: str
     chunks: str
     failures: str
     checkpoint: str
     index: str
+    cells: str
     answers: str
 
     @classmethod
-    def under(cls, root: str) -> Locations:
-        """Put everything in subfolders of one folder."""
-        return cls(*(f"{root.rstrip('/')}/{part.name}" for part in fields(cls)))
+    def under(cls, root: str, index_name: str = "default") -> Locations:
+        """Put everything under one folder.
+
+        Indexes of different names, say one per embedder, share the raw and the chunk table.
+        """
+        root = root.rstrip("/")
+        shared = {part.name: f"{root}/{part.name}" for part in fields(cls)}
+        named = {part: f"{shared[part]}/{index_name}" for part in ("index", "cells", "answers")}
+        return cls(**shared | named)
 
 
 class KnowledgeBase:
@@ -78,9 +87,9 @@ class KnowledgeBase:
 
     def update_index(self) -> TextIndex:
         """Build the index unless it exists, and apply the chunk changes that it hasn't seen."""
-        version = self.chunks.state().version
-        index = TextIndex.build(self.chunks.chunks(), self.locations.index, self.embedder, version)
-        if (synced := index.synced_version()) < version:
+        commit = self.chunks.last_commit()
+        index = TextIndex.build(self.chunks.chunks(), self.locations.index, self.embedder, commit)
+        if (synced := index.synced_version()) < commit:
             index.sync(self.chunks.change_feed(after=synced))
         return index
 
@@ -90,47 +99,71 @@ class KnowledgeBase:
         ``files`` has the raw table's columns and one row per path. Unknown paths and unchanged
         bytes are ignored. An unreadable version is recorded, and the old one stays in force.
         """
-        digest = F.md5("content").alias("content_md5")
-        loaded = self.raw.read().select("path", F.sha2("content", 256).alias("loaded"))
+        loaded = self.raw.read().select("path", F.sha2("content", 256).alias("loaded_sha256"))
         rejected = self.failures.read().withColumnRenamed("url", "path")
         changed = (
             files.join(loaded, "path")
-            .where(F.sha2("content", 256) != F.col("loaded"))
-            .select(*self.raw.schema.names, digest, F.col("content").alias("bytes"))
+            .where(F.sha2("content", 256) != F.col("loaded_sha256"))
+            .selectExpr(*self.raw.schema.names, "md5(content) AS content_md5", "content AS bytes")
             .join(rejected, ["path", "content_md5"], "left_anti")
         )
-        checked = materialize(parse_files(changed, self.parsers).drop("sections"))
-        self.failures.merge(checked.where(F.isnotnull("error")).withColumnRenamed("path", "url"))
-
-        readable = checked.where(F.isnull("error")).withColumnRenamed("bytes", "content")
-        n_replaced = self.raw.merge(readable)
+        with scratch_scope():
+            checked = materialize(parse_files(changed, self.parsers).drop("sections"))
+            self.failures.merge(checked.where("error IS NOT NULL").withColumnRenamed("path", "url"))
+            readable = checked.where("error IS NULL").withColumnRenamed("bytes", "content")
+            n_replaced = self.raw.merge(readable)
         self.update_chunks()
         return n_replaced
 
+    def compact(self) -> None:
+        """Fold the many small batches that frequent refreshes leave in the chunks and the index."""
+        for table in (self.chunks, self.failures, self.index().table):
+            table.compact()
+
+    def index(self) -> TextIndex:
+        """Open the finished index."""
+        return TextIndex(self.spark, self.locations.index, self.embedder)
+
+    def retriever(self, n_probe: int | None = None) -> Retriever:
+        """Search all chunks, or with ``n_probe`` only that many cells of similar chunks.
+
+        The cells are made at their first use, and follow the index from then on. In a full search,
+        equal distances go by ``url`` and ``chunk_no``, since ids are arbitrary.
+        """
+        index = self.index()
+        if n_probe is None:
+            return partial(index.search, ties=("url", "chunk_no", "id"))
+        cells = CellIndex.mirror(index.table, self.locations.cells, self.embedder.dimension)
+        return cell_retriever(cells, index.entries(), n_probe, self.embedder)
+
     def answer(
         self,
         questions: DataFrame,
         model: ChatModel,
         k: int = DEFAULT_HITS,
         template: str = DEFAULT_TEMPLATE,
+        n_probe: int | None = None,
     ) -> DataFrame:
         """Answer (``qid``, ``question``) rows from the finished index.
 
-        Answers are stored per version of the chunk table: asking again calls no model until the
-        documents change. Equal distances go by ``url`` and ``chunk_no``, as ids are arbitrary.
+        Answers are stored, so asking again calls no model until the index or a setting changes.
         """
-        index = TextIndex(self.spark, self.locations.index, self.embedder)
-        answers = answer_table(self.spark, f"{self.locations.answers}/as-of-{index.synced_version()}")
+        settings = hashlib.sha256(repr((model.name, k, template, n_probe)).encode()).hexdigest()
+        name = f"commit-{self.index().synced_version()}-settings-{settings[:12]}"
+        answers = answer_table(self.spark, f"{self.locations.answers}/{name}")
         asked = questions.select("qid", "question")
-        retriever = partial(index.search, ties=("url", "chunk_no", "id"))
-        Assistant(retriever, model, k, template).answer_into(answers, asked)
-        return answers.read().join(asked.select("qid").distinct(), "qid", "left_semi").drop("batch_no")
+        Assistant(self.retriever(n_probe), model, k, template).answer_into(answers, asked)
+        wanted = asked.select("qid").distinct()
+        return answers.read().join(wanted, "qid", "left_semi").drop("batch_no")
 
 
 def files_to_answers(
     folder: str, questions: DataFrame, locations: Locations, embedder: Embedder, model: ChatModel
 ) -> DataFrame:
-    """Load, chunk and index the PDF files of a folder, and answer the questions from them."""
+    """Load, chunk and index the PDF files of a folder, and answer the questions from them.
+
+    A second call adds nothing; a call after a stop at any stage finishes what is left.
+    """
     base = KnowledgeBase(questions.sparkSession, locations, embedder)
     base.refresh(folder)
     return base.answer(questions, model).select("qid", "question", "answer", "sources")

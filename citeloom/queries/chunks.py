@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from citeloom.evaluation.reports import chunk_sizes
 from citeloom.functions.text import word_count
 from citeloom.models.tokenizers import SubwordTokenizer, WordTokenizer
 from citeloom.operators import chunking, relational
 from citeloom.operators.chunking import ChunkRule
+from citeloom.operators.extraction import extract_text
 from citeloom.operators.identity import assign_ids
 from citeloom.operators.long_documents import chunk_sections
-from citeloom.operators.reports import chunk_sizes
 from citeloom.queries.inputs import Dataset
 from citeloom.sources.chunk_table import ChunkTable
 
@@ -42,6 +42,19 @@ def chunk_text_subword(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunking.chunk_texts(documents, ChunkRule(SubwordTokenizer()))
 
 
+def explode_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded file's list of chunks as one row per chunk, with its place and its tokens."""
+    texts = extract_text(Dataset(spark, data_dir).spread("raw_files"))
+    chunks = chunking.chunk_list("text", ChunkRule(SubwordTokenizer()))
+    return chunking.explode_chunks(texts.select("url", chunks.alias("chunks")))
+
+
+def project_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded files' chunks in the form that the chunk table takes, without file metadata."""
+    files = Dataset(spark, data_dir).spread("raw_files")
+    return chunking.project_chunks(chunking.chunk_files(files, ChunkRule(SubwordTokenizer())))
+
+
 def chunk_parsed_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new chunk table, filled from an outside parser's sections."""
     data = Dataset(spark, data_dir)
@@ -53,7 +66,7 @@ def chunk_parsed_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_chunk_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """An id for each staged chunk: its own, or else one that nothing uses."""
     data = Dataset(spark, data_dir)
-    staged = data.table("staged_chunks").select("url", "chunk_no", F.col("id").alias("supplied_id"), "id")
+    staged = data.table("staged_chunks").selectExpr("url", "chunk_no", "id AS supplied_id", "id")
     return assign_ids(staged.distinct(), data.table("doc_chunks"))
 
 

@@ -1,5 +1,7 @@
 """What the document queries return, as DuckDB SQL."""
 
+FILE_DIGESTS = "SELECT path, modification_time, length, md5(content) AS content_md5 FROM raw_files"
+
 FILE_FORMATS = """
 SELECT path, CASE
     WHEN starts_with(hex(content), hex('%PDF-')) THEN 'pdf'

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.evaluation.reports import audit_vectors
 from citeloom.functions.vectors import vector_check
 from citeloom.indexes.text_index import TextIndex
 from citeloom.models.configured import configured_embedder
 from citeloom.models.embedders import HashingEmbedder
 from citeloom.operators.embedding import embed
-from citeloom.operators.reports import audit_vectors
 from citeloom.plans.inference import embed_once
 from citeloom.queries.inputs import Dataset
 from citeloom.sources.datasets import VECTOR_DIMENSION

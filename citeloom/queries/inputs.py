@@ -15,7 +15,7 @@ from citeloom.operators.hits import top_hits
 from citeloom.operators.relational import spread
 from citeloom.plans.answering import Retriever, cell_retriever
 from citeloom.sources.datasets import VECTOR_DIMENSION, read_table
-from citeloom.sources.storage import scratch_location
+from citeloom.sources.scratch import scratch_location
 
 
 @dataclass(frozen=True)

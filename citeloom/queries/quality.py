@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeloom.evaluation import judgements, passages, recall, reports
 from citeloom.models.embedders import HashingEmbedder
 from citeloom.models.tokenizers import WordTokenizer
-from citeloom.operators import evaluation, judgements, reports
 from citeloom.operators.changes import stale_periods
 from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.hits import scored_hits, valid_hits
@@ -42,7 +42,7 @@ def retrieval_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the top one to four hits include a document that holds the passage asked for."""
     data = Dataset(spark, data_dir)
     rule = ChunkRule(WordTokenizer())
-    return evaluation.hit_rate(data.passages(), data.spread("documents"), rule, HashingEmbedder())
+    return passages.hit_rate(data.passages(), data.spread("documents"), rule, HashingEmbedder())
 
 
 def chunk_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def chunk_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     rules = [ChunkRule(WordTokenizer(), size, overlap) for size, overlap in CHUNK_SETTINGS]
     documents = data.spread("documents")
-    return evaluation.compare_chunk_rules(data.passages(), documents, rules, HashingEmbedder())
+    return passages.compare_chunk_rules(data.passages(), documents, rules, HashingEmbedder())
 
 
 def graded_retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def index_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of the true hits a cell index finds, and at what cost, by number of probes."""
     data = Dataset(spark, data_dir)
     vectors = data.chunk_vectors()
-    return evaluation.recall_curve(data.test_vectors(), vectors, VECTOR_DIMENSION, PROBE_COUNTS)
+    return recall.recall_curve(data.test_vectors(), vectors, VECTOR_DIMENSION, PROBE_COUNTS)
 
 
 def tune_distance_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.evaluation.passages import search_documents
 from citeloom.functions.vectors import usable
 from citeloom.indexes.cell_index import CellIndex, nearest_in_other_groups
 from citeloom.indexes.compressed_index import CompressedIndex
@@ -12,7 +13,6 @@ from citeloom.models.embedders import HashingEmbedder
 from citeloom.models.tokenizers import WordTokenizer
 from citeloom.operators import keywords
 from citeloom.operators.chunking import ChunkRule
-from citeloom.operators.evaluation import search_documents
 from citeloom.operators.grouping import group_similar
 from citeloom.operators.neighbours import nearest, nearest_diverse, nearest_groups, within_distance
 from citeloom.operators.relational import filter_url_like

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.operators.clustering import save_centroids, stable_cells
+from citeloom.evaluation.judgements import judged_pairs
+from citeloom.learning.clustering import save_centroids, stable_cells
+from citeloom.learning.projection import Projection
+from citeloom.learning.reranking import Reranker, hit_features
+from citeloom.learning.topic_embedder import TopicEmbedder, pair_distances
 from citeloom.operators.hits import scored_hits
-from citeloom.operators.judgements import judged_pairs
-from citeloom.operators.projection import Projection
-from citeloom.operators.reranking import Reranker, hit_features
-from citeloom.operators.topic_embedder import TopicEmbedder, pair_distances
 from citeloom.queries.inputs import Dataset
 from citeloom.sources.datasets import VECTOR_DIMENSION
-from citeloom.sources.storage import materialize
+from citeloom.sources.scratch import materialize
 
 REDUCED_DIMENSION = 32
 

@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from citeloom.sources import storage
+from citeloom.sources.scratch import scratch_location
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,7 +48,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = storage.scratch_location(spark, package.name) + ".zip"
+    location = scratch_location(spark, package.name) + ".zip"
     storage.write_bytes(spark, location, buffer.getvalue())
     spark.sparkContext.addPyFile(location)
     _shipped_to.add(spark.sparkContext)

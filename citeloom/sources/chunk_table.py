@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators.changes import diff_documents
-from citeloom.operators.identity import first_free_id
-from citeloom.operators.relational import number_rows
+from citeloom.operators.identity import fill_ids
 from citeloom.sources.datasets import CHUNK_SCHEMA
+from citeloom.sources.scratch import scratch_scope
 from citeloom.sources.tables import StoredTable
 
 CHUNK_COLUMNS = ("id", "url", "chunk_no", "content")
@@ -27,40 +27,45 @@ class ChunkTable(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, f"{CHUNK_SCHEMA}, raw_batch_no bigint", key=["id"])
+        schema = f"{CHUNK_SCHEMA}, raw_batch_no bigint"
+        super().__init__(spark, location, schema, key=["id"], tracked=["id", "raw_batch_no"])
 
     def chunks(self) -> DataFrame:
         """The current chunks, without bookkeeping columns."""
         return self.read().select(*CHUNK_COLUMNS)
 
+    def last_commit(self) -> int:
+        """The ``commit_version`` of the newest change, or 0 if there is none."""
+        return self.state().highest.get("batch_no", 0)
+
     def change_feed(self, after: int = 0) -> DataFrame:
-        """The changes since a version of the table, in the form that an index syncs from."""
-        change_type = F.when(F.col("deleted"), "delete").otherwise("update_postimage")
+        """The changes since a commit, in the form that an index syncs from."""
         return self.log(after).select(
-            *CHUNK_COLUMNS, change_type.alias("change_type"), F.col("batch_no").alias("commit_version")
+            *CHUNK_COLUMNS,
+            F.when(F.col("deleted"), "delete").otherwise("update_postimage").alias("change_type"),
+            F.col("batch_no").alias("commit_version"),
         )
 
     def insert(self, chunks: DataFrame) -> int:
         """Append (``url``, ``chunk_no``, ``content``) rows under new ids; return their number."""
-        return self.append(self.with_new_ids(chunks.drop("id")))
+        with scratch_scope():
+            return self.append(self.with_new_ids(chunks.drop("id")))
 
     def merge_documents(self, staged: DataFrame) -> int:
         """Give the documents in ``staged`` their new chunks, and return the number of changes.
 
         A chunk whose position remains keeps its id. See ``diff_documents``.
         """
-        changes = diff_documents(self.chunks(), staged).select(
-            F.col("old_id").alias("id"),
-            "url",
-            "chunk_no",
-            F.col("new_content").alias("content"),
-            (F.col("change_type") == "delete").alias("deleted"),
-        )
-        return self.merge(self.with_new_ids(changes))
+        with scratch_scope():
+            changes = diff_documents(self.chunks(), staged).select(
+                F.col("old_id").alias("id"),
+                "url",
+                "chunk_no",
+                F.col("new_content").alias("content"),
+                (F.col("change_type") == "delete").alias("deleted"),
+            )
+            return self.merge(self.with_new_ids(changes))
 
     def with_new_ids(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once, and give each that has no ``id`` one that the table never used."""
-        numbered, n_rows = number_rows(rows)
-        first = first_free_id(n_rows, self.state().highest_id, self.log())
-        supplied = F.col("id") if "id" in rows.columns else F.lit(None)
-        return numbered.withColumn("id", F.coalesce(supplied, F.col("row_no") + first))
+        """Compute the rows once, and give each without an ``id`` one that the table never used."""
+        return fill_ids(rows, self.log(), self.state().highest.get("id"))

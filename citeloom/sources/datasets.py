@@ -1,9 +1,11 @@
-"""The tables of a dataset folder, each stored as ``<name>.parquet``, and their declared schemas."""
+"""The tables of a dataset folder, each stored as ``<name>.parquet``, and their schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeloom.sources.tables import ANY_FILE_AGE
+
 VECTOR_DIMENSION = 128
 
 RAW_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
@@ -43,7 +45,7 @@ def follow_folder(
     Files are taken however old their modification time is.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)

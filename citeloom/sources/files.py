@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from citeloom.operators.relational import first_per_group
 from citeloom.sources import storage
 from citeloom.sources.datasets import RAW_SCHEMA
+from citeloom.sources.scratch import materialize_and_count, scratch_scope
 from citeloom.sources.tables import StoredTable
 
 PDF_FILES = "*.pdf"
-MAX_PICKED_FILES = 100_000
+MAX_PICKED_FILES = 20_000
 
 # Spark applies conditions on the file metadata to the listing, before it opens any file.
-_LISTING_KEY = "xxhash64(_metadata.file_path)"
+_LISTING_KEY = "md5(_metadata.file_path)"
 
 
 def raw_table(spark: SparkSession, location: str) -> StoredTable:
@@ -31,9 +32,9 @@ def scan_files(
     """
     # Even a flat scan lists recursively, or a subfolder called "year=2024" would be taken for a
     # partition and hide the files beside it.
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
     relative_path = F.substr("path", F.lit(len(storage.qualify(spark, folder)) + 2))
-    files = reader.load(folder).select(
+    files = reader.load(folder, format="binaryFile").select(
         relative_path.alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
@@ -54,17 +55,20 @@ def load_new_files(
 
     The table itself is the record of what is loaded, so a stopped load can simply be run again.
     The listing is compared with the table first. Up to ``max_picked_files`` new files are then
-    picked from it, so that no other file is opened; beyond that the whole folder is read.
+    picked from it, so that no other file is opened; more are found by reading the whole folder.
     """
     files = scan_files(raw.spark, folder, pattern, recursive)
-    loaded = raw.read().select("path")
-    listing = files.select("path", F.expr(_LISTING_KEY).alias("key"))
-    new = listing.join(loaded, "path", "left_anti").select("key").take(max_picked_files + 1)
-    if not new:
-        return 0
-    if len(new) <= max_picked_files:
-        files = files.where(f"{_LISTING_KEY} IN ({', '.join(f'{row.key}L' for row in new)})")
-    return raw.append(files.join(loaded, "path", "left_anti"))
+    if raw.state().version == 0:
+        return raw.append(files)
+    with scratch_scope():
+        listing = files.selectExpr("path", f"{_LISTING_KEY} AS key")
+        new, n_new = materialize_and_count(listing.join(raw.read(), "path", "left_anti"))
+        if n_new == 0:
+            return 0
+        if n_new > max_picked_files:
+            return raw.append(files.join(new, "path", "left_semi"))
+        keys = ", ".join(f"'{row.key}'" for row in new.select("key").collect())
+        return raw.append(files.where(f"{_LISTING_KEY} IN ({keys})"))
 
 
 def latest_arrivals(deliveries: DataFrame) -> DataFrame:

@@ -1,22 +1,13 @@
-"""Shared storage: small files, atomic publishing and scratch tables.
+"""Small files and folders in shared storage.
 
 Everything goes through the Hadoop file system API, so a location is any URI that Spark can write.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-_RUN_FOLDER = f"citeloom-{uuid.uuid4().hex}"
-_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -36,12 +27,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Name the entries of a folder; a missing folder has none."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def numbered_name(kind: str, number: int) -> str:
+    """Name one of a series of folders, so that they sort in order."""
+    return f"{kind}-{number:09d}"
+
+
+def highest_number(spark: SparkSession, folder: str, kind: str) -> int | None:
+    """The number of the last ``numbered_name`` in a folder, or None if there is none."""
+    file_system, pattern = _resolve(spark, f"{folder}/{kind}-*")
+    found = file_system.globStatus(pattern)
+    return int(found[-1].getPath().getName().removeprefix(f"{kind}-")) if found else None
 
 
 def write_bytes(spark: SparkSession, location: str, data: bytes) -> None:
@@ -64,14 +65,17 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         stream.close()
 
 
-class Draft:
-    """A new hidden folder that readers of ``parent`` see only once it is published."""
+class OwnFolder:
+    """A folder under ``parent`` with a random name, so that it holds only what this run wrote.
+
+    No other kind of folder is ever removed. Spark's readers skip it if ``prefix`` starts with "_".
+    """
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "_draft"):
         self._spark = spark
-        self._parent = parent
-        self._name = f"_draft-{uuid.uuid4().hex}"
-        self.location = f"{parent}/{self._name}"
+        self._parent = parent.rstrip("/")
+        self._name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = f"{self._parent}/{self._name}"
 
     def publish(self, name: str) -> None:
         """Give the folder its final name in one rename; fail if another writer took that name."""
@@ -79,63 +83,17 @@ class Draft:
         file_system, source = _resolve(self._spark, self.location)
         _, target = _resolve(self._spark, final)
         renamed = not file_system.exists(target) and file_system.rename(source, target)
-        # Renaming onto a folder that appeared a moment ago moves the draft inside it instead.
+        # Renaming onto a folder that appeared a moment ago moves this one inside it instead.
         if not renamed or exists(self._spark, f"{final}/{self._name}"):
             raise FileExistsError(f"another writer published {final} first; run the job again")
 
     def discard(self) -> None:
-        """Remove the unpublished folder."""
+        """Remove the folder, unless it was published."""
         file_system, path = _resolve(self._spark, self.location)
         file_system.delete(path, True)
 
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="citeloom-"))
-    return context.getCheckpointDir()
-
-
-def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """Name an unused location that lasts until the application ends.
-
-    It lies in a folder that this run makes for itself under ``spark.checkpoint.dir``.
-    """
-    run_folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
-    file_system, path = _resolve(spark, run_folder)
-    if not file_system.exists(path):
+    def keep_until_exit(self) -> None:
+        """Create the folder now, and have it removed when the application ends."""
+        file_system, path = _resolve(self._spark, self.location)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
-    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, and read them from there.
-
-    This cuts the lineage in a way that survives lost executors, and gives the optimizer the true
-    size of the rows and a columnar copy to prune.
-    """
-    spark = rows.sparkSession
-    location = scratch_location(spark, "rows")
-    rows.write.parquet(location)
-    if (scoped := _scoped_tables.get()) is not None:
-        scoped.append(location)
-    return spark.read.schema(rows.schema).parquet(location)
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables that ``materialize`` makes inside the block as soon as the block ends."""
-    made_here: list[str] = []
-    token = _scoped_tables.set(made_here)
-    try:
-        yield
-    finally:
-        _scoped_tables.reset(token)
-        for location in made_here:
-            file_system, path = _resolve(spark, location)
-            file_system.delete(path, True)

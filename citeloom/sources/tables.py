@@ -1,9 +1,9 @@
 """Parquet tables that grow by whole batches, so that a stopped job leaves them as they were.
 
 A table is a folder of numbered batches. Each is written under a hidden name and published by one
-rename, together with the writer's ``facts``, such as how far it has read its source. Updates and
-deletes are batches too: they cost as much as the rows that change, and ``read`` lets the newest
-row of each key win. A table has one writer at a time and any number of readers.
+rename, so the file system must rename folders atomically, as streaming checkpoints also require.
+Updates and deletes are batches too: they cost as much as the rows that change, and ``read`` lets
+the newest row of each key win. A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
@@ -13,74 +13,86 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from citeloom.sources import storage
+from citeloom.sources.scratch import observed
 
-_STATE_FILE = "_state.json"
-_LOG_FIELDS = [StructField("deleted", BooleanType()), StructField("batch_no", LongType())]
-
+# A file stream skips files that are older than this, compared with the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
-def _folder_name(kind: str, number: int) -> str:
-    return f"{kind}-{number:09d}"
+MAX_BROADCAST_KEY_BYTES = 64 << 20
 
-
-def _highest_number(names: Sequence[str], kind: str) -> int | None:
-    prefix = f"{kind}-"
-    numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-    return max(numbers, default=None)
+_KEY_OVERHEAD_BYTES = 24
+_STATE_FILE = "_state.json"
+_LOG_FIELDS = [StructField("deleted", BooleanType()), StructField("batch_no", LongType())]
 
 
 @dataclass(frozen=True)
 class TableState:
-    """What is known about a table as of its newest batch, ``version``; batch 0 only declares it.
-
-    ``snapshot`` is the batch of the last compaction. ``overrides`` are the batches since then that
-    may replace or delete earlier rows, and ``last_override`` is the newest such batch of all.
+    """What is known about a table as of its newest batch.
+
+    Attributes:
+        columns: The declared schema.
+        version: The number of the newest batch. Batch 0 only declares the table.
+        snapshot: The batch of the last compaction.
+        overrides: The batches since then that may replace or delete earlier rows.
+        override_key_bytes: The size of the keys in those batches.
+        last_override: The newest such batch, compacted or not.
+        highest: The greatest value ever written to ``batch_no`` and to each tracked column.
+        facts: What writers stored along with their rows, such as the name of a model.
     """
 
     columns: str
     version: int = 0
-    last_override: int = 0
-    overrides: list[int] = field(default_factory=list)
     snapshot: int = 0
-    highest_id: int | None = None
+    overrides: list[int] = field(default_factory=list)
+    override_key_bytes: int = 0
+    last_override: int = 0
+    highest: dict[str, int] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
 
 
 class StoredTable:
-    """A keyed table at ``location``, created unless it exists. Existing rows are kept."""
+    """A keyed table at ``location``, created unless it exists. Existing rows are kept.
+
+    ``tracked`` names integer columns whose greatest value the table remembers.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str | StructType, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        key: Sequence[str],
+        tracked: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self.schema = StructType.fromDDL(schema)
         self.key = list(key)
+        self._tracked = ["batch_no", *tracked]
         self._log_schema = StructType([*self.schema.fields, *_LOG_FIELDS])
 
-        columns = self.schema.simpleString()
-        newest = _highest_number(storage.list_names(spark, self.location), "batch")
-        self._seen_version = newest or 0
+        declared = TableState(self.schema.simpleString())
+        newest = storage.highest_number(spark, self.location, "batch")
+        self._state = declared if newest is None else self._read_state(newest)
         if newest is None:
-            self._publish(storage.Draft(spark, self.location), TableState(columns))
-        elif (stored := self.state().columns) != columns:
-            raise ValueError(f"the table at {location} has the columns {stored}, not {columns}")
+            self._publish(storage.OwnFolder(spark, self.location), declared)
+        elif self._state.columns != declared.columns:
+            raise ValueError(f"{location} holds {self._state.columns}, not {declared.columns}")
 
     def state(self) -> TableState:
-        """Read the state that was published with the newest batch."""
-        while storage.exists(self.spark, self._folder(self._seen_version + 1)):
-            self._seen_version += 1
-        state_file = f"{self._folder(self._seen_version)}/{_STATE_FILE}"
-        return TableState(**json.loads(storage.read_bytes(self.spark, state_file)))
+        """The state that was published with the newest batch, by this or any other writer."""
+        while storage.exists(self.spark, self._folder(self._state.version + 1)):
+            self._state = self._read_state(self._state.version + 1)
+        return self._state
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``batch_no`` that wrote it."""
-        return self._newest_rows(self.state()).where(~F.col("deleted")).drop("deleted")
+        return self._newest_rows(self.state()).where("NOT deleted").drop("deleted")
 
     def log(self, after: int = 0) -> DataFrame:
         """The rows written after a batch, with ``batch_no`` and ``deleted``.
@@ -91,8 +103,7 @@ class StoredTable:
 
     def read_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows of ``log`` as a stream."""
-        # Files are as old as their first byte when they are published; none may be aged out.
-        reader = self.spark.readStream.schema(self._log_schema).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(self._log_schema).option("maxFileAge", ANY_FILE_AGE)
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.parquet(f"{self.location}/batch-*")
@@ -118,77 +129,78 @@ class StoredTable:
         state = self.state()
         if state.version == state.snapshot:
             return
-        version = state.version + 1
-        draft = storage.Draft(self.spark, self.location)
+        draft = storage.OwnFolder(self.spark, self.location)
         self._newest_rows(state).write.parquet(f"{draft.location}/_snapshot")
-        self._publish(draft, replace(state, version=version, snapshot=version, overrides=[]))
+        compacted = replace(state, overrides=[], override_key_bytes=0, version=state.version + 1)
+        self._publish(draft, replace(compacted, snapshot=compacted.version))
 
     def _folder(self, batch_no: int) -> str:
-        return f"{self.location}/{_folder_name('batch', batch_no)}"
+        return f"{self.location}/{storage.numbered_name('batch', batch_no)}"
+
+    def _read_state(self, batch_no: int) -> TableState:
+        stored = storage.read_bytes(self.spark, f"{self._folder(batch_no)}/{_STATE_FILE}")
+        return TableState(**json.loads(stored))
 
     def _scan(self, batches: Sequence[int], snapshot: int = 0) -> DataFrame:
         folders = [self._folder(number) for number in batches]
         if snapshot:
             folders.append(f"{self._folder(snapshot)}/_snapshot")
-        return self.spark.read.schema(self._log_schema).parquet(*folders or [self._folder(0)])
+        reader = self.spark.read.schema(self._log_schema)
+        return reader.parquet(*folders) if folders else reader.parquet(self._folder(0)).limit(0)
 
     def _log(self, state: TableState, after: int = 0) -> DataFrame:
         batches = range(max(after, state.snapshot) + 1, state.version + 1)
         rows = self._scan(batches, state.snapshot if after < state.snapshot else 0)
-        return rows.where(F.col("batch_no") > after) if after else rows
+        return rows.where(f"batch_no > {after}") if after else rows
 
     def _newest_rows(self, state: TableState) -> DataFrame:
         rows = self._log(state)
         if not state.overrides:
             return rows
         newest = self._scan(state.overrides).groupBy(*self.key).agg(F.max("batch_no").alias("last"))
+        if state.override_key_bytes <= MAX_BROADCAST_KEY_BYTES:
+            newest = F.broadcast(newest)
         same_key = [rows[name] == newest[name] for name in self.key]
         return rows.join(newest, [*same_key, rows["batch_no"] < newest["last"]], "left_anti")
 
     def _commit(self, rows: DataFrame, facts: dict[str, Any], replaces: bool) -> int:
-        state = self.state()
-        version = state.version + 1
-        draft = storage.Draft(self.spark, self.location)
-        written = self._write(rows, version, draft.location)
-
-        all_facts = {**state.facts, **facts}
-        if not written["rows"] and all_facts == state.facts:
+        old = self.state()
+        new = replace(old, version=old.version + 1, facts={**old.facts, **facts})
+        draft = storage.OwnFolder(self.spark, self.location)
+        try:
+            written = self._write(rows, new.version, draft.location)
+            if old.highest and written["n_rows" if replaces else "n_deleted"]:
+                new = replace(
+                    new,
+                    overrides=[*old.overrides, new.version],
+                    override_key_bytes=old.override_key_bytes + written["key_bytes"],
+                    last_override=new.version,
+                )
+            raised = {
+                name: max(written[name], old.highest.get(name, written[name]))
+                for name in self._tracked
+                if written[name] is not None
+            }
+            if written["n_rows"] or new.facts != old.facts:
+                self._publish(draft, replace(new, highest={**old.highest, **raised}))
+        finally:
             draft.discard()
-            return 0
-        if state.version and (written["rows"] if replaces else written["deletes"]):
-            state = replace(state, last_override=version, overrides=[*state.overrides, version])
-        ids = [value for value in (state.highest_id, written.get("id")) if value is not None]
-        highest_id = max(ids, default=None)
-        self._publish(draft, replace(state, version=version, facts=all_facts, highest_id=highest_id))
-        return written["rows"]
+        return written["n_rows"]
 
     def _write(self, rows: DataFrame, version: int, location: str) -> dict[str, Any]:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        batch = rows.withColumns({"deleted": deleted, "batch_no": F.lit(version)}).to(self._log_schema)
-        measures = [F.count("*").alias("rows"), F.count_if("deleted").alias("deletes")]
-        if self.key == ["id"]:
-            measures.append(F.max("id").alias("id"))
-        observation = Observation()
-        batch.observe(observation, *measures).write.parquet(location)
-        return observation.get
-
-    def _publish(self, draft: storage.Draft, state: TableState) -> None:
+        batch, written = observed(
+            rows.withColumns({"deleted": deleted, "batch_no": F.lit(version)}).to(self._log_schema),
+            n_rows=F.count("*"),
+            n_deleted=F.count_if("deleted"),
+            key_bytes=F.sum(F.octet_length(F.concat_ws("", *self.key)) + _KEY_OVERHEAD_BYTES),
+            **{name: F.max(name) for name in self._tracked},
+        )
+        batch.write.parquet(location)
+        return written.get
+
+    def _publish(self, draft: storage.OwnFolder, state: TableState) -> None:
         content = json.dumps(asdict(state), indent=2).encode()
         storage.write_bytes(self.spark, f"{draft.location}/{_STATE_FILE}", content)
-        draft.publish(_folder_name("batch", state.version))
-
-
-def save_model(spark: SparkSession, location: str, parameters: pa.Table) -> None:
-    """Store a model's parameters as a new Parquet version under ``location``."""
-    version = (_highest_number(storage.list_names(spark, location), "version") or 0) + 1
-    draft = storage.Draft(spark, location)
-    spark.createDataFrame(parameters).coalesce(1).write.parquet(draft.location)
-    draft.publish(_folder_name("version", version))
-
-
-def load_model(spark: SparkSession, location: str) -> pa.Table:
-    """Read back the newest parameters that ``save_model`` stored, in no particular row order."""
-    version = _highest_number(storage.list_names(spark, location), "version")
-    if version is None:
-        raise FileNotFoundError(f"no model is stored at {location}")
-    return spark.read.parquet(f"{location}/{_folder_name('version', version)}").toArrow()
+        draft.publish(storage.numbered_name("batch", state.version))
+        self._state = state

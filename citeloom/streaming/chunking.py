@@ -9,6 +9,7 @@ from citeloom.operators.chunking import ChunkRule, chunk_files
 from citeloom.operators.relational import lookup_join, spread
 from citeloom.parsers import Parsers
 from citeloom.sources.chunk_table import ChunkTable
+from citeloom.sources.scratch import observed
 from citeloom.sources.tables import StoredTable
 from citeloom.streaming.drain import drain
 
@@ -38,22 +39,22 @@ def chunk_new_files(
             F.md5("content").alias("content_md5"),
             F.col("batch_no").alias("raw_batch_no"),
         )
-        rows = chunks.with_new_ids(chunk_files(versions, rule, parsers))
-        oldest, newest, n_failed = rows.agg(
-            F.min("raw_batch_no"), F.max("raw_batch_no"), F.count("error")
-        ).first()
-        if oldest is None:
-            return
-        if n_failed:
-            failures.merge(rows.where(F.isnotnull("error")))
-
-        cut = rows.where(F.isnotnull("content"))
-        seen = chunks.state().facts.get("raw_batch_no", 0)
-        if oldest <= max(seen, raw.state().last_override):
-            cut = _reconcile(cut, chunks.read())
-        chunks.append(cut, raw_batch_no=max(seen, newest))
+        parsed, seen = observed(
+            chunk_files(versions, rule, parsers),
+            oldest_version=F.min("raw_batch_no"),
+            n_failed=F.count("error"),
+            n_chunks=F.count("content"),
+        )
+        parsed = chunks.with_new_ids(parsed)
+        if seen.get["n_failed"]:
+            failures.merge(parsed.where(F.isnotnull("error")).dropDuplicates(failures.key))
+        if seen.get["n_chunks"]:
+            chunked_up_to = chunks.state().highest.get("raw_batch_no", 0)
+            all_new = seen.get["oldest_version"] > max(chunked_up_to, raw.state().last_override)
+            cut = parsed.where(F.isnotnull("content"))
+            chunks.append(cut if all_new else _reconcile(cut, chunks.read()))
 
-    drain(raw.read_stream(max_bytes_per_batch).where(~F.col("deleted")), checkpoint, store)
+    drain(raw.read_stream(max_bytes_per_batch).where("NOT deleted"), checkpoint, store)
 
 
 def _reconcile(cut: DataFrame, stored: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from citeloom.session import ship_package
-from citeloom.sources.storage import scratch_scope
+from citeloom.sources.scratch import scratch_scope
 
 
 def drain(
@@ -22,7 +22,7 @@ def drain(
     """
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
+        with scratch_scope():
             handle(batch)
 
     ship_package(stream.sparkSession)

@@ -1,25 +1,27 @@
 """How long each question waited for its answer.
 
 A stream-to-stream join would need a watermark, which drops late rows and holds back the newest
-questions. Here both sides are kept in tables instead. A batch reads only the stretch of time that
-it can affect, which Parquet's statistics find without a scan of the whole history.
+questions. Here the times of both streams are kept in a table instead. A batch reads back only the
+stretch of time that it can affect, which Parquet's statistics find without a full scan.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.operators.relational import cached, lookup_join
+from citeloom.operators.relational import lookup_join
 from citeloom.operators.replies import good_responses
+from citeloom.sources.scratch import observed
 from citeloom.sources.tables import StoredTable
 from citeloom.streaming.drain import drain
 
 DEFAULT_PATIENCE = timedelta(minutes=10)
 
 _LATENCY_SCHEMA = "qid bigint, asked_at timestamp, answered_at timestamp, latency_ms bigint"
+_EVENT_SCHEMA = "qid bigint, micros bigint, is_reply boolean"
 
 
 def latency_table(spark: SparkSession, location: str) -> StoredTable:
@@ -36,48 +38,41 @@ def track_latency(
 ) -> None:
     """Match both streams in whatever order their rows arrive, then stop.
 
-    A question is stored at once, and updated when an earlier good reply within ``patience`` turns
-    up. The times of good replies are kept beside the stream's progress, under ``checkpoint``.
+    A question is stored at once, and again whenever a good reply to it turns up. Only replies
+    within ``patience`` count. The times seen so far are kept under ``checkpoint``.
     """
-    replies = StoredTable(
-        latencies.spark, f"{checkpoint}/replies", "qid bigint, at timestamp", key=["qid", "at"]
-    )
-    asked = questions.select("qid", F.col("asked_at").alias("at"), F.lit(False).alias("is_reply"))
-    answered = good_responses(responses).select("qid", "received_at", F.lit(True))
+    key = ["qid", "micros", "is_reply"]
+    events = StoredTable(latencies.spark, f"{checkpoint}/events", _EVENT_SCHEMA, key)
+    wait = patience // timedelta(microseconds=1)
 
     def match(batch: DataFrame) -> None:
-        with cached(batch.distinct()) as events:
-            _match_events(events, replies, latencies, F.lit(patience))
-
-    drain(asked.union(answered), f"{checkpoint}/progress", match)
-
-
-def _match_events(
-    events: DataFrame, replies: StoredTable, latencies: StoredTable, patience: Column
-) -> None:
-    span = events.agg(F.min(F.unix_micros("at")), F.max(F.unix_micros("at"))).first()
-    if span[0] is None:
-        return
-    earliest, latest = (F.timestamp_micros(F.lit(micros)) for micros in span)
-    replies.append(events.where("is_reply"))
-
-    known = latencies.read().where(F.col("asked_at").between(earliest - patience, latest))
-    new = events.where("NOT is_reply").select("qid", F.col("at").alias("asked_at"))
-    affected = (
-        known.join(events.select("qid").distinct(), "qid", "left_semi")
-        .unionByName(new, allowMissingColumns=True)
-        .groupBy("qid", "asked_at")
-        .agg(F.min("answered_at").alias("stored_answer"), F.max("batch_no").alias("stored_in"))
-    )
-    nearby = replies.read().where(F.col("at").between(earliest, latest + patience))
-    first_replies = (
-        lookup_join(nearby, affected, "qid")
-        .where(F.col("at").between(F.col("asked_at"), F.col("asked_at") + patience))
-        .groupBy("qid")
-        .agg(F.min("at").alias("at"))
+        seen_version = events.state().version
+        batch, span = observed(batch, first=F.min("micros"), last=F.max("micros"))
+        if not events.append(batch):
+            return
+        first, last = span.get["first"], span.get["last"]
+        nearby = events.read().where(F.col("micros").between(first - wait, last + wait))
+        touched = events.log(after=seen_version).select("qid").distinct()
+        asked = nearby.where(f"NOT is_reply AND micros <= {last}").select("qid", "micros")
+        affected = asked.distinct().join(touched, "qid", "left_semi")
+        latencies.merge(_waiting_times(affected, nearby.where("is_reply"), wait))
+
+    asking = questions.selectExpr("qid", "unix_micros(asked_at) AS micros", "false AS is_reply")
+    replying = good_responses(responses).selectExpr("qid", "unix_micros(received_at)", "true")
+    drain(asking.union(replying), f"{checkpoint}/progress", match)
+
+
+def _waiting_times(questions: DataFrame, replies: DataFrame, wait: int) -> DataFrame:
+    asked = questions.withColumnRenamed("micros", "asked")
+    in_time = lookup_join(replies, asked, "qid").where(f"micros BETWEEN asked AND asked + {wait}")
+    return (
+        in_time.unionByName(asked, allowMissingColumns=True)
+        .groupBy("qid", "asked")
+        .agg(F.min("micros").alias("answered"))
+        .selectExpr(
+            "qid",
+            "timestamp_micros(asked) AS asked_at",
+            "timestamp_micros(answered) AS answered_at",
+            "(answered - asked) DIV 1000 AS latency_ms",
+        )
     )
-    answered_at = F.least("stored_answer", "at")
-    is_news = F.isnull("stored_in") | ~answered_at.eqNullSafe(F.col("stored_answer"))
-    waited = F.floor((F.unix_micros(answered_at) - F.unix_micros("asked_at")) / 1000)
-    updates = affected.join(first_replies, "qid", "left").where(is_news)
-    latencies.merge(updates.withColumns({"answered_at": answered_at, "latency_ms": waited}))

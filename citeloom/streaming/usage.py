@@ -22,7 +22,8 @@ def usage_table(spark: SparkSession, location: str) -> StoredTable:
 
 def hourly_usage(responses: DataFrame) -> DataFrame:
     """Total the distinct calls of a batch or a stream of responses by UTC hour and model."""
-    calls = parse_responses(responses).drop("answer").dropDuplicates(["qid", "attempt", "received_at"])
+    parsed = parse_responses(responses).drop("answer")
+    calls = parsed.dropDuplicates(["qid", "attempt", "received_at"])
     model = F.coalesce("model", F.lit("unknown")).alias("model")
     totals = calls.groupBy(F.window("received_at", "1 hour"), model).agg(
         F.count("*").alias("n_calls"),
