@@ -34,7 +34,8 @@ def audit_vectors(chunks: DataFrame, vectors: DataFrame, dimension: int) -> Data
     other problems are those of ``vector_problem``.
     """
     expected = chunks.select("id", "url", F.isnotnull("content").alias("has_content"))
-    stored = vectors.select("id", F.lit(True).alias("stored"), vector_problem(dimension).alias("flaw"))
+    flaw = vector_problem(dimension).alias("flaw")
+    stored = vectors.select("id", F.lit(True).alias("stored"), flaw)
     problem = (
         F.when(F.isnull("has_content"), "orphan")
         .when(F.col("has_content") & F.isnull("stored"), "missing")

@@ -54,6 +54,8 @@ class Projection:
         def project(embeddings: pa.Array) -> pa.Array:
             # Unlike a matrix product, einsum sums every row in the same order, which gives equal
             # vectors exactly equal coordinates.
-            return to_lists(np.einsum("ij,kj->ik", to_matrix(embeddings) - self.mean, self.directions))
+            centred = to_matrix(embeddings) - self.mean
+            return to_lists(np.einsum("ij,kj->ik", centred, self.directions))
 
-        return vectors.withColumn("embedding", apply_to_batches(project, "array<double>", "embedding"))
+        projected = apply_to_batches(project, "array<double>", "embedding")
+        return vectors.withColumn("embedding", projected)

@@ -19,7 +19,7 @@ _MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_LENGTH = 40
 
 # Spaces and characters that any of SentencePiece's normalisation settings would change.
-_NORMALISATION_PROBE = "  A ﬁ é\n\tb  "
+_NORMALISATION_PROBE = "  A\u00a0\ufb01 e\u0301\n\tb  "
 
 
 class Tokenizer(Protocol):

@@ -118,8 +118,9 @@ def stale_periods(chunks: DataFrame, feed: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("commit_version", "strength", reason)).alias("change"))
     )
     timeline = Window.partitionBy("id").orderBy("stale_from")
-    periods = moments.withColumns(
-        {"change": F.max("change").over(timeline), "stale_until": F.lead("stale_from").over(timeline)}
+    in_force, stale_until = F.max("change").over(timeline), F.lead("stale_from").over(timeline)
+    return (
+        moments.withColumns({"change": in_force, "stale_until": stale_until})
+        .select("id", "stale_from", "stale_until", "change.reason", "change.commit_version")
+        .dropna(subset="reason")
     )
-    columns = ["id", "stale_from", "stale_until", "change.reason", "change.commit_version"]
-    return periods.select(*columns).dropna(subset="reason")

@@ -13,7 +13,7 @@ from citeloom.functions.text import join_in_order, source_label
 from citeloom.models.tokenizers import Tokenizer
 from citeloom.operators.chunking import token_count
 from citeloom.operators.neighbours import DEFAULT_HITS
-from citeloom.operators.relational import by_key, lookup_join, shuffle_width, top_per_group
+from citeloom.operators.relational import by_key, lookup_join, shuffle_width, spread, top_per_group
 from citeloom.sources.scratch import materialize
 
 
@@ -118,7 +118,7 @@ def fit_to_budget(
     ``context``, ``n_kept``, ``n_dropped`` and ``n_tokens``.
     """
     hits = materialize(hits)
-    wanted = chunks.join(hits.select("id").distinct(), "id", "left_semi")
+    wanted = spread(chunks, "id").join(hits.select("id").distinct(), "id", "left_semi")
     costs = materialize(wanted.select("id", token_count("content", tokenizer).alias("cost")))
     kept = _within_budget(hits.join(costs, "id"), budget)
     contexts = _contexts(with_chunks(kept, chunks), F.sum("cost").alias("n_tokens"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.arrow import apply_to_values, map_batches
 from citeloom.functions.text import WHITE_SPACE, join_in_order
-from citeloom.operators.chunking import CHUNK_LIST, ChunkRule, chunk_texts
+from citeloom.operators.chunking import CHUNK_LIST, ChunkRule, chunk_texts, explode_chunks
 from citeloom.operators.extraction import SECTIONS_PER_RUN, cleaned_in_order
 from citeloom.operators.relational import by_key, fetch, lookup_join
 from citeloom.sources.scratch import materialize, materialize_and_count
@@ -36,7 +36,7 @@ _UNITS = (
     "struct<offsets: array<int>, totals: array<int>, n_owned: int,"
     " routes: array<struct<n_chunks: int, next_start: int>>>"
 )
-_ENTRIES = "url string, part_no bigint, entry struct<start: bigint, first_chunk_no: bigint>"
+_ENTRIES = "url string, part_no bigint, first_unit bigint, first_chunk_no bigint"
 
 
 def chunk_sections(sections: DataFrame, rule: ChunkRule, part_chars: int = PART_CHARS) -> DataFrame:
@@ -147,16 +147,18 @@ def _walk(
 
 def _follow_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each part, in reading order, its first unit and the number of its first chunk."""
-    url, start, chunk_no = None, 0, 0
+    url, unit, chunk_no = None, 0, 0
     for batch in batches:
-        entries = []
+        first_units, first_chunk_nos = [], []
         for part in batch.to_pylist():
             if part["url"] != url:
-                url, start, chunk_no = part["url"], 0, 0
-            entries.append({"start": start, "first_chunk_no": chunk_no})
-            route = part["routes"][start]
-            start, chunk_no = route["next_start"], chunk_no + route["n_chunks"]
-        yield batch.drop_columns("routes").append_column("entry", pa.array(entries))
+                url, unit, chunk_no = part["url"], 0, 0
+            first_units.append(unit)
+            first_chunk_nos.append(chunk_no)
+            route = part["routes"][unit]
+            unit, chunk_no = route["next_start"], chunk_no + route["n_chunks"]
+        entries = batch.drop_columns("routes").append_column("first_unit", pa.array(first_units))
+        yield entries.append_column("first_chunk_no", pa.array(first_chunk_nos))
 
 
 def _chunk_parts(parts: DataFrame, rule: ChunkRule) -> DataFrame:
@@ -179,10 +181,7 @@ def _chunk_parts(parts: DataFrame, rule: ChunkRule) -> DataFrame:
     parts = materialize(parts.withColumn("units", units))
     routes = parts.select("url", "part_no", "units.routes").repartition("url")
     entries = map_batches(routes.sortWithinPartitions("url", "part_no"), _follow_routes, _ENTRIES)
-    chunks = F.posexplode(apply_to_values(chunk_part, CHUNK_LIST, "text", "units", "entry.start"))
-    chunk_no = (F.col("entry.first_chunk_no") + F.col("place")).cast("int")
-    return (
-        fetch(entries, parts, ["url", "part_no"])
-        .select("url", "entry", chunks.alias("place", "chunk"))
-        .select("url", chunk_no.alias("chunk_no"), "chunk.*")
-    )
+    chunks = apply_to_values(chunk_part, CHUNK_LIST, "text", "units", "first_unit").alias("chunks")
+    cut = fetch(entries, parts, ["url", "part_no"]).select("url", "first_chunk_no", chunks)
+    chunk_no = (F.col("first_chunk_no") + F.col("chunk_no")).cast("int")
+    return explode_chunks(cut).withColumn("chunk_no", chunk_no).drop("first_chunk_no")

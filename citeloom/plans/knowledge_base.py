@@ -24,7 +24,7 @@ from citeloom.operators.extraction import parse_files
 from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.parsers import Parsers
 from citeloom.plans.answering import Assistant, Retriever, answer_table, cell_retriever
-from citeloom.sources.chunk_table import ChunkTable, failure_table
+from citeloom.sources.chunk_table import ChunkTable, FailureTable
 from citeloom.sources.files import PDF_FILES, load_new_files, raw_table
 from citeloom.sources.scratch import materialize, scratch_scope
 from citeloom.streaming.chunking import chunk_new_files
@@ -72,7 +72,7 @@ class KnowledgeBase:
         self.parsers = parsers
         self.raw = raw_table(spark, locations.raw)
         self.chunks = ChunkTable(spark, locations.chunks)
-        self.failures = failure_table(spark, locations.failures)
+        self.failures = FailureTable(spark, locations.failures)
 
     def refresh(self, folder: str, pattern: str = PDF_FILES, recursive: bool = False) -> TextIndex:
         """Load, chunk and index the files of ``folder`` whose paths are new."""
@@ -109,7 +109,7 @@ class KnowledgeBase:
         )
         with scratch_scope():
             checked = materialize(parse_files(changed, self.parsers).drop("sections"))
-            self.failures.merge(checked.where("error IS NOT NULL").withColumnRenamed("path", "url"))
+            self.failures.record(checked.withColumnRenamed("path", "url"))
             readable = checked.where("error IS NULL").withColumnRenamed("bytes", "content")
             n_replaced = self.raw.merge(readable)
         self.update_chunks()

@@ -55,9 +55,10 @@ def widen_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_context_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged question's context of as many best hits as fit 2,000 subword tokens."""
     data = Dataset(spark, data_dir)
-    valid = hits.valid_hits(data.table("search_hits"), data.table("doc_chunks"))
+    chunks = data.table("doc_chunks")
+    valid = hits.valid_hits(data.table("search_hits"), chunks)
     qids = data.table("questions").select("qid").distinct()
-    return hits.fit_to_budget(qids, valid, data.spread("doc_chunks"), SubwordTokenizer(), CONTEXT_BUDGET)
+    return hits.fit_to_budget(qids, valid, chunks, SubwordTokenizer(), CONTEXT_BUDGET)
 
 
 def render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +76,15 @@ def generate(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer in each logged model response, or why there is none."""
     parsed = replies.parse_responses(Dataset(spark, data_dir).table("chat_replies"))
-    return parsed.select("qid", "attempt", "outcome", "answer", "finish_reason", "error_code").distinct()
+    outcomes = parsed.select("qid", "attempt", "outcome", "answer", "finish_reason", "error_code")
+    return outcomes.distinct()
 
 
 def check_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged answer cites sources, and only ones that were retrieved for it."""
     data = Dataset(spark, data_dir)
-    return replies.check_citations(replies.logged_answers(data.table("chat_replies")), data.top_hits())
+    logged = replies.logged_answers(data.table("chat_replies"))
+    return replies.check_citations(logged, data.top_hits())
 
 
 def rag_answer(spark: SparkSession, data_dir: str) -> DataFrame:

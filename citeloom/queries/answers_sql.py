@@ -78,7 +78,8 @@ SELECT qid, attempt, len(cited)::INTEGER AS n_cited,
         AS n_unknown,
     CASE WHEN n_cited = 0 THEN 'uncited' WHEN n_unknown > 0 THEN 'unsupported' ELSE 'supported' END
         AS verdict
-FROM citing LEFT JOIN (SELECT qid, list(label) AS offered FROM ({HIT_LABELS}) GROUP BY qid) USING (qid)
+FROM citing
+LEFT JOIN (SELECT qid, list(label) AS offered FROM ({HIT_LABELS}) GROUP BY qid) USING (qid)
 """
 
 TEST_ANSWERS = echoed_answers("test_questions", text_hits())

@@ -33,7 +33,8 @@ CHUNK_HISTORY = f"""
 WITH events AS (
     FROM doc_chunks UNION ALL BY NAME ({winning_changes(per="id, commit_version")})
 ), spans AS (
-    SELECT *, lead(commit_version) OVER (PARTITION BY id ORDER BY commit_version NULLS FIRST) AS until
+    SELECT *,
+        lead(commit_version) OVER (PARTITION BY id ORDER BY commit_version NULLS FIRST) AS until
     FROM events
 )
 SELECT id,

@@ -5,9 +5,11 @@ from __future__ import annotations
 from citeloom.queries.inputs_sql import SPACE, words_of
 
 SENTENCES = f"""
-SELECT doc_id, (generate_subscripts(found, 1) - 1)::INTEGER AS sentence_no, unnest(found) AS sentence
+SELECT doc_id, (generate_subscripts(found, 1) - 1)::INTEGER AS sentence_no,
+    unnest(found) AS sentence
 FROM (
-    SELECT doc_id, regexp_extract_all(text, '[^.!?]*[.!?]+[{SPACE}]*|[^.!?]+') AS found FROM documents
+    SELECT doc_id, regexp_extract_all(text, '[^.!?]*[.!?]+[{SPACE}]*|[^.!?]+') AS found
+    FROM documents
 )
 """
 
@@ -26,7 +28,8 @@ def word_chunks(size: int = 500, overlap: int = 50) -> str:
         SELECT doc_id, unit, len({words_of("unit")}) AS n,
             sum(n) OVER (PARTITION BY doc_id ORDER BY sentence_no, piece_no) AS hi, hi - n AS lo
         FROM (
-            SELECT doc_id, sentence_no, generate_subscripts(pieces, 1) AS piece_no, unnest(pieces) AS unit
+            SELECT doc_id, sentence_no, generate_subscripts(pieces, 1) AS piece_no,
+                unnest(pieces) AS unit
             FROM cut
         )
     ), spans AS MATERIALIZED (
@@ -43,7 +46,8 @@ def word_chunks(size: int = 500, overlap: int = 50) -> str:
     )
     SELECT w.doc_id,
         (row_number() OVER (PARTITION BY w.doc_id ORDER BY w.lo) - 1)::INTEGER AS chunk_no,
-        regexp_replace(string_agg(unit, '' ORDER BY u.lo), '^[{SPACE}]+|[{SPACE}]+$', '', 'g') AS content,
+        regexp_replace(string_agg(unit, '' ORDER BY u.lo), '^[{SPACE}]+|[{SPACE}]+$', '', 'g')
+            AS content,
         (w.hi - w.lo)::INTEGER AS n_tokens
     FROM walk w JOIN units u ON u.doc_id = w.doc_id AND u.lo >= w.lo AND u.hi <= w.hi
     GROUP BY w.doc_id, w.lo, w.hi

@@ -52,7 +52,8 @@ class Dataset:
 
     def sourced_vectors(self) -> DataFrame:
         """The usable vectors of the chunks that have a ``url``, with that url."""
-        return self.chunk_vectors().join(self.table("doc_chunks").select("id", "url").dropna(), "id")
+        sources = self.table("doc_chunks").select("id", "url").dropna()
+        return self.chunk_vectors().join(sources, "id")
 
     def top_hits(self) -> DataFrame:
         """Each logged question's best logged hits."""
@@ -70,4 +71,5 @@ class Dataset:
         """Store an approximate index of the chunks that have a content and a usable vector."""
         chunks = self.table("doc_chunks").where(F.isnotnull("content"))
         vectors = self.chunk_vectors().join(chunks, "id", "left_semi")
-        return cell_retriever(CellIndex.build(vectors, self.scratch("index"), VECTOR_DIMENSION), chunks)
+        index = CellIndex.build(vectors, self.scratch("index"), VECTOR_DIMENSION)
+        return cell_retriever(index, chunks)

@@ -52,7 +52,8 @@ def hashed_slots(rows: str, key: str, text: str) -> str:
 def embedded_rows(rows: str, key: str, text: str) -> str:
     """The rows that have a model-free vector, with it as ``embedding``."""
     return f"""
-    SELECT * EXCLUDE (slots), list_transform(range(256), lambda s: coalesce(slots[s], 0)) AS embedding
+    SELECT * EXCLUDE (slots),
+        list_transform(range(256), lambda s: coalesce(slots[s], 0)) AS embedding
     FROM ({rows}) JOIN (
         SELECT {key}, map_from_entries(list((slot::BIGINT, value))) AS slots
         FROM ({hashed_slots(rows, key, text)}) GROUP BY ALL
@@ -76,7 +77,8 @@ def winning_changes(changes: str = "FROM chunk_changes", per: str = "id") -> str
     """The deciding change of each id."""
     return f"""
     FROM ({changes}) WHERE change_type IN ('insert', 'update_postimage', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY commit_version DESC, change_type DESC) = 1
+    WINDOW strongest_first AS (PARTITION BY {per} ORDER BY commit_version DESC, change_type DESC)
+    QUALIFY row_number() OVER strongest_first = 1
     """
 
 

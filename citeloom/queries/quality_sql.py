@@ -49,7 +49,9 @@ def _first_true_ranks(chunks: str) -> str:
     """Per benchmark passage that some document holds: the best rank of a hit from such a one."""
     return f"""
     SELECT qid, min(rank) AS first_rank
-    FROM (SELECT item_id AS qid, doc_id FROM benchmark b JOIN documents d ON contains(d.text, b.text))
+    FROM (
+        SELECT item_id AS qid, doc_id FROM benchmark b JOIN documents d ON contains(d.text, b.text)
+    )
     LEFT JOIN ({passage_hits(chunks)}) USING (qid, doc_id)
     GROUP BY qid
     """
@@ -88,7 +90,8 @@ FROM relevant LEFT JOIN ({TOP_HITS}) USING (qid, id) GROUP BY qid
 
 RECALL_CURVE = f"""
 WITH stored AS MATERIALIZED ({CHUNK_VECTORS}), centres AS MATERIALIZED (
-    FROM stored QUALIFY row_number() OVER (ORDER BY md5(id::VARCHAR)) <= ceil(sqrt(count(*) OVER ()))
+    FROM stored
+    QUALIFY row_number() OVER (ORDER BY md5(id::VARCHAR)) <= ceil(sqrt(count(*) OVER ()))
 ), members AS (
     SELECT m.qid AS id, m.id AS cell
     FROM ({nearest_rows("SELECT id AS qid, embedding FROM stored", "FROM centres", 1)}) m
@@ -98,7 +101,8 @@ WITH stored AS MATERIALIZED ({CHUNK_VECTORS}), centres AS MATERIALIZED (
 ), truth AS MATERIALIZED ({NEAREST_VECTORS})
 SELECT n_probe,
     count(truth.id) / nullif((SELECT count(*) FROM truth), 0) AS recall,
-    count(scanned.id) / nullif((SELECT count(DISTINCT qid) FROM truth) * (SELECT count(*) FROM stored), 0)
+    count(scanned.id)
+        / nullif((SELECT count(DISTINCT qid) FROM truth) * (SELECT count(*) FROM stored), 0)
         AS scanned_share
 FROM unnest([1, 2, 4, 8, 16, 32]) AS depths(n_probe)
 LEFT JOIN scanned ON place <= n_probe
@@ -109,7 +113,8 @@ GROUP BY n_probe
 BEST_THRESHOLD = f"""
 WITH curve AS (
     SELECT distance AS threshold, count(*) OVER so_far AS kept, count(*) OVER () AS n_pairs,
-        count(*) FILTER (grade >= 1) OVER so_far AS good, count(*) FILTER (grade >= 1) OVER () AS wanted
+        count(*) FILTER (grade >= 1) OVER so_far AS good,
+        count(*) FILTER (grade >= 1) OVER () AS wanted
     FROM (SELECT DISTINCT * FROM search_hits WHERE isfinite(distance))
     JOIN ({JUDGED_PAIRS}) USING (qid, id)
     WINDOW so_far AS (ORDER BY distance)

@@ -49,7 +49,7 @@ def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the four nearest chunk vectors of every logged question, through a stored cell index."""
+    """About the four nearest chunk vectors of every logged question, through a cell index."""
     data = Dataset(spark, data_dir)
     index = CellIndex.build(data.chunk_vectors(), data.scratch("index"), VECTOR_DIMENSION)
     return index.search(usable(data.table("questions"), VECTOR_DIMENSION))
@@ -113,7 +113,8 @@ def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every chunk, about the four closest passages in other documents."""
-    return nearest_in_other_groups(Dataset(spark, data_dir).sourced_vectors(), "url", VECTOR_DIMENSION)
+    vectors = Dataset(spark, data_dir).sourced_vectors()
+    return nearest_in_other_groups(vectors, "url", VECTOR_DIMENSION)
 
 
 def group_similar_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def _keyword_hits(k: int) -> str:
         FROM (SELECT id, n, unnest(terms) AS term FROM texts) GROUP BY id, n, term
     ), scores AS (
         SELECT qid, id, round(sum(
-            ln(1 + (total - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * n / mean))
+            ln(1 + (total - df + 0.5) / (df + 0.5))
+                * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * n / mean))
         ), 6) AS score
         FROM (SELECT qid, unnest(list_distinct({terms_of("question")})) AS term FROM test_questions)
         JOIN postings USING (term), (SELECT count(*) AS total, avg(n) AS mean FROM texts)
@@ -67,7 +68,9 @@ SELECT qid, a.rank, id, a.url, a.distance, b.rank AS old_rank
 FROM synced a LEFT JOIN built b USING (qid, id)
 """
 
-NEAREST_VECTORS = f"SELECT qid, rank, id, distance FROM ({nearest_rows(TEST_VECTORS, CHUNK_VECTORS)})"
+NEAREST_VECTORS = f"""
+SELECT qid, rank, id, distance FROM ({nearest_rows(TEST_VECTORS, CHUNK_VECTORS)})
+"""
 
 NEAREST_PDF_VECTORS = f"""
 SELECT qid, rank, id, url, distance
@@ -107,7 +110,8 @@ SELECT qid, rank, id, distance FROM picks
 KEYWORD_HITS = _keyword_hits(4)
 
 FUSED_HITS = f"""
-WITH by_words AS ({_keyword_hits(20)}), by_vector AS ({nearest_rows(TEST_VECTORS, _KNOWN_VECTORS, 20)})
+WITH by_words AS ({_keyword_hits(20)}),
+    by_vector AS ({nearest_rows(TEST_VECTORS, _KNOWN_VECTORS, 20)})
 SELECT qid, (row_number() OVER (PARTITION BY qid ORDER BY score DESC, id))::INTEGER AS rank,
     id, score, keyword_rank, vector_rank
 FROM (

@@ -14,10 +14,17 @@ from citeloom.sources.tables import StoredTable
 CHUNK_COLUMNS = ("id", "url", "chunk_no", "content")
 
 
-def failure_table(spark: SparkSession, location: str) -> StoredTable:
-    """Open or create the record of unreadable files, with one row per version of a file."""
-    schema = "url string, content_md5 string, error string"
-    return StoredTable(spark, location, schema, key=["url", "content_md5"])
+class FailureTable(StoredTable):
+    """The record of unreadable files and their reasons, with one row per version of a file."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        schema = "url string, content_md5 string, error string"
+        super().__init__(spark, location, schema, key=["url", "content_md5"])
+
+    def record(self, parsed: DataFrame) -> int:
+        """Add the rows with an ``error`` that aren't on record yet, and return their number."""
+        failed = parsed.where(F.isnotnull("error")).dropDuplicates(self.key)
+        return self.append(failed.join(self.read(), self.key, "left_anti"))
 
 
 class ChunkTable(StoredTable):

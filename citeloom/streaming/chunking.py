@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeloom.operators.chunking import ChunkRule, chunk_files
 from citeloom.operators.relational import lookup_join, spread
 from citeloom.parsers import Parsers
-from citeloom.sources.chunk_table import ChunkTable
+from citeloom.sources.chunk_table import ChunkTable, FailureTable
 from citeloom.sources.scratch import observed
 from citeloom.sources.tables import StoredTable
 from citeloom.streaming.drain import drain
@@ -19,7 +19,7 @@ MAX_BYTES_PER_BATCH = 1 << 40
 def chunk_new_files(
     raw: StoredTable,
     chunks: ChunkTable,
-    failures: StoredTable,
+    failures: FailureTable,
     checkpoint: str,
     rule: ChunkRule,
     parsers: Parsers | None = None,
@@ -47,7 +47,7 @@ def chunk_new_files(
         )
         parsed = chunks.with_new_ids(parsed)
         if seen.get["n_failed"]:
-            failures.merge(parsed.where(F.isnotnull("error")).dropDuplicates(failures.key))
+            failures.record(parsed)
         if seen.get["n_chunks"]:
             chunked_up_to = chunks.state().highest.get("raw_batch_no", 0)
             all_new = seen.get["oldest_version"] > max(chunked_up_to, raw.state().last_override)
