@@ -6,6 +6,7 @@ Served models are chosen through Spark settings; see ``citeloom.models.configure
 from __future__ import annotations
 
 import argparse
+import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ from citeloom.models.configured import configured_chat_model, configured_embedde
 from citeloom.models.tokenizers import SubwordTokenizer
 from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.neighbours import DEFAULT_HITS
+from citeloom.parsers import Parser
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations
 from citeloom.session import build_session
 from citeloom.sources.files import PDF_FILES, scan_files
@@ -50,11 +52,24 @@ def _answer(base: KnowledgeBase, options: argparse.Namespace) -> None:
     answers.write.parquet(options.output)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _named_parser(choice: str) -> tuple[str, Parser]:
+    format_name, _, function = choice.partition("=")
+    return format_name, pkgutil.resolve_name(function)
+
+
+def _command_line() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="citeloom", description=__doc__.partition("\n")[0])
     parser.add_argument("--root", required=True, help="the folder of all tables and indexes")
     parser.add_argument("--index", default="default", help="the index's name; one per embedder")
     parser.add_argument("--vocabulary", help="the SentencePiece model that measures chunks")
+    parser.add_argument(
+        "--parser",
+        type=_named_parser,
+        action="append",
+        default=[],
+        metavar="FORMAT=MODULE:FUNCTION",
+        help="read files of a format with your own function",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     refresh = commands.add_parser("refresh", help="load, chunk and index a folder's new files")
@@ -85,8 +100,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(arguments)
+    options = _command_line().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
     locations = Locations.under(options.root, options.index)
     rule = ChunkRule(SubwordTokenizer(options.vocabulary))
-    options.run(KnowledgeBase(spark, locations, configured_embedder(spark), rule), options)
+    base = KnowledgeBase(spark, locations, configured_embedder(spark), rule, dict(options.parser))
+    options.run(base, options)

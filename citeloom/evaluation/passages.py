@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import groupby
 
 import ahocorasick
 import pyarrow as pa
@@ -17,7 +19,7 @@ from citeloom.operators.chunking import CHUNK_LIST, ChunkRule, chunk_texts, expl
 from citeloom.operators.embedding import embed_questions, embed_searchable
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
 from citeloom.operators.relational import fetch
-from citeloom.sources.scratch import materialize, materialize_and_count
+from citeloom.sources.scratch import materialize_and_count
 
 _CHUNK_KEY = ("doc_id", "chunk_no")
 
@@ -99,14 +101,34 @@ def hit_rate(
     )
 
 
-def _chunks_by_every_rule(documents: DataFrame, rules: Sequence[ChunkRule]) -> DataFrame:
-    """Chunk each document under all rules in one pass; ``cell`` is the number of the rule."""
+def _cut_by_every_rule(text: str | None, rules: Sequence[ChunkRule]) -> list[list[tuple[str, int]]]:
+    """Chunk a text under several rules, which share its sentences if they share a tokenizer."""
+    cuts = []
+    for _, (first, *others) in groupby(rules, lambda rule: rule.tokenizer):
+        measured = first.sentences(text)
+        cuts += [rule.pack(measured) for rule in (first, *others)]
+    return cuts
 
-    def chunk_by_every_rule(text: str | None) -> list[list[tuple[str, int]]]:
-        return [rule.chunks(text) for rule in rules]
 
-    cut = F.posexplode(apply_to_values(chunk_by_every_rule, f"array<{CHUNK_LIST}>", "text"))
-    return explode_chunks(documents.select("doc_id", cut.alias("cell", "chunks")))
+def _chunks_per_rule(documents: DataFrame, rules: Sequence[ChunkRule]) -> DataFrame:
+    """The chunks of all rules, from one pass; ``cell`` is the number of the rule."""
+    cuts = apply_to_values(partial(_cut_by_every_rule, rules=rules), f"array<{CHUNK_LIST}>", "text")
+    return explode_chunks(documents.select("doc_id", F.posexplode(cuts).alias("cell", "chunks")))
+
+
+def _sizes_per_rule(documents: DataFrame, rules: Sequence[ChunkRule]) -> DataFrame:
+    """Count each rule's chunks and tokens. Cutting again is cheaper than storing every cut."""
+
+    def measure_cuts(text: str | None) -> list[list[int]]:
+        return [[n_tokens for _, n_tokens in cut] for cut in _cut_by_every_rule(text, rules)]
+
+    sizes = F.posexplode(apply_to_values(measure_cuts, "array<array<int>>", "text"))
+    return (
+        documents.select(sizes.alias("cell", "sizes"))
+        .select("cell", F.explode("sizes").alias("n_tokens"))
+        .groupBy("cell")
+        .agg(F.count("*").alias("n_chunks"), F.sum("n_tokens").alias("total_tokens"))
+    )
 
 
 def compare_chunk_rules(
@@ -120,7 +142,7 @@ def compare_chunk_rules(
 
     All rules are searched in one join, in which each rule's chunks form one cell.
     """
-    chunks = materialize(_chunks_by_every_rule(documents, rules))
+    chunks = _chunks_per_rule(documents, rules)
     quoted, n_questions = materialize_and_count(quoted_questions(questions, documents))
     trials = (
         embed_questions(quoted, embedder)
@@ -132,15 +154,12 @@ def compare_chunk_rules(
     true_hits = _from_true_source(hits, quoted, documents)
     found = true_hits.groupBy("cell").agg(F.count_distinct("qid").alias("n_found"))
 
-    sizes = chunks.groupBy("cell").agg(
-        F.count("*").alias("n_chunks"), F.sum("n_tokens").alias("total_tokens")
-    )
     settings = pa.Table.from_pylist(
         [{"cell": no, "size": rule.size, "overlap": rule.overlap} for no, rule in enumerate(rules)]
     )
     return (
         documents.sparkSession.createDataFrame(settings)
-        .join(sizes, "cell", "left")
+        .join(_sizes_per_rule(documents, rules), "cell", "left")
         .join(found, "cell", "left")
         .select(
             F.col("size").cast("int").alias("chunk_size"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from citeloom.functions.arrow import apply_to_batches, slices, to_lists, to_matrix
 from citeloom.functions.pairs import Pairs, shortlist
 from citeloom.functions.vectors import distance_matrix
-from citeloom.learning.clustering import default_cell_count
+from citeloom.learning.clustering import default_cell_count, drawing_share
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
 from citeloom.operators.relational import lookup_join
 from citeloom.sources.scratch import materialize
@@ -35,9 +35,13 @@ def _cells_by_distance(centres: np.ndarray, n: int) -> Column:
     return apply_to_batches(rank_cells, "array<bigint>", "embedding")
 
 
-def _drawn_centres(vectors: DataFrame, n_cells: int) -> np.ndarray:
-    drawn = vectors.select("id").orderBy(F.md5(F.col("id").cast("string"))).limit(n_cells)
-    return to_matrix(vectors.join(drawn, "id", "left_semi").toArrow().sort_by("id")["embedding"])
+def _drawn_centres(vectors: DataFrame, n_vectors: int, n_cells: int) -> np.ndarray:
+    """The vectors whose ids have the lowest MD5, in the order of their ids."""
+    digest = F.md5(F.col("id").cast("string"))
+    lot = F.conv(F.substring(digest, 1, 12), 16, 10).cast("double") / 16**12
+    likely = vectors.where(lot < drawing_share(n_cells, n_vectors))
+    drawn = likely.orderBy(digest).limit(n_cells).toArrow()
+    return to_matrix(drawn.sort_by("id")["embedding"])
 
 
 def recall_curve(
@@ -53,7 +57,7 @@ def recall_curve(
     curve is repeatable and errs on the side of too many probes.
     """
     n_vectors, n_queries = vectors.count(), queries.count()
-    centres = _drawn_centres(vectors, default_cell_count(n_vectors, dimension))
+    centres = _drawn_centres(vectors, n_vectors, default_cell_count(n_vectors, dimension))
     members = materialize(vectors.select("id", _cells_by_distance(centres, 1)[0].alias("cell")))
     sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
     true_hits = nearest(queries, vectors, k).join(members, "id")

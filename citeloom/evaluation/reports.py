@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.text import terms, top_folder
 from citeloom.functions.vectors import vector_problem
+from citeloom.operators.changes import departures
 from citeloom.operators.chunking import ChunkRule, token_count
+from citeloom.operators.ordering import running_max
 from citeloom.operators.relational import lookup_join
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -56,16 +58,28 @@ def source_usage(chunks: DataFrame, hits: DataFrame) -> DataFrame:
     return sizes.join(usage, "url", "left").fillna(0)
 
 
-def stale_hits(questions: DataFrame, hits: DataFrame, periods: DataFrame) -> DataFrame:
-    """The hits that were served during one of their chunk's ``stale_periods``.
+def stale_hits(
+    questions: DataFrame, hits: DataFrame, chunks: DataFrame, feed: DataFrame
+) -> DataFrame:
+    """The hits whose chunk the feed had deleted or edited by the time of their question.
 
-    A chunk's periods don't overlap, so each hit gives one row at most.
+    Hits and changes are sorted into one timeline per chunk instead of being paired, so a chunk
+    may have any number of both. The strongest change so far is the one in force.
     """
-    served = hits.join(questions.select("qid", "asked_at").distinct(), "qid")
-    asked_at, stale_until = F.col("asked_at"), F.col("stale_until")
-    during = (F.col("stale_from") <= asked_at) & (stale_until.isNull() | (asked_at < stale_until))
-    stale = lookup_join(served, periods, "id").where(during)
-    return stale.select("qid", "rank", "id", "reason", "commit_version")
+    change = F.struct("id", "commit_version", "strength", "reason").alias("change")
+    changed = departures(chunks, feed).select("id", F.col("commit_time").alias("time"), change)
+    served = (
+        lookup_join(hits, feed.select("id").distinct(), "id", "left_semi")
+        .join(questions.select("qid", "asked_at").distinct(), "qid")
+        .select("qid", "rank", "id", F.col("asked_at").alias("time"))
+    )
+    # A change has no qid, which sorts it ahead of the questions of the same instant.
+    timeline = served.unionByName(changed.distinct(), allowMissingColumns=True)
+    return (
+        running_max(timeline, ["id", "time", "qid"], "change")
+        .where("qid IS NOT NULL AND change.id = id AND change.reason IS NOT NULL")
+        .select("qid", "rank", "id", "change.reason", "change.commit_version")
+    )
 
 
 def question_coverage(questions: DataFrame, hits: DataFrame, max_distance: float) -> DataFrame:

@@ -54,12 +54,15 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """Stack non-null lists of equal length into a matrix with one row each."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """Stack non-null lists of equal length into a matrix with one row each.
+
+    A ``dtype`` of None keeps the type of the values. The matrix may be a read-only view.
+    """
     if len(vectors) == 0:
         return np.empty((0, 0), dtype)
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    return values.astype(dtype).reshape(len(vectors), -1)
+    return np.asarray(values, dtype).reshape(len(vectors), -1)
 
 
 def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:

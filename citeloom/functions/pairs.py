@@ -72,7 +72,7 @@ def distance_slabs(
     queries: pa.Table, candidates: pa.Table, decode: Callable = to_matrix
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield query rows, candidate rows and their distance matrix, for all rows that must meet."""
-    left, right = to_matrix(queries["embedding"]), decode(candidates["embedding"])
+    left, right = to_matrix(queries["embedding"], None), decode(candidates["embedding"])
     groups = [(np.arange(len(left)), np.arange(len(right)))]
     if "cells" in queries.column_names:
         cells = queries["cells"].combine_chunks()
@@ -83,5 +83,5 @@ def distance_slabs(
         for columns in slices(len(candidate_rows), _SLAB_CANDIDATES):
             block = right[candidate_rows[columns]]
             for rows in slices(len(query_rows), _SLAB_QUERIES):
-                distances = distance_matrix(left[query_rows[rows]], block)
+                distances = distance_matrix(left[query_rows[rows]].astype(np.float64), block)
                 yield query_rows[rows], candidate_rows[columns], distances

@@ -48,6 +48,13 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def rounded(distances: np.ndarray) -> np.ndarray:
+    """Cut distances to ``DISTANCE_DECIMALS`` in place, halves going up as they do in SQL."""
+    distances *= 10**DISTANCE_DECIMALS
+    distances += 0.5
+    return np.divide(np.floor(distances, out=distances), 10**DISTANCE_DECIMALS, out=distances)
+
+
 def distance_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two matrices.
 
@@ -56,7 +63,7 @@ def distance_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     distances = (-2.0 * left) @ right.T
     distances += np.einsum("ij,ij->i", left, left)[:, None]
     distances += np.einsum("ij,ij->i", right, right)
-    return np.abs(distances, out=distances).round(DISTANCE_DECIMALS, out=distances)
+    return rounded(distances)
 
 
 def distance(left: Column | str, right: Column | str) -> Column:
@@ -66,7 +73,7 @@ def distance(left: Column | str, right: Column | str) -> Column:
         known = np.asarray(lefts.is_valid()) & np.asarray(rights.is_valid())
         gaps = to_matrix(lefts.filter(known)) - to_matrix(rights.filter(known))
         distances = np.zeros(len(known))
-        distances[known] = np.einsum("ij,ij->i", gaps, gaps).round(DISTANCE_DECIMALS)
+        distances[known] = rounded(np.einsum("ij,ij->i", gaps, gaps))
         return pa.array(distances, mask=~known)
 
     return apply_to_batches(squared_distance, "double", left, right)

@@ -24,7 +24,7 @@ from citeloom.operators.relational import cached, first_per_group, top_per_group
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import StoredTable
 
-MIN_PROBES, MAX_PROBES = 12, 64
+MIN_PROBES = 12
 
 _ENTRY_SCHEMA = "id bigint, cell int, embedding array<float>"
 
@@ -41,7 +41,7 @@ def _in_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
 
 def default_probe_count(n_cells: int) -> int:
     """Probe more cells as the index grows, but an ever smaller share of them."""
-    return min(max(MIN_PROBES, math.ceil(1.5 * math.sqrt(n_cells))), MAX_PROBES)
+    return max(MIN_PROBES, math.ceil(math.sqrt(n_cells)))
 
 
 def _cells_to_probe(

@@ -67,6 +67,15 @@ def nearest_cells(centroids: np.ndarray, n: int) -> Column:
     return apply_to_batches(find_cells, "array<int>", "embedding")
 
 
+def drawing_share(k: int, n_rows: int) -> float:
+    """A share of the hash range so wide that it holds the ``k`` lowest of ``n_rows`` hashes.
+
+    Filtering by it first keeps a sorted limit from gathering ``k`` rows out of every task. The
+    chance that it holds too few is below one in ten trillion.
+    """
+    return (2 * k + 64) / max(n_rows, 1)
+
+
 def seed_centres(vectors: DataFrame, dimension: int, k: int | None = None) -> np.ndarray:
     """Draw up to ``k`` different vectors by hash, so that a much repeated one is drawn once.
 
@@ -77,7 +86,7 @@ def seed_centres(vectors: DataFrame, dimension: int, k: int | None = None) -> np
     k = default_cell_count(n_vectors, dimension) if k is None else k
     if 8 * k * dimension > MAX_CENTROID_BYTES:
         raise ValueError(f"{k} centroids of {dimension} numbers are too large to share with tasks")
-    share = (2 * k + 64) / max(n_distinct, 1)
+    share = drawing_share(k, n_distinct)
     drawn = lots.where(F.col("lot") < share * _HASH_RANGE).dropDuplicates(["lot"])
     seeds = drawn.orderBy("lot").limit(k).select("embedding").toArrow()
     return to_matrix(seeds["embedding"]) if len(seeds) else np.zeros((1, dimension))

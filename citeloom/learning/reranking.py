@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.evaluation.judgements import judged_pairs
@@ -18,15 +18,16 @@ from citeloom.operators.ordering import rank_per_group
 from citeloom.operators.relational import by_key, cached, lookup_join
 from citeloom.sources.model_store import load_model, save_model
 
-FEATURES = (
-    "constant",
-    "logged_distance",
-    "vector_distance",
-    "lacks_vector",
-    "shared_terms",
-    "shared_letters",
-    "chunk_terms",
-)
+# Overlap is also weighed by letters, since long words tend to be the telling ones.
+FEATURES = {
+    "constant": "1",
+    "logged_distance": "distance",
+    "vector_distance": "gap",
+    "lacks_vector": "gap IS NULL",
+    "shared_terms": "try_divide(array_size(shared), array_size(asked))",
+    "shared_letters": "try_divide(length(array_join(shared, '')), length(array_join(asked, '')))",
+    "chunk_terms": "log1p(array_size(held))",
+}
 
 _RIDGE = 1e-2
 _MAX_NEWTON_STEPS = 12
@@ -36,10 +37,7 @@ _ENOUGH_GAIN_PER_PAIR = 1e-3
 def hit_features(
     hits: DataFrame, questions: DataFrame, chunks: DataFrame, vectors: DataFrame, dimension: int
 ) -> DataFrame:
-    """Describe each distinct hit by the ``FEATURES``. A missing text or vector drops no hit.
-
-    Term overlap is also weighed by letters, since long words tend to be the telling ones.
-    """
+    """Describe each distinct hit by the ``FEATURES``. A missing text or vector drops no hit."""
     asked = questions.dropDuplicates(["qid"]).select(
         "qid",
         F.array_distinct(terms("question")).alias("asked"),
@@ -47,27 +45,16 @@ def hit_features(
     )
     texts = chunks.select("id", F.array_distinct(terms("content")).alias("held"))
     held = texts.join(usable(vectors, dimension), "id", "full")
-    pairs = lookup_join(lookup_join(by_key(hits, "qid", "id"), asked, "qid", "left"), held, "id", "left").withColumns(
+    pairs = lookup_join(by_key(hits, "qid", "id"), asked, "qid", "left")
+    pairs = lookup_join(pairs, held, "id", "left").withColumns(
         {"gap": distance("asked_vector", "embedding"), "shared": F.array_intersect("held", "asked")}
     )
-
-    def letters(words: str):
-        return F.length(F.array_join(words, ""))
-
-    values = (
-        F.lit(1),
-        F.col("distance"),
-        F.col("gap"),
-        F.isnull("gap"),
-        F.try_divide(F.array_size("shared"), F.array_size("asked")),
-        F.try_divide(letters("shared"), letters("asked")),
-        F.log1p(F.array_size("held")),
+    return pairs.selectExpr(
+        "qid", "id", *(f"zeroifnull(double({value})) AS {name}" for name, value in FEATURES.items())
     )
-    named = (F.zeroifnull(value.cast("double")).alias(name) for name, value in zip(FEATURES, values))
-    return pairs.select("qid", "id", *named)
 
 
-def _fold(n_folds: int):
+def _fold(n_folds: int) -> Column:
     return F.pmod(F.xxhash64("qid"), F.lit(n_folds)).cast("int")
 
 

@@ -1,8 +1,8 @@
-"""Choosing served models through Spark settings.
+"""Choosing models through Spark settings.
 
 The groups ``spark.citeloom.embedding``, ``spark.citeloom.chat`` and ``spark.citeloom.vision`` each
 take a ``url``, a ``model`` name and optionally a ``tokenVariable``. The embedding model also needs
-its ``dimension``.
+its ``dimension``, and may have a local ``folder`` for ``OnnxEmbedder`` instead of a ``url``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from citeloom.models.calls import Endpoint
 from citeloom.models.chat import ChatModel, QuotingModel, ServedChatModel
 from citeloom.models.embedders import Embedder, HashingEmbedder, ServedEmbedder
+from citeloom.models.onnx_embedder import OnnxEmbedder
 from citeloom.models.recognizers import Recognizer, ServedRecognizer
 from citeloom.models.tokenizers import Tokenizer
 
@@ -33,12 +34,14 @@ def _endpoint(spark: SparkSession, prefix: str, otherwise: str) -> Endpoint | No
 
 
 def configured_embedder(spark: SparkSession) -> Embedder:
-    """The served embedding model of the session, or else the hashing embedder."""
-    endpoint = _endpoint(spark, _EMBEDDING, "texts are embedded by hashing their terms")
-    if endpoint is None:
+    """The local or served embedding model of the session, or else the hashing embedder."""
+    folder = spark.conf.get(f"{_EMBEDDING}.folder", None)
+    source = folder or _endpoint(spark, _EMBEDDING, "texts are embedded by hashing their terms")
+    if source is None:
         return HashingEmbedder()
+    kind = OnnxEmbedder if folder else ServedEmbedder
     dimension = int(spark.conf.get(f"{_EMBEDDING}.dimension"))
-    return ServedEmbedder(endpoint, spark.conf.get(f"{_EMBEDDING}.model"), dimension)
+    return kind(source, spark.conf.get(f"{_EMBEDDING}.model"), dimension)
 
 
 def configured_chat_model(spark: SparkSession, tokenizer: Tokenizer) -> ChatModel:

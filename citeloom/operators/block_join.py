@@ -36,9 +36,9 @@ _MAX_LISTED_CELLS = 10_000
 class BlockLimits:
     """The size of a block: its rows on either side, and its bytes."""
 
-    query_rows: int = 16_384
-    candidate_rows: int = 16_384
-    n_bytes: int = 64 << 20
+    query_rows: int = 65_536
+    candidate_rows: int = 32_768
+    n_bytes: int = 32 << 20
 
 
 def block_join(

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.relational import first_per_group, lookup_join
+from citeloom.operators.relational import fetch, first_per_group
+from citeloom.sources.scratch import materialize
 
 CHUNK_VALUES = ("url", "chunk_no", "content")
 
@@ -87,9 +88,10 @@ def diff_documents(chunks: DataFrame, staged: DataFrame) -> DataFrame:
     """
     position = ["url", "chunk_no"]
     new = staged.select(*position, F.col("content").alias("new_content")).distinct()
-    old = lookup_join(chunks, staged.select("url").distinct(), "url", "left_semi").select(
-        *position, F.col("id").alias("old_id"), F.col("content").alias("old_content")
-    )
+    # The staged documents' old chunks are stored, so the table is read only once, and a long
+    # document's chunks don't stay together in the task that the join on ``url`` would give them.
+    old = fetch(staged.select("url").distinct(), chunks, "url")
+    old = materialize(old.selectExpr(*position, "id AS old_id", "content AS old_content"))
     paired = new.join(first_per_group(old, position, ["old_id"]), position, "left")
 
     is_new = F.col("old_id").isNull()
@@ -102,25 +104,13 @@ def diff_documents(chunks: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def stale_periods(chunks: DataFrame, feed: DataFrame) -> DataFrame:
-    """The times at which a copy of ``chunks`` was out of date, per id.
+def departures(chunks: DataFrame, feed: DataFrame) -> DataFrame:
+    """The changes to ``chunks``, each with the ``reason`` why it makes a copy of them outdated.
 
-    Each row holds from ``stale_from`` until just before ``stale_until``, or for good if that is
-    null. ``reason`` is "deleted" or "edited", and ``commit_version`` the change then in force.
+    That is "deleted" or "edited", or null if the change leaves or restores the original content.
     """
     original = chunks.select("id", F.col("content").alias("original"))
     edited = ~F.col("content").eqNullSafe(F.col("original"))
     reason = F.when(F.col("deleted"), "deleted").when(edited, "edited").alias("reason")
-    moments = (
-        _effective_changes(feed)
-        .join(original, "id")
-        .groupBy("id", F.col("commit_time").alias("stale_from"))
-        .agg(F.max(F.struct("commit_version", "strength", reason)).alias("change"))
-    )
-    timeline = Window.partitionBy("id").orderBy("stale_from")
-    in_force, stale_until = F.max("change").over(timeline), F.lead("stale_from").over(timeline)
-    return (
-        moments.withColumns({"change": in_force, "stale_until": stale_until})
-        .select("id", "stale_from", "stale_until", "change.reason", "change.commit_version")
-        .dropna(subset="reason")
-    )
+    changes = _effective_changes(feed).join(original, "id")
+    return changes.select("id", "commit_time", "commit_version", "strength", reason)

@@ -21,12 +21,11 @@ from citeloom.parsers import Parsers
 
 CHUNK_LIST = "array<struct<content: string, n_tokens: int>>"
 
-# Ever finer ways to cut a text without losing any of it: sentences, words, code points.
-_SPLITTERS = (
-    re.compile(SENTENCE_PATTERN, re.ASCII).findall,
-    re.compile(r"\s*+\S++\s*+|\s++", re.ASCII).findall,
-    list,
-)
+Units = tuple[list[str], list[int]]
+"""Consecutive pieces of a text that lose none of it, and the token count of each."""
+
+_SENTENCE = re.compile(SENTENCE_PATTERN, re.ASCII)
+_WORD = re.compile(r"\s*+\S++\s*+|\s++", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -45,14 +44,23 @@ class ChunkRule:
         if not 0 <= self.overlap < self.size:
             raise ValueError(f"overlap must be from 0 to size - 1, not {self.overlap}")
 
-    def units(self, text: str, level: int = 0) -> Iterator[tuple[str, int]]:
-        """Yield each unit of a text with its token count."""
-        pieces = _SPLITTERS[level](text)
-        for piece, n_tokens in zip(pieces, self.tokenizer.count(pieces)):
-            if n_tokens > self.size and level + 1 < len(_SPLITTERS):
-                yield from self.units(piece, level + 1)
-            else:
-                yield piece, n_tokens
+    def sentences(self, text: str | None) -> Units:
+        """Cut a text into sentences and measure them. This step doesn't depend on the sizes."""
+        pieces = _SENTENCE.findall(text or "")
+        return pieces, self.tokenizer.count(pieces)
+
+    def units(self, measured: Units) -> Units:
+        """Replace each sentence over ``size`` by its words, and each such word by code points."""
+        pieces, counts = measured
+        for split in (_WORD.findall, list):
+            if max(counts, default=0) <= self.size:
+                break
+            coarse, pieces, counts = zip(pieces, counts), [], []
+            for piece, n_tokens in coarse:
+                parts = split(piece) if n_tokens > self.size else [piece]
+                pieces += parts
+                counts += self.tokenizer.count(parts) if n_tokens > self.size else [n_tokens]
+        return pieces, counts
 
     def spans(self, totals: Sequence[int], start: int = 0) -> Iterator[tuple[int, int]]:
         """Yield the unit range of each chunk, given the tokens before each unit and in all."""
@@ -66,17 +74,20 @@ class ChunkRule:
             skipped = max(totals[stop] - self.overlap, totals[stop + 1] - self.size)
             start = bisect_left(totals, skipped, start + 1, stop)
 
-    def chunks(self, text: str | None) -> list[tuple[str, int]]:
-        """The trimmed content and the token count of each chunk of a text."""
-        units = list(self.units(text or ""))
-        pieces = [piece for piece, _ in units]
-        totals = list(accumulate((n_tokens for _, n_tokens in units), initial=0))
+    def pack(self, measured: Units) -> list[tuple[str, int]]:
+        """The trimmed content and the token count of each chunk, from a text's ``sentences``."""
+        pieces, counts = self.units(measured)
+        totals = list(accumulate(counts, initial=0))
         return [
             (content, totals[stop] - totals[start])
             for start, stop in self.spans(totals)
             if (content := "".join(pieces[start:stop]).strip(WHITE_SPACE))
         ]
 
+    def chunks(self, text: str | None) -> list[tuple[str, int]]:
+        """The trimmed content and the token count of each chunk of a text."""
+        return self.pack(self.sentences(text))
+
 
 def token_count(text: Column | str, tokenizer: Tokenizer) -> Column:
     """The number of tokens in a text column; null for null."""

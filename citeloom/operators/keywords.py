@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from citeloom.functions.pairs import Pairs, shortlist
 from citeloom.functions.text import terms
 from citeloom.operators.block_join import BlockLimits, block_join
 from citeloom.operators.neighbours import DEFAULT_HITS
-from citeloom.operators.relational import lookup_join, top_per_group
+from citeloom.operators.relational import top_per_group
 from citeloom.sources.scratch import materialize
 
 SCORE_DECIMALS = 6
@@ -50,7 +50,8 @@ def _best_in_block(
     keys = term_numbers.astype(np.int64) * len(chunks) + held.value_parent_indices().to_numpy()
     keys, repeats = np.unique(keys[term_numbers >= 0], return_counts=True)
     posted_terms, posted_chunks = np.divmod(keys, len(chunks))
-    factors = bm25.saturate(repeats, held.value_lengths().to_numpy()[posted_chunks] / mean_length)
+    lengths = held.value_lengths().fill_null(0).to_numpy()
+    factors = bm25.saturate(repeats, lengths[posted_chunks] / mean_length)
     bounds = np.searchsorted(posted_terms, np.arange(len(vocabulary) + 1))
     postings = dict(zip(vocabulary.to_pylist(), map(slice, bounds[:-1], bounds[1:])))
 
@@ -68,6 +69,21 @@ def _best_in_block(
     return pa.table({"qid": questions["qid"].take(i), "id": chunks["id"].take(j), "score": -costs})
 
 
+def _term_counts(chunks: DataFrame) -> DataFrame:
+    """Per ``term``, the ``n_chunks`` that hold it and the ``n_terms`` in those chunks.
+
+    Every chunk with terms also counts under the empty term, which so gets the collection's totals.
+    """
+    held = F.when(F.size("terms") > 0, F.array_distinct(F.array_append("terms", "")))
+    return (
+        chunks.select(terms("content").alias("terms"))
+        .withColumn("length", F.size("terms"))
+        .select("length", F.explode(held).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n_chunks"), F.sum("length").alias("n_terms"))
+    )
+
+
 def keyword_search(
     questions: DataFrame,
     chunks: DataFrame,
@@ -80,23 +96,20 @@ def keyword_search(
     No word is ignored, so a join on terms would pair nearly every question with every chunk.
     Instead the questions get their term weights first, and are then scored block by block.
     """
-    texts = materialize(chunks.select("id", terms("content").alias("terms")))
-    texts = texts.where(F.size("terms") > 0)
-    n_chunks, mean_length = texts.agg(F.count("*"), F.avg(F.size("terms"))).first()
-
-    holding = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    rarity = F.log1p((n_chunks - F.col("count") + 0.5) / (F.col("count") + 0.5))
+    counts = materialize(_term_counts(chunks))
+    n_chunks, n_terms = counts.where("term = ''").drop("term").first() or (1, 1)
+    rarity = F.log1p((n_chunks - F.col("n_chunks") + 0.5) / (F.col("n_chunks") + 0.5))
     asked = questions.select("qid", F.explode(F.array_distinct(terms("question"))).alias("term"))
     weighted = F.sort_array(F.collect_list(F.struct("term", rarity.alias("weight"))))
     queries = (
-        lookup_join(asked, holding, "term")
+        asked.join(counts, "term")
         .groupBy("qid")
         .agg(weighted["term"].alias("terms"), weighted["weight"].alias("weights"))
     )
     scored = block_join(
         queries,
-        texts,
-        lambda left, right: _best_in_block(left, right, k, bm25, mean_length),
+        chunks.select("id", terms("content").alias("terms")),
+        partial(_best_in_block, k=k, bm25=bm25, mean_length=n_terms / n_chunks),
         StructType.fromDDL("qid bigint, id bigint, score double"),
         candidate_key=["id"],
         limits=limits,

@@ -26,7 +26,7 @@ from citeloom.functions.arrow import apply_to_values, map_batches
 from citeloom.functions.text import WHITE_SPACE, join_in_order
 from citeloom.operators.chunking import CHUNK_LIST, ChunkRule, chunk_texts, explode_chunks
 from citeloom.operators.extraction import SECTIONS_PER_RUN, cleaned_in_order
-from citeloom.operators.relational import by_key, fetch, lookup_join
+from citeloom.operators.relational import by_key, fetch
 from citeloom.sources.scratch import materialize, materialize_and_count
 
 PART_CHARS = 1 << 20
@@ -52,7 +52,7 @@ def chunk_sections(sections: DataFrame, rule: ChunkRule, part_chars: int = PART_
     if n_long_runs == 0:
         return _chunk_whole(sections, rule)
 
-    ordinary = lookup_join(sections, long_runs.select("url").distinct(), "url", "left_anti")
+    ordinary = sections.join(long_runs, ["url", "run_no"], "left_anti")
     parts = _overlapping_parts(_blocks(sections.join(long_runs, ["url", "run_no"])), rule.size)
     return _chunk_whole(ordinary, rule).unionByName(_chunk_parts(parts, rule))
 
@@ -165,7 +165,7 @@ def _chunk_parts(parts: DataFrame, rule: ChunkRule) -> DataFrame:
     """Measure each part once, settle where its first chunk starts, and then cut it."""
 
     def measure_part(text: str, n_shared: int) -> dict[str, Any]:
-        pieces, counts = zip(*rule.units(text)) if text else ((), ())
+        pieces, counts = rule.units(rule.sentences(text))
         offsets = list(accumulate(map(len, pieces), initial=0))
         totals = list(accumulate(counts, initial=0))
         n_owned = offsets.index(len(text) - n_shared)

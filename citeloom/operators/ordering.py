@@ -1,4 +1,4 @@
-"""Running totals and ranks over more rows than one task can hold.
+"""Running totals, running maxima and ranks over more rows than one task can hold.
 
 A window would bring a whole table or group into one task. Here the rows are cut into consecutive
 ranges of about equal size. Each range is handled by itself, and is then offset by a summary of the
@@ -46,6 +46,20 @@ def running_totals(rows: DataFrame, order: Sequence[str], **amounts: str) -> Acc
     return Accumulated(ranges.withColumns(sums).drop("_range"), totals)
 
 
+def running_max(rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
+    """Replace ``value`` by its greatest non-null value so far; rows that tie count together."""
+    ranges = _in_ranges(rows, order)
+    peaks = ranges.groupBy("_range").agg(F.max(value).alias("_before"))
+    before, peak = [], None
+    for number, own in sorted(peaks.collect()):
+        before.append((number, peak))
+        peak = own if peak is None else max(peak, peak if own is None else own)
+    carried = rows.sparkSession.createDataFrame(before, peaks.schema.toNullable()).coalesce(1)
+    so_far = F.max(value).over(Window.partitionBy("_range").orderBy(*order))
+    offset = ranges.join(F.broadcast(carried), "_range")
+    return offset.withColumn(value, F.greatest("_before", so_far)).select(*rows.columns)
+
+
 def rank_per_group(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
     """Give every row its ``rank``, from 1, within its integer ``group``, however large that is.
 

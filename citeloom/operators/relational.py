@@ -22,8 +22,10 @@ def spread(rows: DataFrame, *key: str, n_tasks: int | None = None) -> DataFrame:
 
 
 def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of these rows starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions, or else its number of cores."""
+    spark = rows.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def by_key(rows: DataFrame, *key: str) -> DataFrame:
@@ -53,6 +55,9 @@ def lookup_join(
     Adaptive execution splits a hot key's partition only if both sides come straight from a
     shuffle. An aggregated lookup is already partitioned by the key, which would leave the whole
     hot key to one task, so it is rebalanced first. A plain scan needs no such help.
+
+    Nor is the key split if the next step groups or joins by it again: store or rebalance the
+    result before such a step.
     """
     return rows.join(lookup.hint("rebalance"), on, how)
 

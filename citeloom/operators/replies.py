@@ -44,21 +44,22 @@ def generate(
     return replied.select(*prompts.drop("prompt").columns, "_reply.*")
 
 
-def _sound_object(body: str) -> Column:
-    """Parse a body that is exactly one JSON object into a one-element array; others give null.
+def _sound_body() -> Column:
+    """Parse a ``body`` that is exactly one JSON object into a one-element array; others give null.
 
     Spark's parser ignores whatever follows the first value. So the body is put into an array
     ahead of its own hash, which the parser reaches only if the body has no such tail.
     """
-    seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.filter(F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
+    sealed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
+    is_whole = "try_variant_get(parsed, '$[1]', 'bigint') = xxhash64(body)"
+    parsed = F.expr(f"filter(array({sealed}), parsed -> {is_whole})")
+    return F.when(F.col("body").rlike(r"^\s*\{"), parsed)
 
 
-def _field(path: str, kind: str) -> Column:
+def _field(path: str, kind: str = "STRING") -> Column:
     """The value at ``path`` in the sound body, if it is of the type ``kind``."""
-    value = F.try_variant_get("_sound", f"$[0].{path}", "variant")
-    return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))
+    value = f"try_variant_get(_sound, '$[0].{path}')"
+    return F.expr(f"if(schema_of_variant({value}) = '{kind}', try_cast({value} AS {kind}), NULL)")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     an ``answer``. ``finish_reason``, ``error_code``, ``model``, ``prompt_tokens`` and
     ``completion_tokens`` come from any body that is one valid JSON object.
     """
-    content = _field("choices[0].message.content", "STRING")
+    content = _field("choices[0].message.content")
     outcome = (
         F.when(F.isnull("http_status"), "no_response")
         .when(F.col("http_status") != 200, "http_error")
@@ -76,18 +77,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(content.isNull(), "no_content")
         .otherwise("ok")
     )
+    fields = {
+        "outcome": outcome,
+        "answer": F.when(F.col("http_status") == 200, content),
+        "finish_reason": _field("choices[0].finish_reason"),
+        "error_code": _field("error.code"),
+        "model": _field("model"),
+        "prompt_tokens": _field("usage.prompt_tokens", "BIGINT"),
+        "completion_tokens": _field("usage.completion_tokens", "BIGINT"),
+    }
     # A generator parses each body once, however many fields and filters use it.
-    sound = F.explode_outer(F.when(F.col("body").rlike(r"^\s*\{"), _sound_object("body")))
-    return responses.withColumn("_sound", sound).select(
-        *responses.drop("http_status", "body").columns,
-        outcome.alias("outcome"),
-        F.when(F.col("http_status") == 200, content).alias("answer"),
-        _field("choices[0].finish_reason", "STRING").alias("finish_reason"),
-        _field("error.code", "STRING").alias("error_code"),
-        _field("model", "STRING").alias("model"),
-        _field("usage.prompt_tokens", "BIGINT").alias("prompt_tokens"),
-        _field("usage.completion_tokens", "BIGINT").alias("completion_tokens"),
-    )
+    parsed = responses.withColumn("_sound", F.explode_outer(_sound_body()))
+    return parsed.withColumns(fields).drop("http_status", "body", "_sound")
 
 
 def good_responses(responses: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ Model calls cost money, so every job here stores what it gets and skips what is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.prompts import DEFAULT_TEMPLATE, fill_template
@@ -21,7 +22,7 @@ from citeloom.operators.embedding import embed_questions
 from citeloom.operators.hits import build_context, fetch_chunks, top_hits
 from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.operators.replies import generate, logged_answers
-from citeloom.sources.scratch import materialize, materialize_and_count, scratch_scope
+from citeloom.sources.scratch import materialize, observed, scratch_scope
 from citeloom.sources.tables import StoredTable
 
 Retriever = Callable[[DataFrame, int], DataFrame]
@@ -61,17 +62,29 @@ def logged_retriever(logged_hits: DataFrame, chunks: DataFrame) -> Retriever:
     """Take the hits that a search service logged, instead of searching again."""
 
     def retrieve(questions: DataFrame, k: int) -> DataFrame:
-        wanted = logged_hits.join(questions, "qid", "left_semi")
-        return fetch_chunks(top_hits(wanted, chunks, k), chunks)
+        best = top_hits(logged_hits, chunks, k).join(questions, "qid", "left_semi")
+        return fetch_chunks(best, chunks)
 
     return retrieve
 
 
 def _unanswered(questions: DataFrame, answers: StoredTable) -> DataFrame:
-    """The distinct questions that have no stored answer, or had another wording then."""
-    done = answers.read().where(F.isnull("error")).select("qid", "question").toDF("done", "wording")
-    same = (F.col("qid") == F.col("done")) & F.col("question").eqNullSafe(F.col("wording"))
-    return questions.dropDuplicates(["qid"]).join(done, same, "left_anti")
+    """The distinct questions without a stored answer to their wording, and if they were ``tried``.
+
+    Only the stored answers within the questions' range of ids are read, so a batch of new
+    questions doesn't pay for the whole history.
+    """
+    distinct = questions.dropDuplicates(["qid"])
+    if answers.state().version == 0:
+        return distinct.withColumn("tried", F.lit(False))
+    lowest, highest = questions.agg(F.min("qid"), F.max("qid")).first()
+    nearby = answers.read().where(F.col("qid").between(F.lit(lowest), F.lit(highest)))
+    stored = nearby.selectExpr("qid", "question AS wording", "error IS NULL AS answered")
+    return (
+        distinct.join(stored, "qid", "left")
+        .where("NOT (answered <=> true AND wording <=> question)")
+        .select(*distinct.columns, F.isnotnull("answered").alias("tried"))
+    )
 
 
 @dataclass(frozen=True)
@@ -87,23 +100,35 @@ class Assistant:
     template: str = DEFAULT_TEMPLATE
     max_tokens: int = MAX_REPLY_TOKENS
     retries: Retries = Retries()
+    answers_per_commit: int = 10_000_000
 
     def answer_into(self, answers: StoredTable, questions: DataFrame) -> int:
         """Answer the questions that the table has no answer for, and return their number.
 
         A question without hits is answered from an empty context. One whose call fails is stored
-        with its ``error`` and tried again next time.
+        with its ``error`` and tried again next time. Very many questions are answered in several
+        commits, so that a stopped job loses only about ``answers_per_commit`` paid calls.
         """
         prompt = fill_template(self.template)
+        pending, size = observed(
+            _unanswered(questions, answers), n_rows=F.count("*"), n_tried=F.count_if("tried")
+        )
         with scratch_scope():
-            pending, n_pending = materialize_and_count(_unanswered(questions, answers))
-            if n_pending == 0:
-                return 0
-            hits = self.retriever(pending, self.k)
-            contexts = build_context(pending.select("qid", "question"), hits)
-            prompts = contexts.withColumn("prompt", prompt).drop("context")
-            replies = generate(prompts, self.model, self.max_tokens, self.retries)
-            return answers.merge(replies.selectExpr("*", "content AS answer", "'new' AS origin"))
+            pending = materialize(pending)
+            store = answers.merge if size.get["n_tried"] else answers.append
+            n_commits = math.ceil(size.get["n_rows"] / self.answers_per_commit)
+            for commit in range(n_commits):
+                due = pending.where(F.pmod(F.xxhash64("qid"), F.lit(n_commits)) == commit)
+                with scratch_scope():
+                    store(self._answers(due, prompt))
+        return size.get["n_rows"]
+
+    def _answers(self, questions: DataFrame, prompt: Column) -> DataFrame:
+        hits = self.retriever(questions, self.k)
+        contexts = build_context(questions.select("qid", "question"), hits)
+        prompts = contexts.withColumn("prompt", prompt).drop("context")
+        replies = generate(prompts, self.model, self.max_tokens, self.retries)
+        return replies.selectExpr("*", "content AS answer", "'new' AS origin")
 
 
 def adopt_logged_answers(answers: StoredTable, questions: DataFrame, responses: DataFrame) -> int:

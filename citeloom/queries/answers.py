@@ -11,6 +11,7 @@ from citeloom.models.chat import EchoModel
 from citeloom.models.configured import configured_chat_model
 from citeloom.models.tokenizers import SubwordTokenizer
 from citeloom.operators import hits, replies
+from citeloom.operators.relational import spread
 from citeloom.plans.answering import Assistant, adopt_logged_answers, answer_table, logged_retriever
 from citeloom.plans.inference import generate_once
 from citeloom.queries.inputs import Dataset
@@ -75,7 +76,8 @@ def generate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer in each logged model response, or why there is none."""
-    parsed = replies.parse_responses(Dataset(spark, data_dir).table("chat_replies"))
+    calls = spread(Dataset(spark, data_dir).table("chat_replies"), "qid", "attempt")
+    parsed = replies.parse_responses(calls)
     outcomes = parsed.select("qid", "attempt", "outcome", "answer", "finish_reason", "error_code")
     return outcomes.distinct()
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from citeloom.evaluation import judgements, passages, recall, reports
 from citeloom.models.embedders import HashingEmbedder
 from citeloom.models.tokenizers import WordTokenizer
-from citeloom.operators.changes import stale_periods
 from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.hits import scored_hits, valid_hits
 from citeloom.queries.inputs import Dataset
@@ -27,8 +26,8 @@ def source_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top hits that had been deleted or edited by the time their question was asked."""
     data = Dataset(spark, data_dir)
-    periods = stale_periods(data.table("doc_chunks"), data.table("chunk_changes"))
-    return reports.stale_hits(data.table("questions"), data.top_hits(), periods)
+    chunks, feed = data.table("doc_chunks"), data.table("chunk_changes")
+    return reports.stale_hits(data.table("questions"), data.top_hits(), chunks, feed)
 
 
 def question_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,8 @@ def retrieval_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index size and hit rate under several chunk sizes and overlaps."""
-    data = Dataset(spark, data_dir)
-    rules = [ChunkRule(WordTokenizer(), size, overlap) for size, overlap in CHUNK_SETTINGS]
+    data, words = Dataset(spark, data_dir), WordTokenizer()
+    rules = [ChunkRule(words, size, overlap) for size, overlap in CHUNK_SETTINGS]
     documents = data.spread("documents")
     return passages.compare_chunk_rules(data.passages(), documents, rules, HashingEmbedder())
 

@@ -9,13 +9,21 @@ from citeloom.evaluation.passages import search_documents
 from citeloom.functions.vectors import usable
 from citeloom.indexes.cell_index import CellIndex, nearest_in_other_groups
 from citeloom.indexes.compressed_index import CompressedIndex
+from citeloom.learning.topic_embedder import TopicEmbedder
 from citeloom.models.embedders import HashingEmbedder
 from citeloom.models.tokenizers import WordTokenizer
 from citeloom.operators import keywords
 from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.grouping import group_similar
-from citeloom.operators.neighbours import nearest, nearest_diverse, nearest_groups, within_distance
+from citeloom.operators.neighbours import (
+    DEFAULT_HITS,
+    nearest,
+    nearest_diverse,
+    nearest_groups,
+    within_distance,
+)
 from citeloom.operators.relational import filter_url_like
+from citeloom.plans.answering import cell_retriever
 from citeloom.queries.chunks import PDF_URLS
 from citeloom.queries.inputs import Dataset
 from citeloom.sources.datasets import VECTOR_DIMENSION
@@ -42,6 +50,24 @@ def retrieve_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.select("qid", "rank", "id", "url", "distance", "old_rank")
 
 
+def retrieve_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the four nearest current chunks for the text of every logged question.
+
+    The chunks are indexed under an embedder learned from them and divided into cells. Index and
+    cells then both take in the change feed, and the search visits only a few of the cells.
+    """
+    data = Dataset(spark, data_dir)
+    embedder, location = TopicEmbedder.fit(data.spread("doc_chunks")), data.scratch("cells")
+    index = data.build_text_index(embedder)
+    CellIndex.mirror(index.table, location, embedder.dimension)
+
+    index.sync(data.table("chunk_changes"))
+    cells = CellIndex.mirror(index.table, location, embedder.dimension)
+    retriever = cell_retriever(cells, index.entries(), embedder=embedder)
+    hits = retriever(data.questions(), DEFAULT_HITS)
+    return hits.select("qid", "rank", "id", "url", "content", "distance")
+
+
 def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the four chunk vectors nearest to each test question's vector."""
     data = Dataset(spark, data_dir)

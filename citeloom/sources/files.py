@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from citeloom.operators.relational import first_per_group
 from citeloom.sources import storage
 from citeloom.sources.datasets import RAW_SCHEMA
-from citeloom.sources.scratch import materialize_and_count, scratch_scope
+from citeloom.sources.scratch import materialize, observed, scratch_scope
 from citeloom.sources.tables import StoredTable
 
 PDF_FILES = "*.pdf"
 MAX_PICKED_FILES = 20_000
 
+_BYTES_PER_TASK = 128 << 20
+
 # Spark applies conditions on the file metadata to the listing, before it opens any file.
 _LISTING_KEY = "md5(_metadata.file_path)"
 
@@ -58,17 +60,25 @@ def load_new_files(
     picked from it, so that no other file is opened; more are found by reading the whole folder.
     """
     files = scan_files(raw.spark, folder, pattern, recursive)
-    if raw.state().version == 0:
-        return raw.append(files)
+    cores = raw.spark.sparkContext.defaultParallelism
+    listing = files.selectExpr("path", "length", f"{_LISTING_KEY} AS key").coalesce(cores)
+    unknown = listing.join(raw.read(), "path", "left_anti")
     with scratch_scope():
-        listing = files.selectExpr("path", f"{_LISTING_KEY} AS key")
-        new, n_new = materialize_and_count(listing.join(raw.read(), "path", "left_anti"))
-        if n_new == 0:
+        unknown, size = observed(unknown, n_files=F.count("*"), n_bytes=F.sum("length"))
+        new = materialize(unknown)
+        if size.get["n_files"] == 0:
             return 0
-        if n_new > max_picked_files:
-            return raw.append(files.join(new, "path", "left_semi"))
-        keys = ", ".join(f"'{row.key}'" for row in new.select("key").collect())
-        return raw.append(files.where(f"{_LISTING_KEY} IN ({keys})"))
+        if raw.state().version > 0:
+            files = _only(files, new, by_listing=size.get["n_files"] <= max_picked_files)
+        # A scan gives each task few files however small they are, which would scatter the table.
+        return raw.append(files.coalesce(max(cores, size.get["n_bytes"] // _BYTES_PER_TASK)))
+
+
+def _only(files: DataFrame, wanted: DataFrame, by_listing: bool) -> DataFrame:
+    if not by_listing:
+        return files.join(wanted, "path", "left_semi")
+    keys = ", ".join(f"'{row.key}'" for row in wanted.select("key").collect())
+    return files.where(f"{_LISTING_KEY} IN ({keys})")
 
 
 def latest_arrivals(deliveries: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from citeloom.operators.chunking import ChunkRule, chunk_files
 from citeloom.operators.relational import lookup_join, spread
 from citeloom.parsers import Parsers
 from citeloom.sources.chunk_table import ChunkTable, FailureTable
-from citeloom.sources.scratch import observed
+from citeloom.sources.scratch import materialize, observed
 from citeloom.sources.tables import StoredTable
 from citeloom.streaming.drain import drain
 
@@ -59,14 +59,13 @@ def chunk_new_files(
 
 def _reconcile(cut: DataFrame, stored: DataFrame) -> DataFrame:
     """The inserts and deletes that leave each file in ``cut`` with its newest version only."""
-    version = F.col("raw_batch_no")
-    arriving = cut.groupBy("url").agg(F.max(version).alias("arriving"))
-    held = lookup_join(stored.select("id", "url", "chunk_no", "raw_batch_no"), arriving, "url")
-    up_to_date = held.where(version >= F.col("arriving")).select("url").distinct()
+    arriving = materialize(cut.groupBy("url").agg(F.max("raw_batch_no").alias("arriving")))
+    held = materialize(stored.select("id", "url", "chunk_no", "raw_batch_no").join(arriving, "url"))
+    up_to_date = held.where("raw_batch_no >= arriving").select("url").distinct()
     advancing = arriving.join(up_to_date, "url", "left_anti")
 
-    inserts = lookup_join(cut, advancing, "url").where(version == F.col("arriving"))
-    deletes = held.where(F.zeroifnull(version) < F.col("arriving"))
+    inserts = lookup_join(cut, advancing, "url").where("raw_batch_no = arriving")
+    deletes = held.where("zeroifnull(raw_batch_no) < arriving")
     return inserts.withColumn("deleted", F.lit(False)).unionByName(
         deletes.withColumn("deleted", F.lit(True)), allowMissingColumns=True
     )

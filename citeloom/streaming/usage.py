@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.operators.relational import shuffle_width
 from citeloom.operators.replies import parse_responses
+from citeloom.session import unless_set
 from citeloom.sources.tables import StoredTable
 from citeloom.streaming.drain import drain
 
@@ -14,6 +16,13 @@ _USAGE_SCHEMA = (
     " prompt_tokens bigint, completion_tokens bigint"
 )
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def usage_table(spark: SparkSession, location: str) -> StoredTable:
     """Open or create the table of totals, with one row per UTC hour and model."""
@@ -40,9 +49,11 @@ def track_usage(
 ) -> None:
     """Bring the stored totals up to date from a stream of responses, then stop.
 
-    By default every call is remembered, so that it counts once however late it or a copy arrives.
-    ``max_lateness``, such as "7 days", bounds that state and drops the responses that exceed it.
+    By default the key of every call is kept in RocksDB, so that it counts once however late it or
+    a copy arrives. ``max_lateness``, such as "7 days", bounds that state and drops later responses.
     """
     if max_lateness is not None:
         responses = responses.withWatermark("received_at", max_lateness)
-    drain(hourly_usage(responses), checkpoint, totals.merge, output_mode="update")
+    partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(responses))}
+    with unless_set(responses.sparkSession, _STATE_ON_DISK | partitions):
+        drain(hourly_usage(responses), checkpoint, totals.merge, output_mode="update")

@@ -136,6 +136,25 @@ def test_a_resumed_run_calls_the_model_only_for_what_is_missing(spark, log, tmp_
     assert (resume(LoggingModel(log)), log.take()) == (done, [])
 
 
+def test_answers_committed_before_a_stop_are_not_paid_for_again(spark, log, tmp_path):
+    def retrieve_or_stop(questions, k):
+        if table.state().version == 1 and not stops:
+            stops.append(True)
+            raise InterruptedError
+        return spark.createDataFrame([], f"qid bigint, rank int, {CHUNK_SCHEMA}")
+
+    table, stops = answer_table(spark, str(tmp_path / "answers")), []
+    questions = spark.range(30).selectExpr("id AS qid", "string(id) AS question")
+    assistant = Assistant(
+        retrieve_or_stop, LoggingModel(log), template="{question}", answers_per_commit=20
+    )
+    with pytest.raises(InterruptedError):
+        assistant.answer_into(table, questions)
+    assert 0 < assistant.answer_into(table, questions) < 30
+    assert sorted(map(int, log.take())) == list(range(30))
+    assert rows_of(table.read(), "qid", "answer") == rows_of(questions)
+
+
 def test_answers_through_the_cell_index_rest_on_mostly_true_hits(spark, data_dir):
     chunks, questions = readable_chunks(data_dir), question_texts(data_dir)
     queries = brute_force.usable_vectors(read_rows(data_dir, "questions"), "qid")

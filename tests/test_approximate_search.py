@@ -5,9 +5,10 @@ import pytest
 
 from citeloom.indexes.cell_index import CellIndex, default_probe_count, nearest_in_other_groups
 from citeloom.indexes.compressed_index import CompressedIndex
+from citeloom.learning.topic_embedder import TopicEmbedder
 from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.grouping import connected_components, group_similar
-from citeloom.queries import search, search_sql
+from citeloom.queries import changes, search, search_sql
 from citeloom.queries.inputs import Dataset
 from tests.support import brute_force
 from tests.support.comparing import assert_matches_sql, grouped, rows_of
@@ -46,6 +47,19 @@ def test_the_compressed_index_finds_most_true_hits(spark, data_dir):
     assert_good_hits(search.knn_compressed(spark, data_dir), queries, lambda _: vectors)
 
 
+def test_a_search_by_text_finds_most_true_hits_among_the_changed_chunks(spark, sample_data):
+    def vectors_of(texts):
+        present = {key: text for key, text in texts.items() if text and brute_force.terms(text)}
+        return dict(zip(present, embedder.embed(list(present.values()))))
+
+    data = Dataset(spark, sample_data)
+    embedder = TopicEmbedder.fit(data.spread("doc_chunks"))
+    current = changes.chunk_history(spark, sample_data).where("to_version IS NULL")
+    vectors = vectors_of(dict(rows_of(current, "id", "content")))
+    hits = search.retrieve_indexed(spark, sample_data).drop("url", "content")
+    assert_good_hits(hits, vectors_of(dict(rows_of(data.questions()))), lambda _: vectors)
+
+
 def test_related_chunks_are_mostly_the_nearest_in_other_documents(spark, data_dir):
     urls = {row["id"]: row["url"] for row in read_rows(data_dir, "doc_chunks")}
     vectors = usable(data_dir, "chunk_vectors", "id")

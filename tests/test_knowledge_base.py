@@ -161,3 +161,9 @@ def test_the_command_line_refreshes_and_answers(spark, folder, questions, tmp_pa
     questions.write.parquet(str(tmp_path / "questions"))
     run("answer", tmp_path / "questions", tmp_path / "answers")
     assert rows_of(spark.read.parquet(str(tmp_path / "answers")), "qid", "sources") == SOURCES
+
+
+def test_the_command_line_takes_a_parser_of_ones_own(spark, folder, tmp_path, capsys):
+    reads_anything = "pdf=citeloom.parsers.markup:text_lines"
+    main(["--root", str(tmp_path / "base"), "--parser", reads_anything, "refresh", folder])
+    assert "unreadable file versions: 0" in capsys.readouterr().out

@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from citeloom.operators.ordering import rank_per_group, running_totals
+from citeloom.operators.ordering import rank_per_group, running_max, running_totals
 from tests.support.comparing import rows_of
 
 
@@ -18,6 +18,13 @@ def test_running_totals_carry_over_from_range_to_range(spark):
     assert totals == {"so_far": expected[-1]}
 
 
+def test_a_running_maximum_carries_over_ranges_that_have_no_value(spark):
+    values = {20: 5, 30: 9, 180: 7, 190: 11}
+    rows = spark.createDataFrame([(n, values.get(n)) for n in range(200)], "place int, value int")
+    expected = [None] * 20 + [5] * 10 + [9] * 160 + [11] * 10
+    assert rows_of(running_max(rows, ["place"], "value")) == list(enumerate(expected))
+
+
 def test_ranks_go_on_through_a_group_that_spans_several_ranges(spark):
     members = [(0 if score % 4 else score % 11 - 5, score) for score in range(300)]
     rows = spark.createDataFrame(members, "team bigint, score int")

@@ -69,6 +69,7 @@ STATED_IN_SQL = {
 MEASURING = [
     search.hybrid_search,
     search.retrieve_after_sync,
+    quality.stale_hits,
     quality.retrieval_hit_rate,
     quality.chunk_size_sweep,
     quality.index_recall_curve,
