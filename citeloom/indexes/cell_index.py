@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.functions.arrow import apply_to_batches, to_lists, to_matrix
 from citeloom.functions.vectors import fingerprint
+from citeloom.indexes.probing import cells_to_probe
 from citeloom.learning.clustering import (
-    closest,
     load_centroids,
-    nearest_cells,
+    nearest_cell,
     rough_centroids,
     save_centroids,
 )
@@ -24,8 +20,6 @@ from citeloom.operators.relational import cached, first_per_group, top_per_group
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import StoredTable
 
-MIN_PROBES = 12
-
 _ENTRY_SCHEMA = "id bigint, cell int, embedding array<float>"
 
 
@@ -35,35 +29,10 @@ def _entry_table(spark: SparkSession, location: str) -> StoredTable:
 
 def _in_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Place vectors in their cells, sorted so that a scan can skip the cells it doesn't want."""
-    placed = vectors.withColumn("cell", nearest_cells(centroids, 1)[0])
+    placed = vectors.withColumn("cell", nearest_cell(centroids))
     return placed.hint("rebalance", "cell").sortWithinPartitions("cell")
 
 
-def default_probe_count(n_cells: int) -> int:
-    """Probe more cells as the index grows, but an ever smaller share of them."""
-    return max(MIN_PROBES, math.ceil(math.sqrt(n_cells)))
-
-
-def _cells_to_probe(
-    entries: DataFrame, centroids: np.ndarray, n_probe: int, differing_in: str | None
-) -> Column:
-    """The nearest cells that can give a query a hit: not empty, and not all of its own group."""
-    group = F.xxhash64(differing_in) if differing_in else F.lit(0)
-    is_uniform = (F.min(group) == F.max(group)) & F.lit(differing_in is not None)
-    summary = entries.groupBy("cell").agg(F.min(group), is_uniform).toArrow().sort_by("cell")
-    cells, owners, uniform = (column.to_numpy() for column in summary.columns)
-    centres = centroids[cells].astype(np.float32)
-
-    def choose_cells(vectors: pa.Array, groups: pa.Array) -> pa.Array:
-        if len(cells) == 0:
-            return to_lists(np.zeros((len(vectors), 1), np.int32))
-        points, own = to_matrix(vectors, np.float32), groups.to_numpy()
-        chosen = closest(points, centres, n_probe, lambda i: uniform & (own[i, None] == owners))
-        return to_lists(cells[chosen])
-
-    return apply_to_batches(choose_cells, "array<int>", "embedding", group)
-
-
 def search_cells(
     queries: DataFrame,
     entries: DataFrame,
@@ -73,16 +42,14 @@ def search_cells(
     differing_in: str | None = None,
     limits: BlockLimits = BlockLimits(),
 ) -> DataFrame:
-    """Each query's ``k`` nearest stored ``entries`` within its ``n_probe`` nearest cells.
+    """Each query's ``k`` nearest stored ``entries`` within the cells of ``cells_to_probe``."""
 
-    At least ``k`` cells are probed, so the number of hits is always that of an exact search.
-    """
-    n_probe = default_probe_count(len(centroids)) if n_probe is None else n_probe
-    if n_probe < 1:
-        raise ValueError("n_probe must be at least 1")
-    cells = _cells_to_probe(entries, centroids, max(n_probe, k), differing_in)
-    probing = queries.withColumn("cells", cells)
-    return nearest(probing, entries, k, differing_in=differing_in, limits=limits)
+    def search(distinct: DataFrame) -> DataFrame:
+        probing = distinct.withColumn("cells", cells).drop("copies")
+        return nearest(probing, entries, k, differing_in=differing_in, limits=limits)
+
+    cells = cells_to_probe(entries, centroids, k, n_probe, differing_in)
+    return once_per_distinct_query(queries, search)
 
 
 class CellIndex:
@@ -149,13 +116,11 @@ class CellIndex:
     ) -> DataFrame:
         """About the ``k`` nearest vectors of each distinct query with a usable ``embedding``.
 
-        Distances are exact. More probes find more of the true hits and cost more work; with as
-        many probes as cells the search is exact.
+        Distances are exact. A higher ``n_probe`` finds more of the true hits and costs more work;
+        with as many probes as cells the search is exact. By default each query gets its own number.
         """
-        return once_per_distinct_query(
-            queries.select("qid", "embedding"),
-            lambda distinct: search_cells(distinct, self.entries(), self.centroids, k, n_probe),
-        )
+        asked = queries.select("qid", "embedding")
+        return search_cells(asked, self.entries(), self.centroids, k, n_probe)
 
 
 def nearest_in_other_groups(
@@ -174,9 +139,7 @@ def nearest_in_other_groups(
     per_group = top_per_group(marked, ["copy", group], ["id"], k)
     with cached(top_per_group(per_group, ["copy"], ["id"], 2 * k).drop("copy", "rank")) as eligible:
         centroids = rough_centroids(eligible, dimension)
-        entries = materialize(eligible.withColumn("cell", nearest_cells(centroids, 1)[0]))
-    hits = once_per_distinct_query(
-        vectors.select(F.col("id").alias("qid"), group, "embedding"),
-        lambda distinct: search_cells(distinct, entries, centroids, k, n_probe, differing_in=group),
-    )
+        entries = materialize(eligible.withColumn("cell", nearest_cell(centroids)))
+    queries = vectors.select(F.col("id").alias("qid"), group, "embedding")
+    hits = search_cells(queries, entries, centroids, k, n_probe, differing_in=group)
     return hits.selectExpr("qid AS id", "rank", "id AS related_id", "distance")

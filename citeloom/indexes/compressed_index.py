@@ -8,13 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from citeloom.functions.arrow import apply_to_batches, to_matrix
 from citeloom.functions.vectors import distance
-from citeloom.learning.clustering import (
-    closest,
-    lloyd_step,
-    load_centroids,
-    save_centroids,
-    seed_centres,
-)
+from citeloom.learning.clustering import closest, load_centroids, rough_centres, save_centroids
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
 from citeloom.operators.relational import cached, fetch, top_per_group
 from citeloom.sources.tables import StoredTable
@@ -26,17 +20,13 @@ def _code_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, f"{location}/codes", "id bigint, code binary", key=["id"])
 
 
-def _learn_codebooks(vectors: DataFrame, dimension: int, n_bytes: int, passes: int) -> np.ndarray:
-    codebooks = np.stack(np.hsplit(seed_centres(vectors, dimension, _CODES_PER_PART), n_bytes))
-    for _ in range(passes):
-        codebooks, _ = lloyd_step(vectors, codebooks)
-    return codebooks
-
-
 def _code(codebooks: np.ndarray) -> Column:
+    """One byte per part of the column ``embedding``: its nearest entry in that part's codebook."""
+    books = codebooks.astype(np.float32)
+
     def encode(vectors: pa.Array) -> pa.Array:
-        parts = np.hsplit(to_matrix(vectors), len(codebooks))
-        codes = np.hstack([closest(part, book) for part, book in zip(parts, codebooks)])
+        parts = np.hsplit(to_matrix(vectors, np.float32), len(books))
+        codes = np.column_stack([closest(part, book) for part, book in zip(parts, books)])
         return pa.array(map(bytes, codes.astype(np.uint8)), pa.binary())
 
     return apply_to_batches(encode, "binary", "embedding")
@@ -55,7 +45,7 @@ class CompressedIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, location: str, dimension: int, n_bytes: int = 32, passes: int = 2
+        cls, vectors: DataFrame, location: str, dimension: int, n_bytes: int = 32, passes: int = 1
     ) -> CompressedIndex:
         """Compress usable vectors to ``n_bytes`` each, or open the finished index untouched."""
         if dimension % n_bytes:
@@ -64,7 +54,7 @@ class CompressedIndex:
         table = _code_table(spark, location)
         if "n_bytes" not in table.state().facts:
             with cached(vectors.select("id", "embedding")) as points:
-                codebooks = _learn_codebooks(points, dimension, n_bytes, passes)
+                codebooks = rough_centres(points, dimension, _CODES_PER_PART, passes, n_bytes)
                 save_centroids(spark, f"{location}/codebooks", np.hstack(codebooks))
                 table.append(points.select("id", _code(codebooks).alias("code")), n_bytes=n_bytes)
         return cls(spark, location)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,37 +32,60 @@ def default_cell_count(n_vectors: int, dimension: int) -> int:
     return min(math.ceil(math.sqrt(n_vectors)), MAX_CENTROID_BYTES // (8 * dimension))
 
 
-def closest(
+def _remoteness(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Yield, slab by slab, the squared distances to all centres less each point's own square."""
+    doubled, squares = -2 * centres.T, np.einsum("ij,ij->i", centres, centres)
+    for rows in slices(len(points), max(64, _SLAB_VALUES // len(centres))):
+        remoteness = points[rows] @ doubled
+        yield rows, np.add(remoteness, squares, out=remoteness)
+
+
+def closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre."""
+    chosen = np.empty(len(points), np.int32)
+    for rows, remoteness in _remoteness(points, centres):
+        chosen[rows] = remoteness.argmin(axis=1)
+    return chosen
+
+
+def ranked_centres(
     points: np.ndarray,
     centres: np.ndarray,
-    n: int = 1,
+    n: int,
     barred: Callable[[slice], np.ndarray] | None = None,
-) -> np.ndarray:
-    """The numbers of each point's ``n`` nearest centres, in no particular order.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of each point's ``n`` nearest centres and their distances, nearest first.
 
-    ``barred`` marks, for a slice of the points, the centres that they take only as a last resort.
+    ``barred`` marks, for a slice of the points, the centres that count as infinitely far.
     """
     n = min(n, len(centres))
-    half_lengths = 0.5 * np.einsum("ij,ij->i", centres, centres)
-    chosen = np.empty((len(points), n), np.int32)
-    for rows in slices(len(points), max(64, _SLAB_VALUES // len(centres))):
-        remoteness = points[rows] @ centres.T
-        np.subtract(half_lengths, remoteness, out=remoteness)
+    chosen, distances = np.empty((len(points), n), np.int32), np.empty((len(points), n))
+    for rows, remoteness in _remoteness(points, centres):
         if barred is not None:
             remoteness[barred(rows)] = np.inf
-        if n == 1:
-            chosen[rows, 0] = remoteness.argmin(axis=1)
-        else:
-            chosen[rows] = np.argpartition(remoteness, n - 1, axis=1)[:, :n]
-    return chosen
+        chosen[rows] = np.argpartition(remoteness, n - 1, axis=1)[:, :n]
+        distances[rows] = np.take_along_axis(remoteness, chosen[rows], axis=1)
+    distances += np.einsum("ij,ij->i", points, points)[:, None]
+    order = distances.argsort(axis=1, kind="stable")
+    return np.take_along_axis(chosen, order, axis=1), np.take_along_axis(distances, order, axis=1)
+
+
+def nearest_cell(centroids: np.ndarray) -> Column:
+    """The cell of the centroid nearest to the column ``embedding``."""
+    centres = centroids.astype(np.float32)
+
+    def find_cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(closest(to_matrix(vectors, np.float32), centres))
+
+    return apply_to_batches(find_cell, "int", "embedding")
 
 
 def nearest_cells(centroids: np.ndarray, n: int) -> Column:
-    """The cells of the ``n`` centroids nearest to the column ``embedding``."""
+    """The cells of the ``n`` centroids nearest to the column ``embedding``, nearest first."""
     centres = centroids.astype(np.float32)
 
     def find_cells(vectors: pa.Array) -> pa.Array:
-        return to_lists(closest(to_matrix(vectors, np.float32), centres, n))
+        return to_lists(ranked_centres(to_matrix(vectors, np.float32), centres, n)[0])
 
     return apply_to_batches(find_cells, "array<int>", "embedding")
 
@@ -105,15 +128,17 @@ def lloyd_step(
 
     ``centres`` has the shape (parts, k, width): each vector is cut into that many parts, which
     are clustered independently. Also returns the share of the parts that lay in another cell
-    under the ``earlier`` centres, or 1 if there are none.
+    under the ``earlier`` centres, or 1 if there are none. Distances have the precision of
+    ``centres``.
     """
     n_parts, k, width = centres.shape
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        for part, points in enumerate(np.hsplit(to_matrix(batch["embedding"]), n_parts)):
-            cells = closest(points, centres[part])[:, 0]
+        whole = to_matrix(batch["embedding"], centres.dtype)
+        for part, points in enumerate(np.hsplit(whole, n_parts)):
+            cells = closest(points, centres[part])
             ones = np.ones(len(points))
-            moved = ones if earlier is None else cells != closest(points, earlier[part])[:, 0]
+            moved = ones if earlier is None else cells != closest(points, earlier[part])
             _add_to_cells(totals[part], cells, np.column_stack([points, ones, moved]))
 
     totals = sum_over_rows(vectors.select("embedding"), (n_parts, k, width + 2), add)
@@ -134,17 +159,21 @@ def _in_spatial_order(points: np.ndarray) -> np.ndarray:
     return np.concatenate([_in_spatial_order(half) for half in halves])
 
 
+def rough_centres(
+    vectors: DataFrame, dimension: int, k: int | None, passes: int, n_parts: int = 1
+) -> np.ndarray:
+    """Centres as in ``lloyd_step`` after a few fast passes. Store or cache ``vectors`` first."""
+    centres = np.stack(np.hsplit(seed_centres(vectors, dimension, k), n_parts))
+    for _ in range(passes):
+        centres, _ = lloyd_step(vectors, centres.astype(np.float32))
+    return centres
+
+
 def rough_centroids(
     vectors: DataFrame, dimension: int, n_cells: int | None = None, passes: int = 2
 ) -> np.ndarray:
-    """Centroids after a few passes, which is all that a search over several cells needs.
-
-    ``vectors`` should be stored or cached, since every pass reads them.
-    """
-    centres = seed_centres(vectors, dimension, n_cells)[None]
-    for _ in range(passes):
-        centres, _ = lloyd_step(vectors, centres)
-    return _in_spatial_order(centres[0])
+    """Centroids that are good enough for a search over several cells, in spatial order."""
+    return _in_spatial_order(rough_centres(vectors, dimension, n_cells, passes)[0])
 
 
 @dataclass(frozen=True)
@@ -159,7 +188,7 @@ class Cells:
 
         def place(embeddings: pa.Array) -> pa.Array:
             points = to_matrix(embeddings)
-            cells = closest(points, self.centres)[:, 0]
+            cells = closest(points, self.centres)
             distances = np.square(points - self.means[cells]).sum(axis=1)
             return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
 
@@ -177,7 +206,7 @@ def stable_cells(
 ) -> Cells:
     """Cluster until at most the share ``tolerance`` of the vectors is nearer to another mean."""
     with cached(vectors.select("embedding")) as points:
-        centres = seed_centres(points, dimension, n_cells)[None]
+        centres = rough_centres(points, dimension, n_cells, passes=3)
         means, _ = lloyd_step(points, centres)
         for _ in range(max_passes):
             next_means, misplaced = lloyd_step(points, means, earlier=centres)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from citeloom.functions.pairs import distance_slabs
 from citeloom.functions.vectors import fingerprint, usable
-from citeloom.learning.clustering import nearest_cells, rough_centroids
+from citeloom.learning.clustering import nearest_cell, nearest_cells, rough_centroids
 from citeloom.operators.block_join import BlockLimits, block_join
 from citeloom.operators.relational import first_per_group, lookup_join
 from citeloom.sources.scratch import materialize
@@ -91,7 +91,7 @@ def group_similar(
     centroids = rough_centroids(distinct, dimension, passes=1)
     links = block_join(
         distinct.withColumn("cells", nearest_cells(centroids, n_probe)),
-        distinct.withColumn("cell", nearest_cells(centroids, 1)[0]),
+        distinct.withColumn("cell", nearest_cell(centroids)),
         lambda queries, candidates: _spanning_links(queries, candidates, radius),
         StructType.fromDDL("node bigint, parent bigint"),
         candidate_key=["qid"],

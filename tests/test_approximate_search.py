@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from citeloom.indexes.cell_index import CellIndex, default_probe_count, nearest_in_other_groups
+from citeloom.indexes.cell_index import CellIndex, nearest_in_other_groups
 from citeloom.indexes.compressed_index import CompressedIndex
+from citeloom.indexes.probing import cells_to_probe
 from citeloom.learning.topic_embedder import TopicEmbedder
 from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.grouping import connected_components, group_similar
@@ -93,9 +94,15 @@ def test_probing_every_cell_of_a_reopened_index_is_an_exact_search(spark, sample
     assert len(hasty) == len(thorough) and hasty != thorough
 
 
-def test_a_larger_index_is_searched_in_an_ever_smaller_share():
-    shares = [default_probe_count(n_cells) / n_cells for n_cells in (100, 1000, 100_000)]
-    assert shares == sorted(shares, reverse=True) and shares[-1] < 0.001
+def test_only_hard_or_popular_queries_probe_many_cells_and_none_probes_most(spark):
+    centroids = np.eye(400)
+    entries = spark.range(400).selectExpr("int(id) AS cell")
+    easy, hard = centroids[7].tolist(), [0.05] * 400
+    rows = [("easy", 1, easy), ("hard", 1, hard), ("popular", 1000, easy)]
+    queries = spark.createDataFrame(rows, "kind string, copies bigint, embedding array<float>")
+    probed = dict(rows_of(queries.select("kind", cells_to_probe(entries, centroids, k=4))))
+    assert [len(probed[kind]) for kind in ("easy", "hard", "popular")] == [8, 80, 80]
+    assert probed["easy"][0] == 7
 
 
 def test_updating_the_cells_equals_building_them_anew(spark, tmp_path):
