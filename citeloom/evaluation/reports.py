@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.text import terms, top_folder
+from citeloom.functions.text import has_terms, terms, top_folder
 from citeloom.functions.vectors import vector_problem
 from citeloom.operators.changes import departures
 from citeloom.operators.chunking import ChunkRule, token_count
@@ -84,16 +84,14 @@ def stale_hits(
 
 def question_coverage(questions: DataFrame, hits: DataFrame, max_distance: float) -> DataFrame:
     """Per wording: how often it was asked, and how often no hit came within ``max_distance``."""
-    wording = F.array_join(terms("question"), " ").alias("wording")
-    asked = questions.select("qid", "asked_at", wording).distinct()
+    asked = questions.where(has_terms("question")).select("qid", "asked_at", "question").distinct()
     covered = hits.where(F.col("distance") <= max_distance).groupBy("qid").count()
     return (
         asked.join(covered, "qid", "left")
-        .groupBy("wording")
+        .groupBy(F.array_join(terms("question"), " ").alias("wording"))
         .agg(
             F.count("*").alias("n_asked"),
             F.count_if(F.isnull("count")).alias("n_uncovered"),
             F.max("asked_at").alias("last_asked_at"),
         )
-        .where(F.col("wording") != "")
     )

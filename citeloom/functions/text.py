@@ -32,6 +32,11 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM_PATTERN), 0)
 
 
+def has_terms(text: Column | str) -> Column:
+    """Tell whether a text has any letter or number."""
+    return F.rlike(text, F.lit(_TERM_PATTERN))
+
+
 def top_folder(path: Column | str) -> Column:
     """The text before the first "/", or the empty string if there is none."""
     return F.coalesce(F.regexp_extract(path, "^([^/]*)/", 1), F.lit(""))

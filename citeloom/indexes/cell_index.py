@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.vectors import fingerprint
-from citeloom.indexes.probing import cells_to_probe
+from citeloom.indexes.probing import CellMap
 from citeloom.learning.clustering import (
     load_centroids,
     nearest_cell,
     rough_centroids,
     save_centroids,
 )
-from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest, once_per_distinct_query
 from citeloom.operators.relational import cached, first_per_group, top_per_group
 from citeloom.sources.scratch import materialize
@@ -33,22 +32,15 @@ def _in_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     return placed.hint("rebalance", "cell").sortWithinPartitions("cell")
 
 
-def search_cells(
-    queries: DataFrame,
-    entries: DataFrame,
-    centroids: np.ndarray,
-    k: int = DEFAULT_HITS,
-    n_probe: int | None = None,
-    differing_in: str | None = None,
-    limits: BlockLimits = BlockLimits(),
+def _search_cells(
+    queries: DataFrame, entries: DataFrame, cells: Column, k: int, differing_in: str | None = None
 ) -> DataFrame:
-    """Each query's ``k`` nearest stored ``entries`` within the cells of ``cells_to_probe``."""
+    """Each query's ``k`` nearest stored ``entries`` within its ``cells``."""
 
     def search(distinct: DataFrame) -> DataFrame:
         probing = distinct.withColumn("cells", cells).drop("copies")
-        return nearest(probing, entries, k, differing_in=differing_in, limits=limits)
+        return nearest(probing, entries, k, differing_in=differing_in)
 
-    cells = cells_to_probe(entries, centroids, k, n_probe, differing_in)
     return once_per_distinct_query(queries, search)
 
 
@@ -62,6 +54,7 @@ class CellIndex:
             raise FileNotFoundError(f"there is no finished index at {location}")
         self.dimension = facts["dimension"]
         self.centroids = load_centroids(spark, f"{location}/centroids")
+        self._mapped: tuple[int, CellMap] | None = None
 
     @classmethod
     def build(
@@ -119,8 +112,12 @@ class CellIndex:
         Distances are exact. A higher ``n_probe`` finds more of the true hits and costs more work;
         with as many probes as cells the search is exact. By default each query gets its own number.
         """
-        asked = queries.select("qid", "embedding")
-        return search_cells(asked, self.entries(), self.centroids, k, n_probe)
+        version = self.table.state().version
+        entries = self.entries()
+        if self._mapped is None or self._mapped[0] != version:
+            self._mapped = version, CellMap.of(entries, self.centroids)
+        cells = self._mapped[1].cells_to_probe(k, n_probe)
+        return _search_cells(queries.select("qid", "embedding"), entries, cells, k)
 
 
 def nearest_in_other_groups(
@@ -141,5 +138,6 @@ def nearest_in_other_groups(
         centroids = rough_centroids(eligible, dimension)
         entries = materialize(eligible.withColumn("cell", nearest_cell(centroids)))
     queries = vectors.select(F.col("id").alias("qid"), group, "embedding")
-    hits = search_cells(queries, entries, centroids, k, n_probe, differing_in=group)
+    cells = CellMap.of(entries, centroids, group).cells_to_probe(k, n_probe)
+    hits = _search_cells(queries, entries, cells, k, differing_in=group)
     return hits.selectExpr("qid AS id", "rank", "id AS related_id", "distance")

@@ -8,6 +8,8 @@ query probes every cell within ``REACH`` times the distance of its nearest (Chen
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,39 +28,53 @@ def max_probes(n_cells: int) -> int:
     return max(MIN_PROBES, math.ceil(4 * math.sqrt(n_cells)))
 
 
-def cells_to_probe(
-    entries: DataFrame,
-    centroids: np.ndarray,
-    k: int,
-    n_probe: int | None = None,
-    differing_in: str | None = None,
-) -> Column:
-    """The cells to search for a query's ``embedding``: ``n_probe`` of them, or as many as it needs.
+@dataclass(frozen=True)
+class CellMap:
+    """The cells that hold any vector, with their ``centres``.
 
-    A query that stands for several ``copies`` may spend their share of the work too. Empty cells
-    are skipped, and so are those that hold only the query's own value of ``differing_in``. At least
-    ``k`` others are taken, so a query always gets as many hits as in an exact search.
+    With a ``group`` column, ``is_owned`` marks the cells that hold only one of its values, and
+    ``owners`` has the hash of that value.
     """
-    if n_probe is not None and n_probe < 1:
-        raise ValueError("n_probe must be at least 1")
-    fewest, most = max(k, n_probe or MIN_PROBES), max(k, n_probe or max_probes(len(centroids)))
-
-    group = F.xxhash64(differing_in) if differing_in else F.lit(0)
-    has_one_group = (F.min(group) == F.max(group)) & F.lit(differing_in is not None)
-    summary = entries.groupBy("cell").agg(F.min(group), has_one_group).toArrow().sort_by("cell")
-    cells, owners, is_owned = (column.to_numpy() for column in summary.columns)
-    centres = centroids[cells].astype(np.float32)
-
-    def choose_cells(vectors: pa.Array, groups: pa.Array, copies: pa.Array) -> pa.Array:
-        if len(cells) == 0:
+
+    cells: np.ndarray
+    centres: np.ndarray
+    group: str | None
+    owners: np.ndarray
+    is_owned: np.ndarray
+
+    @classmethod
+    def of(cls, entries: DataFrame, centroids: np.ndarray, group: str | None = None) -> CellMap:
+        """Summarise an index's entries into one row per cell."""
+        owner = F.xxhash64(group) if group else F.lit(0)
+        has_one_owner = (F.min(owner) == F.max(owner)) & F.lit(group is not None)
+        summary = entries.groupBy("cell").agg(F.min(owner), has_one_owner).toArrow().sort_by("cell")
+        cells, owners, is_owned = (column.to_numpy() for column in summary.columns)
+        return cls(cells, centroids[cells].astype(np.float32), group, owners, is_owned)
+
+    def cells_to_probe(self, k: int, n_probe: int | None = None) -> Column:
+        """The cells to search for a query's ``embedding``: ``n_probe``, or as many as it needs.
+
+        A query that stands for several ``copies`` may spend their share of the work too. Cells
+        that its own group owns are skipped. At least ``k`` others are taken, so a query always
+        gets as many hits as in an exact search.
+        """
+        if n_probe is not None and n_probe < 1:
+            raise ValueError("n_probe must be at least 1")
+        fewest, most = max(k, n_probe or MIN_PROBES), max(k, n_probe or max_probes(len(self.cells)))
+        own = F.xxhash64(self.group) if self.group else F.lit(0)
+        choose = partial(self._choose, fewest, most)
+        return apply_to_batches(choose, "array<int>", "embedding", own, "copies")
+
+    def _choose(
+        self, fewest: int, most: int, vectors: pa.Array, groups: pa.Array, copies: pa.Array
+    ) -> pa.Array:
+        if len(self.cells) == 0:
             return to_lists(np.zeros((len(vectors), 1), np.int32))
-        points, own = to_matrix(vectors, np.float32), groups.to_numpy()
+        points, own = to_matrix(vectors, np.float32), groups.to_numpy()[:, None]
         chosen, distances = ranked_centres(
-            points, centres, most, barred=lambda rows: is_owned & (own[rows, None] == owners)
+            points, self.centres, most, lambda rows: self.is_owned & (own[rows] == self.owners)
         )
         is_due = np.arange(chosen.shape[1]) < fewest * copies.to_numpy()[:, None]
         kept = is_due | (distances <= REACH * distances[:, :1])
         offsets = pa.array([0, *kept.sum(axis=1).cumsum()], pa.int32())
-        return pa.ListArray.from_arrays(offsets, cells[chosen[kept]])
-
-    return apply_to_batches(choose_cells, "array<int>", "embedding", group, "copies")
+        return pa.ListArray.from_arrays(offsets, self.cells[chosen[kept]])

@@ -18,11 +18,12 @@ from citeloom.operators.ordering import rank_per_group
 from citeloom.operators.relational import by_key, cached, lookup_join
 from citeloom.sources.model_store import load_model, save_model
 
-# Overlap is also weighed by letters, since long words tend to be the telling ones.
+# Distances are damped, so that one absurd value can't upset the fit. Overlap is also weighed by
+# letters, since long words tend to be the telling ones.
 FEATURES = {
     "constant": "1",
-    "logged_distance": "distance",
-    "vector_distance": "gap",
+    "logged_distance": "signum(distance) * log1p(abs(distance))",
+    "vector_distance": "log1p(gap)",
     "lacks_vector": "gap IS NULL",
     "shared_terms": "try_divide(array_size(shared), array_size(asked))",
     "shared_letters": "try_divide(length(array_join(shared, '')), length(array_join(asked, '')))",
@@ -49,9 +50,8 @@ def hit_features(
     pairs = lookup_join(pairs, held, "id", "left").withColumns(
         {"gap": distance("asked_vector", "embedding"), "shared": F.array_intersect("held", "asked")}
     )
-    return pairs.selectExpr(
-        "qid", "id", *(f"zeroifnull(double({value})) AS {name}" for name, value in FEATURES.items())
-    )
+    values = (f"zeroifnull(double({value})) AS {name}" for name, value in FEATURES.items())
+    return pairs.selectExpr("qid", "id", "distance", *values)
 
 
 def _fold(n_folds: int) -> Column:
@@ -101,7 +101,7 @@ class Reranker:
                 weights = weights + steps
                 if 0.5 * np.sum(steps * gradients) <= _ENOUGH_GAIN_PER_PAIR * counts.sum():
                     break
-        weights[counts.min(axis=1) == 0] = [-(name == "logged_distance") for name in FEATURES]
+        weights[counts.min(axis=1) == 0] = 0
         return cls(weights)
 
     @classmethod
@@ -119,5 +119,7 @@ class Reranker:
         fold = _fold(len(self.weights))
         by_fold = (F.get(F.lit(column.tolist()), fold) for column in self.weights.T)
         score = sum(F.col(name) * weight for name, weight in zip(FEATURES, by_fold))
+        is_trained = F.get(F.lit(self.weights.any(axis=1).tolist()), fold)
+        score = F.when(is_trained, score).otherwise(-F.col("distance"))
         scored = features.select("qid", "id", score.alias("score"))
         return rank_per_group(scored, "qid", [F.desc("score"), "id"])

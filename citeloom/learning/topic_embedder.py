@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.arrow import slices, to_lists, to_matrix
-from citeloom.functions.text import terms
+from citeloom.functions.text import has_terms, terms
 from citeloom.functions.vectors import distance, unit_rows
 from citeloom.learning.sums import sum_over_rows
 from citeloom.models.embedders import Embedder
@@ -137,7 +137,7 @@ def pair_distances(
 
     def vectors_of(rows: DataFrame, key: str, text: str) -> DataFrame:
         wanted = rows.join(pairs.select(key).distinct(), key, "left_semi")
-        worded = wanted.where(F.col(text).rlike(r"[\p{L}\p{N}]"))
+        worded = wanted.where(has_terms(text))
         return embed(worded, text, embedder).select(key, F.col("embedding").alias(f"{text}_vector"))
 
     asked = vectors_of(questions.select("qid", "question").distinct(), "qid", "question")

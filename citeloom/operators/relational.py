@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 from citeloom.sources.scratch import materialize
 
+_AMPLE_SPLITS = 8
+
 
 def spread(rows: DataFrame, *key: str, n_tasks: int | None = None) -> DataFrame:
     """Share the rows of a scan among ``n_tasks``, by default all cores, ahead of costly row work.
 
-    A scan of more splits than that is parallel by itself and isn't shuffled. A smaller one may be
-    a single row group, and shuffling it is cheap. ``key`` should be unique.
+    A scan of that many files, or of far more splits, is parallel by itself and isn't shuffled. A
+    smaller one may be a single row group, which only one split reads. ``key`` should be unique.
     """
     n_tasks = n_tasks or rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > n_tasks else rows.repartition(n_tasks, *key)
+    n_splits = rows.rdd.getNumPartitions()
+    if n_splits >= _AMPLE_SPLITS * n_tasks or min(n_splits, len(rows.inputFiles())) >= n_tasks:
+        return rows
+    return rows.repartition(n_tasks, *key)
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -11,7 +11,6 @@ from citeloom.models.chat import EchoModel
 from citeloom.models.configured import configured_chat_model
 from citeloom.models.tokenizers import SubwordTokenizer
 from citeloom.operators import hits, replies
-from citeloom.operators.relational import spread
 from citeloom.plans.answering import Assistant, adopt_logged_answers, answer_table, logged_retriever
 from citeloom.plans.inference import generate_once
 from citeloom.queries.inputs import Dataset
@@ -76,8 +75,7 @@ def generate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer in each logged model response, or why there is none."""
-    calls = spread(Dataset(spark, data_dir).table("chat_replies"), "qid", "attempt")
-    parsed = replies.parse_responses(calls)
+    parsed = replies.parse_responses(Dataset(spark, data_dir).responses())
     outcomes = parsed.select("qid", "attempt", "outcome", "answer", "finish_reason", "error_code")
     return outcomes.distinct()
 
@@ -85,7 +83,7 @@ def parse_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged answer cites sources, and only ones that were retrieved for it."""
     data = Dataset(spark, data_dir)
-    logged = replies.logged_answers(data.table("chat_replies"))
+    logged = replies.logged_answers(data.responses())
     return replies.check_citations(logged, data.top_hits())
 
 
@@ -109,7 +107,7 @@ def resume_failed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored answer per logged question: the one already received, or else a new one."""
     data = Dataset(spark, data_dir)
     answers = answer_table(spark, data.scratch("answers"))
-    adopt_logged_answers(answers, data.questions(), data.table("chat_replies"))
+    adopt_logged_answers(answers, data.questions(), data.responses())
     retriever = logged_retriever(data.table("search_hits"), data.table("doc_chunks"))
     Assistant(retriever, EchoModel()).answer_into(answers, data.questions())
     return answers.read().select("qid", "answer", "origin")

@@ -38,6 +38,10 @@ class Dataset:
         """The ``qid`` and text of each logged question, once."""
         return self.table("questions").select("qid", "question").distinct()
 
+    def responses(self) -> DataFrame:
+        """The chat model's logged responses, shared among all cores for parsing."""
+        return spread(self.table("chat_replies"), "qid", "attempt")
+
     def passages(self) -> DataFrame:
         """The benchmark's passages, as questions."""
         return self.table("benchmark").toDF("qid", "question")

@@ -1 +1,4 @@
-"""Restartable jobs that drain a stream into a stored table."""
+"""Restartable jobs that bring a stored table up to date from a stream.
+
+They stop once they have caught up. Those that take ``every`` can keep running at that interval.
+"""

@@ -10,11 +10,15 @@ from citeloom.streaming.drain import drain
 
 
 def answer_arrivals(
-    assistant: Assistant, questions: DataFrame, answers: StoredTable, checkpoint: str
+    assistant: Assistant,
+    questions: DataFrame,
+    answers: StoredTable,
+    checkpoint: str,
+    every: str | None = None,
 ) -> None:
-    """Answer each new batch of a stream of questions, then stop.
+    """Answer each new batch of a stream of questions.
 
     The answer table is the record of what is done, so a question that comes again, however much
     later, costs no search and no model call.
     """
-    drain(questions, checkpoint, lambda batch: assistant.answer_into(answers, batch))
+    drain(questions, checkpoint, lambda batch: assistant.answer_into(answers, batch), every)

@@ -14,11 +14,13 @@ def drain(
     stream: DataFrame,
     checkpoint: str,
     handle: Callable[[DataFrame], object],
+    every: str | None = None,
     output_mode: str = "append",
 ) -> None:
     """Pass everything that arrived since the last run to ``handle``, batch by batch, then stop.
 
-    After a crash the last batch is handled again, so ``handle`` must be idempotent.
+    With ``every``, such as "1 minute", keep looking for more until the query is stopped. After a
+    crash the last batch is handled again, so ``handle`` must be idempotent.
     """
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -27,4 +29,5 @@ def drain(
 
     ship_package(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(handle_batch).trigger(availableNow=True).start().awaitTermination()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer.foreachBatch(handle_batch).start().awaitTermination()

@@ -8,10 +8,12 @@ from citeloom.indexes.text_index import TextIndex
 from citeloom.streaming.drain import drain
 
 
-def follow_changes(index: TextIndex, feed: DataFrame, checkpoint: str) -> None:
-    """Apply each new batch of a streaming change feed to the index, then stop.
+def follow_changes(
+    index: TextIndex, feed: DataFrame, checkpoint: str, every: str | None = None
+) -> None:
+    """Apply each new batch of a streaming change feed to the index.
 
     The index itself remembers the change that set or deleted each id. The stream therefore needs
     no state and no watermark, and no change is too late.
     """
-    drain(feed, checkpoint, index.sync)
+    drain(feed, checkpoint, index.sync, every)

@@ -35,8 +35,9 @@ def track_latency(
     latencies: StoredTable,
     checkpoint: str,
     patience: timedelta = DEFAULT_PATIENCE,
+    every: str | None = None,
 ) -> None:
-    """Match both streams in whatever order their rows arrive, then stop.
+    """Match both streams in whatever order their rows arrive.
 
     A question is stored at once, and again whenever a good reply to it turns up. Only replies
     within ``patience`` count. The times seen so far are kept under ``checkpoint``.
@@ -59,7 +60,7 @@ def track_latency(
 
     asking = questions.selectExpr("qid", "unix_micros(asked_at) AS micros", "false AS is_reply")
     replying = good_responses(responses).selectExpr("qid", "unix_micros(received_at)", "true")
-    drain(asking.union(replying), f"{checkpoint}/progress", match)
+    drain(asking.union(replying), f"{checkpoint}/progress", match, every)
 
 
 def _waiting_times(questions: DataFrame, replies: DataFrame, wait: int) -> DataFrame:

@@ -45,9 +45,13 @@ def hourly_usage(responses: DataFrame) -> DataFrame:
 
 
 def track_usage(
-    responses: DataFrame, totals: StoredTable, checkpoint: str, max_lateness: str | None = None
+    responses: DataFrame,
+    totals: StoredTable,
+    checkpoint: str,
+    max_lateness: str | None = None,
+    every: str | None = None,
 ) -> None:
-    """Bring the stored totals up to date from a stream of responses, then stop.
+    """Bring the stored totals up to date from a stream of responses.
 
     By default the key of every call is kept in RocksDB, so that it counts once however late it or
     a copy arrives. ``max_lateness``, such as "7 days", bounds that state and drops later responses.
@@ -56,4 +60,4 @@ def track_usage(
         responses = responses.withWatermark("received_at", max_lateness)
     partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(responses))}
     with unless_set(responses.sparkSession, _STATE_ON_DISK | partitions):
-        drain(hourly_usage(responses), checkpoint, totals.merge, output_mode="update")
+        drain(hourly_usage(responses), checkpoint, totals.merge, every, output_mode="update")

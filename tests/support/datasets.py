@@ -160,7 +160,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     kinds = ["insert", "delete", "update_preimage", "update_postimage", "update_postimage"]
     commits = [(dice.key(90), dice.choice(kinds), dice.randrange(1, 6)) for _ in range(120)]
     changes = dice.log([(*commit, *dice.chunk()) for commit in commits], slice(3))
-    distances = [None, math.nan, math.inf, -math.inf, 0.0, 0.25, 0.25, 0.5, 0.7, 0.9, 0.95, 1.5]
+    distances = [None, math.nan, math.inf, -math.inf, 0.0, 0.25, 0.25, 0.5, 0.7, 0.9, 0.95, 1e300]
     hits = [(dice.key(45), dice.key(90), dice.choice(distances)) for _ in range(700)]
     replies = [
         (dice.key(45), dice.randrange(1, 9), minute(n), status, body)

@@ -5,7 +5,7 @@ import pytest
 
 from citeloom.indexes.cell_index import CellIndex, nearest_in_other_groups
 from citeloom.indexes.compressed_index import CompressedIndex
-from citeloom.indexes.probing import cells_to_probe
+from citeloom.indexes.probing import CellMap
 from citeloom.learning.topic_embedder import TopicEmbedder
 from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.grouping import connected_components, group_similar
@@ -100,7 +100,7 @@ def test_only_hard_or_popular_queries_probe_many_cells_and_none_probes_most(spar
     easy, hard = centroids[7].tolist(), [0.05] * 400
     rows = [("easy", 1, easy), ("hard", 1, hard), ("popular", 1000, easy)]
     queries = spark.createDataFrame(rows, "kind string, copies bigint, embedding array<float>")
-    probed = dict(rows_of(queries.select("kind", cells_to_probe(entries, centroids, k=4))))
+    probed = dict(rows_of(queries.select("kind", CellMap.of(entries, centroids).cells_to_probe(4))))
     assert [len(probed[kind]) for kind in ("easy", "hard", "popular")] == [8, 80, 80]
     assert probed["easy"][0] == 7
 

@@ -104,7 +104,8 @@ def test_every_scored_hit_is_reranked_and_better_than_by_distance(spark, data_di
 
 
 def test_a_question_is_scored_without_its_own_labels(spark, tmp_path):
-    values = [F.sin(F.col("id") * (n + 1)).alias(name) for n, name in enumerate(FEATURES)]
+    names = ["distance", *FEATURES]
+    values = [F.sin(F.col("id") * (n + 1)).alias(name) for n, name in enumerate(names)]
     features = spark.range(200).select((F.col("id") % 20).alias("qid"), "id", *values)
     grade = (F.col("shared_terms") + F.cos("id") > 0).cast("int")
     flipped = F.when(F.col("qid") == 0, 1 - grade).otherwise(grade)
@@ -119,7 +120,7 @@ def test_a_question_is_scored_without_its_own_labels(spark, tmp_path):
     assert misled != honest
 
     untaught = fit(F.lit(1)).rank(features).join(features, ["qid", "id"])
-    assert untaught.where("score <> -logged_distance").isEmpty()
+    assert untaught.where("score <> -distance").isEmpty()
 
 
 def test_the_learned_embedder_separates_relevant_chunks_better_than_hashing(spark, data_dir):

@@ -73,7 +73,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, odd_data, plan_of):
 
 
 def test_only_a_scan_of_few_splits_is_spread(spark, plan_of):
-    assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=9), "id"))
+    many_files = materialize(spark.range(100, numPartitions=4))
+    assert "Exchange" not in plan_of(spread(many_files, "id"))
+    assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=40), "id"))
     shared = spread(spark.range(100, numPartitions=1), "id", n_tasks=6)
     assert shared.select(F.spark_partition_id()).distinct().count() == 6
 

@@ -57,6 +57,19 @@ def test_a_batch_that_failed_is_handled_again_after_a_restart(deliver, checkpoin
     assert seen == [(1, "a"), (2, "b")]
 
 
+def test_with_an_interval_a_stream_also_takes_what_arrives_later(deliver, checkpoint):
+    def handle(batch):
+        seen.extend(rows_of(batch))
+        if len(seen) == 2:
+            raise InterruptedError("enough")
+        deliver("benchmark", [(2, "b")])
+
+    seen = []
+    with pytest.raises(StreamingQueryException, match="enough"):
+        drain(deliver("benchmark", [(1, "a")]), checkpoint, handle, every="100 milliseconds")
+    assert seen == [(1, "a"), (2, "b")]
+
+
 def test_changes_that_arrive_newest_first_give_the_index_of_one_sync(
     spark, odd_data, deliver, checkpoint
 ):
@@ -105,6 +118,15 @@ def test_each_call_counts_once_however_late_or_often(spark, deliver, checkpoint,
     ]
 
 
+def test_a_limit_on_lateness_drops_only_later_calls(spark, deliver, checkpoint, tmp_path):
+    totals = usage_table(spark, str(tmp_path / "usage"))
+    for days in ([30], [1, 29]):
+        calls = [(day, 1, after(days=day), None, None) for day in days]
+        track_usage(deliver("chat_replies", calls), totals, checkpoint, max_lateness="7 days")
+    assert rows_of(totals.read().select(F.day("hour_start"), "n_calls")) == [(30, 1), (31, 1)]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_questions_meet_their_first_good_reply_in_any_order(spark, deliver, checkpoint, tmp_path):
     def run(qids, replies):
         questions = deliver("questions", [(qid, START, "?", None) for qid in qids])
