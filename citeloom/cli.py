@@ -15,6 +15,7 @@ from citeloom.models.configured import configured_chat_model, configured_embedde
 from citeloom.models.tokenizers import SubwordTokenizer
 from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.neighbours import DEFAULT_HITS
+from citeloom.operators.relational import filter_url_like, preview
 from citeloom.parsers import Parser
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations
 from citeloom.session import build_session
@@ -36,6 +37,13 @@ def _status(base: KnowledgeBase, _options: argparse.Namespace) -> None:
     print(f"chunks indexed: {base.index().entries().count()}")
 
 
+def _show(base: KnowledgeBase, options: argparse.Namespace) -> None:
+    table = getattr(base, options.table)
+    rows = table.read().withColumnRenamed("path", "url")
+    order = [name for name in ("url", "chunk_no") if name in rows.columns]
+    preview(filter_url_like(rows, options.like), options.rows, order).show(options.rows, 80)
+
+
 def _ask(base: KnowledgeBase, options: argparse.Namespace) -> None:
     question = base.spark.createDataFrame([(0, options.question)], "qid bigint, question string")
     model = configured_chat_model(base.spark, base.rule.tokenizer)
@@ -92,6 +100,12 @@ def _command_line() -> argparse.ArgumentParser:
         searching.add_argument("--hits", type=int, default=DEFAULT_HITS, help="chunks per prompt")
         searching.add_argument("--probes", type=int, help="search only this many cells of chunks")
 
+    show = commands.add_parser("show", help="print the first rows of a table")
+    show.add_argument("table", choices=["raw", "chunks", "failures"])
+    show.add_argument("--like", default="%", help="a SQL pattern for the file's path")
+    show.add_argument("--rows", type=int, default=10)
+    show.set_defaults(run=_show)
+
     commands.add_parser("status", help="count the rows of each table").set_defaults(run=_status)
     compact = commands.add_parser("compact", help="fold the small batches of many refreshes")
     compact.set_defaults(run=lambda base, _options: base.compact())

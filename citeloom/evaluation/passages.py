@@ -81,9 +81,11 @@ def hit_rate(
 ) -> DataFrame:
     """For each ``k``, the share of the quoted questions with a true source among their top hits."""
     quoted, n_questions = materialize_and_count(quoted_questions(questions, documents))
-    hits = search_documents(quoted, documents, rule, embedder, max_k)
+    chunks = embed_searchable(chunk_texts(documents, rule), "content", embedder)
+    candidates = chunks.select(*_CHUNK_KEY, "embedding")
+    hits = nearest(embed_questions(quoted, embedder), candidates, max_k, ties=_CHUNK_KEY)
     found = (
-        _from_true_source(hits.select("qid", "rank", "doc_id"), quoted, documents)
+        _from_true_source(hits, quoted, documents)
         .select("qid", F.explode(F.sequence("rank", F.lit(max_k))).alias("k"))
         .groupBy("k")
         .agg(F.count_distinct("qid").alias("n_found"))

@@ -20,13 +20,22 @@ JsonService = Callable[[dict[str, Any]], dict[str, Any]]
 # HTTP statuses below 500 after which the same request may succeed: timeout, conflict, rate limit.
 _PASSING_STATUSES = (408, 409, 429)
 
+# HTTP statuses that every request would get: no valid token, no permission, no such model.
+_SETUP_STATUSES = (401, 403, 404)
+
 
 class RejectedRequest(Exception):
     """The model refuses this request as it is, so trying again is pointless."""
 
 
+class UnusableModel(Exception):
+    """No request can succeed, so the job stops instead of storing an error for every row."""
+
+
 def describe(error: Exception) -> str:
-    """Put an error into words, for keeping it as data."""
+    """Put one row's error into words, for keeping it as data. Raises ``UnusableModel`` again."""
+    if isinstance(error, UnusableModel):
+        raise error
     return f"{type(error).__name__}: {error}"
 
 
@@ -46,7 +55,7 @@ class Retries:
         for failures in range(self.attempts - 1):
             try:
                 return function(*arguments)
-            except RejectedRequest:
+            except (RejectedRequest, UnusableModel):
                 raise
             except Exception:
                 time.sleep(self.first_pause_seconds * 2**failures * random.uniform(0.5, 1.0))
@@ -69,12 +78,15 @@ class Endpoint:
         headers = {"Content-Type": "application/json"}
         request = urllib.request.Request(self.url, json.dumps(payload).encode(), headers)
         if self.token_variable:
-            token = os.environ[self.token_variable]
+            if not (token := os.environ.get(self.token_variable)):
+                raise UnusableModel(f"the environment variable {self.token_variable} is not set")
             request.add_unredirected_header("Authorization", f"Bearer {token}")
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                 return json.load(response)
         except urllib.error.HTTPError as error:
+            if error.code in _SETUP_STATUSES:
+                raise UnusableModel(f"HTTP {error.code} {error.reason}") from error
             if error.code < 500 and error.code not in _PASSING_STATUSES:
                 raise RejectedRequest(f"HTTP {error.code} {error.reason}") from error
             raise

@@ -24,11 +24,12 @@ def _checked_vectors(embedder: Embedder, texts: Sequence[str]) -> np.ndarray:
 def _embed_batch(
     texts: pa.Array, embedder: Embedder, retries: Retries, keep_errors: bool
 ) -> pa.StructArray:
-    values = texts.to_pylist()
+    """Embed each different text of a batch once; a null text gives null."""
+    encoded = texts.dictionary_encode()
+    values = encoded.dictionary.to_pylist()
     vectors = np.zeros((len(values), embedder.dimension), np.float32)
     errors: list[str | None] = [None] * len(values)
-    present = [row for row, text in enumerate(values) if text is not None]
-    requests = [present[part] for part in slices(len(present), embedder.batch_size)]
+    requests = [range(len(values))[part] for part in slices(len(values), embedder.batch_size)]
     while requests:
         rows = requests.pop()
         try:
@@ -43,7 +44,7 @@ def _embed_batch(
             else:
                 raise
     columns = [to_lists(vectors, missing=~vectors.any(axis=1)), pa.array(errors, pa.string())]
-    return pa.StructArray.from_arrays(columns, ["embedding", "error"])
+    return pa.StructArray.from_arrays(columns, ["embedding", "error"]).take(encoded.indices)
 
 
 def embed(

@@ -23,10 +23,13 @@ from citeloom.functions.arrow import apply_to_batches, to_matrix
 from citeloom.functions.pairs import Pairs, distance_slabs, kth_least_at_most, shortlist
 from citeloom.functions.vectors import DISTANCE_DECIMALS, fingerprint, unit_rows
 from citeloom.operators.block_join import BlockLimits, block_join
-from citeloom.operators.relational import first_per_group, lookup_join, top_per_group
+from citeloom.operators.relational import fetch, first_per_group, lookup_join, top_per_group
 
 DEFAULT_HITS = 4
 
+# Every pair of two blocks may lie within a radius, so these keep one block's result small.
+_RADIUS_LIMITS = BlockLimits(query_rows=1024, candidate_rows=8192)
+
 
 def _search(
     queries: DataFrame,
@@ -91,7 +94,7 @@ def nearest(
 
 
 def within_distance(
-    queries: DataFrame, vectors: DataFrame, radius: float, limits: BlockLimits = BlockLimits()
+    queries: DataFrame, vectors: DataFrame, radius: float, limits: BlockLimits = _RADIUS_LIMITS
 ) -> DataFrame:
     """Every vector whose ``distance`` to a query is at most ``radius``, however many they are."""
 
@@ -166,9 +169,10 @@ def nearest_diverse(
         ]
         return pa.array(picks, pa.list_(pa.int32()))
 
-    carrying = vectors.select("id", "embedding", F.col("embedding").alias("vector"))
+    stored = vectors.selectExpr("id", "embedding AS vector")
+    candidates = fetch(nearest(queries, vectors, n_candidates), stored, "id")
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "id", "distance", "vector")))
-    lists = nearest(queries, carrying, n_candidates).groupBy("qid").agg(in_rank_order.alias("hits"))
+    lists = candidates.groupBy("qid").agg(in_rank_order.alias("hits"))
     picks = apply_to_batches(pick_diverse, "array<int>", "embedding", "hits.id", "hits.vector")
     return (
         lists.join(queries, "qid")

@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from citeloom.operators.relational import pick
 from citeloom.sources.scratch import materialize
@@ -52,9 +54,11 @@ def running_max(rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
     peaks = ranges.groupBy("_range").agg(F.max(value).alias("_before"))
     before, peak = [], None
     for number, own in sorted(peaks.collect()):
-        before.append((number, peak))
-        peak = own if peak is None else max(peak, peak if own is None else own)
-    carried = rows.sparkSession.createDataFrame(before, peaks.schema.toNullable()).coalesce(1)
+        before.append({"_range": number, "_before": peak})
+        if peak is None or (own is not None and own > peak):
+            peak = own
+    one_per_range = pa.Table.from_pylist(before, to_arrow_schema(peaks.schema.toNullable()))
+    carried = rows.sparkSession.createDataFrame(one_per_range)
     so_far = F.max(value).over(Window.partitionBy("_range").orderBy(*order))
     offset = ranges.join(F.broadcast(carried), "_range")
     return offset.withColumn(value, F.greatest("_before", so_far)).select(*rows.columns)

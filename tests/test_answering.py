@@ -5,8 +5,11 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from citeloom.functions.prompts import DEFAULT_TEMPLATE, fill_template
+from citeloom.models.calls import Endpoint
+from citeloom.models.chat import ServedChatModel
 from citeloom.plans.answering import Assistant, adopt_logged_answers, answer_table, logged_retriever
 from citeloom.plans.inference import embed_once, generate_once
 from citeloom.queries import answers, indexing
@@ -86,6 +89,13 @@ def test_replies_are_stored_and_only_failures_are_tried_again(spark, log, tmp_pa
     assert log.take() == ["flaky"]
 
 
+def test_a_missing_token_stops_the_job_instead_of_failing_every_row(spark, tmp_path):
+    model = ServedChatModel(Endpoint("https://models.example/v1", "NO_SUCH_VARIABLE"), "small")
+    prompts = spark.createDataFrame([(1, "hello")], "qid bigint, prompt string")
+    with pytest.raises(PythonException, match="NO_SUCH_VARIABLE is not set"):
+        generate_once(prompts, str(tmp_path), model)
+
+
 def test_each_content_is_embedded_once_and_a_refused_one_spoils_no_other(spark, log, tmp_path):
     def failed_ids(embedder):
         embedded = rows_of(embed_once(chunks, str(tmp_path / "vectors"), embedder, NO_PAUSE))

@@ -108,8 +108,9 @@ def test_a_refresh_parses_and_embeds_only_what_is_new(spark, folder, locations,
         base = KnowledgeBase(spark, places, LoggingEmbedder(embedded), parsers=parsers)
         return rows_of(base.refresh(folder).entries())
 
+    write_files(tmp_path / "files", {"copy of leave.pdf": text_pdf("An edited copy.")})
     first = refresh(locations)
-    assert parsed.take() == embedded.take() == [LEAVE, LEAVE, PAY]
+    assert parsed.take() == embedded.take() == ["An edited copy.", LEAVE, PAY]
     write_files(tmp_path / "files", {"badge.pdf": text_pdf(BADGE), "pay.pdf": text_pdf("Unseen.")})
     second = refresh(locations)
     assert second[:3] == first and len(second) == 4
@@ -155,6 +156,9 @@ def test_the_command_line_refreshes_and_answers(spark, folder, questions, tmp_pa
         return capsys.readouterr().out
 
     assert "unreadable file versions: 1\nchunks: 3\n" in run("refresh", folder)
+    shown = run("show", "chunks", "--like", "pay%")
+    assert PAY in shown and LEAVE not in shown
+    assert "broken.pdf" in run("show", "raw", "--rows", 1)
     assert run("ask", "When does pay come?").startswith("- Pay comes monthly [pay_pdf-0]")
     assert run("ask", "Leave?", "--hits", 1).endswith("Sources: copy_of_leave_pdf-0\n")
 

@@ -3,8 +3,8 @@
 import io
 import json
 import pickle
-import urllib.error
 import urllib.request
+from urllib.error import HTTPError
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from citeloom.models.calls import Endpoint, RejectedRequest, Retries
+from citeloom.models.calls import Endpoint, RejectedRequest, Retries, UnusableModel
 from citeloom.models.chat import EchoModel, QuotingModel, ServedChatModel
 from citeloom.models.configured import (
     configured_chat_model,
@@ -95,11 +95,11 @@ def test_an_endpoint_posts_json_with_the_token_from_the_environment(monkeypatch)
 
 @pytest.mark.parametrize(
     ("status", "error"),
-    [(400, RejectedRequest), (429, urllib.error.HTTPError), (503, urllib.error.HTTPError)],
+    [(400, RejectedRequest), (401, UnusableModel), (429, HTTPError), (503, HTTPError)],
 )
 def test_an_endpoint_tells_refusals_from_passing_errors(monkeypatch, status, error):
     def refuse(request, timeout):
-        raise urllib.error.HTTPError(request.full_url, status, "no", {}, None)
+        raise HTTPError(request.full_url, status, "no", {}, None)
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     with pytest.raises(error):

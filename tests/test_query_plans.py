@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from citeloom.operators.changes import diff_documents
 from citeloom.operators.hits import top_hits
 from citeloom.operators.relational import fetch, lookup_join, spread
+from citeloom.plans.answering import logged_retriever
 from citeloom.queries import answers, changes, chunks, documents, indexing, quality, search
 from citeloom.sources.scratch import materialize
 
@@ -23,6 +26,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, plan_of):
+    """The final plan of every result that is written on the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, location):
+        writer._df.toArrow()
+        plans.append(plan_of(writer._df))
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture
 def cluster_like(spark):
     """A session in which small tables count as too large to broadcast, and small skew as skew."""
@@ -85,9 +102,13 @@ def hits_with_a_hot_chunk(session):
     return rows.selectExpr("id AS qid", "if(id % 3 = 0, 0, id) AS id", "0.5D AS distance")
 
 
+def chunk_table(session):
+    rows = session.range(60_000, numPartitions=8)
+    return rows.selectExpr("id", "string(id) AS url", "int(id) AS chunk_no", "'text' AS content")
+
+
 def test_a_hot_chunk_is_shared_among_tasks(cluster_like, plan_of):
-    columns = ["id", "string(id) AS url", "0 AS chunk_no", "'text' AS content"]
-    table = cluster_like.range(60_000).selectExpr(*columns)
+    table = chunk_table(cluster_like)
     best = top_hits(hits_with_a_hot_chunk(cluster_like), table).agg(F.count("url"))
     assert best.collect()[0][0] == 60_000
     assert "skew=true" in plan_of(best)
@@ -100,6 +121,18 @@ def test_a_hot_key_is_shared_among_tasks_although_the_lookup_is_aggregated(clust
     assert "skew=true" in plan_of(most)
 
 
+def test_logged_hits_are_cut_to_the_best_before_they_meet_the_questions(cluster_like, stored_plans):
+    hits = hits_with_a_hot_chunk(cluster_like).toDF("id", "qid", "distance")
+    logged_retriever(hits, chunk_table(cluster_like))(cluster_like.range(60_000).toDF("qid"), 4)
+    assert re.search("LeftSemi.*WindowGroupLimit.*Partial", stored_plans[-1], re.DOTALL)
+
+
+def test_a_very_long_staged_document_is_shared_among_tasks(cluster_like, stored_plans):
+    table = chunk_table(cluster_like).withColumn("url", F.expr("if(id % 3 = 0, 'long', url)"))
+    diff_documents(table, table)
+    assert "skew=true" in stored_plans[-1]
+
+
 def test_fetching_for_a_few_rows_does_not_shuffle_the_table(cluster_like, plan_of):
     table = materialize(cluster_like.range(60_000).withColumn("text", F.hex("id")))
     fetched = fetch(table.where("xxhash64(id) % 10000 = 0").select("id"), table, "id")

@@ -53,6 +53,12 @@ def test_a_stopped_build_is_no_index_and_a_finished_one_stays(spark, build, log,
     assert rows_of(again.entries(), "id") == [(1,), (2,)]
 
 
+def test_equal_contents_in_one_batch_are_embedded_once_and_stay_separate(spark, log, tmp_path):
+    copies = spark.createDataFrame([(key, "a", 0, "footer") for key in range(9)], CHUNK_SCHEMA)
+    index = TextIndex.build(copies.coalesce(1), str(tmp_path / "index"), LoggingEmbedder(log))
+    assert (log.take(), index.entries().count()) == (["footer"], 9)
+
+
 def test_a_sync_embeds_only_winning_changes_and_can_be_repeated(spark, build, log):
     index = build(LoggingEmbedder(log))
     changes = [
