@@ -1,4 +1,8 @@
-"""K-means over a table of vectors: the cells of an index, and the codebooks of a compressed one."""
+"""K-means over a table of vectors: the cells of an index, and the codebooks of a compressed one.
+
+Unlike MLlib's KMeans, it loses no centres to much repeated vectors, learns all codebooks in the
+same pass, and can stop by the share of vectors that still change their cell.
+"""
 
 from __future__ import annotations
 
@@ -71,11 +75,13 @@ def ranked_centres(
 
 
 def nearest_cell(centroids: np.ndarray) -> Column:
-    """The cell of the centroid nearest to the column ``embedding``."""
-    centres = centroids.astype(np.float32)
+    """The cell of the centroid nearest to the column ``embedding``.
+
+    Rows are shuffled by it, so it is found in double precision, where a retried task agrees.
+    """
 
     def find_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(closest(to_matrix(vectors, np.float32), centres))
+        return pa.array(closest(to_matrix(vectors), centroids))
 
     return apply_to_batches(find_cell, "int", "embedding")
 

@@ -55,16 +55,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, of which many may share one key, with a lookup that was aggregated by that key.
+    """Join rows, of which many may share one key, with a lookup that has few rows per key.
 
     Adaptive execution splits a hot key's partition only if both sides come straight from a
-    shuffle. An aggregated lookup is already partitioned by the key, which would leave the whole
-    hot key to one task, so it is rebalanced first. A plain scan needs no such help.
-
-    Nor is the key split if the next step groups or joins by it again: store or rebalance the
-    result before such a step.
+    shuffle, and if no later step counts on the join's partitioning. A lookup that was aggregated
+    by the key breaks the first condition, and grouping the result by it the second. Passing the
+    key through ``greatest`` keeps its value but makes the planner forget how it is partitioned.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    keys = {name: F.greatest(name, name) for name in ([on] if isinstance(on, str) else on)}
+    return rows.join(lookup.withColumns(keys), on, how).withColumns(keys)
 
 
 def fetch(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:

@@ -64,12 +64,11 @@ def track_latency(
 
 
 def _waiting_times(questions: DataFrame, replies: DataFrame, wait: int) -> DataFrame:
-    """Find each question's first reply in time. Rebalancing lets the join split a hot question."""
+    """Find each question's first reply in time. A question without one keeps its row."""
     asked = questions.withColumnRenamed("micros", "asked")
     in_time = lookup_join(replies, asked, "qid").where(f"micros BETWEEN asked AND asked + {wait}")
     return (
-        in_time.hint("rebalance")
-        .unionByName(asked, allowMissingColumns=True)
+        in_time.unionByName(asked, allowMissingColumns=True)
         .groupBy("qid", "asked")
         .agg(F.min("micros").alias("answered"))
         .selectExpr(

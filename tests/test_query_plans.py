@@ -66,7 +66,7 @@ def cluster_like(spark):
 )
 def test_no_plan_forms_all_pairs_or_gathers_rows_in_one_task(spark, odd_data, plan_of, query):
     plan = plan_of(query(spark, odd_data))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|RoundRobin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize(
@@ -114,11 +114,13 @@ def test_a_hot_chunk_is_shared_among_tasks(cluster_like, plan_of):
     assert "skew=true" in plan_of(best)
 
 
-def test_a_hot_key_is_shared_among_tasks_although_the_lookup_is_aggregated(cluster_like, plan_of):
+def test_a_hot_key_is_shared_among_tasks_even_between_two_aggregates_on_it(cluster_like, plan_of):
     hits = hits_with_a_hot_chunk(cluster_like)
-    most = lookup_join(hits, hits.groupBy("id").count(), "id").agg(F.max("count"), F.max("qid"))
-    assert tuple(most.collect()[0]) == (20_000, 59_999)
-    assert "skew=true" in plan_of(most)
+    joined = lookup_join(hits, hits.groupBy("id").count(), "id")
+    last = joined.groupBy("id").agg(F.max("count"), F.max("qid").alias("last"))
+    last = last.where("last = 59997")
+    assert list(map(tuple, last.collect())) == [(0, 20_000, 59_997)]
+    assert "skew=true" in plan_of(last)
 
 
 def test_logged_hits_are_cut_to_the_best_before_they_meet_the_questions(cluster_like, stored_plans):
