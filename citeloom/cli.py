@@ -1,6 +1,6 @@
 """Keep a searchable copy of a document folder, and answer questions from it with citations.
 
-Served models are chosen through Spark settings; see ``citeloom.models.configured``.
+Models are chosen through Spark settings; see ``citeloom.models.configured``.
 """
 
 from __future__ import annotations
@@ -119,4 +119,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     locations = Locations.under(options.root, options.index)
     rule = ChunkRule(SubwordTokenizer(options.vocabulary))
     base = KnowledgeBase(spark, locations, configured_embedder(spark), rule, dict(options.parser))
-    options.run(base, options)
+    try:
+        options.run(base, options)
+    except FileNotFoundError as error:
+        raise SystemExit(f"{error}; run refresh first") from error

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citeloom.functions.vectors import vector_check
 from citeloom.models.embedders import Embedder
-from citeloom.operators.changes import CHUNK_VALUES, precedence, winning_changes
+from citeloom.operators.changes import precedence, winning_changes
 from citeloom.operators.embedding import embed, embed_questions, embed_searchable
 from citeloom.operators.hits import fetch_chunks
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
@@ -52,14 +53,14 @@ class TextIndex:
     ) -> TextIndex:
         """Embed the chunks into a new index, or open the finished one at ``location`` untouched.
 
-        Chunks without a vector are left out. ``as_of_version`` is the last commit that ``chunks``
-        already reflect, if that is known.
+        Only ``id`` and ``content`` are required, and chunks without a vector are left out.
+        ``as_of_version`` is the last commit that ``chunks`` already reflect, if that is known.
         """
         table = _entry_table(chunks.sparkSession, location)
         if "embedder" not in table.state().facts:
-            require_unique_ids(chunks)
+            require_unique_ids(chunks.select("id", "content"))
             table.append(
-                embed_searchable(chunks.select("id", *CHUNK_VALUES), "content", embedder),
+                embed_searchable(chunks.to(StructType.fromDDL(CHUNK_SCHEMA)), "content", embedder),
                 embedder=embedder.name,
                 dimension=embedder.dimension,
                 built_version=as_of_version,

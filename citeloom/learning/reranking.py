@@ -91,15 +91,18 @@ class Reranker:
         A model that lacks relevant or irrelevant examples scores by the negated distance.
         """
         judged = features.join(judged_pairs(labels), ["qid", "id"])
-        weights = np.zeros((n_folds, len(FEATURES)))
+        weights, learning = np.zeros((n_folds, len(FEATURES))), np.ones(n_folds, bool)
         with cached(judged.select(_fold(n_folds).alias("fold"), "relevant", *FEATURES)) as examples:
             for _ in range(_MAX_NEWTON_STEPS):
                 totals = _newton_terms(examples, weights)
                 gradients, counts = totals[:, -2] - _RIDGE * weights, totals[:, -1, :2]
                 hessians = totals[:, :-2] + _RIDGE * np.eye(len(FEATURES))
                 steps = np.linalg.solve(hessians, gradients[..., None])[..., 0]
-                weights = weights + steps
-                if 0.5 * np.sum(steps * gradients) <= _ENOUGH_GAIN_PER_PAIR * counts.sum():
+                weights[learning] += steps[learning]
+                # Each model stops by itself, so its own labels don't even set its step count.
+                gains = 0.5 * np.sum(steps * gradients, axis=1)
+                learning &= gains > _ENOUGH_GAIN_PER_PAIR * counts.sum(axis=1)
+                if not learning.any():
                     break
         weights[counts.min(axis=1) == 0] = 0
         return cls(weights)

@@ -65,7 +65,7 @@ class QuotingModel:
     concurrency: int = 1
 
     def reply(self, prompt: str | None, max_tokens: int) -> Reply:
-        """One cited line per sentence, taking first those that share the question's rare terms."""
+        """One cited line per sentence, first those with the question's long and rare terms."""
         context, marker, question = (prompt or "").rpartition(self.question_marker)
         if not marker:
             raise RejectedRequest("the prompt has no question")
@@ -86,8 +86,9 @@ class QuotingModel:
                 labels.setdefault(sentence.strip().rstrip("."), label)
         shared = {sentence: asked & distinct_terms(sentence) for sentence in labels}
         spread = Counter(term for terms in shared.values() for term in terms)
+        worth = {term: len(term) * math.log1p(len(shared) / n) for term, n in spread.items()}
         matching = [sentence for sentence, terms in shared.items() if terms]
-        matching.sort(key=lambda sentence: -math.fsum(1 / spread[t] for t in shared[sentence]))
+        matching.sort(key=lambda sentence: -math.fsum(map(worth.get, shared[sentence])))
         return [f"- {sentence} [{labels[sentence]}]" for sentence in matching]
 
 

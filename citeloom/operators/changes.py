@@ -65,7 +65,10 @@ def net_changes(chunks: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def chunk_history(chunks: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every state of every chunk, with the commits from and until which it held."""
+    """Every state of every chunk, with the commits from and until which it held.
+
+    Repeats are cut before the shuffle, so even a hot id's window holds one row per commit at most.
+    """
     initial = chunks.withColumn("deleted", F.lit(False))
     events = initial.unionByName(changes_per_commit(feed), allowMissingColumns=True)
     timeline = Window.partitionBy("id").orderBy(F.asc_nulls_first("commit_version"))

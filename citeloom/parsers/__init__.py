@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 
 from citeloom.parsers.markup import docx_paragraphs, html_file_sections, text_lines
-from citeloom.parsers.pdf import pdf_text_objects
+from citeloom.parsers.pdf import pdf_sections
 
 Parser = Callable[[bytes], Iterable[str]]
 Parsers = Mapping[str, Parser]
 
 DEFAULT_PARSERS: Parsers = {
-    "pdf": pdf_text_objects,
+    "pdf": pdf_sections,
     "docx": docx_paragraphs,
     "html": html_file_sections,
     "text": text_lines,

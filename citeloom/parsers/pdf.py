@@ -5,6 +5,7 @@ Anything else raises, so that a file is reported as unreadable instead of being
 
 from __future__ import annotations
 
+import io
 import re
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,10 @@ _CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 _LETTER_WIDTH = 0.45
 
 
+class UnsupportedPdf(ValueError):
+    """The file may well be sound, but it needs a full PDF library."""
+
+
 class PdfFile:
     """Finds the pages and streams of one file."""
 
@@ -40,11 +45,11 @@ class PdfFile:
         if b"/Encrypt" in self._trailer:
             raise ValueError("the PDF is encrypted")
         if re.search(rb"/Subtype\s*/Type0\b", content):
-            raise ValueError("the PDF uses composite fonts")
+            raise UnsupportedPdf("the PDF uses composite fonts")
 
     def _read_xref(self, start: int) -> bytes:
         if not self._content.startswith(b"xref", start):
-            raise ValueError("the PDF has no classic xref table")
+            raise UnsupportedPdf("the PDF has no classic xref table")
         end = self._content.index(b"startxref", start)
         table, _, trailer = self._content[start:end].partition(b"trailer")
         number = 0
@@ -80,7 +85,7 @@ class PdfFile:
             if encoding == b"Flate":
                 data = zlib.decompress(data)
             elif encoding != keeping:
-                raise ValueError(f"the PDF has a stream in {encoding.decode()} encoding")
+                raise UnsupportedPdf(f"the PDF has a stream in {encoding.decode()} encoding")
         return data
 
     def pages(self) -> Iterator[bytes]:
@@ -179,3 +184,16 @@ def pdf_text_objects(content: bytes) -> list[str]:
     """Each text object is a section, page by page and in the order in which it is drawn."""
     pdf = PdfFile(content)
     return [box.text for page in pdf.pages() for box in text_boxes(pdf.drawing(page))]
+
+
+def pdf_sections(content: bytes) -> list[str]:
+    """The text objects of a simple file. Others give their lines, if ``pypdf`` is installed."""
+    try:
+        return pdf_text_objects(content)
+    except UnsupportedPdf as unsupported:
+        try:
+            from pypdf import PdfReader
+        except ImportError:
+            raise unsupported from None
+    pages = PdfReader(io.BytesIO(content)).pages
+    return [line for page in pages for line in page.extract_text().split("\n")]

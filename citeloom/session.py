@@ -66,5 +66,5 @@ def ship_package(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     location = scratch_location(spark, package.name) + ".zip"
     storage.write_bytes(spark, location, buffer.getvalue())
-    spark.sparkContext.addPyFile(location)
+    spark.sparkContext.addPyFile(storage.as_uri(spark, location))
     _shipped_to.add(spark.sparkContext)

@@ -1,4 +1,26 @@
-"""The tables of a dataset folder, each stored as ``<name>.parquet``, and their schemas."""
+"""The tables of a dataset folder, each stored as ``<name>.parquet``, and their schemas.
+
+================  ===========================================================================
+raw_files         The files loaded so far, one row per ``path``
+file_drops        Later deliveries to the document folder; a path may arrive several times
+doc_sections      An outside parser's sections, not yet cleaned
+doc_chunks        The chunk table, as it stood before the first commit of ``chunk_changes``
+staged_chunks     Whole documents, freshly chunked; ``id`` is null unless the sender gave one
+chunk_changes     The change feed of the chunk table
+chunk_vectors     Vectors of the chunks from an outside embedding model
+questions         The log of questions asked, with vectors from that same model
+test_questions    A fixed set of questions for trying out search and answers
+search_hits       The candidates that a search service logged for ``questions``
+relevance_labels  People's grades for some of those hits: 0 useless, 1 related, 2 answers it
+chat_replies      The raw responses of a chat model, one row per call
+documents         Plain texts
+benchmark         Passages, some of which occur in ``documents`` word for word
+pages             Raw web pages
+================  ===========================================================================
+
+Logs may repeat rows and hold them in any order. Texts and vectors may be null or broken, and an id
+may point to a row that doesn't exist.
+"""
 
 from __future__ import annotations
 

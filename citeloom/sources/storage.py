@@ -21,6 +21,12 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString().rstrip("/")
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """Like ``qualify``, with spaces and other special characters escaped."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether there is a file or folder at ``location``."""
     file_system, path = _resolve(spark, location)

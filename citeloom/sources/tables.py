@@ -9,6 +9,7 @@ the newest row of each key win. A table has one writer at a time and any number
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -29,6 +30,8 @@ _KEY_OVERHEAD_BYTES = 24
 _STATE_FILE = "_state.json"
 _LOG_FIELDS = [StructField("deleted", BooleanType()), StructField("batch_no", LongType())]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableState:
@@ -165,28 +168,34 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, facts: dict[str, Any], replaces: bool) -> int:
         old = self.state()
-        new = replace(old, version=old.version + 1, facts={**old.facts, **facts})
         draft = storage.OwnFolder(self.spark, self.location)
         try:
-            written = self._write(rows, new.version, draft.location)
-            if old.highest and written["n_rows" if replaces else "n_deleted"]:
-                new = replace(
-                    new,
-                    overrides=[*old.overrides, new.version],
-                    override_key_bytes=old.override_key_bytes + written["key_bytes"],
-                    last_override=new.version,
-                )
-            raised = {
-                name: max(written[name], old.highest.get(name, written[name]))
-                for name in self._tracked
-                if written[name] is not None
-            }
+            written = self._write(rows, old.version + 1, draft.location)
+            new = replace(self._state_after(old, written, replaces), facts=old.facts | facts)
             if written["n_rows"] or new.facts != old.facts:
-                self._publish(draft, replace(new, highest={**old.highest, **raised}))
+                self._publish(draft, new)
         finally:
             draft.discard()
+        logger.info("wrote %d rows to %s", written["n_rows"], self.location)
         return written["n_rows"]
 
+    def _state_after(self, old: TableState, written: dict[str, Any], replaces: bool) -> TableState:
+        raised = {
+            name: max(written[name], old.highest.get(name, written[name]))
+            for name in self._tracked
+            if written[name] is not None
+        }
+        new = replace(old, version=old.version + 1, highest=old.highest | raised)
+        had_rows = bool(old.highest)
+        if not (had_rows and written["n_rows" if replaces else "n_deleted"]):
+            return new
+        return replace(
+            new,
+            overrides=[*old.overrides, new.version],
+            override_key_bytes=old.override_key_bytes + written["key_bytes"],
+            last_override=new.version,
+        )
+
     def _write(self, rows: DataFrame, version: int, location: str) -> dict[str, Any]:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         batch, written = observed(

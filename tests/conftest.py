@@ -17,13 +17,18 @@ settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def shared_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared") / "with a space"
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shared_folder):
     """A session that tries each task twice, so that tests can make a first attempt fail."""
     session = build_session(
         "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": f"file://{shared_folder}",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

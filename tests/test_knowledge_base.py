@@ -155,6 +155,8 @@ def test_the_command_line_refreshes_and_answers(spark, folder, questions, tmp_pa
         main(["--root", str(tmp_path / "base"), *map(str, arguments)])
         return capsys.readouterr().out
 
+    with pytest.raises(SystemExit, match="run refresh first"):
+        run("status")
     assert "unreadable file versions: 1\nchunks: 3\n" in run("refresh", folder)
     shown = run("show", "chunks", "--like", "pay%")
     assert PAY in shown and LEAVE not in shown

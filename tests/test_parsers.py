@@ -1,7 +1,9 @@
 """The default parsers and the page layout rule. All damaged files are made up for the tests."""
 
+import sys
 import zipfile
 import zlib
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 
 from citeloom.parsers.layout import Box, reading_order
 from citeloom.parsers.markup import docx_paragraphs, html_sections, text_lines
-from citeloom.parsers.pdf import PdfFile, pdf_text_objects
+from citeloom.parsers.pdf import PdfFile, UnsupportedPdf, pdf_sections, pdf_text_objects
 from citeloom.parsers.pdf_images import page_images
 from tests.support.files import docx_file, grey_image, paragraph, pdf_file, text_pdf
 
@@ -55,6 +57,19 @@ def test_a_damaged_pdf_is_refused_with_its_reason(content, reason):
         pdf_text_objects(content)
 
 
+def test_only_an_unsupported_pdf_goes_to_the_optional_library(monkeypatch):
+    newer = text_pdf("a").replace(b"\nxref\n", b"\n9 0 \n")
+    monkeypatch.setitem(sys.modules, "pypdf", None)
+    with pytest.raises(UnsupportedPdf):
+        pdf_sections(newer)
+
+    opened = SimpleNamespace(pages=[SimpleNamespace(extract_text=lambda: "one\ntwo")])
+    monkeypatch.setitem(sys.modules, "pypdf", SimpleNamespace(PdfReader=lambda file: opened))
+    assert pdf_sections(newer) == ["one", "two"]
+    with pytest.raises(ValueError, match="cut short"):
+        pdf_sections(newer[:-7])
+
+
 def test_a_scanned_page_gives_a_png_of_its_pixels():
     pdf = PdfFile(pdf_file(grey_image(b"\x01\x02\x03")))
     (image,) = page_images(pdf, next(pdf.pages()))

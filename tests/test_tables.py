@@ -2,7 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pytest
@@ -112,14 +112,14 @@ def test_named_tables_keep_their_rows_and_stream_each_once(spark, rows, tmp_path
         catalog.create_table(spark, "copied", "id bigint", str(tmp_path / "copied"))
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
+def test_scratch_tables_are_shared_and_a_scope_frees_only_its_own(spark, shared_folder):
     def file_of(stored):
-        return Path(urlparse(stored.inputFiles()[0]).path)
+        return Path(unquote(urlparse(stored.inputFiles()[0]).path))
 
     outside = file_of(scratch.materialize(spark.range(3)))
     with scratch.scratch_scope():
         inside = file_of(scratch.materialize(spark.range(3)))
-        assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert inside.is_relative_to(shared_folder)
     assert outside.exists() and not inside.exists()
 
 

@@ -53,6 +53,14 @@ def test_a_stopped_build_is_no_index_and_a_finished_one_stays(spark, build, log,
     assert rows_of(again.entries(), "id") == [(1,), (2,)]
 
 
+def test_a_table_without_chunk_numbers_can_be_indexed_and_synced(spark, tmp_path):
+    chunks = spark.createDataFrame(CHUNKS, CHUNK_SCHEMA).drop("chunk_no")
+    index = TextIndex.build(chunks, str(tmp_path), HashingEmbedder())
+    feed = spark.createDataFrame([(9, "b", 0, "badge", "insert", 1)], FEED_SCHEMA)
+    index.sync(feed.drop("chunk_no"))
+    assert rows_of(index.entries(), "id", "chunk_no") == [(1, None), (2, None), (9, None)]
+
+
 def test_equal_contents_in_one_batch_are_embedded_once_and_stay_separate(spark, log, tmp_path):
     copies = spark.createDataFrame([(key, "a", 0, "footer") for key in range(9)], CHUNK_SCHEMA)
     index = TextIndex.build(copies.coalesce(1), str(tmp_path / "index"), LoggingEmbedder(log))
