@@ -14,16 +14,16 @@ DISTANCE_DECIMALS = 6
 
 def vector_problem(dimension: int, vector: str = "embedding") -> Column:
     """Name the first reason why a vector can't be searched, or give null for a usable one."""
-    infinity = F.lit(float("inf")).cast("float")
     # Two passes without a lambda: NaN sorts above infinity, and a fruitless array_contains is
     # null instead of false if an element is null.
-    finite = (F.array_max(vector) < infinity) & ~F.array_contains(vector, -infinity)
-    return (
-        F.when(F.isnull(vector), "null_vector")
-        .when(F.size(vector) != dimension, "wrong_dimension")
-        .when(~finite.eqNullSafe(True), "not_finite")
-        .when(F.col(vector) == F.array_repeat(F.lit(0).cast("float"), dimension), "zero_vector")
-    )
+    finite = f"array_max({vector}) < float('inf') AND NOT array_contains({vector}, float('-inf'))"
+    return F.expr(f"""
+        CASE WHEN {vector} IS NULL THEN 'null_vector'
+            WHEN size({vector}) <> {dimension} THEN 'wrong_dimension'
+            WHEN ({finite}) IS NOT TRUE THEN 'not_finite'
+            WHEN {vector} = array_repeat(float(0), {dimension}) THEN 'zero_vector'
+        END
+    """)
 
 
 def usable(rows: DataFrame, dimension: int) -> DataFrame:

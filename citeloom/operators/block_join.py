@@ -72,8 +72,8 @@ def block_join(
     return query_tiles.cogroup(candidate_tiles).applyInArrow(match_blocks, schema)
 
 
-def _fill(rows: DataFrame, max_rows: int, max_bytes: int) -> Column:
-    """Aggregate how many blocks rows of scalars, strings and arrays of those fill."""
+def _fill(rows: DataFrame, max_rows: int, max_bytes: int) -> str:
+    """A SQL aggregate for how many blocks rows of scalars, strings and arrays of those fill."""
     sizes = [f"{8 * len(rows.columns)}L"]
     for field in rows.schema:
         is_array = isinstance(field.dataType, ArrayType)
@@ -81,7 +81,7 @@ def _fill(rows: DataFrame, max_rows: int, max_bytes: int) -> Column:
             sizes.append(f"octet_length(concat_ws('', `{field.name}`))")
         if is_array:
             sizes.append(f"4 * zeroifnull(array_size(`{field.name}`))")
-    return F.expr(f"greatest(count(*) / {max_rows}, sum({' + '.join(sizes)}) / {max_bytes})")
+    return f"greatest(count(*) / {max_rows}, sum({' + '.join(sizes)}) / {max_bytes})"
 
 
 def _match_in_place(
@@ -102,7 +102,8 @@ def _match_in_place(
 
 def _fill_by(rows: DataFrame, number: str, max_rows: int, max_bytes: int) -> np.ndarray:
     """How many blocks the rows of each cell or region fill. An index has a bounded cell count."""
-    numbers, fills = rows.groupBy(number).agg(_fill(rows, max_rows, max_bytes)).toArrow().columns
+    fill = F.expr(_fill(rows, max_rows, max_bytes))
+    numbers, fills = rows.groupBy(number).agg(fill).toArrow().columns
     return np.bincount(numbers.to_numpy(), fills.to_numpy(), minlength=1)
 
 

@@ -14,8 +14,8 @@ from citeloom.sources.scratch import materialize, observed
 _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
 _BUCKET_BITS = 48
 
-# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
-_ROW_BITS = 33
+# monotonically_increasing_id keeps a row's place within its task in the 33 lowest bits.
+_TASK, _PLACE = "shiftright(_serial, 33)", f"(_serial & {2**33 - 1})"
 
 
 def _widest_gap(taken: DataFrame, needed: int) -> int:
@@ -36,13 +36,11 @@ def fill_ids(rows: DataFrame, existing: DataFrame, highest_existing: int | None)
     """
     if "id" not in rows.columns:
         rows = rows.withColumn("id", F.lit(None).cast("bigint"))
-    task = F.shiftright("_serial", _ROW_BITS)
-    place = F.col("_serial").bitwiseAND((1 << _ROW_BITS) - 1)
     numbered, seen = observed(
         rows.withColumn("_serial", F.monotonically_increasing_id()),
-        last_task=F.max(task),
-        last_place=F.max(place),
-        highest_supplied=F.max("id"),
+        last_task=f"max({_TASK})",
+        last_place=f"max({_PLACE})",
+        highest_supplied="max(id)",
     )
     numbered = materialize(numbered)
     found = {name: value or 0 for name, value in seen.get.items()}
@@ -52,7 +50,7 @@ def fill_ids(rows: DataFrame, existing: DataFrame, highest_existing: int | None)
     first = max(highest_existing or 0, found["highest_supplied"], 0) + 1
     if first + needed > _HIGHEST_ID:
         first = _widest_gap(numbered.select("id").union(existing.select("id")), needed)
-    generated = task * ids_per_task + place + first
+    generated = F.expr(f"{_TASK} * {ids_per_task} + {_PLACE}") + first
     return numbered.withColumn("id", F.coalesce("id", generated)).drop("_serial")
 
 

@@ -13,10 +13,16 @@ from collections.abc import Iterator
 from citeloom.parsers.layout import Box
 
 _OBJECT_LINK = re.compile(rb"(\d+)\s+\d+\s+R")
+_OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj(.*?)(?:endobj|stream\r?\n)", re.DOTALL)
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
 _TOKEN = re.compile(
-    rb"\((?P<plain>[^()\\]*+)\)|(?P<literal>\()|<<|<(?P<hex>[0-9A-Fa-f\s]*+)>|%[^\r\n]*+"
-    rb"|/[^\s/\[\]()<>]*+|(?P<number>[-+]?[\d.]++)|(?P<operator>[A-Za-z'\"*]++)"
+    rb"""
+    [\s\[\]]*+ (?:
+        \( (?P<flat>(?:[^()\\]++|\\.)*+) \) | (?P<nested>\()
+      | (?P<operator>[A-Za-z'"*]++) | (?P<numbers>[-+\d.][-+\d.\s]*+)
+      | << | <(?P<hex>[0-9A-Fa-f\s]*+)> | %[^\r\n]*+ | /[^\s/\[\]()<>]*+ | .
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
 _STRING_MARK = re.compile(rb"[()]|\\.", re.DOTALL)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.DOTALL)
@@ -62,8 +68,7 @@ class PdfFile:
         return trailer
 
     def _locate(self, number: int) -> re.Match:
-        pattern = re.compile(rb"\s*(\d+)\s+\d+\s+obj(.*?)(?:endobj|stream\r?\n)", re.DOTALL)
-        found = pattern.match(self._content, self._offsets.get(number, 0))
+        found = _OBJECT.match(self._content, self._offsets.get(number, 0))
         if found is None or int(found[1]) != number:
             raise ValueError(f"object {number} of the PDF is missing")
         return found
@@ -131,16 +136,16 @@ def _literal_end(drawing: bytes, start: int) -> int:
 def _instructions(drawing: bytes) -> Iterator[tuple[bytes, list[bytes], list[bytes]]]:
     """Yield each operator with its number operands and its string operands."""
     numbers, strings, position = [], [], 0
-    while token := _TOKEN.search(drawing, position):
+    while token := _TOKEN.match(drawing, position):
         kind, position = token.lastgroup, token.end()
         if kind == "operator":
-            yield token[0], numbers, strings
+            yield token[kind], numbers, strings
             numbers, strings = [], []
-        elif kind == "number":
-            numbers.append(token[0])
-        elif kind == "plain":
-            strings.append(token[kind])
-        elif kind == "literal":
+        elif kind == "numbers":
+            numbers += token[kind].split()
+        elif kind == "flat":
+            strings.append(_ESCAPE.sub(_unescape, token[kind]))
+        elif kind == "nested":
             end = _literal_end(drawing, position)
             strings.append(_ESCAPE.sub(_unescape, drawing[position:end]))
             position = end + 1

@@ -110,9 +110,8 @@ class Assistant:
         commits, so that a stopped job loses only about ``answers_per_commit`` paid calls.
         """
         prompt = fill_template(self.template)
-        pending, size = observed(
-            _unanswered(questions, answers), n_rows=F.count("*"), n_tried=F.count_if("tried")
-        )
+        unanswered = _unanswered(questions, answers)
+        pending, size = observed(unanswered, n_rows="count(*)", n_tried="count_if(tried)")
         with scratch_scope():
             pending = materialize(pending)
             store = answers.merge if size.get["n_tried"] else answers.append

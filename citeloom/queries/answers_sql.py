@@ -63,6 +63,13 @@ LEFT JOIN placed a ON a.url = h.url AND a.place - 1 = h.chunk_no
 
 PROMPTS = f"SELECT qid, {_PROMPT} AS prompt FROM ({CONTEXTS})"
 
+ECHOED_QUESTIONS = f"""
+SELECT qid, if(len(words) > 0, array_to_string(words[:200], ' '), NULL) AS content,
+    CASE WHEN len(words) > 200 THEN 'length' WHEN len(words) > 0 THEN 'stop' END AS finish_reason,
+    content IS NULL AS failed, if(failed, 'RejectedRequest: the prompt has no words', NULL) AS error
+FROM (SELECT DISTINCT qid, {words_of("question")} AS words FROM questions)
+"""
+
 RESPONSE_OUTCOMES = f"""
 SELECT qid, attempt, outcome, answer, finish_reason, error_code FROM ({PARSED_RESPONSES})
 """

@@ -64,7 +64,7 @@ def load_new_files(
     listing = files.selectExpr("path", "length", f"{_LISTING_KEY} AS key").coalesce(cores)
     unknown = listing.join(raw.read(), "path", "left_anti")
     with scratch_scope():
-        unknown, size = observed(unknown, n_files=F.count("*"), n_bytes=F.sum("length"))
+        unknown, size = observed(unknown, n_files="count(*)", n_bytes="sum(length)")
         new = materialize(unknown)
         if size.get["n_files"] == 0:
             return 0

@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.sources.storage import OwnFolder
@@ -63,16 +63,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.location)
 
 
-def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next write of the rows computes on the way, at no extra pass."""
+def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+    """Attach SQL aggregates that the next write of the rows computes in the same pass."""
     observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
+    named = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
     return rows.observe(observation, *named), observation
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also return the number of rows."""
-    rows, seen = observed(rows, n_rows=F.count("*"))
+    rows, seen = observed(rows, n_rows="count(*)")
     return materialize(rows), seen.get["n_rows"]
 
 

@@ -26,7 +26,7 @@ ANY_FILE_AGE = "36500d"
 
 MAX_BROADCAST_KEY_BYTES = 64 << 20
 
-_KEY_OVERHEAD_BYTES = 24
+_KEY_OVERHEAD = 24
 _STATE_FILE = "_state.json"
 _LOG_FIELDS = [StructField("deleted", BooleanType()), StructField("batch_no", LongType())]
 
@@ -200,10 +200,10 @@ class StoredTable:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         batch, written = observed(
             rows.withColumns({"deleted": deleted, "batch_no": F.lit(version)}).to(self._log_schema),
-            n_rows=F.count("*"),
-            n_deleted=F.count_if("deleted"),
-            key_bytes=F.sum(F.octet_length(F.concat_ws("", *self.key)) + _KEY_OVERHEAD_BYTES),
-            **{name: F.max(name) for name in self._tracked},
+            n_rows="count(*)",
+            n_deleted="count_if(deleted)",
+            key_bytes=f"sum(octet_length(concat_ws('', {', '.join(self.key)})) + {_KEY_OVERHEAD})",
+            **{name: f"max({name})" for name in self._tracked},
         )
         batch.write.parquet(location)
         return written.get

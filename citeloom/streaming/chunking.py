@@ -41,9 +41,9 @@ def chunk_new_files(
         )
         parsed, seen = observed(
             chunk_files(versions, rule, parsers),
-            oldest_version=F.min("raw_batch_no"),
-            n_failed=F.count("error"),
-            n_chunks=F.count("content"),
+            oldest_version="min(raw_batch_no)",
+            n_failed="count(error)",
+            n_chunks="count(content)",
         )
         parsed = chunks.with_new_ids(parsed)
         if seen.get["n_failed"]:

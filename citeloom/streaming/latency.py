@@ -48,10 +48,10 @@ def track_latency(
 
     def match(batch: DataFrame) -> None:
         seen_version = events.state().version
-        batch, span = observed(batch, first=F.min("micros"), last=F.max("micros"))
+        batch, span = observed(batch, earliest="min(micros)", latest="max(micros)")
         if not events.append(batch):
             return
-        first, last = span.get["first"], span.get["last"]
+        first, last = span.get["earliest"], span.get["latest"]
         nearby = events.read().where(F.col("micros").between(first - wait, last + wait))
         touched = events.log(after=seen_version).select("qid").distinct()
         asked = nearby.where(f"NOT is_reply AND micros <= {last}").select("qid", "micros")

@@ -51,6 +51,7 @@ STATED_IN_SQL = {
     answers.build_context: answers_sql.CONTEXTS,
     answers.widen_hits: answers_sql.WIDENED_HITS,
     answers.render_prompt: answers_sql.PROMPTS,
+    answers.generate: answers_sql.ECHOED_QUESTIONS,
     answers.parse_output: answers_sql.RESPONSE_OUTCOMES,
     answers.check_citations: answers_sql.CITATION_VERDICTS,
     answers.rag_answer: answers_sql.TEST_ANSWERS,
