@@ -9,6 +9,9 @@ from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.operators.ordering import running_totals
 from citeloom.operators.relational import top_per_group
 
+# Beyond these, a sum of gains depends on the order of its terms and could exceed its ideal.
+_DECIMALS = 12
+
 
 def judged_pairs(labels: DataFrame) -> DataFrame:
     """Each graded pair's highest ``grade``, and whether that makes it ``relevant``."""
@@ -44,7 +47,7 @@ def graded_quality(hits: DataFrame, labels: DataFrame, k: int = DEFAULT_HITS) ->
             "n_relevant",
             F.zeroifnull(F.col("n_found") / F.col("n_relevant")).alias("recall"),
             F.zeroifnull(1 / F.col("first_rank")).alias("reciprocal_rank"),
-            F.least(F.zeroifnull(F.col("gain") / F.col("ideal_gain")), F.lit(1.0)).alias("ndcg"),
+            F.round(F.zeroifnull(F.col("gain") / F.col("ideal_gain")), _DECIMALS).alias("ndcg"),
         )
     )
 

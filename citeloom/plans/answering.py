@@ -21,6 +21,7 @@ from citeloom.models.embedders import Embedder
 from citeloom.operators.embedding import embed_questions
 from citeloom.operators.hits import build_context, fetch_chunks, top_hits
 from citeloom.operators.neighbours import DEFAULT_HITS
+from citeloom.operators.relational import by_key
 from citeloom.operators.replies import generate, logged_answers
 from citeloom.sources.scratch import materialize, observed, scratch_scope
 from citeloom.sources.tables import StoredTable
@@ -52,7 +53,7 @@ def cell_retriever(
 
     def retrieve(questions: DataFrame, k: int) -> DataFrame:
         if embedder is not None:
-            questions = materialize(embed_questions(questions, embedder))
+            questions = materialize(embed_questions(by_key(questions, "qid"), embedder))
         return fetch_chunks(index.search(usable(questions, index.dimension), k, n_probe), chunks)
 
     return retrieve

@@ -83,8 +83,8 @@ WITH relevant AS (
 )
 SELECT qid, count(*)::INTEGER AS n_relevant, count(rank) / count(*) AS recall,
     coalesce(1 / min(rank), 0) AS reciprocal_rank,
-    coalesce(sum(grade / log2(rank + 1)), 0)
-        / sum(grade / log2(ideal_rank + 1)) FILTER (ideal_rank <= 4) AS ndcg
+    round(coalesce(sum(grade / log2(rank + 1)), 0)
+        / sum(grade / log2(ideal_rank + 1)) FILTER (ideal_rank <= 4), 12) AS ndcg
 FROM relevant LEFT JOIN ({TOP_HITS}) USING (qid, id) GROUP BY qid
 """
 

@@ -15,9 +15,11 @@ PDF_FILES = "*.pdf"
 MAX_PICKED_FILES = 20_000
 
 _BYTES_PER_TASK = 128 << 20
+_MAX_LISTED_HOURS = 20_000
 
 # Spark applies conditions on the file metadata to the listing, before it opens any file.
-_LISTING_KEY = "md5(_metadata.file_path)"
+_FILE_KEY = "md5(_metadata.file_path)"
+_FILE_HOUR = "unix_seconds(_metadata.file_modification_time) DIV 3600"
 
 
 def raw_table(spark: SparkSession, location: str) -> StoredTable:
@@ -57,28 +59,35 @@ def load_new_files(
 
     The table itself is the record of what is loaded, so a stopped load can simply be run again.
     The listing is compared with the table first. Up to ``max_picked_files`` new files are then
-    picked from it, so that no other file is opened; more are found by reading the whole folder.
+    picked from it, so that no other file is opened. More are narrowed down by the hours in which
+    they were modified, however long ago.
     """
     files = scan_files(raw.spark, folder, pattern, recursive)
     cores = raw.spark.sparkContext.defaultParallelism
-    listing = files.selectExpr("path", "length", f"{_LISTING_KEY} AS key").coalesce(cores)
-    unknown = listing.join(raw.read(), "path", "left_anti")
+    listing = files.selectExpr("path", "length", f"{_FILE_KEY} AS key", f"{_FILE_HOUR} AS hour")
+    unknown = listing.coalesce(cores).join(raw.read(), "path", "left_anti")
     with scratch_scope():
         unknown, size = observed(unknown, n_files="count(*)", n_bytes="sum(length)")
         new = materialize(unknown)
         if size.get["n_files"] == 0:
             return 0
         if raw.state().version > 0:
-            files = _only(files, new, by_listing=size.get["n_files"] <= max_picked_files)
+            few = size.get["n_files"] <= max_picked_files
+            files = _picked(files, new) if few else _narrowed(files, new)
         # A scan gives each task few files however small they are, which would scatter the table.
         return raw.append(files.coalesce(max(cores, size.get["n_bytes"] // _BYTES_PER_TASK)))
 
 
-def _only(files: DataFrame, wanted: DataFrame, by_listing: bool) -> DataFrame:
-    if not by_listing:
-        return files.join(wanted, "path", "left_semi")
-    keys = ", ".join(f"'{row.key}'" for row in wanted.select("key").collect())
-    return files.where(f"{_LISTING_KEY} IN ({keys})")
+def _picked(files: DataFrame, few_new: DataFrame) -> DataFrame:
+    keys = ", ".join(f"'{row.key}'" for row in few_new.select("key").collect())
+    return files.where(f"{_FILE_KEY} IN ({keys})")
+
+
+def _narrowed(files: DataFrame, new: DataFrame) -> DataFrame:
+    hours = [str(row.hour) for row in new.select("hour").distinct().take(_MAX_LISTED_HOURS + 1)]
+    if len(hours) <= _MAX_LISTED_HOURS:
+        files = files.where(f"{_FILE_HOUR} IN ({', '.join(hours)})")
+    return files.join(new, "path", "left_semi")
 
 
 def latest_arrivals(deliveries: DataFrame) -> DataFrame:

@@ -47,12 +47,14 @@ def test_each_path_is_loaded_once(spark, tmp_path, max_picked_files):
     assert [row.path for row in preview(raw, 2, [F.desc("length")]).collect()] == ["b.pdf", "a.pdf"]
 
 
-def test_a_later_load_opens_only_the_new_files(spark, tmp_path):
+@pytest.mark.parametrize("max_picked_files", [MAX_PICKED_FILES, 0])
+def test_a_later_load_opens_only_the_new_files(spark, tmp_path, max_picked_files):
     raw = raw_table(spark, str(tmp_path / "raw"))
-    load_new_files(raw, write_files(tmp_path / "files", {"old.pdf": b"old"}))
+    folder = write_files(tmp_path / "files", {"old.pdf": b"old"})
+    os.utime(f"{folder}/old.pdf", (0, 0))
+    load_new_files(raw, folder)
     # A wrong checksum, made up for the test, makes any further read of the old file fail.
-    trap = {".old.pdf.crc": b"crc\0\0\0\2\0\0\0\0\0", "new.pdf": b"new"}
-    folder = write_files(tmp_path / "files", trap)
-    assert load_new_files(raw, folder) == 1
+    write_files(tmp_path / "files", {".old.pdf.crc": b"crc\0\0\0\2\0\0\0\0\0", "new.pdf": b"new"})
+    assert load_new_files(raw, folder, max_picked_files=max_picked_files) == 1
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         scan_files(spark, folder).collect()
