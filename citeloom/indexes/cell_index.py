@@ -32,6 +32,16 @@ def _in_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     return placed.hint("rebalance", "cell").sortWithinPartitions("cell")
 
 
+def _without_surplus_copies(entries: DataFrame, cells: list[int], k: int) -> DataFrame:
+    """Thin out ``cells`` to ``k`` of each equal vector. Ties go to lower ids, so no hit is lost."""
+    if not cells:
+        return entries
+    chosen = F.col("cell").isin(cells)
+    marked = entries.where(chosen).withColumn("copy", fingerprint("embedding"))
+    thinned = top_per_group(marked, ["cell", "copy"], ["id"], k).drop("copy", "rank")
+    return entries.where(~chosen).unionByName(thinned)
+
+
 def _search_cells(
     queries: DataFrame, entries: DataFrame, cells: Column, k: int, differing_in: str | None = None
 ) -> DataFrame:
@@ -54,7 +64,7 @@ class CellIndex:
             raise FileNotFoundError(f"there is no finished index at {location}")
         self.dimension = facts["dimension"]
         self.centroids = load_centroids(spark, f"{location}/centroids")
-        self._mapped: tuple[int, CellMap] | None = None
+        self._cell_maps: dict[int, CellMap] = {}
 
     @classmethod
     def build(
@@ -112,13 +122,18 @@ class CellIndex:
         Distances are exact. A higher ``n_probe`` finds more of the true hits and costs more work;
         with as many probes as cells the search is exact. By default each query gets its own number.
         """
-        version = self.table.state().version
-        entries = self.entries()
-        if self._mapped is None or self._mapped[0] != version:
-            self._mapped = version, CellMap.of(entries, self.centroids)
-        cells = self._mapped[1].cells_to_probe(k, n_probe)
+        cell_map = self._cell_map()
+        entries = _without_surplus_copies(self.entries(), cell_map.crowded_cells(), k)
+        cells = cell_map.cells_to_probe(k, n_probe)
         return _search_cells(queries.select("qid", "embedding"), entries, cells, k)
 
+    def _cell_map(self) -> CellMap:
+        """The summary of the cells, which is made again only after the index has changed."""
+        version = self.table.state().version
+        if version not in self._cell_maps:
+            self._cell_maps = {version: CellMap.of(self.entries(), self.centroids)}
+        return self._cell_maps[version]
+
 
 def nearest_in_other_groups(
     vectors: DataFrame,

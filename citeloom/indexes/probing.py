@@ -22,6 +22,8 @@ from citeloom.learning.clustering import ranked_centres
 MIN_PROBES = 8
 REACH = 1.5
 
+_CROWDING = 8
+
 
 def max_probes(n_cells: int) -> int:
     """The most cells that a query probes by default: an ever smaller share of a larger index."""
@@ -30,7 +32,7 @@ def max_probes(n_cells: int) -> int:
 
 @dataclass(frozen=True)
 class CellMap:
-    """The cells that hold any vector, with their ``centres``.
+    """The cells that hold any vector, with their ``centres`` and ``sizes``.
 
     With a ``group`` column, ``is_owned`` marks the cells that hold only one of its values, and
     ``owners`` has the hash of that value.
@@ -38,6 +40,7 @@ class CellMap:
 
     cells: np.ndarray
     centres: np.ndarray
+    sizes: np.ndarray
     group: str | None
     owners: np.ndarray
     is_owned: np.ndarray
@@ -47,9 +50,14 @@ class CellMap:
         """Summarise an index's entries into one row per cell."""
         owner = F.xxhash64(group) if group else F.lit(0)
         has_one_owner = (F.min(owner) == F.max(owner)) & F.lit(group is not None)
-        summary = entries.groupBy("cell").agg(F.min(owner), has_one_owner).toArrow().sort_by("cell")
-        cells, owners, is_owned = (column.to_numpy() for column in summary.columns)
-        return cls(cells, centroids[cells].astype(np.float32), group, owners, is_owned)
+        summary = entries.groupBy("cell").agg(F.count("*"), F.min(owner), has_one_owner)
+        columns = summary.toArrow().sort_by("cell").columns
+        cells, sizes, owners, is_owned = (column.to_numpy() for column in columns)
+        return cls(cells, centroids[cells].astype(np.float32), sizes, group, owners, is_owned)
+
+    def crowded_cells(self) -> list[int]:
+        """The cells of many times the mean size, as copies of one vector make them."""
+        return self.cells[self.sizes * len(self.sizes) > _CROWDING * self.sizes.sum()].tolist()
 
     def cells_to_probe(self, k: int, n_probe: int | None = None) -> Column:
         """The cells to search for a query's ``embedding``: ``n_probe``, or as many as it needs.

@@ -13,6 +13,7 @@ from citeloom.functions.text import cited_labels, source_label
 from citeloom.models.calls import Retries, describe
 from citeloom.models.chat import MAX_REPLY_TOKENS, ChatModel
 from citeloom.operators.relational import first_per_group
+from citeloom.session import unless_set
 
 _REPLY_FIELDS = ("content", "finish_reason", "error")
 
@@ -87,7 +88,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "completion_tokens": _field("usage.completion_tokens", "BIGINT"),
     }
     # A generator parses each body once, however many fields and filters use it.
-    parsed = responses.withColumn("_sound", F.explode_outer(_sound_body()))
+    with unless_set(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        parsed = responses.withColumn("_sound", F.explode_outer(_sound_body()))
     return parsed.withColumns(fields).drop("http_status", "body", "_sound")
 
 

@@ -9,11 +9,12 @@ from citeloom.operators.chunking import ChunkRule, chunk_files
 from citeloom.operators.relational import lookup_join, spread
 from citeloom.parsers import Parsers
 from citeloom.sources.chunk_table import ChunkTable, FailureTable
-from citeloom.sources.scratch import materialize, observed
+from citeloom.sources.scratch import materialize, materialize_and_count, observed
 from citeloom.sources.tables import StoredTable
 from citeloom.streaming.drain import drain
 
-MAX_BYTES_PER_BATCH = 1 << 40
+# A batch commits about ten minutes of parsing, which is all that a stopped job loses.
+BATCH_BYTES_PER_CORE = 2 << 30
 
 
 def chunk_new_files(
@@ -23,7 +24,7 @@ def chunk_new_files(
     checkpoint: str,
     rule: ChunkRule,
     parsers: Parsers | None = None,
-    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
+    batch_bytes_per_core: int = BATCH_BYTES_PER_CORE,
 ) -> None:
     """Parse and chunk the rows that entered the raw table since the last run, then stop.
 
@@ -54,16 +55,23 @@ def chunk_new_files(
             cut = parsed.where(F.isnotnull("content"))
             chunks.append(cut if all_new else _reconcile(cut, chunks.read()))
 
-    drain(raw.read_stream(max_bytes_per_batch).where("NOT deleted"), checkpoint, store)
+    batch_bytes = batch_bytes_per_core * raw.spark.sparkContext.defaultParallelism
+    drain(raw.read_stream(batch_bytes).where("NOT deleted"), checkpoint, store)
 
 
 def _reconcile(cut: DataFrame, stored: DataFrame) -> DataFrame:
     """The inserts and deletes that leave each file in ``cut`` with its newest version only."""
-    arriving = materialize(cut.groupBy("url").agg(F.max("raw_batch_no").alias("arriving")))
-    held = materialize(stored.select("id", "url", "chunk_no", "raw_batch_no").join(arriving, "url"))
+    versions = cut.groupBy("url").agg(
+        F.min("raw_batch_no").alias("earliest"), F.max("raw_batch_no").alias("arriving")
+    )
+    versions, seen = observed(versions, n_superseded="count_if(earliest < arriving)")
+    arriving = materialize(versions).drop("earliest")
+    held, n_held = materialize_and_count(stored.drop("content", "batch_no").join(arriving, "url"))
+    if n_held == 0 and seen.get["n_superseded"] == 0:
+        return cut
+
     up_to_date = held.where("raw_batch_no >= arriving").select("url").distinct()
     advancing = arriving.join(up_to_date, "url", "left_anti")
-
     inserts = lookup_join(cut, advancing, "url").where("raw_batch_no = arriving")
     deletes = held.where("zeroifnull(raw_batch_no) < arriving")
     return inserts.withColumn("deleted", F.lit(False)).unionByName(

@@ -85,6 +85,7 @@ _BODIES = [
     reply_body("closed early") + "]",
     f"[{reply_body('in a list')}]",
     " \n" + reply_body("padded") + "\n",
+    '{"id": 1, "id": 1, ' + reply_body("with a repeated key")[1:],
     '{"choices": []}',
     '{"choices": {"0": 1}}',
     '{"error": {"code": "rate_limit"}}',

@@ -105,6 +105,19 @@ def test_only_hard_or_popular_queries_probe_many_cells_and_none_probes_most(spar
     assert probed["easy"][0] == 7
 
 
+def test_a_cell_full_of_copies_gives_its_lowest_ids_also_after_deletes(spark, tmp_path):
+    def hit_ids():
+        return [key for _, key in rows_of(index.search(query), "rank", "id")]
+
+    rows = [(key, [1.0, float(key % 2 * key)]) for key in range(100, 1000)]
+    index = CellIndex.build(spark.createDataFrame(rows, VECTOR_SCHEMA), str(tmp_path), 2)
+    query = spark.createDataFrame([(0, [1.0, 0.5])], "qid bigint, embedding array<float>")
+    assert len(CellMap.of(index.entries(), index.centroids).crowded_cells()) == 1
+    assert hit_ids() == [100, 102, 104, 106]
+    index.update(spark.createDataFrame([(102, None)], VECTOR_SCHEMA))
+    assert hit_ids() == [100, 104, 106, 108]
+
+
 def test_updating_the_cells_equals_building_them_anew(spark, tmp_path):
     def build(name, rows):
         vectors = spark.createDataFrame(rows, VECTOR_SCHEMA)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from citeloom.indexes.text_index import TextIndex
 from citeloom.models.embedders import HashingEmbedder
 from citeloom.plans.answering import Assistant, answer_table
+from citeloom.plans.knowledge_base import KnowledgeBase, Locations
 from citeloom.queries import indexing_sql
 from citeloom.queries.inputs import Dataset
-from citeloom.sources.datasets import CHUNK_SCHEMA, follow_folder
+from citeloom.sources.datasets import CHUNK_SCHEMA, RAW_SCHEMA, follow_folder
 from citeloom.streaming.answers import answer_arrivals
+from citeloom.streaming.chunking import BATCH_BYTES_PER_CORE, chunk_new_files
 from citeloom.streaming.drain import drain
 from citeloom.streaming.index_sync import follow_changes
 from citeloom.streaming.latency import latency_table, track_latency
@@ -70,6 +72,20 @@ def test_with_an_interval_a_stream_also_takes_what_arrives_later(deliver, checkp
     assert seen == [(1, "a"), (2, "b")]
 
 
+@pytest.mark.parametrize("batch_bytes_per_core", [1, BATCH_BYTES_PER_CORE])
+def test_only_the_newest_version_of_a_file_stays_chunked(spark, tmp_path, batch_bytes_per_core):
+    def files(**texts):
+        rows = [(path, START, len(text), text.encode()) for path, text in texts.items()]
+        return spark.createDataFrame(rows, RAW_SCHEMA)
+
+    base = KnowledgeBase(spark, Locations.under(str(tmp_path)))
+    base.raw.append(files(a="old", b="other"))
+    base.raw.merge(files(a="new"))
+    tables = (base.raw, base.chunks, base.failures, base.locations.checkpoint)
+    chunk_new_files(*tables, base.rule, batch_bytes_per_core=batch_bytes_per_core)
+    assert rows_of(base.chunks.read(), "url", "content") == [("a", "new"), ("b", "other")]
+
+
 def test_changes_that_arrive_newest_first_give_the_index_of_one_sync(
     spark, odd_data, deliver, checkpoint
 ):
