@@ -12,19 +12,11 @@ from citeloom.functions.pairs import distance_slabs
 from citeloom.functions.vectors import fingerprint, usable
 from citeloom.learning.clustering import nearest_cell, nearest_cells, rough_centroids
 from citeloom.operators.block_join import BlockLimits, block_join
+from citeloom.operators.components import connected_components, merge_labels
 from citeloom.operators.relational import first_per_group, lookup_join
 from citeloom.sources.scratch import materialize
 
 
-def _merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Unite the sets of each pair of nodes. A node's label is the lowest node of its set."""
-    while (apart := labels[left] != labels[right]).any():
-        left, right = labels[left[apart]], labels[right[apart]]
-        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
-        while ((shortcut := labels[labels]) != labels).any():
-            labels[:] = shortcut
-
-
 def _spanning_links(queries: pa.Table, candidates: pa.Table, radius: float) -> pa.Table:
     """Link each vector of two blocks to the lowest one that close pairs in them lead to.
 
@@ -36,43 +28,11 @@ def _spanning_links(queries: pa.Table, candidates: pa.Table, radius: float) -> p
     labels = np.arange(len(nodes))
     for rows, columns, distances in distance_slabs(queries, candidates):
         i, j = np.nonzero(distances <= radius)
-        _merge_labels(labels, query_nodes[rows[i]], candidate_nodes[columns[j]])
+        merge_labels(labels, query_nodes[rows[i]], candidate_nodes[columns[j]])
     linked = labels != np.arange(len(nodes))
     return pa.table({"node": nodes[linked], "parent": nodes[labels[linked]]})
 
 
-def _star_step(links: DataFrame) -> DataFrame:
-    """One small-star and one large-star step. Every link keeps ``parent`` below ``node``."""
-    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    hooked = lookup_join(links, lowest, "node").selectExpr(
-        "if(parent = lowest, node, parent) AS node", "lowest AS parent"
-    )
-    above = hooked.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("lowest"))
-    lifted = lookup_join(hooked, above, "parent", "left")
-    return lifted.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Tell whether each node has one parent at most, and no parent has a parent."""
-    ends = links.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "node"))
-    roles = ends.groupBy("node").agg(
-        F.count("*").alias("n_links"), F.min("is_parent").alias("is_root")
-    )
-    return roles.where("n_links > 1 AND is_root = 0").isEmpty()
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Reduce links from ``node`` to a lower ``parent`` until each parent is its component's lowest.
-
-    Star contraction (Kiveris et al., 2014) needs few steps even for long chains, and uses only
-    partial aggregates and splittable joins, so one giant component is shared among all tasks.
-    """
-    links = materialize(links.distinct())
-    while not _are_stars(links):
-        links = materialize(_star_step(links))
-    return links
-
-
 def group_similar(
     questions: DataFrame,
     dimension: int,

@@ -8,7 +8,8 @@ from citeloom.indexes.compressed_index import CompressedIndex
 from citeloom.indexes.probing import CellMap
 from citeloom.learning.topic_embedder import TopicEmbedder
 from citeloom.operators.block_join import BlockLimits
-from citeloom.operators.grouping import connected_components, group_similar
+from citeloom.operators.components import connected_components
+from citeloom.operators.grouping import group_similar
 from citeloom.queries import changes, search, search_sql
 from citeloom.queries.inputs import Dataset
 from tests.support import brute_force
