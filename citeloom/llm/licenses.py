@@ -6,6 +6,7 @@ may come from, and the share of a template's shingles that stand around that win
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
