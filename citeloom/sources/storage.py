@@ -6,6 +6,8 @@ Everything goes through the Hadoop file system API, so a location is any URI tha
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -103,3 +105,17 @@ class OwnFolder:
         file_system, path = _resolve(self._spark, self.location)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+
+
+@contextmanager
+def new_folder(spark: SparkSession, location: str) -> Iterator[str]:
+    """Give a draft folder to fill. It becomes ``location`` only if the block ends without error."""
+    if exists(spark, location):
+        raise FileExistsError(f"{location} exists already")
+    parent, _, name = qualify(spark, location).rpartition("/")
+    draft = OwnFolder(spark, parent)
+    try:
+        yield draft.location
+        draft.publish(name)
+    finally:
+        draft.discard()
