@@ -10,10 +10,21 @@ embeddings  ``vec_id`` and ``embedding``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.llm import licenses, packing, sharding, token_files, top_k
+from citeloom.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    near_duplicates,
+    packing,
+    sharding,
+    token_files,
+    top_k,
+    toxicity,
+)
 from citeloom.llm.tokens import TokenVocabulary, ids_checksum, vocabulary_file
 from citeloom.operators.relational import spread
 from citeloom.sources.scratch import scratch_location
@@ -38,6 +49,27 @@ def training_vocabulary() -> TokenVocabulary:
     return TokenVocabulary(vocabulary_file("word_bpe_49k.json"), end_id=2)
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def _held_out_from_classifiers() -> Column:
+    return _in_fold(0, 5).alias("held_out")
+
+
+def learn_languages(spark: SparkSession, data_dir: str) -> language_id.LanguageIdentifier:
+    """Learn the languages from four fifths of the documents."""
+    examples = read_documents(spark, data_dir).where(~_held_out_from_classifiers())
+    pieces = language_id.read_pieces(vocabulary_file("piece_bpe_32k.model"))
+    return language_id.train_language_identifier(examples, pieces)
+
+
+def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityTagger:
+    """Learn a toxicity tagger from four fifths of the labels."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_from_classifiers())
+    return toxicity.train_tagger(read_table(spark, data_dir, "documents"), labels)
+
+
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each common license that a document states."""
     return licenses.scan_licenses(read_documents(spark, data_dir))
@@ -53,6 +85,35 @@ def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.withColumnsRenamed({"qid": "query_id", "id": "vec_id"})
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, by five-word shingles and a similarity of 0.8."""
+    return near_duplicates.find_near_duplicates(read_documents(spark, data_dir)).drop("n_rows")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, and whether it was held out from learning."""
+    model = learn_languages(spark, data_dir)
+    predicted = language_id.identify_languages(read_documents(spark, data_dir), model)
+    return predicted.select("doc_id", _held_out_from_classifiers(), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of six sevenths of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, 7)
+    location = scratch_location(spark, "ngrams")
+    model = language_model.train_language_model(docs.where(~held_out), location)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_training_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in shards of equal row counts and equal mixtures of sources."""
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -74,6 +135,12 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds a benchmark item, even with other values in it."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contamination(read_documents(spark, data_dir), benchmark)
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files, and describe each as it is read back from them."""
     vocabulary, location = training_vocabulary(), scratch_location(spark, "tokens")
@@ -104,3 +171,16 @@ def describe_packing(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of at most 4,096 ids, without padding."""
     return describe_packing(read_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and its offending characters as a list like "4-9 31-36"."""
+    tagger = learn_toxicity(spark, data_dir)
+    ranges = F.transform("spans", lambda span: F.concat_ws("-", span["start"], span["end"]))
+    return toxicity.score_toxicity(read_documents(spark, data_dir), tagger).select(
+        "doc_id",
+        _held_out_from_classifiers(),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(ranges, " ").alias("offsets"),
+    )

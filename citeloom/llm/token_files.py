@@ -152,28 +152,20 @@ def write_token_files(
     ``doc_id`` come first. Other columns are ignored. No rows give a folder without blocks.
     """
     spark, width = docs.sparkSession, vocabulary.dtype.itemsize
-    if storage.exists(spark, location):
-        raise FileExistsError(f"{location} exists already")
-    parent, _, name = storage.qualify(spark, location).rpartition("/")
-    draft = storage.OwnFolder(spark, parent)
-    try:
-        with scratch_scope():
-            tokenized = _tokenized(docs, vocabulary)
-            table = _frequency_table(tokenized, vocabulary.size)
-            frequencies = table.frequencies.astype("<u4").tobytes()
-            storage.write_bytes(spark, f"{draft.location}/{_FREQUENCIES}", frequencies)
-
-            order = ["doc_id", "tie"]
-            ordered = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
-            ordered = ordered.selectExpr("doc_id", "ids", f"length(ids) DIV {width} AS n_tokens")
-            folder = storage.as_uri(spark, draft.location)
-            written = _write_blocks(ordered, table, folder, block_tokens * width, blocks_per_file)
-            index = running_totals(materialize(written), ["file", "offset"], end="n_tokens").rows
-            index = index.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end")
-            index.write.parquet(f"{draft.location}/index")
-        draft.publish(name)
-    finally:
-        draft.discard()
+    with storage.new_folder(spark, location) as draft, scratch_scope():
+        tokenized = _tokenized(docs, vocabulary)
+        table = _frequency_table(tokenized, vocabulary.size)
+        frequencies = table.frequencies.astype("<u4").tobytes()
+        storage.write_bytes(spark, f"{draft}/{_FREQUENCIES}", frequencies)
+
+        order = ["doc_id", "tie"]
+        ordered = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered = ordered.selectExpr("doc_id", "ids", f"length(ids) DIV {width} AS n_tokens")
+        folder = storage.as_uri(spark, draft)
+        written = _write_blocks(ordered, table, folder, block_tokens * width, blocks_per_file)
+        index = running_totals(materialize(written), ["file", "offset"], end="n_tokens").rows
+        index = index.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end")
+        index.write.parquet(f"{draft}/index")
 
 
 def read_token_files(
