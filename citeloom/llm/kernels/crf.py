@@ -13,7 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_EXPONENT = 40.0
+# A word of a higher emission is tagged 1 with certainty, as far as a float can tell.
+_CERTAIN_EMISSION = 120.0
+_MAX_COUPLING = 40.0
 _MAX_STEPS = 2_000
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
@@ -41,6 +43,13 @@ def _odds_so_far(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
     return odds * _chain_values(np.ones(len(odds)), links * odds, odds)
 
 
+def _coupled(offsets: np.ndarray) -> np.ndarray:
+    """Tell for each word, and for the end, whether it follows a word of its own sequence."""
+    coupled = np.ones(offsets[-1] + 1, bool)
+    coupled[offsets] = False
+    return coupled
+
+
 class Posterior(NamedTuple):
     """Each word's chance of tag 1, the expected number of such neighbours, and the log partition."""
 
@@ -51,17 +60,18 @@ class Posterior(NamedTuple):
 
 def forward_backward(emissions: np.ndarray, coupling: float, offsets: np.ndarray) -> Posterior:
     """Sum over all taggings of the sequences that ``offsets`` cuts the words into."""
-    odds = np.exp(np.minimum(emissions, _MAX_EXPONENT))
-    links = np.full(len(odds) + 1, np.exp(np.clip(coupling, -_MAX_EXPONENT, _MAX_EXPONENT)))
-    links[offsets] = 1
+    bounded = np.minimum(emissions, _CERTAIN_EMISSION)
+    coupled = _coupled(offsets)
+    odds, links = np.exp(bounded), np.where(coupled, np.exp(coupling), 1)
     forward = _odds_so_far(odds, links[1:])
     backward = np.append(_odds_so_far(odds[::-1], links[-2::-1])[::-1], 0)[1:]
     both = forward * links[1:] * backward
     total = 1 + forward + backward + both
-    return Posterior((forward + both) / total, (both / total).sum(), np.log1p(forward).sum())
+    log_partition = np.log1p(forward).sum() + (emissions - bounded).sum()
+    return Posterior((forward + both) / total, (both / total) @ coupled[1:], log_partition)
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
+def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
     """Limited-memory BFGS for a strictly convex function that returns its value and gradient."""
     point, history = np.zeros(size), deque(maxlen=_REMEMBERED_STEPS)
     value, gradient = objective(point)
@@ -84,7 +94,7 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
             step = step / 2
         history.append((step, trial[1] - gradient))
         point, (value, gradient) = point + step, trial
-    raise ArithmeticError(f"the tagger's fit has not converged after {_MAX_STEPS} steps")
+    raise ArithmeticError(f"the fit has not converged after {_MAX_STEPS} steps")
 
 
 class Weights(NamedTuple):
@@ -110,14 +120,12 @@ def fit(
     """
     holders, held = features
     n_kinds, n_features = kinds.max(initial=-1) + 1, held.max(initial=-1) + 1
-    neighbours = np.append(tags, False) & np.append(False, tags)
-    neighbours[offsets] = False
-    n_pairs = neighbours.sum()
+    n_pairs = np.sum(np.append(False, tags) & np.append(tags, False) & _coupled(offsets))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, (bias, coupling) = point[:-2], point[-2:]
         emissions = np.bincount(holders, weights[held], n_kinds)[kinds] + bias + prior_bias
-        if max(emissions.max(initial=0), abs(coupling)) > _MAX_EXPONENT:
+        if abs(coupling) > _MAX_COUPLING:
             return np.inf, point
         posterior = forward_backward(emissions, coupling, offsets)
         loss = posterior.log_partition - emissions[tags].sum() - coupling * n_pairs
@@ -126,5 +134,5 @@ def fit(
         gradient = np.append(slopes, [excess.sum(), posterior.n_pairs - n_pairs])
         return loss + penalty * (point @ point) / 2, gradient + penalty * point
 
-    best = _minimise(objective, n_features + 2)
+    best = minimise(objective, n_features + 2)
     return Weights(best[:-2], best[-2] + prior_bias, best[-1])
