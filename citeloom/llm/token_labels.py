@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.arrow import to_lists
@@ -106,19 +106,30 @@ def _cues(sample: DataFrame, rule: Labelling) -> pa.Table:
     counts = map_blocks(sample, _feature_counts, schema).groupBy("feature", "head")
     counts = counts.agg(*(F.sum(name).alias(name) for name in tallies))
 
-    lift = (F.col("toxic_docs") / n_toxic) / ((F.col("clean_docs") + 0.25) / n_clean)
+    def lift(toxic: str, clean: Column) -> Column:
+        return (F.col(toxic) / n_toxic) / ((clean + 0.25) / n_clean)
+
+    # Documents are few, so by that measure the clean count may be two standard errors lower.
+    clean = F.col("clean_docs")
+    at_least = F.greatest(clean - 2 * F.sqrt(clean), F.lit(0))
+    lifts = lift("toxic_words", clean), lift("toxic_docs", at_least)
     needed = math.log(rule.max_chance, n_toxic / (n_toxic + n_clean))
     telling = (F.col("toxic_docs") > 1) & (F.col("toxic_words") >= needed)
-    return counts.where(telling & (lift >= rule.min_lift)).select("feature", "head").toArrow()
+    cues = counts.where(telling & (F.least(*lifts) >= rule.min_lift))
+    return cues.select("feature", "head").toArrow()
 
 
-def label_tokens(docs: DataFrame, labels: DataFrame, rule: Labelling = Labelling()) -> DataFrame:
-    """Draw sequences of ``words`` with their ``tags`` from the documents that have a label.
+def draw_examples(docs: DataFrame, labels: DataFrame, rule: Labelling = Labelling()) -> DataFrame:
+    """A bounded sample of ``doc_id``, ``text`` and boolean ``toxic``, without near copies.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null labels, ids and texts are skipped, repeated rows
     count once, and a document with both labels is toxic.
     """
-    sample = _without_copies(_labelled_sample(docs, labels, rule.documents_per_label))
+    return _without_copies(_labelled_sample(docs, labels, rule.documents_per_label))
+
+
+def label_tokens(sample: DataFrame, rule: Labelling = Labelling()) -> DataFrame:
+    """Draw sequences of ``words`` with their ``tags`` from the result of ``draw_examples``."""
     cues, cue_heads = map(unsigned, _cues(sample, rule).columns)
 
     def tag_windows(block: pa.RecordBatch) -> Columns:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.functions.arrow import to_lists, to_matrix
 from citeloom.llm.kernels import crf
 from citeloom.llm.kernels.arrays import HashIndex, reduce_lists, run_offsets, to_offsets
 from citeloom.llm.kernels.word_features import features, split_words
 from citeloom.llm.kernels.words import WordCache, Words
 from citeloom.llm.selection import texts_of
-from citeloom.llm.tasks import Columns, PerWorker, describe_texts
-from citeloom.llm.token_labels import Labelling, label_tokens
+from citeloom.llm.tasks import Columns, PerWorker, describe_texts, map_blocks
+from citeloom.llm.token_labels import Labelling, draw_examples, label_tokens
 from citeloom.sources.model_store import load_model, save_model
 from citeloom.sources.scratch import scratch_scope
 
@@ -23,26 +24,33 @@ THRESHOLD = 0.5
 
 # The log odds that a word is toxic before anything is learned.
 _PRIOR_BIAS = -8.0
+# The weights of ``_evidence`` before anything is learned: half a toxic word makes a text toxic.
+_PRIOR_CALIBRATION = (-4.0, 8.0, 1.0, 1.0, 0.0)
+_CALIBRATION_PENALTY = 0.5
+# Lower marginals are not counted, or the faint doubts about a long text's words would add up.
+_NOISE_FLOOR = 0.25
 _VERDICT = "score double, spans array<struct<start bigint, end bigint, probability double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """The hashes of the features that were seen in training, and the field's weights."""
+    """The features seen in training, the field's weights, and those of a text's evidence."""
 
     feature_hashes: np.ndarray
     weights: crf.Weights
+    calibration: tuple[float, ...] = _PRIOR_CALIBRATION
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the tagger as a new version under ``location``."""
-        parameters = {"hashes": self.feature_hashes, **self.weights._asdict()}
-        save_model(spark, location, pa.Table.from_pylist([parameters]))
+        parameters = {"hashes": self.feature_hashes, "calibration": self.calibration}
+        save_model(spark, location, pa.Table.from_pylist([parameters | self.weights._asdict()]))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> ToxicityTagger:
         """Read back the newest stored tagger."""
-        hashes, weights, bias, coupling = load_model(spark, location).to_pylist()[0].values()
-        return cls(np.array(hashes, np.uint64), crf.Weights(np.array(weights), bias, coupling))
+        (stored,) = load_model(spark, location).to_pylist()
+        weights = crf.Weights(np.array(stored["features"]), stored["bias"], stored["coupling"])
+        return cls(np.array(stored["hashes"], np.uint64), weights, tuple(stored["calibration"]))
 
 
 def fit_tagger(
@@ -68,12 +76,6 @@ def fit_tagger(
     return ToxicityTagger(hashes, weights)
 
 
-def train_tagger(docs: DataFrame, labels: DataFrame, rule: Labelling = Labelling()) -> ToxicityTagger:
-    """Fit a tagger to documents that are labelled only as a whole; see ``token_labels``."""
-    with scratch_scope():
-        return fit_tagger(label_tokens(docs, labels, rule))
-
-
 def _spans(words: Words, marginals: np.ndarray) -> pa.ListArray:
     """Each text's runs of words that are more likely toxic than not, as character offsets."""
     flagged = np.flatnonzero(marginals >= THRESHOLD)
@@ -94,9 +96,26 @@ def _spans(words: Words, marginals: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.record_batch(spans).to_struct_array())
 
 
+def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """Aggregate each text's marginals, whose sum is its expected number of toxic words.
+
+    The columns are a constant, how much of a first, second and third such word there is, and the
+    text's log length in so far as it has some toxic word but no third.
+    """
+    expected = reduce_lists(np.add, marginals * (marginals >= _NOISE_FLOOR), words.offsets)
+    first, second, third = np.clip(expected - np.arange(3)[:, None], 0, 1)
+    dilution = (first - third) * np.log1p(words.counts)
+    return np.column_stack([np.ones(len(expected)), first, second, third, dilution])
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 class _Scorer:
     def __init__(self, tagger: ToxicityTagger):
         self._weights = tagger.weights
+        self._calibration = tagger.calibration
         self._known = HashIndex.of(tagger.feature_hashes)
         self._cache = WordCache(self._emissions)
 
@@ -105,12 +124,50 @@ class _Scorer:
         weights = np.append(self._weights.features, 0)[self._known.find(held)]
         return pa.array(np.bincount(holders, weights, len(words)) + self._weights.bias)
 
+    def marginals(self, words: Words) -> np.ndarray:
+        emissions = self._cache.values(words).to_numpy()
+        return crf.forward_backward(emissions, self._weights.coupling, words.offsets).marginals
+
     def judge(self, texts: pa.Array) -> Columns:
         words = split_words(texts)
-        emissions = self._cache.values(words).to_numpy()
-        marginals = crf.forward_backward(emissions, self._weights.coupling, words.offsets).marginals
-        scores = reduce_lists(np.maximum, marginals, words.offsets)
-        return {"score": scores, "spans": _spans(words, marginals)}
+        marginals = self.marginals(words)
+        scores = _chance(_evidence(words, marginals) @ self._calibration)
+        return {"score": scores * (words.counts > 0), "spans": _spans(words, marginals)}
+
+
+def calibrate(tagger: ToxicityTagger, sample: DataFrame, max_texts: int = 20_000) -> ToxicityTagger:
+    """Learn how much evidence makes a ``text`` ``toxic``, from at most ``max_texts`` of a sample.
+
+    Where clean texts hold a harsh word now and then, one such word in a long text isn't enough.
+    """
+    scorer = PerWorker(sample.sparkSession, _Scorer, tagger)
+
+    def gather_evidence(block: pa.RecordBatch) -> Columns:
+        words = split_words(block["text"])
+        evidence = to_lists(_evidence(words, scorer.get().marginals(words)))
+        return {"doc_id": block["doc_id"], "toxic": block["toxic"], "evidence": evidence}
+
+    schema = "doc_id bigint, toxic boolean, evidence array<double>"
+    shuffled = map_blocks(sample, gather_evidence, schema).orderBy(F.xxhash64("doc_id"))
+    drawn = shuffled.limit(max_texts).toArrow()
+    toxic, prior = drawn["toxic"].to_numpy(), np.array(_PRIOR_CALIBRATION)
+    evidence = to_matrix(drawn["evidence"]).reshape(len(drawn), len(prior))
+
+    def objective(change: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds, pull = evidence @ (prior + change), _CALIBRATION_PENALTY * change
+        loss = np.logaddexp(0, log_odds).sum() - log_odds[toxic].sum() + pull @ change / 2
+        return loss, (_chance(log_odds) - toxic) @ evidence + pull
+
+    return replace(tagger, calibration=tuple(prior + crf.minimise(objective, len(prior))))
+
+
+def train_tagger(
+    docs: DataFrame, labels: DataFrame, rule: Labelling = Labelling()
+) -> ToxicityTagger:
+    """Fit and calibrate a tagger on documents that are labelled as a whole; see ``token_labels``."""
+    with scratch_scope():
+        sample = draw_examples(docs, labels, rule)
+        return calibrate(fit_tagger(label_tokens(sample, rule)), sample)
 
 
 def _verdict(docs: DataFrame, tagger: ToxicityTagger) -> Column:
@@ -125,9 +182,8 @@ def _verdict(docs: DataFrame, tagger: ToxicityTagger) -> Column:
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     """Give each row's ``doc_id``, the ``score`` of its whole text, and its offending ``spans``.
 
-    The score is the highest chance that any one word is toxic, so mere length doesn't raise it, and
-    it reaches ``THRESHOLD`` exactly if there is a span. A span has its ``start`` and ``end`` in
-    characters, from 0 and without the end, and its highest ``probability``.
+    The score is the chance that the text is toxic, given its words' marginals. A span has its
+    ``start`` and ``end`` in characters, from 0 and without the end, and its top ``probability``.
 
     A text that is null or has no word scores 0. Every row gives one row, also a repeated one or one
     with a null id. Other columns are ignored. Nothing is shuffled.
