@@ -104,14 +104,9 @@ class ServedChatModel:
         """Send the prompt, unless it is blank."""
         if not prompt or prompt.isspace():
             raise RejectedRequest("the prompt has no words")
-        return complete_chat(self.endpoint, self.name, prompt, max_tokens)
-
-
-def complete_chat(endpoint: JsonService, model: str, content: str | list, max_tokens: int) -> Reply:
-    """Send one user message as a chat completions request, and keep the first choice."""
-    messages = [{"role": "user", "content": content}]
-    response = endpoint({"model": model, "messages": messages, "max_tokens": max_tokens})
-    choice = response["choices"][0]
-    if not isinstance(choice["message"]["content"], str):
-        raise RejectedRequest(f"no content, finish reason {choice.get('finish_reason')}")
-    return Reply(choice["message"]["content"], choice.get("finish_reason"))
+        messages = [{"role": "user", "content": prompt}]
+        request = {"model": self.name, "messages": messages, "max_tokens": max_tokens}
+        choice = self.endpoint(request)["choices"][0]
+        if not isinstance(choice["message"]["content"], str):
+            raise RejectedRequest(f"no content, finish reason {choice.get('finish_reason')}")
+        return Reply(choice["message"]["content"], choice.get("finish_reason"))

@@ -1,8 +1,8 @@
 """Choosing models through Spark settings.
 
-The groups ``spark.citeloom.embedding``, ``spark.citeloom.chat`` and ``spark.citeloom.vision`` each
-take a ``url``, a ``model`` name and optionally a ``tokenVariable``. The embedding model also needs
-its ``dimension``, and may have a local ``folder`` for ``OnnxEmbedder`` instead of a ``url``.
+The groups ``spark.citeloom.embedding`` and ``spark.citeloom.chat`` each take a ``url``, a ``model``
+name and optionally a ``tokenVariable``. The embedding model also needs its ``dimension``, and may
+have a local ``folder`` for ``OnnxEmbedder`` instead of a ``url``.
 """
 
 from __future__ import annotations
@@ -15,12 +15,10 @@ from citeloom.models.calls import Endpoint
 from citeloom.models.chat import ChatModel, QuotingModel, ServedChatModel
 from citeloom.models.embedders import Embedder, HashingEmbedder, ServedEmbedder
 from citeloom.models.onnx_embedder import OnnxEmbedder
-from citeloom.models.recognizers import Recognizer, ServedRecognizer
 from citeloom.models.tokenizers import Tokenizer
 
 _EMBEDDING = "spark.citeloom.embedding"
 _CHAT = "spark.citeloom.chat"
-_VISION = "spark.citeloom.vision"
 
 logger = logging.getLogger(__name__)
 
@@ -50,11 +48,3 @@ def configured_chat_model(spark: SparkSession, tokenizer: Tokenizer) -> ChatMode
     if endpoint is None:
         return QuotingModel(tokenizer)
     return ServedChatModel(endpoint, spark.conf.get(f"{_CHAT}.model"))
-
-
-def configured_recognizer(spark: SparkSession) -> Recognizer | None:
-    """The served model that reads scanned pages for the session, if there is one."""
-    endpoint = _endpoint(spark, _VISION, "scanned pages are reported instead of read")
-    if endpoint is None:
-        return None
-    return ServedRecognizer(endpoint, spark.conf.get(f"{_VISION}.model"))

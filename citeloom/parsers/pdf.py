@@ -10,8 +10,6 @@ import re
 import zlib
 from collections.abc import Iterator
 
-from citeloom.parsers.layout import Box
-
 _OBJECT_LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 _OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj(.*?)(?:endobj|stream\r?\n)", re.DOTALL)
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
@@ -20,7 +18,7 @@ _TOKEN = re.compile(
     [\s\[\]]*+ (?:
         \( (?P<flat>(?:[^()\\]++|\\.)*+) \) | (?P<nested>\()
       | (?P<operator>[A-Za-z'"*]++) | (?P<numbers>[-+\d.][-+\d.\s]*+)
-      | << | <(?P<hex>[0-9A-Fa-f\s]*+)> | %[^\r\n]*+ | /[^\s/\[\]()<>]*+ | .
+      | (?P<blanked>\0{4}) | << | <(?P<hex>[0-9A-Fa-f\s]*+)> | %[^\r\n]*+ | /[^\s/\[\]()<>]*+ | .
     )""",
     re.DOTALL | re.VERBOSE,
 )
@@ -30,14 +28,25 @@ _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.DOTALL)
 # The escape sequences of PDF literal strings that stand for a control character.
 _CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 
-# A letter's width as a share of the font size, on the narrow side so that columns stay apart.
-_LETTER_WIDTH = 0.45
+_LITERAL = re.compile(rb"\((?:[^()\\]++|\\.)*+\)", re.DOTALL)
+_FONT = re.compile(rb"/Subtype\s*/(?:Type[013]|MMType1|TrueType)\b")
+_WIN_ANSI = re.compile(rb"/Encoding\s*/WinAnsiEncoding\b")
+_FORM = re.compile(rb"/Subtype\s*/Form\b")
+_STREAM_END = re.compile(rb"\s*endstream")
 
 
 class UnsupportedPdf(ValueError):
     """The file may well be sound, but it needs a full PDF library."""
 
 
+def _refuse_hidden_text(entries: bytes) -> None:
+    """Raise if a dictionary declares something whose text would come out wrong or not at all."""
+    if len(_FONT.findall(entries)) > len(_WIN_ANSI.findall(entries)):
+        raise UnsupportedPdf("the PDF has a font in another encoding than WinAnsi")
+    if _FORM.search(entries):
+        raise UnsupportedPdf("the PDF has a form XObject")
+
+
 class PdfFile:
     """Finds the pages and streams of one file."""
 
@@ -50,8 +59,9 @@ class PdfFile:
         self._trailer = self._read_xref(int(ending[1]))
         if b"/Encrypt" in self._trailer:
             raise ValueError("the PDF is encrypted")
-        if re.search(rb"/Subtype\s*/Type0\b", content):
-            raise UnsupportedPdf("the PDF uses composite fonts")
+        for offset in self._offsets.values():
+            if (found := _OBJECT.match(content, offset)) and b"/Subtype" in found[2]:
+                _refuse_hidden_text(_LITERAL.sub(b"", found[2]))
 
     def _read_xref(self, start: int) -> bytes:
         if not self._content.startswith(b"xref", start):
@@ -77,26 +87,27 @@ class PdfFile:
         """The dictionary of an object, unparsed."""
         return self._locate(number)[2]
 
-    def stream(self, number: int, keeping: bytes | None = None) -> bytes:
-        """The data of a stream object, decompressed except for the encoding named ``keeping``."""
+    def stream(self, number: int) -> bytes:
+        """The decompressed data of a stream object."""
         found = self._locate(number)
         entries = found[2]
-        if indirect := links(entries, b"Length"):
+        if indirect := _links(entries, b"Length"):
             length = int(self.entries(indirect[0]))
         else:
             length = int(re.search(rb"/Length\s+(\d+)", entries)[1])
         data = self._content[found.end() : found.end() + length]
+        if not _STREAM_END.match(self._content, found.end() + length):
+            raise ValueError(f"stream {number} of the PDF has another length than it states")
         for encoding in re.findall(rb"/(\w+)Decode\b", entries):
-            if encoding == b"Flate":
-                data = zlib.decompress(data)
-            elif encoding != keeping:
+            if encoding != b"Flate":
                 raise UnsupportedPdf(f"the PDF has a stream in {encoding.decode()} encoding")
+            data = zlib.decompress(data)
         return data
 
     def pages(self) -> Iterator[bytes]:
         """Yield the dictionary of each page, in the order of the page tree."""
-        catalog = self.entries(links(self._trailer, b"Root")[0])
-        waiting, seen = links(catalog, b"Pages"), set()
+        catalog = self.entries(_links(self._trailer, b"Root")[0])
+        waiting, seen = _links(catalog, b"Pages"), set()
         while waiting:
             number = waiting.pop()
             if number in seen:
@@ -104,16 +115,16 @@ class PdfFile:
             seen.add(number)
             node = self.entries(number)
             if b"/Kids" in node:
-                waiting.extend(reversed(links(node, b"Kids")))
+                waiting.extend(reversed(_links(node, b"Kids")))
             else:
                 yield node
 
     def drawing(self, page: bytes) -> bytes:
         """The drawing instructions of a page."""
-        return b"\n".join(self.stream(number) for number in links(page, b"Contents"))
+        return b"\n".join(self.stream(number) for number in _links(page, b"Contents"))
 
 
-def links(entries: bytes, name: bytes) -> list[int]:
+def _links(entries: bytes, name: bytes) -> list[int]:
     """The numbers of the objects that a dictionary's entry points to."""
     value = re.search(rb"/%s\s*(\[[^\]]*\]|<<[^>]*>>|\d+\s+\d+\s+R)" % name, entries)
     return [int(number) for number in _OBJECT_LINK.findall(value[1])] if value else []
@@ -152,43 +163,38 @@ def _instructions(drawing: bytes) -> Iterator[tuple[bytes, list[bytes], list[byt
         elif kind == "hex":
             digits = b"".join(token[kind].split()).decode()
             strings.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
+        elif kind == "blanked":
+            raise ValueError("a page of the PDF is partly overwritten with zeros")
 
 
-def _box(shown: list[bytes], x: float, y: float, font_size: float) -> Box:
-    text = b"".join(shown).decode("cp1252", "replace")
-    lines = text.split("\n")
-    width = _LETTER_WIDTH * font_size * max(map(len, lines))
-    return Box(x, -y - font_size, x + width, -y + font_size * (len(lines) - 1), text)
-
-
-def text_boxes(drawing: bytes) -> Iterator[Box]:
+def _text_objects(drawing: bytes) -> Iterator[str]:
     """Yield what each BT ... ET block shows, with a line feed for each move to a new line."""
-    shown, x, y, font_size = [], 0.0, 0.0, 10.0
-    origin = (x, y)
+    shown, y, is_open = [], 0.0, False
     for operator, numbers, strings in _instructions(drawing):
-        new_line = operator in (b"T*", b"'", b'"')
-        if operator == b"BT":
-            shown, x, y = [], 0.0, 0.0
-        elif operator == b"Tf":
-            font_size = float(numbers[-1])
+        new_line, shows = operator in (b"T*", b"'", b'"'), operator in (b"Tj", b"TJ", b"'", b'"')
+        if (operator == b"BT") if is_open else (shows or operator == b"ET"):
+            raise ValueError("the text objects of the PDF are unbalanced")
+        if operator in (b"BT", b"ET"):
+            if shown:
+                yield b"".join(shown).decode("cp1252", "replace")
+            shown, y, is_open = [], 0.0, not is_open
         elif operator in (b"Td", b"TD", b"Tm"):
-            right, up = map(float, numbers[-2:])
-            target = (right, up) if operator == b"Tm" else (x + right, y + up)
-            new_line, (x, y) = target[1] != y, target
-        elif operator == b"ET" and shown:
-            yield _box(shown, *origin, font_size)
-        if not shown:
-            origin = (x, y)
-        elif new_line:
+            target = float(numbers[-1]) + (0 if operator == b"Tm" else y)
+            new_line, y = target != y, target
+        elif operator == b"BI":
+            raise UnsupportedPdf("the PDF has an inline image")
+        if shown and new_line:
             shown.append(b"\n")
-        if operator in (b"Tj", b"TJ", b"'", b'"'):
+        if shows:
             shown.extend(strings)
+    if is_open:
+        raise ValueError("the text objects of the PDF are unbalanced")
 
 
 def pdf_text_objects(content: bytes) -> list[str]:
     """Each text object is a section, page by page and in the order in which it is drawn."""
     pdf = PdfFile(content)
-    return [box.text for page in pdf.pages() for box in text_boxes(pdf.drawing(page))]
+    return [text for page in pdf.pages() for text in _text_objects(pdf.drawing(page))]
 
 
 def pdf_sections(content: bytes) -> list[str]:

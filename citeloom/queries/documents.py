@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.formats import file_format
-from citeloom.models.configured import configured_recognizer
 from citeloom.operators import extraction
-from citeloom.operators.scans import extract_page_blocks
 from citeloom.queries.inputs import Dataset
 
 
@@ -38,16 +36,6 @@ def extract_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_text(Dataset(spark, data_dir).spread("raw_files"))
 
 
-def extract_scanned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of each loaded PDF page, ordered by its layout.
-
-    Scanned pages are read by the session's recognizer, or reported if there is none. See
-    ``citeloom.models.configured`` for choosing one.
-    """
-    files = Dataset(spark, data_dir).spread("raw_files")
-    return extract_page_blocks(files, configured_recognizer(spark))
-
-
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder and format: files and bytes loaded, unreadable files, and the text gained."""
     return extraction.ingest_report(Dataset(spark, data_dir).spread("raw_files"))

@@ -18,7 +18,9 @@ def grey_image(pixels: bytes) -> bytes:
     return _stream(pixels, entries % len(pixels), compress=True)
 
 
-def pdf_file(*pages: bytes, compress: bool = False, trailer: bytes = b"") -> bytes:
+def pdf_file(
+    *pages: bytes, compress: bool = False, trailer: bytes = b"", extra: bytes | None = None
+) -> bytes:
     """A PDF whose pages are drawing instructions or images, stored in reverse order."""
     objects, kids = [b"<< /Type /Catalog /Pages 2 0 R >>", b""], []
     for page in reversed(pages):
@@ -31,6 +33,8 @@ def pdf_file(*pages: bytes, compress: bool = False, trailer: bytes = b"") -> byt
         objects.append(entries % (resources, len(objects)))
         kids.insert(0, b"%d 0 R" % len(objects))
     objects[1] = b"<< /Type /Pages /Kids [%s] >>" % b" ".join(kids)
+    if extra:
+        objects.append(extra)
 
     body, table = b"%PDF-1.4\n", b"xref\n0 %d\n0000000000 65535 f \n" % (len(objects) + 1)
     for number, content in enumerate(objects, 1):

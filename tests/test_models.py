@@ -14,13 +14,8 @@ from hypothesis import strategies as st
 
 from citeloom.models.calls import Endpoint, RejectedRequest, Retries, UnusableModel
 from citeloom.models.chat import EchoModel, QuotingModel, ServedChatModel
-from citeloom.models.configured import (
-    configured_chat_model,
-    configured_embedder,
-    configured_recognizer,
-)
+from citeloom.models.configured import configured_chat_model, configured_embedder
 from citeloom.models.embedders import HashingEmbedder, ServedEmbedder
-from citeloom.models.recognizers import ServedRecognizer
 from citeloom.models.tokenizers import SubwordTokenizer, WordTokenizer
 from tests.support import brute_force
 from tests.support.datasets import reply_body
@@ -128,17 +123,6 @@ def test_a_served_chat_model_passes_the_cap_and_refuses_a_reply_without_text():
             model.reply(prompt, 200)
 
 
-def test_a_served_recognizer_never_passes_on_half_a_page():
-    def serve(request):
-        image = request["messages"][0]["content"][1]["image_url"]["url"]
-        return json.loads(reply_body("one\ntwo\n\nthree", "stop" if "png" in image else "length"))
-
-    recognizer = ServedRecognizer(serve, "reader")
-    assert [box.text for box in recognizer(b"\x89PNG")] == ["one\ntwo", "three"]
-    with pytest.raises(RejectedRequest):
-        recognizer(b"\xff\xd8")
-
-
 def test_the_echo_model_cuts_at_the_cap():
     assert EchoModel().reply(" a\nb\u00a0c  d ", 3) == ("a b\u00a0c d", "stop")
     assert EchoModel().reply("a b c d", 3) == ("a b c", "length")
@@ -157,13 +141,11 @@ def test_models_are_chosen_by_the_session_settings(spark, subwords):
     session = spark.newSession()
     assert configured_embedder(session) == HashingEmbedder()
     assert configured_chat_model(session, subwords) == QuotingModel(subwords)
-    assert configured_recognizer(session) is None
 
-    for group in ("embedding", "chat", "vision"):
+    for group in ("embedding", "chat"):
         session.conf.set(f"spark.citeloom.{group}.url", "https://models.example/v1")
         session.conf.set(f"spark.citeloom.{group}.model", group)
     session.conf.set("spark.citeloom.embedding.dimension", "8")
     endpoint = Endpoint("https://models.example/v1")
     assert configured_embedder(session) == ServedEmbedder(endpoint, "embedding", 8)
     assert configured_chat_model(session, subwords) == ServedChatModel(endpoint, "chat")
-    assert configured_recognizer(session) == ServedRecognizer(endpoint, "vision")

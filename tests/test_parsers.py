@@ -1,19 +1,14 @@
-"""The default parsers and the page layout rule. All damaged files are made up for the tests."""
+"""The default parsers. All damaged files are made up for the tests."""
 
 import sys
 import zipfile
-import zlib
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
-from citeloom.parsers.layout import Box, reading_order
 from citeloom.parsers.markup import docx_paragraphs, html_sections, text_lines
-from citeloom.parsers.pdf import PdfFile, UnsupportedPdf, pdf_sections, pdf_text_objects
-from citeloom.parsers.pdf_images import page_images
-from tests.support.files import docx_file, grey_image, paragraph, pdf_file, text_pdf
+from citeloom.parsers.pdf import UnsupportedPdf, pdf_sections, pdf_text_objects
+from tests.support.files import docx_file, paragraph, pdf_file, text_pdf
 
 
 @pytest.mark.parametrize("compress", [False, True])
@@ -48,6 +43,11 @@ def test_pdf_strings_are_decoded(instructions, text):
         (text_pdf("a").replace(b"3 0 obj", b"8 0 obj"), "missing"),
         (text_pdf("a").replace(b"[4 0 R]", b"[2 0 R]"), "cycle"),
         (pdf_file(b"BT (open Tj ET"), "never ends"),
+        (text_pdf("a", "b").replace(b"/Length 66", b"/Length 33"), "another length"),
+        (pdf_file(paragraph("a") + b"BT (b) Tj"), "unbalanced"),
+        (pdf_file(b"BT (a) Tj " + paragraph("b")), "unbalanced"),
+        (pdf_file(paragraph("a") + b"(b) Tj ET"), "unbalanced"),
+        (pdf_file(paragraph("a") + bytes(33)), "zeros"),
         (pdf_file(b"x", compress=True).replace(b"Flate", b"Other"), "encoding"),
     ],
     ids=lambda value: value if isinstance(value, str) else "pdf",
@@ -70,11 +70,23 @@ def test_only_an_unsupported_pdf_goes_to_the_optional_library(monkeypatch):
         pdf_sections(newer[:-7])
 
 
-def test_a_scanned_page_gives_a_png_of_its_pixels():
-    pdf = PdfFile(pdf_file(grey_image(b"\x01\x02\x03")))
-    (image,) = page_images(pdf, next(pdf.pages()))
-    assert image.startswith(b"\x89PNG\r\n\x1a\n\0\0\0\rIHDR\0\0\0\3\0\0\0\1\x08\0")
-    assert zlib.decompress(image.partition(b"IDAT")[2]) == b"\0\x01\x02\x03"
+@pytest.mark.parametrize(
+    "declared",
+    [
+        b"<< /Type /Font /Subtype /Type0 /Encoding /Identity-H >>",
+        b"<< /Type /Font /Subtype /Type1 /Encoding /MacRomanEncoding >>",
+        b"<< /Subtype /Type1 /Encoding << /BaseEncoding /WinAnsiEncoding /Differences [] >> >>",
+        b"<< /Type /XObject /Subtype /Form /Length 0 >>\nstream\n\nendstream",
+    ],
+)
+def test_a_pdf_whose_text_would_come_out_wrong_or_incomplete_is_unsupported(declared):
+    with pytest.raises(UnsupportedPdf):
+        pdf_text_objects(pdf_file(paragraph("a"), extra=declared))
+
+
+def test_a_pdf_may_speak_of_fonts_that_it_does_not_use():
+    font = b"<< /Subtype /Type1 /Encoding /WinAnsiEncoding /Note (/Subtype /Form) >>"
+    assert pdf_text_objects(pdf_file(paragraph("/Subtype /Type0"), extra=font)) == ["/Subtype /Type0"]
 
 
 def test_docx_paragraphs_keep_breaks_tabs_and_tables():
@@ -105,25 +117,3 @@ def test_html_is_cut_at_block_tags(page, sections):
 
 def test_text_is_cut_at_line_feeds_only():
     assert text_lines("a\rb\fc\u2028d\ne".encode()) == ["a\rb\fc\u2028d", "e"]
-
-
-TWO_COLUMN_PAGE = [
-    Box(0, 0, 100, 10, "title"),
-    Box(0, 20, 45, 30, "left 1"),
-    Box(0, 40, 45, 50, "left 2"),
-    Box(55, 20, 100, 30, "right 1"),
-    Box(55, 40, 100, 50, "right 2"),
-    Box(0, 60, 100, 70, "footer"),
-    Box(10, 65, 90, 75, "stamp across the footer"),
-]
-
-
-@given(st.permutations(TWO_COLUMN_PAGE))
-def test_columns_are_read_one_after_the_other(boxes):
-    assert reading_order(boxes) == TWO_COLUMN_PAGE
-
-
-@given(st.lists(st.tuples(*[st.integers(0, 9)] * 4), max_size=12))
-def test_reading_order_keeps_every_box(shapes):
-    boxes = [Box(x, y, x + width, y + height, "") for x, y, width, height in shapes]
-    assert sorted(reading_order(boxes)) == sorted(boxes)
