@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.arrow import apply_to_batches, slices, to_lists, to_matrix
+from citeloom.functions.arrow import slices, to_matrix
 from citeloom.functions.pairs import Pairs, shortlist
 from citeloom.functions.vectors import distance_matrix
-from citeloom.learning.clustering import default_cell_count, drawing_share
+from citeloom.learning.centroids import Centroids, block_sizes
+from citeloom.learning.clustering import cell_count, drawing_share
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
 from citeloom.operators.relational import lookup_join
 from citeloom.sources.scratch import materialize
@@ -20,28 +21,35 @@ from citeloom.sources.scratch import materialize
 _SLAB_ROWS = 128
 
 
-def _cells_by_distance(centres: np.ndarray, n: int) -> Column:
-    """The ``n`` centres nearest to ``embedding``, nearest first and ties to the earlier one."""
+def _with_nearest_cells(rows: DataFrame, centres: Centroids, n: int) -> DataFrame:
+    """Add the ``cells`` of the ``n`` nearest centres, nearest first and ties to the earlier one."""
 
-    def rank_cells(vectors: pa.Array) -> pa.Array:
-        points, parts = to_matrix(vectors), []
-        for rows in slices(len(points) if len(centres) else 0, _SLAB_ROWS):
-            distances = distance_matrix(points[rows], centres)
+    def find(points: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = []
+        for slab in slices(len(points), _SLAB_ROWS):
+            distances = distance_matrix(points[slab], block)
             i, j = shortlist(distances, n)
-            parts.append((rows.start + i, j, distances[i, j]))
-        cells = Pairs.join(parts).best(n).candidates
-        return to_lists(cells.reshape(len(points), min(n, len(centres))))
+            parts.append((slab.start + i, j, distances[i, j]))
+        _, cells, distances = Pairs.join(parts).best(n)
+        return cells.reshape(len(points), -1), distances.reshape(len(points), -1)
 
-    return apply_to_batches(rank_cells, "array<bigint>", "embedding")
+    return centres.rank(rows, n, lambda _, block: partial(find, block=block))
 
 
-def _drawn_centres(vectors: DataFrame, n_vectors: int, n_cells: int) -> np.ndarray:
-    """The vectors whose ids have the lowest MD5, in the order of their ids."""
-    digest = F.md5(F.col("id").cast("string"))
+def _drawn_blocks(vectors: DataFrame, n_vectors: int, dimension: int) -> Iterator[np.ndarray]:
+    """The ``cell_count`` vectors whose ids have the lowest MD5, in the order of their ids."""
+    if n_vectors == 0:
+        yield np.zeros((1, dimension))
+        return
+    n_cells, digest = cell_count(n_vectors), F.md5(F.col("id").cast("string"))
     lot = F.conv(F.substring(digest, 1, 12), 16, 10).cast("double") / 16**12
-    likely = vectors.where(lot < drawing_share(n_cells, n_vectors))
-    drawn = likely.orderBy(digest).limit(n_cells).toArrow()
-    return to_matrix(drawn.sort_by("id")["embedding"])
+    likely = materialize(vectors.where(lot < drawing_share(n_cells, n_vectors)))
+    digests = likely.select(digest.alias("digest")).orderBy("digest").limit(n_cells)
+    drawn = remaining = likely.where(digest <= digests.agg(F.max("digest")).first()[0])
+    for size in block_sizes(n_cells, dimension):
+        block = remaining.orderBy("id").limit(size).toArrow()
+        yield to_matrix(block["embedding"])
+        remaining = drawn.where(F.col("id") > block["id"][-1].as_py())
 
 
 def recall_curve(
@@ -57,14 +65,16 @@ def recall_curve(
     curve is repeatable and errs on the side of too many probes.
     """
     n_vectors, n_queries = vectors.count(), queries.count()
-    centres = _drawn_centres(vectors, n_vectors, default_cell_count(n_vectors, dimension))
-    members = materialize(vectors.select("id", _cells_by_distance(centres, 1)[0].alias("cell")))
+    centres = Centroids(vectors.sparkSession, _drawn_blocks(vectors, n_vectors, dimension))
+    members = _with_nearest_cells(vectors, centres, 1).selectExpr("id", "cells[0] AS cell")
+    members = materialize(members)
     sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
     true_hits = nearest(queries, vectors, k).join(members, "id")
     found = true_hits.groupBy("qid", "cell").agg(F.count("*").alias("n_found"))
 
-    probed = F.posexplode(_cells_by_distance(centres, max(probe_counts))).alias("place", "cell")
-    probes = lookup_join(queries.select("qid", probed), sizes, "cell")
+    probing = _with_nearest_cells(queries, centres, max(probe_counts))
+    probed = probing.select("qid", F.posexplode("cells").alias("place", "cell"))
+    probes = lookup_join(probed, sizes, "cell")
     probes = probes.join(found, ["qid", "cell"], "left")
 
     def share(amount: str, n_probe: int, whole: int) -> Column:

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.vectors import fingerprint
 from citeloom.indexes.probing import CellMap
-from citeloom.learning.clustering import (
-    load_centroids,
-    nearest_cell,
-    rough_centroids,
-    save_centroids,
-)
+from citeloom.learning.centroids import Centroids
+from citeloom.learning.clustering import rough_centroids
+from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest, once_per_distinct_query
 from citeloom.operators.relational import cached, first_per_group, top_per_group
 from citeloom.sources.scratch import materialize
@@ -26,10 +24,10 @@ def _entry_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, f"{location}/entries", _ENTRY_SCHEMA, key=["id"])
 
 
-def _in_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """Place vectors in their cells, sorted so that a scan can skip the cells it doesn't want."""
-    placed = vectors.withColumn("cell", nearest_cell(centroids))
-    return placed.hint("rebalance", "cell").sortWithinPartitions("cell")
+def _in_cells(vectors: DataFrame, centroids: Centroids) -> DataFrame:
+    """Place vectors in their cells. Each file gets a range of cells, so a search can skip it."""
+    placed = centroids.assign(vectors, coarse=True)
+    return placed.repartitionByRange("cell", "id").sortWithinPartitions("cell")
 
 
 def _without_surplus_copies(entries: DataFrame, cells: list[int], k: int) -> DataFrame:
@@ -42,18 +40,6 @@ def _without_surplus_copies(entries: DataFrame, cells: list[int], k: int) -> Dat
     return entries.where(~chosen).unionByName(thinned)
 
 
-def _search_cells(
-    queries: DataFrame, entries: DataFrame, cells: Column, k: int, differing_in: str | None = None
-) -> DataFrame:
-    """Each query's ``k`` nearest stored ``entries`` within its ``cells``."""
-
-    def search(distinct: DataFrame) -> DataFrame:
-        probing = distinct.withColumn("cells", cells).drop("copies")
-        return nearest(probing, entries, k, differing_in=differing_in)
-
-    return once_per_distinct_query(queries, search)
-
-
 class CellIndex:
     """A finished index of (``id``, ``embedding``) rows at ``location``."""
 
@@ -63,7 +49,7 @@ class CellIndex:
         if "dimension" not in facts:
             raise FileNotFoundError(f"there is no finished index at {location}")
         self.dimension = facts["dimension"]
-        self.centroids = load_centroids(spark, f"{location}/centroids")
+        self.centroids = Centroids.load(spark, f"{location}/centroids", facts["n_blocks"])
         self._cell_maps: dict[int, CellMap] = {}
 
     @classmethod
@@ -72,7 +58,7 @@ class CellIndex:
         vectors: DataFrame,
         location: str,
         dimension: int,
-        centroids: np.ndarray | None = None,
+        centroids: Centroids | None = None,
         source_version: int = 0,
     ) -> CellIndex:
         """Index usable vectors, or open the finished index at ``location`` untouched.
@@ -84,16 +70,20 @@ class CellIndex:
         if "dimension" not in table.state().facts:
             with cached(vectors.select("id", "embedding")) as points:
                 centroids = rough_centroids(points, dimension) if centroids is None else centroids
-                save_centroids(spark, f"{location}/centroids", centroids)
-                entries = _in_cells(points, centroids)
-                table.append(entries, dimension=dimension, source_version=source_version)
+                centroids.save(f"{location}/centroids")
+                table.append(
+                    _in_cells(points, centroids),
+                    dimension=dimension,
+                    n_blocks=centroids.n_blocks,
+                    source_version=source_version,
+                )
         return cls(spark, location)
 
     @classmethod
     def mirror(cls, source: StoredTable, location: str, dimension: int) -> CellIndex:
         """Index the vectors of a stored table, or catch up with its changes since the last call."""
-        version = source.state().version
-        index = cls.build(source.read(), location, dimension, source_version=version)
+        version, vectors = source.state().version, source.read().where(F.isnotnull("embedding"))
+        index = cls.build(vectors, location, dimension, source_version=version)
         if (seen := index.table.state().facts["source_version"]) < version:
             newest = first_per_group(source.log(after=seen), ["id"], [F.desc("batch_no")])
             embedding = F.when(~F.col("deleted"), F.col("embedding")).alias("embedding")
@@ -115,7 +105,11 @@ class CellIndex:
         return self.table.merge(rows.withColumn("deleted", gone), **facts)
 
     def search(
-        self, queries: DataFrame, k: int = DEFAULT_HITS, n_probe: int | None = None
+        self,
+        queries: DataFrame,
+        k: int = DEFAULT_HITS,
+        n_probe: int | None = None,
+        limits: BlockLimits = BlockLimits(),
     ) -> DataFrame:
         """About the ``k`` nearest vectors of each distinct query with a usable ``embedding``.
 
@@ -124,8 +118,12 @@ class CellIndex:
         """
         cell_map = self._cell_map()
         entries = _without_surplus_copies(self.entries(), cell_map.crowded_cells(), k)
-        cells = cell_map.cells_to_probe(k, n_probe)
-        return _search_cells(queries.select("qid", "embedding"), entries, cells, k)
+        per_region = limits.candidate_rows // max(cell_map.mean_size, 1)
+        limits = replace(limits, cells_per_region=max(int(per_region), 1))
+        return once_per_distinct_query(
+            queries.select("qid", "embedding"),
+            lambda rows: nearest(cell_map.with_probes(rows, k, n_probe), entries, k, limits=limits),
+        )
 
     def _cell_map(self) -> CellMap:
         """The summary of the cells, which is made again only after the index has changed."""
@@ -151,8 +149,12 @@ def nearest_in_other_groups(
     per_group = top_per_group(marked, ["copy", group], ["id"], k)
     with cached(top_per_group(per_group, ["copy"], ["id"], 2 * k).drop("copy", "rank")) as eligible:
         centroids = rough_centroids(eligible, dimension)
-        entries = materialize(eligible.withColumn("cell", nearest_cell(centroids)))
+        entries = materialize(centroids.assign(eligible, coarse=True))
     queries = vectors.select(F.col("id").alias("qid"), group, "embedding")
-    cells = CellMap.of(entries, centroids, group).cells_to_probe(k, n_probe)
-    hits = _search_cells(queries, entries, cells, k, differing_in=group)
+    cell_map = CellMap.of(entries, centroids, group)
+
+    def search(asked: DataFrame) -> DataFrame:
+        return nearest(cell_map.with_probes(asked, k, n_probe), entries, k, differing_in=group)
+
+    hits = once_per_distinct_query(queries, search)
     return hits.selectExpr("qid AS id", "rank", "id AS related_id", "distance")

@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from citeloom.functions.arrow import apply_to_batches, to_matrix
+from citeloom.functions.centres import closest
 from citeloom.functions.vectors import distance
-from citeloom.learning.clustering import closest, load_centroids, rough_centres, save_centroids
+from citeloom.learning.centroids import load_block, save_block
+from citeloom.learning.clustering import learn_codebooks
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
 from citeloom.operators.relational import cached, fetch, top_per_group
 from citeloom.sources.tables import StoredTable
@@ -40,7 +42,7 @@ class CompressedIndex:
         facts = self.table.state().facts
         if "n_bytes" not in facts:
             raise FileNotFoundError(f"there is no finished index at {location}")
-        side_by_side = load_centroids(spark, f"{location}/codebooks")
+        side_by_side = load_block(spark, f"{location}/codebooks")
         self.codebooks = np.stack(np.hsplit(side_by_side, facts["n_bytes"]))
 
     @classmethod
@@ -54,8 +56,8 @@ class CompressedIndex:
         table = _code_table(spark, location)
         if "n_bytes" not in table.state().facts:
             with cached(vectors.select("id", "embedding")) as points:
-                codebooks = rough_centres(points, dimension, _CODES_PER_PART, passes, n_bytes)
-                save_centroids(spark, f"{location}/codebooks", np.hstack(codebooks))
+                codebooks = learn_codebooks(points, dimension, n_bytes, _CODES_PER_PART, passes)
+                save_block(spark, f"{location}/codebooks", np.hstack(codebooks))
                 table.append(points.select("id", _code(codebooks).alias("code")), n_bytes=n_bytes)
         return cls(spark, location)
 

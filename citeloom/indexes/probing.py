@@ -9,15 +9,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.arrow import apply_to_batches, to_lists, to_matrix
-from citeloom.learning.clustering import ranked_centres
+from citeloom.functions.centres import ranked_centres
+from citeloom.learning.centroids import Centroids, Finder
 
 MIN_PROBES = 8
 REACH = 1.5
@@ -32,57 +31,63 @@ def max_probes(n_cells: int) -> int:
 
 @dataclass(frozen=True)
 class CellMap:
-    """The cells that hold any vector, with their ``centres`` and ``sizes``.
+    """The ``sizes`` of an index's cells, of which N vectors have about √N.
 
     With a ``group`` column, ``is_owned`` marks the cells that hold only one of its values, and
     ``owners`` has the hash of that value.
     """
 
-    cells: np.ndarray
-    centres: np.ndarray
+    centroids: Centroids
     sizes: np.ndarray
     group: str | None
     owners: np.ndarray
     is_owned: np.ndarray
 
     @classmethod
-    def of(cls, entries: DataFrame, centroids: np.ndarray, group: str | None = None) -> CellMap:
-        """Summarise an index's entries into one row per cell."""
+    def of(cls, entries: DataFrame, centroids: Centroids, group: str | None = None) -> CellMap:
+        """Summarise an index's entries into three numbers per cell."""
         owner = F.xxhash64(group) if group else F.lit(0)
         has_one_owner = (F.min(owner) == F.max(owner)) & F.lit(group is not None)
         summary = entries.groupBy("cell").agg(F.count("*"), F.min(owner), has_one_owner)
-        columns = summary.toArrow().sort_by("cell").columns
-        cells, sizes, owners, is_owned = (column.to_numpy() for column in columns)
-        return cls(cells, centroids[cells].astype(np.float32), sizes, group, owners, is_owned)
+        cells, *measures = (column.to_numpy() for column in summary.toArrow().columns)
+        sizes, owners, is_owned = by_cell = np.zeros((3, len(centroids)), np.int64)
+        by_cell[:, cells] = measures
+        return cls(centroids, sizes, group, owners, is_owned > 0)
+
+    @property
+    def mean_size(self) -> float:
+        """The mean size of the cells that hold any vector."""
+        return self.sizes.sum() / max(np.count_nonzero(self.sizes), 1)
 
     def crowded_cells(self) -> list[int]:
         """The cells of many times the mean size, as copies of one vector make them."""
-        return self.cells[self.sizes * len(self.sizes) > _CROWDING * self.sizes.sum()].tolist()
+        return np.flatnonzero(self.sizes > _CROWDING * self.mean_size).tolist()
 
-    def cells_to_probe(self, k: int, n_probe: int | None = None) -> Column:
-        """The cells to search for a query's ``embedding``: ``n_probe``, or as many as it needs.
+    def with_probes(self, queries: DataFrame, k: int, n_probe: int | None = None) -> DataFrame:
+        """Add the ``cells`` to search for each ``embedding``: ``n_probe``, or as many as it needs.
 
-        A query that stands for several ``copies`` may spend their share of the work too. Cells
-        that its own group owns are skipped. At least ``k`` others are taken, so a query always
-        gets as many hits as in an exact search.
+        They depend on no other query. Empty cells and those that the query's own group owns are
+        skipped. At least ``k`` others are taken, so it gets as many hits as in an exact search.
         """
         if n_probe is not None and n_probe < 1:
             raise ValueError("n_probe must be at least 1")
-        fewest, most = max(k, n_probe or MIN_PROBES), max(k, n_probe or max_probes(len(self.cells)))
-        own = F.xxhash64(self.group) if self.group else F.lit(0)
-        choose = partial(self._choose, fewest, most)
-        return apply_to_batches(choose, "array<int>", "embedding", own, "copies")
-
-    def _choose(
-        self, fewest: int, most: int, vectors: pa.Array, groups: pa.Array, copies: pa.Array
-    ) -> pa.Array:
-        if len(self.cells) == 0:
-            return to_lists(np.zeros((len(vectors), 1), np.int32))
-        points, own = to_matrix(vectors, np.float32), groups.to_numpy()[:, None]
-        chosen, distances = ranked_centres(
-            points, self.centres, most, lambda rows: self.is_owned & (own[rows] == self.owners)
-        )
-        is_due = np.arange(chosen.shape[1]) < fewest * copies.to_numpy()[:, None]
-        kept = is_due | (distances <= REACH * distances[:, :1])
-        offsets = pa.array([0, *kept.sum(axis=1).cumsum()], pa.int32())
-        return pa.ListArray.from_arrays(offsets, self.cells[chosen[kept]])
+        fewest, most = max(k, n_probe or MIN_PROBES), max(k, n_probe or max_probes(len(self.sizes)))
+
+        def finder_for(first_cell: int, block: np.ndarray) -> Finder:
+            cells = slice(first_cell, first_cell + len(block))
+            is_empty = self.sizes[cells] == 0
+            is_owned, owners = self.is_owned[cells], self.owners[cells]
+
+            def find(points: np.ndarray, groups: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+                own = groups.to_numpy()[:, None]
+                return ranked_centres(
+                    points, block, most, lambda rows: is_empty | is_owned & (own[rows] == owners)
+                )
+
+            return find
+
+        own_group = F.xxhash64(self.group) if self.group else F.lit(0)
+        ranked = self.centroids.rank(queries, most, finder_for, own_group)
+        is_due = f"place < {fewest} OR distances[place] <= {REACH} * distances[0]"
+        probed = F.expr(f"filter(cells, (cell, place) -> {is_due})")
+        return ranked.select(*queries.columns, probed.alias("cells"))

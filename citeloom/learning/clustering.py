@@ -1,99 +1,35 @@
 """K-means over a table of vectors: the cells of an index, and the codebooks of a compressed one.
 
 Unlike MLlib's KMeans, it loses no centres to much repeated vectors, learns all codebooks in the
-same pass, and can stop by the share of vectors that still change their cell.
+same pass, takes more centroids than fit one task, and can stop by the share of vectors that still
+change their cell.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.arrow import apply_to_batches, slices, to_lists, to_matrix
+from citeloom.functions.arrow import apply_to_batches, to_matrix
+from citeloom.functions.centres import CoarseLevel, closest
+from citeloom.learning.centroids import Centroids, block_sizes
 from citeloom.learning.sums import sum_over_rows
 from citeloom.operators.relational import cached
-from citeloom.sources.model_store import load_model, save_model
+from citeloom.sources.scratch import materialize, scratch_scope
 
-# Every task holds all centroids. At 128 dimensions this allows 262,144 of them, the square root
-# of 69 billion vectors; beyond that the cells grow instead.
-MAX_CENTROID_BYTES = 256 << 20
-
-_SLAB_VALUES = 1 << 18
 _HASH_RANGE = 1 << 48
 
-logger = logging.getLogger(__name__)
-
-
-def default_cell_count(n_vectors: int, dimension: int) -> int:
-    """The square root of the number of vectors, rounded up, within ``MAX_CENTROID_BYTES``."""
-    return min(math.ceil(math.sqrt(n_vectors)), MAX_CENTROID_BYTES // (8 * dimension))
-
-
-def _remoteness(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Yield, slab by slab, the squared distances to all centres less each point's own square."""
-    doubled, squares = -2 * centres.T, np.einsum("ij,ij->i", centres, centres)
-    for rows in slices(len(points), max(64, _SLAB_VALUES // len(centres))):
-        remoteness = points[rows] @ doubled
-        yield rows, np.add(remoteness, squares, out=remoteness)
-
-
-def closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each point's nearest centre."""
-    chosen = np.empty(len(points), np.int32)
-    for rows, remoteness in _remoteness(points, centres):
-        chosen[rows] = remoteness.argmin(axis=1)
-    return chosen
-
-
-def ranked_centres(
-    points: np.ndarray,
-    centres: np.ndarray,
-    n: int,
-    barred: Callable[[slice], np.ndarray] | None = None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of each point's ``n`` nearest centres and their distances, nearest first.
-
-    ``barred`` marks, for a slice of the points, the centres that count as infinitely far.
-    """
-    n = min(n, len(centres))
-    chosen, distances = np.empty((len(points), n), np.int32), np.empty((len(points), n))
-    for rows, remoteness in _remoteness(points, centres):
-        if barred is not None:
-            remoteness[barred(rows)] = np.inf
-        chosen[rows] = np.argpartition(remoteness, n - 1, axis=1)[:, :n]
-        distances[rows] = np.take_along_axis(remoteness, chosen[rows], axis=1)
-    distances += np.einsum("ij,ij->i", points, points)[:, None]
-    order = distances.argsort(axis=1, kind="stable")
-    return np.take_along_axis(chosen, order, axis=1), np.take_along_axis(distances, order, axis=1)
-
-
-def nearest_cell(centroids: np.ndarray) -> Column:
-    """The cell of the centroid nearest to the column ``embedding``.
-
-    Rows are shuffled by it, so it is found in double precision, where a retried task agrees.
-    """
 
-    def find_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(closest(to_matrix(vectors), centroids))
-
-    return apply_to_batches(find_cell, "int", "embedding")
-
-
-def nearest_cells(centroids: np.ndarray, n: int) -> Column:
-    """The cells of the ``n`` centroids nearest to the column ``embedding``, nearest first."""
-    centres = centroids.astype(np.float32)
-
-    def find_cells(vectors: pa.Array) -> pa.Array:
-        return to_lists(ranked_centres(to_matrix(vectors, np.float32), centres, n)[0])
-
-    return apply_to_batches(find_cells, "array<int>", "embedding")
+def cell_count(n_vectors: int) -> int:
+    """The square root of the number of vectors, rounded up, and at least 1."""
+    return math.isqrt(max(n_vectors - 1, 0)) + 1
 
 
 def drawing_share(k: int, n_rows: int) -> float:
@@ -105,52 +41,98 @@ def drawing_share(k: int, n_rows: int) -> float:
     return (2 * k + 64) / max(n_rows, 1)
 
 
-def seed_centres(vectors: DataFrame, dimension: int, k: int | None = None) -> np.ndarray:
+def _seed_blocks(vectors: DataFrame, dimension: int, k: int | None) -> Iterator[np.ndarray]:
     """Draw up to ``k`` different vectors by hash, so that a much repeated one is drawn once.
 
-    ``k`` defaults to ``default_cell_count``. Without any vectors, the one centre is the origin.
+    ``k`` defaults to ``cell_count``. Without any vectors, the one centre is the origin.
     """
-    lots = vectors.withColumn("lot", F.pmod(F.xxhash64("embedding"), F.lit(_HASH_RANGE)))
+    lots = vectors.select(F.pmod(F.xxhash64("embedding"), _HASH_RANGE).alias("lot"), "embedding")
     n_vectors, n_distinct = lots.agg(F.count("*"), F.approx_count_distinct("lot", 0.1)).first()
-    k = default_cell_count(n_vectors, dimension) if k is None else k
-    if 8 * k * dimension > MAX_CENTROID_BYTES:
-        raise ValueError(f"{k} centroids of {dimension} numbers are too large to share with tasks")
-    share = drawing_share(k, n_distinct)
-    drawn = lots.where(F.col("lot") < share * _HASH_RANGE).dropDuplicates(["lot"])
-    seeds = drawn.orderBy("lot").limit(k).select("embedding").toArrow()
-    return to_matrix(seeds["embedding"]) if len(seeds) else np.zeros((1, dimension))
-
-
-def _add_to_cells(totals: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> None:
+    if n_vectors == 0:
+        yield np.zeros((1, dimension))
+    lowest = 0
+    for size in block_sizes(min(k or cell_count(n_vectors), n_vectors), dimension):
+        highest = lowest + drawing_share(size, n_distinct) * _HASH_RANGE
+        drawn = lots.where(F.col("lot").between(lowest, highest)).dropDuplicates(["lot"])
+        if len(seeds := drawn.orderBy("lot").limit(size).toArrow()):
+            yield to_matrix(seeds["embedding"])
+            lowest = seeds["lot"][-1].as_py() + 1
+
+
+def _add_to_cells(
+    totals: np.ndarray, cells: np.ndarray, points: np.ndarray, moved: np.ndarray
+) -> None:
     order = np.argsort(cells, kind="stable")
     distinct, starts = np.unique(cells[order], return_index=True)
+    rows = np.column_stack([points, np.ones(len(points)), moved])
     totals[distinct] += np.add.reduceat(rows[order], starts)
 
 
-def lloyd_step(
-    vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None
-) -> tuple[np.ndarray, float]:
-    """Move each centre to the mean of the vectors nearest to it, in one pass over the table.
+def _means(totals: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's mean, or its centre if it is empty; and how many points there were and moved."""
+    sums, counts = totals[..., :-2], totals[..., -2:-1]
+    tally = totals[..., -2:].reshape(-1, 2).sum(axis=0)
+    return np.where(counts > 0, sums / np.maximum(counts, 1), centres), tally
+
+
+def _step_in_one_pass(
+    vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None, coarse: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``_means`` of the vectors nearest to each centre, and how many left an ``earlier`` cell.
 
     ``centres`` has the shape (parts, k, width): each vector is cut into that many parts, which
-    are clustered independently. Also returns the share of the parts that lay in another cell
-    under the ``earlier`` centres, or 1 if there are none. Distances have the precision of
-    ``centres``.
+    are clustered independently. Distances have the precision of ``centres``.
     """
     n_parts, k, width = centres.shape
+    choices = [CoarseLevel(c).closest if coarse else partial(closest, centres=c) for c in centres]
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         whole = to_matrix(batch["embedding"], centres.dtype)
         for part, points in enumerate(np.hsplit(whole, n_parts)):
-            cells = closest(points, centres[part])
-            ones = np.ones(len(points))
-            moved = ones if earlier is None else cells != closest(points, earlier[part])
-            _add_to_cells(totals[part], cells, np.column_stack([points, ones, moved]))
+            cells = choices[part](points)
+            before = -1 if earlier is None else closest(points, earlier[part])
+            _add_to_cells(totals[part], cells, points, cells != before)
+
+    return _means(sum_over_rows(vectors.select("embedding"), (n_parts, k, width + 2), add), centres)
 
-    totals = sum_over_rows(vectors.select("embedding"), (n_parts, k, width + 2), add)
-    sums, counts, moved = np.split(totals, [width, width + 1], axis=2)
-    means = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
-    return means, moved.sum() / max(counts.sum(), 1)
+
+def _step_by_blocks(placed: DataFrame, centroids: Centroids) -> tuple[Centroids, np.ndarray]:
+    tallies = []
+
+    def move(first_cell: int, block: np.ndarray) -> np.ndarray:
+        def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+            cells, before = batch["cell"].to_numpy(), batch["before"].to_numpy()
+            points = to_matrix(batch["embedding"])
+            _add_to_cells(totals, cells - first_cell, points, cells != before)
+
+        own = placed.where(F.col("cell").between(first_cell, first_cell + len(block) - 1))
+        means, tally = _means(sum_over_rows(own, (len(block), block.shape[1] + 2), add), block)
+        tallies.append(tally)
+        return means
+
+    means = Centroids(centroids.spark, (move(*numbered) for numbered in centroids.blocks()))
+    return means, np.sum(tallies, axis=0)
+
+
+def lloyd_step(
+    vectors: DataFrame, centroids: Centroids, earlier: Centroids | None = None, coarse: bool = False
+) -> tuple[Centroids, float]:
+    """Move each centroid to the mean of the vectors nearest to it.
+
+    Also returns the share of the vectors that lay in another cell under the ``earlier`` centroids.
+    A ``coarse`` step is faster and less exact. One block of centroids takes a single pass.
+    """
+    if centroids.n_blocks == 1:
+        centres = next(centroids.blocks())[1].astype(np.float32 if coarse else np.float64)
+        before = None if earlier is None else next(earlier.blocks())[1][None]
+        blocks, (n_vectors, n_moved) = _step_in_one_pass(vectors, centres[None], before, coarse)
+        return Centroids(centroids.spark, blocks), n_moved / max(n_vectors, 1)
+    with scratch_scope():
+        points = vectors.select("embedding")
+        placed = points.withColumn("cell", F.lit(-1)) if earlier is None else earlier.assign(points)
+        placed = centroids.assign(placed.withColumnRenamed("cell", "before"), coarse)
+        means, (n_vectors, n_moved) = _step_by_blocks(materialize(placed), centroids)
+    return means, n_moved / n_vectors
 
 
 def _in_spatial_order(points: np.ndarray) -> np.ndarray:
@@ -165,42 +147,52 @@ def _in_spatial_order(points: np.ndarray) -> np.ndarray:
     return np.concatenate([_in_spatial_order(half) for half in halves])
 
 
-def rough_centres(
-    vectors: DataFrame, dimension: int, k: int | None, passes: int, n_parts: int = 1
+def learn_codebooks(
+    vectors: DataFrame, dimension: int, n_parts: int, k: int, passes: int
 ) -> np.ndarray:
-    """Centres as in ``lloyd_step`` after a few fast passes. Store or cache ``vectors`` first."""
-    centres = np.stack(np.hsplit(seed_centres(vectors, dimension, k), n_parts))
+    """A few centres for each part of the vectors. Store or cache ``vectors`` first."""
+    centres = np.stack(np.hsplit(np.vstack(list(_seed_blocks(vectors, dimension, k))), n_parts))
     for _ in range(passes):
-        centres, _ = lloyd_step(vectors, centres.astype(np.float32))
+        centres, _ = _step_in_one_pass(vectors, centres.astype(np.float32))
     return centres
 
 
 def rough_centroids(
     vectors: DataFrame, dimension: int, n_cells: int | None = None, passes: int = 2
-) -> np.ndarray:
-    """Centroids that are good enough for a search over several cells, in spatial order."""
-    return _in_spatial_order(rough_centres(vectors, dimension, n_cells, passes)[0])
+) -> Centroids:
+    """Centroids that are good enough for a search over several cells, in spatial order.
+
+    There are ``cell_count`` of them by default. Store or cache ``vectors`` first.
+    """
+    centroids = Centroids(vectors.sparkSession, _seed_blocks(vectors, dimension, n_cells))
+    for _ in range(passes):
+        centroids, _ = lloyd_step(vectors, centroids, coarse=True)
+    return Centroids(centroids.spark, (_in_spatial_order(block) for _, block in centroids.blocks()))
+
+
+def _distance_to_mean(first_cell: int, means: np.ndarray) -> Column:
+    def measure(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+        gaps = to_matrix(vectors) - means[cells.to_numpy() - first_cell]
+        return pa.array(np.square(gaps).sum(axis=1))
+
+    return apply_to_batches(measure, "double", "embedding", "cell")
 
 
 @dataclass(frozen=True)
 class Cells:
     """A division of vectors: each lies with its nearest of ``centres``; ``means`` average them."""
 
-    centres: np.ndarray
-    means: np.ndarray
+    centres: Centroids
+    means: Centroids
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Replace ``embedding`` by its ``cell`` and its squared ``distance`` to the cell's mean."""
-
-        def place(embeddings: pa.Array) -> pa.Array:
-            points = to_matrix(embeddings)
-            cells = closest(points, self.centres)
-            distances = np.square(points - self.means[cells]).sum(axis=1)
-            return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
-
-        placed = apply_to_batches(place, "struct<cell: int, distance: double>", "embedding")
-        kept = vectors.drop("embedding").columns
-        return vectors.withColumn("place", placed).select(*kept, "place.*")
+        placed, measured = materialize(self.centres.assign(vectors)), []
+        for first_cell, block in self.means.blocks():
+            own = placed.where(F.col("cell").between(first_cell, first_cell + len(block) - 1))
+            own = own.withColumn("distance", _distance_to_mean(first_cell, block))
+            measured.append(materialize(own.drop("embedding")))
+        return reduce(DataFrame.union, measured)
 
 
 def stable_cells(
@@ -210,26 +202,16 @@ def stable_cells(
     tolerance: float = 0.03,
     max_passes: int = 100,
 ) -> Cells:
-    """Cluster until at most the share ``tolerance`` of the vectors is nearer to another mean."""
+    """Cluster until at most the share ``tolerance`` of the vectors is nearer to another mean.
+
+    Raises if that takes more than ``max_passes``.
+    """
     with cached(vectors.select("embedding")) as points:
-        centres = rough_centres(points, dimension, n_cells, passes=3)
+        centres = rough_centroids(points, dimension, n_cells, passes=3)
         means, _ = lloyd_step(points, centres)
         for _ in range(max_passes):
             next_means, misplaced = lloyd_step(points, means, earlier=centres)
             if misplaced <= tolerance:
-                break
+                return Cells(centres, means)
             centres, means = means, next_means
-        else:
-            logger.warning("the cells were not yet stable after %d passes", max_passes)
-    return Cells(centres[0], means[0])
-
-
-def save_centroids(spark: SparkSession, location: str, centroids: np.ndarray) -> None:
-    """Store centroids as a table of ``cell`` and ``centroid``."""
-    cells = np.arange(len(centroids), dtype=np.int32)
-    save_model(spark, location, pa.table({"cell": cells, "centroid": to_lists(centroids)}))
-
-
-def load_centroids(spark: SparkSession, location: str) -> np.ndarray:
-    """Read back what ``save_centroids`` stored."""
-    return to_matrix(load_model(spark, location).sort_by("cell")["centroid"])
+    raise ArithmeticError(f"the cells have not settled after {max_passes} passes")

@@ -31,7 +31,6 @@ FEATURES = {
 }
 
 _RIDGE = 1e-2
-_MAX_NEWTON_STEPS = 12
 _ENOUGH_GAIN_PER_PAIR = 1e-3
 
 
@@ -85,15 +84,18 @@ class Reranker:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: DataFrame, labels: DataFrame, n_folds: int = 5) -> Reranker:
+    def fit(
+        cls, features: DataFrame, labels: DataFrame, n_folds: int = 5, max_steps: int = 50
+    ) -> Reranker:
         """Train all folds at once by Newton's method, with one pass over the judged hits a step.
 
-        A model that lacks relevant or irrelevant examples scores by the negated distance.
+        A model that lacks relevant or irrelevant examples scores by the negated distance. Raises if
+        a model needs more than ``max_steps``.
         """
         judged = features.join(judged_pairs(labels), ["qid", "id"])
         weights, learning = np.zeros((n_folds, len(FEATURES))), np.ones(n_folds, bool)
         with cached(judged.select(_fold(n_folds).alias("fold"), "relevant", *FEATURES)) as examples:
-            for _ in range(_MAX_NEWTON_STEPS):
+            for _ in range(max_steps):
                 totals = _newton_terms(examples, weights)
                 gradients, counts = totals[:, -2] - _RIDGE * weights, totals[:, -1, :2]
                 hessians = totals[:, :-2] + _RIDGE * np.eye(len(FEATURES))
@@ -104,6 +106,8 @@ class Reranker:
                 learning &= gains > _ENOUGH_GAIN_PER_PAIR * counts.sum(axis=1)
                 if not learning.any():
                     break
+            else:
+                raise ArithmeticError(f"the reranker has not converged after {max_steps} steps")
         weights[counts.min(axis=1) == 0] = 0
         return cls(weights)
 

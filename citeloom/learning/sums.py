@@ -13,6 +13,8 @@ from citeloom.functions.arrow import map_batches
 
 MAX_COLLECTED_BYTES = 64 << 20
 
+_BYTES_PER_TASK = 1 << 30
+_MAX_TASKS = 1 << 20
 _STRIP_VALUES = 1 << 15
 _STRIPS = "start bigint, numbers binary"
 
@@ -38,8 +40,8 @@ def sum_over_rows(
 ) -> np.ndarray:
     """Let ``add`` add each batch's share to a matrix of zeros, and return the grand total.
 
-    Each task keeps one matrix. If together they exceed ``max_collected_bytes``, they are first
-    added up strip by strip on the executors, so that a single matrix comes back.
+    Each task reads up to about a gigabyte and keeps one matrix. If together these exceed
+    ``max_collected_bytes``, they are first added up strip by strip on the executors.
     """
     size = math.prod(shape)
 
@@ -51,10 +53,13 @@ def sum_over_rows(
             if (strip := total[start : start + _STRIP_VALUES]).any():
                 yield pa.record_batch({"start": [start], "numbers": [strip.tobytes()]})
 
-    n_tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(2 * n_cores, n_bytes // _BYTES_PER_TASK), _MAX_TASKS)
     strips = map_batches(rows.coalesce(n_tasks), task_total, _STRIPS)
     if n_tasks * size * 8 > max_collected_bytes:
-        strips = map_batches(strips.repartition(n_tasks, "start"), _add_up_strips, _STRIPS)
+        n_adders = min(n_tasks, math.ceil(size / _STRIP_VALUES))
+        strips = map_batches(strips.repartition(n_adders, "start"), _add_up_strips, _STRIPS)
 
     total, collected = np.zeros(size), strips.toArrow()
     for start, strip in zip(collected["start"].to_pylist(), collected["numbers"]):

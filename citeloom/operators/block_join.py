@@ -6,7 +6,8 @@ matched where they lie. More queries are matched in tiles: both sides are cut in
 of their unique key, so that no value, however frequent, makes a tile larger.
 
 If the candidates have a ``cell`` and the queries a list of ``cells``, a query meets only the tiles
-that hold its cells.
+that hold its cells. Candidates that are stored in the order of their cells aren't moved even then:
+the queries are stored in that order too, and each task reads those that ask for its cells.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import dataset
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,21 +26,28 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from citeloom.functions.arrow import map_batches
 from citeloom.operators.relational import pick, shuffle_width
-from citeloom.session import ship_package
+from citeloom.session import ship_package, unless_set
+from citeloom.sources import task_files
 from citeloom.sources.scratch import materialize, observed
 
 Match = Callable[[pa.Table, pa.Table], pa.Table]
 
 _MAX_LISTED_CELLS = 10_000
+_MAX_BLOCKS_PER_REGION = 4
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
 
 
 @dataclass(frozen=True)
 class BlockLimits:
-    """The size of a block: its rows on either side, and its bytes."""
+    """The size of a block: its rows on either side, and its bytes.
+
+    For candidates that are stored by cell, ``cells_per_region`` says how many cells make a block.
+    """
 
     query_rows: int = 65_536
     candidate_rows: int = 32_768
     n_bytes: int = 32 << 20
+    cells_per_region: int | None = None
 
 
 def block_join(
@@ -67,9 +76,19 @@ def block_join(
     if size.get["n_blocks"] <= 1:
         return _match_in_place(queries.toArrow(), candidates, match_blocks, schema)
 
-    ship_package(queries.sparkSession)
-    query_tiles, candidate_tiles = _tiles(queries, candidates, candidate_key, limits)
-    return query_tiles.cogroup(candidate_tiles).applyInArrow(match_blocks, schema)
+    def match_tiles(asking: DataFrame, asked: DataFrame) -> DataFrame:
+        ship_package(asking.sparkSession)
+        query_tiles, candidate_tiles = _tiles(asking, asked, candidate_key, limits)
+        return query_tiles.cogroup(candidate_tiles).applyInArrow(match_blocks, schema)
+
+    if limits.cells_per_region is None or not task_files.is_reachable(queries.inputFiles()[0]):
+        return match_tiles(queries, candidates)
+
+    visits, hot = _visits_by_region(queries, limits)
+    region = F.expr(f"cell DIV {limits.cells_per_region}")
+    calm = candidates.withColumn("region", region).where(~F.col("region").isin(hot))
+    found = _match_where_stored(visits, calm, match_blocks, schema, limits)
+    return found.union(match_tiles(queries, candidates.where(region.isin(hot)))) if hot else found
 
 
 def _fill(rows: DataFrame, max_rows: int, max_bytes: int) -> str:
@@ -100,8 +119,45 @@ def _match_in_place(
     return map_batches(candidates, match_batches, schema)
 
 
+def _visits_by_region(queries: DataFrame, limits: BlockLimits) -> tuple[DataFrame, list[int]]:
+    """Store each query once for each ``region`` that it asks, in order; name the hot regions.
+
+    Those have more queries than the few tasks that hold their candidates should match alone.
+    """
+    regions = F.expr(f"array_distinct(transform(cells, c -> c DIV {limits.cells_per_region}))")
+    visits = queries.withColumn("region", F.explode(regions)).repartitionByRange("region", "qid")
+    with unless_set(queries.sparkSession, _SMALL_ROW_GROUPS):
+        visits = materialize(visits.sortWithinPartitions("region"))
+    fills = _fill_by(visits, "region", limits.query_rows, limits.n_bytes)
+    return visits, np.flatnonzero(fills > _MAX_BLOCKS_PER_REGION).tolist()
+
+
+def _match_where_stored(
+    visits: DataFrame, candidates: DataFrame, match: Match, schema: StructType, limits: BlockLimits
+) -> DataFrame:
+    """Let each task read the ``visits`` to its candidates' regions, by a list of their files."""
+    spans = visits.groupBy("_metadata.file_path").agg(F.min("region"), F.max("region")).toArrow()
+    uris, lowest, highest = (column.to_numpy() for column in spans.columns)
+
+    def visitors(region: int) -> Iterator[pa.RecordBatch]:
+        for uri in uris[(lowest <= region) & (region <= highest)]:
+            file_system, path = task_files.resolve(uri)
+            yield from dataset.dataset(path, filesystem=file_system).to_batches(
+                filter=pc.field("region") == region, batch_size=limits.query_rows, use_threads=False
+            )
+
+    def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for region in pc.unique(batch["region"]).to_pylist():
+                held = pa.table(batch).filter(pc.equal(batch["region"], region))
+                for asking in visitors(region):
+                    yield from match(pa.table(asking), held).to_batches()
+
+    return map_batches(candidates, match_batches, schema)
+
+
 def _fill_by(rows: DataFrame, number: str, max_rows: int, max_bytes: int) -> np.ndarray:
-    """How many blocks the rows of each cell or region fill. An index has a bounded cell count."""
+    """How many blocks the rows of each cell or region fill. N vectors have about √N cells."""
     fill = F.expr(_fill(rows, max_rows, max_bytes))
     numbers, fills = rows.groupBy(number).agg(fill).toArrow().columns
     return np.bincount(numbers.to_numpy(), fills.to_numpy(), minlength=1)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citeloom.functions.centres import ranked_centres
 from citeloom.functions.pairs import distance_slabs
 from citeloom.functions.vectors import fingerprint, usable
-from citeloom.learning.clustering import nearest_cell, nearest_cells, rough_centroids
+from citeloom.learning.clustering import rough_centroids
 from citeloom.operators.block_join import BlockLimits, block_join
 from citeloom.operators.components import connected_components, merge_labels
 from citeloom.operators.relational import first_per_group, lookup_join
@@ -49,9 +52,13 @@ def group_similar(
     marked = questions.select("qid", "embedding", fingerprint("embedding").alias("copy"))
     distinct = materialize(first_per_group(usable(marked, dimension), ["copy"], ["qid"]))
     centroids = rough_centroids(distinct, dimension, passes=1)
+    probing = centroids.rank(
+        distinct, n_probe, lambda _, block: partial(ranked_centres, centres=block, n=n_probe)
+    )
+    probing = materialize(probing.select("qid", "embedding", "cells"))
     links = block_join(
-        distinct.withColumn("cells", nearest_cells(centroids, n_probe)),
-        distinct.withColumn("cell", nearest_cell(centroids)),
+        probing,
+        probing.select("qid", "embedding", F.col("cells")[0].alias("cell")),
         lambda queries, candidates: _spanning_links(queries, candidates, radius),
         StructType.fromDDL("node bigint, parent bigint"),
         candidate_key=["qid"],

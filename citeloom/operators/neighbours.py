@@ -187,13 +187,12 @@ def once_per_distinct_query(
 ) -> DataFrame:
     """Search for queries that differ only in ``qid`` once, and give each of them the hits.
 
-    A popular question then costs no more than a rare one. ``search`` sees how many ``copies``
-    each query stands for. Repeated rows give their hits once.
+    A popular question then costs no more than a rare one. Repeated rows give their hits once.
     """
     values = queries.drop("qid").columns
     marked = queries.withColumn("_copy", fingerprint(*values))
     distinct = marked.groupBy(F.col("_copy").alias("qid")).agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in values)
+        *(F.first(name).alias(name) for name in values)
     )
     hits = search(distinct).withColumnRenamed("qid", "_copy")
     return lookup_join(marked.select("qid", "_copy").distinct(), hits, "_copy").drop("_copy")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.evaluation.judgements import judged_pairs
-from citeloom.learning.clustering import save_centroids, stable_cells
+from citeloom.learning.clustering import stable_cells
 from citeloom.learning.projection import Projection
 from citeloom.learning.reranking import Reranker, hit_features
 from citeloom.learning.topic_embedder import TopicEmbedder, pair_distances
@@ -23,7 +23,7 @@ def train_index_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     vectors = data.chunk_vectors()
     cells = stable_cells(vectors, VECTOR_DIMENSION)
-    save_centroids(spark, data.scratch("centroids"), cells.means)
+    cells.means.save(data.scratch("centroids"))
     return cells.assign(vectors)
 
 

@@ -1,17 +1,22 @@
 """Searches through cells or codes, held against a brute-force search."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from citeloom.functions.centres import CoarseLevel, closest
 from citeloom.indexes.cell_index import CellIndex, nearest_in_other_groups
 from citeloom.indexes.compressed_index import CompressedIndex
 from citeloom.indexes.probing import CellMap
+from citeloom.learning.centroids import Centroids
 from citeloom.learning.topic_embedder import TopicEmbedder
 from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.components import connected_components
 from citeloom.operators.grouping import group_similar
 from citeloom.queries import changes, search, search_sql
 from citeloom.queries.inputs import Dataset
+from citeloom.session import unless_set
 from tests.support import brute_force
 from tests.support.comparing import assert_matches_sql, grouped, rows_of
 from tests.support.datasets import read_rows
@@ -95,15 +100,55 @@ def test_probing_every_cell_of_a_reopened_index_is_an_exact_search(spark, sample
     assert len(hasty) == len(thorough) and hasty != thorough
 
 
-def test_only_hard_or_popular_queries_probe_many_cells_and_none_probes_most(spark):
-    centroids = np.eye(400)
-    entries = spark.range(400).selectExpr("int(id) AS cell")
-    easy, hard = centroids[7].tolist(), [0.05] * 400
-    rows = [("easy", 1, easy), ("hard", 1, hard), ("popular", 1000, easy)]
-    queries = spark.createDataFrame(rows, "kind string, copies bigint, embedding array<float>")
-    probed = dict(rows_of(queries.select("kind", CellMap.of(entries, centroids).cells_to_probe(4))))
-    assert [len(probed[kind]) for kind in ("easy", "hard", "popular")] == [8, 80, 80]
-    assert probed["easy"][0] == 7
+def test_only_hard_queries_probe_many_cells_and_none_probes_most(spark):
+    centres = np.eye(400)
+    cell_map = CellMap.of(spark.range(400).toDF("cell"), Centroids(spark, np.split(centres, 2)))
+    rows = [("easy", centres[207].tolist()), ("hard", [0.05] * 400)]
+    queries = spark.createDataFrame(rows, "kind string, embedding array<float>")
+    probed = dict(rows_of(cell_map.with_probes(queries, 4), "kind", "cells"))
+    assert [len(probed[kind]) for kind in ("easy", "hard")] == [8, 80]
+    assert probed["easy"][0] == 207
+
+
+@pytest.fixture(scope="module")
+def scattered(spark, tmp_path_factory):
+    """An index of vectors without clusters, in which every probe changes some hits; and queries."""
+    points = np.random.default_rng(0).normal(size=(3060, 6)).astype(np.float32)
+    rows = spark.createDataFrame(pa.table({"id": range(len(points)), "embedding": list(points)}))
+    location = str(tmp_path_factory.mktemp("scattered"))
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        index = CellIndex.build(rows.where("id >= 60"), location, 6)
+    return index, rows.where("id < 60").toDF("qid", "embedding")
+
+
+def test_repeated_rows_and_other_questions_change_no_hit(scattered):
+    index, queries = scattered
+    repeated = queries.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10))))
+    assert rows_of(index.search(repeated.where("qid < 50"))) == rows_of(index.search(queries))[:200]
+
+
+def test_each_file_of_an_index_holds_its_own_range_of_cells(spark, scattered):
+    files = spark.read.parquet(*scattered[0].entries().inputFiles()).groupBy("_metadata.file_path")
+    spans = sorted(row[1:] for row in files.agg(F.min("cell"), F.max("cell")).collect())
+    assert len(spans) == 4 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+@pytest.mark.parametrize(("query_rows", "moves_vectors"), [(20, False), (7, True)])
+def test_many_questions_move_only_the_vectors_of_hot_regions(
+    scattered, capsys, query_rows, moves_vectors
+):
+    index, queries = scattered
+    hits = index.search(queries, limits=BlockLimits(query_rows, candidate_rows=400))
+    hits.explain()
+    assert ("FlatMapCoGroups" in capsys.readouterr().out) == moves_vectors
+    assert rows_of(hits) == rows_of(index.search(queries))
+
+
+def test_the_coarse_level_nearly_always_finds_the_nearest_centre():
+    dice = np.random.default_rng(0)
+    topics = dice.normal(size=(300, 32))
+    centres, points = topics[dice.integers(0, 300, (2, 4000))] + dice.normal(0, 0.3, (2, 4000, 32))
+    assert np.mean(CoarseLevel(centres).closest(points) == closest(points, centres)) > 0.98
 
 
 def test_a_cell_full_of_copies_gives_its_lowest_ids_also_after_deletes(spark, tmp_path):
@@ -122,7 +167,7 @@ def test_a_cell_full_of_copies_gives_its_lowest_ids_also_after_deletes(spark, tm
 def test_updating_the_cells_equals_building_them_anew(spark, tmp_path):
     def build(name, rows):
         vectors = spark.createDataFrame(rows, VECTOR_SCHEMA)
-        return CellIndex.build(vectors, str(tmp_path / name), 2, centroids=np.eye(2))
+        return CellIndex.build(vectors, str(tmp_path / name), 2, Centroids(spark, [np.eye(2)]))
 
     east, north = [1.0, 0.0], [0.0, 1.0]
     index = build("updated", [(1, east), (2, east), (3, north)])
