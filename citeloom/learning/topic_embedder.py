@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,7 +19,7 @@ from citeloom.learning.sums import sum_over_rows
 from citeloom.models.embedders import Embedder
 from citeloom.models.terms import TermMatrix
 from citeloom.operators.embedding import embed
-from citeloom.operators.relational import lookup_join
+from citeloom.operators.relational import cached, lookup_join
 from citeloom.sources.model_store import load_model, save_model
 
 # The squared distance of two unit vectors that have nothing in common.
@@ -27,6 +28,15 @@ UNRELATED_DISTANCE = 2.0
 _SLAB_TEXTS = 64
 
 
+def _shared_rows(listed: Sequence[str], n_rows: int) -> np.ndarray:
+    return np.array([zlib.crc32(term.encode()) % n_rows for term in listed], np.int64)
+
+
+def _counts_by_shared_row(spread: DataFrame, n_rows: int) -> np.ndarray:
+    rows, counts = spread.groupBy(F.crc32("term") % n_rows).sum("count").toArrow().columns
+    return np.bincount(rows.to_numpy(), counts.to_numpy(), n_rows)
+
+
 def _weighted_blocks(
     held: TermMatrix, places: np.ndarray, weights: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -46,7 +56,8 @@ class TopicEmbedder:
     together terms that occur in the same chunks. The other half hashes the terms, weighted by
     their rarity, which keeps names apart and covers words outside the vocabulary.
 
-    ``weights`` and ``topics`` have one row per term, and a last one for all unknown terms.
+    ``weights`` and ``topics`` have one row per term of ``vocabulary``, and then the rows that all
+    other terms share by their hashes.
     """
 
     batch_size = 2048
@@ -56,25 +67,38 @@ class TopicEmbedder:
         self.weights = weights
         self.topics = topics.astype(np.float32)
         self.dimension = 2 * topics.shape[1]
+        self._n_shared = len(weights) - len(vocabulary)
         learned = " ".join(vocabulary).encode() + self.weights.tobytes() + self.topics.tobytes()
         self.name = f"topics-{hashlib.sha256(learned).hexdigest()[:12]}"
 
     @classmethod
     def fit(
-        cls, chunks: DataFrame, n_topics: int = 128, max_terms: int = 32_768, passes: int = 2
+        cls,
+        chunks: DataFrame,
+        n_topics: int = 128,
+        own_rows: int = 32_768,
+        shared_rows: int = 32_768,
+        passes: int = 2,
     ) -> TopicEmbedder:
-        """Learn from all of ``content``, by subspace iteration on its most widespread terms.
+        """Learn from every term in all of ``content``, by subspace iteration.
 
-        The model holds ``max_terms`` times ``n_topics`` numbers, whatever the collection's size.
+        The ``own_rows`` most widespread terms have a row each, and all others are hashed into
+        ``shared_rows``. So the model's size doesn't depend on the collection's.
         """
         texts = chunks.select("content").where(F.isnotnull("content"))
         held = texts.select(F.explode(F.array_distinct(terms("content"))).alias("term"))
-        common = held.groupBy("term").count().orderBy(F.desc("count"), "term").limit(max_terms)
-        vocabulary, counts = common.toArrow().to_pydict().values()
-        weights = np.log1p(texts.count() / np.array([*counts, min(counts, default=1)])) ** 2
+        with cached(held.groupBy("term").count()) as spread:
+            common = spread.orderBy(F.desc("count"), "term").limit(own_rows)
+            vocabulary, counts = common.toArrow().to_pydict().values()
+            shared_counts = np.zeros(1)
+            if len(vocabulary) == own_rows:
+                shared_counts = _counts_by_shared_row(spread, shared_rows)
+                np.subtract.at(shared_counts, _shared_rows(vocabulary, shared_rows), counts)
+        counts = np.append(counts, shared_counts)
+        rarest = counts[counts > 0].min(initial=counts.max() or 1)
+        weights = np.log1p(texts.count() / np.maximum(counts, rarest)) ** 2
 
         topics = np.random.default_rng(0).standard_normal((len(weights), n_topics))
-        topics[-1] = 0
         embedder = cls(vocabulary, weights, topics)
         for _ in range(passes):
             embedder = cls(vocabulary, weights, embedder._refined_topics(texts))
@@ -85,13 +109,13 @@ class TopicEmbedder:
         """Read back what ``save`` stored."""
         stored = load_model(spark, location).sort_by("place")
         weights, topics = stored["weight"].to_numpy(), to_matrix(stored["topics"])
-        return cls(stored["term"].to_pylist()[:-1], weights, topics)
+        return cls(stored["term"].drop_null().to_pylist(), weights, topics)
 
     def save(self, spark: SparkSession, location: str) -> None:
-        """Store each term with its weight and topics; the null term stands for unknown ones."""
+        """Store each row's term, weight and topics; a shared row's term is null."""
         parameters = {
             "place": np.arange(len(self.weights)),
-            "term": pa.array([*self.vocabulary.to_pylist(), None], pa.string()),
+            "term": pa.array(self.vocabulary.to_pylist() + [None] * self._n_shared, pa.string()),
             "weight": self.weights,
             "topics": to_lists(self.topics),
         }
@@ -109,8 +133,10 @@ class TopicEmbedder:
 
     def _look_up(self, texts: Sequence[str]) -> tuple[TermMatrix, np.ndarray]:
         held = TermMatrix.of(texts)
-        places = pc.index_in(held.vocabulary, self.vocabulary).fill_null(len(self.vocabulary))
-        return held, places.to_numpy()
+        places = np.array(pc.index_in(held.vocabulary, self.vocabulary).fill_null(-1))
+        others = held.vocabulary.filter(places < 0).to_pylist()
+        places[places < 0] = len(self.vocabulary) + _shared_rows(others, self._n_shared)
+        return held, places
 
     def _refined_topics(self, texts: DataFrame) -> np.ndarray:
         """Multiply the topics by the terms' co-occurrence matrix, and make them orthonormal."""
@@ -121,7 +147,6 @@ class TopicEmbedder:
                 total[used] += block.T @ (block @ self.topics[used])
 
         product = sum_over_rows(texts, self.topics.shape, add)
-        product[-1] = 0
         strengths, axes = np.linalg.eigh(product.T @ product)
         present = strengths > 1e-12 * strengths.max()
         return product @ (axes * present / np.sqrt(np.where(present, strengths, 1)))

@@ -7,16 +7,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from citeloom.indexes.cell_index import CellIndex
 from citeloom.indexes.text_index import TextIndex
-from citeloom.learning.clustering import MAX_CENTROID_BYTES, default_cell_count
+from citeloom.learning import centroids
+from citeloom.learning.centroids import Centroids
+from citeloom.learning.clustering import cell_count, lloyd_step, stable_cells
 from citeloom.learning.projection import Projection
 from citeloom.learning.reranking import FEATURES, Reranker
 from citeloom.learning.sums import MAX_COLLECTED_BYTES, sum_over_rows
 from citeloom.learning.topic_embedder import TopicEmbedder
-from citeloom.queries import training
+from citeloom.queries import quality, quality_sql, search_sql, training
 from citeloom.queries.inputs import Dataset
 from tests.support import brute_force
-from tests.support.comparing import grouped, rows_of
+from tests.support.comparing import assert_matches_sql, grouped, rows_of
 from tests.support.datasets import read_rows
 
 
@@ -59,8 +62,40 @@ def test_trained_cells_are_nearly_stable_and_mostly_used(spark, data_dir):
     assert set(used) <= set(range(k)) and len(used) >= 0.8 * min(k, n_distinct)
 
 
-def test_the_centroids_of_any_collection_fit_a_task():
-    assert default_cell_count(10**13, 1536) * 1536 * 8 <= MAX_CENTROID_BYTES
+def test_the_cell_count_is_the_square_root_at_any_size():
+    assert list(map(cell_count, (0, 1, 9, 10, 10**18 + 1))) == [1, 1, 3, 4, 10**9 + 1]
+
+
+def test_centroids_in_several_blocks_work_as_in_one(spark, sample_data, monkeypatch, tmp_path):
+    data = Dataset(spark, sample_data)
+    vectors, centres = data.chunk_vectors(), np.array([*chunk_vectors(sample_data).values()][:9])
+    steps = [lloyd_step(vectors, Centroids(spark, np.array_split(centres, n))) for n in (1, 2)]
+    np.testing.assert_allclose(*(np.vstack([b for _, b in means.blocks()]) for means, _ in steps))
+
+    monkeypatch.setattr(centroids, "MAX_BLOCK_BYTES", 20 * 128 * 8)
+    curve = quality.index_recall_curve(spark, sample_data)
+    assert_matches_sql(curve, quality_sql.RECALL_CURVE, sample_data)
+    index = CellIndex.build(vectors, str(tmp_path), 128)
+    assert (index.centroids.n_blocks, len(index.centroids)) == (2, cell_count(vectors.count()))
+    exact = index.search(data.test_vectors(), n_probe=len(index.centroids))
+    assert_matches_sql(exact, search_sql.NEAREST_VECTORS, sample_data)
+
+
+def test_a_fit_that_has_not_converged_raises(spark, odd_data):
+    with pytest.raises(ArithmeticError, match="not settled"):
+        stable_cells(Dataset(spark, odd_data).chunk_vectors(), 128, tolerance=-1, max_passes=1)
+    features = spark.range(50).selectExpr("id AS qid", "id", *(f"id / 9 AS {n}" for n in FEATURES))
+    with pytest.raises(ArithmeticError, match="not converged"):
+        Reranker.fit(features, features.withColumn("grade", F.expr("id DIV 25")), max_steps=1)
+
+
+def test_terms_beyond_the_vocabulary_take_part_in_learning(spark):
+    topics = ["the of leave holiday", "the of salary wage", "the of badge door"]
+    chunks = spark.createDataFrame([(text,) for text in topics * 5], "content string")
+    embedder = TopicEmbedder.fit(chunks, n_topics=8, own_rows=2, shared_rows=999)
+    leave, holiday, wage = embedder.embed(["leave", "holiday", "wage"])[:, :8]
+    assert embedder.vocabulary.to_pylist() == ["of", "the"]
+    assert leave @ holiday == pytest.approx(0.5, abs=0.01) and abs(leave @ wage) < 0.1
 
 
 def test_reduced_vectors_keep_the_greatest_variance(spark, data_dir):
