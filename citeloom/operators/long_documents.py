@@ -29,9 +29,11 @@ from citeloom.operators.extraction import SECTIONS_PER_RUN, cleaned_in_order
 from citeloom.operators.relational import by_key, fetch
 from citeloom.sources.scratch import materialize, materialize_and_count
 
-PART_CHARS = 1 << 20
+PART_BYTES = 1 << 20
 
 _SENTENCE_END = re.compile(r"(?<![.!?])[.!?]++\s*+(?=.)", re.ASCII | re.DOTALL)
+_WORD_START = re.compile(r"\s(?=\S)", re.ASCII)
+_UNBROKEN = re.compile(r"\S+", re.ASCII)
 _UNITS = (
     "struct<offsets: array<int>, totals: array<int>, n_owned: int,"
     " routes: array<struct<n_chunks: int, next_start: int>>>"
@@ -39,21 +41,21 @@ _UNITS = (
 _ENTRIES = "url string, part_no bigint, first_unit bigint, first_chunk_no bigint"
 
 
-def chunk_sections(sections: DataFrame, rule: ChunkRule, part_chars: int = PART_CHARS) -> DataFrame:
+def chunk_sections(sections: DataFrame, rule: ChunkRule, part_bytes: int = PART_BYTES) -> DataFrame:
     """Clean, join and chunk the sections of each ``url``; null and repeated ones are skipped.
 
     Returns ``url``, ``chunk_no``, ``content`` and ``n_tokens``. A document of more than
-    ``part_chars`` characters is shared among tasks in parts of about that size.
+    ``part_bytes`` is shared among tasks in parts of about that size.
     """
-    run_length = max(1, SECTIONS_PER_RUN * part_chars // PART_CHARS)
+    run_length = max(1, SECTIONS_PER_RUN * part_bytes // PART_BYTES)
     run_no = F.floor(F.col("section_no") / run_length)
     sections = sections.dropna(subset="text").withColumn("run_no", run_no)
-    long_runs, n_long_runs = materialize_and_count(_runs_of_long_documents(sections, part_chars))
+    long_runs, n_long_runs = materialize_and_count(_runs_of_long_documents(sections, part_bytes))
     if n_long_runs == 0:
         return _chunk_whole(sections, rule)
 
     ordinary = sections.join(long_runs, ["url", "run_no"], "left_anti")
-    parts = _overlapping_parts(_blocks(sections.join(long_runs, ["url", "run_no"])), rule.size)
+    parts = _overlapping_parts(_blocks(sections.join(long_runs, ["url", "run_no"])), rule)
     return _chunk_whole(ordinary, rule).unionByName(_chunk_parts(parts, rule))
 
 
@@ -62,8 +64,8 @@ def _chunk_whole(sections: DataFrame, rule: ChunkRule) -> DataFrame:
     return chunk_texts(by_key(sections, "url").groupBy("url").agg(text), rule)
 
 
-def _runs_of_long_documents(sections: DataFrame, block_chars: int) -> DataFrame:
-    """Deal the runs of sections of each long document into blocks of about ``block_chars``.
+def _runs_of_long_documents(sections: DataFrame, block_bytes: int) -> DataFrame:
+    """Deal the runs of sections of each long document into blocks of about ``block_bytes``.
 
     A document's window holds one size per run, and no text.
     """
@@ -71,9 +73,9 @@ def _runs_of_long_documents(sections: DataFrame, block_chars: int) -> DataFrame:
     document = Window.partitionBy("url")
     start = F.sum("size").over(document.orderBy("run_no")) - F.col("size")
     placed = sizes.withColumns(
-        {"block_no": F.floor(start / block_chars), "total": F.sum("size").over(document)}
+        {"block_no": F.floor(start / block_bytes), "total": F.sum("size").over(document)}
     )
-    return placed.where(F.col("total") > block_chars).select("url", "run_no", "block_no")
+    return placed.where(F.col("total") > block_bytes).select("url", "run_no", "block_no")
 
 
 def _blocks(sections: DataFrame) -> DataFrame:
@@ -83,29 +85,52 @@ def _blocks(sections: DataFrame) -> DataFrame:
     return sections.groupBy("url", "block_no").agg(text.alias("text"))
 
 
-def _unit_border(text: str, start: int, size: int) -> int | None:
-    """Find a place after ``start`` where a unit begins, whatever surrounds this text."""
+def _more_than_a_chunk(text: str, start: int | None, rule: ChunkRule) -> int | None:
+    """Find a place so far after ``start`` that the text between exceeds a chunk, however it is cut.
+
+    That takes more words than a chunk has tokens, or twice its tokens, which leaves room for a
+    tokenizer that counts a text a little differently from its pieces.
+    """
+    stop = start
+    while stop is not None and stop < len(text):
+        stop += max(rule.size, (stop - start) // 4)
+        stretch = text[start:stop]
+        n_words, (n_tokens,) = len(stretch.encode().split()), rule.tokenizer.count([stretch])
+        if max(n_words, n_tokens // 2) > rule.size + 1:
+            return min(stop, len(text))
+    return None
+
+
+def _unit_border(text: str, start: int | None, rule: ChunkRule) -> int | None:
+    """Find a place after ``start`` where a unit begins, whatever surrounds this text.
+
+    With more than a chunk of one sentence on either side, both sides cut it into words. With that
+    much of one word on either side, both cut it into code points.
+    """
+    if start is None:
+        return None
     if sentence_end := _SENTENCE_END.search(text, start):
         return sentence_end.end()
-    # With more than ``size`` words on either side, both sides cut the sentence into words.
-    words = rf"(?:[^\s.!?]++\s++){{{size + 1}}}"
-    middle = re.compile(rf"\s*+{words}(?={words})", re.ASCII).match(text, start)
-    return middle.end() if middle else None
+    if (enough := _more_than_a_chunk(text, start, rule)) is None:
+        return None
+    word = _WORD_START.search(text, enough)
+    if word and _more_than_a_chunk(text, word.end(), rule):
+        return word.end()
+    middle = _more_than_a_chunk(text, enough, rule)
+    stop = _more_than_a_chunk(text, middle, rule)
+    return middle if stop and _UNBROKEN.fullmatch(text, enough, stop) else None
 
 
-def _shared_range(text: str, size: int) -> tuple[int, int] | None:
+def _shared_range(text: str, rule: ChunkRule) -> tuple[int, int] | None:
     """Find two unit borders with more than a chunk between them, for two parts to share."""
-    start = _unit_border(text, 0, size)
-    if start is None:
-        return None
-    words = re.compile(rf"(?:\S++\s++){{{size + 1}}}", re.ASCII).match(text, start)
-    stop = _unit_border(text, words.end(), size) if words else None
+    start = _unit_border(text, 0, rule)
+    stop = _unit_border(text, _more_than_a_chunk(text, start, rule), rule)
     return None if stop is None else (start, stop)
 
 
-def _overlapping_parts(blocks: DataFrame, size: int) -> DataFrame:
+def _overlapping_parts(blocks: DataFrame, rule: ChunkRule) -> DataFrame:
     """Regroup blocks into parts, whose last ``n_shared`` characters also begin the next part."""
-    find_range = partial(_shared_range, size=size)
+    find_range = partial(_shared_range, rule=rule)
     shared = apply_to_values(find_range, "struct<start: int, stop: int>", "text")
     blocks = materialize(blocks.withColumn("shared", shared))
     begins_part = F.isnotnull("shared")

@@ -107,7 +107,7 @@ def test_a_document_shared_among_tasks_gives_the_same_chunks(spark, subwords, by
 
     rule = ChunkRule(subwords if by_subwords else WordTokenizer(), 12, 4)
     repeated = spark.createDataFrame(rows[::-1] + rows[::7], SCHEMAS["doc_sections"])
-    found = long_documents.chunk_sections(repeated, rule, part_chars=700)
+    found = long_documents.chunk_sections(repeated, rule, part_bytes=700)
     assert rows_of(found) == expected_chunks(texts, count, 12, 4)
 
 
@@ -120,7 +120,24 @@ def test_no_task_gets_much_more_of_a_long_document_than_one_part(spark):
     rows = [row for row in long_sections() if row[0] in ("prose", "endless")]
     sections = spark.createDataFrame(rows, SCHEMAS["doc_sections"])
     rule = ChunkRule(ShortSighted(), 12, 4)
-    assert long_documents.chunk_sections(sections, rule, part_chars=700).count() > 200
+    assert long_documents.chunk_sections(sections, rule, part_bytes=700).count() > 200
+
+
+@pytest.mark.parametrize("section_length", [3, 40, 350])
+def test_a_document_without_spaces_or_sentence_marks_is_shared_too(spark, subwords, section_length):
+    class ShortSighted:
+        def count(self, texts):
+            assert sum(map(len, texts)) < 3 * 700
+            return subwords.count(texts)
+
+    dice, n_sections = random.Random(0), 7000 // (section_length + 1)
+    texts = ["".join(dice.choices("休暇は二十五日です。", k=section_length)) for _ in range(n_sections)]
+    rows = [("a", *numbered) for numbered in enumerate(texts)]
+    sections = spark.createDataFrame(rows, SCHEMAS["doc_sections"])
+    rule = ChunkRule(ShortSighted(), 24, 6)
+    found = long_documents.chunk_sections(sections, rule, part_bytes=700 * len("休".encode()))
+    whole = [("a", "\n".join(texts))]
+    assert rows_of(found) == expected_chunks(whole, brute_force.count_pieces, 24, 6)
 
 
 def test_tokens_and_words_are_counted(spark, data_dir):
