@@ -8,7 +8,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,10 +18,11 @@ from citeloom.functions.text import terms
 from citeloom.operators.block_join import BlockLimits, block_join
 from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.operators.relational import top_per_group
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, observed
 
 SCORE_DECIMALS = 6
 FUSED_SCORE_DECIMALS = 9
+MAX_LISTED_TERMS = 20_000
 
 _SLAB_QUERIES = 64
 
@@ -50,7 +51,7 @@ def _best_in_block(
     keys = term_numbers.astype(np.int64) * len(chunks) + held.value_parent_indices().to_numpy()
     keys, repeats = np.unique(keys[term_numbers >= 0], return_counts=True)
     posted_terms, posted_chunks = np.divmod(keys, len(chunks))
-    lengths = held.value_lengths().fill_null(0).to_numpy()
+    lengths = chunks["length"].to_numpy()
     factors = bm25.saturate(repeats, lengths[posted_chunks] / mean_length)
     bounds = np.searchsorted(posted_terms, np.arange(len(vocabulary) + 1))
     postings = dict(zip(vocabulary.to_pylist(), map(slice, bounds[:-1], bounds[1:])))
@@ -69,19 +70,13 @@ def _best_in_block(
     return pa.table({"qid": questions["qid"].take(i), "id": chunks["id"].take(j), "score": -costs})
 
 
-def _term_counts(chunks: DataFrame) -> DataFrame:
-    """Per ``term``, the ``n_chunks`` that hold it and the ``n_terms`` in those chunks.
-
-    Every chunk with terms also counts under the empty term, which so gets the collection's totals.
-    """
-    held = F.when(F.size("terms") > 0, F.array_distinct(F.array_append("terms", "")))
-    return (
-        chunks.select(terms("content").alias("terms"))
-        .withColumn("length", F.size("terms"))
-        .select("length", F.explode(held).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n_chunks"), F.sum("length").alias("n_terms"))
-    )
+def _asked_terms(asked: DataFrame) -> Column:
+    """Cut the column ``terms`` to those ``asked``, if they prove few enough to list."""
+    listed = asked.select("term").distinct().limit(MAX_LISTED_TERMS + 1).toArrow()["term"]
+    if len(listed) > MAX_LISTED_TERMS:
+        return F.col("terms")
+    quoted = ", ".join(f"'{term}'" for term in ["", *listed.to_pylist()])
+    return F.expr(f"filter(terms, term -> term IN ({quoted})) AS terms")
 
 
 def keyword_search(
@@ -94,12 +89,18 @@ def keyword_search(
     """Each question's ``k`` chunks of highest BM25 ``score``, among those sharing a term with it.
 
     No word is ignored, so a join on terms would pair nearly every question with every chunk.
-    Instead the questions get their term weights first, and are then scored block by block.
+    Instead the questions get their term weights first, and are then scored block by block. The
+    chunks are tokenized once, and only their lengths and their asked terms are kept.
     """
-    counts = materialize(_term_counts(chunks))
-    n_chunks, n_terms = counts.where("term = ''").drop("term").first() or (1, 1)
-    rarity = F.log1p((n_chunks - F.col("n_chunks") + 0.5) / (F.col("n_chunks") + 0.5))
     asked = questions.select("qid", F.explode(F.array_distinct(terms("question"))).alias("term"))
+    tokenized = chunks.select("id", F.explode(F.array(terms("content"))).alias("terms"))
+    held = tokenized.select("id", F.array_size("terms").alias("length"), _asked_terms(asked))
+    held, totals = observed(held.where("length > 0"), n_chunks="count(*)", length="avg(length)")
+    held, n_chunks = materialize(held), totals.get["n_chunks"]
+
+    postings = held.select(F.explode(F.array_distinct("terms")).alias("term"))
+    counts = postings.groupBy("term").agg(F.count("*").alias("n_chunks"))
+    rarity = F.log1p((n_chunks - F.col("n_chunks") + 0.5) / (F.col("n_chunks") + 0.5))
     weighted = F.sort_array(F.collect_list(F.struct("term", rarity.alias("weight"))))
     queries = (
         asked.join(counts, "term")
@@ -108,8 +109,8 @@ def keyword_search(
     )
     scored = block_join(
         queries,
-        chunks.select("id", terms("content").alias("terms")),
-        partial(_best_in_block, k=k, bm25=bm25, mean_length=n_terms / n_chunks),
+        held,
+        partial(_best_in_block, k=k, bm25=bm25, mean_length=totals.get["length"]),
         StructType.fromDDL("qid bigint, id bigint, score double"),
         candidate_key=["id"],
         limits=limits,
