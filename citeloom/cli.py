@@ -9,8 +9,10 @@ import argparse
 import pkgutil
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from citeloom.models.chat import MAX_REPLY_TOKENS
 from citeloom.models.configured import configured_chat_model, configured_embedder
 from citeloom.models.tokenizers import SubwordTokenizer
 from citeloom.operators.chunking import ChunkRule
@@ -44,10 +46,16 @@ def _show(base: KnowledgeBase, options: argparse.Namespace) -> None:
     preview(filter_url_like(rows, options.like), options.rows, order).show(options.rows, 80)
 
 
+def _answers(base: KnowledgeBase, questions: DataFrame, options: argparse.Namespace) -> DataFrame:
+    model = configured_chat_model(base.spark, base.rule.tokenizer)
+    return base.answer(
+        questions, model, options.hits, n_probe=options.probes, max_tokens=options.max_tokens
+    )
+
+
 def _ask(base: KnowledgeBase, options: argparse.Namespace) -> None:
     question = base.spark.createDataFrame([(0, options.question)], "qid bigint, question string")
-    model = configured_chat_model(base.spark, base.rule.tokenizer)
-    reply = base.answer(question, model, options.hits, n_probe=options.probes).first()
+    reply = _answers(base, question, options).first()
     if reply.error is not None:
         raise SystemExit(f"the model gave no answer: {reply.error}")
     print(f"{reply.answer}\n\nSources: {reply.sources}")
@@ -55,9 +63,21 @@ def _ask(base: KnowledgeBase, options: argparse.Namespace) -> None:
 
 def _answer(base: KnowledgeBase, options: argparse.Namespace) -> None:
     questions = base.spark.read.parquet(options.questions)
-    model = configured_chat_model(base.spark, base.rule.tokenizer)
-    answers = base.answer(questions, model, options.hits, n_probe=options.probes)
-    answers.write.parquet(options.output)
+    _answers(base, questions, options).write.parquet(options.output)
+
+
+def _withdraw(base: KnowledgeBase, options: argparse.Namespace) -> None:
+    print(f"files withdrawn: {base.withdraw(F.col('path').like(options.like))}")
+
+
+def _sql(base: KnowledgeBase, options: argparse.Namespace) -> None:
+    for name in ("raw", "chunks", "failures"):
+        getattr(base, name).read().createOrReplaceTempView(name)
+    base.spark.sql(options.statement).show(options.rows, 80)
+
+
+def _probes(choice: str) -> int | str:
+    return choice if choice == "auto" else int(choice)
 
 
 def _named_parser(choice: str) -> tuple[str, Parser]:
@@ -98,7 +118,17 @@ def _command_line() -> argparse.ArgumentParser:
 
     for searching in (ask, answer):
         searching.add_argument("--hits", type=int, default=DEFAULT_HITS, help="chunks per prompt")
-        searching.add_argument("--probes", type=int, help="search only this many cells of chunks")
+        searching.add_argument("--probes", type=_probes, help="cells to search: a number or auto")
+        searching.add_argument("--max-tokens", type=int, default=MAX_REPLY_TOKENS)
+
+    withdraw = commands.add_parser("withdraw", help="remove files, their chunks and their vectors")
+    withdraw.add_argument("like", help="a SQL pattern for the files' paths")
+    withdraw.set_defaults(run=_withdraw)
+
+    sql = commands.add_parser("sql", help="query the tables raw, chunks and failures")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20)
+    sql.set_defaults(run=_sql)
 
     show = commands.add_parser("show", help="print the first rows of a table")
     show.add_argument("table", choices=["raw", "chunks", "failures"])
@@ -107,7 +137,7 @@ def _command_line() -> argparse.ArgumentParser:
     show.set_defaults(run=_show)
 
     commands.add_parser("status", help="count the rows of each table").set_defaults(run=_status)
-    compact = commands.add_parser("compact", help="fold the small batches of many refreshes")
+    compact = commands.add_parser("compact", help="fold chunks and index into one batch each")
     compact.set_defaults(run=lambda base, _options: base.compact())
     return parser
 

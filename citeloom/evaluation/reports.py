@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import has_terms, terms, top_folder
@@ -95,3 +95,17 @@ def question_coverage(questions: DataFrame, hits: DataFrame, max_distance: float
             F.max("asked_at").alias("last_asked_at"),
         )
     )
+
+
+def file_contributions(spark: SparkSession, raw_name: str, chunk_name: str) -> DataFrame:
+    """What each current file contributes, read in SQL from a named raw and a named chunk table."""
+    statement = """
+        SELECT path, modification_time, length, content_md5,
+            zeroifnull(n_chunks) AS n_chunks, zeroifnull(n_chars) AS n_chars, first_chunk
+        FROM IDENTIFIER(:raw) LEFT JOIN (
+            SELECT url AS path, count(*) AS n_chunks, sum(length(content)) AS n_chars,
+                min(content) FILTER (WHERE chunk_no = 0) AS first_chunk
+            FROM IDENTIFIER(:chunks) GROUP BY url
+        ) USING (path)
+    """
+    return spark.sql(statement, {"raw": raw_name, "chunks": chunk_name})

@@ -54,6 +54,11 @@ def cited_labels(answer: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(answer, F.lit(_CITATION_PATTERN), 1))
 
 
+def without_citations(answer: Column | str) -> Column:
+    """Replace each citation by a space."""
+    return F.regexp_replace(answer, _CITATION_PATTERN, " ")
+
+
 def join_in_order(text: Column | str, position: str, separator: str) -> Column:
     """Aggregate the texts of a group into one, by rising ``position``."""
     text = F.col(text) if isinstance(text, str) else text

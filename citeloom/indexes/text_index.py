@@ -1,106 +1,187 @@
-"""The vector index over the chunk table: built once, then kept current from the change feed."""
+"""The vector index over the chunk table: built once, then kept current from the change feed.
+
+Embeddings cost money. So they are committed in instalments, a text that the embedder refuses is
+recorded instead of failing the job, and a content that is indexed already isn't sent again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citeloom.functions.vectors import vector_check
+from citeloom.models.calls import Retries
 from citeloom.models.embedders import Embedder
 from citeloom.operators.changes import precedence, winning_changes
-from citeloom.operators.embedding import embed, embed_questions, embed_searchable
+from citeloom.operators.embedding import embed, embed_questions
 from citeloom.operators.hits import fetch_chunks
+from citeloom.operators.instalments import ROWS_PER_COMMIT, instalments
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
+from citeloom.operators.relational import by_key, first_per_group
 from citeloom.sources.datasets import CHUNK_SCHEMA
+from citeloom.sources.scratch import materialize, observed, scratch_scope
 from citeloom.sources.tables import StoredTable
 
-# An entry remembers the change that set it, and so does the marker of a deleted one.
-_ENTRY_SCHEMA = f"{CHUNK_SCHEMA}, embedding array<float>, commit_version bigint, strength int"
-
-
-def _entry_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, _ENTRY_SCHEMA, key=["id"], tracked=["commit_version"])
-
-
-def require_unique_ids(rows: DataFrame) -> None:
-    """Raise unless every row has an ``id`` of its own."""
-    offender = rows.groupBy("id").count().where(F.isnull("id") | (F.col("count") > 1)).first()
-    if offender is not None:
-        raise ValueError(f"ids must be unique and not null; {offender[1]} rows have {offender[0]}")
+# Every chunk has a row, also without a vector. A row remembers the commit that brought its content
+# (null for the build) and the change that set it last, and so does the marker of a deleted one.
+_ROW_SCHEMA = (
+    f"{CHUNK_SCHEMA}, embedding array<float>, error string, content_version bigint,"
+    " commit_version bigint, strength int"
+)
+_CHUNK_COLUMNS = ("id", "url", "chunk_no", "content")
+
+
+@dataclass(frozen=True)
+class Pacing:
+    """How often a failed call is tried, and after about how many chunks the work is committed."""
+
+    retries: Retries = Retries()
+    chunks_per_commit: int = ROWS_PER_COMMIT
+
+
+def _index_table(spark: SparkSession, location: str, embedder: Embedder) -> StoredTable:
+    table = StoredTable(spark, location, _ROW_SCHEMA, key=["id"])
+    facts = table.state().facts
+    if facts and (facts["embedder"], facts["dimension"]) != (embedder.name, embedder.dimension):
+        raise ValueError(
+            f"the index was built with {facts['embedder']} ({facts['dimension']} numbers), "
+            f"not with {embedder.name} ({embedder.dimension} numbers)"
+        )
+    return table
+
+
+def count_unique_ids(rows: DataFrame) -> int:
+    """Count the rows, and raise unless each has an ``id`` of its own."""
+    offender = F.when(F.isnull("id") | (F.col("count") > 1), F.struct("count", "id"))
+    n_rows, worst = rows.groupBy("id").count().agg(F.count("*"), F.max(offender)).first()
+    if worst is not None:
+        raise ValueError(f"ids must be unique and not null; {worst[0]} rows have {worst[1]}")
+    return n_rows
+
+
+def continue_build(
+    chunks: DataFrame,
+    location: str,
+    embedder: Embedder,
+    as_of_version: int | None = None,
+    pacing: Pacing = Pacing(),
+    max_commits: int | None = None,
+) -> bool:
+    """Embed the chunks that an unfinished index lacks, and tell whether it is finished then.
+
+    ``max_commits`` ends the run early, to spread a costly build over several runs. An index that
+    is finished from newer chunks keeps the ``as_of_version`` that it was begun with.
+    """
+    table = _index_table(chunks.sparkSession, location, embedder)
+    begun = table.state().facts
+    if begun.get("finished"):
+        return True
+    pending = chunks.to(StructType.fromDDL(CHUNK_SCHEMA))
+    n_chunks = count_unique_ids(chunks.select("id", "content"))
+    if begun:
+        pending = pending.join(table.read(), "id", "left_anti")
+        n_chunks = pending.count()
+
+    model = {"embedder": embedder.name, "dimension": embedder.dimension}
+    facts = model | {"built_version": as_of_version, "synced_version": as_of_version} | begun
+    with scratch_scope():
+        parts = instalments(pending, n_chunks, pacing.chunks_per_commit, "id")
+        for n_commits, (due, is_last) in enumerate(parts, 1):
+            embedded = embed(due, "content", embedder, pacing.retries, keep="refusals")
+            table.append(embedded, **facts | {"finished": is_last})
+            if n_commits == max_commits:
+                return is_last
+    return True
 
 
 class TextIndex:
     """A finished index at ``location``. ``embedder`` must be the one that it was built with."""
 
-    def __init__(self, spark: SparkSession, location: str, embedder: Embedder):
-        self.table = _entry_table(spark, location)
+    def __init__(
+        self, spark: SparkSession, location: str, embedder: Embedder, pacing: Pacing = Pacing()
+    ):
+        self.table = _index_table(spark, location, embedder)
         self.embedder = embedder
-        facts = self.table.state().facts
-        if "embedder" not in facts:
+        self.pacing = pacing
+        if not self.table.state().facts.get("finished"):
             raise FileNotFoundError(f"there is no finished index at {location}")
-        if (facts["embedder"], facts["dimension"]) != (embedder.name, embedder.dimension):
-            raise ValueError(
-                f"the index was built with {facts['embedder']} ({facts['dimension']} numbers), "
-                f"not with {embedder.name} ({embedder.dimension} numbers)"
-            )
 
     @classmethod
     def build(
-        cls, chunks: DataFrame, location: str, embedder: Embedder, as_of_version: int | None = None
+        cls,
+        chunks: DataFrame,
+        location: str,
+        embedder: Embedder,
+        as_of_version: int | None = None,
+        pacing: Pacing = Pacing(),
     ) -> TextIndex:
-        """Embed the chunks into a new index, or open the finished one at ``location`` untouched.
+        """Embed the chunks into a new or stopped index, or open the finished one untouched.
 
-        Only ``id`` and ``content`` are required, and chunks without a vector are left out.
-        ``as_of_version`` is the last commit that ``chunks`` already reflect, if that is known.
+        Only ``id`` and ``content`` are required. ``as_of_version`` is the last commit that
+        ``chunks`` already reflect, if that is known.
         """
-        table = _entry_table(chunks.sparkSession, location)
-        if "embedder" not in table.state().facts:
-            require_unique_ids(chunks.select("id", "content"))
-            table.append(
-                embed_searchable(chunks.to(StructType.fromDDL(CHUNK_SCHEMA)), "content", embedder),
-                embedder=embedder.name,
-                dimension=embedder.dimension,
-                built_version=as_of_version,
-            )
-        return cls(chunks.sparkSession, location, embedder)
+        continue_build(chunks, location, embedder, as_of_version, pacing)
+        return cls(chunks.sparkSession, location, embedder, pacing)
 
     def entries(self) -> DataFrame:
-        """The indexed chunks with their ``embedding``, and the ``batch_no`` that stored them."""
-        return self.table.read().drop("commit_version", "strength")
+        """The chunks that have an ``embedding``, with it and the ``batch_no`` that stored them."""
+        rows = self.table.read().where(F.isnotnull("embedding"))
+        return rows.select(*_CHUNK_COLUMNS, "embedding", "batch_no")
 
     def checked_entries(self) -> DataFrame:
         """Like ``entries``, with a ``vector_check`` in place of each vector."""
-        entries = self.entries()
-        chunk_columns = entries.drop("embedding", "batch_no").columns
-        return entries.select(*chunk_columns, vector_check().alias("vector_check"), "batch_no")
+        check = vector_check().alias("vector_check")
+        return self.entries().select(*_CHUNK_COLUMNS, check, "batch_no")
+
+    def statuses(self) -> DataFrame:
+        """Every current chunk's ``status``: "indexed", "no_vector", or "refused" with an ``error``.
+
+        ``phase`` tells whether the "build" or a "sync" handled its content, if it has one.
+        """
+        return self.table.read().select(
+            "id",
+            "url",
+            F.expr("nvl2(error, 'refused', nvl2(embedding, 'indexed', 'no_vector')) AS status"),
+            vector_check().alias("vector_check"),
+            F.expr("nvl2(content, nvl2(content_version, 'sync', 'build'), NULL) AS phase"),
+            "error",
+        )
 
     def synced_version(self) -> int | None:
-        """The highest commit of the chunk table that the index has taken in."""
-        state = self.table.state()
-        return state.highest.get("commit_version", state.facts["built_version"])
+        """The highest commit of the chunk table that a finished build or sync has taken in."""
+        return self.table.state().facts["synced_version"]
 
     def sync(self, feed: DataFrame) -> int:
         """Apply any part of the change feed, and return the number of ids that it changed.
 
-        Only each id's winning change is embedded, and only if it outranks the one already applied.
-        So parts may overlap and come in any order, and a repeated part changes nothing.
+        Only each id's winning change counts, and only if it outranks the one already applied. So
+        parts may overlap and come in any order, and a repeated part changes nothing. A change that
+        leaves the content as it is keeps the stored vector, or the stored refusal.
         """
-        state = self.table.state()
-        if state.facts["built_version"] is not None:
-            feed = feed.where(F.col("commit_version") > state.facts["built_version"])
+        built_version, n_changed = self.table.state().facts["built_version"], 0
+        if built_version is not None:
+            feed = feed.where(F.col("commit_version") > built_version)
         winners = winning_changes(feed)
-        if "commit_version" in state.highest:
-            applied = self.table.log().where(F.isnotnull("commit_version"))
-            applied = applied.select(F.col("id").alias("applied_id"), precedence().alias("applied"))
-            outranked = (F.col("id") == F.col("applied_id")) & (precedence() <= F.col("applied"))
-            winners = winners.join(applied, outranked, "left_anti")
-
-        contents = winners.withColumn("content", F.when(~F.col("deleted"), F.col("content")))
-        entries = embed(contents, "content", self.embedder)
-        return self.table.merge(entries.withColumn("deleted", F.isnull("embedding")))
+        winners, seen = observed(winners, n_ids="count(*)", last="max(commit_version)")
+        with scratch_scope():
+            news = self._outranking(materialize(winners))
+            if seen.get["n_ids"] == 0:
+                return 0
+            reached = {"synced_version": max(seen.get["last"], self.synced_version() or 0)}
+            parts = instalments(news, seen.get["n_ids"], self.pacing.chunks_per_commit, "id")
+            for due, is_last in parts:
+                n_changed += self.table.merge(self._embedded(due), **reached if is_last else {})
+        return n_changed
+
+    def retry_refused(self) -> int:
+        """Send the refused chunks to the embedder again, and return how many it now took."""
+        refused = self.table.read().where(F.isnotnull("error"))
+        tried = embed(refused, "content", self.embedder, self.pacing.retries, keep="refusals")
+        return self.table.merge(tried.where(F.isnull("error")))
 
     def search(
         self, questions: DataFrame, k: int = DEFAULT_HITS, ties: Sequence[str] = ("id",)
@@ -112,4 +193,26 @@ class TextIndex:
         entries = self.entries()
         vectors = entries.select(*dict.fromkeys(["id", *ties]), "embedding")
         hits = nearest(embed_questions(questions, self.embedder), vectors, k, ties)
-        return fetch_chunks(hits, entries)
+        return fetch_chunks(hits, self.table.read())
+
+    def _outranking(self, winners: DataFrame) -> DataFrame:
+        """The stored ``winners`` that are newer than their id's row, which is added as ``old``."""
+        touched = by_key(self.table.log().join(winners.select("id"), "id", "left_semi"), "id")
+        rank = precedence().alias("rank")
+        old = F.struct("content", "embedding", "error", "content_version", rank)
+        rows = first_per_group(touched, ["id"], [F.desc("batch_no")]).select("id", old.alias("old"))
+        outranked = F.isnotnull("old.rank.commit_version") & (precedence() <= F.col("old.rank"))
+        return by_key(winners, "id").join(rows, "id", "left").where(~outranked)
+
+    def _embedded(self, changes: DataFrame) -> DataFrame:
+        changes = changes.withColumn("content", F.when(~F.col("deleted"), F.col("content")))
+        is_new = ~F.col("content").eqNullSafe(F.col("old.content"))
+        asked = changes.withColumn("new_content", F.when(is_new, F.col("content")))
+        embedded = embed(asked, "new_content", self.embedder, self.pacing.retries, keep="refusals")
+        sources = {"embedding": "embedding", "error": "error", "content_version": "commit_version"}
+        return embedded.withColumns(
+            {
+                name: F.when(is_new, F.col(source)).otherwise(F.col(f"old.{name}"))
+                for name, source in sources.items()
+            }
+        )

@@ -10,8 +10,9 @@ import numpy as np
 
 from citeloom.functions.text import WHITE_SPACE
 from citeloom.functions.vectors import unit_rows
-from citeloom.models.calls import JsonService
+from citeloom.models.calls import JsonService, RejectedRequest
 from citeloom.models.terms import TermMatrix
+from citeloom.models.tokenizers import Tokenizer
 
 
 class Embedder(Protocol):
@@ -60,3 +61,24 @@ class ServedEmbedder:
             returned = np.array([item["embedding"] for item in items], np.float32)
             vectors[rows] = returned.reshape(len(rows), self.dimension)
         return vectors
+
+
+class LengthLimited:
+    """Refuses every request with a text of over ``max_tokens``, as most hosted models do.
+
+    Wrap a model that would cut such a text short in silence, to have it reported instead.
+    """
+
+    def __init__(self, embedder: Embedder, tokenizer: Tokenizer, max_tokens: int):
+        self.name = embedder.name
+        self.dimension = embedder.dimension
+        self.batch_size = embedder.batch_size
+        self._embedder = embedder
+        self._tokenizer = tokenizer
+        self._max_tokens = max_tokens
+
+    def embed(self, texts: Sequence[str]) -> np.ndarray:
+        """The vectors of the wrapped embedder."""
+        if max(self._tokenizer.count(texts), default=0) > self._max_tokens:
+            raise RejectedRequest(f"a text has more than {self._max_tokens} tokens")
+        return self._embedder.embed(texts)

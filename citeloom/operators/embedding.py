@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,10 @@ from citeloom.functions.arrow import apply_to_batches, slices, to_lists
 from citeloom.models.calls import RejectedRequest, Retries, describe
 from citeloom.models.embedders import Embedder
 
+Kept = Literal["refusals", "errors"]
+
+_HARMLESS_TEXT = "Hello"
+
 
 def _checked_vectors(embedder: Embedder, texts: Sequence[str]) -> np.ndarray:
     vectors = np.asarray(embedder.embed(texts), np.float32)
@@ -21,8 +26,19 @@ def _checked_vectors(embedder: Embedder, texts: Sequence[str]) -> np.ndarray:
     return vectors
 
 
+def _is_refusal(error: Exception, embedder: Embedder) -> bool:
+    """Tell whether a request failed for its own texts, by seeing if a harmless one goes through."""
+    if isinstance(error, RejectedRequest):
+        return True
+    try:
+        embedder.embed([_HARMLESS_TEXT])
+    except Exception:
+        return False
+    return True
+
+
 def _embed_batch(
-    texts: pa.Array, embedder: Embedder, retries: Retries, keep_errors: bool
+    texts: pa.Array, embedder: Embedder, retries: Retries, keep: Kept | None
 ) -> pa.StructArray:
     """Embed each different text of a batch once; a null text gives null."""
     encoded = texts.dictionary_encode()
@@ -35,12 +51,12 @@ def _embed_batch(
         try:
             vectors[rows] = retries.call(_checked_vectors, embedder, [values[row] for row in rows])
         except Exception as error:
-            if isinstance(error, RejectedRequest) and len(rows) > 1:
+            reason, is_refusal = describe(error), _is_refusal(error, embedder)
+            if is_refusal and len(rows) > 1:
                 # One text can spoil a request; halving finds it and saves the others.
                 requests += [rows[: len(rows) // 2], rows[len(rows) // 2 :]]
-            elif keep_errors:
-                for row in rows:
-                    errors[row] = describe(error)
+            elif keep == "errors" or (keep and is_refusal):
+                errors[rows.start : rows.stop] = [reason] * len(rows)
             else:
                 raise
     columns = [to_lists(vectors, missing=~vectors.any(axis=1)), pa.array(errors, pa.string())]
@@ -52,19 +68,20 @@ def embed(
     text: str,
     embedder: Embedder,
     retries: Retries = Retries(),
-    keep_errors: bool = False,
+    keep: Kept | None = None,
 ) -> DataFrame:
     """Add the ``embedding`` of the column ``text``; null where the embedder gives no vector.
 
-    A text that still fails after the retries fails the job, so that no index silently lacks it.
-    With ``keep_errors`` its row gets an ``error`` instead.
+    A text that still fails after the retries fails the job, unless ``keep`` gives its row an
+    ``error`` instead. "refusals" does so only while the embedder works for other texts, so that an
+    outage stops the job. "errors" always does.
     """
 
     def embed_texts(texts: pa.Array) -> pa.Array:
-        return _embed_batch(texts, embedder, retries, keep_errors)
+        return _embed_batch(texts, embedder, retries, keep)
 
     outcome = apply_to_batches(embed_texts, "struct<embedding: array<float>, error: string>", text)
-    fields = ("embedding", "error") if keep_errors else ("embedding",)
+    fields = ("embedding", "error") if keep else ("embedding",)
     unpacked = {name: F.col(f"_outcome.{name}") for name in fields}
     return rows.withColumn("_outcome", outcome).withColumns(unpacked).drop("_outcome")
 

@@ -47,13 +47,15 @@ def fetch_chunks(hits: DataFrame, chunks: DataFrame) -> DataFrame:
 def _contexts(hits: DataFrame, *more: Column) -> DataFrame:
     """Gather each question's few ranked hits into the columns that ``build_context`` adds."""
     passage = F.concat(F.lit("["), "label", F.lit("] "), "content").alias("passage")
-    hit = F.struct("rank", F.col("id").cast("string").alias("id"), "label", passage)
+    place = F.concat_ws("#", "url", "chunk_no").alias("place")
+    hit = F.struct("rank", F.col("id").cast("string").alias("id"), "label", place, passage)
     ranked = F.sort_array(F.collect_list(hit)).alias("hits")
     labelled = by_key(hits, "qid").withColumn("label", source_label())
     described = {
         "context": F.array_join("hits.passage", "\n\n"),
         "sources": F.array_join("hits.label", ","),
         "hit_ids": F.array_join("hits.id", ","),
+        "hit_places": F.array_join("hits.place", "\n"),
         "n_hits": F.size("hits"),
     }
     return labelled.groupBy("qid").agg(ranked, *more).withColumns(described).drop("hits")
@@ -62,9 +64,10 @@ def _contexts(hits: DataFrame, *more: Column) -> DataFrame:
 def build_context(questions: DataFrame, hits: DataFrame) -> DataFrame:
     """Add to each distinct question the ``context``, ``sources``, ``hit_ids`` and ``n_hits``.
 
-    ``hits`` holds a few ranked chunks per question. Without any, the texts are empty.
+    ``hit_places`` has a line "<url>#<chunk_no>" for each. ``hits`` holds a few ranked chunks per
+    question. Without any, the texts are empty.
     """
-    no_hits = {"context": "", "sources": "", "hit_ids": "", "n_hits": 0}
+    no_hits = {"context": "", "sources": "", "hit_ids": "", "hit_places": "", "n_hits": 0}
     return by_key(questions, "qid").join(_contexts(hits), "qid", "left").fillna(no_hits)
 
 

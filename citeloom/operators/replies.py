@@ -18,30 +18,41 @@ from citeloom.session import unless_set
 _REPLY_FIELDS = ("content", "finish_reason", "error")
 
 
+def request_digest(model: ChatModel, max_tokens: int) -> Column:
+    """A key for all that a reply depends on: the model, the cap and the column ``prompt``."""
+    return F.sha2(F.concat_ws("\n", F.lit(repr((model.name, max_tokens))), "prompt"), 256)
+
+
 def generate(
     prompts: DataFrame,
     model: ChatModel,
     max_tokens: int = MAX_REPLY_TOKENS,
     retries: Retries = Retries(),
+    skip: Column | None = None,
 ) -> DataFrame:
     """Replace each ``prompt`` by the reply's ``content`` and ``finish_reason``, or an ``error``.
 
-    Every action on the result calls the model again, so store it before using it.
+    Rows for which ``skip`` is true get nulls and cost no call. Every action on the result calls the
+    model again, so store it before using it.
     """
 
-    def call(prompt: str | None) -> tuple[str | None, str | None, str | None]:
+    def call(prompt: str | None, skipped: bool) -> tuple[str | None, str | None, str | None]:
+        if skipped:
+            return None, None, None
         try:
             return (*retries.call(model.reply, prompt, max_tokens), None)
         except Exception as error:
             return None, None, describe(error)
 
-    def call_model(batch: pa.Array) -> pa.Array:
+    def call_model(*columns: pa.Array) -> pa.Array:
+        values = (column.to_pylist() for column in columns)
         with ThreadPoolExecutor(model.concurrency) as pool:
-            replies = list((pool.map if model.concurrency > 1 else map)(call, batch.to_pylist()))
+            replies = list((pool.map if model.concurrency > 1 else map)(call, *values))
         return pa.array(replies, pa.struct([(name, pa.string()) for name in _REPLY_FIELDS]))
 
     reply_type = ", ".join(f"{name} string" for name in _REPLY_FIELDS)
-    replied = prompts.withColumn("_reply", apply_to_batches(call_model, reply_type, "prompt"))
+    skip = F.lit(False) if skip is None else skip
+    replied = prompts.withColumn("_reply", apply_to_batches(call_model, reply_type, "prompt", skip))
     return replied.select(*prompts.drop("prompt").columns, "_reply.*")
 
 

@@ -5,7 +5,7 @@ Model calls cost money, so every job here stores what it gets and skips what is
 
 from __future__ import annotations
 
-import math
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,18 +20,22 @@ from citeloom.models.chat import MAX_REPLY_TOKENS, ChatModel
 from citeloom.models.embedders import Embedder
 from citeloom.operators.embedding import embed_questions
 from citeloom.operators.hits import build_context, fetch_chunks, top_hits
+from citeloom.operators.instalments import ROWS_PER_COMMIT, instalments
 from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.operators.relational import by_key
-from citeloom.operators.replies import generate, logged_answers
+from citeloom.operators.replies import generate, logged_answers, request_digest
 from citeloom.sources.scratch import materialize, observed, scratch_scope
 from citeloom.sources.tables import StoredTable
 
 Retriever = Callable[[DataFrame, int], DataFrame]
 """Takes distinct questions and a number of hits; returns ranked hits with their chunk's columns."""
 
+# ``request`` is the digest of what the model was asked, and ``basis`` that of the settings and the
+# edition of the index under which the row was last confirmed.
 _ANSWER_SCHEMA = (
-    "qid bigint, question string, n_hits int, hit_ids string, sources string, answer string,"
-    " finish_reason string, error string, origin string"
+    "qid bigint, question string, n_hits int, hit_ids string, hit_places string, sources string,"
+    " answer string, finish_reason string, error string, origin string, request string,"
+    " basis string"
 )
 
 
@@ -69,23 +73,22 @@ def logged_retriever(logged_hits: DataFrame, chunks: DataFrame) -> Retriever:
     return retrieve
 
 
-def _unanswered(questions: DataFrame, answers: StoredTable) -> DataFrame:
-    """The distinct questions without a stored answer to their wording, and if they were ``tried``.
+def _unanswered(questions: DataFrame, answers: StoredTable, basis: str | None = None) -> DataFrame:
+    """The distinct questions without a good stored answer to their wording, on ``basis`` if given.
 
-    Only the stored answers within the questions' range of ids are read, so a batch of new
-    questions doesn't pay for the whole history.
+    Each comes with what is ``stored`` for it, or null. Only the stored answers within the
+    questions' range of ids are read, so a batch of new questions doesn't pay for the whole history.
     """
-    distinct = questions.dropDuplicates(["qid"])
-    if answers.state().version == 0:
-        return distinct.withColumn("tried", F.lit(False))
-    lowest, highest = questions.agg(F.min("qid"), F.max("qid")).first()
-    nearby = answers.read().where(F.col("qid").between(F.lit(lowest), F.lit(highest)))
-    stored = nearby.selectExpr("qid", "question AS wording", "error IS NULL AS answered")
-    return (
-        distinct.join(stored, "qid", "left")
-        .where("NOT (answered <=> true AND wording <=> question)")
-        .select(*distinct.columns, F.isnotnull("answered").alias("tried"))
-    )
+    distinct, nearby = questions.dropDuplicates(["qid"]), answers.read()
+    if answers.state().parts:
+        lowest, highest = questions.agg(F.min("qid"), F.max("qid")).first()
+        nearby = nearby.where(F.col("qid").between(F.lit(lowest), F.lit(highest)))
+    row = F.struct("question", "answer", "finish_reason", "error", "request", "basis")
+    outdated = F.col("stored.basis") != F.lit(basis)
+    reworded = ~F.col("stored.question").eqNullSafe(F.col("question"))
+    lacking = F.isnull("stored") | F.isnotnull("stored.error") | reworded
+    compared = distinct.join(nearby.select("qid", row.alias("stored")), "qid", "left")
+    return compared.where(lacking | outdated)
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,7 @@ class Assistant:
     """Answers questions from the ``k`` chunks that ``retriever`` finds for each.
 
     ``TextIndex.search``, ``cell_retriever`` and ``logged_retriever`` all give retrievers.
+    ``edition`` is any text that changes whenever the retriever may find other chunks.
     """
 
     retriever: Retriever
@@ -101,38 +105,54 @@ class Assistant:
     template: str = DEFAULT_TEMPLATE
     max_tokens: int = MAX_REPLY_TOKENS
     retries: Retries = Retries()
-    answers_per_commit: int = 10_000_000
+    answers_per_commit: int = ROWS_PER_COMMIT
+    edition: str = ""
 
     def answer_into(self, answers: StoredTable, questions: DataFrame) -> int:
-        """Answer the questions that the table has no answer for, and return their number.
+        """Bring the table's answers to the questions up to date; return how many were looked at.
+
+        After a change of the edition or a setting, stored questions are searched again. An answer
+        is then kept, with the ``origin`` "kept", exactly if prompt, model and cap are the same.
 
         A question without hits is answered from an empty context. One whose call fails is stored
         with its ``error`` and tried again next time. Very many questions are answered in several
         commits, so that a stopped job loses only about ``answers_per_commit`` paid calls.
         """
         prompt = fill_template(self.template)
-        unanswered = _unanswered(questions, answers)
-        pending, size = observed(unanswered, n_rows="count(*)", n_tried="count_if(tried)")
+        settings = (self.edition, self.model.name, self.k, self.template, self.max_tokens)
+        basis = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+        unanswered = _unanswered(questions, answers, basis)
+        pending, size = observed(unanswered, n_rows="count(*)", n_stored="count(stored)")
         with scratch_scope():
             pending = materialize(pending)
-            store = answers.merge if size.get["n_tried"] else answers.append
-            n_commits = math.ceil(size.get["n_rows"] / self.answers_per_commit)
-            for commit in range(n_commits):
-                due = pending.where(F.pmod(F.xxhash64("qid"), F.lit(n_commits)) == commit)
+            store = answers.merge if size.get["n_stored"] else answers.append
+            for due, _ in instalments(pending, size.get["n_rows"], self.answers_per_commit, "qid"):
                 with scratch_scope():
-                    store(self._answers(due, prompt))
+                    store(self._answers(due, prompt).withColumn("basis", F.lit(basis)))
         return size.get["n_rows"]
 
     def _answers(self, questions: DataFrame, prompt: Column) -> DataFrame:
-        hits = self.retriever(questions, self.k)
-        contexts = build_context(questions.select("qid", "question"), hits)
+        hits = self.retriever(questions.drop("stored"), self.k)
+        contexts = build_context(questions.select("qid", "question", "stored"), hits)
         prompts = contexts.withColumn("prompt", prompt).drop("context")
-        replies = generate(prompts, self.model, self.max_tokens, self.retries)
-        return replies.selectExpr("*", "content AS answer", "'new' AS origin")
+        prompts = prompts.withColumn("request", request_digest(self.model, self.max_tokens))
+        same = F.isnull("stored.error") & F.col("stored.request").eqNullSafe(F.col("request"))
+        prompts = prompts.withColumn("same", same)
+        replies = generate(prompts, self.model, self.max_tokens, self.retries, skip=F.col("same"))
+        return replies.withColumns(
+            {
+                "answer": F.expr("if(same, stored.answer, content)"),
+                "finish_reason": F.expr("if(same, stored.finish_reason, finish_reason)"),
+                "origin": F.expr("if(same, 'kept', 'new')"),
+            }
+        )
 
 
 def adopt_logged_answers(answers: StoredTable, questions: DataFrame, responses: DataFrame) -> int:
-    """Store the answers that an interrupted run already received, and return their number."""
+    """Store the answers that an interrupted run already received, and return their number.
+
+    Their prompts are unknown, so they stay in force for as long as their questions are unchanged.
+    """
     pending = _unanswered(questions.select("qid", "question"), answers)
     received = pending.join(logged_answers(responses), "qid")
     return answers.merge(received.withColumn("origin", F.lit("logged")))

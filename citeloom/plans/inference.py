@@ -1,7 +1,10 @@
-"""Running a model over a table once: results are stored, and a rerun retries only the failures."""
+"""Running a model over a table once: results are stored, and a rerun does only what is left."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +12,32 @@ from citeloom.models.calls import Retries
 from citeloom.models.chat import MAX_REPLY_TOKENS, ChatModel
 from citeloom.models.embedders import Embedder
 from citeloom.operators.embedding import embed
+from citeloom.operators.instalments import ROWS_PER_COMMIT, instalments
 from citeloom.operators.relational import by_key, lookup_join
-from citeloom.operators.replies import generate
+from citeloom.operators.replies import generate, request_digest
+from citeloom.sources.scratch import scratch_scope
 from citeloom.sources.tables import StoredTable
 
-_REPLY_SCHEMA = "qid bigint, content string, finish_reason string, failed boolean, error string"
+_REPLY_SCHEMA = (
+    "qid bigint, content string, finish_reason string, failed boolean, error string, request string"
+)
 _VECTOR_SCHEMA = "content_sha256 string, embedding array<float>, error string"
 
 
-def _not_yet_done(rows: DataFrame, results: StoredTable) -> DataFrame:
-    done = results.read().where(F.isnull("error"))
-    return by_key(rows.distinct().join(done, results.key, "left_anti"), *results.key)
+def _complete(
+    results: StoredTable,
+    inputs: DataFrame,
+    call: Callable[[DataFrame], DataFrame],
+    rows_per_commit: int,
+    **facts: Any,
+) -> None:
+    """Call a model for the inputs that no good result agrees with in their common columns."""
+    common = [name for name in inputs.columns if name in results.schema.names]
+    pending = inputs.join(results.read().where(F.isnull("error")), common, "left_anti")
+    with scratch_scope():
+        parts = instalments(pending.distinct(), pending.count(), rows_per_commit, *results.key)
+        for due, _ in parts:
+            results.merge(call(by_key(due, *results.key)), **facts)
 
 
 def generate_once(
@@ -28,30 +46,47 @@ def generate_once(
     model: ChatModel,
     max_tokens: int = MAX_REPLY_TOKENS,
     retries: Retries = Retries(),
+    replies_per_commit: int = ROWS_PER_COMMIT,
 ) -> DataFrame:
-    """Store a reply or an error for each distinct (``qid``, ``prompt``), and return the table."""
+    """Give each distinct (``qid``, ``prompt``) its stored reply or error.
+
+    A stored reply is used only if prompt, model and cap are the same. A stopped job loses only
+    about ``replies_per_commit`` calls.
+    """
+
+    def call(due: DataFrame) -> DataFrame:
+        return generate(due, model, max_tokens, retries).withColumn("failed", F.isnotnull("error"))
+
     replies = StoredTable(prompts.sparkSession, location, _REPLY_SCHEMA, key=["qid"])
-    pending = _not_yet_done(prompts.select("qid", "prompt"), replies)
-    replied = generate(pending, model, max_tokens, retries)
-    replies.merge(replied.withColumn("failed", F.isnotnull("error")))
-    return replies.read().drop("batch_no")
+    has_others = bool(replies.state().parts)
+    asked = prompts.select("qid", "prompt", request_digest(model, max_tokens).alias("request"))
+    _complete(replies, asked, call, replies_per_commit)
+    stored = replies.read().drop("request", "batch_no")
+    return stored.join(asked.select("qid").distinct(), "qid", "left_semi") if has_others else stored
 
 
 def embed_once(
-    chunks: DataFrame, location: str, embedder: Embedder, retries: Retries = Retries()
+    chunks: DataFrame,
+    location: str,
+    embedder: Embedder,
+    retries: Retries = Retries(),
+    vectors_per_commit: int = ROWS_PER_COMMIT,
 ) -> DataFrame:
     """Give each chunk's ``id`` the ``embedding`` of its content, or an ``error``.
 
     Vectors are stored by the hash of their content, so equal contents are paid for once, also
     across runs, and an edited chunk is embedded anew.
     """
+
+    def call(due: DataFrame) -> DataFrame:
+        return embed(due, "content", embedder, retries, keep="errors")
+
     vectors = StoredTable(chunks.sparkSession, location, _VECTOR_SCHEMA, key=["content_sha256"])
     model = {"embedder": embedder.name, "dimension": embedder.dimension}
     if (stored := vectors.state().facts) not in ({}, model):
         raise ValueError(f"the vectors at {location} come from {stored}, not from {model}")
 
     hashed = chunks.select("id", "content", F.sha2("content", 256).alias("content_sha256"))
-    pending = _not_yet_done(hashed.drop("id").dropna(), vectors)
-    vectors.merge(embed(pending, "content", embedder, retries, keep_errors=True), **model)
+    _complete(vectors, hashed.drop("id").dropna(), call, vectors_per_commit, **model)
     embedded = lookup_join(hashed, vectors.read(), "content_sha256", "left")
     return embedded.select("id", "embedding", "error")

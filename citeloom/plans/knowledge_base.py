@@ -6,28 +6,33 @@ just the work that is left, whether files arrived or the last run was stopped.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import partial, reduce
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.prompts import DEFAULT_TEMPLATE
 from citeloom.indexes.cell_index import CellIndex
 from citeloom.indexes.text_index import TextIndex
-from citeloom.models.chat import ChatModel
+from citeloom.models.chat import MAX_REPLY_TOKENS, ChatModel
 from citeloom.models.embedders import Embedder, HashingEmbedder
 from citeloom.models.tokenizers import SubwordTokenizer
-from citeloom.operators.chunking import ChunkRule
-from citeloom.operators.extraction import parse_files
+from citeloom.operators.chunking import ChunkRule, chunk_files
 from citeloom.operators.neighbours import DEFAULT_HITS
+from citeloom.operators.relational import top_per_group
 from citeloom.parsers import Parsers
 from citeloom.plans.answering import Assistant, Retriever, answer_table, cell_retriever
 from citeloom.sources.chunk_table import ChunkTable, FailureTable
-from citeloom.sources.files import PDF_FILES, load_new_files, raw_table
-from citeloom.sources.scratch import materialize, scratch_scope
-from citeloom.streaming.chunking import chunk_new_files
+from citeloom.sources.files import PDF_FILES, RawTable, load_new_files
+from citeloom.sources.scratch import materialize, materialize_and_count, scratch_scope
+from citeloom.streaming.chunking import chunk_new_files, store_replacements
+
+Probes = int | Literal["auto"] | None
+
+# Ids are arbitrary, so equal distances go by the chunks' places.
+_TIES = ("url", "chunk_no", "id")
 
 
 @dataclass(frozen=True)
@@ -70,7 +75,7 @@ class KnowledgeBase:
         self.embedder = embedder
         self.rule = rule or ChunkRule(SubwordTokenizer())
         self.parsers = parsers
-        self.raw = raw_table(spark, locations.raw)
+        self.raw = RawTable(spark, locations.raw)
         self.chunks = ChunkTable(spark, locations.chunks)
         self.failures = FailureTable(spark, locations.failures)
 
@@ -97,26 +102,70 @@ class KnowledgeBase:
         """Take in new versions of loaded files and chunk them anew; return their number.
 
         ``files`` has the raw table's columns and one row per path. Unknown paths and unchanged
-        bytes are ignored. An unreadable version is recorded, and the old one stays in force.
+        bytes are ignored. Each other file is parsed once. If it is unreadable, it is recorded and
+        the old version stays in force.
         """
-        loaded = self.raw.read().select("path", F.sha2("content", 256).alias("loaded_sha256"))
-        rejected = self.failures.read().withColumnRenamed("url", "path")
-        changed = (
-            files.join(loaded, "path")
-            .where(F.sha2("content", 256) != F.col("loaded_sha256"))
-            .selectExpr(*self.raw.schema.names, "md5(content) AS content_md5", "content AS bytes")
-            .join(rejected, ["path", "content_md5"], "left_anti")
-        )
-        with scratch_scope():
-            checked = materialize(parse_files(changed, self.parsers).drop("sections"))
-            self.failures.record(checked.withColumnRenamed("path", "url"))
-            readable = checked.where("error IS NULL").withColumnRenamed("bytes", "content")
-            n_replaced = self.raw.merge(readable)
         self.update_chunks()
+        with scratch_scope():
+            paths, n_changed = materialize_and_count(self._changed_paths(files))
+            if n_changed == 0:
+                return 0
+            changed = materialize(files.drop("content_md5").join(paths, "path"))
+            versions = changed.select("path", "content", "content_md5")
+            parsed = materialize(chunk_files(versions, self.rule, self.parsers))
+            self.failures.record(parsed)
+            unreadable = parsed.where(F.isnotnull("error")).selectExpr("url AS path")
+            if n_replaced := self.raw.merge(changed.join(unreadable, "path", "left_anti")):
+                cut, batch_no = parsed.dropna(subset="content"), self.raw.state().last_override
+                store_replacements(self.chunks, cut, batch_no)
         return n_replaced
 
+    def _changed_paths(self, files: DataFrame) -> DataFrame:
+        """Compare digests only, so that no stored bytes are read and no others shuffled."""
+        arriving = materialize(files.select("path", F.md5("content").alias("content_md5")))
+        loaded = self.raw.read().selectExpr("path", "content_md5 AS loaded_md5")
+        rejected = self.failures.read().withColumnRenamed("url", "path")
+        differing = arriving.join(loaded, "path").where("content_md5 <> loaded_md5")
+        return differing.drop("loaded_md5").join(rejected, ["path", "content_md5"], "left_anti")
+
+    def withdraw(self, condition: Column) -> int:
+        """Remove the raw rows that meet ``condition``, their chunks and their index entries.
+
+        Returns the number of files. Nothing is parsed or embedded for this, and a stopped
+        withdrawal is finished by the next. Later loads leave the paths out, even if the files are
+        still in the folder. Batches written before stay on disk, but no query sees their rows.
+        """
+        chosen = self.raw.read().where(condition)
+        n_files = self.raw.append(chosen.selectExpr("path", "true AS deleted"))
+        with scratch_scope():
+            withdrawals = self.raw.withdrawals().withColumnRenamed("path", "url")
+            held = self.chunks.read().join(withdrawals, "url")
+            left_over = held.where("zeroifnull(raw_batch_no) < withdrawn_in")
+            self.chunks.append(left_over.selectExpr("id", "url", "chunk_no", "true AS deleted"))
+        self.update_index()
+        return n_files
+
+    def inventory(self) -> DataFrame:
+        """Per ``path``: ``n_chunks``, ``n_entries`` in the index, and whether it is ``loaded``."""
+        marked = (
+            self.chunks.read().selectExpr("url AS path", "'chunk' AS kind"),
+            self.index().entries().selectExpr("url", "'entry'"),
+            self.raw.read().selectExpr("path", "'file'"),
+        )
+        kind = F.col("kind")
+        return reduce(DataFrame.union, marked).groupBy("path").agg(
+            F.count_if(kind == "chunk").alias("n_chunks"),
+            F.count_if(kind == "entry").alias("n_entries"),
+            F.bool_or(kind == "file").alias("loaded"),
+        )
+
+    def name_tables(self, raw: str, chunks: str) -> None:
+        """Let SQL read the current rows of the raw and the chunk table by these names."""
+        self.raw.name_as(raw)
+        self.chunks.name_as(chunks)
+
     def compact(self) -> None:
-        """Fold the many small batches that frequent refreshes leave in the chunks and the index."""
+        """Fold chunks and index into one batch each, for the fastest reads."""
         for table in (self.chunks, self.failures, self.index().table):
             table.compact()
 
@@ -124,17 +173,19 @@ class KnowledgeBase:
         """Open the finished index."""
         return TextIndex(self.spark, self.locations.index, self.embedder)
 
-    def retriever(self, n_probe: int | None = None) -> Retriever:
+    def retriever(self, n_probe: Probes = None) -> Retriever:
         """Search all chunks, or with ``n_probe`` only that many cells of similar chunks.
 
-        The cells are made at their first use, and follow the index from then on. In a full search,
-        equal distances go by ``url`` and ``chunk_no``, since ids are arbitrary.
+        With "auto", each question gets as many cells as it needs. The cells are made at their first
+        use, and follow the index from then on.
         """
         index = self.index()
         if n_probe is None:
-            return partial(index.search, ties=("url", "chunk_no", "id"))
+            return partial(index.search, ties=_TIES)
         cells = CellIndex.mirror(index.table, self.locations.cells, self.embedder.dimension)
-        return cell_retriever(cells, index.entries(), n_probe, self.embedder)
+        n_cells = None if n_probe == "auto" else n_probe
+        search = cell_retriever(cells, index.table.read(), n_cells, self.embedder)
+        return lambda asked, k: top_per_group(search(asked, k), ["qid"], ["distance", *_TIES], k)
 
     def answer(
         self,
@@ -142,28 +193,38 @@ class KnowledgeBase:
         model: ChatModel,
         k: int = DEFAULT_HITS,
         template: str = DEFAULT_TEMPLATE,
-        n_probe: int | None = None,
+        n_probe: Probes = None,
+        max_tokens: int = MAX_REPLY_TOKENS,
     ) -> DataFrame:
         """Answer (``qid``, ``question``) rows from the finished index.
 
-        Answers are stored, so asking again calls no model until the index or a setting changes.
+        Answers are stored, so asking again calls the model only where the prompt, the model or the
+        cap has changed.
         """
-        settings = hashlib.sha256(repr((model.name, k, template, n_probe)).encode()).hexdigest()
-        name = f"commit-{self.index().synced_version()}-settings-{settings[:12]}"
-        answers = answer_table(self.spark, f"{self.locations.answers}/{name}")
-        asked = questions.select("qid", "question")
-        Assistant(self.retriever(n_probe), model, k, template).answer_into(answers, asked)
-        wanted = asked.select("qid").distinct()
-        return answers.read().join(wanted, "qid", "left_semi").drop("batch_no")
+        edition = f"{self.index().table.state().highest.get('batch_no')} {n_probe}"
+        retriever = self.retriever(n_probe)
+        assistant = Assistant(retriever, model, k, template, max_tokens, edition=edition)
+        answers = answer_table(self.spark, self.locations.answers)
+        assistant.answer_into(answers, questions.select("qid", "question"))
+        stored = answers.read().drop("request", "basis", "batch_no")
+        return stored.join(questions.select("qid").distinct(), "qid", "left_semi")
 
 
 def files_to_answers(
-    folder: str, questions: DataFrame, locations: Locations, embedder: Embedder, model: ChatModel
+    folder: str,
+    questions: DataFrame,
+    locations: Locations,
+    embedder: Embedder,
+    model: ChatModel,
+    n_probe: Probes = None,
+    max_tokens: int = MAX_REPLY_TOKENS,
 ) -> DataFrame:
     """Load, chunk and index the PDF files of a folder, and answer the questions from them.
 
-    A second call adds nothing; a call after a stop at any stage finishes what is left.
+    For many questions, pass ``n_probe`` as in ``KnowledgeBase.retriever``. A second call adds
+    nothing; a call after a stop at any stage finishes what is left.
     """
     base = KnowledgeBase(questions.sparkSession, locations, embedder)
     base.refresh(folder)
-    return base.answer(questions, model).select("qid", "question", "answer", "sources")
+    answers = base.answer(questions, model, n_probe=n_probe, max_tokens=max_tokens)
+    return answers.select("qid", "question", "answer", "sources", "n_hits", "hit_places")

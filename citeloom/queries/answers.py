@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.evaluation.grounding import ground_answers
 from citeloom.functions.prompts import fill_template
 from citeloom.functions.text import source_label
 from citeloom.models.chat import EchoModel
@@ -87,6 +88,13 @@ def check_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.check_citations(logged, data.top_hits())
 
 
+def check_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each logged answer's lines stands in its best hits, and in the cited ones."""
+    data = Dataset(spark, data_dir)
+    best = hits.with_chunks(data.top_hits(), data.table("doc_chunks"))
+    return ground_answers(replies.logged_answers(data.responses()), best)
+
+
 def rag_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand-in model's stored answer to each test question, from a stored text index."""
     data = Dataset(spark, data_dir)

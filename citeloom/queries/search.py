@@ -63,7 +63,7 @@ def retrieve_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     index.sync(data.table("chunk_changes"))
     cells = CellIndex.mirror(index.table, location, embedder.dimension)
-    retriever = cell_retriever(cells, index.entries(), embedder=embedder)
+    retriever = cell_retriever(cells, index.table.read(), embedder=embedder)
     hits = retriever(data.questions(), DEFAULT_HITS)
     return hits.select("qid", "rank", "id", "url", "content", "distance")
 

@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.operators.instalments import instalments
 from citeloom.operators.relational import first_per_group
 from citeloom.sources import storage
 from citeloom.sources.datasets import RAW_SCHEMA
-from citeloom.sources.scratch import materialize, observed, scratch_scope
+from citeloom.sources.scratch import materialize, materialize_and_count, scratch_scope
 from citeloom.sources.tables import StoredTable
 
 PDF_FILES = "*.pdf"
-MAX_PICKED_FILES = 20_000
+FILES_PER_COMMIT = 100_000
 
 _BYTES_PER_TASK = 128 << 20
-_MAX_LISTED_HOURS = 20_000
+_SPLITS_PER_LISTING_TASK = 1_000
 
 # Spark applies conditions on the file metadata to the listing, before it opens any file.
 _FILE_KEY = "md5(_metadata.file_path)"
-_FILE_HOUR = "unix_seconds(_metadata.file_modification_time) DIV 3600"
 
 
-def raw_table(spark: SparkSession, location: str) -> StoredTable:
-    """Open or create the raw table, which has one row per loaded file."""
-    return StoredTable(spark, location, RAW_SCHEMA, key=["path"])
+class RawTable(StoredTable):
+    """One row per loaded file, with a digest of its bytes so that comparing needn't read them."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location, f"{RAW_SCHEMA}, content_md5 string", key=["path"])
+
+    def withdrawals(self) -> DataFrame:
+        """Each deleted ``path``, and the last batch in which it was, ``withdrawn_in``; stored."""
+        markers = self.log().where("deleted").groupBy("path")
+        return materialize(markers.agg(F.max("batch_no").alias("withdrawn_in")))
+
+    def without_withdrawn(self, versions: DataFrame) -> DataFrame:
+        """Drop the rows whose ``path`` was deleted after their ``raw_batch_no``."""
+        marked = versions.join(self.withdrawals(), "path", "left")
+        return marked.where("raw_batch_no > zeroifnull(withdrawn_in)").drop("withdrawn_in")
+
+    def _commit(self, rows: DataFrame, facts: dict[str, Any], replaces: bool) -> int:
+        if "content" in rows.columns:
+            rows = rows.withColumn("content_md5", F.md5("content"))
+        return super()._commit(rows, facts, replaces)
 
 
 def scan_files(
@@ -49,45 +68,32 @@ def scan_files(
 
 
 def load_new_files(
-    raw: StoredTable,
+    raw: RawTable,
     folder: str,
     pattern: str = PDF_FILES,
     recursive: bool = False,
-    max_picked_files: int = MAX_PICKED_FILES,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> int:
-    """Append the files whose path the raw table lacks, and return their number.
+    """Append the files whose path the raw table has never held, and return their number.
 
-    The table itself is the record of what is loaded, so a stopped load can simply be run again.
-    The listing is compared with the table first. Up to ``max_picked_files`` new files are then
-    picked from it, so that no other file is opened. More are narrowed down by the hours in which
-    they were modified, however long ago.
+    The table itself is the record of what is loaded, so a stopped load can simply be run again, and
+    a withdrawn file stays out. Only the listing is compared with the table. The new files are then
+    picked from it, about ``files_per_commit`` at a time, so no other file is opened and no file's
+    bytes are shuffled.
     """
     files = scan_files(raw.spark, folder, pattern, recursive)
     cores = raw.spark.sparkContext.defaultParallelism
-    listing = files.selectExpr("path", "length", f"{_FILE_KEY} AS key", f"{_FILE_HOUR} AS hour")
-    unknown = listing.coalesce(cores).join(raw.read(), "path", "left_anti")
+    listing = files.selectExpr("path", "length", f"{_FILE_KEY} AS key")
+    # A scan gives each task few files however small they are, which would scatter the table.
+    n_tasks = max(cores, listing.rdd.getNumPartitions() // _SPLITS_PER_LISTING_TASK)
     with scratch_scope():
-        unknown, size = observed(unknown, n_files="count(*)", n_bytes="sum(length)")
-        new = materialize(unknown)
-        if size.get["n_files"] == 0:
-            return 0
-        if raw.state().version > 0:
-            few = size.get["n_files"] <= max_picked_files
-            files = _picked(files, new) if few else _narrowed(files, new)
-        # A scan gives each task few files however small they are, which would scatter the table.
-        return raw.append(files.coalesce(max(cores, size.get["n_bytes"] // _BYTES_PER_TASK)))
-
-
-def _picked(files: DataFrame, few_new: DataFrame) -> DataFrame:
-    keys = ", ".join(f"'{row.key}'" for row in few_new.select("key").collect())
-    return files.where(f"{_FILE_KEY} IN ({keys})")
-
-
-def _narrowed(files: DataFrame, new: DataFrame) -> DataFrame:
-    hours = [str(row.hour) for row in new.select("hour").distinct().take(_MAX_LISTED_HOURS + 1)]
-    if len(hours) <= _MAX_LISTED_HOURS:
-        files = files.where(f"{_FILE_HOUR} IN ({', '.join(hours)})")
-    return files.join(new, "path", "left_semi")
+        unknown = listing.coalesce(n_tasks).join(raw.log(), "path", "left_anti")
+        new, n_new = materialize_and_count(unknown.drop("path"))
+        for due, _ in instalments(new, n_new, files_per_commit, "key") if n_new else ():
+            lengths, keys = due.toArrow().to_pydict().values()
+            picked = files.where(f"{_FILE_KEY} IN ({', '.join(map(repr, ['', *keys]))})")
+            raw.append(picked.coalesce(max(cores, sum(lengths) // _BYTES_PER_TASK)))
+    return n_new
 
 
 def latest_arrivals(deliveries: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read them from there.
 
     This cuts the lineage like a checkpoint. It also gives the optimizer the true size of the rows,
@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = OwnFolder(spark, _run_folder(spark), "rows")
     if (scoped := _scoped_tables.get()) is not None:
         scoped.append(folder)
-    rows.write.parquet(folder.location)
+    (rows.write.partitionBy(partition_by) if partition_by else rows.write).parquet(folder.location)
     return spark.read.schema(rows.schema).parquet(folder.location)
 
 

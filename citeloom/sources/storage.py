@@ -41,6 +41,18 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of files and folders whose location matches a glob."""
+    file_system, path = _resolve(spark, pattern)
+    return len(file_system.globStatus(path) or ())
+
+
+def set_modification_time(spark: SparkSession, location: str, millis: int) -> None:
+    """Date a file, where its file system allows that."""
+    file_system, path = _resolve(spark, location)
+    file_system.setTimes(path, millis, -1)
+
+
 def numbered_name(kind: str, number: int) -> str:
     """Name one of a series of folders, so that they sort in order."""
     return f"{kind}-{number:09d}"

@@ -3,7 +3,8 @@
 A table is a folder of numbered batches. Each is written under a hidden name and published by one
 rename, so the file system must rename folders atomically, as streaming checkpoints also require.
 Updates and deletes are batches too: they cost as much as the rows that change, and ``read`` lets
-the newest row of each key win. A table has one writer at a time and any number of readers.
+the newest row of each key win. Writers fold batches together as they go, so a read lists few
+folders and never shuffles the rows. A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,25 @@ from citeloom.sources.scratch import observed
 ANY_FILE_AGE = "36500d"
 
 MAX_BROADCAST_KEY_BYTES = 64 << 20
+MAX_PARTS = 16
 
 _KEY_OVERHEAD = 24
 _STATE_FILE = "_state.json"
+_PLAIN_FILES = "{*.parquet,*=*}"
 _LOG_FIELDS = [StructField("deleted", BooleanType()), StructField("batch_no", LongType())]
 
 logger = logging.getLogger(__name__)
 
 
+class Part(NamedTuple):
+    """A folder of rows, written as one batch. If it ``overrides``, it may replace earlier rows."""
+
+    batch_no: int
+    folder: str
+    key_bytes: int
+    overrides: bool
+
+
 @dataclass(frozen=True)
 class TableState:
     """What is known about a table as of its newest batch.
@@ -40,28 +52,33 @@ class TableState:
     Attributes:
         columns: The declared schema.
         version: The number of the newest batch. Batch 0 only declares the table.
-        snapshot: The batch of the last compaction.
-        overrides: The batches since then that may replace or delete earlier rows.
-        override_key_bytes: The size of the keys in those batches.
-        last_override: The newest such batch, compacted or not.
+        parts: The folders that a reader needs, oldest first.
+        last_override: The newest batch that may have replaced or deleted earlier rows.
         highest: The greatest value ever written to ``batch_no`` and to each tracked column.
         facts: What writers stored along with their rows, such as the name of a model.
+        names: The views that stand for the table in SQL.
+        n_adopted: How many plain Parquet files or partitions lay there when it was created.
     """
 
     columns: str
     version: int = 0
-    snapshot: int = 0
-    overrides: list[int] = field(default_factory=list)
-    override_key_bytes: int = 0
+    parts: list[Part] = field(default_factory=list)
     last_override: int = 0
     highest: dict[str, int] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
+    names: list[str] = field(default_factory=list)
+    n_adopted: int = 0
+
+
+def _overriding_bytes(parts: Sequence[Part]) -> int:
+    return sum(part.key_bytes for part in parts if part.overrides)
 
 
 class StoredTable:
     """A keyed table at ``location``, created unless it exists. Existing rows are kept.
 
-    ``tracked`` names integer columns whose greatest value the table remembers.
+    A plain Parquet table that lies there becomes the first batch. ``tracked`` names integer columns
+    whose greatest value the table remembers.
     """
 
     def __init__(
@@ -79,13 +96,16 @@ class StoredTable:
         self._tracked = ["batch_no", *tracked]
         self._log_schema = StructType([*self.schema.fields, *_LOG_FIELDS])
 
-        declared = TableState(self.schema.simpleString())
+        n_plain = storage.count_matches(spark, f"{self.location}/{_PLAIN_FILES}")
+        declared = TableState(self.schema.simpleString(), n_adopted=n_plain)
         newest = storage.highest_number(spark, self.location, "batch")
         self._state = declared if newest is None else self._read_state(newest)
-        if newest is None:
+        if newest is None and not (n_plain and self.append(self._plain_rows())):
             self._publish(storage.OwnFolder(spark, self.location), declared)
-        elif self._state.columns != declared.columns:
+        if self._state.columns != declared.columns:
             raise ValueError(f"{location} holds {self._state.columns}, not {declared.columns}")
+        if n_plain > self._state.n_adopted:
+            raise ValueError(f"another job wrote Parquet files to {location}; append their rows")
 
     def state(self) -> TableState:
         """The state that was published with the newest batch, by this or any other writer."""
@@ -95,17 +115,18 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``batch_no`` that wrote it."""
-        return self._newest_rows(self.state()).where("NOT deleted").drop("deleted")
+        return self._newest_rows(self.state().parts).where("NOT deleted").drop("deleted")
 
     def log(self, after: int = 0) -> DataFrame:
         """The rows written after a batch, with ``batch_no`` and ``deleted``.
 
-        The newest row of each key is always there. Superseded ones stay until ``compact``.
+        The newest row of each key is always there. Superseded ones stay until they are folded away.
         """
-        return self._log(self.state(), after)
+        rows = self._scan([part for part in self.state().parts if part.batch_no > after])
+        return rows.where(f"batch_no > {after}") if after else rows
 
     def read_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The rows of ``log`` as a stream."""
+        """Every row that was ever written, as a stream with the columns of ``log``."""
         reader = self.spark.readStream.schema(self._log_schema).option("maxFileAge", ANY_FILE_AGE)
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
@@ -125,81 +146,139 @@ class StoredTable:
         return self._commit(rows, facts, replaces=True)
 
     def compact(self) -> None:
-        """Fold all batches into one snapshot, so that reading is a plain scan again.
+        """Fold all batches into one, so that reading is a plain scan again.
 
-        Deletion markers are kept for readers of the log. Old folders stay for running queries.
+        Deletion markers are kept for readers of the log. Old folders stay for running queries and
+        for streams.
+        """
+        if len(self.state().parts) > 1:
+            self._fold(0)
+
+    def name_as(self, name: str) -> None:
+        """Let SQL read the current rows through a view, which every later write renews.
+
+        A session whose catalog doesn't outlast it calls this again; no rows are copied.
         """
         state = self.state()
-        if state.version == state.snapshot:
-            return
-        draft = storage.OwnFolder(self.spark, self.location)
-        self._newest_rows(state).write.parquet(f"{draft.location}/_snapshot")
-        compacted = replace(state, overrides=[], override_key_bytes=0, version=state.version + 1)
-        self._publish(draft, replace(compacted, snapshot=compacted.version))
+        self._declare_view(name)
+        if name not in state.names:
+            named = replace(state, version=state.version + 1, names=[*state.names, name])
+            self._publish(storage.OwnFolder(self.spark, self.location), named)
 
     def _folder(self, batch_no: int) -> str:
         return f"{self.location}/{storage.numbered_name('batch', batch_no)}"
 
     def _read_state(self, batch_no: int) -> TableState:
-        stored = storage.read_bytes(self.spark, f"{self._folder(batch_no)}/{_STATE_FILE}")
-        return TableState(**json.loads(stored))
-
-    def _scan(self, batches: Sequence[int], snapshot: int = 0) -> DataFrame:
-        folders = [self._folder(number) for number in batches]
-        if snapshot:
-            folders.append(f"{self._folder(snapshot)}/_snapshot")
+        content = storage.read_bytes(self.spark, f"{self._folder(batch_no)}/{_STATE_FILE}")
+        stored = json.loads(content)
+        return TableState(**stored | {"parts": [Part(*part) for part in stored["parts"]]})
+
+    def _plain_rows(self) -> DataFrame:
+        rows = self.spark.read.parquet(self.location)
+        if not set(self.key) <= set(rows.columns) <= set(self.schema.names):
+            found, declared = rows.schema.simpleString(), self.schema.simpleString()
+            raise ValueError(f"{self.location} holds {found}, not {declared}")
+        return rows
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         reader = self.spark.read.schema(self._log_schema)
-        return reader.parquet(*folders) if folders else reader.parquet(self._folder(0)).limit(0)
-
-    def _log(self, state: TableState, after: int = 0) -> DataFrame:
-        batches = range(max(after, state.snapshot) + 1, state.version + 1)
-        rows = self._scan(batches, state.snapshot if after < state.snapshot else 0)
-        return rows.where(f"batch_no > {after}") if after else rows
+        if not parts:
+            return reader.parquet(self._folder(self._state.version)).limit(0)
+        return reader.parquet(*(f"{self.location}/{part.folder}" for part in parts))
 
-    def _newest_rows(self, state: TableState) -> DataFrame:
-        rows = self._log(state)
-        if not state.overrides:
+    def _newest_rows(self, parts: Sequence[Part]) -> DataFrame:
+        rows, overriding = self._scan(parts), [part for part in parts if part.overrides]
+        if not overriding:
             return rows
-        newest = self._scan(state.overrides).groupBy(*self.key).agg(F.max("batch_no").alias("last"))
-        if state.override_key_bytes <= MAX_BROADCAST_KEY_BYTES:
+        newest = self._scan(overriding).groupBy(*self.key).agg(F.max("batch_no").alias("last"))
+        if _overriding_bytes(parts) <= MAX_BROADCAST_KEY_BYTES:
             newest = F.broadcast(newest)
         same_key = [rows[name] == newest[name] for name in self.key]
         return rows.join(newest, [*same_key, rows["batch_no"] < newest["last"]], "left_anti")
 
+    def _declare_view(self, name: str) -> None:
+        """State ``read`` in SQL."""
+
+        def scan(parts: Sequence[Part]) -> str:
+            folders = ",".join(part.folder for part in parts)
+            return f"parquet.`{storage.qualify(self.spark, self.location)}/{{{folders}}}`"
+
+        parts, columns = self._state.parts, ", ".join([*self.schema.names, "batch_no"])
+        empty = f"(SELECT inline(CAST(NULL AS array<{self._log_schema.simpleString()}>)))"
+        hint, source = "", f"{scan(parts) if parts else empty} old"
+        if overriding := [part for part in parts if part.overrides]:
+            hint = "/*+ BROADCAST(new) */" * (_overriding_bytes(parts) <= MAX_BROADCAST_KEY_BYTES)
+            source += f" ANTI JOIN {scan(overriding)} new ON old.batch_no < new.batch_no"
+            source += "".join(f" AND old.{column} = new.{column}" for column in self.key)
+        query = f"SELECT {hint} {columns} FROM {source} WHERE NOT deleted"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
     def _commit(self, rows: DataFrame, facts: dict[str, Any], replaces: bool) -> int:
         old = self.state()
+        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
+        batch = rows.withColumns({"deleted": deleted, "batch_no": F.lit(old.version + 1)})
         draft = storage.OwnFolder(self.spark, self.location)
         try:
-            written = self._write(rows, old.version + 1, draft.location)
+            written = self._write(batch.to(self._log_schema), draft.location)
             new = replace(self._state_after(old, written, replaces), facts=old.facts | facts)
             if written["n_rows"] or new.facts != old.facts:
                 self._publish(draft, new)
         finally:
             draft.discard()
         logger.info("wrote %d rows to %s", written["n_rows"], self.location)
+        self._keep_reads_cheap()
         return written["n_rows"]
 
     def _state_after(self, old: TableState, written: dict[str, Any], replaces: bool) -> TableState:
+        version = old.version + 1
+        if not written["n_rows"]:
+            return replace(old, version=version)
         raised = {
             name: max(written[name], old.highest.get(name, written[name]))
             for name in self._tracked
             if written[name] is not None
         }
-        new = replace(old, version=old.version + 1, highest=old.highest | raised)
-        had_rows = bool(old.highest)
-        if not (had_rows and written["n_rows" if replaces else "n_deleted"]):
-            return new
+        overrides = bool(old.parts and (replaces or written["n_deleted"]))
+        folder = storage.numbered_name("batch", version)
         return replace(
-            new,
-            overrides=[*old.overrides, new.version],
-            override_key_bytes=old.override_key_bytes + written["key_bytes"],
-            last_override=new.version,
+            old,
+            version=version,
+            parts=[*old.parts, Part(version, folder, written["key_bytes"], overrides)],
+            last_override=version if overrides else old.last_override,
+            highest=old.highest | raised,
         )
 
-    def _write(self, rows: DataFrame, version: int, location: str) -> dict[str, Any]:
-        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
+    def _keep_reads_cheap(self) -> None:
+        """Fold the newest parts when there are too many, and all before keys outgrow a broadcast.
+
+        An older part is folded only with newer ones of at least half its size, so that small writes
+        don't rewrite a large table again and again.
+        """
+        sizes = [part.key_bytes for part in self._state.parts]
+        if len(sizes) > MAX_PARTS:
+            first = len(sizes) - 2
+            while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            self._fold(first)
+        if _overriding_bytes(self._state.parts) > MAX_BROADCAST_KEY_BYTES:
+            self._fold(0)
+
+    def _fold(self, first: int) -> None:
+        """Rewrite the parts from ``first`` on as one, in a folder that streams don't see."""
+        old, draft = self._state, storage.OwnFolder(self.spark, self.location)
+        version, folded = old.version + 1, old.parts[first:]
+        try:
+            written = self._write(self._newest_rows(folded), f"{draft.location}/_folded")
+            overrides = first > 0 and any(part.overrides for part in folded)
+            folder = f"{storage.numbered_name('batch', version)}/_folded"
+            part = Part(version, folder, written["key_bytes"], overrides)
+            self._publish(draft, replace(old, version=version, parts=[*old.parts[:first], part]))
+        finally:
+            draft.discard()
+
+    def _write(self, rows: DataFrame, location: str) -> dict[str, Any]:
         batch, written = observed(
-            rows.withColumns({"deleted": deleted, "batch_no": F.lit(version)}).to(self._log_schema),
+            rows,
             n_rows="count(*)",
             n_deleted="count_if(deleted)",
             key_bytes=f"sum(octet_length(concat_ws('', {', '.join(self.key)})) + {_KEY_OVERHEAD})",
@@ -212,4 +291,6 @@ class StoredTable:
         content = json.dumps(asdict(state), indent=2).encode()
         storage.write_bytes(self.spark, f"{draft.location}/{_STATE_FILE}", content)
         draft.publish(storage.numbered_name("batch", state.version))
-        self._state = state
+        self._state, earlier = state, self._state
+        for name in state.names if state.parts != earlier.parts else ():
+            self._declare_view(name)

@@ -1,4 +1,4 @@
-"""Streaming the raw table into the chunk table."""
+"""Streaming files into the chunk table."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from citeloom.operators.chunking import ChunkRule, chunk_files
 from citeloom.operators.relational import lookup_join, spread
 from citeloom.parsers import Parsers
 from citeloom.sources.chunk_table import ChunkTable, FailureTable
+from citeloom.sources.files import RawTable
 from citeloom.sources.scratch import materialize, materialize_and_count, observed
-from citeloom.sources.tables import StoredTable
 from citeloom.streaming.drain import drain
 
 # A batch commits about ten minutes of parsing, which is all that a stopped job loses.
@@ -18,7 +18,7 @@ BATCH_BYTES_PER_CORE = 2 << 30
 
 
 def chunk_new_files(
-    raw: StoredTable,
+    raw: RawTable,
     chunks: ChunkTable,
     failures: FailureTable,
     checkpoint: str,
@@ -30,35 +30,73 @@ def chunk_new_files(
 
     Unreadable files go to ``failures`` with their reason. A readable new version of a file takes
     the place of the old one's chunks. Chunks of a version that the table already has are dropped,
-    so neither a repeated batch nor a lost checkpoint adds a chunk or changes an id.
+    and withdrawn files are skipped, so neither a repeated batch nor a lost checkpoint adds a chunk
+    or changes an id.
     """
 
     def store(files: DataFrame) -> None:
-        versions = spread(files, "path").select(
-            "path",
-            "content",
-            F.md5("content").alias("content_md5"),
-            F.col("batch_no").alias("raw_batch_no"),
-        )
-        parsed, seen = observed(
-            chunk_files(versions, rule, parsers),
-            oldest_version="min(raw_batch_no)",
-            n_failed="count(error)",
-            n_chunks="count(content)",
-        )
-        parsed = chunks.with_new_ids(parsed)
-        if seen.get["n_failed"]:
-            failures.record(parsed)
-        if seen.get["n_chunks"]:
-            chunked_up_to = chunks.state().highest.get("raw_batch_no", 0)
-            all_new = seen.get["oldest_version"] > max(chunked_up_to, raw.state().last_override)
-            cut = parsed.where(F.isnotnull("content"))
-            chunks.append(cut if all_new else _reconcile(cut, chunks.read()))
+        last_override = raw.state().last_override
+        versions = spread(files, "path").withColumnRenamed("batch_no", "raw_batch_no")
+        if last_override:
+            versions = raw.without_withdrawn(versions)
+        if done := chunks.state().facts.get("replaced_batch"):
+            versions = versions.where(F.col("raw_batch_no") != done)
+        _store_versions(versions, chunks, failures, rule, parsers, last_override)
 
     batch_bytes = batch_bytes_per_core * raw.spark.sparkContext.defaultParallelism
     drain(raw.read_stream(batch_bytes).where("NOT deleted"), checkpoint, store)
 
 
+def chunk_arrivals(
+    files: DataFrame,
+    chunks: ChunkTable,
+    failures: FailureTable,
+    checkpoint: str,
+    rule: ChunkRule,
+    parsers: Parsers | None = None,
+    every: str | None = None,
+) -> None:
+    """Like ``chunk_new_files``, for any stream that brings each ``path`` and ``content`` once."""
+
+    def store(batch: DataFrame) -> None:
+        first_version = {"content_md5": F.md5("content"), "raw_batch_no": F.lit(1)}
+        versions = spread(batch, "path").withColumns(first_version)
+        _store_versions(versions, chunks, failures, rule, parsers, last_override=0)
+
+    drain(files, checkpoint, store, every)
+
+
+def store_replacements(chunks: ChunkTable, cut: DataFrame, raw_batch_no: int) -> None:
+    """Store the chunks of a whole batch of the raw table, which the stream then doesn't parse."""
+    versions = chunks.with_new_ids(cut.withColumn("raw_batch_no", F.lit(raw_batch_no)))
+    chunks.append(_reconcile(versions, chunks.read()), replaced_batch=raw_batch_no)
+
+
+def _store_versions(
+    versions: DataFrame,
+    chunks: ChunkTable,
+    failures: FailureTable,
+    rule: ChunkRule,
+    parsers: Parsers | None,
+    last_override: int,
+) -> None:
+    files = versions.select("path", "content", "content_md5", "raw_batch_no")
+    parsed, seen = observed(
+        chunk_files(files, rule, parsers),
+        oldest_version="min(raw_batch_no)",
+        n_failed="count(error)",
+        n_chunks="count(content)",
+    )
+    parsed = chunks.with_new_ids(parsed)
+    if seen.get["n_failed"]:
+        failures.record(parsed)
+    if seen.get["n_chunks"]:
+        chunked_up_to = chunks.state().highest.get("raw_batch_no", 0)
+        all_new = seen.get["oldest_version"] > max(chunked_up_to, last_override)
+        cut = parsed.where(F.isnotnull("content"))
+        chunks.append(cut if all_new else _reconcile(cut, chunks.read()))
+
+
 def _reconcile(cut: DataFrame, stored: DataFrame) -> DataFrame:
     """The inserts and deletes that leave each file in ``cut`` with its newest version only."""
     versions = cut.groupBy("url").agg(

@@ -34,11 +34,14 @@ class CallLog:
 class LoggingEmbedder:
     log: CallLog
     refuses: str | None = None
+    is_down: bool = False
     name: str = "logging"
     dimension: int = 256
     batch_size: int = 4
 
     def embed(self, texts):
+        if self.is_down:
+            raise ConnectionError("down")
         if self.refuses in texts:
             raise RejectedRequest("refused")
         for text in texts:

@@ -1,7 +1,8 @@
 """Contexts, prompts and model calls. All questions and responses are made up for the tests."""
 
 import math
-from itertools import accumulate
+import re
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -10,13 +11,16 @@ from pyspark.errors import PythonException
 from citeloom.functions.prompts import DEFAULT_TEMPLATE, fill_template
 from citeloom.models.calls import Endpoint
 from citeloom.models.chat import ServedChatModel
+from citeloom.operators.hits import build_context
+from citeloom.operators.replies import logged_answers
 from citeloom.plans.answering import Assistant, adopt_logged_answers, answer_table, logged_retriever
 from citeloom.plans.inference import embed_once, generate_once
-from citeloom.queries import answers, indexing
+from citeloom.queries import answers, changes, indexing, upkeep
+from citeloom.queries.inputs import Dataset
 from citeloom.sources.datasets import CHUNK_SCHEMA, SCHEMAS
 from tests.support import brute_force
-from tests.support.comparing import rows_of
-from tests.support.datasets import START, read_rows, reply_body
+from tests.support.comparing import grouped, rows_of
+from tests.support.datasets import START, read_rows, reply_body, write_dataset
 from tests.support.fakes import NO_PAUSE, CallLog, LoggingEmbedder, LoggingModel
 
 
@@ -193,3 +197,53 @@ def test_without_a_served_model_answers_quote_and_cite_their_sources(spark, data
     assert len(cited) > len(result) / 2
     assert all(line[:-1].rpartition("[")[2] in sources.split(",") for line, sources in cited)
     assert max(brute_force.count_pieces(row.answer) for row in result) <= 200
+
+
+def test_another_prompt_model_or_cap_never_gets_an_old_reply(spark, log, tmp_path):
+    def reply(prompt, cap, model=LoggingModel(log)):
+        prompts = spark.range(1).selectExpr("id AS qid", f"'{prompt}' AS prompt")
+        return generate_once(prompts, str(tmp_path / "replies"), model, cap).first().content
+
+    assert [reply("a b c", 2), reply("x y z", 2), reply("x y z", 9)] == ["a b", "x y", "x y z"]
+    reply("x y z", 9, LoggingModel(log, name="other"))
+    assert len(log.take()) == 4
+
+
+def test_refreshed_answers_are_those_of_the_synced_index(spark, data_dir, tmp_path):
+    def answers_and_contexts(folder):
+        data = Dataset(spark, folder)
+        questions = data.table("test_questions").drop("embedding")
+        contexts = build_context(questions, data.build_text_index().search(questions))
+        return rows_of(contexts, "qid", "question", "context", "sources")
+
+    current = changes.chunk_history(spark, data_dir).where("to_version IS NULL")
+    tables = {
+        "doc_chunks": rows_of(current, "id", "url", "chunk_no", "content"),
+        "test_questions": [tuple(row.values()) for row in read_rows(data_dir, "test_questions")],
+    }
+    runs, expected = map(answers_and_contexts, (data_dir, write_dataset(tmp_path, tables))), []
+    for (*_, old_context, old_sources), (qid, question, context, sources) in zip(*runs):
+        prompt = DEFAULT_TEMPLATE.format(context=context, question=question or "")
+        answer = " ".join(brute_force.words(prompt)[:200])
+        origin = "kept" if context == old_context else "new"
+        expected.append((qid, question, answer, sources, old_sources, origin))
+    assert rows_of(upkeep.refresh_answers(spark, data_dir)) == expected
+
+
+def test_each_line_is_measured_against_the_hits_and_those_that_it_cites(spark, data_dir):
+    def pairs(text):
+        return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+
+    chunks = readable_chunks(data_dir)
+    hits = grouped(answers.source_labels(spark, data_dir), "qid", "rank")
+    logged, expected = logged_answers(Dataset(spark, data_dir).responses()), []
+    for qid, answer in rows_of(logged, "qid", "answer"):
+        for line_no, line in enumerate(answer.split("\n")):
+            if own := pairs(re.sub(r"\[\w+-[0-9]+\]", " ", line)):
+                offered = hits.get(qid, [])
+                shares = [len(own & pairs(chunks[hit.id]["content"])) / len(own) for hit in offered]
+                cited = [share for share, hit in zip(shares, offered) if f"[{hit.label}]" in line]
+                best = max(shares, default=0)
+                source = offered[shares.index(best)].id if best else None
+                expected.append((qid, line_no, len(own), best, source, max(cited, default=None)))
+    assert rows_of(answers.check_grounding(spark, data_dir)) == expected

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom.operators.relational import preview
-from citeloom.sources.files import MAX_PICKED_FILES, load_new_files, raw_table, scan_files
+from citeloom.sources.files import FILES_PER_COMMIT, RawTable, load_new_files, scan_files
 from tests.support.comparing import rows_of
 from tests.support.files import write_files
 
@@ -28,33 +28,33 @@ def test_a_scan_finds_the_visible_matching_files(spark, tmp_path):
     assert rows_of(scan_files(spark, folder, "*.bak"), "path") == [("c.pdf.bak",)]
 
 
-@pytest.mark.parametrize("max_picked_files", [MAX_PICKED_FILES, 1])
-def test_each_path_is_loaded_once(spark, tmp_path, max_picked_files):
+@pytest.mark.parametrize("files_per_commit", [FILES_PER_COMMIT, 1])
+def test_each_path_is_loaded_once(spark, tmp_path, files_per_commit):
     def load(files):
         folder = write_files(tmp_path / "files", files)
         for path in files:
             os.utime(f"{folder}/{path}", (0, 0))
-        raw = raw_table(spark, str(tmp_path / "raw"))
-        return load_new_files(raw, folder, max_picked_files=max_picked_files)
+        raw = RawTable(spark, str(tmp_path / "raw"))
+        return load_new_files(raw, folder, files_per_commit=files_per_commit)
 
     assert load({}) == 0
     assert load({"a.pdf": b"first", "b.pdf": b""}) == 1
     assert load({"a.pdf": b"changed", "b.pdf": b"filled", "it's.pdf": b"c", "x/d.pdf": b"d"}) == 2
     assert load({}) == 0
-    raw = raw_table(spark, str(tmp_path / "raw")).read()
-    loaded = rows_of(raw, "path", "content", "batch_no")
+    raw = RawTable(spark, str(tmp_path / "raw")).read()
+    loaded = rows_of(raw.selectExpr("path", "content", "least(batch_no, 2)"))
     assert loaded == [("a.pdf", b"first", 1), ("b.pdf", b"filled", 2), ("it's.pdf", b"c", 2)]
     assert [row.path for row in preview(raw, 2, [F.desc("length")]).collect()] == ["b.pdf", "a.pdf"]
 
 
-@pytest.mark.parametrize("max_picked_files", [MAX_PICKED_FILES, 0])
-def test_a_later_load_opens_only_the_new_files(spark, tmp_path, max_picked_files):
-    raw = raw_table(spark, str(tmp_path / "raw"))
+@pytest.mark.parametrize("files_per_commit", [FILES_PER_COMMIT, 1])
+def test_a_later_load_opens_only_the_new_files(spark, tmp_path, files_per_commit):
+    raw = RawTable(spark, str(tmp_path / "raw"))
     folder = write_files(tmp_path / "files", {"old.pdf": b"old"})
-    os.utime(f"{folder}/old.pdf", (0, 0))
     load_new_files(raw, folder)
     # A wrong checksum, made up for the test, makes any further read of the old file fail.
     write_files(tmp_path / "files", {".old.pdf.crc": b"crc\0\0\0\2\0\0\0\0\0", "new.pdf": b"new"})
-    assert load_new_files(raw, folder, max_picked_files=max_picked_files) == 1
+    write_files(tmp_path / "files", {"newer.pdf": b"newer"})
+    assert load_new_files(raw, folder, files_per_commit=files_per_commit) == 2
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         scan_files(spark, folder).collect()

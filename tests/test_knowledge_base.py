@@ -3,14 +3,18 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from citeloom.cli import main
 from citeloom.models.chat import EchoModel
 from citeloom.models.embedders import HashingEmbedder
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations, files_to_answers
+from citeloom.queries import chunks, upkeep
 from citeloom.sources.files import scan_files
 from citeloom.sources.storage import OwnFolder
-from tests.support.comparing import rows_of
+from tests.support import brute_force
+from tests.support.comparing import grouped, rows_of
+from tests.support.datasets import read_rows
 from tests.support.fakes import (
     CallLog,
     DyingEmbedder,
@@ -138,7 +142,7 @@ def test_a_changed_file_reaches_both_indexes_and_the_answers(
     changed = {"pay.pdf": text_pdf("How much leave?"), "leave.pdf": b"%PDF-damaged"}
     files = scan_files(spark, write_files(tmp_path / "files", changed))
     assert base.replace_changed_files(files) == 1
-    assert set(parsed.take()) == {"How much leave?"}
+    assert parsed.take() == ["How much leave?"]
     states = [table.state() for table in (base.raw, base.chunks, base.failures)]
     assert (base.replace_changed_files(files), parsed.take()) == (0, [])
     assert [table.state() for table in (base.raw, base.chunks, base.failures)] == states
@@ -167,9 +171,55 @@ def test_the_command_line_refreshes_and_answers(spark, folder, questions, tmp_pa
     questions.write.parquet(str(tmp_path / "questions"))
     run("answer", tmp_path / "questions", tmp_path / "answers")
     assert rows_of(spark.read.parquet(str(tmp_path / "answers")), "qid", "sources") == SOURCES
+    assert run("withdraw", "%leave.pdf") == "files withdrawn: 2\n"
+    assert "|pay.pdf|\n+" in run("sql", "SELECT min(url) AS url FROM chunks")
 
 
 def test_the_command_line_takes_a_parser_of_ones_own(spark, folder, tmp_path, capsys):
     reads_anything = "pdf=citeloom.parsers.markup:text_lines"
     main(["--root", str(tmp_path / "base"), "--parser", reads_anything, "refresh", folder])
     assert "unreadable file versions: 0" in capsys.readouterr().out
+
+
+def test_a_new_file_costs_a_call_only_for_the_questions_whose_prompt_it_changes(
+    spark, folder, locations, tmp_path
+):
+    def answer(**settings):
+        base.refresh(folder)
+        return rows_of(base.answer(questions, model, k=1, **settings), "qid", "origin", "answer")
+
+    rows = [(1, "When does pay come?"), (2, "Are badges blue?")]
+    questions = spark.createDataFrame(rows, "qid bigint, question string")
+    base, model = KnowledgeBase(spark, locations), LoggingModel(CallLog(tmp_path / "calls"))
+    first = answer()
+    write_files(tmp_path / "files", {"badge.pdf": text_pdf(BADGE)})
+    kept, new = answer()
+    assert kept == (1, "kept", first[0][2]) and new[1] == "new" and BADGE in new[2]
+    assert len(model.log.take()) == 3
+    assert answer(max_tokens=2) == [(1, "new", "You help"), (2, "new", "You help")]
+
+
+def test_a_stopped_withdrawal_is_finished_and_nothing_brings_the_file_back(
+    spark, folder, locations, tmp_path
+):
+    base = KnowledgeBase(spark, locations)
+    others = rows_of(base.refresh(folder).entries().where("url <> 'leave.pdf'"))
+    base.chunks = None
+    with pytest.raises(AttributeError):
+        base.withdraw(F.col("path") == "leave.pdf")
+    assert KnowledgeBase(spark, locations).withdraw(F.col("path") == "leave.pdf") == 0
+
+    base = KnowledgeBase(spark, replace(locations, checkpoint=str(tmp_path / "new checkpoint")))
+    assert rows_of(base.refresh(folder).entries()) == others
+    assert "leave.pdf" not in dict(rows_of(base.inventory(), "path", "loaded"))
+
+
+def test_old_files_lose_their_chunks_and_entries_and_all_others_keep_them(spark, sample_data):
+    cut, expected = grouped(chunks.project_chunks(spark, sample_data), "url", "chunk_no"), []
+    for file in read_rows(sample_data, "raw_files"):
+        contents = [row.content for row in cut.get(file["path"], [])]
+        is_old = file["modification_time"].year < 2024
+        n_entries = sum(brute_force.hashed_vector(content).any() for content in contents)
+        counts = [(n, 0 if is_old else n) for n in (len(contents), n_entries)]
+        expected.append((file["path"], is_old, *counts[0], *counts[1]))
+    assert rows_of(upkeep.withdraw_documents(spark, sample_data)) == sorted(expected)

@@ -86,7 +86,8 @@ def test_a_pdf_whose_text_would_come_out_wrong_or_incomplete_is_unsupported(decl
 
 def test_a_pdf_may_speak_of_fonts_that_it_does_not_use():
     font = b"<< /Subtype /Type1 /Encoding /WinAnsiEncoding /Note (/Subtype /Form) >>"
-    assert pdf_text_objects(pdf_file(paragraph("/Subtype /Type0"), extra=font)) == ["/Subtype /Type0"]
+    content = pdf_file(paragraph("/Subtype /Type0"), extra=font)
+    assert pdf_text_objects(content) == ["/Subtype /Type0"]
 
 
 def test_docx_paragraphs_keep_breaks_tabs_and_tables():

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from citeloom.operators import keywords
 from citeloom.operators.changes import diff_documents
 from citeloom.operators.hits import top_hits
 from citeloom.operators.relational import fetch, lookup_join, spread
@@ -53,20 +54,59 @@ def cluster_like(spark):
     return session
 
 
+@pytest.fixture
+def planned_writes(monkeypatch, plan_of):
+    """The first plan of every result that is written on the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, location):
+        plans.append(plan_of(writer._df))
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        documents.extract_document_text,
+        chunks.chunk_text_subword,
+        indexing.sync_index,
+        search.knn_exact,
         search.knn_within_distance,
         search.hybrid_search,
+        search.search_corpus,
         answers.widen_hits,
+        answers.render_prompt,
+        answers.generate,
+        answers.parse_output,
+        answers.check_grounding,
+        answers.rag_answer,
+        answers.rag_answer_indexed,
         changes.change_feed,
         quality.stale_hits,
         quality.graded_retrieval_quality,
     ],
 )
-def test_no_plan_forms_all_pairs_or_gathers_rows_in_one_task(spark, odd_data, plan_of, query):
-    plan = plan_of(query(spark, odd_data))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|RoundRobin|BatchEvalPython", plan)
+def test_no_plan_forms_all_pairs_or_gathers_rows_in_one_task(
+    spark, odd_data, plan_of, planned_writes, query
+):
+    plans = plan_of(query(spark, odd_data)) + "".join(planned_writes)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|RoundRobin|BatchEvalPython", plans)
+
+
+def test_changed_files_are_found_without_reading_stored_bytes(spark, odd_data, planned_writes):
+    changes.rechunk_changed_files(spark, odd_data)
+    assert not re.search(r"ReadSchema: \S*content:binary\S*deleted", "".join(planned_writes))
+    assert "ReadSchema: struct<path:string,content_md5:string,deleted" in "".join(planned_writes)
+
+
+def test_keyword_search_reads_the_texts_once(spark, odd_data, plan_of, planned_writes, monkeypatch):
+    hits = search.keyword_search(spark, odd_data)
+    assert (plan_of(hits) + "".join(planned_writes)).count("content:string") == 1
+    monkeypatch.setattr(keywords, "MAX_LISTED_TERMS", 0)
+    assert sorted(search.keyword_search(spark, odd_data).collect()) == sorted(hits.collect())
 
 
 @pytest.mark.parametrize(

@@ -13,6 +13,7 @@ from citeloom.sources import catalog, scratch, tables
 from citeloom.sources.model_store import load_model, save_model
 from citeloom.sources.storage import OwnFolder, write_bytes
 from citeloom.sources.tables import StoredTable
+from citeloom.streaming.drain import drain
 from tests.support.comparing import rows_of
 
 SCHEMA = "id bigint, text string"
@@ -58,7 +59,8 @@ def test_the_newest_row_wins_also_after_compaction(open_table, rows, monkeypatch
     table.merge(rows((2, "B")))
     assert rows_of(table.read(), "text") == [("A",), ("B",), ("c",), ("d",)]
     changed = rows_of(table.log(after=1), "id", "deleted")
-    assert changed == [(1, False), (2, False), (2, True), (4, False)]
+    not_folded_away = [(2, True)] if broadcast_bytes else []
+    assert changed == [(1, False), (2, False), *not_folded_away, (4, False)]
     assert rows_of(earlier, "text") == [("a",), ("b",), ("c",)]
 
 
@@ -127,3 +129,60 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.scratch_location(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+def test_many_merges_leave_few_folders_and_a_stream_still_gets_each_row_once(
+    spark, open_table, monkeypatch, tmp_path_factory
+):
+    def stream():
+        drain(table.read_stream(), checkpoint, lambda batch: streamed.extend(batch.collect()))
+
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table, checkpoint, streamed = open_table(), str(tmp_path_factory.mktemp("progress")), []
+    table.append(spark.range(100))
+    stream()
+    first_files = set(table.read().inputFiles())
+    for turn in range(7):
+        table.merge(spark.range(turn, turn + 2).selectExpr("id", f"'{turn}' AS text"))
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert first_files < set(table.read().inputFiles())
+    assert [row[1] for row in rows_of(table.read())] == [*"01234566", *[None] * 92]
+    stream()
+    assert len(streamed) == 100 + 7 * 2
+
+
+def test_a_table_is_folded_before_reads_would_shuffle_it(open_table, rows, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEY_BYTES", 40)
+    table = open_table()
+    table.append(rows((1, "a"), (2, "b")))
+    table.merge(rows((1, "A"), (2, "B")))
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_sql_sees_the_current_rows_whoever_wrote_them(spark, open_table, rows):
+    def by_name():
+        return rows_of(spark.newSession().sql("SELECT id, text FROM notes WHERE text LIKE '%.pdf'"))
+
+    open_table().name_as("notes")
+    assert by_name() == []
+    open_table().append(rows((1, "a.pdf"), (2, "b.pdf"), (3, "c.pdf")))
+    open_table().merge(rows((1, "A.pdf"), (2, "b.pdf")).withColumn("deleted", F.col("id") == 2))
+    assert by_name() == [(1, "A.pdf"), (3, "c.pdf")]
+    open_table().compact()
+    spark.sql("DROP VIEW notes")
+    open_table().name_as("notes")
+    assert by_name() == [(1, "A.pdf"), (3, "c.pdf")]
+
+
+def test_plain_rows_at_a_location_are_kept_or_refused_but_never_hidden(
+    spark, open_table, rows, tmp_path
+):
+    rows((1, "a")).write.mode("append").parquet(str(tmp_path))
+    with pytest.raises(ValueError, match="holds"):
+        StoredTable(spark, str(tmp_path), "id bigint", key=["id"])
+    open_table().append(rows((2, "b")))
+    assert rows_of(open_table().read()) == [(1, "a", 1), (2, "b", 2)]
+    rows((3, "c")).write.mode("append").parquet(str(tmp_path))
+    with pytest.raises(ValueError, match="another job"):
+        open_table()

@@ -1,13 +1,17 @@
 """Building the index over the chunk table once, and syncing it from the change feed."""
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from citeloom.indexes.text_index import TextIndex
+from citeloom.indexes.text_index import Pacing, TextIndex, continue_build
 from citeloom.models.embedders import HashingEmbedder
+from citeloom.queries import changes, upkeep
 from citeloom.sources.datasets import CHUNK_SCHEMA
+from tests.support import brute_force
 from tests.support.comparing import rows_of
-from tests.support.fakes import CallLog, LoggingEmbedder
+from tests.support.datasets import read_rows
+from tests.support.fakes import NO_PAUSE, CallLog, LoggingEmbedder
 
 CHUNKS = [(1, "a", 0, "leave days"), (2, "a", 1, "travel pay"), (3, None, None, "?!")]
 FEED_SCHEMA = f"{CHUNK_SCHEMA}, change_type string, commit_version bigint"
@@ -22,7 +26,7 @@ def log(tmp_path):
 def build(spark, tmp_path):
     def build_from(embedder, rows=CHUNKS):
         chunks = spark.createDataFrame(rows, CHUNK_SCHEMA)
-        return TextIndex.build(chunks, str(tmp_path / "index"), embedder)
+        return TextIndex.build(chunks, str(tmp_path / "index"), embedder, pacing=Pacing(NO_PAUSE))
 
     return build_from
 
@@ -40,7 +44,7 @@ def test_another_embedder_is_refused(spark, build, other):
 
 
 def test_a_stopped_build_is_no_index_and_a_finished_one_stays(spark, build, log, tmp_path):
-    failing = LoggingEmbedder(CallLog(tmp_path / "failing"), refuses="travel pay")
+    failing = LoggingEmbedder(CallLog(tmp_path / "failing"), is_down=True)
     with pytest.raises(PythonException):
         build(failing)
     with pytest.raises(FileNotFoundError):
@@ -91,10 +95,60 @@ def test_a_stopped_sync_leaves_the_old_index_searchable(spark, build, log):
         return index.search(question, k=1).first().content
 
     feed = spark.createDataFrame([(1, "a", 0, "leave weeks", "insert", 1)], FEED_SCHEMA)
-    failing = build(LoggingEmbedder(log, refuses="leave weeks"))
+    working, failing = build(LoggingEmbedder(log)), build(LoggingEmbedder(log, is_down=True))
     with pytest.raises(PythonException):
         failing.sync(feed)
     assert best_content(failing) == "leave days"
-    working = build(LoggingEmbedder(log))
     working.sync(feed)
     assert best_content(working) == "leave weeks"
+
+
+def test_a_build_in_two_runs_embeds_each_chunk_once(spark, log, tmp_path):
+    chunks = spark.range(30).selectExpr("id", "string(id) AS content")
+    location = str(tmp_path / "index")
+    embedder, in_thirds = LoggingEmbedder(log), Pacing(chunks_per_commit=10)
+    assert not continue_build(chunks, location, embedder, pacing=in_thirds, max_commits=1)
+    with pytest.raises(FileNotFoundError):
+        TextIndex(spark, location, embedder)
+    first_run = log.take()
+    assert TextIndex.build(chunks, location, embedder).entries().count() == 30
+    assert first_run and sorted(map(int, first_run + log.take())) == list(range(30))
+
+
+def test_refusals_are_recorded_and_an_unchanged_content_is_not_sent_again(spark, build, log):
+    index = build(LoggingEmbedder(log, refuses="travel pay"), [*CHUNKS, (4, "a", 2, "badge")])
+    edits = [(1, "moved", 0, "leave days", "insert", 1), (4, "a", 2, "travel pay", "insert", 1)]
+    assert log.take() == ["?!", "badge", "leave days"]
+    assert (index.sync(spark.createDataFrame(edits, FEED_SCHEMA)), log.take()) == (2, [])
+    assert rows_of(index.entries(), "id", "url") == [(1, "moved")]
+    assert rows_of(index.statuses(), "id", "status", "phase", "error") == [
+        (1, "indexed", "build", None),
+        (2, "refused", "build", "RejectedRequest: refused"),
+        (3, "no_vector", "build", None),
+        (4, "refused", "sync", "RejectedRequest: refused"),
+    ]
+    assert build(LoggingEmbedder(log)).retry_refused() == 2
+    assert rows_of(index.entries(), "id") == [(1,), (2,), (4,)]
+
+
+def test_a_text_that_crashes_a_working_embedder_counts_as_refused(spark, tmp_path):
+    class Crashing(HashingEmbedder):
+        def embed(self, texts):
+            assert "travel pay" not in texts
+            return super().embed(texts)
+
+    chunks = spark.createDataFrame(CHUNKS[:2], CHUNK_SCHEMA).coalesce(1)
+    index = TextIndex.build(chunks, str(tmp_path), Crashing(), pacing=Pacing(NO_PAUSE))
+    assert rows_of(index.statuses(), "id", "status") == [(1, "indexed"), (2, "refused")]
+
+
+def test_a_resumed_build_and_a_sync_account_for_every_current_chunk(spark, data_dir):
+    original = {row["id"]: row["content"] for row in read_rows(data_dir, "doc_chunks")}
+    current, expected = changes.chunk_history(spark, data_dir).where("to_version IS NULL"), []
+    for key, url, content in rows_of(current, "id", "url", "content"):
+        refused = brute_force.count_pieces(content or "") > 512
+        check = 0 if refused else np.arange(1, 257) @ abs(brute_force.hashed_vector(content or ""))
+        status = "refused" if refused else "indexed" if check else "no_vector"
+        phase = None if content is None else "build" if original.get(key) == content else "sync"
+        expected.append((key, url, status, pytest.approx(check or None), phase))
+    assert rows_of(upkeep.resume_index_build(spark, data_dir)) == expected
