@@ -159,7 +159,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: Matching) ->
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching()
 ) -> DataFrame:
-    """List each pair of a document (``doc_id``, ``text``) and an item (``item_id``, ``text``) in it.
+    """Pair each document (``doc_id``, ``text``) with each item (``item_id``, ``text``) in it.
 
     ``coverage`` is the share of the item's tokens that were found. ``reparameterised`` is true if
     more was found with other values in the slots than word for word. Case and punctuation don't
@@ -182,7 +182,8 @@ def find_contamination(
     )
 
     values = F.col("fillings.item_slots")
-    steady = F.filter(values, lambda value: F.size(F.array_remove(values, value)) + 1 == F.size(values))
+    n_others = F.size(values) - 1
+    steady = F.filter(values, lambda value: F.size(F.array_remove(values, value)) == n_others)
     consistent = F.size(steady) >= rule.min_consistency * F.size(F.array_distinct(values))
     changed = F.exists("fillings", lambda filling: filling["item_slots"] != filling["slots"])
     found = (

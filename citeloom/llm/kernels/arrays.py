@@ -101,7 +101,8 @@ def distinct_pairs(
 
 def to_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Cut an array into byte strings at ``offsets``, without copying it."""
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    byte_offsets = pa.array(offsets * values.itemsize, pa.int32())
+    buffers = [None, byte_offsets.buffers()[1], pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

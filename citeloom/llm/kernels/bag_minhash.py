@@ -39,7 +39,7 @@ class Bags(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, shingle_words: int) -> Bags:
-        """Count each text's runs of lower-cased words. A shorter text is one run, if it has words."""
+        """Count each text's runs of lower-cased words. Fewer words than a run count as one."""
         words = Words.of(pc.utf8_lower(texts))
         gaps = shingle_words * np.arange(len(texts) + 1)
         spaced = np.zeros(len(words) + gaps[-1], np.uint64)

@@ -51,7 +51,7 @@ def _coupled(offsets: np.ndarray) -> np.ndarray:
 
 
 class Posterior(NamedTuple):
-    """Each word's chance of tag 1, the expected number of such neighbours, and the log partition."""
+    """Each word's chance of tag 1, the expected pairs of such neighbours, and the log partition."""
 
     marginals: np.ndarray
     n_pairs: float

@@ -36,7 +36,7 @@ class Lattice(NamedTuple):
     pieces: np.ndarray
 
     def _sweep(self, weights: np.ndarray, backward: bool) -> np.ndarray:
-        sources, targets = (self.targets, self.sources) if backward else (self.sources, self.targets)
+        sources, targets = (self.sources, self.targets)[:: -1 if backward else 1]
         depths = self.depths.max() - self.depths if backward else self.depths
         order = sorting_order(depths[targets] * len(depths) + targets)
         sums = np.zeros((len(depths), *weights.shape[1:]))

@@ -82,7 +82,7 @@ class MTree(NamedTuple):
         return cls(vectors, objects.astype(int), children.astype(int), radii, parent_distances)
 
     def search(self, queries: np.ndarray, k: int, barred: np.ndarray) -> Hits:
-        """Each query's ``k`` highest products, ties to the lower object, without its ``barred`` one.
+        """Each query's ``k`` highest products but for its ``barred`` object; ties to the lower one.
 
         All queries advance together, each opening its own most promising page. An entry is passed
         over without computing its distance if the triangle inequality rules it out by its stored

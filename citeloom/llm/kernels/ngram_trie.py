@@ -23,7 +23,7 @@ _N_CODES = 256
 
 
 def _encode_lists(parents: np.ndarray, keys: np.ndarray, n_parents: int) -> list[bytes]:
-    """Store each parent's rising keys. Each list counts on from the one before, so all keys rise."""
+    """Store each parent's rising keys. A list counts on from the one before, so all keys rise."""
     pointers = to_offsets(np.bincount(parents, minlength=n_parents))
     gaps = np.diff(keys, prepend=0)
     firsts = pointers[:-1][np.diff(pointers) > 0]
@@ -116,7 +116,9 @@ class NgramTrie:
             for contexts, followers, backoffs, chances in zip(*levels.columns)
         ]
 
-    def log_probabilities(self, grams: Sequence[np.ndarray], unigram_logs: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, grams: Sequence[np.ndarray], unigram_logs: np.ndarray
+    ) -> np.ndarray:
         """The base-10 log probability of each word in its context, backing off where it is new."""
         logs, asking = unigram_logs.copy(), np.arange(len(unigram_logs))
         nodes, keys = np.zeros(len(logs), np.int64), grams[0]

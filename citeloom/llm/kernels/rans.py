@@ -21,6 +21,7 @@ from functools import cached_property
 
 import numpy as np
 
+from citeloom.functions.arrow import slices
 from citeloom.llm.kernels.arrays import to_offsets
 
 STEPS_PER_SEGMENT = 256
@@ -100,7 +101,7 @@ def encode(symbols: np.ndarray, table: FrequencyTable) -> bytes:
     n_lanes = int(np.clip(len(symbols) // _SYMBOLS_PER_LANE, 1, _MAX_LANES))
     filler = np.full(-len(symbols) % n_lanes, table.frequencies.argmax(), symbols.dtype)
     steps = np.concatenate([symbols, filler]).reshape(-1, n_lanes)
-    segments = [steps[at : at + STEPS_PER_SEGMENT] for at in range(0, len(steps), STEPS_PER_SEGMENT)]
+    segments = [steps[part] for part in slices(len(steps), STEPS_PER_SEGMENT)]
 
     states = np.full(n_lanes, _LOWEST_STATE, "<u8")
     streams, checkpoints = [], []

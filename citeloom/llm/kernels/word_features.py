@@ -19,7 +19,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's number and a feature's hash: the whole word, and its first 3 to 10 bytes."""
+    """Pair each word's number with its features' hashes: itself, and its first 3 to 10 bytes."""
     n_stems = np.clip(words.lengths, SHORTEST_STEM - 1, LONGEST_STEM) - SHORTEST_STEM + 1
     holders, places = enumerate_lists(n_stems)
     stems = words.take(holders).prefix_hashes(places + SHORTEST_STEM)

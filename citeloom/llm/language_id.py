@@ -97,7 +97,8 @@ class _Scorer:
         by_word = self._cache.values(words).flatten().to_numpy().reshape(-1, self._width)
         joint = reduce_lists(np.add, by_word, words.offsets, np.float64) + self._model.priors
         posteriors = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        likeliest, readable = np.take(self._model.languages, joint.argmax(axis=1)), _has_letter(texts)
+        likeliest = np.take(self._model.languages, joint.argmax(axis=1))
+        readable = _has_letter(texts)
         return {
             "lang_pred": np.where(readable, likeliest, UNDETERMINED),
             "score": np.where(readable, posteriors, 0),
@@ -112,11 +113,14 @@ def _word_counts(examples: DataFrame, languages: list[str]) -> DataFrame:
         _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
         return {"language": numbers[firsts], "word": words.take(firsts).strings(), "n": counts}
 
-    counts = map_blocks(examples, count_words, "language int, word string, n bigint", 4 * BLOCK_BYTES)
+    schema = "language int, word string, n bigint"
+    counts = map_blocks(examples, count_words, schema, 4 * BLOCK_BYTES)
     return by_key(counts, "word").groupBy("language", "word").agg(F.sum("n").alias("n"))
 
 
-def _expected_counts(counts: DataFrame, trie: PerWorker[PieceTrie], weights: np.ndarray) -> np.ndarray:
+def _expected_counts(
+    counts: DataFrame, trie: PerWorker[PieceTrie], weights: np.ndarray
+) -> np.ndarray:
     """How often each language uses each piece, averaged over all segmentations."""
     shared = counts.sparkSession.sparkContext.broadcast(weights)
 

@@ -26,12 +26,13 @@ from citeloom.llm.kernels.arrays import combine, reduce_lists, run_offsets, sort
 from citeloom.llm.kernels.ngram_trie import NgramTrie, write_trie
 from citeloom.llm.parcels import Records
 from citeloom.llm.selection import texts_of
-from citeloom.llm.tasks import BLOCK_BYTES, Columns, map_blocks, map_columns, open_file, write_file
+from citeloom.llm.tasks import BLOCK_BYTES, Columns, map_blocks, map_columns
 from citeloom.llm.word_ids import END, MAX_BROADCAST_WORDS, Counts, WordIds, number_words
 from citeloom.operators.relational import shuffle_width
 from citeloom.session import unless_set
 from citeloom.sources import storage
 from citeloom.sources.scratch import scratch_scope
+from citeloom.sources.task_files import open_file, write_file
 
 # Log probabilities are summed as whole multiples of this, so that their order doesn't matter.
 _LOG_UNIT = -(2.0**-16)
@@ -98,7 +99,8 @@ def _write_shards(texts: DataFrame, words: WordIds, settings: NgramSettings, loc
     def count_ngrams(block: pa.RecordBatch) -> Columns:
         grams = _ngrams(*lookup.ids(block), settings.order)
         records = dict(zip(fields, [*grams, np.ones_like(grams[0])]))
-        merged = _merge_repeats({**records, "address": _shards(grams, counts, settings.shard_tokens)})
+        shards = _shards(grams, counts, settings.shard_tokens)
+        merged = _merge_repeats({**records, "address": shards})
         return parcels.pack(merged.pop("address"), merged)
 
     def build_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -224,7 +226,8 @@ class LanguageModel:
                     order = sorting_order(load["doc_id"].view(np.uint64))
                     yield _sum_by_document(load["doc_id"][order], load["units"][order])
 
-        asked = map_blocks(texts, ask_shards, parcels.schema(*settings.fields, "doc_id"), _ROUTED_BYTES)
+        questions = parcels.schema(*settings.fields, "doc_id")
+        asked = map_blocks(texts, ask_shards, questions, _ROUTED_BYTES)
         # Any task can map any shard, so adaptive execution may split one that is asked too often.
         asked = asked.hint("rebalance", "address").sortWithinPartitions("address")
         answers = map_columns(asked, query_tries, parcels.schema("doc_id", "units"))

@@ -72,7 +72,7 @@ def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityTagge
 
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each common license that a document states."""
-    return licenses.scan_licenses(read_documents(spark, data_dir))
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
 def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

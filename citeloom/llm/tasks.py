@@ -1,16 +1,14 @@
-"""What the jobs' Python tasks have in common: bounded blocks, loaded models and shared files."""
+"""What the jobs' Python tasks have in common: bounded blocks, and models loaded once."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from typing import Any, Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
@@ -100,27 +98,6 @@ class PerWorker(Generic[Loaded]):
         return _loaded[self._name]
 
 
-@contextmanager
-def write_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file into a shared folder. It takes its name only once it is complete.
-
-    A task that runs again writes the same bytes under the same name, so either attempt will do.
-    """
-    file_system, folder = fs.FileSystem.from_uri(folder_uri)
-    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft) as stream:
-        yield stream
-    file_system.move(draft, f"{folder}/{name}")
-
-
-def open_file(folder_uri: str, name: str) -> pa.NativeFile:
-    """Open a shared file for reading at any offset; on a mounted file system it is memory-mapped."""
-    file_system, folder = fs.FileSystem.from_uri(folder_uri)
-    if isinstance(file_system, fs.LocalFileSystem):
-        return pa.memory_map(f"{folder}/{name}")
-    return file_system.open_input_file(f"{folder}/{name}")
-
-
 def signed(hashes: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values as Spark's ``bigint`` holds them."""
     return hashes.view(np.int64)

@@ -30,21 +30,14 @@ from citeloom.learning.sums import sum_over_rows
 from citeloom.llm.kernels import rans
 from citeloom.llm.kernels.arrays import from_binaries, to_binaries, to_offsets
 from citeloom.llm.selection import texts_of
-from citeloom.llm.tasks import (
-    Columns,
-    PerWorker,
-    blocks,
-    map_blocks,
-    map_columns,
-    open_file,
-    write_file,
-)
+from citeloom.llm.tasks import Columns, PerWorker, blocks, map_blocks, map_columns
 from citeloom.llm.tokens import TokenVocabulary, id_type
 from citeloom.operators.ordering import running_totals
 from citeloom.operators.relational import by_key
 from citeloom.session import unless_set
 from citeloom.sources import storage
 from citeloom.sources.scratch import materialize, scratch_scope
+from citeloom.sources.task_files import open_file, write_file
 
 _MARK = b"rANS"
 _HEADER = struct.Struct("<4sQIII")

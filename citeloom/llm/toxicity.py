@@ -164,7 +164,7 @@ def calibrate(tagger: ToxicityTagger, sample: DataFrame, max_texts: int = 20_000
 def train_tagger(
     docs: DataFrame, labels: DataFrame, rule: Labelling = Labelling()
 ) -> ToxicityTagger:
-    """Fit and calibrate a tagger on documents that are labelled as a whole; see ``token_labels``."""
+    """Fit and calibrate a tagger on documents labelled as a whole; see ``token_labels``."""
     with scratch_scope():
         sample = draw_examples(docs, labels, rule)
         return calibrate(fit_tagger(label_tokens(sample, rule)), sample)

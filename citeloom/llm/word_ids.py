@@ -19,6 +19,7 @@ from citeloom.llm.kernels.words import Words
 from citeloom.llm.numbering import count_before
 from citeloom.llm.selection import lot
 from citeloom.llm.tasks import Columns, PerWorker, blocks, map_blocks, map_columns, signed, unsigned
+from citeloom.operators.relational import lookup_join
 from citeloom.sources.scratch import materialize
 
 END = 0
@@ -66,7 +67,8 @@ def number_words(texts: DataFrame) -> DataFrame:
     # N tokens have fewer than sqrt(2 N) different counts, so one task can order those.
     steps = words.groupBy("count").agg(F.count("*").alias("n"))
     steps = steps.selectExpr("count", "sum(n) OVER (ORDER BY count DESC) - n + 1 AS first_id")
-    numbered = ranked.join(steps, "count").selectExpr("word", "count", "first_id + peers_before AS id")
+    numbered = lookup_join(ranked, steps, "count")
+    numbered = numbered.selectExpr("word", "count", "first_id + peers_before AS id")
     return numbered.union(counts.where("word IS NULL").withColumn("id", F.lit(END)))
 
 

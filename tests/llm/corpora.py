@@ -85,7 +85,7 @@ def odd_tables() -> dict[str, list[dict]]:
         for key, text in texts.items()
     ]
     labels = [{"doc_id": key, "toxic": int(key in TOXIC_IDS)} for key in (*TOXIC_IDS, *CLEAN_IDS)]
-    odd_labels = [{"doc_id": 1, "toxic": 0}, {"doc_id": 6}, {"toxic": 1}, {"doc_id": 99, "toxic": 1}]
+    odd_labels = [{"doc_id": 1, "toxic": 0}, {"doc_id": 6}, {"toxic": 1}, {"doc_id": 0, "toxic": 1}]
     broken = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [3e38, 1.0]]
     vectors = [[1.0, 0.5], *broken, [0.0, 0.0], [-1.0, -0.001], [0.5], [], *[[0.25, 0.25]] * 45]
     embeddings = [{"vec_id": key, "embedding": vector} for key, vector in enumerate(vectors)]

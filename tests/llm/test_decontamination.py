@@ -12,7 +12,7 @@ QUESTION = (
     "turns back and covers the same {o} {unit} again, how much farther does {b} still travel?"
 )
 ORIGINAL = {"a": "Alice", "b": "Bob", "c": "Alice", "n": "3", "m": "12", "o": "3", "unit": "miles"}
-RENAMED = {"a": "Li Wei", "b": "Zoë", "c": "Li Wei", "n": "2.5", "m": "forty-two", "o": "2.5", "unit": "km"}
+RENAMED = dict(zip(ORIGINAL, ["Li Wei", "Zoë", "Li Wei", "2.5", "forty-two", "2.5", "km"]))
 
 
 def test_changed_values_are_caught_only_if_they_are_changed_consistently(spark):

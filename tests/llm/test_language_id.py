@@ -33,7 +33,8 @@ def test_forward_and_backward_sums_cover_every_segmentation():
         for path in paths:
             np.add.at(uses, path, chances[path].prod() / totals[-1])
     assert lattice.log_likelihoods(weights) == pytest.approx(np.log(totals))
-    assert np.bincount(lattice.pieces, lattice.edge_shares(weights), len(uses)) == pytest.approx(uses)
+    shares = lattice.edge_shares(weights)
+    assert np.bincount(lattice.pieces, shares, len(uses)) == pytest.approx(uses)
 
 
 def test_every_byte_of_a_very_long_word_counts():

@@ -15,7 +15,9 @@ from tests.llm.corpora import documents_of, prose
 from tests.support.comparing import assert_matches_sql, rows_of
 
 
-@pytest.mark.parametrize(("count", "mean_gap"), [(0, 1), (1, 1), (40_000, 0.3), (32_768, 700), (9, 2**50)])
+@pytest.mark.parametrize(
+    ("count", "mean_gap"), [(0, 1), (1, 1), (40_000, 0.3), (32_768, 700), (9, 2**50)]
+)
 def test_a_sequence_is_compact_and_answers_like_the_plain_array(count, mean_gap):
     values = np.random.default_rng(0).exponential(mean_gap, count).cumsum().astype(int)
     stored = elias_fano.encode(values)
@@ -28,7 +30,8 @@ def test_a_sequence_is_compact_and_answers_like_the_plain_array(count, mean_gap)
 
 
 def test_the_words_after_any_context_have_a_total_probability_of_one():
-    grams, stream = list(np.random.default_rng(0).zipf(1.5, (3, 3000)) % 20), pa.BufferOutputStream()
+    grams = list(np.random.default_rng(0).zipf(1.5, (3, 3000)) % 20)
+    stream = pa.BufferOutputStream()
     write_trie(stream, grams, np.ones(3000), lambda ids: np.full(len(ids), 1 / 22), 0.85)
     every_trigram = list(np.indices((22, 22, 22)).reshape(3, -1))
     flat = np.full(22**3, -math.log10(22))
@@ -71,7 +74,8 @@ def test_a_stored_model_of_many_shards_scores_like_the_plain_one(
     train_language_model(documents_of(spark, training), location, settings, max_broadcast_words)
     assert len(list(tmp_path.glob("my model/*.trie"))) == 9
 
-    model, expected = LanguageModel(spark, location, max_broadcast_words), plain_model(training, order)
+    model = LanguageModel(spark, location, max_broadcast_words)
+    expected = plain_model(training, order)
     found = rows_of(model.score(documents_of(spark, scored)), "doc_id", "score")
     assert [score for _, score in found] == pytest.approx(list(map(expected, scored)), abs=0.06)
 

@@ -28,7 +28,7 @@ def contained(doc_id, text):
 
 
 def test_a_corpus_gives_the_licenses_that_it_contains(spark, corpus):
-    expected = {found for row in read_rows(corpus) for found in contained(row["doc_id"], row["text"])}
+    expected = set().union(*(contained(row["doc_id"], row["text"]) for row in read_rows(corpus)))
     found = queries.stated_licenses(spark, corpus)
     assert rows_of(found, "doc_id", "license", "containment") == sorted(expected)
 
@@ -55,7 +55,8 @@ def test_scattered_shingles_are_no_notice_and_repeats_count_once(spark):
     scattered = f" {prose(0, 99)} ".join(map(" ".join, sorted(shingles(notice))))
     rows = [(1, scattered), (2, f"{notice} {notice}"), (2, notice), (None, notice), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    found = scan_licenses(docs, [Template("own", "own", notice)], 0.8, BandSettings(rows_per_band=2))
+    settings = BandSettings(rows_per_band=2)
+    found = scan_licenses(docs, [Template("own", "own", notice)], settings=settings)
     assert rows_of(found) == [(None, "own", "own", 1.0, 0), (2, "own", "own", 1.0, 0)]
 
 

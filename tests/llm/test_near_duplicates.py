@@ -35,14 +35,14 @@ def true_classes(texts):
             holders[shingle].append(key)
     pairs = {pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)}
     sizes = {key: held.total() for key, held in bags.items()}
-    fitting = (pair for pair in pairs if min(map(sizes.get, pair)) > 0.7 * max(map(sizes.get, pair)))
+    fitting = ((a, b) for a, b in pairs if 0.7 < sizes[a] / sizes[b] < 1.4)
     links = [(a, b) for a, b in fitting if similarity(bags[a], bags[b]) >= 0.8]
     return sorted(brute_force.components(bags, links).items())
 
 
 @pytest.mark.parametrize(
     ("left", "right"),
-    [([1, 1, 1, 0], [0, 1, 1, 1]), ([1, 2, 3, 100], [3, 2, 7, 61]), ([5, 0], [6, 0]), ([9, 0], [0, 9])],
+    [([1, 1, 1, 0], [0, 1, 1, 1]), ([1, 2, 3, 100], [3, 2, 7, 61]), ([5], [6]), ([9, 0], [0, 9])],
 )
 def test_signatures_agree_in_proportion_to_the_weighted_similarity(left, right):
     weights = np.tile([left, right], (200, 1))
@@ -60,10 +60,11 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_block():
     texts = pa.array(["one word", None, "la " * 50, *(prose(seed, 900) for seed in range(400))])
     together = bag_minhash.signatures(Bags.of(texts, 5), 125)
     for row in range(4):
-        assert (bag_minhash.signatures(Bags.of(texts[row : row + 1], 5), 125) == together[row]).all()
+        alone = bag_minhash.signatures(Bags.of(texts[row : row + 1], 5), 125)
+        assert (alone == together[row]).all()
 
 
-@given(*[st.lists(st.sampled_from(["a", "A", "a", "b"]), min_size=1, max_size=14).map(" ".join)] * 2)
+@given(*[st.lists(st.sampled_from("aAab"), min_size=1, max_size=14).map(" ".join)] * 2)
 def test_both_exact_checks_give_the_multiset_similarity(left, right):
     expected, texts = similarity(bag(left), bag(right)), pa.array([left, right])
     assert bag_minhash.paired_similarities(Bags.of(texts[:1], 5), Bags.of(texts[1:], 5)) == expected

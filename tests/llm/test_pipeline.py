@@ -53,7 +53,7 @@ def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, query):
 
 
 @pytest.mark.parametrize("query", [queries.stated_licenses, queries.shard_assignments])
-def test_scans_and_sharding_use_built_in_functions_only(spark, odd_corpus, query, monkeypatch, capsys):
+def test_scans_and_sharding_use_only_built_ins(spark, odd_corpus, query, monkeypatch, capsys):
     def explain_and_write(writer, location):
         writer._df.explain()
         write(writer, location)

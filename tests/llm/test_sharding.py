@@ -19,7 +19,8 @@ def assert_balanced(shards, n_shards):
 
 
 def test_every_document_has_one_place_and_every_shard_the_mixture(spark, corpus):
-    rows, shards = read_rows(corpus), grouped(queries.shard_assignments(spark, corpus), "shard", "slot")
+    rows = read_rows(corpus)
+    shards = grouped(queries.shard_assignments(spark, corpus), "shard", "slot")
     texts = [(row["doc_id"], (row["text"] or "").encode()) for row in rows]
     expected = [(key, len(text) + 16, zlib.crc32(text), "rows") for key, text in texts]
     assert Counter(row[:4] for placed in shards.values() for row in placed) == Counter(expected)
@@ -35,7 +36,8 @@ def test_a_hot_source_and_many_tiny_ones_are_spread_alike_for_any_partitioning(s
         session.conf.set("spark.sql.shuffle.partitions", n_partitions)
         source = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS source"
         rows = session.range(3001, numPartitions=n_partitions)
-        return interleave(rows.selectExpr("id AS doc_id", source, "-id AS row", "'x' AS slot"), 7, seed=seed)
+        rows = rows.selectExpr("id AS doc_id", source, "-id AS row", "'x' AS slot")
+        return interleave(rows, 7, seed=seed)
 
     placed = sharded(2, seed=0)
     shards = grouped(placed, "shard", "slot")

@@ -66,7 +66,8 @@ def test_a_corpus_is_read_back_in_the_order_of_its_ids(spark, corpus, plain_ids)
     ids = [np.array(plain_ids(row["text"]), "<u4") for row in rows]
     starts = accumulate(map(len, ids), initial=0)
     assert rows_of(queries.stored_token_ids(spark, corpus)) == [
-        (row["doc_id"], start, len(own), zlib.crc32(own)) for row, own, start in zip(rows, ids, starts)
+        (row["doc_id"], start, len(own), zlib.crc32(own))
+        for row, own, start in zip(rows, ids, starts)
     ]
 
 

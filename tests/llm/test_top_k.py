@@ -15,7 +15,9 @@ def best(scores, k, barred=-1):
     return [i for i in np.lexsort((np.arange(len(scores)), -scores)).tolist() if i != barred][:k]
 
 
-@pytest.mark.parametrize(("n_vectors", "dimension", "extent"), [(1, 3, 9), (33, 2, 2), (2500, 8, 99)])
+@pytest.mark.parametrize(
+    ("n_vectors", "dimension", "extent"), [(1, 3, 9), (33, 2, 2), (2500, 8, 99)]
+)
 def test_a_tree_finds_the_highest_products_with_ties_to_the_first(n_vectors, dimension, extent):
     dice = np.random.default_rng(0)
     vectors, asked = (dice.integers(-extent, extent, (n, dimension)) for n in (n_vectors, 40))
@@ -32,7 +34,8 @@ def test_stored_bounds_spare_most_products_on_clustered_vectors():
     points = centres[dice.integers(0, 30, 4000)] + 0.05 * dice.normal(size=(4000, 6))
     vectors = (9999 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
     tree, asked, barred = MTree.build(vectors), vectors[:50], np.full(50, -1)
-    unaided = tree._replace(parent_distances=tree.parent_distances * np.nan).search(asked, 5, barred)
+    forgetful = tree._replace(parent_distances=tree.parent_distances * np.nan)
+    unaided = forgetful.search(asked, 5, barred)
     assert tree.search(asked, 5, barred).n_computed < unaided.n_computed < 0.25 * 50 * 4000
 
 

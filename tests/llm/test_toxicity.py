@@ -34,13 +34,14 @@ def test_a_very_long_chain_with_extreme_emissions_stays_finite():
     np.testing.assert_allclose(found.marginals, emissions > 0, atol=1e-9)
 
 
-def test_a_stored_tagger_finds_spans_in_which_a_word_is_toxic_only_by_its_neighbour(spark, tmp_path):
+def test_a_stored_tagger_finds_a_word_that_is_toxic_only_by_its_neighbour(spark, tmp_path):
     sequences = [
         (["you", "utter", "turnip", "!"], [False, True, True, False]),
         (["an", "utter", "delight"], [False, False, None]),
         (["a", "turnip", "you", "are"], [False, True, False, False]),
     ] * 20 + [(["unsound"], []), (None, None)]
-    tagger = fit_tagger(spark.createDataFrame(sequences, "words array<string>, tags array<boolean>"))
+    schema = "words array<string>, tags array<boolean>"
+    tagger = fit_tagger(spark.createDataFrame(sequences, schema))
     tagger.save(spark, str(tmp_path))
 
     docs = documents_of(spark, ["an utter delight", "😀 You “UTTER turnip”, you", None, "123"])
