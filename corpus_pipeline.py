@@ -24,7 +24,7 @@ from citeloom.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a tagger, learned from the corpus's labels, finds a toxic span."""
+    """Drop the documents that a tagger, learned from the corpus's labels, takes for toxic."""
     return drop_toxic(docs, queries.learn_toxicity(spark, sf_dir))
 
 
