@@ -81,7 +81,8 @@ def _encode_segment(steps: np.ndarray, states: np.ndarray, table: FrequencyTable
 
 def _decode_segment(
     words: np.ndarray, states: np.ndarray, n_steps: int, table: FrequencyTable
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of a segment, and the states that it ends in."""
     steps, n_read = np.empty((n_steps, len(states)), "<u4"), 0
     for step in range(n_steps):
         slots = states & ((1 << table.precision) - 1)
@@ -93,7 +94,7 @@ def _decode_segment(
             raise CorruptBlock("a segment ends early")
         states[low] = states[low] << 32 | words[n_read : n_read + len(low)]
         n_read += len(low)
-    return steps.ravel()
+    return steps.ravel(), states
 
 
 def encode(symbols: np.ndarray, table: FrequencyTable) -> bytes:
@@ -126,12 +127,13 @@ def decode(
     rest = np.frombuffer(block, "<u4", offset=_HEADER.size + checkpoints.nbytes)
     word_ends, checksums, words = np.split(rest, [n_segments, 2 * n_segments])
     streams = np.split(words, word_ends)
+    checkpoints = [*checkpoints.reshape(-1, n_lanes), _LOWEST_STATE]
 
     decoded = [np.empty(0, "<u4")]
     for segment in range(start // per_segment, -(-stop // per_segment)):
-        states = checkpoints[segment * n_lanes :][:n_lanes]
         steps_here = min(STEPS_PER_SEGMENT, n_steps - segment * STEPS_PER_SEGMENT)
-        decoded.append(_decode_segment(streams[segment], states, steps_here, table))
-        if _checksum(decoded[-1]) != checksums[segment]:
+        symbols, states = _decode_segment(streams[segment], checkpoints[segment], steps_here, table)
+        if _checksum(symbols) != checksums[segment] or (states != checkpoints[segment + 1]).any():
             raise CorruptBlock("a segment is damaged, or was encoded with another table")
+        decoded.append(symbols)
     return np.concatenate(decoded)[start % per_segment :][: stop - start]

@@ -77,7 +77,7 @@ def test_a_corpus_gives_the_classes_of_all_similar_pairs(spark, corpus):
     assert rows_of(queries.near_duplicate_classes(spark, corpus)) == expected
 
 
-def test_crowded_buckets_lose_no_link_and_a_common_passage_costs_no_tile(spark, monkeypatch):
+def test_crowded_buckets_lose_no_link_and_a_common_passage_makes_no_grid(spark, monkeypatch):
     def edited(text, n_edits):
         words = text.split()
         for _ in range(n_edits):
@@ -85,10 +85,10 @@ def test_crowded_buckets_lose_no_link_and_a_common_passage_costs_no_tile(spark,
         return " ".join(words)
 
     def watch_tiles(unsettled, *rest):
-        tiled.update(row.node for row in unsettled.collect())
+        tiled.update(row.host for row in unsettled.collect())
         return tile_links(unsettled, *rest)
 
-    dice, tiled, tile_links = random.Random(0), set(), near_duplicates._tile_links
+    dice, tiled, tile_links = random.Random(0), Counter(), near_duplicates._tile_links
     family = [prose(0, 100)]
     for _ in range(150):
         family.append(edited(dice.choice(family[:30]), dice.randint(1, 3)))
@@ -100,4 +100,5 @@ def test_crowded_buckets_lose_no_link_and_a_common_passage_costs_no_tile(spark,
     expected = true_classes(dict(enumerate(texts)))
     assert rows_of(found, "doc_id", "class_id") == expected
     assert 10 < len({lowest for _, lowest in expected[: len(family)]}) < 100
-    assert 0 < len(tiled) and max(tiled) < len(family)
+    in_several_tiles = [host for host, n_nodes in tiled.items() if n_nodes * 96 > 2000]
+    assert in_several_tiles and max(in_several_tiles) < len(family)
