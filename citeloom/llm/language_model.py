@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm import parcels
-from citeloom.llm.kernels.arrays import combine, reduce_lists, run_offsets, sorting_order
+from citeloom.llm.kernels.arrays import (
+    combine,
+    reduce_lists,
+    run_offsets,
+    sorting_order,
+    to_offsets,
+)
 from citeloom.llm.kernels.ngram_trie import NgramTrie, write_trie
 from citeloom.llm.parcels import Records
 from citeloom.llm.selection import texts_of
@@ -63,6 +69,10 @@ def _file_name(shard: int) -> str:
     return f"shard-{shard:08d}.trie"
 
 
+def _n_shards(counts: Counts, settings: NgramSettings) -> int:
+    return counts.n_tokens // settings.shard_tokens + 1
+
+
 def _ngrams(ids: np.ndarray, offsets: np.ndarray, order: int) -> list[np.ndarray]:
     """Each token and those before it. ``END`` also stands for the places before a text's start."""
     grams = [ids]
@@ -80,46 +90,87 @@ def _shards(grams: list[np.ndarray], counts: Counts, shard_tokens: int) -> np.nd
     return shards
 
 
-def _merge_repeats(records: Records) -> Records:
-    """Sort n-grams by ``address`` and add up the ``count`` of equal ones that then meet."""
-    words = [values for name, values in records.items() if name != "count"]
-    spread = (combine(*words) >> 46).view(np.int64)
-    order = sorting_order((records["address"] + records["back_1"]) << 18 | spread)
+def _add_up_neighbours(records: Records, order: np.ndarray) -> Records:
+    """Put n-grams in an order, and add up the ``count`` of equal ones that then meet."""
     ordered = {name: values[order] for name, values in records.items()}
     counts = ordered.pop("count")
     runs = run_offsets(*ordered.values())
-    merged = {name: values[runs[:-1]] for name, values in ordered.items()}
-    return {**merged, "count": np.diff(np.append(0, counts.cumsum())[runs])}
+    distinct = {name: values[runs[:-1]] for name, values in ordered.items()}
+    return {**distinct, "count": np.diff(to_offsets(counts)[runs])}
 
 
-def _write_shards(texts: DataFrame, words: WordIds, settings: NgramSettings, location: str) -> None:
-    lookup, counts, fields = words.lookup, words.counts, [*settings.fields, "count"]
-    folder = storage.as_uri(texts.sparkSession, location)
+def _add_up(records: Records) -> Records:
+    words = (values for name, values in records.items() if name != "count")
+    return _add_up_neighbours(records, np.argsort(combine(*words)))
 
-    def count_ngrams(block: pa.RecordBatch) -> Columns:
+
+def _gather(loads: Iterator[Records]) -> Records:
+    """Join loads of n-grams in no more memory than the different ones and one load take."""
+    held = next(loads)
+    for load in loads:
+        held = _add_up({name: np.append(held[name], load[name]) for name in held})
+    return held
+
+
+def _counts_by_shard(texts: DataFrame, words: WordIds, settings: NgramSettings) -> DataFrame:
+    """Parcels of counted n-grams, addressed to their shards.
+
+    A pair of two frequent words may itself be too frequent for a shard. What follows such pairs is
+    first dealt out by whole n-grams and added up, so that their shard gets each n-gram only once.
+    """
+    lookup, counts, limit = words.lookup, words.counts, settings.shard_tokens
+    n_shards, schema = _n_shards(counts, settings), parcels.schema(*settings.fields, "count")
+
+    def ngrams_of(block: pa.RecordBatch, after_frequent_pairs: bool) -> Records:
         grams = _ngrams(*lookup.ids(block), settings.order)
-        records = dict(zip(fields, [*grams, np.ones_like(grams[0])]))
-        shards = _shards(grams, counts, settings.shard_tokens)
-        merged = _merge_repeats({**records, "address": shards})
+        is_frequent = counts.exceeds(grams[1], limit) & counts.exceeds(grams[2], limit)
+        chosen = np.flatnonzero(is_frequent == after_frequent_pairs)
+        records = {name: ids[chosen] for name, ids in zip(settings.fields, grams)}
+        return {**records, "count": np.ones_like(chosen)}
+
+    def to_shards(records: Records) -> Columns:
+        grams = [records[name] for name in settings.fields]
+        shards, spread = _shards(grams, counts, limit), (combine(*grams) >> 46).view(np.int64)
+        order = sorting_order((shards + grams[1]) << 18 | spread)
+        merged = _add_up_neighbours({**records, "address": shards}, order)
         return parcels.pack(merged.pop("address"), merged)
 
+    def count_ngrams(block: pa.RecordBatch) -> Columns:
+        return to_shards(ngrams_of(block, after_frequent_pairs=False))
+
+    def deal_out_ngrams(block: pa.RecordBatch) -> Columns:
+        records = _add_up(ngrams_of(block, after_frequent_pairs=True))
+        return parcels.deal(combine(*map(records.get, settings.fields)), n_shards, records)
+
+    def add_up_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, loads in parcels.receive(batches, limit):
+            yield to_shards(_add_up(_gather(loads)))
+
+    prepared = words.prepare(texts)
+    direct = map_blocks(prepared, count_ngrams, schema, _ROUTED_BYTES)
+    if counts.counts.max() <= limit:
+        return direct
+    dealt = parcels.send(map_blocks(prepared, deal_out_ngrams, schema, _ROUTED_BYTES), n_shards)
+    return direct.union(map_columns(dealt, add_up_ngrams, schema))
+
+
+def _write_shards(texts: DataFrame, words: WordIds, settings: NgramSettings, location: str) -> None:
+    counts, n_shards = words.counts, _n_shards(words.counts, settings)
+    folder = storage.as_uri(texts.sparkSession, location)
+
     def build_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, loads in parcels.receive(batches, 2 * settings.shard_tokens):
-            held = next(loads)
-            for load in loads:
-                held = {name: np.append(held[name], load[name]) for name in fields}
-                held = _merge_repeats({**held, "address": np.zeros_like(held["count"])})
+            held = _gather(loads)
             with write_file(folder, _file_name(shard)) as stream:
                 grams = [held[name] for name in settings.fields]
                 write_trie(stream, grams, held["count"], counts.chances, settings.discount)
             yield {"shard": [shard]}
 
-    n_shards = counts.n_tokens // settings.shard_tokens + 1
-    counted = map_blocks(words.prepare(texts), count_ngrams, parcels.schema(*fields), _ROUTED_BYTES)
+    counted = _counts_by_shard(texts, words, settings)
     one_for_each = texts.sparkSession.range(n_shards, numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(0), *(F.lit(b"") for _ in fields)
+        F.col("id").cast("int"), F.lit(0), *(F.lit(b"") for _ in counted.columns[2:])
     )
-    routed = counted.union(one_for_each).repartitionById(n_shards, "address")
+    routed = parcels.send(counted.union(one_for_each), n_shards)
     map_columns(routed, build_tries, "shard int").write.format("noop").mode("append").save()
 
 
@@ -216,9 +267,7 @@ class LanguageModel:
                     grams = [load[name] for name in settings.fields]
                     logs = trie.log_probabilities(grams, np.log10(counts.chances(grams[0])))
                     sums = _sum_by_document(load["doc_id"], np.rint(logs / _LOG_UNIT).astype(int))
-                    groups = (combine(sums["doc_id"]) % n_groups).view(np.int64)
-                    order = sorting_order(groups)
-                    yield parcels.pack(groups[order], {name: sums[name][order] for name in sums})
+                    yield parcels.deal(combine(sums["doc_id"]), n_groups, sums)
 
         def add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for _, loads in parcels.receive(batches, _RECORDS_PER_LOAD):
@@ -231,7 +280,7 @@ class LanguageModel:
         # Any task can map any shard, so adaptive execution may split one that is asked too often.
         asked = asked.hint("rebalance", "address").sortWithinPartitions("address")
         answers = map_columns(asked, query_tries, parcels.schema("doc_id", "units"))
-        answers = answers.repartitionById(n_groups, "address")
+        answers = parcels.send(answers, n_groups)
         return map_columns(answers, add_answers, "doc_id bigint, units bigint")
 
 

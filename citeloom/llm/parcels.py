@@ -11,12 +11,22 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-
-from citeloom.llm.kernels.arrays import from_binaries, run_offsets, to_binaries, to_offsets
+from pyspark.sql import DataFrame
+
+from citeloom.llm.kernels.arrays import (
+    from_binaries,
+    run_offsets,
+    sorting_order,
+    to_binaries,
+    to_offsets,
+)
 from citeloom.llm.tasks import Columns
+from citeloom.operators.relational import shuffle_width
 
 Records = dict[str, np.ndarray]
 
+_TASKS_PER_PARTITION = 8
+
 
 def schema(*fields: str) -> str:
     """The schema of parcels with these fields."""
@@ -61,6 +71,19 @@ def pack(addresses: np.ndarray, records: Mapping[str, np.ndarray]) -> Columns:
     return parcels
 
 
+def deal(hashes: np.ndarray, n_addresses: int, records: Mapping[str, np.ndarray]) -> Columns:
+    """Pack records in any order for the addresses that their hashes choose."""
+    addresses = (hashes % n_addresses).view(np.int64)
+    order = sorting_order(addresses)
+    return pack(addresses[order], {name: values[order] for name, values in records.items()})
+
+
+def send(parcels: DataFrame, n_addresses: int) -> DataFrame:
+    """Shuffle parcels for ``receive``, giving every task the same number of addresses."""
+    n_tasks = min(n_addresses, _TASKS_PER_PARTITION * shuffle_width(parcels))
+    return parcels.repartitionById(n_tasks, "address").sortWithinPartitions("address")
+
+
 def _unpack(parcels: list[pa.RecordBatch]) -> Records:
     fields = pa.concat_batches(parcels).drop_columns(["address", "n_records"])
     return {name: _decode(from_binaries(fields[name], np.uint8)[0]) for name in fields.schema.names}

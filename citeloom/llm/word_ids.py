@@ -96,6 +96,11 @@ class Counts:
         """Each token's count."""
         return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
 
+    def exceeds(self, ids: np.ndarray, limit: int) -> np.ndarray:
+        """Tell for each token whether its count is above ``limit``."""
+        n_frequent = self.first_ids[np.flatnonzero(self.counts > limit).max(initial=-1) + 1]
+        return (ids < n_frequent) & ((ids != END) | (self.counts[0] > limit))
+
     def spans(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The summed counts of all lower ids, and each token's own count."""
         steps = np.searchsorted(self.first_ids, ids, "right") - 1

@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from citeloom.llm import queries, queries_sql
+from citeloom.llm import language_model, parcels, queries, queries_sql
 from citeloom.llm.kernels import elias_fano
 from citeloom.llm.kernels.ngram_trie import NgramTrie, write_trie
 from citeloom.llm.language_model import LanguageModel, NgramSettings, train_language_model
+from citeloom.llm.word_ids import WordIds, number_words
+from citeloom.sources.scratch import materialize
 from tests.llm.corpora import documents_of, prose
 from tests.support.comparing import assert_matches_sql, rows_of
 
@@ -90,6 +92,15 @@ def test_a_word_with_half_of_all_tokens_is_shared_among_shards(spark, tmp_path):
     assert min(score for _, score, _ in seen) > held_out[1] > held_out[2]
 
 
+def test_what_follows_a_very_frequent_pair_reaches_its_shard_only_once(spark):
+    texts = documents_of(spark, [f"of the {'abcde'[number % 5]}" for number in range(400)])
+    settings, words = NgramSettings(shard_tokens=100), WordIds(materialize(number_words(texts)))
+    sent = language_model._counts_by_shard(texts.repartition(4), words, settings).toArrow()
+    loads = (load for _, own in parcels.receive(iter(sent.to_batches()), 99) for load in own)
+    counts = Counter(count for load in loads for count in load["count"].tolist())
+    assert (counts[400], counts[80], sum(counts.elements())) == (2, 5, 1600)
+
+
 def test_counts_match_their_sql_and_the_model_beats_unigrams_on_held_out_texts(spark, corpus):
     found = spark.createDataFrame(queries.language_model_scores(spark, corpus).toArrow())
     assert_matches_sql(found.drop("score", "perplexity"), queries_sql.UNIGRAM_SCORES, corpus)
