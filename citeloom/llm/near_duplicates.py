@@ -195,7 +195,7 @@ def find_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     united = connected_components(_pivot_links(members, texts, rule))
     unsettled = _unsettled(members, united)
     hopeful = unsettled.join(_loners(unsettled, texts, rule), ["host", "node"], "left_anti")
-    bridges = _tile_links(materialize(hopeful), texts, rule)
+    bridges = materialize(_tile_links(materialize(hopeful), texts, rule))
 
     copies = sketches.join(distinct, "digest").where("node < doc_id").select("doc_id", "node")
     classes = connected_components(united.union(bridges).union(copies))

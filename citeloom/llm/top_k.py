@@ -18,7 +18,7 @@ from citeloom.functions.arrow import slices
 from citeloom.llm.kernels.arrays import enumerate_lists
 from citeloom.llm.kernels.mtree import PAGE_ENTRIES, MTree
 from citeloom.operators.block_join import BlockLimits, block_join
-from citeloom.operators.relational import first_per_group, top_per_group
+from citeloom.operators.relational import first_per_group, shuffle_width, top_per_group
 from citeloom.session import ship_package
 from citeloom.sources.scratch import materialize, materialize_and_count
 
@@ -80,8 +80,8 @@ def build_forest(vectors: DataFrame, tree_size: int = 4096) -> DataFrame:
     n_trees = max(1, -(-n_vectors // tree_size))
     dealt = usable.withColumn("tree", F.pmod(F.xxhash64("id"), n_trees).cast("int"))
     ship_package(vectors.sparkSession)
-    trees = dealt.repartitionById(n_trees, "tree").groupBy("tree").applyInArrow(_grow_tree, _TREES)
-    return materialize(trees)
+    dealt = dealt.repartitionById(min(n_trees, shuffle_width(dealt)), "tree")
+    return materialize(dealt.groupBy("tree").applyInArrow(_grow_tree, _TREES))
 
 
 def search_forest(
