@@ -29,7 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language that is likelier than all others."""
+    """Drop the documents without a letter, or without a language that is likelier than not."""
     return keep_languages(docs, queries.learn_languages(spark, sf_dir))
 
 
