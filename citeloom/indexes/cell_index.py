@@ -14,10 +14,12 @@ from citeloom.learning.clustering import rough_centroids
 from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest, once_per_distinct_query
 from citeloom.operators.relational import cached, first_per_group, top_per_group
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, materialize_and_count
 from citeloom.sources.tables import StoredTable
 
 _ENTRY_SCHEMA = "id bigint, cell int, embedding array<float>"
+_MIN_TUNING_QUERIES = 50
+_RANKED_CELLS_PER_TASK = 1 << 22
 
 
 def _entry_table(spark: SparkSession, location: str) -> StoredTable:
@@ -125,6 +127,32 @@ class CellIndex:
             lambda rows: nearest(cell_map.with_probes(rows, k, n_probe), entries, k, limits=limits),
         )
 
+    def tuned_probes(
+        self, queries: DataFrame, k: int = DEFAULT_HITS, recall: float = 0.95, n_samples: int = 500
+    ) -> int | None:
+        """The fewest probes that find the share ``recall`` of the true hits of such queries.
+
+        It is measured by an exact search for at most ``n_samples`` different queries, and is then
+        stored, so that later batches are searched alike. Too few queries measure nothing.
+        """
+        setting = f"probes for {recall} of {k}"
+        if setting in self.table.state().facts:
+            return self.table.state().facts[setting]
+        different = queries.select(fingerprint("embedding").alias("qid"), "embedding").distinct()
+        sample, n_drawn = materialize_and_count(different.orderBy("qid").limit(n_samples))
+        if n_drawn < _MIN_TUNING_QUERIES:
+            return None
+
+        n_cells = len(self.centroids)
+        few_each = sample.repartition(n_drawn * n_cells // _RANKED_CELLS_PER_TASK + 1, "qid")
+        ranked = self._cell_map().with_probes(few_each, k, n_cells)
+        true_hits = nearest(sample, self.entries().withColumnRenamed("cell", "home"), k)
+        needed = F.percentile_approx(F.array_position("cells", F.col("home")), recall)
+        (n_probe,) = true_hits.join(ranked, "qid").agg(needed).first()
+        if n_probe is not None:
+            self.table.append(self.entries().limit(0), **{setting: n_probe})
+        return n_probe
+
     def _cell_map(self) -> CellMap:
         """The summary of the cells, which is made again only after the index has changed."""
         version = self.table.state().version

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from citeloom.operators.replies import generate, logged_answers, request_digest
 from citeloom.sources.scratch import materialize, observed, scratch_scope
 from citeloom.sources.tables import StoredTable
 
+Probes = int | Literal["auto"] | None
+
 Retriever = Callable[[DataFrame, int], DataFrame]
 """Takes distinct questions and a number of hits; returns ranked hits with their chunk's columns."""
 
@@ -47,18 +50,21 @@ def answer_table(spark: SparkSession, location: str) -> StoredTable:
 def cell_retriever(
     index: CellIndex,
     chunks: DataFrame,
-    n_probe: int | None = None,
+    n_probe: Probes = None,
     embedder: Embedder | None = None,
 ) -> Retriever:
     """Retrieve through an approximate index.
 
     Questions are searched by their own ``embedding``, unless an ``embedder`` is given for that.
+    With "auto", ``n_probe`` is measured on the first sizeable batch, by ``tuned_probes``.
     """
 
     def retrieve(questions: DataFrame, k: int) -> DataFrame:
         if embedder is not None:
             questions = materialize(embed_questions(by_key(questions, "qid"), embedder))
-        return fetch_chunks(index.search(usable(questions, index.dimension), k, n_probe), chunks)
+        vectors = usable(questions, index.dimension)
+        n_cells = index.tuned_probes(vectors, k) if n_probe == "auto" else n_probe
+        return fetch_chunks(index.search(vectors, k, n_cells), chunks)
 
     return retrieve
 

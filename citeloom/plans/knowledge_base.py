@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 from functools import partial, reduce
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +22,12 @@ from citeloom.operators.chunking import ChunkRule, chunk_files
 from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.operators.relational import top_per_group
 from citeloom.parsers import Parsers
-from citeloom.plans.answering import Assistant, Retriever, answer_table, cell_retriever
+from citeloom.plans.answering import Assistant, Probes, Retriever, answer_table, cell_retriever
 from citeloom.sources.chunk_table import ChunkTable, FailureTable
 from citeloom.sources.files import PDF_FILES, RawTable, load_new_files
 from citeloom.sources.scratch import materialize, materialize_and_count, scratch_scope
 from citeloom.streaming.chunking import chunk_new_files, store_replacements
 
-Probes = int | Literal["auto"] | None
-
 # Ids are arbitrary, so equal distances go by the chunks' places.
 _TIES = ("url", "chunk_no", "id")
 
@@ -176,15 +173,14 @@ class KnowledgeBase:
     def retriever(self, n_probe: Probes = None) -> Retriever:
         """Search all chunks, or with ``n_probe`` only that many cells of similar chunks.
 
-        With "auto", each question gets as many cells as it needs. The cells are made at their first
+        "auto" measures how many cells find 95% of the true hits. The cells are made at their first
         use, and follow the index from then on.
         """
         index = self.index()
         if n_probe is None:
             return partial(index.search, ties=_TIES)
         cells = CellIndex.mirror(index.table, self.locations.cells, self.embedder.dimension)
-        n_cells = None if n_probe == "auto" else n_probe
-        search = cell_retriever(cells, index.table.read(), n_cells, self.embedder)
+        search = cell_retriever(cells, index.table.read(), n_probe, self.embedder)
         return lambda asked, k: top_per_group(search(asked, k), ["qid"], ["distance", *_TIES], k)
 
     def answer(

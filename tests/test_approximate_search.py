@@ -127,6 +127,15 @@ def test_repeated_rows_and_other_questions_change_no_hit(scattered):
     assert rows_of(index.search(repeated.where("qid < 50"))) == rows_of(index.search(queries))[:200]
 
 
+def test_tuned_probes_reach_the_recall_asked_for_and_stay_for_later_batches(scattered):
+    index, queries = scattered
+    assert index.tuned_probes(queries.where("qid < 9"), recall=0.98) is None
+    n_probe = index.tuned_probes(queries, recall=0.98)
+    found, exact = (set(rows_of(index.search(queries, 4, n), "qid", "id")) for n in (n_probe, 999))
+    assert len(found & exact) >= 0.98 * len(exact) and n_probe < len(index.centroids) / 2
+    assert index.tuned_probes(queries.where("qid < 9"), recall=0.98) == n_probe
+
+
 def test_each_file_of_an_index_holds_its_own_range_of_cells(spark, scattered):
     files = spark.read.parquet(*scattered[0].entries().inputFiles()).groupBy("_metadata.file_path")
     spans = sorted(row[1:] for row in files.agg(F.min("cell"), F.max("cell")).collect())
