@@ -122,10 +122,10 @@ def _covered(place: Column, slots: Column) -> Column:
 
 
 def _with_leads(items: DataFrame, rule: Matching) -> DataFrame:
-    """Mark each window as a ``lead``, unless no match can do without another window of its item.
+    """Mark the windows that can ``lead`` to a passage. Others only add to one that was found.
 
-    That unmarks what many items share, such as an instruction, where it is too short to make a
-    match by itself. Documents that hold it thus aren't paired with all those items.
+    Those are what many items share, such as an instruction, where it is too short to make a match
+    by itself. Documents that hold it thus aren't paired with all those items.
     """
     rare = (F.count("*") <= _MAX_ITEMS_OF_RARE_WINDOW).alias("rare")
     marked = lookup_join(items, items.groupBy("templated", "key").agg(rare), ["templated", "key"])
@@ -151,9 +151,14 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: Matching) ->
     windows = _windows(texts_of(docs), seen.get["widths"] or [rule.window], sift=sift)
     windows = materialize(windows.drop("n_tokens"))
     leads = windows.join(items.where("lead"), ["templated", "key"])
-    suspects = leads.select(F.col("doc_id").alias("suspect"), "item_id").distinct()
-    paired = windows.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")))
-    return lookup_join(paired, items, ["item_id", "templated", "key"])
+
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    passages = leads.select(F.col("doc_id").alias("holder"), "item_id", "templated", shift)
+    others = lookup_join(passages.distinct(), items.where("NOT lead"), ["item_id", "templated"])
+    others = others.withColumn("at", F.struct("holder", F.col("item_place") + F.col("shift")))
+    placed = windows.withColumn("at", F.struct("doc_id", "place"))
+    confirmed = placed.join(others, ["at", "templated", "key"])
+    return leads.union(confirmed.select(*leads.columns))
 
 
 def find_contamination(
