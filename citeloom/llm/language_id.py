@@ -21,7 +21,7 @@ from citeloom.learning.sums import sum_over_rows
 from citeloom.llm.kernels.arrays import combine, reduce_lists
 from citeloom.llm.kernels.lattice import PieceTrie
 from citeloom.llm.kernels.words import LETTERS, WordCache, Words
-from citeloom.llm.selection import class_sizes, sample_classes, texts_of
+from citeloom.llm.selection import class_sizes, sample_classes, text_of, texts_of
 from citeloom.llm.tasks import BLOCK_BYTES, Columns, PerWorker, describe_texts, map_blocks
 from citeloom.operators.relational import by_key
 from citeloom.sources.model_store import load_model, save_model
@@ -150,7 +150,7 @@ def train_language_identifier(
     language. Rows with a null text or language are skipped. If none is left, the model calls every
     text ``UNDETERMINED``, and gives those with letters a score of 1.
     """
-    labelled = examples.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
+    labelled = examples.dropna(subset=["text", "lang"]).select("doc_id", text_of(examples), "lang")
     sizes = class_sizes(labelled, "lang") or {UNDETERMINED: 1}
     languages, n_texts = list(sizes), np.array(list(sizes.values()))
     sample = sample_classes(labelled, "lang", sizes, texts_per_language, "doc_id")
@@ -169,7 +169,7 @@ def _verdict(docs: DataFrame, model: LanguageIdentifier) -> Column:
     def identify(texts: pa.Array) -> Columns:
         return scorer.get().identify(texts)
 
-    return describe_texts(identify, "lang_pred string, score double", docs["text"].cast("string"))
+    return describe_texts(identify, "lang_pred string, score double", text_of(docs))
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:

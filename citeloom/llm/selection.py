@@ -13,9 +13,14 @@ MAX_CLASSES = 1_000
 _LOT_BITS = 53
 
 
+def text_of(docs: DataFrame) -> Column:
+    """The column ``text`` with broken UTF-8 replaced, so that one bad row can't fail a job."""
+    return F.make_valid_utf8(docs["text"].cast("string")).alias("text")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working name."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("bigint"), text_of(docs))
 
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -14,7 +14,7 @@ from citeloom.llm.kernels import crf
 from citeloom.llm.kernels.arrays import HashIndex, reduce_lists, run_offsets, to_offsets
 from citeloom.llm.kernels.word_features import features, split_words
 from citeloom.llm.kernels.words import WordCache, Words
-from citeloom.llm.selection import texts_of
+from citeloom.llm.selection import text_of, texts_of
 from citeloom.llm.tasks import Columns, PerWorker, describe_texts, map_blocks
 from citeloom.llm.token_labels import Labelling, draw_examples, label_tokens
 from citeloom.sources.model_store import load_model, save_model
@@ -176,7 +176,7 @@ def _verdict(docs: DataFrame, tagger: ToxicityTagger) -> Column:
     def judge(texts: pa.Array) -> Columns:
         return scorer.get().judge(texts)
 
-    return describe_texts(judge, _VERDICT, docs["text"].cast("string"))
+    return describe_texts(judge, _VERDICT, text_of(docs))
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:

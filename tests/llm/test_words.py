@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from citeloom.llm import parcels
 from citeloom.llm.kernels.arrays import HashIndex, distinct_pairs, mix, sorting_order
 from citeloom.llm.kernels.words import BY_SPACES, LETTERS_OR_DIGITS, WordCache, Words
+from citeloom.llm.selection import texts_of
 from citeloom.llm.tasks import MAX_BLOCK_ROWS, blocks
 
 TEXTS = st.lists(st.none() | st.text(st.sampled_from("aaab1.  \n\x00é休"), max_size=40), max_size=6)
@@ -73,3 +74,9 @@ def test_parcels_give_each_address_its_records(records):
         for value in load["value"]
     ]
     assert received == sorted(records)
+
+
+def test_broken_bytes_are_replaced_before_a_task_sees_them(spark):
+    # The text is damaged on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
+    assert texts_of(docs).toArrow().to_pylist() == [{"doc_id": 1, "text": "a\ufffdb"}]
