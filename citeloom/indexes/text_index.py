@@ -21,7 +21,7 @@ from citeloom.operators.embedding import embed, embed_questions
 from citeloom.operators.hits import fetch_chunks
 from citeloom.operators.instalments import ROWS_PER_COMMIT, instalments
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
-from citeloom.operators.relational import by_key, first_per_group
+from citeloom.operators.relational import by_key
 from citeloom.sources.datasets import CHUNK_SCHEMA
 from citeloom.sources.scratch import materialize, observed, scratch_scope
 from citeloom.sources.tables import StoredTable
@@ -29,10 +29,11 @@ from citeloom.sources.tables import StoredTable
 # Every chunk has a row, also without a vector. A row remembers the commit that brought its content
 # (null for the build) and the change that set it last, and so does the marker of a deleted one.
 _ROW_SCHEMA = (
-    f"{CHUNK_SCHEMA}, embedding array<float>, error string, content_version bigint,"
-    " commit_version bigint, strength int"
+    f"{CHUNK_SCHEMA}, embedding array<float>, error string, content_md5 string,"
+    " content_version bigint, commit_version bigint, strength int"
 )
 _CHUNK_COLUMNS = ("id", "url", "chunk_no", "content")
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,8 @@ def continue_build(
     with scratch_scope():
         parts = instalments(pending, n_chunks, pacing.chunks_per_commit, "id")
         for n_commits, (due, is_last) in enumerate(parts, 1):
-            embedded = embed(due, "content", embedder, pacing.retries, keep="refusals")
+            digested = due.withColumn("content_md5", F.md5("content"))
+            embedded = embed(digested, "content", embedder, pacing.retries, keep="refusals")
             table.append(embedded, **facts | {"finished": is_last})
             if n_commits == max_commits:
                 return is_last
@@ -165,16 +167,25 @@ class TextIndex:
         built_version, n_changed = self.table.state().facts["built_version"], 0
         if built_version is not None:
             feed = feed.where(F.col("commit_version") > built_version)
-        winners = winning_changes(feed)
-        winners, seen = observed(winners, n_ids="count(*)", last="max(commit_version)")
+        winners, seen = observed(
+            self._compared(feed),
+            last="max(commit_version)",
+            n_new="count_if(is_new)",
+            n_same="count_if(is_new AND is_same)",
+        )
         with scratch_scope():
-            news = self._outranking(materialize(winners))
-            if seen.get["n_ids"] == 0:
+            news = materialize(winners).where("is_new")
+            last, n_new, n_same = (seen.get[name] for name in ("last", "n_new", "n_same"))
+            if last is None:
                 return 0
-            reached = {"synced_version": max(seen.get["last"], self.synced_version() or 0)}
-            parts = instalments(news, seen.get["n_ids"], self.pacing.chunks_per_commit, "id")
-            for due, is_last in parts:
-                n_changed += self.table.merge(self._embedded(due), **reached if is_last else {})
+            reached = {"synced_version": max(last, self.synced_version() or 0)}
+            listable = (n_new + 1) * _MAX_BROADCAST_IDS // (n_same + 1)
+            per_commit = min(self.pacing.chunks_per_commit, listable)
+            for due, is_last in instalments(news, n_new, per_commit, "id"):
+                rows = self._embedded(due.where("NOT is_same"))
+                if n_same:
+                    rows = rows.unionByName(self._with_stored_vectors(due.where("is_same")))
+                n_changed += self.table.merge(rows, **reached if is_last else {})
         return n_changed
 
     def retry_refused(self) -> int:
@@ -195,24 +206,29 @@ class TextIndex:
         hits = nearest(embed_questions(questions, self.embedder), vectors, k, ties)
         return fetch_chunks(hits, self.table.read())
 
-    def _outranking(self, winners: DataFrame) -> DataFrame:
-        """The stored ``winners`` that are newer than their id's row, which is added as ``old``."""
-        touched = by_key(self.table.log().join(winners.select("id"), "id", "left_semi"), "id")
-        rank = precedence().alias("rank")
-        old = F.struct("content", "embedding", "error", "content_version", rank)
-        rows = first_per_group(touched, ["id"], [F.desc("batch_no")]).select("id", old.alias("old"))
-        outranked = F.isnotnull("old.rank.commit_version") & (precedence() <= F.col("old.rank"))
-        return by_key(winners, "id").join(rows, "id", "left").where(~outranked)
+    def _compared(self, feed: DataFrame) -> DataFrame:
+        """Each winning change, whether it ``is_new`` to its id's row and its content ``is_same``.
+
+        Only narrow columns of the index are read for this.
+        """
+        touched = self.table.log().join(feed.select("id"), "id", "left_semi")
+        row = F.struct("batch_no", "content_md5", precedence().alias("rank"))
+        rows = touched.groupBy("id").agg(F.max(row).alias("old"))
+        content = F.when(~F.col("deleted"), F.col("content"))
+        compared = {
+            "content": content,
+            "content_md5": F.md5(content),
+            "is_new": F.isnull("old.rank.commit_version") | (precedence() > F.col("old.rank")),
+            "is_same": F.coalesce(F.md5(content) == F.col("old.content_md5"), F.lit(False)),
+            "batch_no": F.col("old.batch_no"),
+        }
+        return winning_changes(feed).join(rows, "id", "left").withColumns(compared).drop("old")
 
     def _embedded(self, changes: DataFrame) -> DataFrame:
-        changes = changes.withColumn("content", F.when(~F.col("deleted"), F.col("content")))
-        is_new = ~F.col("content").eqNullSafe(F.col("old.content"))
-        asked = changes.withColumn("new_content", F.when(is_new, F.col("content")))
-        embedded = embed(asked, "new_content", self.embedder, self.pacing.retries, keep="refusals")
-        sources = {"embedding": "embedding", "error": "error", "content_version": "commit_version"}
-        return embedded.withColumns(
-            {
-                name: F.when(is_new, F.col(source)).otherwise(F.col(f"old.{name}"))
-                for name, source in sources.items()
-            }
-        )
+        dated = by_key(changes, "id").withColumn("content_version", F.col("commit_version"))
+        return embed(dated, "content", self.embedder, self.pacing.retries, keep="refusals")
+
+    def _with_stored_vectors(self, few_changes: DataFrame) -> DataFrame:
+        row = ["id", "batch_no"]
+        stored = self.table.log().join(F.broadcast(few_changes.select(*row)), row, "left_semi")
+        return few_changes.join(stored.select(*row, "embedding", "error", "content_version"), row)

@@ -19,12 +19,13 @@ from citeloom.models.chat import MAX_REPLY_TOKENS, ChatModel
 from citeloom.models.embedders import Embedder, HashingEmbedder
 from citeloom.models.tokenizers import SubwordTokenizer
 from citeloom.operators.chunking import ChunkRule, chunk_files
+from citeloom.operators.instalments import instalments
 from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.operators.relational import top_per_group
 from citeloom.parsers import Parsers
 from citeloom.plans.answering import Assistant, Probes, Retriever, answer_table, cell_retriever
 from citeloom.sources.chunk_table import ChunkTable, FailureTable
-from citeloom.sources.files import PDF_FILES, RawTable, load_new_files
+from citeloom.sources.files import FILES_PER_COMMIT, PDF_FILES, RawTable, load_new_files
 from citeloom.sources.scratch import materialize, materialize_and_count, scratch_scope
 from citeloom.streaming.chunking import chunk_new_files, store_replacements
 
@@ -102,19 +103,23 @@ class KnowledgeBase:
         bytes are ignored. Each other file is parsed once. If it is unreadable, it is recorded and
         the old version stays in force.
         """
-        self.update_chunks()
         with scratch_scope():
             paths, n_changed = materialize_and_count(self._changed_paths(files))
-            if n_changed == 0:
-                return 0
-            changed = materialize(files.drop("content_md5").join(paths, "path"))
-            versions = changed.select("path", "content", "content_md5")
-            parsed = materialize(chunk_files(versions, self.rule, self.parsers))
-            self.failures.record(parsed)
-            unreadable = parsed.where(F.isnotnull("error")).selectExpr("url AS path")
-            if n_replaced := self.raw.merge(changed.join(unreadable, "path", "left_anti")):
-                cut, batch_no = parsed.dropna(subset="content"), self.raw.state().last_override
-                store_replacements(self.chunks, cut, batch_no)
+            parts = instalments(paths, n_changed, FILES_PER_COMMIT, "path") if n_changed else ()
+            offered = files.drop("content_md5")
+            return sum(self._replace(offered.join(F.broadcast(due), "path")) for due, _ in parts)
+
+    def _replace(self, changed: DataFrame) -> int:
+        self.update_chunks()
+        changed = materialize(changed)
+        versions = changed.select("path", "content", "content_md5")
+        parsed = materialize(chunk_files(versions, self.rule, self.parsers))
+        self.failures.record(parsed)
+        unreadable = parsed.where(F.isnotnull("error")).selectExpr("url AS path")
+        n_replaced = self.raw.merge(changed.join(F.broadcast(unreadable), "path", "left_anti"))
+        if n_replaced:
+            cut = parsed.dropna(subset="content")
+            store_replacements(self.chunks, cut, self.raw.state().last_override)
         return n_replaced
 
     def _changed_paths(self, files: DataFrame) -> DataFrame:

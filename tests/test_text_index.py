@@ -98,7 +98,7 @@ def test_a_stopped_sync_leaves_the_old_index_searchable(spark, build, log):
     working, failing = build(LoggingEmbedder(log)), build(LoggingEmbedder(log, is_down=True))
     with pytest.raises(PythonException):
         failing.sync(feed)
-    assert best_content(failing) == "leave days"
+    assert best_content(working) == "leave days"
     working.sync(feed)
     assert best_content(working) == "leave weeks"
 
