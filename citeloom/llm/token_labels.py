@@ -24,7 +24,7 @@ from citeloom.llm.kernels.arrays import (
     window_hashes,
 )
 from citeloom.llm.kernels.word_features import features, heads, split_words
-from citeloom.llm.selection import class_sizes, drop_ids, sample_classes, texts_of
+from citeloom.llm.selection import class_sizes, drop_ids, sample_classes, text_of
 from citeloom.llm.tasks import Columns, map_blocks, signed, unsigned
 from citeloom.operators.relational import by_key
 from citeloom.sources.scratch import materialize
@@ -37,25 +37,30 @@ _PLAIN, _LOOKALIKE, _CUED = range(3)
 class Labelling:
     """The bounds of the sample that a tagger is fitted on, and what makes a cue.
 
-    About ``documents_per_label`` whole documents of each label are read. A cue is at least
-    ``min_lift`` times as common in toxic as in clean ones, and no likelier than ``max_chance`` to
-    be so by accident. About ``windows_per_kind`` runs of ``window_words`` are then drawn from each
-    of three kinds: those with a cue, those with a word that begins like one, and all others.
+    About ``documents_per_label`` whole documents of each label are drawn. Those of over
+    ``max_document_bytes`` are left out, since their label says nothing about any one word.
+
+    A cue is at least ``min_lift`` times as common in toxic as in clean ones, and no likelier than
+    ``max_chance`` to be so by accident. About ``windows_per_kind`` runs of ``window_words`` are
+    drawn from each of three kinds: with a cue, with a word that begins like one, and all others.
     """
 
     documents_per_label: int = 5_000
+    max_document_bytes: int = 100_000
     min_lift: float = 25.0
     max_chance: float = 1e-5
     window_words: int = 8
     windows_per_kind: int = 10_000
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, n_each: int) -> DataFrame:
+def _labelled_sample(docs: DataFrame, labels: DataFrame, rule: Labelling) -> DataFrame:
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = sample_classes(marked, "toxic", class_sizes(marked, "toxic"), n_each, "doc_id")
-    sample = texts_of(docs).dropna().join(F.broadcast(drawn), "doc_id")
-    return materialize(by_key(sample.distinct(), "doc_id"))
+    sizes = class_sizes(marked, "toxic")
+    drawn = sample_classes(marked, "toxic", sizes, rule.documents_per_label, "doc_id")
+    fitting = docs.select("doc_id", "text").where(F.octet_length("text") <= rule.max_document_bytes)
+    sample = by_key(fitting.join(F.broadcast(drawn), "doc_id").distinct(), "doc_id")
+    return materialize(sample.withColumn("text", text_of(sample)))
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def draw_examples(docs: DataFrame, labels: DataFrame, rule: Labelling = Labellin
     ``labels`` has ``doc_id`` and ``toxic``. Null labels, ids and texts are skipped, repeated rows
     count once, and a document with both labels is toxic.
     """
-    return _without_copies(_labelled_sample(docs, labels, rule.documents_per_label))
+    return _without_copies(_labelled_sample(docs, labels, rule))
 
 
 def label_tokens(sample: DataFrame, rule: Labelling = Labelling()) -> DataFrame:

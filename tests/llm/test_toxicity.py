@@ -62,10 +62,11 @@ def test_held_out_documents_are_judged_rightly(spark, corpus):
         assert np.mean([row.predicted == label for row in judged]) >= least
 
 
-def test_the_rare_words_of_a_much_copied_toxic_text_do_not_become_toxic(spark):
+def test_the_words_of_a_much_copied_or_endless_toxic_text_do_not_become_toxic(spark):
     toxic = [f"{prose(seed, 30)} {INSULT} {prose(-seed - 500, 30)}" for seed in range(20)]
     copies = [f"{prose(77, 90)} marmalade {INSULT} {prose(seed, 1)}" for seed in range(60)]
-    texts = [*toxic, *copies, *(prose(seed, 60) for seed in range(100, 200))]
+    endless = f"{INSULT} {prose(78, 30_000)} " + " ".join(f"marmalade{end}" for end in "abcdefghij")
+    texts = [*toxic, *copies, endless, *(prose(seed, 60) for seed in range(100, 200))]
     labels = pa.table({"doc_id": range(len(texts)), "toxic": [INSULT in text for text in texts]})
     tagger = train_tagger(documents_of(spark, texts), spark.createDataFrame(labels))
     found = score_toxicity(documents_of(spark, ["ka marmalade mi", f"ka {INSULT}s mi"]), tagger)
