@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from citeloom.sources import catalog, scratch, tables
+from citeloom.sources import catalog, scratch, storage, tables, task_files
 from citeloom.sources.model_store import load_model, save_model
 from citeloom.sources.storage import OwnFolder, write_bytes
 from citeloom.sources.tables import StoredTable
@@ -186,3 +186,22 @@ def test_plain_rows_at_a_location_are_kept_or_refused_but_never_hidden(
     rows((3, "c")).write.mode("append").parquet(str(tmp_path))
     with pytest.raises(ValueError, match="another job"):
         open_table()
+
+
+def test_a_folder_and_a_file_appear_only_once_they_are_complete(spark, tmp_path):
+    location = str(tmp_path / "my model")
+    with pytest.raises(InterruptedError), storage.new_folder(spark, location) as draft:
+        write_bytes(spark, f"{draft}/half", b"")
+        raise InterruptedError
+    assert list(tmp_path.iterdir()) == []
+
+    with storage.new_folder(spark, location) as draft:
+        storage.make_folder(spark, draft)
+    folder = storage.as_uri(spark, location)
+    with task_files.write_file(folder, "part") as stream:
+        stream.write(b"whole")
+    with pytest.raises(InterruptedError), task_files.write_file(folder, "part") as stream:
+        stream.write(b"wh")
+        raise InterruptedError
+    assert task_files.open_file(folder, "part").read() == b"whole"
+    assert task_files.is_reachable(folder) and not task_files.is_reachable("unknown://host/x")
