@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Generic, TypeVar
@@ -26,6 +29,13 @@ Loaded = TypeVar("Loaded")
 _loaded: dict[str, Any] = {}
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "malloc_trim"):
+        allocator.malloc_trim(0)
+
+
 def blocks(values: pa.Array, n_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cover strings with slices of about ``n_bytes``. A longer string is never cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
@@ -43,6 +53,7 @@ def map_columns(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(columns).select(arrow_schema.names).cast(arrow_schema)
+        _release_memory()
 
     typed.__name__ = function.__name__
     return map_batches(rows, typed, spark_schema)
@@ -71,6 +82,7 @@ def describe_texts(function: Callable[[pa.Array], Columns], fields: str, text: C
 
     def by_block(texts: pa.Array) -> pa.Array:
         described = [pa.record_batch(function(texts[block])) for block in blocks(texts)]
+        _release_memory()
         structs = (batch.to_struct_array().cast(arrow_type) for batch in described)
         return pa.concat_arrays([pa.array([], arrow_type), *structs])
 
@@ -93,6 +105,8 @@ class PerWorker(Generic[Loaded]):
         """The object of this worker."""
         if self._name not in _loaded:
             _loaded.clear()
+            gc.collect()
+            _release_memory()
             build, parameters = self._recipe.value
             _loaded[self._name] = build(*parameters)
         return _loaded[self._name]
