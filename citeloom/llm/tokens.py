@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Sequence
 from pathlib import Path
@@ -19,6 +20,8 @@ from citeloom.llm.kernels.words import WordCache, Words
 from citeloom.llm.tasks import PerWorker
 
 _TEXTS_PER_CALL = 1 << 10
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_CLOSING_MARKS = ".,;:!?"
 
 # Texts whose ids change when they are split at white space, unless a tokenizer drops that space.
 _SPACING_PROBES = (" It's 12  New York,\n\n\tof the é ́ ", "a\vb\fc\r\nd . . .")
@@ -31,6 +34,47 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _WordEncoder:
+    """Encodes single words. Plain ones, of letters and perhaps a closing mark, take a short cut.
+
+    Normalising and splitting cost several times as much as the model. So the tokenizer is asked
+    once what those steps make of each letter and mark, and plain words go straight to the model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, list_type: pa.ListType):
+        self._tokenizer = tokenizer
+        self._list_type = list_type
+        letters, marks = {}, {}
+        for letter in _LATIN_LETTERS:
+            spelled = "".join(self._pieces(letter))
+            if self._pieces(f"{letter}a{letter}") == [f"{spelled}a{spelled}"]:
+                letters[letter] = spelled
+        for mark in _CLOSING_MARKS:
+            if self._pieces(f"a{mark}") == ["a", mark]:
+                marks[mark] = f" {mark}"
+        self._spelling = str.maketrans(letters | marks)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        is_safe = letters and marks and not any(set(token) <= {*letters, *marks} for token in added)
+        plain = f"[{''.join(letters)}]+[{''.join(marks)}]?" if is_safe else "(?!)"
+        self._is_plain = re.compile(plain).fullmatch
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+    def encode(self, words: Words) -> pa.ListArray:
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words.strings().to_numpy(zero_copy_only=False):
+            if self._is_plain(word):
+                for piece in word.translate(self._spelling).split(" "):
+                    ids += [token.id for token in tokenize(piece)]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids, self._list_type.value_type))
+
+
 class Encoder:
     """Encodes blocks of texts inside a task.
 
@@ -44,7 +88,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._list_type = pa.list_(pa.from_numpy_dtype(dtype))
-        self._cache = WordCache(lambda words: self._encode(words.strings().to_pylist()))
+        self._cache = WordCache(_WordEncoder(self._tokenizer, self._list_type).encode)
         self._word_by_word = all(
             self._encode([probe]).flatten() == self._encode(probe.split()).flatten()
             for probe in _SPACING_PROBES

@@ -25,7 +25,7 @@ PARTS = ["The", "'s", " ", " ", "\n", "\x1c", " ", "́", "Σ", "İ", "12", "?!"
 def test_texts_get_the_ids_that_the_library_gives_them_whole(name):
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
     encoder = Encoder(tokenizer.to_str(), 2, np.dtype("<u2"))
-    text = st.lists(st.sampled_from(PARTS) | st.text("abAé.,'") | st.text(max_size=3)).map("".join)
+    text = st.lists(st.sampled_from(PARTS) | st.text("aZéß.,'") | st.text(max_size=3)).map("".join)
 
     @given(st.lists(st.none() | text, max_size=4))
     def compare(texts):
