@@ -23,12 +23,24 @@ from citeloom.session import ship_package
 BLOCK_BYTES = 1 << 20
 MAX_BLOCK_ROWS = 1 << 12
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = dict[str, Any]
 Loaded = TypeVar("Loaded")
 
 _loaded: dict[str, Any] = {}
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to a few blocks, unless their size was chosen.
+
+    A batch is buffered several times outside the heap. The setting is read only when a result is
+    computed, so it has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * BLOCK_BYTES)
+
+
 def _release_memory() -> None:
     """Hand freed memory back to the system. A reused worker would otherwise stay at its peak."""
     pa.default_memory_pool().release_unused()
@@ -56,6 +68,7 @@ def map_columns(
         _release_memory()
 
     typed.__name__ = function.__name__
+    _prefer_small_batches(rows.sparkSession)
     return map_batches(rows, typed, spark_schema)
 
 
@@ -87,6 +100,7 @@ def describe_texts(function: Callable[[pa.Array], Columns], fields: str, text: C
         return pa.concat_arrays([pa.array([], arrow_type), *structs])
 
     by_block.__name__ = function.__name__
+    _prefer_small_batches(SparkSession.active())
     return apply_to_batches(by_block, spark_type, text)
 
 
