@@ -21,6 +21,11 @@ _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """An inner product that starts no BLAS threads, which cost more than they save here."""
+    return np.einsum("i,i", left, right)
+
+
 def _chain_values(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """The value that enters each of the maps m -> (a + b m) / (1 + c m), if 1 enters the first.
 
@@ -68,7 +73,7 @@ def forward_backward(emissions: np.ndarray, coupling: float, offsets: np.ndarray
     both = forward * links[1:] * backward
     total = 1 + forward + backward + both
     log_partition = np.log1p(forward).sum() + (emissions - bounded).sum()
-    return Posterior((forward + both) / total, (both / total) @ coupled[1:], log_partition)
+    return Posterior((forward + both) / total, _dot(both / total, coupled[1:]), log_partition)
 
 
 def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
@@ -78,19 +83,19 @@ def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
     for _ in range(_MAX_STEPS):
         step, shares = -gradient, []
         for moved, turned in reversed(history):
-            shares.append(moved @ step / (moved @ turned))
+            shares.append(_dot(moved, step) / _dot(moved, turned))
             step = step - shares[-1] * turned
         if history:
             moved, turned = history[-1]
-            step = step * (moved @ turned) / (turned @ turned)
+            step = step * _dot(moved, turned) / _dot(turned, turned)
         else:
             step = step / max(np.linalg.norm(step), 1)
         for (moved, turned), share in zip(history, reversed(shares)):
-            step = step + (share - turned @ step / (moved @ turned)) * moved
-        if -(gradient @ step) <= _TOLERANCE * max(value, 1):
+            step = step + (share - _dot(turned, step) / _dot(moved, turned)) * moved
+        if -_dot(gradient, step) <= _TOLERANCE * max(value, 1):
             return point
 
-        while (trial := objective(point + step))[0] > value + 1e-4 * (gradient @ step):
+        while (trial := objective(point + step))[0] > value + 1e-4 * _dot(gradient, step):
             step = step / 2
         history.append((step, trial[1] - gradient))
         point, (value, gradient) = point + step, trial
@@ -132,7 +137,7 @@ def fit(
         excess = np.bincount(kinds, posterior.marginals - tags, n_kinds)
         slopes = np.bincount(held, excess[holders], n_features)
         gradient = np.append(slopes, [excess.sum(), posterior.n_pairs - n_pairs])
-        return loss + penalty * (point @ point) / 2, gradient + penalty * point
+        return loss + penalty * _dot(point, point) / 2, gradient + penalty * point
 
     best = minimise(objective, n_features + 2)
     return Weights(best[:-2], best[-2] + prior_bias, best[-1])
