@@ -24,7 +24,7 @@ def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.sqrt(_squared_lengths(points - point))
 
 
-def _neighbourly_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
+def neighbourly_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Order members so that each aligned run lies close together, by halving between far pivots."""
     if len(members) <= PAGE_ENTRIES:
         return members
@@ -33,7 +33,7 @@ def _neighbourly_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     from_second = _distances(own, own[from_first.argmax()])
     ordered = members[np.argsort(from_first - from_second, kind="stable")]
     halves = np.split(ordered, [1 << ((len(members) - 1).bit_length() - 1)])
-    return np.concatenate([_neighbourly_order(points, half) for half in halves])
+    return np.concatenate([neighbourly_order(points, half) for half in halves])
 
 
 class Hits(NamedTuple):
@@ -62,7 +62,7 @@ class MTree(NamedTuple):
         """Fill pages level by level, promoting the most central object below each."""
         squared = _squared_lengths(vectors)
         points = np.column_stack([vectors, np.sqrt(squared.max() - squared)])
-        order = _neighbourly_order(points, np.arange(len(points)))
+        order = neighbourly_order(points, np.arange(len(points)))
         pages, reach = [], PAGE_ENTRIES
         entries = [(member, -1, 0.0) for member in order]
         while len(entries) > 1 or not pages:
@@ -81,12 +81,16 @@ class MTree(NamedTuple):
         objects, children, radii, parent_distances = np.stack(pages, axis=1)
         return cls(vectors, objects.astype(int), children.astype(int), radii, parent_distances)
 
-    def search(self, queries: np.ndarray, k: int, barred: np.ndarray) -> Hits:
+    def search(
+        self, queries: np.ndarray, k: int, barred: np.ndarray, floors: np.ndarray | float = -np.inf
+    ) -> Hits:
         """Each query's ``k`` highest products but for its ``barred`` object; ties to the lower one.
 
         All queries advance together, each opening its own most promising page. An entry is passed
         over without computing its distance if the triangle inequality rules it out by its stored
         distance to the parent. A query ends when no page can hold anything as near as its hits.
+
+        Products below a query's floor, which it has reached elsewhere, may be left out.
         """
         own, longest = _squared_lengths(queries), _squared_lengths(self.vectors).max()
         slack = _SLACK * (np.sqrt(own) + np.sqrt(longest))
@@ -96,11 +100,11 @@ class MTree(NamedTuple):
 
         best = np.full((len(queries), k), -1)
         scores = np.zeros(best.shape, self.vectors.dtype)
-        horizon = np.full(len(queries), np.finfo(np.float64).max)
+        active, n_computed = np.arange(len(queries)), 0
+        horizon = np.minimum(distance(active, floors) + slack, np.finfo(np.float64).max)
         queued = np.full((len(queries), len(self.objects)), np.inf)
         queued[:, -1] = 0
         to_router = np.full(queued.shape, np.nan)
-        active, n_computed = np.arange(len(queries)), 0
         while True:
             pages = queued[active].argmin(axis=1)
             promising = queued[active, pages] <= horizon[active]

@@ -1,12 +1,15 @@
 """Exact top-k search by integer inner product, through a forest of M-trees.
 
-The vectors are dealt to trees of a bounded size by a hash of their ids, so that no group of equal
-vectors makes a tree larger. The forest is a table with one row per tree. Blocks of queries search
-every tree, and only each tree's best hits become rows.
+The forest is a table with one row per tree of a bounded size. The first tree, the guide, holds a
+random sample of the vectors; each other tree holds vectors that lie close together. A query first
+searches the guide, whose k-th best score is a floor for its hits. With that floor, distant trees
+are ruled out at their root page. Only the best hits of each block of trees become rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,18 +19,22 @@ from pyspark.sql.types import StructType
 
 from citeloom.functions.arrow import slices
 from citeloom.llm.kernels.arrays import enumerate_lists
-from citeloom.llm.kernels.mtree import PAGE_ENTRIES, MTree
+from citeloom.llm.kernels.mtree import PAGE_ENTRIES, MTree, neighbourly_order
+from citeloom.llm.selection import lot
+from citeloom.llm.tasks import Columns, map_columns
 from citeloom.operators.block_join import BlockLimits, block_join
-from citeloom.operators.relational import first_per_group, shuffle_width, top_per_group
-from citeloom.session import ship_package
+from citeloom.operators.relational import first_per_group, pick, shuffle_width, top_per_group
 from citeloom.sources.scratch import materialize, materialize_and_count
 
+_GUIDE = 0
 _QUERIES_PER_SEARCH = 256
+_VECTORS_PER_PRODUCT = 512
 _MAX_SQUARED_LENGTH = 2.0**62
 _TREES = (
     "tree int, ids array<bigint>, vectors array<bigint>, objects array<bigint>, "
     "children array<bigint>, radii array<double>, parent_distances array<double>"
 )
+_VECTOR = "vector array<bigint>"
 _HITS = "qid bigint, id bigint, score bigint"
 
 
@@ -51,7 +58,7 @@ def _searchable(rows: DataFrame, key: str) -> DataFrame:
 def _matrix(vectors: pa.ChunkedArray, dimension: int | None = None) -> np.ndarray:
     """Stack vectors, filled up with zeros or cut to ``dimension``, by default the longest's."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), dimension or 0)), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=dimension or 0)), np.int64)
     matrix[enumerate_lists(lengths)] = pc.list_flatten(vectors).to_numpy()
     return matrix[:, :dimension]
 
@@ -69,6 +76,30 @@ def _stored_tree(trees: pa.Table, row: int) -> tuple[np.ndarray, MTree]:
     return ids, MTree(vectors.reshape(len(ids), -1), *pages)
 
 
+def _in_neighbourhoods(vectors: DataFrame, sample: pa.Table, tree_size: int) -> DataFrame:
+    """Line the vectors up by their nearest one in ``sample``, and cut that line into trees.
+
+    Within such a cell the order is random, so a mass of equal vectors just fills more trees.
+    """
+    pivots = _matrix(sample["vector"]).astype(np.float32) if len(sample) else np.zeros((1, 0))
+    pivots = pivots[neighbourly_order(pivots, np.arange(len(pivots)))]
+    shared = vectors.sparkSession.sparkContext.broadcast(pivots.T)
+
+    def find_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        halves = np.square(shared.value).sum(axis=0) / 2
+        for batch in batches:
+            for rows in (batch[part] for part in slices(len(batch), _VECTORS_PER_PRODUCT)):
+                points = _matrix(rows["vector"], len(shared.value)).astype(np.float32)
+                cells = (points @ shared.value - halves).argmax(axis=1)
+                yield {"id": rows["id"], "vector": rows["vector"], "cell": cells}
+
+    placed = materialize(map_columns(vectors, find_cells, f"id bigint, {_VECTOR}, cell int"))
+    cells, counts = placed.groupBy("cell").count().toArrow().columns
+    sizes = np.bincount(cells.to_numpy(), counts.to_numpy(), minlength=1).astype(int)
+    place = pick(sizes.cumsum() - sizes, "cell") + lot("id") * pick(sizes, "cell")
+    return placed.select("id", "vector", (_GUIDE + 1 + place / tree_size).cast("int").alias("tree"))
+
+
 def build_forest(vectors: DataFrame, tree_size: int = 4096) -> DataFrame:
     """Index rows of ``id`` and integer ``vector`` in M-trees of about ``tree_size`` vectors.
 
@@ -77,13 +108,46 @@ def build_forest(vectors: DataFrame, tree_size: int = 4096) -> DataFrame:
     columns are ignored. The result can be written as Parquet and searched by later sessions.
     """
     usable, n_vectors = materialize_and_count(_searchable(vectors, "id"))
-    n_trees = max(1, -(-n_vectors // tree_size))
-    dealt = usable.withColumn("tree", F.pmod(F.xxhash64("id"), n_trees).cast("int"))
-    ship_package(vectors.sparkSession)
-    dealt = dealt.repartitionById(min(n_trees, shuffle_width(dealt)), "tree")
+    drawn = lot(F.lit("guide"), "id") * n_vectors < tree_size
+    guide = usable.where(drawn).withColumn("tree", F.lit(_GUIDE))
+    others = _in_neighbourhoods(usable.where(~drawn), guide.toArrow().sort_by("id"), tree_size)
+    n_tasks = min(n_vectors // tree_size + 1, shuffle_width(usable))
+    dealt = guide.union(others).repartitionById(n_tasks, "tree")
     return materialize(dealt.groupBy("tree").applyInArrow(_grow_tree, _TREES))
 
 
+def _search_tree(
+    ids: np.ndarray, tree: MTree, queries: pa.Table | pa.RecordBatch, k: int, skip_own: bool
+) -> Iterator[np.ndarray]:
+    """Yield columns of (query's row, id, score), each query's hits together and the best first."""
+    qids, floors = queries["qid"].to_numpy(), queries["floor"].to_numpy()
+    asked = _matrix(queries["vector"], tree.vectors.shape[1])
+    places = np.searchsorted(ids, qids).clip(max=len(ids) - 1)
+    barred = np.where(skip_own & (ids[places] == qids), places, -1)
+    for part in slices(len(qids), _QUERIES_PER_SEARCH):
+        objects, scores, _ = tree.search(asked[part], k, barred[part], floors[part])
+        hit = objects >= 0
+        yield np.array([part.start + hit.nonzero()[0], ids[objects[hit]], scores[hit]])
+
+
+def _with_floors(queries: DataFrame, guide: pa.Table, k: int, skip_own: bool) -> DataFrame:
+    """Add each query's ``floor``: its ``k``-th best score in the guide, or else minus infinity."""
+    trees = [_stored_tree(guide, row) for row in range(len(guide))]
+    shared = queries.sparkSession.sparkContext.broadcast(trees)
+
+    def search_guide(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            floors = batch["floor"].to_numpy().copy()
+            for ids, tree in shared.value:
+                for rows, _, scores in _search_tree(ids, tree, batch, k, skip_own):
+                    last = _ranks(rows) == k - 1
+                    floors[rows[last]] = scores[last]
+            yield {"qid": batch["qid"], "vector": batch["vector"], "floor": floors}
+
+    unbounded = queries.withColumn("floor", F.lit(-np.inf))
+    return map_columns(unbounded, search_guide, f"qid bigint, {_VECTOR}, floor double")
+
+
 def search_forest(
     forest: DataFrame,
     queries: DataFrame,
@@ -101,28 +165,27 @@ def search_forest(
         raise ValueError("k must be at least 1")
 
     def search_trees(block: pa.Table, trees: pa.Table) -> pa.Table:
-        qids, found = block["qid"].to_numpy(), []
+        best = np.empty((3, 0), np.int64)
         for row in range(len(trees)):
-            ids, tree = _stored_tree(trees, row)
-            asked = _matrix(block["vector"], tree.vectors.shape[1])
-            places = np.searchsorted(ids, qids).clip(max=len(ids) - 1)
-            barred = np.where(skip_own & (ids[places] == qids), places, -1)
-            for part in slices(len(qids), _QUERIES_PER_SEARCH):
-                objects, scores, _ = tree.search(asked[part], k, barred[part])
-                hit = objects >= 0
-                asking = qids[part][hit.nonzero()[0]]
-                found.append(np.array([asking, ids[objects[hit]], scores[hit]]))
-            found = [_best_hits(np.hstack(found), k)]
-        return pa.table(list(found[0]), ["qid", "id", "score"])
-
-    asked = _searchable(queries, "qid")
+            found = _search_tree(*_stored_tree(trees, row), block, k, skip_own)
+            best = _best_hits(np.hstack([best, *found]), k)
+        rows, ids, scores = best
+        return pa.table({"qid": block["qid"].take(rows), "id": ids, "score": scores})
+
+    guide = forest.where(F.col("tree") == _GUIDE).toArrow()
+    asked = _with_floors(_searchable(queries, "qid"), guide, k, skip_own)
     hits = block_join(asked, forest, search_trees, StructType.fromDDL(_HITS), ["tree"], limits)
     ranked = top_per_group(hits, ["qid"], [F.desc("score"), "id"], k)
     return ranked.select("qid", "rank", "id", "score")
 
 
+def _ranks(ordered: np.ndarray) -> np.ndarray:
+    """Each value's place among the equal ones, from 0."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+
+
 def _best_hits(hits: np.ndarray, k: int) -> np.ndarray:
-    """Cut the columns (qid, id, score) to the best ``k`` of each qid."""
-    qids, ids, scores = hits
-    hits = hits[:, np.lexsort((ids, -scores, qids))]
-    return hits[:, np.arange(len(qids)) - np.searchsorted(hits[0], hits[0]) < k]
+    """Cut the columns (query's row, id, score) to the best ``k`` of each query."""
+    rows, ids, scores = hits
+    hits = hits[:, np.lexsort((ids, -scores, rows))]
+    return hits[:, _ranks(hits[0]) < k]

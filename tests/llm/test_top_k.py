@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from citeloom.llm import queries, queries_sql
+from citeloom.llm import queries, queries_sql, top_k
 from citeloom.llm.kernels.mtree import MTree
 from citeloom.llm.top_k import build_forest, search_forest
 from citeloom.operators.block_join import BlockLimits
@@ -15,6 +15,13 @@ def best(scores, k, barred=-1):
     return [i for i in np.lexsort((np.arange(len(scores)), -scores)).tolist() if i != barred][:k]
 
 
+def clustered_vectors():
+    dice = np.random.default_rng(1)
+    centres = dice.normal(size=(30, 6))
+    points = centres[dice.integers(0, 30, 4000)] + 0.05 * dice.normal(size=(4000, 6))
+    return (9999 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
+
+
 @pytest.mark.parametrize(
     ("n_vectors", "dimension", "extent"), [(1, 3, 9), (33, 2, 2), (2500, 8, 99)]
 )
@@ -28,11 +35,15 @@ def test_a_tree_finds_the_highest_products_with_ties_to_the_first(n_vectors, dim
         assert scores[found].tolist() == products[objects[found]].tolist()
 
 
+def test_a_floor_loses_no_hit_that_ties_with_it():
+    vectors = np.random.default_rng(3).integers(-2, 3, (2000, 3))
+    tree, asked, barred = MTree.build(vectors), vectors[:60], np.full(60, -1)
+    hits = tree.search(asked, 5, barred)
+    assert (tree.search(asked, 5, barred, hits.scores[:, -1]).objects == hits.objects).all()
+
+
 def test_stored_bounds_spare_most_products_on_clustered_vectors():
-    dice = np.random.default_rng(1)
-    centres = dice.normal(size=(30, 6))
-    points = centres[dice.integers(0, 30, 4000)] + 0.05 * dice.normal(size=(4000, 6))
-    vectors = (9999 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
+    vectors = clustered_vectors()
     tree, asked, barred = MTree.build(vectors), vectors[:50], np.full(50, -1)
     forgetful = tree._replace(parent_distances=tree.parent_distances * np.nan)
     unaided = forgetful.search(asked, 5, barred)
@@ -62,3 +73,31 @@ def test_many_trees_and_blocks_of_queries_give_the_same_hits(spark):
     assert rows_of(found, "qid", "rank", "id") == [
         (qid, *hit) for qid in range(300) for hit in enumerate(best(vectors @ vectors[qid], 3), 1)
     ]
+
+
+def test_copies_make_no_tree_larger_and_most_trees_are_left_at_their_root(spark):
+    vectors = np.vstack([clustered_vectors(), np.tile(clustered_vectors()[-1], (2000, 1))])
+    rows = spark.createDataFrame(pa.table({"id": range(6000), "vector": vectors.tolist()}))
+    forest, asked = build_forest(rows, tree_size=400), rows.where("id < 50").toDF("qid", "vector")
+    assert rows_of(search_forest(forest, asked, 3, skip_own=True), "qid", "rank", "id") == [
+        (qid, *hit)
+        for qid in range(50)
+        for hit in enumerate(best(vectors @ vectors[qid], 3, qid), 1)
+    ]
+
+    stored, barred = forest.toArrow().sort_by("tree"), np.full(50, -1)
+    guide, *others = (top_k._stored_tree(stored, row)[1] for row in range(len(stored)))
+    assert max(len(tree.vectors) for tree in (guide, *others)) < 500
+    floors = guide.search(vectors[:50], 3, barred).scores[:, -1]
+    left_at_root = [
+        tree.search(query[None], 3, barred[:1], floor).n_computed == (tree.objects[-1] >= 0).sum()
+        for tree in others
+        for query, floor in zip(vectors, floors)
+    ]
+    assert np.mean(left_at_root) > 0.5
+
+
+def test_vectors_without_components_all_score_zero(spark):
+    rows = spark.range(6).selectExpr("id", "CAST(array() AS array<bigint>) AS vector")
+    found = search_forest(build_forest(rows, tree_size=1), rows.toDF("qid", "vector"), 1)
+    assert rows_of(found) == [(qid, 1, 0, 0) for qid in range(6)]
