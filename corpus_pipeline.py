@@ -6,6 +6,8 @@ unchanged. A text that is null or has no letter passes the first filter and goes
 repeated rows one passes the third. No documents give no rows at every stage.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus> <output>
+
+The output folder gets one table per stage. If the job is stopped, the same command finishes it.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from citeloom.llm.language_id import keep_languages
 from citeloom.llm.near_duplicates import drop_near_duplicates
 from citeloom.llm.toxicity import drop_toxic
 from citeloom.session import build_session
-from citeloom.sources.scratch import materialize
+from citeloom.sources import storage
+from citeloom.sources.scratch import scratch_location, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,17 +60,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents, storing each one's result as Parquet."""
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Store each stage's result as Parquet in ``<output>/<stage>``, and return the last one's.
+
+    A table appears only when it is complete, and a stage whose table exists isn't run again. So
+    take a new folder when the corpus has changed. A stage's working tables are freed as it ends.
+    """
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = f"{output}/{name}"
+        if not storage.exists(spark, location):
+            with storage.new_folder(spark, location) as draft, scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = spark.read.parquet(location)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the corpus's documents; their tables last until the application ends."""
+    return run_into(spark, sf_dir, scratch_location(spark, "stages"))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter a corpus and pack what is left.")
     parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the table of pieces")
+    parser.add_argument("output", help="the folder for the stages' tables")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    run_into(build_session(), arguments.corpus, arguments.output)
