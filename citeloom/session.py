@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh or a fit repeats more generated classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Observed row counts come back as listener events, which a busy cluster must not drop.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
