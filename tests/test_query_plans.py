@@ -14,6 +14,8 @@ from citeloom.plans.answering import logged_retriever
 from citeloom.queries import answers, changes, chunks, documents, indexing, quality, search
 from citeloom.sources.scratch import materialize
 
+UNSCALABLE_STEPS = "Cartesian|NestedLoop|SinglePartition|RoundRobin|BatchEvalPython"
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -93,7 +95,7 @@ def test_no_plan_forms_all_pairs_or_gathers_rows_in_one_task(
     spark, odd_data, plan_of, planned_writes, query
 ):
     plans = plan_of(query(spark, odd_data)) + "".join(planned_writes)
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|RoundRobin|BatchEvalPython", plans)
+    assert not re.search(UNSCALABLE_STEPS, plans)
 
 
 def test_changed_files_are_found_without_reading_stored_bytes(spark, odd_data, planned_writes):
