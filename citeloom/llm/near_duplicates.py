@@ -9,6 +9,9 @@ exact similarity reaches the threshold. No bucket is capped, and its pairs never
 3. Buckets that still hold several components are settled exactly, in tiles of a bounded size. The
    largest component there isn't compared with itself, and documents that share too few shingles
    with other components, such as those with only a common passage, are ruled out beforehand.
+
+Links join ids, the nodes of a graph. Texts are fetched and placed by node and variant, so that the
+rows of a very frequent id never travel together.
 """
 
 from __future__ import annotations
@@ -24,13 +27,14 @@ from citeloom.functions.arrow import to_lists
 from citeloom.llm.kernels import bag_minhash
 from citeloom.llm.kernels.arrays import to_binaries
 from citeloom.llm.kernels.bag_minhash import Bags
-from citeloom.llm.selection import drop_ids, keep_ids, texts_of
+from citeloom.llm.selection import drop_ids, keep_ids, variants_of
 from citeloom.llm.tasks import Columns, map_blocks, signed
 from citeloom.operators.components import connected_components, merge_labels
 from citeloom.operators.relational import by_key, first_per_group, lookup_join
 from citeloom.sources.scratch import materialize, materialize_and_count
 
 _LINKS = "node bigint, parent bigint"
+_TEXT_KEY = ["node", "variant"]
 _MAX_BLOCK_DOCUMENTS = 512
 
 
@@ -55,20 +59,22 @@ def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
         signatures = bag_minhash.signatures(bags, rule.n_bands * rule.rows_per_band)
         return {
             "doc_id": block["doc_id"],
+            "variant": block["variant"],
             "digest": to_binaries(bags.digests().ravel(), 2 * np.arange(len(block) + 1)),
             "size": bags.sizes(),
             "buckets": to_lists(signed(bag_minhash.band_keys(signatures, rule.n_bands))),
         }
 
-    schema = "doc_id bigint, digest binary, size bigint, buckets array<bigint>"
+    schema = "doc_id bigint, variant int, digest binary, size bigint, buckets array<bigint>"
     return materialize(map_blocks(texts, sketch, schema))
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """Each ``node`` of each ``bucket`` with several, and the lowest of them as its ``pivot``."""
-    entries = distinct.select("node", "size", F.explode("buckets").alias("bucket"))
+    entries = distinct.select(*_TEXT_KEY, "size", F.explode("buckets").alias("bucket"))
     pivots = entries.groupBy("bucket").agg(
         F.min("node").alias("pivot"),
+        F.min_by("variant", "node").alias("pivot_variant"),
         F.min_by("size", "node").alias("pivot_size"),
         F.count("*").alias("n_nodes"),
     )
@@ -79,8 +85,10 @@ def _pivot_links(members: DataFrame, texts: DataFrame, rule: Similarity) -> Data
     """Link each node to the pivot that it meets most often, if the two are similar enough."""
     fitting = F.least("size", "pivot_size") >= rule.threshold * F.greatest("size", "pivot_size")
     meetings = members.where(fitting & (F.col("pivot") < F.col("node")))
-    pairs = meetings.groupBy("node").agg(F.mode("pivot", deterministic=True).alias("parent"))
-    pairs = lookup_join(pairs.join(texts, "node"), texts.toDF("parent", "other"), "parent")
+    pivot = F.mode(F.struct(F.col("pivot").alias("parent"), "pivot_variant"), deterministic=True)
+    pairs = meetings.groupBy(*_TEXT_KEY).agg(pivot.alias("pivot")).select(*_TEXT_KEY, "pivot.*")
+    others = texts.selectExpr("node AS parent", "variant AS pivot_variant", "text AS other")
+    pairs = lookup_join(pairs.join(texts, _TEXT_KEY), others, ["parent", "pivot_variant"])
 
     def verify_pairs(block: pa.RecordBatch) -> Columns:
         left, right = (Bags.of(block[side], rule.shingle_words) for side in ("text", "other"))
@@ -96,7 +104,7 @@ def _unsettled(members: DataFrame, united: DataFrame) -> DataFrame:
     All buckets of one host are settled together, so a text travels once for many of its buckets.
     """
     labelled = members.join(united, "node", "left").select(
-        "bucket", "node", "size", F.coalesce("parent", "node").alias("component")
+        "bucket", *_TEXT_KEY, "size", F.coalesce("parent", "node").alias("component")
     )
     shares = labelled.groupBy("bucket", "component").count()
     hosts = shares.groupBy("bucket").agg(
@@ -104,7 +112,7 @@ def _unsettled(members: DataFrame, united: DataFrame) -> DataFrame:
         F.count("*").alias("n_components"),
     )
     mixed = lookup_join(labelled, hosts.where("n_components > 1"), "bucket")
-    return materialize(mixed.select("host", "node", "size", "component").distinct())
+    return materialize(mixed.select("host", *_TEXT_KEY, "size", "component").distinct())
 
 
 def _fills(guests_and_hosts: DataFrame, rule: Similarity) -> DataFrame:
@@ -127,19 +135,19 @@ def _loners(unsettled: DataFrame, texts: DataFrame, rule: Similarity) -> DataFra
 
     def list_shingles(block: pa.RecordBatch) -> Columns:
         owners, members = Bags.of(block["text"], rule.shingle_words).units()
-        holders = {name: block[name].take(owners) for name in ("node", "component")}
+        holders = {name: block[name].take(owners) for name in (*_TEXT_KEY, "component")}
         return {**holders, "shingle": signed(members)}
 
     held = map_blocks(
-        crowd.select("node", "component").distinct().join(texts, "node"),
+        crowd.select(*_TEXT_KEY, "component").distinct().join(texts, _TEXT_KEY),
         list_shingles,
-        "node bigint, component bigint, shingle bigint",
+        "node bigint, variant int, component bigint, shingle bigint",
     )
     spans = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
     shared = lookup_join(held, spans.where("crosses"), "shingle", "left_semi")
-    counted = crowd.join(shared.groupBy("node").count(), "node", "left")
+    counted = crowd.join(shared.groupBy(*_TEXT_KEY).count(), _TEXT_KEY, "left")
     share = F.try_divide(F.zeroifnull("count"), "size")
-    return counted.where(share < rule.threshold).select("host", "node")
+    return counted.where(share < rule.threshold).select("host", *_TEXT_KEY)
 
 
 def _tiles(unsettled: DataFrame, rule: Similarity) -> DataFrame:
@@ -148,14 +156,15 @@ def _tiles(unsettled: DataFrame, rule: Similarity) -> DataFrame:
     n_guest_blocks = F.ceil("guest_fill")
     n_own_blocks = F.when(F.expr("own_fill + guest_fill > 1"), F.ceil("own_fill")).otherwise(0)
     apart = (F.col("component") == F.col("host")) & (n_own_blocks > 0)
-    block = F.when(apart, n_guest_blocks + F.pmod(F.xxhash64("node"), n_own_blocks)).otherwise(
-        F.pmod(F.xxhash64("node"), n_guest_blocks)
+    draw = F.xxhash64(*_TEXT_KEY)
+    block = F.when(apart, n_guest_blocks + F.pmod(draw, n_own_blocks)).otherwise(
+        F.pmod(draw, n_guest_blocks)
     )
     partners = F.sequence(F.lit(0), n_guest_blocks + F.when(apart, 0).otherwise(n_own_blocks) - 1)
     tiles = F.transform(
         partners, lambda other: F.shiftleft(F.least(block, other), 32) + F.greatest(block, other)
     )
-    return sized.select("host", "node", "component", tiles.alias("tiles"))
+    return sized.select("host", *_TEXT_KEY, "component", tiles.alias("tiles"))
 
 
 def _tile_links(unsettled: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -170,7 +179,7 @@ def _tile_links(unsettled: DataFrame, texts: DataFrame, rule: Similarity) -> Dat
         moved = labels != np.arange(len(components))
         return pa.table({"node": components[moved], "parent": components[labels[moved]]})
 
-    placed = _tiles(unsettled, rule).join(texts, "node")
+    placed = _tiles(unsettled, rule).join(texts, _TEXT_KEY)
     placed = placed.select("host", F.explode("tiles").alias("tile"), "component", "text")
     return by_key(placed, "host", "tile").groupBy("host", "tile").applyInArrow(settle, _LINKS)
 
@@ -185,16 +194,17 @@ def find_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     Rows that share a ``doc_id`` are one document with the links of all its texts. Rows with a null
     ``doc_id`` take no part. Other columns are ignored, and no rows give no rows.
     """
-    named = texts_of(docs).dropna(subset="doc_id")
+    named = variants_of(docs).dropna(subset="doc_id")
     sketches = _sketches(named, rule)
-    firsts = first_per_group(sketches, ["digest"], ["doc_id"])
+    firsts = first_per_group(sketches, ["digest"], ["doc_id", "variant"])
     distinct = materialize(firsts.withColumnRenamed("doc_id", "node"))
     members = _shared_buckets(distinct)
-    texts = materialize(keep_ids(named, members.select("node")).toDF("node", "text"))
+    candidates = keep_ids(named, members.select("node")).distinct()
+    texts = materialize(candidates.withColumnRenamed("doc_id", "node"))
 
     united = connected_components(_pivot_links(members, texts, rule))
     unsettled = _unsettled(members, united)
-    hopeful = unsettled.join(_loners(unsettled, texts, rule), ["host", "node"], "left_anti")
+    hopeful = unsettled.join(_loners(unsettled, texts, rule), ["host", *_TEXT_KEY], "left_anti")
     bridges = materialize(_tile_links(materialize(hopeful), texts, rule))
 
     copies = sketches.join(distinct, "digest").where("node < doc_id").select("doc_id", "node")

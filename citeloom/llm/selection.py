@@ -23,6 +23,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_of(docs))
 
 
+def variants_of(docs: DataFrame) -> DataFrame:
+    """Like ``texts_of``, with a hash as ``variant`` that tells apart the texts under one id."""
+    return texts_of(docs).withColumn("variant", F.hash("text"))
+
+
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     ids, n_ids = materialize_and_count(ids.toDF("doc_id").distinct())
     listed = F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids

@@ -102,3 +102,19 @@ def test_crowded_buckets_lose_no_link_and_a_common_passage_makes_no_grid(spark,
     assert 10 < len({lowest for _, lowest in expected[: len(family)]}) < 100
     in_several_tiles = [host for host, n_nodes in tiled.items() if n_nodes * 96 > 2000]
     assert in_several_tiles and max(in_several_tiles) < len(family)
+
+
+def test_the_rows_of_a_very_frequent_id_keep_their_links_and_share_no_tile(spark, monkeypatch):
+    def measure_tiles(rows, *key):
+        tile_sizes.extend(rows_of(rows.groupBy(*key).count(), "count"))
+        return rows
+
+    tile_sizes = []
+    monkeypatch.setattr(near_duplicates, "by_key", measure_tiles)
+    frequent = [prose(1, 200)] * 200 + [prose(seed, 30) for seed in range(100, 300)]
+    near, too_far = f"{prose(1, 199)} changed", f"{prose(1, 170)} {prose(2, 30)}"
+    texts = [*frequent, near, too_far, prose(150, 31)]
+    docs = documents_of(spark, texts).selectExpr("greatest(doc_id - 399, 0) AS doc_id", "text")
+    classes = rows_of(find_near_duplicates(docs), "doc_id", "class_id", "n_rows")
+    assert classes == [(0, 0, 400), (1, 0, 1), (2, 2, 1), (3, 0, 1)]
+    assert max(tile_sizes) <= (3,)
