@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from citeloom.functions.arrow import to_lists
 from citeloom.llm.kernels.arrays import window_hashes
 from citeloom.llm.kernels.templates import Tokens, wording_and_template
-from citeloom.llm.selection import drop_ids, texts_of
+from citeloom.llm.selection import drop_ids, texts_of, variants_of
 from citeloom.llm.tasks import Columns, map_blocks, signed
 from citeloom.operators.relational import first_per_group, lookup_join
 from citeloom.sources.scratch import materialize, observed
 
 _WINDOWS = (
-    "doc_id bigint, templated boolean, key bigint, place int, n_tokens int, slots array<bigint>"
+    "doc_id bigint, variant int, templated boolean, key bigint, place int, n_tokens int, "
+    "slots array<bigint>"
 )
+# One text of an item, either in its plain wording or as a template.
+_ITEM_FORM = ["item_id", "item_variant", "templated", "n_tokens"]
 _MAX_SIEVE_WORDS = 1 << 21
 _MAX_ITEMS_OF_RARE_WINDOW = 8
 
@@ -53,7 +56,7 @@ class Matching:
 
 
 def _window_table(
-    ids: pa.Array, tokens: Tokens, width: int, whole_only: bool, sift: Callable | None
+    block: pa.RecordBatch, tokens: Tokens, width: int, whole_only: bool, sift: Callable | None
 ) -> pa.Table:
     keys = signed(window_hashes(tokens.symbols, width))
     starts = np.arange(len(keys)) if sift is None else sift(keys)
@@ -62,7 +65,8 @@ def _window_table(
     slots = signed(tokens.slots)[starts[:, None] + np.arange(width)]
     fits = (places + width <= lengths) & (2 * np.count_nonzero(slots, axis=1) <= width)
     windows = {
-        "doc_id": ids.take(owners),
+        "doc_id": block["doc_id"].take(owners),
+        "variant": block["variant"].take(owners),
         "key": keys[starts],
         "place": places,
         "n_tokens": lengths,
@@ -83,7 +87,7 @@ def _windows(
         tables = []
         for templated, tokens in zip((False, True), wording_and_template(block["text"])):
             for width in widths:
-                table = _window_table(block["doc_id"], tokens, width, width < whole_below, sift)
+                table = _window_table(block, tokens, width, width < whole_below, sift)
                 tables.append(table.append_column("templated", pa.repeat(templated, len(table))))
         joined = pa.concat_tables(tables)
         return {name: joined[name].combine_chunks() for name in joined.column_names}
@@ -129,17 +133,18 @@ def _with_leads(items: DataFrame, rule: Matching) -> DataFrame:
     """
     rare = (F.count("*") <= _MAX_ITEMS_OF_RARE_WINDOW).alias("rare")
     marked = lookup_join(items, items.groupBy("templated", "key").agg(rare), ["templated", "key"])
-    common = marked.where("NOT rare").groupBy("item_id", "templated", "n_tokens")
+    common = marked.where("NOT rare").groupBy(*_ITEM_FORM)
     n_covered = F.size(_covered(F.col("item_place"), F.col("item_slots")))
     sufficient = common.agg(rule.is_enough(n_covered).alias("sufficient"))
-    marked = marked.join(sufficient, ["item_id", "templated", "n_tokens"], "left")
+    marked = marked.join(sufficient, _ITEM_FORM, "left")
     return marked.select(*items.columns, F.expr("rare OR sufficient").alias("lead"))
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame:
-    texts = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
+    texts = variants_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
     items = _windows(texts, range(rule.min_item_tokens, rule.window + 1), rule.window)
-    items = items.toDF("item_id", "templated", "key", "item_place", "n_tokens", "item_slots")
+    own_names = {name: f"item_{name}" for name in ("variant", "place", "slots")}
+    items = items.withColumnsRenamed({"doc_id": "item_id", **own_names})
     items, seen = observed(
         _with_leads(materialize(items), rule),
         n_keys="count(*)",
@@ -148,15 +153,16 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: Matching) ->
     items = materialize(items)
 
     sift = _sieve(items, seen.get["n_keys"])
-    windows = _windows(texts_of(docs), seen.get["widths"] or [rule.window], sift=sift)
+    windows = _windows(variants_of(docs), seen.get["widths"] or [rule.window], sift=sift)
     windows = materialize(windows.drop("n_tokens"))
     leads = windows.join(items.where("lead"), ["templated", "key"])
 
     shift = (F.col("place") - F.col("item_place")).alias("shift")
-    passages = leads.select(F.col("doc_id").alias("holder"), "item_id", "templated", shift)
-    others = lookup_join(passages.distinct(), items.where("NOT lead"), ["item_id", "templated"])
+    holder = F.struct("doc_id", "variant").alias("holder")
+    passages = leads.select(holder, *_ITEM_FORM, shift)
+    others = lookup_join(passages.distinct(), items.where("NOT lead"), _ITEM_FORM)
     others = others.withColumn("at", F.struct("holder", F.col("item_place") + F.col("shift")))
-    placed = windows.withColumn("at", F.struct("doc_id", "place"))
+    placed = windows.withColumn("at", F.struct(holder, "place"))
     confirmed = placed.join(others, ["at", "templated", "key"])
     return leads.union(confirmed.select(*leads.columns))
 
@@ -170,16 +176,16 @@ def find_contamination(
     more was found with other values in the slots than word for word. Case and punctuation don't
     count. Only the windows that pass a Bloom filter leave the tasks that read the corpus.
 
-    Null and empty texts match nothing. Rows that share a ``doc_id``, null too, count as one
-    document, and repeated items count once. An item with a null id goes by a hash of its text.
-    Other columns are ignored. If either table is empty, there are no pairs.
+    Null and empty texts match nothing. Texts that share a ``doc_id``, null too, or an ``item_id``
+    are matched one by one, and the best match stands for the id. An item with a null id goes by a
+    hash of its text. Other columns are ignored. If either table is empty, there are no pairs.
     """
     named = benchmark.select(F.coalesce("item_id", F.xxhash64("text")).alias("item_id"), "text")
     fillings = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["item_slots"] != 0)
-    pair = ["doc_id", "item_id", "templated", "n_tokens"]
+    ids, texts = ["doc_id", "item_id"], ["doc_id", "variant", *_ITEM_FORM]
     passages = (
         _matching_windows(docs, named, rule)
-        .groupBy(*pair, F.col("place") - F.col("item_place"))
+        .groupBy(*texts, F.col("place") - F.col("item_place"))
         .agg(
             _covered(F.col("item_place"), F.col("item_slots")).alias("covered"),
             F.array_distinct(F.flatten(F.collect_set(fillings))).alias("fillings"),
@@ -193,15 +199,15 @@ def find_contamination(
     changed = F.exists("fillings", lambda filling: filling["item_slots"] != filling["slots"])
     found = (
         passages.where(consistent)
-        .groupBy(*pair)
+        .groupBy(*texts)
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_covered"),
             F.bool_or(changed).alias("reparameterised"),
         )
         .where(rule.is_enough(F.col("n_covered")))
-        .select(*pair[:2], F.expr("n_covered / n_tokens AS coverage"), "reparameterised")
+        .select(*ids, F.expr("n_covered / n_tokens AS coverage"), "reparameterised")
     )
-    return first_per_group(found, pair[:2], [F.desc("coverage"), "reparameterised"])
+    return first_per_group(found, ids, [F.desc("coverage"), "reparameterised"])
 
 
 def flag_contamination(

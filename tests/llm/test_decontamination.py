@@ -61,3 +61,12 @@ def test_a_corpus_is_flagged_where_it_holds_an_item_and_nowhere_else(spark, corp
     flags = rows_of(queries.contaminated_documents(spark, corpus), "doc_id", "contaminated")
     assert len(flags) == len(shares) and any(flag for _, flag in flags)
     assert all(shares[key] > 0 if flag else shares[key] < 0.5 for key, flag in flags)
+
+
+def test_texts_under_one_id_neither_contradict_nor_complete_each_other(spark):
+    once, twice = QUESTION.format(**RENAMED), QUESTION.format(**RENAMED | {"b": "Omar", "m": "9"})
+    words = prose(5, 30).split()
+    texts = [once, twice, " ".join(words[:9]), " ".join(words[-9:])]
+    docs = documents_of(spark, texts).selectExpr("doc_id DIV 2 AS doc_id", "text")
+    benchmark = documents_of(spark, [QUESTION.format(**ORIGINAL), " ".join(words)], "item_id")
+    assert rows_of(find_contamination(docs, benchmark)) == [(0, 0, 1.0, True)]
