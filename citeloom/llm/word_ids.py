@@ -134,13 +134,17 @@ class WordIds:
         self._rare = table.where(F.col("id") > max_broadcast) if n_ids - 1 > len(hashes) else None
 
     def prepare(self, texts: DataFrame) -> DataFrame:
-        """Add to ``doc_id`` and ``text`` what ``lookup`` needs to know of their rare words."""
+        """Add to ``doc_id`` and ``text`` what ``lookup`` needs to know of their rare words.
+
+        Each text gets only its own, however many others share its id.
+        """
         if self._rare is None:
             return texts
-        asked = map_blocks(texts, self.lookup.rare_words, "holder bigint, word bigint")
+        holders = texts.withColumn("holder", F.xxhash64("doc_id", "text"))
+        asked = map_blocks(holders, self.lookup.rare_words, "holder bigint, word bigint")
         found = asked.join(self._rare, "word").groupBy("holder")
         found = found.agg(F.collect_set(F.struct("word", "id")).alias("rare"))
-        return texts.join(found, F.col("doc_id").eqNullSafe(F.col("holder")), "left").drop("holder")
+        return lookup_join(holders, found, "holder", "left").drop("holder")
 
 
 @dataclass(frozen=True)
@@ -151,12 +155,12 @@ class Lookup:
     unknown: int
 
     def rare_words(self, block: pa.RecordBatch) -> Columns:
-        """Each document's different words that are not among the frequent ones."""
+        """Each ``holder``'s different words that are not among the frequent ones."""
         words = _words(block["text"])
         rare = np.flatnonzero(self.frequent.get().find(words.hashes) < 0)
         _, firsts = np.unique(combine(words.hashes[rare], words.owners[rare]), return_index=True)
         owners, hashes = words.owners[rare[firsts]], words.hashes[rare[firsts]]
-        return {"holder": block["doc_id"].take(owners), "word": signed(hashes)}
+        return {"holder": block["holder"].take(owners), "word": signed(hashes)}
 
     def ids(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all tokens in a block of prepared texts, and the offsets of the texts."""

@@ -109,3 +109,10 @@ def test_counts_match_their_sql_and_the_model_beats_unigrams_on_held_out_texts(s
     assert np.median([row.score - row.base_score for row in rows if not row.held_out]) > 0
     if len(rows) >= 1000:
         assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.9
+
+
+def test_a_text_gets_only_its_own_rare_words_however_many_share_its_id(spark):
+    texts = documents_of(spark, [f"common left{key} right{key}" for key in range(50)])
+    texts = texts.selectExpr("nullif(doc_id % 2, 0) AS doc_id", "text")
+    prepared = WordIds(materialize(number_words(texts)), max_broadcast=1).prepare(texts)
+    assert [len(row.rare) for row in prepared.collect()] == [2] * 50
