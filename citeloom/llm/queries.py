@@ -27,7 +27,7 @@ from citeloom.llm import (
 )
 from citeloom.llm.tokens import TokenVocabulary, ids_checksum, vocabulary_file
 from citeloom.operators.relational import spread
-from citeloom.sources.scratch import scratch_location
+from citeloom.sources.scratch import materialize, scratch_location
 
 N_SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
@@ -123,7 +123,8 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(text).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
     )
-    return sharding.interleave(described, N_SHARDS).select(
+    placed = sharding.interleave(materialize(described), N_SHARDS, key=["doc_id", "text_crc32"])
+    return placed.select(
         "doc_id",
         "size",
         "text_crc32",

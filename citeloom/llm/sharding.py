@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,11 @@ from citeloom.sources.scratch import materialize
 
 
 def interleave(
-    rows: DataFrame, n_shards: int, source: str = "source", key: str = "doc_id", seed: int = 0
+    rows: DataFrame,
+    n_shards: int,
+    source: str = "source",
+    key: Sequence[str] = ("doc_id",),
+    seed: int = 0,
 ) -> DataFrame:
     """Give every row a ``shard`` and a gapless ``slot`` there, by stratified interleaving.
 
@@ -23,18 +29,19 @@ def interleave(
     Each source's fractions are shifted by a seeded phase. Otherwise all small sources would gather
     in the middle shards. Only built-in functions are used, and no source has to fit one task.
 
-    A null source is a source of its own. Every row is kept, also with a null or repeated key; rows
-    of one source and key follow each other in any order. Columns named ``shard`` or ``slot`` are
-    replaced, and all others are passed through. No rows give no rows.
+    A null source is a source of its own. Every row is kept, also with a null or repeated key. Rows
+    of one source and key follow each other in any order, so where ids may repeat, add a digest of
+    the text to the key's columns. Columns named ``shard`` or ``slot`` are replaced, and all others
+    are passed through. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     one, origin = F.lit(1), F.col(source)
     drawn = rows.select(
         F.struct("*").alias("row"),
-        F.col(key).alias("key"),
+        F.struct(*key).alias("key"),
         F.xxhash64(origin, origin.isNull()).alias("stratum"),
-        lot(F.lit(seed), key).alias("lot"),
+        lot(F.lit(seed), *key).alias("lot"),
     )
     ranked = count_before(drawn, "lot", {"peers": one}, ties=["key"], group=["stratum"])
     fraction = (F.col("peers_before") + lot(F.lit(seed), "stratum")) / F.col("peers_total")

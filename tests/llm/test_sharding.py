@@ -8,7 +8,7 @@ import pytest
 
 from citeloom.llm import queries
 from citeloom.llm.sharding import interleave, write_shards
-from tests.llm.corpora import read_rows
+from tests.llm.corpora import read_rows, write_corpus
 from tests.support.comparing import grouped, rows_of
 
 
@@ -56,3 +56,10 @@ def test_a_hot_source_and_many_tiny_ones_are_spread_alike_for_any_partitioning(s
 def test_fewer_rows_than_shards_leave_some_empty(spark):
     rows = spark.range(3).selectExpr("0L AS doc_id", "'a' AS source")
     assert_balanced(grouped(interleave(rows, 40), "shard", "slot"), 40)
+
+
+def test_documents_without_an_id_are_shuffled_like_all_others(spark, tmp_path):
+    rows = [{"doc_id": key if key % 3 else None, "text": str(key)} for key in range(3000)]
+    placed = queries.shard_assignments(spark, write_corpus(tmp_path, {"documents": rows}))
+    unnamed = Counter(rows_of(placed.where("doc_id IS NULL"), "shard"))
+    assert len(unnamed) == 40 and max(unnamed.values()) < 45
