@@ -5,6 +5,9 @@ each context the words seen after it. From level 2 on, such a follower is stored
 the followers of the shorter context, which is a much smaller number than its id. Pointers and keys
 are Elias-Fano sequences. Probabilities are smoothed by interpolated Kneser-Ney and take one byte.
 
+A split word has contexts in several shards, so none of them can smooth its bigrams. Its longer
+n-grams are stored without the bigram's share, which a query adds from the counts of all shards.
+
 The file is an Arrow IPC file with one row per level, so it can be used where it is mapped.
 """
 
@@ -20,6 +23,7 @@ from citeloom.llm.kernels.arrays import distinct_pairs, to_offsets
 from citeloom.llm.kernels.elias_fano import EliasFano
 
 _N_CODES = 256
+_NOWHERE = np.empty(0, np.int64)
 
 
 def _encode_lists(parents: np.ndarray, keys: np.ndarray, n_parents: int) -> list[bytes]:
@@ -62,23 +66,33 @@ class _Quantised:
         return self._means[self._codes[places]]
 
 
+def _write_rows(stream: pa.NativeFile, rows: list[dict]) -> None:
+    table = pa.Table.from_pylist(rows)
+    with pa.ipc.new_file(stream, table.schema) as writer:
+        writer.write_table(table)
+
+
 def write_trie(
     stream: pa.NativeFile,
     grams: Sequence[np.ndarray],
     counts: np.ndarray,
     unigram: Callable[[np.ndarray], np.ndarray],
     discount: float,
-) -> None:
+    split_words: Sequence[int] = (),
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smooth the counts of n-grams and store them. An n-gram may be listed several times.
 
     ``grams[k]`` holds the ids of the words k places before the predicted ones, and ``unigram``
-    gives the probability of a word without any context.
+    gives the probability of a word without any context. Returns the bigrams that start with one of
+    ``split_words``: that word, its follower, and the number of different words seen before them.
     """
     contexts_of, n_contexts = np.zeros(len(counts), np.int64), 1
     keys_of, followers_of, levels, links = grams[0], grams[0], [], []
     for earlier in grams[1:]:
         parents, words, contexts_of = distinct_pairs(contexts_of, earlier)
         contexts, keys, numbers = distinct_pairs(contexts_of, keys_of)
+        if not levels:
+            first_words, second_words = words[contexts], keys
         levels.append(
             {
                 "contexts": _encode_lists(parents, words, n_contexts),
@@ -93,17 +107,19 @@ def write_trie(
 
     tallies = [np.bincount(shorter) for _, shorter in links[1:]]
     tallies.append(np.bincount(followers_of, counts))
+    split = np.flatnonzero(np.isin(first_words, split_words))
     lower_order = unigram
     for level, (contexts, shorter), tally in zip(levels, links, tallies):
         totals = np.bincount(contexts, tally)
         spare = discount * np.bincount(contexts) / totals
         chances = (tally - discount) / totals[contexts] + spare[contexts] * lower_order(shorter)
         level |= {"backoffs": _quantise(np.log10(spare)), "chances": _quantise(np.log10(chances))}
+        if level is levels[0]:
+            chances[split] = 0
         lower_order = chances.take
 
-    table = pa.Table.from_pylist(levels)
-    with pa.ipc.new_file(stream, table.schema) as writer:
-        writer.write_table(table)
+    _write_rows(stream, levels)
+    return first_words[split], second_words[split], tallies[0][split]
 
 
 class NgramTrie:
@@ -117,20 +133,62 @@ class NgramTrie:
         ]
 
     def log_probabilities(
-        self, grams: Sequence[np.ndarray], unigram_logs: np.ndarray
+        self,
+        grams: Sequence[np.ndarray],
+        unigram_logs: np.ndarray,
+        split: np.ndarray = _NOWHERE,
+        bigram_logs: np.ndarray = _NOWHERE,
     ) -> np.ndarray:
-        """The base-10 log probability of each word in its context, backing off where it is new."""
+        """The base-10 log probability of each word in its context, backing off where it is new.
+
+        ``split`` lists the places that follow a split word, and ``bigram_logs`` has their log
+        probabilities after that word alone.
+        """
         logs, asking = unigram_logs.copy(), np.arange(len(unigram_logs))
         nodes, keys = np.zeros(len(logs), np.int64), grams[0]
-        for earlier, (contexts, followers, backoffs, chances) in zip(grams[1:], self._levels):
+        bigram_weights = np.zeros(len(logs))
+        for earlier, level in zip(grams[1:], self._levels):
+            contexts, followers, backoffs, chances = level
             nodes, _ = contexts.find(nodes, earlier[asking])
             known = np.flatnonzero(nodes >= 0)
             asking, nodes, keys = asking[known], nodes[known], keys[known]
-            logs[asking] += backoffs.take(nodes)
+            weights = backoffs.take(nodes)
+            logs[asking] += weights
 
             tried = np.flatnonzero(keys >= 0)
             numbers, ranks = followers.find(nodes[tried], keys[tried])
             seen = numbers >= 0
             logs[asking[tried[seen]]] = chances.take(numbers[seen])
             keys[tried] = np.where(seen, ranks, -1)
+            if level is self._levels[0]:
+                logs[split] = -np.inf
+            elif len(split):
+                bigram_weights[asking] += weights
+        logs[split] = np.log10(10 ** logs[split] + 10 ** (bigram_weights[split] + bigram_logs))
         return logs
+
+
+def write_bigram_counts(
+    stream: pa.NativeFile, grams: Sequence[np.ndarray], counts: np.ndarray, n_contexts: int
+) -> None:
+    """Store the exact counts of different bigrams, whose first ids are below ``n_contexts``."""
+    order = np.lexsort(grams)
+    followers = _encode_lists(grams[1][order], grams[0][order], n_contexts)
+    sums = elias_fano.encode(to_offsets(counts[order]))
+    _write_rows(stream, [{"followers": followers, "sums": sums}])
+
+
+class BigramCounts:
+    """Queries the bytes that ``write_bigram_counts`` wrote, without copying them."""
+
+    def __init__(self, stored: pa.Buffer):
+        followers, sums = pa.ipc.open_file(stored).get_batch(0).columns
+        self._followers, self._sums = _Lists(followers[0]), EliasFano(sums[0].as_buffer())
+
+    def of(self, words: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        """Each bigram's count, or 0."""
+        words, followers, asked = distinct_pairs(words, followers)
+        numbers, _ = self._followers.find(words, followers)
+        seen, counts = numbers >= 0, np.zeros(len(numbers), np.int64)
+        counts[seen] = self._sums.take(numbers[seen] + 1) - self._sums.take(numbers[seen])
+        return counts[asked]

@@ -5,9 +5,11 @@ to their shard instead, both to be counted and to be scored. The shard is chosen
 the predicted one, so that it holds all that smoothing and backing off need.
 
 A word that is too frequent for one shard is split into classes by the word before it. Its longer
-contexts stay whole, and each class is a context of its own to back off to.
+contexts stay whole. Its bigrams are added up over all classes and stored apart, in parts by their
+follower, so the size of a shard decides only how the model is laid out.
 
 A model's folder holds ``words``, a Parquet table, ``settings.json`` and the ``shard-*.trie`` files.
+If words are split, it also holds their ``bigrams-*.counts`` files and the table ``bigram_totals``.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ from citeloom.llm.kernels.arrays import (
     sorting_order,
     to_offsets,
 )
-from citeloom.llm.kernels.ngram_trie import NgramTrie, write_trie
+from citeloom.llm.kernels.ngram_trie import BigramCounts, NgramTrie, write_bigram_counts, write_trie
 from citeloom.llm.parcels import Records
 from citeloom.llm.selection import texts_of
 from citeloom.llm.tasks import BLOCK_BYTES, Columns, map_blocks, map_columns
@@ -44,6 +47,7 @@ from citeloom.sources.task_files import open_file, write_file
 _LOG_UNIT = -(2.0**-16)
 _ROUTED_BYTES = 2 * BLOCK_BYTES
 _RECORDS_PER_LOAD = 1 << 20
+_BIGRAM_FIELDS = ("word", "follower", "count")
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -69,6 +73,10 @@ def _file_name(shard: int) -> str:
     return f"shard-{shard:08d}.trie"
 
 
+def _part_name(part: int) -> str:
+    return f"bigrams-{part:08d}.counts"
+
+
 def _n_shards(counts: Counts, settings: NgramSettings) -> int:
     return counts.n_tokens // settings.shard_tokens + 1
 
@@ -90,6 +98,50 @@ def _shards(grams: list[np.ndarray], counts: Counts, shard_tokens: int) -> np.nd
     return shards
 
 
+class _SplitWords:
+    """The words that are too frequent for one shard, and the parts that hold their bigrams."""
+
+    def __init__(self, counts: Counts, settings: NgramSettings):
+        # Ids go by falling count, and there are fewer such words than shards.
+        own = counts.of(np.arange(_n_shards(counts, settings)))
+        self.ids = np.flatnonzero(own > settings.shard_tokens)
+        self.n_contexts = int(self.ids.max(initial=-1)) + 1
+        most_followers = np.minimum(own[self.ids], counts.unknown)
+        self._widths = np.zeros(self.n_contexts, np.int64)
+        self._widths[self.ids] = -(-most_followers // settings.shard_tokens)
+        self.n_parts = int(self._widths.sum())
+
+    def parts(self, words: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        """The part of each bigram that starts with one of these words."""
+        spread = (combine(followers) >> 1).view(np.int64)
+        return to_offsets(self._widths)[words] + spread % self._widths[words]
+
+
+class _SplitBigrams:
+    """The smoothed bigrams of a stored model's split words, for use inside tasks."""
+
+    def __init__(self, spark: SparkSession, location: str, split: _SplitWords, discount: float):
+        self._folder, self._split, self._discount = storage.as_uri(spark, location), split, discount
+        self._totals, self._n_followers = np.zeros((2, split.n_contexts), np.int64)
+        if split.n_parts:
+            stored = spark.read.parquet(f"{location}/bigram_totals").toArrow()
+            words = stored["word"].to_numpy()
+            self._totals[words] = stored["total"].to_numpy()
+            self._n_followers[words] = stored["n_followers"].to_numpy()
+
+    def chances(self, words: np.ndarray, followers: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+        """Each follower's probability after its word, given its probability without a context."""
+        parts, tallies = self._split.parts(words, followers), np.empty(len(words), np.int64)
+        order = sorting_order(parts)
+        for first, end in pairwise(run_offsets(parts[order])):
+            asked = order[first:end]
+            with open_file(self._folder, _part_name(parts[asked[0]])) as stream:
+                stored = BigramCounts(stream.read_buffer())
+            tallies[asked] = stored.of(words[asked], followers[asked])
+        spare = self._discount * self._n_followers[words]
+        return (np.maximum(tallies - self._discount, 0) + spare * unigrams) / self._totals[words]
+
+
 def _add_up_neighbours(records: Records, order: np.ndarray) -> Records:
     """Put n-grams in an order, and add up the ``count`` of equal ones that then meet."""
     ordered = {name: values[order] for name, values in records.items()}
@@ -154,24 +206,53 @@ def _counts_by_shard(texts: DataFrame, words: WordIds, settings: NgramSettings)
     return direct.union(map_columns(dealt, add_up_ngrams, schema))
 
 
+def _send_to_all(counted: DataFrame, n_addresses: int) -> DataFrame:
+    """Shuffle parcels with an empty one for each address, so that every file gets written."""
+    one_for_each = counted.sparkSession.range(n_addresses, numPartitions=1).select(
+        F.col("id").cast("int"), F.lit(0), *(F.lit(b"") for _ in counted.columns[2:])
+    )
+    return parcels.send(counted.union(one_for_each), n_addresses)
+
+
+def _write_bigrams(bigrams: DataFrame, split: _SplitWords, location: str) -> None:
+    """Add up and store the continuation counts of all classes, which share no word before."""
+    folder = storage.as_uri(bigrams.sparkSession, location)
+
+    def merge_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part, loads in parcels.receive(batches, _RECORDS_PER_LOAD):
+            words, followers, tallies = map(_add_up(_gather(loads)).get, _BIGRAM_FIELDS)
+            with write_file(folder, _part_name(part)) as stream:
+                write_bigram_counts(stream, [followers, words], tallies, split.n_contexts)
+            if len(words):
+                yield {"word": words[:1], "total": [tallies.sum()], "n_followers": [len(words)]}
+
+    routed = _send_to_all(bigrams, split.n_parts)
+    sums = map_columns(routed, merge_bigrams, "word bigint, total bigint, n_followers bigint")
+    totals = sums.groupBy("word").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+    totals.write.parquet(f"{location}/bigram_totals")
+
+
 def _write_shards(texts: DataFrame, words: WordIds, settings: NgramSettings, location: str) -> None:
     counts, n_shards = words.counts, _n_shards(words.counts, settings)
-    folder = storage.as_uri(texts.sparkSession, location)
+    folder, split = storage.as_uri(texts.sparkSession, location), _SplitWords(counts, settings)
 
     def build_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, loads in parcels.receive(batches, 2 * settings.shard_tokens):
             held = _gather(loads)
             with write_file(folder, _file_name(shard)) as stream:
                 grams = [held[name] for name in settings.fields]
-                write_trie(stream, grams, held["count"], counts.chances, settings.discount)
-            yield {"shard": [shard]}
+                left = write_trie(
+                    stream, grams, held["count"], counts.chances, settings.discount, split.ids
+                )
+            parts = split.parts(*left[:2])
+            yield parcels.deal(parts, split.n_parts, dict(zip(_BIGRAM_FIELDS, left)))
 
-    counted = _counts_by_shard(texts, words, settings)
-    one_for_each = texts.sparkSession.range(n_shards, numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(0), *(F.lit(b"") for _ in counted.columns[2:])
-    )
-    routed = parcels.send(counted.union(one_for_each), n_shards)
-    map_columns(routed, build_tries, "shard int").write.format("noop").mode("append").save()
+    routed = _send_to_all(_counts_by_shard(texts, words, settings), n_shards)
+    bigrams = map_columns(routed, build_tries, parcels.schema(*_BIGRAM_FIELDS))
+    if split.n_parts:
+        _write_bigrams(bigrams, split, location)
+    else:
+        bigrams.write.format("noop").mode("append").save()
 
 
 def train_language_model(
@@ -206,6 +287,8 @@ class LanguageModel:
         self.settings = NgramSettings(**stored)
         self._words = WordIds(spark.read.parquet(f"{location}/words"), max_broadcast_words)
         self._folder = storage.as_uri(spark, location)
+        split = _SplitWords(self._words.counts, self.settings)
+        self._bigrams = _SplitBigrams(spark, location, split, self.settings.discount)
 
     @property
     def n_training_tokens(self) -> int:
@@ -247,7 +330,7 @@ class LanguageModel:
 
     def _ngram_scores(self, texts: DataFrame) -> DataFrame:
         """Send each token to its shard, and the shards' sums back to the documents."""
-        lookup, counts = self._words.lookup, self._words.counts
+        lookup, counts, bigrams = self._words.lookup, self._words.counts, self._bigrams
         settings, folder, n_groups = self.settings, self._folder, shuffle_width(texts)
 
         def ask_shards(block: pa.RecordBatch) -> Columns:
@@ -265,7 +348,12 @@ class LanguageModel:
                     trie = NgramTrie(stream.read_buffer())
                 for load in loads:
                     grams = [load[name] for name in settings.fields]
-                    logs = trie.log_probabilities(grams, np.log10(counts.chances(grams[0])))
+                    unigrams = counts.chances(grams[0])
+                    split = np.flatnonzero(counts.exceeds(grams[1], settings.shard_tokens))
+                    merged = bigrams.chances(grams[1][split], grams[0][split], unigrams[split])
+                    logs = trie.log_probabilities(
+                        grams, np.log10(unigrams), split, np.log10(merged)
+                    )
                     sums = _sum_by_document(load["doc_id"], np.rint(logs / _LOG_UNIT).astype(int))
                     yield parcels.deal(combine(sums["doc_id"]), n_groups, sums)
 

@@ -92,6 +92,19 @@ def test_a_word_with_half_of_all_tokens_is_shared_among_shards(spark, tmp_path):
     assert min(score for _, score, _ in seen) > held_out[1] > held_out[2]
 
 
+@pytest.mark.parametrize(("order", "shard_tokens"), [(3, 300), (4, 35)])
+def test_words_that_are_split_among_shards_score_like_the_plain_model(
+    spark, tmp_path, order, shard_tokens
+):
+    texts = [prose(seed, 25).replace(" ", " the ") for seed in range(50)]
+    training, scored = texts[:45], [*texts[40:], "new the new the the", ""]
+    settings = NgramSettings(order, shard_tokens=shard_tokens)
+    model = train_language_model(documents_of(spark, training), str(tmp_path / "model"), settings)
+    expected = plain_model(training, order)
+    found = rows_of(model.score(documents_of(spark, scored)), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(list(map(expected, scored)), abs=0.06)
+
+
 def test_what_follows_a_very_frequent_pair_reaches_its_shard_only_once(spark):
     texts = documents_of(spark, [f"of the {'abcde'[number % 5]}" for number in range(400)])
     settings, words = NgramSettings(shard_tokens=100), WordIds(materialize(number_words(texts)))
