@@ -41,7 +41,10 @@ class Matching:
     Its passages must cover ``min_coverage`` of the item's tokens, or ``min_covered`` tokens. In a
     passage, ``min_consistency`` of the item's slot values must each have a single replacement. An
     item shorter than ``window`` must stand whole. One shorter than ``min_item_tokens`` proves
-    nothing and is ignored, as is a window that is mostly placeholders.
+    nothing and is ignored.
+
+    Placeholders alone would fit any table of names and numbers. So what is covered must hold half
+    a window of words, or else be the whole item and hold one word.
     """
 
     window: int = 8
@@ -63,7 +66,7 @@ def _window_table(
     owners = np.searchsorted(tokens.offsets, starts, "right") - 1
     places, lengths = starts - tokens.offsets[owners], np.diff(tokens.offsets)[owners]
     slots = signed(tokens.slots)[starts[:, None] + np.arange(width)]
-    fits = (places + width <= lengths) & (2 * np.count_nonzero(slots, axis=1) <= width)
+    fits = places + width <= lengths
     windows = {
         "doc_id": block["doc_id"].take(owners),
         "variant": block["variant"].take(owners),
@@ -119,10 +122,19 @@ def _sieve(keys: DataFrame, n_keys: int) -> Callable[[np.ndarray], np.ndarray]:
     return sift
 
 
+def _union(lists: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
+
+
 def _covered(place: Column, slots: Column) -> Column:
     """Aggregate windows to the different tokens of one item that they cover."""
+    return _union(F.sequence(place, place + F.size(slots) - 1))
+
+
+def _covered_words(place: Column, slots: Column) -> Column:
+    """Like ``_covered``, without the placeholders."""
     tokens = F.sequence(place, place + F.size(slots) - 1)
-    return F.array_distinct(F.flatten(F.collect_set(tokens)))
+    return _union(F.filter(tokens, lambda token: F.get(slots, token - place) == 0))
 
 
 def _with_leads(items: DataFrame, rule: Matching) -> DataFrame:
@@ -188,7 +200,8 @@ def find_contamination(
         .groupBy(*texts, F.col("place") - F.col("item_place"))
         .agg(
             _covered(F.col("item_place"), F.col("item_slots")).alias("covered"),
-            F.array_distinct(F.flatten(F.collect_set(fillings))).alias("fillings"),
+            _covered_words(F.col("item_place"), F.col("item_slots")).alias("words"),
+            _union(fillings).alias("fillings"),
         )
     )
 
@@ -197,14 +210,17 @@ def find_contamination(
     steady = F.filter(values, lambda value: F.size(F.array_remove(values, value)) == n_others)
     consistent = F.size(steady) >= rule.min_consistency * F.size(F.array_distinct(values))
     changed = F.exists("fillings", lambda filling: filling["item_slots"] != filling["slots"])
+    min_words = F.when(F.col("n_covered") == F.col("n_tokens"), 1).otherwise(rule.window / 2)
     found = (
         passages.where(consistent)
         .groupBy(*texts)
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_covered"),
+            F.size(_union("covered")).alias("n_covered"),
+            F.size(_union("words")).alias("n_words"),
             F.bool_or(changed).alias("reparameterised"),
         )
         .where(rule.is_enough(F.col("n_covered")))
+        .where(F.col("n_words") >= min_words)
         .select(*ids, F.expr("n_covered / n_tokens AS coverage"), "reparameterised")
     )
     return first_per_group(found, ids, [F.desc("coverage"), "reparameterised"])

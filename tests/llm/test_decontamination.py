@@ -40,6 +40,24 @@ def test_changed_values_are_caught_only_if_they_are_changed_consistently(spark):
     ]
 
 
+def test_questions_that_are_mostly_names_and_numbers_are_found_with_other_values(spark):
+    race = "{} runs {} {u} in {} minutes. " * 3 + "Who is fastest?"
+    sums = "Add {} {u}, {} {u}, {} {u} and {} {u}."
+    items = [
+        race.format("Alice", 3, 20, "Bob", 5, 40, "Carol", 4, 30, u="miles"),
+        sums.format(1, 2, 3, 4, u="kg"),
+    ]
+    passages = [
+        race.format("Dora", 7, 25, "Emil", 9, 55, "Femi", 8, 35, u="km"),
+        sums.format(9, 8, 7, 6, u="oz"),
+        "Add 9 oz, 8 kg, 7 lb and 6 g.",
+        "Add 9 oz, 8 oz, 7 oz and stir.",
+    ]
+    docs = documents_of(spark, [f"{prose(0, 40)} {passage} {prose(1, 40)}" for passage in passages])
+    found = find_contamination(docs, documents_of(spark, items, "item_id"))
+    assert rows_of(found) == [(0, 0, 1.0, True), (1, 1, 1.0, True)]
+
+
 def test_an_instruction_that_all_items_share_counts_only_beside_the_rest(spark, monkeypatch):
     instruction = "choose the best answer to the following question from those below"
     items = [f"{instruction} {prose(seed, 19)}" for seed in range(20)]
