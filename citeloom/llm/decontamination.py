@@ -38,7 +38,8 @@ _MAX_ITEMS_OF_RARE_WINDOW = 8
 class Matching:
     """When a document counts as holding an item.
 
-    Its passages must cover ``min_coverage`` of the item's tokens, or ``min_covered`` tokens. In a
+    Its passages must cover ``min_coverage`` of the item's tokens, or ``min_covered`` tokens, or an
+    unbroken run of ``min_run`` tokens that is no instruction or the like of many items. In a
     passage, ``min_consistency`` of the item's slot values must each have a single replacement. An
     item shorter than ``window`` must stand whole. One shorter than ``min_item_tokens`` proves
     nothing and is ignored.
@@ -52,6 +53,7 @@ class Matching:
     min_coverage: float = 0.5
     min_covered: int = 20
     min_consistency: float = 1.0
+    min_run: int = 13
 
     def is_enough(self, n_covered: Column) -> Column:
         """Tell whether that many of an item's ``n_tokens`` make a match."""
@@ -137,19 +139,25 @@ def _covered_words(place: Column, slots: Column) -> Column:
     return _union(F.filter(tokens, lambda token: F.get(slots, token - place) == 0))
 
 
+def _has_run(places: Column, length: int) -> Column:
+    """Tell whether different places in rising order hold ``length`` consecutive ones."""
+    spans = F.transform(places, lambda place, at: F.get(places, at + length - 1) - place + 1)
+    return F.array_contains(F.array_compact(spans), length)
+
+
 def _with_leads(items: DataFrame, rule: Matching) -> DataFrame:
-    """Mark the windows that can ``lead`` to a passage. Others only add to one that was found.
+    """Mark the windows that can ``lead`` to an item. Others only add to one that was found.
 
     Those are what many items share, such as an instruction, where it is too short to make a match
     by itself. Documents that hold it thus aren't paired with all those items.
     """
-    rare = (F.count("*") <= _MAX_ITEMS_OF_RARE_WINDOW).alias("rare")
+    rare = (F.count_distinct("item_variant") <= _MAX_ITEMS_OF_RARE_WINDOW).alias("rare")
     marked = lookup_join(items, items.groupBy("templated", "key").agg(rare), ["templated", "key"])
     common = marked.where("NOT rare").groupBy(*_ITEM_FORM)
     n_covered = F.size(_covered(F.col("item_place"), F.col("item_slots")))
     sufficient = common.agg(rule.is_enough(n_covered).alias("sufficient"))
     marked = marked.join(sufficient, _ITEM_FORM, "left")
-    return marked.select(*items.columns, F.expr("rare OR sufficient").alias("lead"))
+    return marked.select(*items.columns, "rare", F.expr("rare OR sufficient").alias("lead"))
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame:
@@ -169,13 +177,10 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: Matching) ->
     windows = materialize(windows.drop("n_tokens"))
     leads = windows.join(items.where("lead"), ["templated", "key"])
 
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
     holder = F.struct("doc_id", "variant").alias("holder")
-    passages = leads.select(holder, *_ITEM_FORM, shift)
-    others = lookup_join(passages.distinct(), items.where("NOT lead"), _ITEM_FORM)
-    others = others.withColumn("at", F.struct("holder", F.col("item_place") + F.col("shift")))
-    placed = windows.withColumn("at", F.struct(holder, "place"))
-    confirmed = placed.join(others, ["at", "templated", "key"])
+    pairs = leads.select(holder, *_ITEM_FORM).distinct()
+    others = lookup_join(pairs, items.where("NOT lead"), _ITEM_FORM)
+    confirmed = windows.select("*", holder).join(others, ["holder", "templated", "key"])
     return leads.union(confirmed.select(*leads.columns))
 
 
@@ -195,12 +200,14 @@ def find_contamination(
     named = benchmark.select(F.coalesce("item_id", F.xxhash64("text")).alias("item_id"), "text")
     fillings = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["item_slots"] != 0)
     ids, texts = ["doc_id", "item_id"], ["doc_id", "variant", *_ITEM_FORM]
+    rare_place = F.when(F.col("rare"), F.col("item_place"))
     passages = (
         _matching_windows(docs, named, rule)
         .groupBy(*texts, F.col("place") - F.col("item_place"))
         .agg(
             _covered(F.col("item_place"), F.col("item_slots")).alias("covered"),
             _covered_words(F.col("item_place"), F.col("item_slots")).alias("words"),
+            F.sort_array(_covered(rare_place, F.col("item_slots"))).alias("distinctive"),
             _union(fillings).alias("fillings"),
         )
     )
@@ -217,9 +224,10 @@ def find_contamination(
         .agg(
             F.size(_union("covered")).alias("n_covered"),
             F.size(_union("words")).alias("n_words"),
+            F.bool_or(_has_run(F.col("distinctive"), rule.min_run)).alias("has_run"),
             F.bool_or(changed).alias("reparameterised"),
         )
-        .where(rule.is_enough(F.col("n_covered")))
+        .where(rule.is_enough(F.col("n_covered")) | F.col("has_run"))
         .where(F.col("n_words") >= min_words)
         .select(*ids, F.expr("n_covered / n_tokens AS coverage"), "reparameterised")
     )

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from citeloom.llm import queries, selection
 from citeloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import documents_of, prose, read_rows
@@ -68,6 +70,24 @@ def test_an_instruction_that_all_items_share_counts_only_beside_the_rest(spark,
     assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(0,), (2,)]
 
 
+def test_thirteen_words_in_a_row_are_a_match_unless_many_items_share_them(spark):
+    instruction, words = prose(99, 15), prose(7, 45).split()
+    items = [f"{instruction} {prose(seed, 45)}" for seed in range(20)]
+    excerpts = [words[10:23], words[10:22], [*words[:8], "gap", *words[8:16]], [instruction]]
+    docs = documents_of(spark, list(map(" ".join, excerpts)))
+    found = find_contamination(docs, documents_of(spark, items, "item_id"))
+    assert rows_of(found) == [(0, 7, 13 / 60, False)]
+
+
+@pytest.mark.parametrize("n_items", [8, 20])
+def test_a_shared_instruction_counts_at_any_shift_however_many_items_have_it(spark, n_items):
+    instruction = "choose the best answer to the following question from those below"
+    items = [f"{instruction} {prose(seed, 29)}" for seed in range(n_items)]
+    docs = documents_of(spark, [f"{instruction} please {prose(7, 10)}"])
+    found = find_contamination(docs, documents_of(spark, items, "item_id"))
+    assert rows_of(found) == [(0, 7, 21 / 40, False)]
+
+
 def test_a_corpus_is_flagged_where_it_holds_an_item_and_nowhere_else(spark, corpus):
     def runs(text):
         words = re.findall(r"[^\W_]+", (text or "").lower())
