@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.llm.license_templates import COMMON_TEMPLATES, Template
-from citeloom.llm.selection import texts_of
+from citeloom.llm.selection import variants_of
 
 MAX_TEMPLATE_CHARACTERS = 500_000
 
@@ -105,6 +105,55 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
+def _located(matches: DataFrame, min_containment: float, shingle_words: int) -> DataFrame:
+    """One row per notice in a stretch, with its ``word_offset``, ``last_word`` and ``standing``.
+
+    Neighbouring notices of one family have most shingles in common, so a stretch is cut wherever
+    it goes back in the template. If no such run is a match by itself, the stretch stays whole, and
+    stands below any notice that is in order.
+    """
+
+    def hit(shingle: Column, place: Column) -> Column:
+        first = F.array_position("forwards", shingle)
+        last = F.size("backwards") + 1 - F.array_position("backwards", shingle)
+        return F.struct(place.alias("place"), first.alias("first"), last.alias("last"))
+
+    def is_border(at: Column) -> Column:
+        return F.coalesce(F.get("hits", at)["last"] <= F.get("hits", at - 1)["first"], F.lit(True))
+
+    def run_from(border: Column, number: Column) -> Column:
+        return F.slice("hits", border + 1, F.get("borders", number + 1) - border)
+
+    def share(run: Column) -> Column:
+        return F.array_size(F.array_distinct(run["first"])) / F.size("shingles")
+
+    run, in_order = F.col("run"), F.size("runs") > 0
+    runs = (
+        matches.withColumn("hits", F.filter(F.transform("stretch", hit), lambda h: h["first"] > 0))
+        .withColumn("borders", F.filter(F.sequence(F.lit(0), F.size("hits")), is_border))
+        .withColumn("runs", F.transform("borders", run_from))
+        .withColumn("runs", F.filter("runs", lambda run: share(run) >= min_containment))
+        .withColumn("run", F.explode(F.when(in_order, F.col("runs")).otherwise(F.array("hits"))))
+    )
+    return runs.withColumns(
+        {
+            "word_offset": (F.col("start") + F.array_min(run["place"])).cast("bigint"),
+            "last_word": F.col("start") + F.array_max(run["place"]) + shingle_words - 1,
+            "standing": F.struct(in_order, share(run)),
+        }
+    )
+
+
+def _unbeaten(located: DataFrame) -> DataFrame:
+    """The notices that share no word of their text with a better one of their family."""
+    places = ["word_offset", "last_word"]
+    notice = ["doc_id", "variant", "license", "family", "containment", "standing", *places]
+    words = located.select(*notice, F.explode(F.sequence(*places)).alias("word"))
+    best = F.max("standing").over(Window.partitionBy("doc_id", "variant", "family", "word"))
+    rivalled = words.withColumn("best", best).groupBy(*notice).agg(F.max("best").alias("best"))
+    return rivalled.where("standing = best")
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = COMMON_TEMPLATES,
@@ -115,9 +164,10 @@ def scan_licenses(
 
     One row per ``doc_id`` and ``license``, with its ``family``, its ``containment`` and its
     ``word_offset``. Containment is the exact share of a template's shingles within a stretch about
-    three times as long; the offset counts the words before the first of them. Of one family only
-    the licenses with the highest containment are listed, all of them if they tie, so that one
-    version's notice isn't taken for another's too.
+    three times as long; the offset counts the words before the notice. Where notices of one family
+    overlap, only the most complete ones count, all of them if they tie, so that one version's
+    notice isn't taken for another's too. A license that is stated several times is listed with its
+    best match, and of those the first.
 
     The templates, whose size is checked, are broadcast. Only the stretches around collisions are
     shuffled, by document, so a notice that most documents share is no hot key.
@@ -127,26 +177,24 @@ def scan_licenses(
     """
     known = _shingled(_template_table(docs.sparkSession, templates), settings.shingle_words)
     keys = _banded(known, 1, settings).select("key", "template", F.size("shingles").alias("reach"))
-    windows = _banded(_shingled(texts_of(docs), settings.shingle_words), settings.stride, settings)
+    shingled = _shingled(variants_of(docs), settings.shingle_words)
+    windows = _banded(shingled, settings.stride, settings)
     collisions = windows.join(F.broadcast(keys.distinct()), "key")
 
     place, reach = F.col("place"), F.col("reach")
     start = F.greatest(place - place % reach - reach, F.lit(0))
     stretch = F.slice("shingles", start + 1, 3 * reach + settings.window)
     stretches = collisions.select(
-        "doc_id", "template", start.alias("start"), stretch.alias("stretch")
+        "doc_id", "variant", "template", start.alias("start"), stretch.alias("stretch")
     ).distinct()
 
-    wanted = known.withColumn("shingles", F.array_distinct("shingles"))
-    shared = F.array_intersect("stretch", "shingles")
-    matches = stretches.join(F.broadcast(wanted), "template").select(
-        "doc_id",
-        "license",
-        "family",
-        (F.size(shared) / F.size("shingles")).alias("containment"),
-        (F.col("start") + F.array_position("stretch", F.get(shared, 0)) - 1).alias("word_offset"),
+    wanted = known.withColumns({"forwards": F.col("shingles"), "backwards": F.reverse("shingles")})
+    wanted = wanted.withColumn("shingles", F.array_distinct("shingles"))
+    containment = F.size(F.array_intersect("stretch", "shingles")) / F.size("shingles")
+    matches = stretches.join(F.broadcast(wanted), "template").withColumn("containment", containment)
+    verified = matches.where(F.col("containment") >= min_containment)
+    listed = _unbeaten(_located(verified, min_containment, settings.shingle_words))
+    return listed.groupBy("doc_id", "license", "family").agg(
+        F.max("containment").alias("containment"),
+        F.min_by("word_offset", F.struct(-F.col("containment"), "word_offset")).alias("word_offset"),
     )
-    standing = F.rank().over(Window.partitionBy("doc_id", "family").orderBy(F.desc("containment")))
-    best = matches.where(F.col("containment") >= min_containment).withColumn("standing", standing)
-    listed = best.where("standing = 1").groupBy("doc_id", "license", "family", "containment")
-    return listed.agg(F.min("word_offset").alias("word_offset"))

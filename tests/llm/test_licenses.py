@@ -50,6 +50,36 @@ def test_every_template_is_found_at_any_offset_also_with_a_word_changed(spark):
     assert whole <= {(row.doc_id, row.license, row.word_offset) for row in found}
 
 
+def test_licenses_of_one_family_compete_only_where_their_notices_overlap(spark):
+    notices = {template.license: template.text for template in reversed(COMMON_TEMPLATES)}
+    # The holder's name and the edit are made up for the test.
+    bsd = notices["BSD-3-Clause"].replace("the copyright holder", "Acme")
+    agpl = notices["AGPL-3.0"].replace("Affero General", "Affero Common")
+    rows = [
+        (0, f"{notices['BSD-2-Clause']} {prose(0, 500)} {bsd}"),
+        (1, f"{notices['BSD-2-Clause']} {bsd}"),
+        (2, f"{notices['GPL-3.0']} {agpl}"),
+        (3, f"{agpl} {notices['GPL-3.0']}"),
+        (4, notices["BSD-2-Clause"]),
+        (4, bsd),
+        (5, " ".join([notices["GPL-3.0"]] * 20)),
+    ]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert rows_of(found, "doc_id", "license", "word_offset") == [
+        (0, "BSD-2-Clause", 0),
+        (0, "BSD-3-Clause", 539),
+        (1, "BSD-2-Clause", 0),
+        (1, "BSD-3-Clause", 39),
+        (2, "AGPL-3.0", 30),
+        (2, "GPL-3.0", 0),
+        (3, "AGPL-3.0", 0),
+        (3, "GPL-3.0", 31),
+        (4, "BSD-2-Clause", 0),
+        (4, "BSD-3-Clause", 0),
+        (5, "GPL-3.0", 0),
+    ]
+
+
 def test_scattered_shingles_are_no_notice_and_repeats_count_once(spark):
     notice = "one two three four five six"
     scattered = f" {prose(0, 99)} ".join(map(" ".join, sorted(shingles(notice))))
