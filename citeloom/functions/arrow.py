@@ -1,7 +1,14 @@
-"""Running NumPy and Python code on Arrow batches inside Spark tasks."""
+"""Running NumPy and Python code on Arrow batches inside Spark tasks.
+
+Python objects and working arrays take many times the bytes of the rows that they come from, and a
+task has one worker for each of its Python steps. So batches are kept to a few megabytes, costly
+work takes a smaller slab of them at a time, and workers hand back the memory that they have freed.
+"""
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +21,29 @@ from pyspark.sql.types import DataType, StructType
 
 from citeloom.session import ship_package
 
+BATCH_BYTES = 8 << 20
+SLAB_BYTES = 1 << 20
+MAX_SLAB_ROWS = 2048
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_BYTES``, unless their size was chosen.
+
+    A batch is buffered several times outside the heap. The setting is read only when a result is
+    computed, so it has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "malloc_trim"):
+        allocator.malloc_trim(0)
+
 
 def apply_to_batches(
     function: Callable[..., pa.Array], result_type: str | DataType, *columns: Column | str
@@ -23,15 +53,32 @@ def apply_to_batches(
     The call is marked non-deterministic only so that the optimizer never copies it into a filter
     and does the work twice.
     """
-    ship_package(SparkSession.active())
+    spark = SparkSession.active()
+    ship_package(spark)
+    prefer_small_batches(spark)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        result = function(*arrays)
+        release_memory()
+        return result
 
     on_batch.__name__ = getattr(function, "__name__", "on_batch")
     return F.arrow_udf(on_batch, result_type).asNondeterministic()(*columns)
 
 
+def apply_to_slabs(
+    function: Callable[..., pa.Array], result_type: str | DataType, *columns: Column | str
+) -> Column:
+    """Like ``apply_to_batches``, but ``function`` gets one of a batch's ``slabs`` at a time."""
+
+    def on_batch(*arrays: pa.Array) -> pa.Array:
+        results = [function(*(array[rows] for array in arrays)) for rows in slabs(*arrays)]
+        return pa.concat_arrays(results) if results else function(*arrays)
+
+    on_batch.__name__ = getattr(function, "__name__", "on_batch")
+    return apply_to_batches(on_batch, result_type, *columns)
+
+
 def apply_to_values(function: Callable, result_type: str, *columns: Column | str) -> Column:
     """Call ``function`` with the Python values of each row; rows travel in Arrow batches."""
     spark_type = DataType.fromDDL(result_type)
@@ -41,7 +88,7 @@ def apply_to_values(function: Callable, result_type: str, *columns: Column | str
         return pa.array(list(map(function, *(array.to_pylist() for array in arrays))), arrow_type)
 
     on_batch.__name__ = getattr(function, "__name__", "on_batch")
-    return apply_to_batches(on_batch, spark_type, *columns)
+    return apply_to_slabs(on_batch, spark_type, *columns)
 
 
 def map_batches(
@@ -51,7 +98,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prefer_small_batches(rows.sparkSession)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    on_batches.__name__ = getattr(function, "__name__", "on_batches")
+    return rows.mapInArrow(on_batches, schema)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
@@ -75,3 +129,20 @@ def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListAr
 def slices(length: int, step: int) -> Iterator[slice]:
     """Cover ``range(length)`` with slices of at most ``step`` items, to bound working memory."""
     return (slice(start, start + step) for start in range(0, length, step))
+
+
+def _row_bytes(values: pa.Array) -> np.ndarray:
+    """The size of each text or file; values of other types count as equally large."""
+    if values.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
+        return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+    return np.full(len(values), values.nbytes // max(len(values), 1))
+
+
+def slabs(*columns: pa.Array) -> Iterator[slice]:
+    """Cover rows with slices of about ``SLAB_BYTES`` and at most ``MAX_SLAB_ROWS``.
+
+    A longer value is never cut: it ends its slice.
+    """
+    sizes = np.maximum(sum(map(_row_bytes, columns)), SLAB_BYTES // MAX_SLAB_ROWS)
+    starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // SLAB_BYTES, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])

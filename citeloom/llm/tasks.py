@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import ctypes
 import gc
-import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Generic, TypeVar
@@ -16,38 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-from citeloom.functions.arrow import apply_to_batches, map_batches
+from citeloom.functions.arrow import apply_to_batches, map_batches, release_memory
 from citeloom.llm.kernels.arrays import run_offsets, to_offsets
 from citeloom.session import ship_package
 
 BLOCK_BYTES = 1 << 20
 MAX_BLOCK_ROWS = 1 << 12
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 Columns = dict[str, Any]
 Loaded = TypeVar("Loaded")
 
 _loaded: dict[str, Any] = {}
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Lower the session's Arrow batches to a few blocks, unless their size was chosen.
-
-    A batch is buffered several times outside the heap. The setting is read only when a result is
-    computed, so it has to stay.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 8 * BLOCK_BYTES)
-
-
-def _release_memory() -> None:
-    """Hand freed memory back to the system. A reused worker would otherwise stay at its peak."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "malloc_trim"):
-        allocator.malloc_trim(0)
-
-
 def blocks(values: pa.Array, n_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cover strings with slices of about ``n_bytes``. A longer string is never cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
@@ -65,10 +44,8 @@ def map_columns(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(columns).select(arrow_schema.names).cast(arrow_schema)
-        _release_memory()
 
     typed.__name__ = function.__name__
-    _prefer_small_batches(rows.sparkSession)
     return map_batches(rows, typed, spark_schema)
 
 
@@ -95,12 +72,10 @@ def describe_texts(function: Callable[[pa.Array], Columns], fields: str, text: C
 
     def by_block(texts: pa.Array) -> pa.Array:
         described = [pa.record_batch(function(texts[block])) for block in blocks(texts)]
-        _release_memory()
         structs = (batch.to_struct_array().cast(arrow_type) for batch in described)
         return pa.concat_arrays([pa.array([], arrow_type), *structs])
 
     by_block.__name__ = function.__name__
-    _prefer_small_batches(SparkSession.active())
     return apply_to_batches(by_block, spark_type, text)
 
 
@@ -120,7 +95,7 @@ class PerWorker(Generic[Loaded]):
         if self._name not in _loaded:
             _loaded.clear()
             gc.collect()
-            _release_memory()
+            release_memory()
             build, parameters = self._recipe.value
             _loaded[self._name] = build(*parameters)
         return _loaded[self._name]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.arrow import apply_to_batches, slices, to_lists
+from citeloom.functions.arrow import apply_to_batches, slabs, slices, to_lists
 from citeloom.models.calls import RejectedRequest, Retries, describe
 from citeloom.models.embedders import Embedder
 
@@ -40,16 +40,21 @@ def _is_refusal(error: Exception, embedder: Embedder) -> bool:
 def _embed_batch(
     texts: pa.Array, embedder: Embedder, retries: Retries, keep: Kept | None
 ) -> pa.StructArray:
-    """Embed each different text of a batch once; a null text gives null."""
+    """Embed each different text of a batch once; a null text gives null.
+
+    Requests are bounded in bytes too, since an embedder's memory grows with the texts' length.
+    """
     encoded = texts.dictionary_encode()
-    values = encoded.dictionary.to_pylist()
+    values = encoded.dictionary
     vectors = np.zeros((len(values), embedder.dimension), np.float32)
     errors: list[str | None] = [None] * len(values)
-    requests = [range(len(values))[part] for part in slices(len(values), embedder.batch_size)]
+    runs = (range(slab.start, slab.stop) for slab in slabs(values))
+    requests = [run[part] for run in runs for part in slices(len(run), embedder.batch_size)]
     while requests:
         rows = requests.pop()
+        sent = values[rows.start : rows.stop].to_pylist()
         try:
-            vectors[rows] = retries.call(_checked_vectors, embedder, [values[row] for row in rows])
+            vectors[rows] = retries.call(_checked_vectors, embedder, sent)
         except Exception as error:
             reason, is_refusal = describe(error), _is_refusal(error, embedder)
             if is_refusal and len(rows) > 1:
