@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.arrow import apply_to_batches
+from citeloom.functions.arrow import apply_to_slabs
 from citeloom.functions.text import cited_labels, source_label
 from citeloom.models.calls import Retries, describe
 from citeloom.models.chat import MAX_REPLY_TOKENS, ChatModel
@@ -52,7 +52,7 @@ def generate(
 
     reply_type = ", ".join(f"{name} string" for name in _REPLY_FIELDS)
     skip = F.lit(False) if skip is None else skip
-    replied = prompts.withColumn("_reply", apply_to_batches(call_model, reply_type, "prompt", skip))
+    replied = prompts.withColumn("_reply", apply_to_slabs(call_model, reply_type, "prompt", skip))
     return replied.select(*prompts.drop("prompt").columns, "_reply.*")
 
 

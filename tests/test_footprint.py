@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from citeloom.evaluation import passages
 from citeloom.functions import arrow
 from citeloom.models import embedders
+from citeloom.models.chat import EchoModel
 from citeloom.models.tokenizers import WordTokenizer
 from citeloom.operators.chunking import ChunkRule
+from citeloom.operators.replies import generate
 from tests.support.comparing import rows_of
 
 N_TEXTS = 1600
@@ -74,3 +76,9 @@ def test_slabs_cover_every_row_and_cut_no_value():
     assert pa.concat_arrays(parts) == values
     assert len(parts[0]) == 2 and max(map(len, parts)) == arrow.MAX_SLAB_ROWS
     assert list(arrow.slabs(values[:0])) == []
+
+
+def test_answering_holds_few_prompts_at_a_time(texts, python_peak):
+    replies = generate(texts.toDF("qid", "prompt"), EchoModel(), max_tokens=1)
+    assert rows_of(replies, "qid", "error") == [(qid, None) for qid in range(N_TEXTS)]
+    assert python_peak() < MAX_PEAK_BYTES
