@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from citeloom.functions.arrow import prefer_small_batches
 from citeloom.session import ship_package
 from citeloom.sources.scratch import scratch_scope
 
@@ -28,6 +29,8 @@ def drain(
             handle(batch)
 
     ship_package(stream.sparkSession)
+    # A stream runs on a copy of the session's settings, taken when it starts.
+    prefer_small_batches(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.foreachBatch(handle_batch).start().awaitTermination()

@@ -13,6 +13,8 @@ from citeloom.models.chat import EchoModel
 from citeloom.models.tokenizers import WordTokenizer
 from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.replies import generate
+from citeloom.sources.datasets import follow_folder
+from citeloom.streaming.drain import drain
 from tests.support.comparing import rows_of
 
 N_TEXTS = 1600
@@ -82,3 +84,13 @@ def test_answering_holds_few_prompts_at_a_time(texts, python_peak):
     replies = generate(texts.toDF("qid", "prompt"), EchoModel(), max_tokens=1)
     assert rows_of(replies, "qid", "error") == [(qid, None) for qid in range(N_TEXTS)]
     assert python_peak() < MAX_PEAK_BYTES
+
+
+def test_a_stream_starts_with_small_batches(spark, tmp_path):
+    def note_size(batch):
+        sizes.append(batch.sparkSession.conf.get(BATCH_SETTING, None))
+
+    sizes, inbox = [], str(tmp_path / "inbox")
+    spark.range(1).write.parquet(inbox)
+    drain(follow_folder(spark.newSession(), inbox, "doc_chunks"), str(tmp_path / "done"), note_size)
+    assert sizes == [str(8 << 20)]
