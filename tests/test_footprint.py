@@ -13,6 +13,7 @@ from citeloom.models.chat import EchoModel
 from citeloom.models.tokenizers import WordTokenizer
 from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.replies import generate
+from citeloom.plans.knowledge_base import KnowledgeBase, Locations
 from citeloom.sources.datasets import follow_folder
 from citeloom.streaming.drain import drain
 from tests.support.comparing import rows_of
@@ -94,3 +95,21 @@ def test_a_stream_starts_with_small_batches(spark, tmp_path):
     spark.range(1).write.parquet(inbox)
     drain(follow_folder(spark.newSession(), inbox, "doc_chunks"), str(tmp_path / "done"), note_size)
     assert sizes == [str(8 << 20)]
+
+
+@pytest.fixture
+def base(spark, tmp_path):
+    return KnowledgeBase(spark, Locations.under(str(tmp_path / "base")), EMBEDDER, RULE)
+
+
+@pytest.fixture
+def files(texts):
+    described = ("timestamp(0) AS modification_time", "bigint(length(content)) AS length")
+    return texts.selectExpr("concat(id, '.txt') AS path", *described, "binary(content) AS content")
+
+
+def test_replacing_files_holds_few_of_them_at_a_time(base, files, python_peak):
+    base.raw.append(files.withColumn("content", F.lit(b"An old version.")))
+    assert base.replace_changed_files(files) == N_TEXTS
+    assert base.chunks.read().where("length(content) > 20000").count() == N_TEXTS
+    assert python_peak() < MAX_PEAK_BYTES
