@@ -113,3 +113,11 @@ def test_replacing_files_holds_few_of_them_at_a_time(base, files, python_peak):
     assert base.replace_changed_files(files) == N_TEXTS
     assert base.chunks.read().where("length(content) > 20000").count() == N_TEXTS
     assert python_peak() < MAX_PEAK_BYTES
+
+
+def test_indexing_a_folder_holds_few_files_at_a_time(base, tmp_path, python_peak):
+    (tmp_path / "folder").mkdir()
+    for number in range(320):
+        (tmp_path / "folder" / f"{number}.txt").write_text(str(number) + f" {'x' * 249}" * 400)
+    assert base.refresh(str(tmp_path / "folder"), "*.txt").table.read().count() == 320
+    assert python_peak() < MAX_PEAK_BYTES
