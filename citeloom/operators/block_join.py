@@ -18,7 +18,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import dataset
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +33,7 @@ Match = Callable[[pa.Table, pa.Table], pa.Table]
 
 _MAX_LISTED_CELLS = 10_000
 _MAX_BLOCKS_PER_REGION = 4
+_MAX_ROWS_PER_READ = 4096
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
 
 
@@ -132,26 +132,35 @@ def _visits_by_region(queries: DataFrame, limits: BlockLimits) -> tuple[DataFram
     return visits, np.flatnonzero(fills > _MAX_BLOCKS_PER_REGION).tolist()
 
 
+def _task_reader(
+    stored: DataFrame, number: str, max_rows: int
+) -> Callable[[Sequence[int]], Iterator[pa.Table]]:
+    """Let tasks read the rows of some cells or regions from a table that is stored in their order.
+
+    The reader takes their numbers, sorted, and finds their files in a list.
+    """
+    spans = stored.groupBy("_metadata.file_path").agg(F.min(number), F.max(number)).toArrow()
+    uris, lowest, highest = (column.to_numpy() for column in spans.columns)
+
+    def read(wanted: Sequence[int]) -> Iterator[pa.Table]:
+        for uri in uris[task_files.any_between(wanted, lowest, highest)]:
+            yield from task_files.read_rows(uri, number, wanted, min(max_rows, _MAX_ROWS_PER_READ))
+
+    return read
+
+
 def _match_where_stored(
     visits: DataFrame, candidates: DataFrame, match: Match, schema: StructType, limits: BlockLimits
 ) -> DataFrame:
-    """Let each task read the ``visits`` to its candidates' regions, by a list of their files."""
-    spans = visits.groupBy("_metadata.file_path").agg(F.min("region"), F.max("region")).toArrow()
-    uris, lowest, highest = (column.to_numpy() for column in spans.columns)
-
-    def visitors(region: int) -> Iterator[pa.RecordBatch]:
-        for uri in uris[(lowest <= region) & (region <= highest)]:
-            file_system, path = task_files.resolve(uri)
-            yield from dataset.dataset(path, filesystem=file_system).to_batches(
-                filter=pc.field("region") == region, batch_size=limits.query_rows, use_threads=False
-            )
+    """Let each task read the ``visits`` to its candidates' regions."""
+    visitors = _task_reader(visits, "region", limits.query_rows)
 
     def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for region in pc.unique(batch["region"]).to_pylist():
                 held = pa.table(batch).filter(pc.equal(batch["region"], region))
-                for asking in visitors(region):
-                    yield from match(pa.table(asking), held).to_batches()
+                for asking in visitors([region]):
+                    yield from match(asking, held).to_batches()
 
     return map_batches(candidates, match_batches, schema)
 

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from numpy.typing import ArrayLike
 from pyarrow import fs
 
 
@@ -44,3 +48,26 @@ def open_file(folder_uri: str, name: str) -> pa.NativeFile:
     if isinstance(file_system, fs.LocalFileSystem):
         return pa.memory_map(f"{folder}/{name}")
     return file_system.open_input_file(f"{folder}/{name}")
+
+
+def any_between(numbers: Sequence[int], lowest: ArrayLike, highest: ArrayLike) -> np.ndarray:
+    """Tell for each range, ends included, whether it holds one of the sorted ``numbers``."""
+    return np.searchsorted(numbers, lowest) < np.searchsorted(numbers, highest, side="right")
+
+
+def read_rows(uri: str, column: str, wanted: Sequence[int], max_rows: int) -> Iterator[pa.Table]:
+    """Yield the rows of a Parquet file whose ``column`` is one of the sorted numbers ``wanted``.
+
+    Row groups whose statistics rule that out are skipped. The others are decoded ``max_rows`` at a
+    time and never ahead, so a slow consumer doesn't pile them up.
+    """
+    file_system, path = resolve(uri)
+    with pq.ParquetFile(path, filesystem=file_system, pre_buffer=False) as file:
+        place = [leaf.path for leaf in file.schema].index(column)
+        for group in range(file.num_row_groups):
+            span = file.metadata.row_group(group).column(place).statistics
+            if span and span.has_min_max and not any_between(wanted, span.min, span.max):
+                continue
+            for batch in file.iter_batches(max_rows, [group], use_threads=False):
+                if len(rows := batch.filter(pc.is_in(batch[column], pa.array(wanted)))):
+                    yield pa.table(rows)

@@ -2,7 +2,9 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from citeloom.models.tokenizers import WordTokenizer
 from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.replies import generate
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations
+from citeloom.sources import task_files
 from citeloom.sources.datasets import follow_folder
 from citeloom.streaming.drain import drain
 from tests.support.comparing import rows_of
@@ -121,3 +124,14 @@ def test_indexing_a_folder_holds_few_files_at_a_time(base, tmp_path, python_peak
         (tmp_path / "folder" / f"{number}.txt").write_text(str(number) + f" {'x' * 249}" * 400)
     assert base.refresh(str(tmp_path / "folder"), "*.txt").table.read().count() == 320
     assert python_peak() < MAX_PEAK_BYTES
+
+
+def test_tasks_read_the_rows_they_want_without_reading_ahead(tmp_path):
+    vectors = arrow.to_lists(np.ones((40_000, 256), np.float32))
+    stored = pa.table({"embedding": vectors, "cell": np.arange(40_000, dtype=np.int32) // 1000})
+    pq.write_table(stored, tmp_path / "cells", row_group_size=15_000)
+    wanted, found, before = [3, 14, *range(30, 50)], [], pa.total_allocated_bytes()
+    for rows in task_files.read_rows((tmp_path / "cells").as_uri(), "cell", wanted, 500):
+        assert pa.total_allocated_bytes() - before < MAX_PEAK_BYTES
+        found += rows["cell"].to_pylist()
+    assert found == np.repeat(wanted[:12], 1000).tolist()
