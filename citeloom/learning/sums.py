@@ -14,6 +14,7 @@ from citeloom.functions.arrow import map_batches
 MAX_COLLECTED_BYTES = 64 << 20
 
 _BYTES_PER_TASK = 1 << 30
+_MAX_RUN_BYTES = 64 << 20
 _MAX_TASKS = 1 << 20
 _STRIP_VALUES = 1 << 15
 _STRIPS = "start bigint, numbers binary"
@@ -32,22 +33,39 @@ def _add_up_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"start": [start], "numbers": [total.tobytes()]})
 
 
+def _in_runs(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into batches of ``n_rows``, or of fewer if they are very long."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        while len(batch):
+            held.append(batch[: n_rows - sum(map(len, held))])
+            batch = batch[len(held[-1]) :]
+            if sum(map(len, held)) == n_rows or sum(part.nbytes for part in held) >= _MAX_RUN_BYTES:
+                run, held = pa.concat_batches(held), []
+                yield run
+    if held:
+        yield pa.concat_batches(held)
+
+
 def sum_over_rows(
     rows: DataFrame,
     shape: tuple[int, ...],
     add: Callable[[np.ndarray, pa.RecordBatch], None],
     max_collected_bytes: int = MAX_COLLECTED_BYTES,
+    batch_rows: int | None = None,
 ) -> np.ndarray:
     """Let ``add`` add each batch's share to a matrix of zeros, and return the grand total.
 
     Each task reads up to about a gigabyte and keeps one matrix. If together these exceed
     ``max_collected_bytes``, they are first added up strip by strip on the executors.
+
+    ``batch_rows`` is for an ``add`` whose rounding depends on where the batches end.
     """
     size = math.prod(shape)
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for batch in batches:
+        for batch in _in_runs(batches, batch_rows) if batch_rows else batches:
             add(total.reshape(shape), batch)
         for start in range(0, size, _STRIP_VALUES):
             if (strip := total[start : start + _STRIP_VALUES]).any():

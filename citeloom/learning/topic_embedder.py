@@ -26,6 +26,9 @@ from citeloom.sources.model_store import load_model, save_model
 UNRELATED_DISTANCE = 2.0
 
 _SLAB_TEXTS = 64
+_TEXTS_PER_LOOKUP = 16 * _SLAB_TEXTS
+# Slabs are multiplied in single precision, so the model depends on which texts share one.
+_TEXTS_PER_BATCH = 10_000
 
 
 def _shared_rows(listed: Sequence[str], n_rows: int) -> np.ndarray:
@@ -142,11 +145,12 @@ class TopicEmbedder:
         """Multiply the topics by the terms' co-occurrence matrix, and make them orthonormal."""
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            held, places = self._look_up(batch["content"].to_pylist())
-            for block, used in _weighted_blocks(held, places, self.weights):
-                total[used] += block.T @ (block @ self.topics[used])
+            for rows in slices(len(batch), _TEXTS_PER_LOOKUP):
+                held, places = self._look_up(batch["content"][rows].to_pylist())
+                for block, used in _weighted_blocks(held, places, self.weights):
+                    total[used] += block.T @ (block @ self.topics[used])
 
-        product = sum_over_rows(texts, self.topics.shape, add)
+        product = sum_over_rows(texts, self.topics.shape, add, batch_rows=_TEXTS_PER_BATCH)
         strengths, axes = np.linalg.eigh(product.T @ product)
         present = strengths > 1e-12 * strengths.max()
         return product @ (axes * present / np.sqrt(np.where(present, strengths, 1)))

@@ -8,12 +8,19 @@ of their unique key, so that no value, however frequent, makes a tile larger.
 If the candidates have a ``cell`` and the queries a list of ``cells``, a query meets only the tiles
 that hold its cells. Candidates that are stored in the order of their cells aren't moved even then:
 the queries are stored in that order too, and each task reads those that ask for its cells.
+
+That takes a copy of a query for each region of cells that it asks, and a larger index has more
+regions. Once the copies would outweigh the candidates, a search for each query's best pairs turns
+round: a task holds one block of queries, reads the cells that they ask for, and keeps the best.
+Each side is then stored once, so what is shuffled and written grows no faster than the input.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +41,8 @@ Match = Callable[[pa.Table, pa.Table], pa.Table]
 _MAX_LISTED_CELLS = 10_000
 _MAX_BLOCKS_PER_REGION = 4
 _MAX_ROWS_PER_READ = 4096
+# A query's copy is shuffled, sorted and stored, whereas a candidate's is only stored.
+_WRITES_PER_VISIT = 3
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
 
 
@@ -50,6 +59,21 @@ class BlockLimits:
     cells_per_region: int | None = None
 
 
+@dataclass(frozen=True)
+class Best:
+    """Says that only each query's first ``k`` pairs count, ascending by the columns ``order``."""
+
+    k: int
+    order: Sequence[str]
+
+    def among(self, parts: Sequence[pa.Table]) -> pa.Table:
+        """The pairs that count, from tables in which ``qid`` is a number."""
+        keys = [(name, "ascending") for name in ("qid", *self.order)]
+        pairs = pa.concat_tables(parts).combine_chunks().sort_by(keys)
+        qids = pairs["qid"].to_numpy()
+        return pairs.filter(np.arange(len(qids)) - np.searchsorted(qids, qids) < self.k)
+
+
 def block_join(
     queries: DataFrame,
     candidates: DataFrame,
@@ -57,11 +81,13 @@ def block_join(
     schema: StructType,
     candidate_key: Sequence[str],
     limits: BlockLimits = BlockLimits(),
+    best: Best | None = None,
 ) -> DataFrame:
     """Apply ``match`` so that every query meets every candidate of its cells exactly once.
 
     ``queries`` has a unique ``qid`` and is computed once. If the queries exceed one block, the
-    candidates are read twice, so they should then be stored.
+    candidates are read twice, so they should then be stored. Pairs that aren't among the ``best``
+    may be left out.
     """
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -71,7 +97,11 @@ def block_join(
             return arrow_schema.empty_table()
         return match(query_block, candidate_block).select(arrow_schema.names).cast(arrow_schema)
 
-    queries, size = observed(queries, n_blocks=_fill(queries, limits.query_rows, limits.n_bytes))
+    queries, size = observed(
+        queries,
+        n_blocks=_fill(queries, limits.query_rows, limits.n_bytes),
+        n_visits=f"sum(size({_regions(limits)}))" if limits.cells_per_region else "count(*)",
+    )
     queries = materialize(queries)
     if size.get["n_blocks"] <= 1:
         return _match_in_place(queries.toArrow(), candidates, match_blocks, schema)
@@ -84,6 +114,10 @@ def block_join(
     if limits.cells_per_region is None or not task_files.is_reachable(queries.inputFiles()[0]):
         return match_tiles(queries, candidates)
 
+    if best is not None and _WRITES_PER_VISIT * size.get["n_visits"] > candidates.count():
+        blocks = _in_blocks(queries, size.get["n_blocks"])
+        return _match_block_by_block(blocks, candidates, match, best, schema, limits)
+
     visits, hot = _visits_by_region(queries, limits)
     region = F.expr(f"cell DIV {limits.cells_per_region}")
     calm = candidates.withColumn("region", region).where(~F.col("region").isin(hot))
@@ -119,12 +153,17 @@ def _match_in_place(
     return map_batches(candidates, match_batches, schema)
 
 
+def _regions(limits: BlockLimits) -> str:
+    """SQL for the regions in which a query's ``cells`` lie."""
+    return f"array_distinct(transform(cells, c -> c DIV {limits.cells_per_region}))"
+
+
 def _visits_by_region(queries: DataFrame, limits: BlockLimits) -> tuple[DataFrame, list[int]]:
     """Store each query once for each ``region`` that it asks, in order; name the hot regions.
 
     Those have more queries than the few tasks that hold their candidates should match alone.
     """
-    regions = F.expr(f"array_distinct(transform(cells, c -> c DIV {limits.cells_per_region}))")
+    regions = F.expr(_regions(limits))
     visits = queries.withColumn("region", F.explode(regions)).repartitionByRange("region", "qid")
     with unless_set(queries.sparkSession, _SMALL_ROW_GROUPS):
         visits = materialize(visits.sortWithinPartitions("region"))
@@ -165,6 +204,46 @@ def _match_where_stored(
     return map_batches(candidates, match_batches, schema)
 
 
+def _in_blocks(queries: DataFrame, n_blocks: float) -> DataFrame:
+    """Cut the queries into blocks that ask for similar cells, equally many for each core."""
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * math.ceil(n_blocks / n_cores)
+    return queries.repartitionByRange(n_tasks, F.get("cells", 0), "qid")
+
+
+def _match_block_by_block(
+    blocks: DataFrame,
+    candidates: DataFrame,
+    match: Match,
+    best: Best,
+    schema: StructType,
+    limits: BlockLimits,
+) -> DataFrame:
+    """Let each partition of queries read the candidates of its cells, and return the ``best``."""
+    with unless_set(candidates.sparkSession, _SMALL_ROW_GROUPS):
+        members = _task_reader(materialize(candidates), "cell", limits.candidate_rows)
+    arrow_schema = to_arrow_schema(schema)
+
+    def with_qids(rows: pa.Table, qids: pa.Array | pa.ChunkedArray) -> pa.Table:
+        return rows.set_column(rows.column_names.index("qid"), "qid", qids)
+
+    def match_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        block = pa.Table.from_batches(chain([first], batches)).combine_chunks()
+        numbered, found = with_qids(block, pa.array(np.arange(len(block)))), []
+        for held in members(np.sort(pc.unique(pc.list_flatten(block["cells"])))):
+            found.append(match(numbered, held))
+            if sum(map(len, found)) > 2 * best.k * len(block):
+                found = [best.among(found)]
+        if found:
+            pairs = best.among(found)
+            pairs = with_qids(pairs, block["qid"].take(pairs["qid"]))
+            yield from pairs.select(arrow_schema.names).cast(arrow_schema).to_batches()
+
+    return map_batches(blocks, match_block, schema)
+
+
 def _fill_by(rows: DataFrame, number: str, max_rows: int, max_bytes: int) -> np.ndarray:
     """How many blocks the rows of each cell or region fill. N vectors have about √N cells."""
     fill = F.expr(_fill(rows, max_rows, max_bytes))

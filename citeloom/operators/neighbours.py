@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from citeloom.functions.arrow import apply_to_batches, to_matrix
 from citeloom.functions.pairs import Pairs, distance_slabs, kth_least_at_most, shortlist
 from citeloom.functions.vectors import DISTANCE_DECIMALS, fingerprint, unit_rows
-from citeloom.operators.block_join import BlockLimits, block_join
+from citeloom.operators.block_join import Best, BlockLimits, block_join
 from citeloom.operators.relational import fetch, first_per_group, lookup_join, top_per_group
 
 DEFAULT_HITS = 4
@@ -37,6 +37,7 @@ def _search(
     find: Callable[[pa.Table, pa.Table], Pairs],
     ties: Sequence[str],
     limits: BlockLimits,
+    best: Best | None = None,
 ) -> DataFrame:
     """Run ``find`` on blocks whose candidates are sorted by ``ties``, and name its pairs."""
     carried = vectors.drop("embedding", "cell").schema
@@ -49,7 +50,7 @@ def _search(
         found = found.append_column("qid", query_block["qid"].take(pairs.queries))
         return found.append_column("distance", pa.array(pairs.distances))
 
-    return block_join(queries, vectors, match, schema, ties, limits)
+    return block_join(queries, vectors, match, schema, ties, limits, best)
 
 
 def _ranked(found: DataFrame, k: int, ties: Sequence[str]) -> DataFrame:
@@ -90,7 +91,8 @@ def nearest(
             parts.append((rows[i], columns[j], distances[i, j]))
         return Pairs.join(parts).best(k)
 
-    return _ranked(_search(queries, vectors, find, ties, limits), k, ties)
+    found = _search(queries, vectors, find, ties, limits, Best(k, ["distance", *ties]))
+    return _ranked(found, k, ties)
 
 
 def within_distance(

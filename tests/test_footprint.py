@@ -6,13 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from citeloom.evaluation import passages
 from citeloom.functions import arrow
+from citeloom.learning.topic_embedder import TopicEmbedder
 from citeloom.models import embedders
 from citeloom.models.chat import EchoModel
 from citeloom.models.tokenizers import WordTokenizer
+from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.replies import generate
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations
@@ -135,3 +138,45 @@ def test_tasks_read_the_rows_they_want_without_reading_ahead(tmp_path):
         assert pa.total_allocated_bytes() - before < MAX_PEAK_BYTES
         found += rows["cell"].to_pylist()
     assert found == np.repeat(wanted[:12], 1000).tolist()
+
+
+@pytest.fixture
+def grid_points(spark):
+    """Vectors of small integers, among which many distances tie, from seven documents."""
+    points = np.random.default_rng(0).integers(1, 5, (1500, 6)).astype(np.float32)
+    rows = spark.createDataFrame(pa.table({"id": range(len(points)), "embedding": list(points)}))
+    return rows.withColumn("url", F.expr("string(id % 7)"))
+
+
+@pytest.fixture
+def written_rows(spark, monkeypatch):
+    """The number of rows in each table that is written on the way."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, location):
+        write(writer, location)
+        counts.append(spark.read.parquet(location).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return counts
+
+
+def test_very_many_questions_are_not_copied_for_each_region(grid_points, tmp_path, written_rows):
+    index = cell_index.CellIndex.build(grid_points, str(tmp_path), 6)
+    changed = "if(id % 2 = 0, NULL, reverse(embedding)) AS embedding"
+    index.update(grid_points.where("id < 200").selectExpr("id", changed))
+    queries = grid_points.withColumnRenamed("id", "qid")
+    hits = index.search(queries, limits=BlockLimits(query_rows=200, candidate_rows=100))
+    assert rows_of(hits) == rows_of(index.search(queries))
+    assert max(written_rows) <= 1500
+
+
+def test_smaller_batches_give_the_same_learned_embedder(spark):
+    def learned_name(batch_size):
+        session = spark.newSession()
+        session.conf.set(BATCH_SETTING, batch_size)
+        content = "concat_ws(' ', id % 7, id % 11, id % 31, id % 53) AS content"
+        chunks = session.range(1500, numPartitions=1).selectExpr(content)
+        return TopicEmbedder.fit(chunks, n_topics=4, passes=1).name
+
+    assert learned_name("1KB") == learned_name("64MB")
