@@ -21,6 +21,7 @@ from citeloom.operators.replies import generate
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations
 from citeloom.sources import task_files
 from citeloom.sources.datasets import follow_folder
+from citeloom.streaming.chunking import chunk_arrivals
 from citeloom.streaming.drain import drain
 from tests.support.comparing import rows_of
 
@@ -180,3 +181,11 @@ def test_smaller_batches_give_the_same_learned_embedder(spark):
         return TopicEmbedder.fit(chunks, n_topics=4, passes=1).name
 
     assert learned_name("1KB") == learned_name("64MB")
+
+
+def test_chunking_a_stream_holds_few_files_at_a_time(spark, base, files, tmp_path, python_peak):
+    files.write.parquet(str(tmp_path / "inbox"))
+    stream = follow_folder(spark, str(tmp_path / "inbox"), "raw_files")
+    chunk_arrivals(stream, base.chunks, base.failures, str(tmp_path / "done"), RULE)
+    assert base.chunks.read().count() == N_TEXTS
+    assert python_peak() < MAX_PEAK_BYTES
