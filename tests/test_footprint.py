@@ -17,6 +17,7 @@ from citeloom.models.chat import EchoModel
 from citeloom.models.tokenizers import WordTokenizer
 from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.chunking import ChunkRule
+from citeloom.operators.embedding import embed
 from citeloom.operators.replies import generate
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations
 from citeloom.sources import task_files
@@ -189,3 +190,11 @@ def test_chunking_a_stream_holds_few_files_at_a_time(spark, base, files, tmp_pat
     chunk_arrivals(stream, base.chunks, base.failures, str(tmp_path / "done"), RULE)
     assert base.chunks.read().count() == N_TEXTS
     assert python_peak() < MAX_PEAK_BYTES
+
+
+def test_embedding_holds_few_texts_at_a_time_and_gives_each_its_own_vector(texts, python_peak):
+    embedded = embed(texts, "content", EMBEDDER).toArrow()
+    vectors = EMBEDDER.embed(embedded["content"].to_pylist()).astype(np.float32)
+    expected = [vector.tolist() if vector.any() else None for vector in vectors]
+    assert embedded["embedding"].to_pylist() == expected
+    assert python_peak() < MAX_PEAK_BYTES
