@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from citeloom.evaluation import passages
 from citeloom.functions import arrow
+from citeloom.indexes import cell_index, text_index
 from citeloom.learning.topic_embedder import TopicEmbedder
 from citeloom.models import embedders
 from citeloom.models.chat import EchoModel
@@ -24,6 +25,7 @@ from citeloom.sources import task_files
 from citeloom.sources.datasets import follow_folder
 from citeloom.streaming.chunking import chunk_arrivals
 from citeloom.streaming.drain import drain
+from citeloom.streaming.index_sync import follow_changes
 from tests.support.comparing import rows_of
 
 N_TEXTS = 1600
@@ -198,3 +200,12 @@ def test_embedding_holds_few_texts_at_a_time_and_gives_each_its_own_vector(texts
     expected = [vector.tolist() if vector.any() else None for vector in vectors]
     assert embedded["embedding"].to_pylist() == expected
     assert python_peak() < MAX_PEAK_BYTES
+
+
+def test_following_changes_holds_few_texts_at_a_time(spark, texts, tmp_path, python_peak):
+    index = text_index.TextIndex.build(texts.limit(0), str(tmp_path / "index"), EMBEDDER)
+    feed = texts.selectExpr("*", "'insert' AS change_type", "1L AS commit_version")
+    feed.write.parquet(inbox := str(tmp_path / "inbox"))
+    follow_changes(index, follow_folder(spark, inbox, "chunk_changes"), str(tmp_path / "done"))
+    assert index.table.read().count() == N_TEXTS
+    assert python_peak() < MAX_PEAK_BYTES
