@@ -209,3 +209,13 @@ def test_following_changes_holds_few_texts_at_a_time(spark, texts, tmp_path, pyt
     follow_changes(index, follow_folder(spark, inbox, "chunk_changes"), str(tmp_path / "done"))
     assert index.table.read().count() == N_TEXTS
     assert python_peak() < MAX_PEAK_BYTES
+
+
+def test_a_resumed_build_with_refusals_holds_few_texts_at_a_time(texts, tmp_path, python_peak):
+    chunks = texts.withColumn("content", F.expr("concat(content, if(id % 700 = 9, ' more', ''))"))
+    embedder = embedders.LengthLimited(EMBEDDER, WordTokenizer(), 101)
+    by_halves = text_index.Pacing(chunks_per_commit=N_TEXTS // 2)
+    text_index.continue_build(chunks, str(tmp_path), embedder, pacing=by_halves, max_commits=1)
+    statuses = text_index.TextIndex.build(chunks, str(tmp_path), embedder).statuses()
+    assert rows_of(statuses.where("status = 'refused'"), "id") == [(9,), (709,), (1409,)]
+    assert python_peak() < MAX_PEAK_BYTES
