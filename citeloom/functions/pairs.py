@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from citeloom.functions.arrow import slices, to_matrix
 from citeloom.functions.vectors import distance_matrix
@@ -68,6 +69,15 @@ def _rows_by_cell(cells: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(rows[order], starts[1:])))
 
 
+def _visitors_by_cell(cells: pa.ChunkedArray, held: list[int]) -> dict[int, np.ndarray]:
+    """The rows that list each of the ``held`` cells. Their many other cells are never sorted."""
+    listed = pc.list_flatten(cells)
+    places = pc.indices_nonzero(pc.is_in(listed, pa.array(held, listed.type)))
+    ends = pc.list_value_length(cells).fill_null(0).to_numpy().cumsum(dtype=np.uint64)
+    rows = np.searchsorted(ends, places.to_numpy(), side="right")
+    return _rows_by_cell(listed.take(places).to_numpy(), rows)
+
+
 def distance_slabs(
     queries: pa.Table, candidates: pa.Table, decode: Callable = to_matrix
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -75,10 +85,9 @@ def distance_slabs(
     left, right = to_matrix(queries["embedding"], None), decode(candidates["embedding"])
     groups = [(np.arange(len(left)), np.arange(len(right)))]
     if "cells" in queries.column_names:
-        cells = queries["cells"].combine_chunks()
-        asking = _rows_by_cell(cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy())
         members = _rows_by_cell(candidates["cell"].to_numpy(), np.arange(len(right)))
-        groups = [(asking[cell], members[cell]) for cell in asking.keys() & members.keys()]
+        asking = _visitors_by_cell(queries["cells"], list(members))
+        groups = [(rows, members[cell]) for cell, rows in asking.items()]
     for query_rows, candidate_rows in groups:
         for columns in slices(len(candidate_rows), _SLAB_CANDIDATES):
             block = right[candidate_rows[columns]]

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.functions.arrow import apply_to_batches, to_lists, to_matrix
+from citeloom.functions.arrow import apply_to_slabs, to_lists, to_matrix
 from citeloom.functions.centres import CoarseLevel, closest
 from citeloom.sources import storage
 from citeloom.sources.model_store import load_model, save_model
@@ -118,7 +118,7 @@ class Centroids:
         ranked = rows.withColumn("_near", F.lit(None).cast(_NEAR))
         for first_cell, block in self.blocks():
             nearer = _nearer_cells(finder_for(first_cell, block), first_cell, n)
-            near = apply_to_batches(nearer, _NEAR, "_near", "embedding", *more)
+            near = apply_to_slabs(nearer, _NEAR, "_near", "embedding", *more)
             ranked = (materialize(ranked) if first_cell else ranked).withColumn("_near", near)
         return ranked.select(*rows.columns, "_near.*")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from citeloom.evaluation import passages
 from citeloom.functions import arrow
 from citeloom.indexes import cell_index, text_index
+from citeloom.learning.centroids import Centroids
 from citeloom.learning.topic_embedder import TopicEmbedder
 from citeloom.models import embedders
 from citeloom.models.chat import EchoModel
@@ -219,3 +220,13 @@ def test_a_resumed_build_with_refusals_holds_few_texts_at_a_time(texts, tmp_path
     statuses = text_index.TextIndex.build(chunks, str(tmp_path), embedder).statuses()
     assert rows_of(statuses.where("status = 'refused'"), "id") == [(9,), (709,), (1409,)]
     assert python_peak() < MAX_PEAK_BYTES
+
+
+def test_cells_are_ranked_for_few_vectors_at_a_time(spark):
+    def count_points(points):
+        return np.zeros((len(points), 1), int), np.full((len(points), 1), float(len(points)))
+
+    vectors = spark.range(6000, numPartitions=1).selectExpr("array_repeat(1F, 256) AS embedding")
+    ranked = Centroids(spark, [np.ones((1, 256))]).rank(vectors, 1, lambda *_: count_points)
+    counts = rows_of(ranked.selectExpr("distances[0] AS n_points"))
+    assert len(counts) == 6000 and max(counts) <= (1024,)
