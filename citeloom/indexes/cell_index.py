@@ -42,6 +42,12 @@ def _without_surplus_copies(entries: DataFrame, cells: list[int], k: int) -> Dat
     return entries.where(~chosen).unionByName(thinned)
 
 
+def _with_regions(limits: BlockLimits, cell_map: CellMap) -> BlockLimits:
+    """The limits for entries that are stored in the order of their cells."""
+    per_region = limits.candidate_rows // max(cell_map.mean_size, 1)
+    return replace(limits, cells_per_region=max(int(per_region), 1))
+
+
 class CellIndex:
     """A finished index of (``id``, ``embedding``) rows at ``location``."""
 
@@ -120,8 +126,7 @@ class CellIndex:
         """
         cell_map = self._cell_map()
         entries = _without_surplus_copies(self.entries(), cell_map.crowded_cells(), k)
-        per_region = limits.candidate_rows // max(cell_map.mean_size, 1)
-        limits = replace(limits, cells_per_region=max(int(per_region), 1))
+        limits = _with_regions(limits, cell_map)
         return once_per_distinct_query(
             queries.select("qid", "embedding"),
             lambda rows: nearest(cell_map.with_probes(rows, k, n_probe), entries, k, limits=limits),
@@ -167,6 +172,7 @@ def nearest_in_other_groups(
     dimension: int,
     k: int = DEFAULT_HITS,
     n_probe: int | None = None,
+    limits: BlockLimits = BlockLimits(),
 ) -> DataFrame:
     """For each vector, about the ``k`` nearest ones whose non-null ``group`` is another.
 
@@ -177,12 +183,14 @@ def nearest_in_other_groups(
     per_group = top_per_group(marked, ["copy", group], ["id"], k)
     with cached(top_per_group(per_group, ["copy"], ["id"], 2 * k).drop("copy", "rank")) as eligible:
         centroids = rough_centroids(eligible, dimension)
-        entries = materialize(centroids.assign(eligible, coarse=True))
+        entries = materialize(_in_cells(eligible, centroids))
     queries = vectors.select(F.col("id").alias("qid"), group, "embedding")
     cell_map = CellMap.of(entries, centroids, group)
+    limits = _with_regions(limits, cell_map)
 
     def search(asked: DataFrame) -> DataFrame:
-        return nearest(cell_map.with_probes(asked, k, n_probe), entries, k, differing_in=group)
+        probing = cell_map.with_probes(asked, k, n_probe)
+        return nearest(probing, entries, k, differing_in=group, limits=limits)
 
     hits = once_per_distinct_query(queries, search)
     return hits.selectExpr("qid AS id", "rank", "id AS related_id", "distance")

@@ -230,3 +230,16 @@ def test_cells_are_ranked_for_few_vectors_at_a_time(spark):
     ranked = Centroids(spark, [np.ones((1, 256))]).rank(vectors, 1, lambda *_: count_points)
     counts = rows_of(ranked.selectExpr("distances[0] AS n_points"))
     assert len(counts) == 6000 and max(counts) <= (1024,)
+
+
+def test_related_chunks_are_found_without_copying_them_into_tiles(grid_points, capsys):
+    limits = BlockLimits(query_rows=200, candidate_rows=100)
+    related = cell_index.nearest_in_other_groups(grid_points, "url", 6, n_probe=99, limits=limits)
+    related.explain()
+    assert "FlatMapCoGroups" not in capsys.readouterr().out
+
+    points, ids = arrow.to_matrix(grid_points.toArrow()["embedding"]), np.arange(1500)
+    distances = np.square(points[:, None] - points).sum(axis=2)
+    distances[ids[:, None] % 7 == ids % 7] = np.inf
+    expected = distances.argsort(axis=1, kind="stable")[:, :4].ravel().tolist()
+    assert [row[2] for row in rows_of(related, "id", "rank", "related_id")] == expected
