@@ -243,3 +243,10 @@ def test_related_chunks_are_found_without_copying_them_into_tiles(grid_points, c
     distances[ids[:, None] % 7 == ids % 7] = np.inf
     expected = distances.argsort(axis=1, kind="stable")[:, :4].ravel().tolist()
     assert [row[2] for row in rows_of(related, "id", "rank", "related_id")] == expected
+
+
+def test_chunking_the_raw_table_holds_few_files_at_a_time(base, files, python_peak):
+    base.raw.append(files)
+    base.update_chunks()
+    assert base.chunks.read().count() == N_TEXTS
+    assert python_peak() < MAX_PEAK_BYTES
