@@ -20,6 +20,7 @@ from citeloom.models.tokenizers import WordTokenizer
 from citeloom.operators.block_join import BlockLimits
 from citeloom.operators.chunking import ChunkRule
 from citeloom.operators.embedding import embed
+from citeloom.operators.extraction import extract_html_sections
 from citeloom.operators.replies import generate
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations
 from citeloom.sources import task_files
@@ -250,3 +251,9 @@ def test_chunking_the_raw_table_holds_few_files_at_a_time(base, files, python_pe
     base.update_chunks()
     assert base.chunks.read().count() == N_TEXTS
     assert python_peak() < MAX_PEAK_BYTES
+
+
+def test_extracting_sections_holds_few_pages_at_a_time(texts, python_peak):
+    pages = texts.selectExpr("content", "concat('<p>', content, '</p>') AS html")
+    assert extract_html_sections(pages).where("text = content").count() == N_TEXTS
+    assert python_peak() < MAX_PEAK_BYTES
