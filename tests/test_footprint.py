@@ -257,3 +257,11 @@ def test_extracting_sections_holds_few_pages_at_a_time(texts, python_peak):
     pages = texts.selectExpr("content", "concat('<p>', content, '</p>') AS html")
     assert extract_html_sections(pages).where("text = content").count() == N_TEXTS
     assert python_peak() < MAX_PEAK_BYTES
+
+
+def test_comparing_chunk_rules_holds_few_documents_at_a_time(texts, python_peak):
+    questions = texts.limit(1).selectExpr("id AS qid", "'0' AS question")
+    rules = [RULE, ChunkRule(RULE.tokenizer, 60, 0)]
+    scores = passages.compare_chunk_rules(questions, texts.toDF("doc_id", "text"), rules, EMBEDDER)
+    assert rows_of(scores, "chunk_size", "n_chunks") == [(60, 2 * N_TEXTS), (500, N_TEXTS)]
+    assert python_peak() < MAX_PEAK_BYTES
