@@ -10,6 +10,7 @@ from __future__ import annotations
 import ctypes
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from citeloom.session import ship_package
+from citeloom.session import ship_package, unless_set
 
 BATCH_BYTES = 8 << 20
 SLAB_BYTES = 1 << 20
 MAX_SLAB_ROWS = 2048
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
@@ -38,6 +40,14 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def short_batches(rows: DataFrame, max_rows: int) -> AbstractContextManager[None]:
+    """Compute ``rows`` in batches of ``max_rows`` within the block, unless a number was chosen.
+
+    A worker holds the results of a whole batch, and those can far outweigh what it was sent.
+    """
+    return unless_set(rows.sparkSession, {_BATCH_ROWS_SETTING: str(max_rows)})
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A reused worker would otherwise stay at its peak."""
     pa.default_memory_pool().release_unused()

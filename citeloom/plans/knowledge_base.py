@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.prompts import DEFAULT_TEMPLATE
+from citeloom.functions.arrow import short_batches
 from citeloom.indexes.cell_index import CellIndex
 from citeloom.indexes.text_index import TextIndex
 from citeloom.models.chat import MAX_REPLY_TOKENS, ChatModel
@@ -27,7 +28,7 @@ from citeloom.plans.answering import Assistant, Probes, Retriever, answer_table,
 from citeloom.sources.chunk_table import ChunkTable, FailureTable
 from citeloom.sources.files import FILES_PER_COMMIT, PDF_FILES, RawTable, load_new_files
 from citeloom.sources.scratch import materialize, materialize_and_count, scratch_scope
-from citeloom.streaming.chunking import chunk_new_files, store_replacements
+from citeloom.streaming.chunking import FILES_PER_ARROW_BATCH, chunk_new_files, store_replacements
 
 # Ids are arbitrary, so equal distances go by the chunks' places.
 _TIES = ("url", "chunk_no", "id")
@@ -113,7 +114,8 @@ class KnowledgeBase:
         self.update_chunks()
         changed = materialize(changed)
         versions = changed.select("path", "content", "content_md5")
-        parsed = materialize(chunk_files(versions, self.rule, self.parsers))
+        with short_batches(versions, FILES_PER_ARROW_BATCH):
+            parsed = materialize(chunk_files(versions, self.rule, self.parsers))
         self.failures.record(parsed)
         unreadable = parsed.where(F.isnotnull("error")).selectExpr("url AS path")
         n_replaced = self.raw.merge(changed.join(F.broadcast(unreadable), "path", "left_anti"))

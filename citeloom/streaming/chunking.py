@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.arrow import short_batches
 from citeloom.operators.chunking import ChunkRule, chunk_files
 from citeloom.operators.relational import lookup_join, spread
 from citeloom.parsers import Parsers
@@ -16,6 +17,9 @@ from citeloom.streaming.drain import drain
 # A batch commits about ten minutes of parsing, which is all that a stopped job loses.
 BATCH_BYTES_PER_CORE = 2 << 30
 
+# Files are often compressed, so their bytes don't bound the text that a worker gets from them.
+FILES_PER_ARROW_BATCH = 128
+
 
 def chunk_new_files(
     raw: RawTable,
@@ -87,7 +91,8 @@ def _store_versions(
         n_failed="count(error)",
         n_chunks="count(content)",
     )
-    parsed = chunks.with_new_ids(parsed)
+    with short_batches(parsed, FILES_PER_ARROW_BATCH):
+        parsed = chunks.with_new_ids(parsed)
     if seen.get["n_failed"]:
         failures.record(parsed)
     if seen.get["n_chunks"]:
