@@ -8,6 +8,7 @@ from citeloom.functions import arrow
 from citeloom.models import embedders, tokenizers
 from citeloom.operators.chunking import ChunkRule
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations
+from tests.support.comparing import rows_of
 
 N_ROWS = 4000
 MAX_RESULT_BYTES = 2 << 20
@@ -66,3 +67,14 @@ def test_short_batches_respect_a_chosen_length_and_leave_no_trace(spark, chosen)
     with arrow.short_batches(session.range(1), 5):
         assert session.conf.get(ROWS_SETTING) == (chosen or "5")
     assert session.conf.get(ROWS_SETTING, None) == chosen
+
+
+def test_files_for_named_tables_are_unpacked_a_few_at_a_time(spark, base, files, largest_result):
+    base.name_tables("packed_files", "unpacked_chunks")
+    base.raw.append(files)
+    base.update_chunks()
+    joined = "packed_files JOIN unpacked_chunks c ON path = url"
+    assert rows_of(spark.sql(f"SELECT sum(length(c.content)) FROM {joined}")) == [(5000 * N_ROWS,)]
+    assert largest_result() < MAX_RESULT_BYTES
+    for name in ("packed_files", "unpacked_chunks"):
+        spark.sql(f"DROP VIEW {name}")
