@@ -79,10 +79,14 @@ def _visitors_by_cell(cells: pa.ChunkedArray, held: list[int]) -> dict[int, np.n
 
 
 def distance_slabs(
-    queries: pa.Table, candidates: pa.Table, decode: Callable = to_matrix
+    queries: pa.Table, candidates: pa.Table, decode: Callable | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield query rows, candidate rows and their distance matrix, for all rows that must meet."""
-    left, right = to_matrix(queries["embedding"], None), decode(candidates["embedding"])
+    """Yield query rows, candidate rows and their distance matrix, for all rows that must meet.
+
+    Plain vectors are read where they lie, and widened to double precision a slab at a time.
+    """
+    left, stored = to_matrix(queries["embedding"], None), candidates["embedding"]
+    right = decode(stored) if decode else to_matrix(stored, None)
     groups = [(np.arange(len(left)), np.arange(len(right)))]
     if "cells" in queries.column_names:
         members = _rows_by_cell(candidates["cell"].to_numpy(), np.arange(len(right)))
@@ -90,7 +94,7 @@ def distance_slabs(
         groups = [(rows, members[cell]) for cell, rows in asking.items()]
     for query_rows, candidate_rows in groups:
         for columns in slices(len(candidate_rows), _SLAB_CANDIDATES):
-            block = right[candidate_rows[columns]]
+            block = right[candidate_rows[columns]].astype(np.float64, copy=False)
             for rows in slices(len(query_rows), _SLAB_QUERIES):
                 distances = distance_matrix(left[query_rows[rows]].astype(np.float64), block)
                 yield query_rows[rows], candidate_rows[columns], distances

@@ -68,7 +68,7 @@ def nearest(
     k: int = DEFAULT_HITS,
     ties: Sequence[str] = ("id",),
     differing_in: str | None = None,
-    decode: Callable[[pa.ChunkedArray], np.ndarray] = to_matrix,
+    decode: Callable[[pa.ChunkedArray], np.ndarray] | None = None,
     limits: BlockLimits = BlockLimits(),
 ) -> DataFrame:
     """The ``k`` nearest vectors of each query, with ``rank`` and ``distance``.

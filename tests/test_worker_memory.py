@@ -1,10 +1,14 @@
 """What a Python worker holds besides the batch it was sent. All rows are made up for the tests."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from citeloom.functions import arrow
+from citeloom.functions.pairs import distance_slabs
 from citeloom.models import embedders, tokenizers
 from citeloom.operators.chunking import ChunkRule
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations
@@ -78,3 +82,18 @@ def test_files_for_named_tables_are_unpacked_a_few_at_a_time(spark, base, files,
     assert largest_result() < MAX_RESULT_BYTES
     for name in ("packed_files", "unpacked_chunks"):
         spark.sql(f"DROP VIEW {name}")
+
+
+@pytest.fixture
+def traced_peak():
+    """The most bytes of Python objects and NumPy arrays that the test itself has held."""
+    tracemalloc.start()
+    yield lambda: tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+
+def test_searched_vectors_are_widened_a_few_at_a_time(traced_peak):
+    vectors = pa.table({"embedding": arrow.to_lists(np.ones((30_000, 256), np.float32))})
+    query = pa.table({"embedding": arrow.to_lists(np.zeros((1, 256), np.float32))})
+    assert sum((found == 256).sum() for _, _, found in distance_slabs(query, vectors)) == 30_000
+    assert traced_peak() < 1.5 * vectors.nbytes
