@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import groupby
 
 import ahocorasick
@@ -11,8 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from citeloom.functions.arrow import apply_to_values
+from citeloom.functions.arrow import apply_to_slabs, apply_to_values
 from citeloom.models.embedders import Embedder
 from citeloom.operators.block_join import BlockLimits, block_join
 from citeloom.operators.chunking import CHUNK_LIST, ChunkRule, chunk_texts, explode_chunks
@@ -113,9 +114,23 @@ def _cut_by_every_rule(text: str | None, rules: Sequence[ChunkRule]) -> list[lis
 
 
 def _chunks_per_rule(documents: DataFrame, rules: Sequence[ChunkRule]) -> DataFrame:
-    """The chunks of all rules, from one pass; ``cell`` is the number of the rule."""
-    cuts = apply_to_values(partial(_cut_by_every_rule, rules=rules), f"array<{CHUNK_LIST}>", "text")
-    return explode_chunks(documents.select("doc_id", F.posexplode(cuts).alias("cell", "chunks")))
+    """The chunks of all rules, from one pass; ``cell`` is the number of the rule.
+
+    A document is sent once per rule, so a batch gives about its own size in chunks however many
+    rules there are. Copies that follow each other still share their sentences.
+    """
+    chunk_list = DataType.fromDDL(CHUNK_LIST)
+    arrow_type = to_arrow_type(chunk_list)
+
+    def cut_copies(texts: pa.Array, cells: pa.Array) -> pa.Array:
+        cuts = []
+        for text, copies in groupby(zip(texts.to_pylist(), cells.to_pylist()), lambda row: row[0]):
+            cuts += _cut_by_every_rule(text, [rules[cell] for _, cell in copies])
+        return pa.array(cuts, arrow_type)
+
+    copies = documents.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(rules) - 1))))
+    chunks = apply_to_slabs(cut_copies, chunk_list, "text", "cell")
+    return explode_chunks(copies.select("doc_id", "cell", chunks.alias("chunks")))
 
 
 def _sizes_per_rule(documents: DataFrame, rules: Sequence[ChunkRule]) -> DataFrame:

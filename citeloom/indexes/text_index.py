@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citeloom.functions.arrow import SLAB_BYTES, short_batches
 from citeloom.functions.vectors import vector_check
 from citeloom.models.calls import Retries
 from citeloom.models.embedders import Embedder
@@ -55,6 +56,11 @@ def _index_table(spark: SparkSession, location: str, embedder: Embedder) -> Stor
     return table
 
 
+def _texts_per_batch(embedder: Embedder) -> int:
+    """As many texts as give one slab of vectors, but at least one full request."""
+    return max(embedder.batch_size, SLAB_BYTES // (4 * embedder.dimension))
+
+
 def count_unique_ids(rows: DataFrame) -> int:
     """Count the rows, and raise unless each has an ``id`` of its own."""
     offender = F.when(F.isnull("id") | (F.col("count") > 1), F.struct("count", "id"))
@@ -94,7 +100,8 @@ def continue_build(
         for n_commits, (due, is_last) in enumerate(parts, 1):
             digested = due.withColumn("content_md5", F.md5("content"))
             embedded = embed(digested, "content", embedder, pacing.retries, keep="refusals")
-            table.append(embedded, **facts | {"finished": is_last})
+            with short_batches(embedded, _texts_per_batch(embedder)):
+                table.append(embedded, **facts | {"finished": is_last})
             if n_commits == max_commits:
                 return is_last
     return True
@@ -185,14 +192,16 @@ class TextIndex:
                 rows = self._embedded(due.where("NOT is_same"))
                 if n_same:
                     rows = rows.unionByName(self._with_stored_vectors(due.where("is_same")))
-                n_changed += self.table.merge(rows, **reached if is_last else {})
+                with short_batches(rows, _texts_per_batch(self.embedder)):
+                    n_changed += self.table.merge(rows, **reached if is_last else {})
         return n_changed
 
     def retry_refused(self) -> int:
         """Send the refused chunks to the embedder again, and return how many it now took."""
         refused = self.table.read().where(F.isnotnull("error"))
         tried = embed(refused, "content", self.embedder, self.pacing.retries, keep="refusals")
-        return self.table.merge(tried.where(F.isnull("error")))
+        with short_batches(tried, _texts_per_batch(self.embedder)):
+            return self.table.merge(tried.where(F.isnull("error")))
 
     def search(
         self, questions: DataFrame, k: int = DEFAULT_HITS, ties: Sequence[str] = ("id",)

@@ -7,6 +7,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +44,18 @@ def _embed_batch(
     """Embed each different text of a batch once; a null text gives null.
 
     Requests are bounded in bytes too, since an embedder's memory grows with the texts' length.
+    Vectors go straight to their place in the result, so that they are held only once.
     """
-    encoded = texts.dictionary_encode()
-    values = encoded.dictionary
-    vectors = np.zeros((len(values), embedder.dimension), np.float32)
-    errors: list[str | None] = [None] * len(values)
-    runs = (range(slab.start, slab.stop) for slab in slabs(values))
+    first_rows = pc.index_in(texts, texts).to_numpy()
+    is_copy = first_rows != np.arange(len(texts))
+    is_due = ~is_copy & texts.is_valid().to_numpy(zero_copy_only=False)
+    vectors = np.zeros((len(texts), embedder.dimension), np.float32)
+    errors = np.full(len(texts), None, object)
+    runs = (slab.start + np.flatnonzero(is_due[slab]) for slab in slabs(texts))
     requests = [run[part] for run in runs for part in slices(len(run), embedder.batch_size)]
     while requests:
         rows = requests.pop()
-        sent = values[rows.start : rows.stop].to_pylist()
+        sent = texts.take(rows).to_pylist()
         try:
             vectors[rows] = retries.call(_checked_vectors, embedder, sent)
         except Exception as error:
@@ -61,11 +64,13 @@ def _embed_batch(
                 # One text can spoil a request; halving finds it and saves the others.
                 requests += [rows[: len(rows) // 2], rows[len(rows) // 2 :]]
             elif keep == "errors" or (keep and is_refusal):
-                errors[rows.start : rows.stop] = [reason] * len(rows)
+                errors[rows] = reason
             else:
                 raise
+    for row in np.flatnonzero(is_copy):
+        vectors[row], errors[row] = vectors[first_rows[row]], errors[first_rows[row]]
     columns = [to_lists(vectors, missing=~vectors.any(axis=1)), pa.array(errors, pa.string())]
-    return pa.StructArray.from_arrays(columns, ["embedding", "error"]).take(encoded.indices)
+    return pa.StructArray.from_arrays(columns, ["embedding", "error"])
 
 
 def embed(

@@ -7,11 +7,18 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from citeloom.evaluation.passages import compare_chunk_rules
 from citeloom.functions import arrow
 from citeloom.functions.pairs import distance_slabs
+from citeloom.indexes import text_index
 from citeloom.models import embedders, tokenizers
+from citeloom.models.calls import Retries
 from citeloom.operators.chunking import ChunkRule
+from citeloom.operators.embedding import _embed_batch
 from citeloom.plans.knowledge_base import KnowledgeBase, Locations
+from citeloom.sources.datasets import follow_folder
+from citeloom.streaming.chunking import chunk_arrivals
+from citeloom.streaming.index_sync import follow_changes
 from tests.support.comparing import rows_of
 
 N_ROWS = 4000
@@ -97,3 +104,58 @@ def test_searched_vectors_are_widened_a_few_at_a_time(traced_peak):
     query = pa.table({"embedding": arrow.to_lists(np.zeros((1, 256), np.float32))})
     assert sum((found == 256).sum() for _, _, found in distance_slabs(query, vectors)) == 30_000
     assert traced_peak() < 1.5 * vectors.nbytes
+
+
+def test_arriving_files_are_unpacked_a_few_at_a_time(spark, base, files, tmp_path, largest_result):
+    files.write.parquet(inbox := str(tmp_path / "inbox"))
+    stream = follow_folder(spark, inbox, "raw_files")
+    chunk_arrivals(stream, base.chunks, base.failures, str(tmp_path / "done"), RULE, base.parsers)
+    assert base.chunks.read().where("length(content) = 5000").count() == N_ROWS
+    assert largest_result() < MAX_RESULT_BYTES
+
+
+def test_a_batch_holds_its_vectors_once_also_for_repeated_and_refused_texts(traced_peak):
+    values = [*map(str, range(N_ROWS)), None, "7", "too long", "", "too long", None]
+    embedder = embedders.LengthLimited(WIDE_EMBEDDER, RULE.tokenizer, 1)
+    before = pa.total_allocated_bytes()
+    embedded = _embed_batch(pa.array(values), embedder, Retries(), "refusals")
+    assert traced_peak() + pa.total_allocated_bytes() - before < 1.5 * embedded.nbytes
+
+    vectors, errors = (column.to_pylist() for column in embedded[N_ROWS:].flatten())
+    assert vectors == [None, WIDE_EMBEDDER.embed(["7"])[0].tolist(), None, None, None, None]
+    assert [error is not None for error in errors] == [False, False, True, False, True, False]
+
+
+def test_following_changes_holds_few_vectors_at_a_time(spark, texts, tmp_path, largest_result):
+    index = text_index.TextIndex.build(texts.limit(0), str(tmp_path / "index"), WIDE_EMBEDDER)
+    feed = texts.selectExpr("*", "'insert' AS change_type", "1L AS commit_version")
+    feed.write.parquet(inbox := str(tmp_path / "inbox"))
+    follow_changes(index, follow_folder(spark, inbox, "chunk_changes"), str(tmp_path / "done"))
+    assert index.entries().count() == N_ROWS
+    assert largest_result() < MAX_RESULT_BYTES
+
+
+def test_a_resumed_build_holds_few_vectors_at_a_time(texts, tmp_path, largest_result):
+    by_halves = text_index.Pacing(chunks_per_commit=N_ROWS // 2)
+    text_index.continue_build(texts, str(tmp_path), WIDE_EMBEDDER, pacing=by_halves, max_commits=1)
+    index = text_index.TextIndex.build(texts, str(tmp_path), WIDE_EMBEDDER)
+    assert index.entries().count() == N_ROWS
+    assert largest_result() < MAX_RESULT_BYTES
+
+
+def test_the_raw_table_is_unpacked_a_few_files_at_a_time(base, files, largest_result):
+    base.raw.append(files)
+    base.update_chunks()
+    assert base.chunks.read().where("length(content) = 5000").count() == N_ROWS
+    assert largest_result() < MAX_RESULT_BYTES
+
+
+def test_more_chunk_rules_do_not_make_larger_results(texts, largest_result):
+    documents = texts.selectExpr("id AS doc_id", "concat(repeat(content, 200), ' end') AS text")
+    questions = documents.limit(1).toDF("qid", "question")
+    rules = [ChunkRule(RULE.tokenizer, size, 0) for size in range(1, 6)]
+    scores = compare_chunk_rules(questions, documents, rules, embedders.HashingEmbedder(16))
+    expected = [(1, 2 * N_ROWS), *((size, N_ROWS) for size in range(2, 6))]
+    found = rows_of(scores, "chunk_size", "n_chunks", "hit_rate")
+    assert found == [(*counts, 1.0) for counts in expected]
+    assert largest_result() < 1.25 * arrow.BATCH_BYTES
