chunk_size_sweep: read the documents twice instead of four times

Symptom: Comparing chunk settings scanned the whole corpus four times and cut every text twice.
Evidence: On 0.51 GB it read 1,031,440 rows for 256,410 documents; one scan cut the texts again only to count chunks (37 task seconds), and another fetched texts only to confirm matches that the first scan had already seen.
Fix: Keep what the first two scans learn: list each passage's source documents as they are found, and count the chunks on their way into the search, recounting only if Spark repeats a partition or finds no hits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 912 -> 888 s, shuffle 4.29 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.94 GB, longest task 53 -> 57 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4137 -> 4068 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 23.53 -> 11.78 GB, longest task 81 -> 89 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 1 GB of input CPU 387 -> 419 s, shuffle 0.78 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from citeloom.functions.arrow import apply_to_slabs, apply_to_values
 from citeloom.models.embedders import Embedder
@@ -20,7 +21,7 @@ from citeloom.operators.chunking import CHUNK_LIST, ChunkRule, chunk_texts, expl
 from citeloom.operators.embedding import embed_questions, embed_searchable
 from citeloom.operators.neighbours import DEFAULT_HITS, nearest
 from citeloom.operators.relational import fetch
-from citeloom.sources.scratch import materialize_and_count
+from citeloom.sources.scratch import materialize, materialize_and_count, tallied
 
 _CHUNK_KEY = ("doc_id", "chunk_no")
 
@@ -39,29 +40,52 @@ def search_documents(
 
 
 def _contained_in_block(questions: pa.Table, documents: pa.Table) -> pa.Table:
-    passages = set(questions["question"].to_pylist()) - {""}
-    found = {""}
+    passages = set(questions["question"].to_pylist())
+    doc_ids, sources = documents["doc_id"].to_pylist(), defaultdict(list)
+    if "" in passages:
+        passages.remove("")
+        sources[""] = doc_ids
     if passages:
-        automaton = ahocorasick.Automaton()
+        automaton, copies = ahocorasick.Automaton(), defaultdict(list)
         for passage in passages:
             automaton.add_word(passage, passage)
         automaton.make_automaton()
-        for text in pc.unique(documents["text"]).to_pylist():
-            found.update(passage for _, passage in automaton.iter(text))
-    return questions.filter(pc.is_in(questions["question"], pa.array(found)))
+        for doc_id, text in zip(doc_ids, documents["text"]):
+            copies[text.as_py()].append(doc_id)
+        for text, ids in copies.items():
+            for passage in {passage for _, passage in automaton.iter(text)}:
+                sources[passage] += ids
+    found = questions.filter(pc.is_in(questions["question"], pa.array(sources.keys(), pa.string())))
+    # Only the first of equal questions takes the list, so a popular one doesn't multiply it.
+    lists = [sources.pop(passage, []) for passage in found["question"].to_pylist()]
+    return found.append_column("doc_ids", pa.array(lists, pa.list_(documents["doc_id"].type)))
 
 
 def quoted_questions(
-    questions: DataFrame, documents: DataFrame, limits: BlockLimits = BlockLimits()
+    questions: DataFrame,
+    documents: DataFrame,
+    limits: BlockLimits = BlockLimits(),
+    with_sources: bool = False,
 ) -> DataFrame:
     """The questions whose whole text occurs in some document, which is then a true source.
 
     Each document is read once for a whole block of questions (Aho and Corasick, 1975).
+    ``with_sources`` gives a row for each block of documents that holds the question, with the
+    ``doc_ids`` of its true sources there. Equal questions share them: one row lists them for all.
     """
     passages = questions.select("qid", "question").dropna()
     texts = documents.select("doc_id", "text").dropna()
-    found = block_join(passages, texts, _contained_in_block, passages.schema, ["doc_id"], limits)
-    return found.distinct()
+    doc_ids = StructField("doc_ids", ArrayType(texts.schema["doc_id"].dataType))
+    schema = StructType([*passages.schema, doc_ids]) if with_sources else passages.schema
+    found = block_join(passages, texts, _contained_in_block, schema, ["doc_id"], limits)
+    return found if with_sources else found.distinct()
+
+
+def _quotations(questions: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass: the quoted questions, and the documents cut down to the texts they quote."""
+    found = materialize(quoted_questions(questions, documents, with_sources=True))
+    excerpts = found.selectExpr("explode(doc_ids) AS doc_id", "question AS text")
+    return found.select("qid", "question").distinct(), excerpts
 
 
 def _from_true_source(hits: DataFrame, questions: DataFrame, documents: DataFrame) -> DataFrame:
@@ -133,8 +157,19 @@ def _chunks_per_rule(documents: DataFrame, rules: Sequence[ChunkRule]) -> DataFr
     return explode_chunks(copies.select("doc_id", "cell", chunks.alias("chunks")))
 
 
-def _sizes_per_rule(documents: DataFrame, rules: Sequence[ChunkRule]) -> DataFrame:
-    """Count each rule's chunks and tokens. Cutting again is cheaper than storing every cut."""
+def _sum_per_rule(amount: str, rules: Sequence[ChunkRule]) -> str:
+    """A SQL aggregate for the list of the sums of ``amount`` over each rule's chunks."""
+    sums = (f"sum(if(cell = {cell}, {amount}, 0))" for cell in range(len(rules)))
+    return f"array({', '.join(sums)})"
+
+
+def _sizes_per_rule(
+    documents: DataFrame, rules: Sequence[ChunkRule], counted: dict | None
+) -> DataFrame:
+    """Each rule's chunks and tokens. The texts are cut again only if they weren't ``counted``."""
+    if counted is not None:
+        sizes = pa.table({"cell": range(len(rules)), **counted})
+        return documents.sparkSession.createDataFrame(sizes)
 
     def measure_cuts(text: str | None) -> list[list[int]]:
         return [[n_tokens for _, n_tokens in cut] for cut in _cut_by_every_rule(text, rules)]
@@ -157,10 +192,16 @@ def compare_chunk_rules(
 ) -> DataFrame:
     """Per rule: the chunks and tokens that it would index, and its ``hit_rate`` at ``k``.
 
-    All rules are searched in one join, in which each rule's chunks form one cell.
+    All rules are searched in one join, in which each rule's chunks form one cell. The chunks are
+    counted on their way into it, since they are too many to store.
     """
-    chunks = _chunks_per_rule(documents, rules)
-    quoted, n_questions = materialize_and_count(quoted_questions(questions, documents))
+    chunks, tally = tallied(
+        _chunks_per_rule(documents, rules),
+        n_chunks=_sum_per_rule("1", rules),
+        total_tokens=_sum_per_rule("n_tokens", rules),
+    )
+    quoted, excerpts = _quotations(questions, documents)
+    quoted, n_questions = materialize_and_count(quoted)
     trials = (
         embed_questions(quoted, embedder)
         .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(rules) - 1))))
@@ -168,7 +209,7 @@ def compare_chunk_rules(
     )
     candidates = embed_searchable(chunks, "content", embedder).drop("content", "n_tokens")
     hits = nearest(trials, candidates, k, ties=_CHUNK_KEY).select("qid.*", "doc_id")
-    true_hits = _from_true_source(hits, quoted, documents)
+    true_hits = _from_true_source(hits, quoted, excerpts)
     found = true_hits.groupBy("cell").agg(F.count_distinct("qid").alias("n_found"))
 
     settings = pa.Table.from_pylist(
@@ -176,7 +217,7 @@ def compare_chunk_rules(
     )
     return (
         documents.sparkSession.createDataFrame(settings)
-        .join(_sizes_per_rule(documents, rules), "cell", "left")
+        .join(_sizes_per_rule(documents, rules, tally()), "cell", "left")
         .join(found, "cell", "left")
         .select(
             F.col("size").cast("int").alias("chunk_size"),

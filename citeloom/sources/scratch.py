@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,28 @@ def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, *named), observation
 
 
+def tallied(rows: DataFrame, **measures: str) -> tuple[DataFrame, Callable[[], dict | None]]:
+    """Like ``observed``, for rows that go on through a shuffle before anything is written.
+
+    There Spark counts a partition twice if it computes it twice, and loses the counts if the
+    shuffle proves empty. After the write, the function gives the exact measures, or else None.
+    """
+    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    opened = F.when(F.monotonically_increasing_id() == first_id, F.spark_partition_id())
+    marked = rows.withColumn("_opened", opened)
+    marked, seen = observed(marked, _partitions="collect_list(_opened)", **measures)
+
+    def tally() -> dict | None:
+        try:
+            values = seen.get
+        except Py4JJavaError:
+            return None
+        partitions = values.pop("_partitions", None)
+        return values if partitions and len(partitions) == len(set(partitions)) else None
+
+    return marked.drop("_opened"), tally
+
+
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also return the number of rows."""
     rows, seen = observed(rows, n_rows="count(*)")
