@@ -14,7 +14,10 @@ from citeloom.models.tokenizers import Tokenizer
 from citeloom.operators.chunking import token_count
 from citeloom.operators.neighbours import DEFAULT_HITS
 from citeloom.operators.relational import by_key, lookup_join, shuffle_width, spread, top_per_group
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, observed
+
+# Picked chunks are written, read and shuffled, whereas the whole table is only read and shuffled.
+_MAX_PICKED_SHARE = 2 / 3
 
 
 def scored_hits(logged: DataFrame) -> DataFrame:
@@ -112,6 +115,25 @@ def _within_budget(hits: DataFrame, budget: int) -> DataFrame:
     )
 
 
+def _texts_and_costs(
+    hits: DataFrame, n_hit_chunks: int, chunks: DataFrame, tokenizer: Tokenizer
+) -> tuple[DataFrame, DataFrame]:
+    """A table with at least the chunks that are hit, and the ``cost`` of each ``id`` in it.
+
+    If most chunks are hit, all are measured where they lie, since picking would shuffle every text
+    to spare only a few. Otherwise they are picked once, and the rest is not read again.
+    """
+    # Broken UTF-8 in a chunk that no question needs must not fail the job.
+    cost = token_count(F.make_valid_utf8("content"), tokenizer).alias("cost")
+    shared = spread(chunks, "id")
+    if n_hit_chunks > _MAX_PICKED_SHARE * chunks.count():
+        return chunks, materialize(shared.select("id", cost))
+    wanted = shared.join(hits.select("id").distinct(), "id", "left_semi")
+    needed = with_chunks(hits, chunks).drop(*hits.columns).columns
+    picked = materialize(wanted.select("id", *needed, cost))
+    return picked, picked.select("id", "cost")
+
+
 def fit_to_budget(
     questions: DataFrame, hits: DataFrame, chunks: DataFrame, tokenizer: Tokenizer, budget: int
 ) -> DataFrame:
@@ -120,11 +142,11 @@ def fit_to_budget(
     ``hits`` are all valid hits; a chunk is measured once, however often it is hit. Adds
     ``context``, ``n_kept``, ``n_dropped`` and ``n_tokens``.
     """
+    hits, seen = observed(hits, n_chunks="approx_count_distinct(id)")
     hits = materialize(hits)
-    wanted = spread(chunks, "id").join(hits.select("id").distinct(), "id", "left_semi")
-    costs = materialize(wanted.select("id", token_count("content", tokenizer).alias("cost")))
+    texts, costs = _texts_and_costs(hits, seen.get["n_chunks"], chunks, tokenizer)
     kept = _within_budget(hits.join(costs, "id"), budget)
-    contexts = _contexts(with_chunks(kept, chunks), F.sum("cost").alias("n_tokens"))
+    contexts = _contexts(with_chunks(kept, texts), F.sum("cost").alias("n_tokens"))
     return (
         questions.join(hits.groupBy("qid").count(), "qid", "left")
         .join(contexts, "qid", "left")

@@ -11,7 +11,8 @@ from pyspark.errors import PythonException
 from citeloom.functions.prompts import DEFAULT_TEMPLATE, fill_template
 from citeloom.models.calls import Endpoint
 from citeloom.models.chat import ServedChatModel
-from citeloom.operators.hits import build_context
+from citeloom.models.tokenizers import WordTokenizer
+from citeloom.operators.hits import build_context, fit_to_budget, valid_hits
 from citeloom.operators.replies import logged_answers
 from citeloom.plans.answering import Assistant, adopt_logged_answers, answer_table, logged_retriever
 from citeloom.plans.inference import embed_once, generate_once
@@ -67,6 +68,27 @@ def test_hits_are_kept_until_the_first_that_does_not_fit_the_budget(spark, data_
     assert rows_of(answers.fit_context_to_budget(spark, data_dir)) == expected
 
 
+@pytest.mark.parametrize("n_unasked", [0, 40])
+def test_budgets_with_null_empty_repeated_and_broken_rows(spark, n_unasked):
+    rows = [(1, "a", 0, "one two"), (2, None, None, ""), (3, "c", 0, None), (5, "e", 0, "x " * 9)]
+    rows += [(4, "d", 1, "twice")] * 2 + [(key, "f", 0, "w") for key in range(10, 20 + n_unasked)]
+    # A made-up chunk of broken UTF-8 that is nobody's hit.
+    broken = spark.sql("SELECT 6L, 'g', 0, string(X'FF')")
+    chunks = spark.createDataFrame([*rows, (None, "h", 0, "lost")], CHUNK_SCHEMA).union(broken)
+    found = [(1, 1, 0.1), (1, 1, 0.1), (1, 2, 0.1), (1, 3, 0.0), (1, 5, 0.2), (1, 10, 0.3)]
+    found += [(2, 4, 0.5), (3, 1, None), (3, None, 0.1), (3, 99, 0.1), (4, 5, 0.1), (4, 2, 0.2)]
+    found += [(None, key, 0.1) for key in range(10, 20)]
+    valid = valid_hits(spark.createDataFrame(found, SCHEMAS["search_hits"]), chunks)
+    questions = spark.createDataFrame([(None,), (1,), (2,), (3,), (4,)], "qid bigint")
+    assert rows_of(fit_to_budget(questions, valid, chunks, WordTokenizer(), 4)) == [
+        (None, "", 0, 0, 0),
+        (1, "[a-0] one two\n\n[unknown-0] ", 2, 2, 2),
+        (2, "\n\n".join(["[d-1] twice"] * 8), 8, -6, 8),
+        (3, "", 0, 0, 0),
+        (4, "", 0, 2, 0),
+    ]
+
+
 def test_every_question_gets_a_capped_reply_or_an_error(spark, data_dir):
     expected = []
     for qid, question in sorted(question_texts(data_dir).items()):

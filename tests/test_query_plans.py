@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from citeloom.models.tokenizers import WordTokenizer
 from citeloom.operators import keywords
 from citeloom.operators.changes import diff_documents
-from citeloom.operators.hits import top_hits
+from citeloom.operators.hits import fit_to_budget, top_hits, valid_hits
 from citeloom.operators.relational import fetch, lookup_join, spread
 from citeloom.plans.answering import logged_retriever
 from citeloom.queries import answers, changes, chunks, documents, indexing, quality, search
@@ -171,6 +172,28 @@ def test_logged_hits_are_cut_to_the_best_before_they_meet_the_questions(cluster_
     assert re.search("LeftSemi.*WindowGroupLimit.*Partial", stored_plans[-1], re.DOTALL)
 
 
+def fitted_contexts(logged, table):
+    questions = logged.select("qid").distinct()
+    return fit_to_budget(questions, valid_hits(logged, table), table, WordTokenizer(), 3)
+
+
+def test_when_most_chunks_are_hit_they_are_measured_without_a_shuffle(cluster_like, planned_writes):
+    table = materialize(chunk_table(cluster_like))
+    fitted_contexts(table.selectExpr("id DIV 9 AS qid", "id", "0.5D AS distance"), table)
+    (measuring,) = (plan for plan in planned_writes if "count_tokens" in plan)
+    assert "Exchange" not in measuring
+
+
+def test_when_few_chunks_are_hit_the_rest_is_neither_measured_nor_read_again(
+    cluster_like, planned_writes
+):
+    table = materialize(chunk_table(cluster_like))
+    contexts = fitted_contexts(hits_with_a_hot_chunk(cluster_like).where("qid < 900"), table)
+    (measuring,) = (plan for plan in planned_writes if "count_tokens" in plan)
+    assert re.search("count_tokens.*LeftSemi", measuring, re.DOTALL)
+    assert not set(contexts.inputFiles()) & set(table.inputFiles())
+
+
 def test_a_very_long_staged_document_is_shared_among_tasks(cluster_like, stored_plans):
     table = chunk_table(cluster_like).withColumn("url", F.expr("if(id % 3 = 0, 'long', url)"))
     diff_documents(table, table)
