@@ -18,6 +18,9 @@ from citeloom.sources.scratch import materialize, observed
 
 # Picked chunks are written, read and shuffled, whereas the whole table is only read and shuffled.
 _MAX_PICKED_SHARE = 2 / 3
+# A window holds this many rows of a group before it needs a spillable buffer.
+_MAX_UNSALTED_HITS = 4096
+_MAX_LISTED_QUESTIONS = 1000
 
 
 def scored_hits(logged: DataFrame) -> DataFrame:
@@ -97,18 +100,31 @@ def widen_hits(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
-def _within_budget(hits: DataFrame, budget: int) -> DataFrame:
+def _is_crowded(counts: DataFrame) -> Column:
+    """True for the questions with a very high ``count``; for all if those are too many to list."""
+    crowded = counts.where(F.col("count") > _MAX_UNSALTED_HITS).dropna()
+    qids = [row["qid"] for row in crowded.take(_MAX_LISTED_QUESTIONS + 1)]
+    return F.col("qid").isin(qids) if len(qids) <= _MAX_LISTED_QUESTIONS else F.lit(True)
+
+
+def _within_budget(hits: DataFrame, budget: int, is_crowded: Column) -> DataFrame:
     """Rank each question's hits, and keep them for as long as their ``cost`` fits the budget.
 
-    One question may have very many hits. They are salted, and each salt first drops the hits that
+    A crowded question has very many hits. They are salted, and each salt first drops the hits that
     its own better ones already push over the budget, so that few reach the question's window.
     """
     salt = F.pmod(F.xxhash64("id"), F.lit(shuffle_width(hits)))
     in_salt = Window.partitionBy("qid", salt).orderBy("distance", "id")
     in_question = Window.partitionBy("qid").orderBy("distance", "id")
-    return (
-        hits.withColumn("before", F.sum("cost").over(in_salt) - F.col("cost"))
+    thinned = (
+        hits.where(is_crowded)
+        .withColumn("before", F.sum("cost").over(in_salt) - F.col("cost"))
         .where(F.col("before") <= budget)
+        .drop("before")
+    )
+    return (
+        hits.where(~is_crowded)
+        .union(thinned)
         .withColumn("total", F.sum("cost").over(in_question))
         .withColumn("rank", F.row_number().over(in_question))
         .where(F.col("total") <= budget)
@@ -145,10 +161,11 @@ def fit_to_budget(
     hits, seen = observed(hits, n_chunks="approx_count_distinct(id)")
     hits = materialize(hits)
     texts, costs = _texts_and_costs(hits, seen.get["n_chunks"], chunks, tokenizer)
-    kept = _within_budget(hits.join(costs, "id"), budget)
+    counts = materialize(hits.groupBy("qid").count())
+    kept = _within_budget(hits.join(costs, "id"), budget, _is_crowded(counts))
     contexts = _contexts(with_chunks(kept, texts), F.sum("cost").alias("n_tokens"))
     return (
-        questions.join(hits.groupBy("qid").count(), "qid", "left")
+        questions.join(counts, "qid", "left")
         .join(contexts, "qid", "left")
         .fillna({"context": "", "count": 0, "n_hits": 0, "n_tokens": 0})
         .select(

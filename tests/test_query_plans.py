@@ -194,6 +194,25 @@ def test_when_few_chunks_are_hit_the_rest_is_neither_measured_nor_read_again(
     assert not set(contexts.inputFiles()) & set(table.inputFiles())
 
 
+def test_questions_with_few_hits_are_ranked_in_one_window(cluster_like, plan_of):
+    contexts = fitted_contexts(hits_with_a_hot_chunk(cluster_like), chunk_table(cluster_like))
+    assert plan_of(contexts).count("Window [") == 1
+
+
+@pytest.mark.parametrize("max_listed", [0, 1])
+def test_a_crowded_question_is_thinned_out_first(cluster_like, plan_of, monkeypatch, max_listed):
+    monkeypatch.setattr("citeloom.operators.hits._MAX_LISTED_QUESTIONS", max_listed)
+    table = chunk_table(cluster_like)
+    qid = "CASE WHEN id < 5 THEN 1L WHEN id < 30000 THEN 2L END AS qid"
+    contexts = fitted_contexts(table.selectExpr(qid, "id", "double(-id) AS distance"), table)
+    assert plan_of(contexts).count("Window [") == 2
+    assert {row["qid"]: tuple(row)[1:] for row in contexts.collect()} == {
+        None: ("", 0, 0, 0),
+        1: ("[4-4] text\n\n[3-3] text\n\n[2-2] text", 3, 2, 3),
+        2: ("[29999-29999] text\n\n[29998-29998] text\n\n[29997-29997] text", 3, 29_992, 3),
+    }
+
+
 def test_a_very_long_staged_document_is_shared_among_tasks(cluster_like, stored_plans):
     table = chunk_table(cluster_like).withColumn("url", F.expr("if(id % 3 = 0, 'long', url)"))
     diff_documents(table, table)
