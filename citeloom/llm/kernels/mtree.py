op2_exact_top_k: open each M-tree page once for all its queries

Symptom: The exact top-k search took 1,476 CPU seconds per GB in the better of two runs, two thirds of it in Python.
Evidence: The tree search stage took 16 task seconds. Every query opened pages on its own, so both vectors were copied for each pair before an integer product, and every product was turned into a distance.
Fix: Keep one best-first queue of pages and score a page against all queries that still need it with one matrix product, in doubles where that is exact and in integers otherwise. Radii, parent distances and floors still prune.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 219 -> 200 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3113 -> 581 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 252 -> 24 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 198 -> 198 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -6,6 +6,7 @@ al., 2014), and queries get a zero there. The Euclidean distance then falls as t
 
 from __future__ import annotations
 
+import heapq
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ PAGE_ENTRIES = 32
 
 # Bounds are widened by this share of the vectors' lengths, so that rounding never prunes a hit.
 _SLACK = 1e-6
+# If two lengths multiply to less, doubles hold every partial sum of the inner product exactly.
+_EXACT_IN_DOUBLES = 2.0**52
 
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
@@ -44,6 +47,12 @@ class Hits(NamedTuple):
     n_computed: int
 
 
+def _best_of(objects: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each row to its ``k`` highest scores; ties go to the lower object, and -1 comes last."""
+    top = np.lexsort((objects, -scores, objects < 0))[:, :k]
+    return np.take_along_axis(objects, top, axis=1), np.take_along_axis(scores, top, axis=1)
+
+
 class MTree(NamedTuple):
     """Vectors, and pages of entries with one matrix row per page. The root is the last page.
 
@@ -86,55 +95,59 @@ class MTree(NamedTuple):
     ) -> Hits:
         """Each query's ``k`` highest products but for its ``barred`` object; ties to the lower one.
 
-        All queries advance together, each opening its own most promising page. An entry is passed
-        over without computing its distance if the triangle inequality rules it out by its stored
-        distance to the parent. A query ends when no page can hold anything as near as its hits.
+        The most promising page is opened next, once for all queries that it may hold a hit for, so
+        that one matrix product serves them all. The triangle inequality first rules out pairs by
+        the stored distances to the parent; queries and entries left without a pair are passed over.
 
         Products below a query's floor, which it has reached elsewhere, may be left out.
         """
         own, longest = _squared_lengths(queries), _squared_lengths(self.vectors).max()
         slack = _SLACK * (np.sqrt(own) + np.sqrt(longest))
+        if np.sqrt(own.max(initial=0) * longest) < _EXACT_IN_DOUBLES:
+            queries = queries.astype(np.float64)
 
         def distance(asking: np.ndarray, products: np.ndarray) -> np.ndarray:
             return np.sqrt(np.maximum(own[asking] + longest - 2.0 * products, 0))
 
         best = np.full((len(queries), k), -1)
         scores = np.zeros(best.shape, self.vectors.dtype)
-        active, n_computed = np.arange(len(queries)), 0
-        horizon = np.minimum(distance(active, floors) + slack, np.finfo(np.float64).max)
-        queued = np.full((len(queries), len(self.objects)), np.inf)
-        queued[:, -1] = 0
-        to_router = np.full(queued.shape, np.nan)
-        while True:
-            pages = queued[active].argmin(axis=1)
-            promising = queued[active, pages] <= horizon[active]
-            active, pages = active[promising], pages[promising]
-            if len(active) == 0:
-                return Hits(best, scores, n_computed)
-            queued[active, pages] = np.inf
-
-            objects, children, radii = self.objects[pages], self.children[pages], self.radii[pages]
-            gaps = np.abs(to_router[active, pages, None] - self.parent_distances[pages])
-            viable = (objects >= 0) & ~(gaps - radii > horizon[active, None])
-            asked = np.repeat(queries[active], viable.sum(axis=1), axis=0)
-            products = np.zeros(objects.shape, scores.dtype)
-            products[viable] = np.einsum("ij,ij->i", asked, self.vectors[objects[viable]])
-            distances = distance(active[:, None], products)
-            n_computed += len(asked)
-
-            routes = viable & (children >= 0)
-            opened = active[routes.nonzero()[0]], children[routes]
-            to_router[opened] = distances[routes]
-            queued[opened] = distances[routes] - radii[routes]
-
-            near = viable & ~routes & (distances <= horizon[active, None])
-            near &= objects != barred[active, None]
+        floors = np.full(len(queries), floors, np.float64)
+        asking, n_computed = np.arange(len(queries)), 0
+        horizon = distance(asking, floors) + slack
+        # Each page waits with its lowest bound, its radius, its queries and their distances to it.
+        queue = [(0.0, len(self.objects) - 1, np.inf, asking, np.full(len(queries), np.nan))]
+        while queue:
+            _, page, radius, asking, to_router = heapq.heappop(queue)
+            within = ~(to_router - radius > horizon[asking])
+            asking, to_router = asking[within], to_router[within]
+            gaps = np.abs(to_router[:, None] - self.parent_distances[page]) - self.radii[page]
+            viable = (self.objects[page] >= 0) & ~(gaps > horizon[asking, None])
+            asking, entries = asking[viable.any(axis=1)], viable.any(axis=0)
+            if len(asking) == 0:
+                continue
+
+            objects, children = self.objects[page, entries], self.children[page, entries]
+            products = queries[asking] @ self.vectors[objects].astype(queries.dtype).T
+            n_computed += products.size
+
+            if children[0] >= 0:
+                radii, to_routers = self.radii[page, entries], distance(asking, products.T)
+                for child, radius, to_router in zip(children, radii, to_routers):
+                    within = to_router - radius <= horizon[asking]
+                    if within.any():
+                        waiting = child, radius, asking[within], to_router[within]
+                        heapq.heappush(queue, (to_router[within].min() - radius, *waiting))
+                continue
+
+            near = (products >= floors[asking, None]) & (objects != barred[asking, None])
             gaining = near.any(axis=1)
-            rows = active[gaining]
-            merged = np.hstack([best[rows], np.where(near, objects, -1)[gaining]])
-            merged_scores = np.hstack([scores[rows], products[gaining]])
-            top = np.lexsort((merged, -merged_scores, merged < 0))[:, :k]
-            best[rows] = np.take_along_axis(merged, top, axis=1)
-            scores[rows] = np.take_along_axis(merged_scores, top, axis=1)
+            rows = asking[gaining]
+            best[rows], scores[rows] = _best_of(
+                np.hstack([best[rows], np.where(near[gaining], objects, -1)]),
+                np.hstack([scores[rows], products[gaining].astype(scores.dtype)]),
+                k,
+            )
             full = rows[best[rows, -1] >= 0]
-            horizon[full] = distance(full, scores[full, -1]) + slack[full]
+            floors[full] = scores[full, -1]
+            horizon[full] = distance(full, floors[full]) + slack[full]
+        return Hits(best, scores, n_computed)

@@ -27,7 +27,7 @@ from citeloom.operators.relational import first_per_group, pick, shuffle_width,
 from citeloom.sources.scratch import materialize, materialize_and_count
 
 _GUIDE = 0
-_QUERIES_PER_SEARCH = 256
+_QUERIES_PER_SEARCH = 1024
 _VECTORS_PER_PRODUCT = 512
 _MAX_SQUARED_LENGTH = 2.0**62
 _TREES = (

@@ -1,5 +1,7 @@
 """M-tree search, held against all inner products."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -50,6 +52,33 @@ def test_stored_bounds_spare_most_products_on_clustered_vectors():
     assert tree.search(asked, 5, barred).n_computed < unaided.n_computed < 0.25 * 50 * 4000
 
 
+def test_a_search_copies_no_query_for_each_entry_of_a_page():
+    vectors = np.random.default_rng(4).integers(-99, 99, (500, 256))
+    tree, asked = MTree.build(vectors), vectors[:200]
+    tracemalloc.start()
+    try:
+        tree.search(asked, 5, np.arange(200))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * asked.nbytes
+
+
+@pytest.mark.parametrize("length", [2**26 - 1, 2**26, 2**30])
+def test_large_products_that_differ_by_one_are_told_apart(length):
+    vectors = np.column_stack([np.full(100, length), np.arange(100) // 2])
+    hits = MTree.build(vectors).search(np.array([[length, 1]]), 3, np.array([-1]))
+    assert hits.objects.tolist() == [[98, 99, 96]]
+    assert hits.scores.tolist() == [[length**2 + 49, length**2 + 49, length**2 + 48]]
+
+
+def test_a_tree_of_zeros_gives_its_first_objects_and_no_queries_give_nothing():
+    vectors = np.zeros((100, 4), int)
+    tree, barred = MTree.build(vectors), np.arange(2)
+    assert tree.search(vectors[:2], 2, barred).objects.tolist() == [[1, 2], [0, 2]]
+    assert tree.search(vectors[:0], 2, barred[:0]).objects.shape == (0, 2)
+
+
 def test_the_query_matches_its_sql(spark, sample_data):
     found = queries.largest_inner_products(spark, sample_data)
     assert_matches_sql(found, queries_sql.LARGEST_INNER_PRODUCTS, sample_data)
